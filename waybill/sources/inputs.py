@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.schema import Table
+from waybill.sources.store import Store
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -20,6 +21,12 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def read_unjournaled(store: Store, journal: str, data_dir: str, log: Table) -> DataFrame:
+    """Read a change log without the changes that earlier runs entered in a store's journal."""
+    changes = read_table(store.spark, data_dir, log)
+    return changes.join(store.read(journal), "change_id", "left_anti") if store.has(journal) else changes
+
+
 def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, oldest first, with its declared schema."""
     reader = spark.readStream.schema(table.schema)
