@@ -1,17 +1,20 @@
-"""Judge changes to bills as if they ran one after another, while running them in parallel.
+"""Judge changes as if they ran one after another, while running them in parallel.
 
-Whether a change succeeds depends on the changes before it: a correction must leave its bill's cost
-in range, a deleted bill takes no more changes, a vehicle over its limit takes no more costs, and a
-failed transaction leaves no trace. Two exact steps take turns until every change is settled.
+A change adds an item, corrects an item's value or deletes it, and each item has an owner: bills,
+their costs and their vehicles, for example. Whether it succeeds depends on the changes before it.
+A value must stay in range, a deleted item takes no more changes, an owner whose total is over its
+ceiling takes nothing but deletes, and a failed transaction leaves no trace.
 
-* Screening works on all changes at once. Running sums give the lowest and the highest cost and
+Two exact steps take turns until every change is settled.
+
+* Screening works on all changes at once. Running sums give the lowest and the highest value and
   total that a change can meet, whatever becomes of the unsettled changes before it. Most changes
   have the same outcome at both extremes. The earliest transaction always has, so the loop ends.
 * Stepping runs changes in order, but only a task's share of each lane. A lane holds changes that
-  can affect each other: those of one bill, or of one vehicle if there is a limit. Transactions tie
+  can affect each other: those of one item, or of one owner if there is a ceiling. Transactions tie
   lanes together, so they are screened first and only the contested ones are stepped through.
 
-Each settled change is then folded into the starting figures of the others and drops out.
+After each step the applied changes are folded into the starting figures of the rest, and drop out.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,22 +28,21 @@ from pyspark.sql.types import StructType
 
 from waybill.operators.joins import union_all
 from waybill.operators.ordered import OrderedGroups, min_of_group, sum_before
-from waybill.schema import DELETE, INSERT, MAX_MONEY, UPDATE
+from waybill.schema import DELETE, INSERT, UPDATE
 from waybill.session import materialize
 
 APPLIED, NO_MATCH, INVALID, REFUSED, ROLLED_BACK = "applied", "no_match", "invalid", "refused", "rolled_back"
 FAILURES = (INVALID, REFUSED)
 
-_MAX_COST = int(MAX_MONEY * 100)
 _ORDER = ["turn", "change_id"]
-_STEP_INPUT = ["lane", "turn", "op", "valid", "amount", "bill", "gone", "cost", "vehicle_id", "total", "ceiling"]
+_EXTREMES = ["corrected_low", "corrected_high", "deleted_low", "deleted_high"]
 
 
 @dataclass(frozen=True)
 class Replay:
     """Which kinds of state the changes depend on. The work for any other kind is left out.
 
-    `edits`: there are updates or deletes. `limited`: a ceiling applies to each vehicle's total.
+    `edits`: there are updates or deletes. `limited`: a ceiling applies to each owner's total.
     `transactional`: changes that share a `txn_id` stand or fall together, and run in the place of
     their first.
     """
@@ -52,68 +54,73 @@ class Replay:
     def settle(self, changes: DataFrame) -> DataFrame:
         """Return `change_id`, `txn_id`, `op` and `outcome` for every change.
 
-        Besides those first three, `changes` has these columns, with all money in cents:
+        Besides those first three, `changes` has these columns, in which all numbers are integers:
 
         * `valid`: whether the change keeps the rules that no other change can affect
-        * `amount`: the cost of a new bill or the correction to a stored one, else 0
-        * `bill`, `gone` and `cost`: the stored bill named, whether it is missing, and its cost
-        * `vehicle_id` and `total`: the bill's vehicle and what it has cost before any change
+        * `amount`: the value of a new item, or the correction to a stored one
+        * `least` and `most`: the range in which the change must leave the item's value
+        * `item`, `gone` and `value`: the stored item named, whether it is missing, and its value
+        * `owner` and `total`: the item's owner, and the sum of its values before any change
         * `ceiling`: the highest total at which the change is still let through, null for any
 
         The first failure of a transaction is `invalid` or `refused`, and the rest of it `rolled_back`.
         """
         pending = materialize(self._with_turns(changes))
         steps = cycle([self._screen, self._step] if self.transactional else [self._step, self._screen])
-        settled, remaining = [], pending.count()
+        settled, count = [], pending.count()
         while True:
-            judged = self._close_transactions(next(steps)(pending, remaining), pending, remaining)
+            judged = self._close_transactions(next(steps)(pending, count), pending, count)
             settled.append(judged.where(F.col("outcome").isNotNull()).select("change_id", "txn_id", "op", "outcome"))
-            judged_count, remaining = remaining, judged.where(F.col("outcome").isNull()).count()
+            remaining = judged.where(F.col("outcome").isNull()).count()
             if not remaining:
                 return union_all(settled)
-            pending = materialize(self._carry_forward(judged, judged_count).select(*pending.columns))
+            pending, count = materialize(self._carry_forward(judged, count).select(*pending.columns)), remaining
 
     def _with_turns(self, changes: DataFrame) -> DataFrame:
         """Add `turn`, the change id at which a change's transaction runs."""
-        # A change without a bill ignores all sums over bills, so any well-spread key will do.
-        changes = changes.withColumn("bill", F.coalesce("bill", "change_id"))
+        # A change without an item ignores all sums over items, so any well-spread key will do.
+        changes = changes.withColumn("item", F.coalesce("item", "change_id"))
         if not self.transactional:
             return changes.withColumn("turn", F.col("change_id"))
         changes = materialize(changes)
-        return OrderedGroups.of(changes, ["txn_id"], ["change_id"]).running(changes, {"turn": min_of_group("change_id")})
+        transactions = OrderedGroups.of(changes, ["txn_id"], ["change_id"])
+        return transactions.running(changes, {"turn": min_of_group("change_id")})
 
     def _screen(self, pending: DataFrame, count: int) -> DataFrame:
-        """Add the `outcome` and the `effect` on costs of every change whose fate is certain."""
-        op, amount = F.col("op"), F.col("amount")
+        """Add the `outcome`, and the `effect` on value and total, of every change whose fate is certain."""
+        op, valid = F.col("op"), F.col("valid")
+        amount = F.when(valid, F.col("amount")).otherwise(0)
         stored = (op != INSERT) & ~F.col("gone")
-        correction = F.when(stored & (op == UPDATE), amount).otherwise(0)
-        deletion = (stored & (op == DELETE)).cast("long")
 
-        rows = pending.withColumns(dict.fromkeys(["corrected_low", "corrected_high", "deleted_low", "deleted_high"], F.lit(0)))
         if self.edits:
+            correction = F.when(stored & (op == UPDATE), amount).otherwise(0)
+            deletion = (stored & (op == DELETE)).cast("long")
             moves = {"corrected": (correction, correction), "deleted": (deletion, deletion)}
-            rows = self._with_extremes(pending, "bill", moves, pending, count)
-        cost_low = F.when(stored, F.col("cost") + F.col("corrected_low")).otherwise(0)
-        cost_high = F.when(stored, F.col("cost") + F.col("corrected_high")).otherwise(0)
+            rows = self._with_extremes(pending, "item", moves, pending, count)
+        else:
+            rows = pending.withColumns(dict.fromkeys(_EXTREMES, F.lit(0)))
+        value_low = F.when(stored, F.col("value") + F.col("corrected_low")).otherwise(0)
+        value_high = F.when(stored, F.col("value") + F.col("corrected_high")).otherwise(0)
         surely_gone = (op != INSERT) & (F.col("gone") | (F.col("deleted_low") > 0))
         maybe_gone = (op != INSERT) & (F.col("deleted_high") > 0)
-        effect_low = F.when(surely_gone, 0).when(op == DELETE, -cost_high).otherwise(amount)
-        effect_high = F.when(surely_gone, 0).when(op == DELETE, -cost_low).otherwise(amount)
+        effect_low = F.when(surely_gone, 0).when(op == DELETE, -value_high).otherwise(amount)
+        effect_high = F.when(surely_gone, 0).when(op == DELETE, -value_low).otherwise(amount)
 
         surely_over = maybe_over = F.lit(False)
         if self.limited:
             no_effect = F.when(maybe_gone, 0)
             moves = {"spent": (F.least(effect_low, no_effect), F.greatest(effect_high, no_effect))}
-            rows = self._with_extremes(materialize(rows) if self.edits else rows, "vehicle_id", moves, pending, count)
+            rows = self._with_extremes(materialize(rows) if self.edits else rows, "owner", moves, pending, count)
             surely_over = F.col("total") + F.col("spent_low") > F.col("ceiling")
             maybe_over = F.col("total") + F.col("spent_high") > F.col("ceiling")
 
+        least, most = F.col("least") - amount, F.col("most") - amount
         outcome = (
             F.when(surely_gone, NO_MATCH)
             .when(maybe_gone, None)
-            .when(op == DELETE, F.when(cost_low == cost_high, APPLIED))
-            .when(~F.col("valid") | (cost_high + amount < 0) | (cost_low + amount > _MAX_COST), INVALID)
-            .when((cost_low + amount < 0) | (cost_high + amount > _MAX_COST), None)
+            .when(op == DELETE, F.when(value_low == value_high, APPLIED))
+            .when(~valid | (value_high < least) | (value_low > most), INVALID)
+            .when((value_low < least) | (value_high > most), None)
             .when(surely_over, REFUSED)
             .when(maybe_over, None)
             .otherwise(APPLIED)
@@ -146,12 +153,12 @@ class Replay:
 
     def _step(self, pending: DataFrame, count: int) -> DataFrame:
         """Add `outcome` and `effect` to the leading changes of every lane by running them in order."""
-        lane = F.lit(0) if self.transactional else F.col("vehicle_id" if self.limited else "bill")
+        lane = F.lit(0) if self.transactional else F.col("owner" if self.limited else "item")
         rows = pending.withColumn("lane", lane)
         leading = OrderedGroups.of(rows, ["lane"], ["turn"], count).in_first_slice()
         schema = StructType(list(rows.schema)).add("outcome", "string").add("effect", "long")
-        stepped = rows.where(leading).repartition("lane").sortWithinPartitions("lane", *_ORDER)
-        judged = stepped.mapInArrow(_stepper(), schema).unionByName(rows.where(~leading), allowMissingColumns=True)
+        in_order = rows.where(leading).repartition("lane").sortWithinPartitions("lane", *_ORDER)
+        judged = in_order.mapInArrow(_stepper(), schema).unionByName(rows.where(~leading), allowMissingColumns=True)
         return judged.drop("lane")
 
     def _close_transactions(self, judged: DataFrame, pending: DataFrame, count: int) -> DataFrame:
@@ -159,9 +166,9 @@ class Replay:
         if not self.transactional:
             return materialize(judged)
         change, outcome = F.col("change_id"), F.col("outcome")
-        groups = OrderedGroups.of(pending, ["turn"], ["change_id"], count)
-        marked = groups.running(
-            materialize(judged) if groups.cuts else judged,
+        transactions = OrderedGroups.of(pending, ["turn"], ["change_id"], count)
+        marked = transactions.running(
+            materialize(judged) if transactions.cuts else judged,
             {
                 "first_failed": min_of_group(F.when(outcome.isin(*FAILURES), change)),
                 "first_open": min_of_group(F.when(outcome.isNull(), change)),
@@ -181,13 +188,13 @@ class Replay:
                 "corrected": sum_before(F.when(applied & (F.col("op") == UPDATE), F.col("effect"))),
                 "deleted": sum_before(F.when(applied & (F.col("op") == DELETE), 1)),
             }
-            rows = OrderedGroups.of(judged, ["bill"], _ORDER, count).running(rows, sums)
+            rows = OrderedGroups.of(judged, ["item"], _ORDER, count).running(rows, sums)
             rows = rows.withColumns(
-                {"cost": F.col("cost") + F.col("corrected"), "gone": F.col("gone") | (F.col("deleted") > 0)}
+                {"value": F.col("value") + F.col("corrected"), "gone": F.col("gone") | (F.col("deleted") > 0)}
             )
         if self.limited:
             sums = {"spent": sum_before(F.when(applied, F.col("effect")))}
-            rows = OrderedGroups.of(judged, ["vehicle_id"], _ORDER, count).running(rows, sums)
+            rows = OrderedGroups.of(judged, ["owner"], _ORDER, count).running(rows, sums)
             rows = rows.withColumn("total", F.col("total") + F.col("spent"))
         return rows.where(F.col("outcome").isNull())
 
@@ -195,44 +202,44 @@ class Replay:
 def _stepper() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that runs sorted changes in order. As a closure it needs no install on executors."""
 
-    def judge(op: str, valid: bool, amount: int, cost: int | None, total: int, ceiling: int | None) -> tuple[str, int]:
-        if cost is None:
+    def judge(change: dict, value: int | None, total: int) -> tuple[str, int]:
+        if value is None:
             return NO_MATCH, 0
-        if op == DELETE:
-            return APPLIED, -cost
-        if not valid or not 0 <= cost + amount <= _MAX_COST:
+        if change["op"] == DELETE:
+            return APPLIED, -value
+        if not change["valid"] or not change["least"] <= value + change["amount"] <= change["most"]:
             return INVALID, 0
-        if ceiling is not None and total > ceiling:
+        if change["ceiling"] is not None and total > change["ceiling"]:
             return REFUSED, 0
-        return APPLIED, amount
+        return APPLIED, change["amount"]
 
     def step_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # What this lane has added so far to each bill (None once it is deleted) and to each vehicle.
+        # What this lane has added so far to each item (None once it is deleted) and to each owner.
         corrected, spent = {}, {}
-        running, undo, failed = (None, None), [], False
+        lane, turn, undo, failed = None, None, [], False
         for batch in batches:
             outcomes, effects = [], []
-            columns = (batch.column(name).to_pylist() for name in _STEP_INPUT)
-            for lane, turn, op, valid, amount, bill, gone, cost, vehicle, total, ceiling in zip(*columns):
-                if (lane, turn) != running:
-                    if lane != running[0]:
+            for change in batch.to_pylist():
+                if change["turn"] != turn:
+                    if change["lane"] != lane:
                         corrected, spent = {}, {}
                     elif failed:
                         for figures, key, previous in reversed(undo):
                             figures[key] = previous
-                    running, undo, failed = (lane, turn), [], False
+                    lane, turn, undo, failed = change["lane"], change["turn"], [], False
 
-                bill_moved, vehicle_moved = corrected.get(bill, 0), spent.get(vehicle, 0)
+                op, item, owner = change["op"], change["item"], change["owner"]
+                item_moved, owner_moved = corrected.get(item, 0), spent.get(owner, 0)
                 if op == INSERT:
-                    cost = 0
+                    value = 0
                 else:
-                    cost = None if gone or bill_moved is None else cost + bill_moved
-                outcome, effect = judge(op, valid, amount, cost, total + vehicle_moved, ceiling)
+                    value = None if change["gone"] or item_moved is None else change["value"] + item_moved
+                outcome, effect = judge(change, value, change["total"] + owner_moved)
                 if outcome == APPLIED:
-                    undo += [(corrected, bill, bill_moved), (spent, vehicle, vehicle_moved)]
-                    spent[vehicle] = vehicle_moved + effect
+                    undo += [(corrected, item, item_moved), (spent, owner, owner_moved)]
+                    spent[owner] = owner_moved + effect
                     if op != INSERT:
-                        corrected[bill] = None if op == DELETE else bill_moved + effect
+                        corrected[item] = None if op == DELETE else item_moved + effect
                 failed = failed or outcome in FAILURES
                 outcomes.append(outcome)
                 effects.append(effect)

@@ -23,8 +23,6 @@ from waybill.schema import (
     VEHICLE_TOTAL,
 )
 
-BILL_COLUMNS = ("vehicle_id", "maintenance_date", "cost", "description")
-
 OK = "ok"
 
 
@@ -82,44 +80,48 @@ def judge_changes(
     `ceiling` is the highest total, in cents, at which a vehicle still takes a change. It may use
     the change's own `amount`. Updates and deletes reach only the bills in `maintenance`.
     """
-    steps = once_each(with_op(changes, INSERT), "txn_id", "op", "vehicle_id", "maintenance_date", "cost").select(
-        "change_id",
-        "txn_id",
-        "op",
-        is_well_formed().eqNullSafe(True).alias("valid"),
-        or_zero(to_cents(F.col("cost"))).alias("amount"),
-        F.lit(None).cast("long").alias("bill"),
-        F.lit(False).alias("gone"),
-        F.lit(0).cast("long").alias("cost"),
-        "vehicle_id",
-    )
+    inserts = once_each(with_op(changes, INSERT), "txn_id", "op", "vehicle_id", "maintenance_date", "cost")
+    steps = _as_steps(inserts, is_well_formed(), F.col("cost"), F.lit(None), F.lit(False), F.lit(0))
     if replay.edits:
         edits = once_each(with_op(changes, UPDATE, DELETE), "txn_id", "op", "maintenance_id", "cost_delta")
-        steps = steps.unionByName(
-            edits.join(maintenance.withColumn("stored", F.lit(True)), "maintenance_id", "left").select(
-                "change_id",
-                "txn_id",
-                "op",
-                (F.col("maintenance_date").isNotNull() & (F.col("cost") + F.col("cost_delta")).isNotNull()).alias("valid"),
-                or_zero(to_cents(F.col("cost_delta"))).alias("amount"),
-                F.col("maintenance_id").alias("bill"),
-                F.col("stored").isNull().alias("gone"),
-                or_zero(to_cents(F.col("cost"))).alias("cost"),
-                "vehicle_id",
-            )
-        )
+        edits = edits.join(maintenance.withColumn("stored", F.lit(True)), "maintenance_id", "left")
+        cost, delta, bill = F.col("cost"), F.col("cost_delta"), F.col("maintenance_id")
+        steps = steps.unionByName(_as_steps(edits, (cost + delta).isNotNull(), delta, bill, F.isnull("stored"), cost))
+
     if replay.limited:
-        totals = with_totals(vehicles, maintenance).select("vehicle_id", to_cents(F.col(VEHICLE_TOTAL.name)).alias("total"))
+        totals = with_totals(vehicles, maintenance).withColumn("total", to_cents(F.col(VEHICLE_TOTAL.name)))
     else:
-        totals = vehicles.select("vehicle_id", F.lit(0).cast("long").alias("total"))
+        totals = vehicles.withColumn("total", F.lit(0).cast("long"))
+    # Under the limit an update must leave a wholly valid bill. Otherwise only its cost is checked.
+    is_complete = F.col("dated") & F.col("total").isNotNull()
+    is_excused = F.lit(not replay.limited) & (F.col("op") == UPDATE)
     return replay.settle(
-        join_summary(steps, totals, "vehicle_id").withColumns(
+        join_summary(steps, totals.select(F.col("vehicle_id").alias("owner"), "total"), "owner")
+        .withColumns(
             {
-                "valid": F.col("valid") & F.col("total").isNotNull(),
+                "valid": F.col("valid") & (is_complete | is_excused),
+                "least": F.lit(0),
+                "most": to_cents(F.lit(MAX_MONEY)),
                 "total": or_zero("total"),
                 "ceiling": F.lit(None).cast("long") if ceiling is None else ceiling,
             }
         )
+        .drop("dated")
+    )
+
+
+def _as_steps(changes: DataFrame, valid: Column, amount: Column, bill: Column, gone: Column, cost: Column) -> DataFrame:
+    return changes.select(
+        "change_id",
+        "txn_id",
+        "op",
+        valid.eqNullSafe(True).alias("valid"),
+        F.col("maintenance_date").isNotNull().alias("dated"),
+        or_zero(to_cents(amount)).alias("amount"),
+        bill.cast("long").alias("item"),
+        gone.alias("gone"),
+        or_zero(to_cents(cost)).alias("value"),
+        F.col("vehicle_id").alias("owner"),
     )
 
 

@@ -54,14 +54,14 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/waybill-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into the shared folder and read them back, in their session or in `spark`.
 
     The result survives the loss of any executor. Unlike an RDD checkpoint, a written table lets
     later steps prune columns, and shows the optimizer a true size in place of an estimate that
     compounds with every join of a loop.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     location = scratch_location(spark, "rows")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

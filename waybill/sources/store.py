@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.schema import Table
 from waybill.session import materialize
 
 
@@ -60,10 +59,14 @@ class Store(ABC):
     def published(self, label: str) -> dict[str, Staged] | None:
         """What was published under `label`, or None if nothing has been."""
 
+    @abstractmethod
+    def stream_checkpoint(self, name: str) -> str:
+        """The folder in which the named stream into this store keeps its progress between runs."""
+
     def stage_apart(self, name: str, rows: DataFrame, reason: str) -> tuple[list[str], list[str]]:
         """Stage the rows whose `reason` is null and the others separately, computing them once."""
         rows, passed = materialize(rows), F.col(reason).isNull()
-        return self.stage(name, rows.where(passed).drop(reason)), self.stage(name, rows.where(~passed))
+        return self.stage(name, rows.where(passed)), self.stage(name, rows.where(~passed))
 
     def commit(self, step: str, write: Callable[["Transaction"], object], run_id: str | None = None) -> "Transaction":
         """Call `write` and publish all that it wrote, unless this run has committed `step` before.
@@ -83,6 +86,11 @@ class Store(ABC):
         """Like `commit`, but never skipped: for writes that rebuild tables and are safe to repeat."""
         return self.commit("refresh", write, run_id=uuid.uuid4().hex)
 
+    def create(self, schemas: dict[str, StructType]) -> None:
+        """Create each of these tables, typed and empty, unless it exists."""
+        if missing := {name: Staged([], schema) for name, schema in schemas.items() if not self.has(name)}:
+            self.publish(f"{uuid.uuid4().hex}.create", missing)
+
     def link(self, names: list[str], prefix: str = "") -> None:
         """Expose the named tables, and no others, to SQL as the views `<prefix><name>`."""
         for name in names:
@@ -104,28 +112,25 @@ class Transaction:
         """The rows that this step wrote to a table."""
         return self.store.load(self.writes[name])
 
-    def create(self, table: Table) -> None:
-        """Create an empty, typed table unless it exists."""
-        if not self.store.has(table.name):
-            self._record(table.name, Staged([], table.schema))
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a table."""
         return self._record(name, Staged(self.store.stage(name, rows), rows.schema, replaces=True))
 
+    def clear(self, name: str) -> None:
+        """Leave a table without rows."""
+        self._record(name, Staged([], self.store.read(name).schema, replaces=True))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, which is created if need be."""
-        self._require_same_columns(name, rows.schema)
-        return self._record(name, Staged(self.store.stage(name, rows), rows.schema))
+        """Add rows to a table. One that exists takes its own columns from them, by name."""
+        schema = self._schema_for(name, rows)
+        return self._record(name, Staged(self.store.stage(name, rows.select(*schema.names)), schema))
 
     def append_or_set_aside(self, name: str, quarantine: str, rows: DataFrame, reason: str = "reason") -> None:
         """Add the rows without a `reason` to a table, and the others, with it, to `quarantine`."""
-        schema = rows.drop(reason).schema
-        self._require_same_columns(name, schema)
-        self._require_same_columns(quarantine, rows.schema)
+        schema, quarantine_schema = self._schema_for(name, rows.drop(reason)), self._schema_for(quarantine, rows)
         passed, failed = self.store.stage_apart(name, rows, reason)
         self._record(name, Staged(passed, schema))
-        self._record(quarantine, Staged(failed, rows.schema))
+        self._record(quarantine, Staged(failed, quarantine_schema))
 
     def _record(self, name: str, staged: Staged) -> DataFrame:
         if name in self.writes:
@@ -133,8 +138,10 @@ class Transaction:
         self.writes[name] = staged
         return self.store.load(staged)
 
-    def _require_same_columns(self, name: str, schema: StructType) -> None:
-        if self.store.has(name):
-            stored, given = self.store.read(name).schema.simpleString(), schema.simpleString()
-            if stored != given:
-                raise ValueError(f"Table {name} holds {stored}, so {given} cannot be appended")
+    def _schema_for(self, name: str, rows: DataFrame) -> StructType:
+        if not self.store.has(name):
+            return rows.schema
+        stored = self.store.read(name)
+        if lacking := set(stored.dtypes) - set(rows.dtypes):
+            raise ValueError(f"Rows for table {name} lack the columns {sorted(lacking)}")
+        return stored.schema

@@ -43,6 +43,11 @@ class Stores:
         """The store that keeps a table."""
         return self.support if table in _KEPT_BY_SUPPORT else self.operations
 
+    def create_core_tables(self) -> None:
+        """Create the six core tables, each in its store, unless they exist."""
+        self.operations.create({table.name: table.schema for table in OPERATIONS_TABLES})
+        self.support.create({table.name: table.schema for table in SUPPORT_TABLES})
+
     def read(self, table: Table) -> DataFrame:
         """The committed rows of a table, from the store that keeps it."""
         return self.home(table).read(table.name)
