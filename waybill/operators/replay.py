@@ -60,8 +60,8 @@ class Replay:
         * `amount`: the value of a new item, or the correction to a stored one
         * `least` and `most`: the range in which the change must leave the item's value
         * `item`, `gone` and `value`: the stored item named, whether it is missing, and its value
-        * `owner` and `total`: the item's owner, and the sum of its values before any change
-        * `ceiling`: the highest total at which the change is still let through, null for any
+        * if limited, `owner` and `total`: the item's owner, and the sum of its values at the start
+        * if limited, `ceiling`: the highest total at which the change is let through, null for any
 
         The first failure of a transaction is `invalid` or `refused`, and the rest of it `rolled_back`.
         """
@@ -202,14 +202,14 @@ class Replay:
 def _stepper() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that runs sorted changes in order. As a closure it needs no install on executors."""
 
-    def judge(change: dict, value: int | None, total: int) -> tuple[str, int]:
+    def judge(change: dict, value: int | None, owner_moved: int) -> tuple[str, int]:
         if value is None:
             return NO_MATCH, 0
         if change["op"] == DELETE:
             return APPLIED, -value
         if not change["valid"] or not change["least"] <= value + change["amount"] <= change["most"]:
             return INVALID, 0
-        if change["ceiling"] is not None and total > change["ceiling"]:
+        if change.get("ceiling") is not None and change["total"] + owner_moved > change["ceiling"]:
             return REFUSED, 0
         return APPLIED, change["amount"]
 
@@ -228,13 +228,13 @@ def _stepper() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
                             figures[key] = previous
                     lane, turn, undo, failed = change["lane"], change["turn"], [], False
 
-                op, item, owner = change["op"], change["item"], change["owner"]
+                op, item, owner = change["op"], change["item"], change.get("owner")
                 item_moved, owner_moved = corrected.get(item, 0), spent.get(owner, 0)
                 if op == INSERT:
                     value = 0
                 else:
                     value = None if change["gone"] or item_moved is None else change["value"] + item_moved
-                outcome, effect = judge(change, value, change["total"] + owner_moved)
+                outcome, effect = judge(change, value, owner_moved)
                 if outcome == APPLIED:
                     undo += [(corrected, item, item_moved), (spent, owner, owner_moved)]
                     spent[owner] = owner_moved + effect

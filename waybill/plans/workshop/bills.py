@@ -73,51 +73,52 @@ def guard_inserts(bills: DataFrame, totals: DataFrame, threshold: Column, order:
 
 
 def judge_changes(
-    changes: DataFrame, maintenance: DataFrame, vehicles: DataFrame, replay: Replay, ceiling: Column | None = None
+    log: DataFrame,
+    maintenance: DataFrame,
+    vehicles: DataFrame,
+    *,
+    edits: bool = True,
+    transactional: bool = False,
+    ceiling: Column | None = None,
 ) -> DataFrame:
-    """Settle changes from the maintenance log in order; see `Replay.settle` for what is returned.
+    """Settle the maintenance log in order, and return `change_id`, `txn_id`, `op` and `outcome`.
 
-    `ceiling` is the highest total, in cents, at which a vehicle still takes a change. It may use
-    the change's own `amount`. Updates and deletes reach only the bills in `maintenance`.
+    Without `edits` only inserts are taken. Updates and deletes reach only the bills in `maintenance`,
+    and any other op is `no_match`. `ceiling` is the highest total, in cents, at which a vehicle still
+    takes an insert or update; it may use the change's own `amount`. Under a ceiling an update must
+    leave a wholly valid bill, and otherwise only a valid cost.
     """
-    inserts = once_each(with_op(changes, INSERT), "txn_id", "op", "vehicle_id", "maintenance_date", "cost")
-    steps = _as_steps(inserts, is_well_formed(), F.col("cost"), F.lit(None), F.lit(False), F.lit(0))
-    if replay.edits:
-        edits = once_each(with_op(changes, UPDATE, DELETE), "txn_id", "op", "maintenance_id", "cost_delta")
-        edits = edits.join(maintenance.withColumn("stored", F.lit(True)), "maintenance_id", "left")
-        cost, delta, bill = F.col("cost"), F.col("cost_delta"), F.col("maintenance_id")
-        steps = steps.unionByName(_as_steps(edits, (cost + delta).isNotNull(), delta, bill, F.isnull("stored"), cost))
-
-    if replay.limited:
-        totals = with_totals(vehicles, maintenance).withColumn("total", to_cents(F.col(VEHICLE_TOTAL.name)))
+    cost, delta = F.col("cost"), F.col("cost_delta")
+    inserts = once_each(with_op(log, INSERT), "txn_id", "op", "vehicle_id", "maintenance_date", "cost")
+    steps = _as_steps(inserts, valid=is_well_formed(), amount=cost, bill=F.lit(None), gone=F.lit(False), cost=F.lit(0))
+    if edits:
+        others = once_each(log.where(F.col("op") != INSERT), "txn_id", "op", "maintenance_id", "cost_delta")
+        others = others.join(maintenance.withColumn("stored", F.lit(True)), "maintenance_id", "left")
+        valid = (cost + delta).isNotNull() & (F.lit(ceiling is None) | F.col("maintenance_date").isNotNull())
+        gone = F.isnull("stored") | ~F.col("op").isin(UPDATE, DELETE)
+        steps = steps.union(_as_steps(others, valid=valid, amount=delta, bill=F.col("maintenance_id"), gone=gone, cost=cost))
+
+    if ceiling is None:
+        steps = flag_matches(steps, vehicles.withColumnRenamed("vehicle_id", "owner"), "owner", "known")
+        has_vehicle = F.col("known") | (F.col("op") == UPDATE)
+        steps = steps.withColumn("valid", F.col("valid") & has_vehicle).drop("known", "owner")
     else:
-        totals = vehicles.withColumn("total", F.lit(0).cast("long"))
-    # Under the limit an update must leave a wholly valid bill. Otherwise only its cost is checked.
-    is_complete = F.col("dated") & F.col("total").isNotNull()
-    is_excused = F.lit(not replay.limited) & (F.col("op") == UPDATE)
-    return replay.settle(
-        join_summary(steps, totals.select(F.col("vehicle_id").alias("owner"), "total"), "owner")
-        .withColumns(
-            {
-                "valid": F.col("valid") & (is_complete | is_excused),
-                "least": F.lit(0),
-                "most": to_cents(F.lit(MAX_MONEY)),
-                "total": or_zero("total"),
-                "ceiling": F.lit(None).cast("long") if ceiling is None else ceiling,
-            }
+        totals = with_totals(vehicles, maintenance).select("vehicle_id", to_cents(F.col(VEHICLE_TOTAL.name)))
+        steps = join_summary(steps, totals.toDF("owner", "total"), "owner").withColumns(
+            {"valid": F.col("valid") & F.col("total").isNotNull(), "total": or_zero("total"), "ceiling": ceiling}
         )
-        .drop("dated")
-    )
+    return Replay(edits, ceiling is not None, transactional).settle(steps)
 
 
-def _as_steps(changes: DataFrame, valid: Column, amount: Column, bill: Column, gone: Column, cost: Column) -> DataFrame:
+def _as_steps(changes: DataFrame, *, valid: Column, amount: Column, bill: Column, gone: Column, cost: Column) -> DataFrame:
     return changes.select(
         "change_id",
         "txn_id",
         "op",
         valid.eqNullSafe(True).alias("valid"),
-        F.col("maintenance_date").isNotNull().alias("dated"),
         or_zero(to_cents(amount)).alias("amount"),
+        F.lit(0).alias("least"),
+        to_cents(F.lit(MAX_MONEY)).alias("most"),
         bill.cast("long").alias("item"),
         gone.alias("gone"),
         or_zero(to_cents(cost)).alias("value"),

@@ -7,8 +7,9 @@ is where skipped changes are set aside, and a change that it holds is never judg
 import logging
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import CLOSING_TIME
@@ -16,7 +17,7 @@ from waybill.functions.money import or_zero, raised
 from waybill.operators.changelog import once_each, with_op
 from waybill.operators.joins import flag_matches
 from waybill.operators.mutations import update_where
-from waybill.operators.replay import APPLIED, FAILURES, INVALID, REFUSED, Replay
+from waybill.operators.replay import APPLIED, FAILURES, INVALID, REFUSED
 from waybill.plans.measures import with_totals
 from waybill.plans.workshop.bills import (
     OK,
@@ -55,12 +56,13 @@ TOTAL_CHANGES = "vehicle_total_changes"
 _log = logging.getLogger(__name__)
 
 
-def _merge(transaction: Transaction, stores: Stores, data_dir: str, transactional: bool) -> DataFrame:
+def merge_log(
+    transaction: Transaction, stores: Stores, data_dir: str, transactional: bool = False, ceiling: Column | None = None
+) -> DataFrame:
     """Journal the new changes, replace the maintenance table, and return its new rows."""
     maintenance = stores.read(MAINTENANCE)
     log = read_unjournaled(stores.support, JOURNAL, data_dir, MAINTENANCE_CHANGES)
-    replay = Replay(edits=True, limited=False, transactional=transactional)
-    outcomes = judge_changes(log, maintenance, stores.read(VEHICLES), replay)
+    outcomes = judge_changes(log, maintenance, stores.read(VEHICLES), transactional=transactional, ceiling=ceiling)
     judged = transaction.append(JOURNAL, with_outcomes(log, outcomes))
     return transaction.replace(MAINTENANCE.name, apply_changes(maintenance, judged))
 
@@ -72,7 +74,7 @@ def maintenance_change_merge(spark: SparkSession, data_dir: str, stores: Stores
     that names no stored bill as `no_match`.
     """
     stores = stores or Stores.trial(spark, data_dir)
-    stores.support.commit("merge-bills", lambda transaction: _merge(transaction, stores, data_dir, False))
+    stores.support.commit("merge-bills", lambda transaction: merge_log(transaction, stores, data_dir))
     return stores.read(MAINTENANCE)
 
 
@@ -82,7 +84,7 @@ def maintenance_transactions(spark: SparkSession, data_dir: str, stores: Stores
     Returns whether each committed, its first failing change, and how many changes of each kind acted.
     """
     stores = stores or Stores.trial(spark, data_dir)
-    done = stores.support.commit("run-transactions", lambda transaction: _merge(transaction, stores, data_dir, True))
+    done = stores.support.commit("run-transactions", partial(merge_log, stores=stores, data_dir=data_dir, transactional=True))
     failed_change = F.min(F.when(F.col("outcome").isin(*FAILURES), F.col("change_id")))
     return (
         done.written(JOURNAL)
@@ -107,7 +109,7 @@ def maintenance_change_audit(
 
     def merge(transaction: Transaction) -> None:
         before = stores.read(MAINTENANCE)
-        after = _merge(transaction, stores, data_dir, False)
+        after = merge_log(transaction, stores, data_dir)
         transaction.append(TOTAL_CHANGES, changed_totals(stores.read(VEHICLES), before, after, as_of))
 
     def refresh_totals(transaction: Transaction) -> None:

@@ -7,7 +7,7 @@ from waybill.functions.money import as_total
 from waybill.operators.changelog import once_each
 from waybill.operators.joins import join_summary
 from waybill.operators.ordered import sum_before
-from waybill.operators.replay import APPLIED, REFUSED, Replay
+from waybill.operators.replay import APPLIED, REFUSED
 from waybill.plans.measures import with_totals
 from waybill.plans.workshop.bills import (
     as_new_bills,
@@ -19,7 +19,7 @@ from waybill.plans.workshop.bills import (
 )
 from waybill.plans.workshop.changes import JOURNAL
 from waybill.plans.workshop.limits import active_threshold, threshold_cents
-from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, MAINTENANCE_CHANGES, MONEY, VEHICLE_TOTAL, VEHICLES
+from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, MAINTENANCE_CHANGES, MONEY, OPS, VEHICLE_TOTAL, VEHICLES
 from waybill.sources.inputs import read_tables, read_unjournaled
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
@@ -47,8 +47,7 @@ def budget_cap_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     log, maintenance, vehicles, limits = read_tables(spark, data_dir, *_TABLES)
     bills = well_formed_inserts(log)
     room_for_bill = threshold_cents(active_threshold(limits)) - F.col("amount")
-    replay = Replay(edits=False, limited=True, transactional=False)
-    outcomes = judge_changes(bills, maintenance, vehicles, replay, room_for_bill)
+    outcomes = judge_changes(bills, maintenance, vehicles, edits=False, ceiling=room_for_bill)
 
     judged = with_outcomes(bills.select("change_id", "vehicle_id", "cost"), outcomes)
     accepted = F.col("outcome") == APPLIED
@@ -72,8 +71,8 @@ def limit_guard_mixed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     a cost. Deletes always pass, and can reopen the vehicle's budget.
     """
     log, maintenance, vehicles, limits = read_tables(spark, data_dir, *_TABLES)
-    replay = Replay(edits=True, limited=True, transactional=False)
-    return judge_changes(log, maintenance, vehicles, replay, threshold_cents(active_threshold(limits))).drop("txn_id")
+    limit = threshold_cents(active_threshold(limits))
+    return judge_changes(with_op(log, *OPS), maintenance, vehicles, ceiling=limit).drop("txn_id")
 
 
 def limit_guard_transactions(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
@@ -87,8 +86,8 @@ def limit_guard_transactions(spark: SparkSession, data_dir: str, stores: Stores
         maintenance, vehicles, limits = map(stores.read, (MAINTENANCE, VEHICLES, BUSINESS_LIMITS))
         log = read_unjournaled(stores.support, JOURNAL, data_dir, MAINTENANCE_CHANGES)
         bills = well_formed_inserts(log).join(vehicles, "vehicle_id", "left_semi").select(*log.columns)
-        replay = Replay(edits=False, limited=True, transactional=True)
-        outcomes = judge_changes(bills, maintenance, vehicles, replay, threshold_cents(active_threshold(limits)))
+        limit = threshold_cents(active_threshold(limits))
+        outcomes = judge_changes(bills, maintenance, vehicles, edits=False, transactional=True, ceiling=limit)
         judged = transaction.append(JOURNAL, with_outcomes(bills, outcomes))
         transaction.append(MAINTENANCE.name, as_new_bills(judged.where(F.col("outcome") == APPLIED), maintenance))
 
