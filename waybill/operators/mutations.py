@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import clock
+from waybill.operators.joins import join_summary
 from waybill.schema import RUN_TIME, Field
 
 
@@ -59,8 +60,8 @@ def delete_where(table: DataFrame, condition: Column) -> DataFrame:
 
 
 def delete_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Remove the rows whose `key` is in `keys`."""
-    return table.join(keys.select(key), key, "left_anti").select(*table.columns)
+    """Remove the rows whose `key` is in `keys`, however often it is there."""
+    return join_summary(table, keys.select(key).distinct(), key, "left_anti").select(*table.columns)
 
 
 def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

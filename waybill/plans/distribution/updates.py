@@ -9,7 +9,7 @@ from waybill.functions.dates import CLOSING_TIME, clock, plus_days
 from waybill.operators.changelog import latest, with_op
 from waybill.operators.constraints import DELETED, judge_deletes
 from waybill.operators.mutations import delete_keys, update_from
-from waybill.schema import DELETE, PLANNED_TRIP_DAYS, SHIPMENT_CHANGES, SHIPMENT_STATUSES, SHIPMENTS, UPDATE
+from waybill.schema import DELETE, OPEN, PLANNED_TRIP_DAYS, SHIPMENT_CHANGES, SHIPMENT_STATUSES, SHIPMENTS, UPDATE
 from waybill.sources.inputs import read_table, read_unjournaled
 from waybill.sources.store import Store, Transaction
 from waybill.sources.stores import OPERATIONS, SUPPORT, Stores
@@ -17,8 +17,6 @@ from waybill.sources.stores import OPERATIONS, SUPPORT, Stores
 QUARANTINE = "status_update_quarantine"
 DELETE_JOURNAL = "shipment_delete_journal"
 
-_OPEN_STATUSES = ("Pending", "In Transit")
-
 
 def valid_status_updates(log: DataFrame) -> DataFrame:
     """The log's updates that name a shipment and an allowed status. The log may be a stream."""
@@ -108,7 +106,7 @@ def remote_overdue_shipments(
     return (
         stores.read(SHIPMENTS)
         .to(SHIPMENTS.schema)
-        .where(F.col("status").isin(*_OPEN_STATUSES) & F.col("end_date").isNull())
+        .where(F.col("status").isin(*OPEN) & F.col("end_date").isNull())
         .where(F.col("start_date") < plus_days(now, -PLANNED_TRIP_DAYS))
         .select(
             "shipment_id",

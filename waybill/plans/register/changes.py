@@ -78,15 +78,14 @@ def vehicle_upsert(spark: SparkSession, data_dir: str, stores: Stores | None = N
     """
     stores = stores or Stores.trial(spark, data_dir)
     changes = with_op(read_table(spark, data_dir, VEHICLE_CHANGES), *OPS)
-    merged = apply_last_changes(stores.read(VEHICLES), changes, ["changed_at", "change_id"])
-    stores.operations.commit("upsert-vehicles", lambda transaction: transaction.replace(VEHICLES.name, merged))
-    return stores.read(VEHICLES).select(*VEHICLES.columns)
+    order = ["changed_at", "change_id"]
+    merged = stores.rewrite(VEHICLES, "upsert-vehicles", lambda vehicles: apply_last_changes(vehicles, changes, order))
+    return merged.select(*VEHICLES.columns)
 
 
 def delete_bills_of(stores: Stores, deleted_vehicles: DataFrame, step: str) -> None:
     """Carry a delete of vehicles over to the support store, by removing their bills."""
-    remaining = delete_keys(stores.read(MAINTENANCE), deleted_vehicles, "vehicle_id")
-    stores.support.commit(step, lambda transaction: transaction.replace(MAINTENANCE.name, remaining))
+    stores.rewrite(MAINTENANCE, step, lambda bills: delete_keys(bills, deleted_vehicles, "vehicle_id"))
 
 
 def vehicle_cascade_delete(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:

@@ -165,9 +165,9 @@ def maintenance_ingest(spark: SparkSession, data_dir: str, stores: Stores | None
 def mark_under_maintenance(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """Mark every vehicle that receives a valid new bill as unavailable, and return all vehicles."""
     stores = stores or Stores.trial(spark, data_dir)
-    marked = mark_serviced(stores.read(VEHICLES), well_formed_inserts(read_table(spark, data_dir, MAINTENANCE_CHANGES)))
-    stores.operations.commit("mark-serviced", lambda transaction: transaction.replace(VEHICLES.name, marked))
-    return stores.read(VEHICLES).select(*VEHICLES.columns)
+    bills = well_formed_inserts(read_table(spark, data_dir, MAINTENANCE_CHANGES))
+    marked = stores.rewrite(VEHICLES, "mark-serviced", lambda vehicles: mark_serviced(vehicles, bills))
+    return marked.select(*VEHICLES.columns)
 
 
 def cross_store_foreign_key(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:

@@ -17,6 +17,12 @@ from waybill.sources.stores import Stores
 _TOTAL = VEHICLE_TOTAL.name
 
 
+def with_stored_totals(stores: Stores) -> DataFrame:
+    """The vehicles with their stored totals, computed from the bills if none are stored yet."""
+    vehicles = stores.read(VEHICLES)
+    return vehicles if _TOTAL in vehicles.columns else with_totals(vehicles, stores.read(MAINTENANCE))
+
+
 def changed_totals(vehicles: DataFrame, before: DataFrame, after: DataFrame, as_of: datetime) -> DataFrame:
     """Audit rows for the vehicles whose total differs between two states of the maintenance table."""
     first = with_totals(vehicles.select("vehicle_id"), before).withColumnRenamed(_TOTAL, "bef_total")
@@ -61,9 +67,7 @@ def audit_total_rise(
     stores = stores or Stores.trial(spark, data_dir)
 
     def raise_totals(transaction: Transaction) -> None:
-        vehicles = stores.read(VEHICLES)
-        if _TOTAL not in vehicles.columns:
-            vehicles = with_totals(vehicles, stores.read(MAINTENANCE))
+        vehicles = with_stored_totals(stores)
         transaction.append(VEHICLE_AUDIT.name, open_audit(vehicles, as_of))
         transaction.replace(VEHICLES.name, update_where(vehicles, F.lit(True), {_TOTAL: raised(F.col(_TOTAL), rate)}))
 

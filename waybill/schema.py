@@ -28,8 +28,9 @@ PAYMENT_METHODS = ("Cash", "Bank", "Mobile Money")
 
 # Submitted shipments use both spellings, although only the first may be loaded.
 CANCELLED = ("Cancelled", "Canceled")
-# The statuses of a shipment that has left the yard.
+# The statuses of a shipment that has left the yard, and of one that has yet to arrive.
 DEPARTED = ("In Transit", "Delivered")
+OPEN = ("Pending", "In Transit")
 # Every booking is planned to take this long.
 PLANNED_TRIP_DAYS = 2
 

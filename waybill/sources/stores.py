@@ -1,11 +1,13 @@
 """The pair of stores over which the business keeps its tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.schema import BUSINESS_LIMITS, OPERATIONS_TABLES, SUPPORT_TABLES, Table
 from waybill.session import scratch_location
+from waybill.sources.jdbc_store import JdbcStore
 from waybill.sources.parquet_store import ParquetStore
 from waybill.sources.store import Store
 
@@ -23,8 +25,8 @@ class Stores:
 
     @classmethod
     def at(cls, spark: SparkSession, operations: str, support: str, run_id: str) -> "Stores":
-        """Open the stores at two locations for the run named `run_id`."""
-        return cls(ParquetStore(spark, operations, run_id), ParquetStore(spark, support, run_id))
+        """Open the stores at two locations, each a folder or a JDBC URL, for the run named `run_id`."""
+        return cls(_open(spark, str(operations), run_id), _open(spark, str(support), run_id))
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Stores":
@@ -52,6 +54,15 @@ class Stores:
         """The committed rows of a table, from the store that keeps it."""
         return self.home(table).read(table.name)
 
+    def rewrite(self, table: Table, step: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace a table by `change` of its rows, once per run, and return the stored result."""
+        self.home(table).commit(step, lambda transaction: transaction.replace(table.name, change(self.read(table))))
+        return self.read(table)
+
+
+def _open(spark: SparkSession, location: str, run_id: str) -> Store:
+    return (JdbcStore if location.startswith("jdbc:") else ParquetStore)(spark, location, run_id)
+
 
 def _scratch_store(spark: SparkSession, name: str) -> ParquetStore:
     return ParquetStore(spark, scratch_location(spark, name))
