@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.support import write_folder
 from waybill.operators.ordered import MIN_SLICE_ROWS_SETTING
 from waybill.session import CHECKPOINT_DIR, build_session
 
@@ -32,6 +34,16 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def small_slices(spark):
     """Treat groups of a few rows as too large for one task."""

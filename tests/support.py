@@ -11,7 +11,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from waybill.catalog import sql_definition
-from waybill.schema import INPUT_TABLES, Table
+from waybill.schema import BUSINESS_LIMITS, INPUT_TABLES, OPERATIONS_TABLES, SUPPORT_TABLES, Table
+from waybill.sources.parquet_store import ParquetStore
+from waybill.sources.stores import Stores
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -46,6 +48,37 @@ def write_folder(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    """All rows of an input table."""
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
+def stores_over(spark, data_dir: str, root: Path, run_id: str = "first") -> Stores:
+    """Stores under `root` that start out with an input folder's tables, as a new process would open them."""
+    return Stores(
+        ParquetStore(spark, root / "operations", run_id).adopt(data_dir, OPERATIONS_TABLES),
+        ParquetStore(spark, root / "support", run_id).adopt(data_dir, (*SUPPORT_TABLES, BUSINESS_LIMITS)),
+    )
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process."""
+
+
+def stop_at_commit(stores: Stores, step: str, published: bool = False) -> Stores:
+    """Make a job die at the commit of one step, either just before it is published or just after."""
+    for store in (stores.operations, stores.support):
+
+        def publish(label, writes, real=store.publish):
+            if published or not label.endswith(f".{step}"):
+                real(label, writes)
+            if label.endswith(f".{step}"):
+                raise Stopped(label)
+
+        store.publish = publish
+    return stores
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with a view for each table of an input folder."""
     connection = duckdb.connect()
