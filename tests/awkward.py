@@ -15,9 +15,9 @@ _OFFSETS = [timedelta(0), timedelta(microseconds=1), timedelta(hours=1), timedel
 _STRAY_TEXT = ["", " ", "x" * 101, "é" * 20 + "   ", "\U0001f69a" * 20, "￿", "tab\t"]
 
 
-def awkward_tables(seed: int, changes: int = 120) -> dict[str, list]:
+def awkward_tables(seed: int, size: int = 1) -> dict[str, list]:
     """Rows for every input table, in which one key holds about a third of the rows that name any."""
-    rng = random.Random(seed)
+    rng, changes = random.Random(seed), 120 * size
 
     def maybe(value, null_share=0.07):
         return None if rng.random() < null_share else value
@@ -68,7 +68,7 @@ def awkward_tables(seed: int, changes: int = 120) -> dict[str, list]:
         node = rng.choice(["operations", "support"] * 8 + ["depot"])
         return node, op, time(), maybe(one_of(shipments), 0.5 if op == "insert" else 0.07), *named, status(), payment
 
-    vehicles, drivers, routes, shipments, bills = ids(30), ids(12), ids(25), ids(70), ids(40)
+    vehicles, drivers, routes, shipments, bills = ids(30), ids(12), ids(25), ids(70 * size), ids(40 * size)
     places, terms = ["a", "b", "c", "d", "e", "f", "g"], ["m0", "m1", *(f"t{number}" for number in range(9))]
     readings = ["3", " 03 ", "+3", "3.0", "3\n", "٣", "2147483648", "2024-02-29", "2023-02-29", "0000-01-01", "2024-1-5"]
     readings += [" 2024-03-10 02:30:00", "2024-03-10 24:00:00", "2024-03-10T02:30:00", "9999-12-31 23:59:59", None]
@@ -83,7 +83,7 @@ def awkward_tables(seed: int, changes: int = 120) -> dict[str, list]:
         "shipments": [shipment(key) for key in shipments],
         "payments": [
             (key, maybe(one_of(shipments)), money("-3.33", "99999999.99"), text(PAYMENT_METHODS), maybe(time()))
-            for key in ids(70)
+            for key in ids(70 * size)
         ],
         "maintenance": [
             (key, maybe(one_of(vehicles)), maybe(time()), money("-0.05"), maybe(rng.choice(["Oil", " oIL ", "", "É", "é"])))

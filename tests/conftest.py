@@ -5,8 +5,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_folder
-from waybill.operators.ordered import MIN_SLICE_ROWS_SETTING
-from waybill.session import CHECKPOINT_DIR, build_session
+from waybill.session import CHECKPOINT_DIR, MIN_SLICE_ROWS, MIN_STEP_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +46,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def small_slices(spark):
     """Treat groups of a few rows as too large for one task."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "12")
+    for setting in (MIN_SLICE_ROWS, MIN_STEP_ROWS):
+        spark.conf.set(setting, "8")
     yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    for setting in (MIN_SLICE_ROWS, MIN_STEP_ROWS):
+        spark.conf.unset(setting)

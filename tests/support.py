@@ -1,5 +1,6 @@
 """Helpers for building small inputs and for comparing results with DuckDB."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -93,6 +94,11 @@ def rows_of(frame, *columns) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def plan_of(frame) -> str:
+    """The text of `explain("formatted")`."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
@@ -114,4 +120,7 @@ def assert_same_as_sql(frame, sql: str, data_dir: str) -> None:
 
 
 def assert_job_matches_sql(spark, job, data_dir: str) -> None:
-    assert_same_as_sql(job(spark, data_dir), sql_definition(job), data_dir)
+    """Require the result that the job's SQL defines, from a plan with no cross join and no Python UDF."""
+    result = job(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_same_as_sql(result, sql_definition(job), data_dir)

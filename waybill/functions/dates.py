@@ -40,7 +40,7 @@ def micros_between(start: Column, end: Column) -> Column:
     Subtraction is used because `timestampdiff` would read both times in the session's zone and
     shift those that fall in a daylight saving gap.
     """
-    return ((end - start).cast("decimal(20,6)") * MICROS_PER_SECOND).cast("long")
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def to_micros(time: Column) -> Column:

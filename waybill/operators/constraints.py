@@ -80,29 +80,36 @@ def validate(rows: DataFrame, table: Table, read: TableReader, stored: DataFrame
     The rows' ids must differ from each other. A unique value stays with the `stored` row that holds
     it; a new one goes to the lowest id among the rows that keep all the other rules.
     """
-    rows, key_rules = look_up_parents(rows, table.foreign_keys, read)
+    rows, key_rules = look_up_parents(rows, [field for field in table.foreign_keys if not field.unique], read)
+    rules = row_rules(table.fields) + key_rules
     if stored is not None:
         rows = flag_matches(rows, stored, table.id, "_id_in_use")
-        key_rules.append(Rule(PRIMARY_KEY, table.id, F.col("_id_in_use")))
-    checked = rows.select(*table.columns, reason(row_rules(table.fields) + key_rules).alias("reason"))
+        rules.append(Rule(PRIMARY_KEY, table.id, F.col("_id_in_use")))
     for field in table.fields:
         if field.unique:
-            checked = _keep_first_holder(checked, table.id, field.name, stored)
-    return checked
+            disputed = _disputed_values(rows, F.when(reason(rules).isNull(), F.col(table.id)), field, read, stored)
+            rows, dispute = join_summary(rows, disputed, field.name), F.col(f"_dispute_{field.name}")
+            lost = reason(rules).isNull() & ~dispute["orphaned"] & ~dispute["winner"].eqNullSafe(F.col(table.id))
+            rules += [Rule(FOREIGN_KEY, field.name, dispute["orphaned"]), Rule(UNIQUE, field.name, lost)]
+    return rows.select(*table.columns, reason(rules).alias("reason"))
 
 
-def _keep_first_holder(checked: DataFrame, key: str, column: str, stored: DataFrame | None) -> DataFrame:
-    claims = checked.where(F.col("reason").isNull()).select(column, key, F.lit(False).alias("_stored"))
+def _disputed_values(
+    rows: DataFrame, claimant: Column, field: Field, read: TableReader, stored: DataFrame | None
+) -> DataFrame:
+    """The values of a unique column that are wanted twice, in use or orphaned, with the `winner` if any.
+
+    Both questions are settled once per value, so only the few disputed ones are joined to the rows.
+    """
+    name, taken, orphaned = field.name, F.lit(False), F.lit(False)
+    values = rows.groupBy(name).agg(F.count(claimant).alias("claims"), F.min(claimant).alias("first"))
     if stored is not None:
-        claims = claims.unionByName(stored.select(column, key, F.lit(True).alias("_stored")))
-    contested = (
-        claims.groupBy(column)
-        .agg(F.count("*").alias("_claims"), F.min(key).alias("_first"), F.max("_stored").alias("_taken"))
-        .where(F.col("_claims") > 1)
-    )
-    lost = Rule(UNIQUE, column, F.col("_taken") | (F.col(key) != F.col("_first")))
-    judged = join_summary(checked, contested, column).withColumn("reason", F.coalesce("reason", reason([lost])))
-    return judged.select(*checked.columns)
+        values, taken = flag_matches(values, stored.select(name).distinct(), name, "taken"), F.col("taken")
+    if field.parent:
+        values, (rule,) = look_up_parents(values, [field], read)
+        orphaned = rule.broken
+    dispute = F.struct(orphaned.alias("orphaned"), F.when(~taken, F.col("first")).alias("winner"))
+    return values.where((F.col("claims") > 1) | taken | orphaned).select(name, dispute.alias(f"_dispute_{name}"))
 
 
 def require_valid(checked: DataFrame, name: str) -> None:

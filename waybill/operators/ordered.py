@@ -6,28 +6,23 @@ and a table with one row per slice supplies what the other slices contribute. Th
 exact wherever the cuts fall, and without a large group the plan is a plain window.
 """
 
-import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.functions.money import or_zero
-from waybill.session import shuffle_partitions
-
-# Groups below this many rows are never cut.
-MIN_SLICE_ROWS_SETTING = "spark.waybill.minSliceRows"
-MIN_SLICE_ROWS = 50_000
+from waybill.session import MIN_SLICE_ROWS, integer_setting, shuffle_partitions
 
 # These three bound both the sample from which the cuts are chosen and the broadcast slice table.
 SLICES_PER_TASK = 4
-MAX_SLICES = 20_000
+MAX_SLICES = 10_000
 SAMPLES_PER_SLICE = 10
 
-_LAST = 2**63 - 1
+_NUMBERS_PER_GROUP = 1_000_000
 
 
 class Running(NamedTuple):
@@ -65,58 +60,59 @@ def min_of_group(value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """A grouping and an order, both of integer columns, with the places where large groups are cut.
+    """A grouping and an order, both of integer columns. The order's columns are never null.
 
-    A row's position is its keys followed by its order, and its slice is the number of `cuts` at or
-    before that position. `first_slices` gives, for each slice, the first slice of the large group
-    to which it belongs, or None for a slice of small groups.
+    `cuts` maps the key of each large group to the places in the order at which a new slice begins.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[Sequence[int | None]] = ()
-    first_slices: Sequence[int | None] = (None,)
+    cuts: dict[tuple, list[tuple]] = field(default_factory=dict)
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+        min_slice_rows: int | None = None,
     ) -> "OrderedGroups":
         """Choose the cuts from a sample of `rows`, or of any cheaper table that is skewed alike.
 
-        With no keys, all rows are one group.
+        With no keys all rows are one group, which is cut however small it is.
         """
         spark = rows.sparkSession
         row_count = rows.count() if row_count is None else row_count
-        smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))) if keys else 1
+        min_slice_rows = min_slice_rows or (integer_setting(spark, MIN_SLICE_ROWS) if keys else 1)
         slices = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
-        slice_rows = max(row_count // slices + 1, smallest)
+        slice_rows = max(row_count // slices + 1, min_slice_rows)
         if row_count <= slice_rows:
             return cls(keys, order)
 
         step = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(*keys, *order).sample(step / slice_rows, seed=0).collect()
-        sample.sort(key=lambda position: [(value is not None, value) for value in position])
-        cuts, first_slices = [], [None]
-        for key, positions in groupby(sample, key=lambda position: position[: len(keys)]):
-            if inner_cuts := list(positions)[step::step]:
-                first_slices += [len(cuts) + 1] * (len(inner_cuts) + 1) + [None]
-                cuts += [key, *inner_cuts, key + (_LAST,) * (len(order) + 1)]
-        return cls(keys, order, cuts, first_slices)
+        sampled = defaultdict(list)
+        for row in rows.select(*keys, *order).sample(step / slice_rows, seed=0).collect():
+            sampled[row[: len(keys)]].append(row[len(keys) :])
+        cuts = {key: sorted(places)[step::step] for key, places in sampled.items() if len(places) >= 2 * step}
+        return cls(keys, order, cuts)
 
     def running(self, rows: DataFrame, *stages: dict[str, Running]) -> DataFrame:
         """Add the named aggregates to `rows`, in one shuffle. A stage may use earlier stages' columns."""
-        group = list(self.keys)
+        group, unshuffled = list(self.keys), None
         if self.cuts:
             group.append("_slice")
+            unshuffled = rows.withColumn("_slice", self._slice())
             # Spark would otherwise keep an existing partitioning by the keys alone.
-            rows = rows.withColumn("_slice", self._slice()).repartition(*group)
+            rows = unshuffled.repartition(*group)
         for stage in stages:
             columns = {
                 name: running.combine(running.value).over(_window(group, self.order, running.span))
                 for name, running in stage.items()
             }
             if self.cuts:
-                rows = rows.join(F.broadcast(self._other_slices(rows, stage)), "_slice", "left")
+                others = self._other_slices(unshuffled if stage is stages[0] else rows, stage)
+                rows = rows.join(F.broadcast(others), "_slice", "left")
                 columns = {name: _merge(stage[name], own, F.col("_others")[name]) for name, own in columns.items()}
             sums = {name: or_zero(columns[name]) for name, running in stage.items() if running.combine is F.sum}
             rows = rows.withColumns(columns | sums).drop("_others")
@@ -124,34 +120,34 @@ class OrderedGroups:
 
     def in_first_slice(self) -> Column:
         """True for every row of a small group, and for the leading slice of a large one."""
-        if not self.cuts:
-            return F.lit(True)
-        leading = [first in (None, number) for number, first in enumerate(self.first_slices)]
-        return _literal(leading, "array<boolean>")[self._slice()]
-
-    def _slice(self) -> Column:
-        """A binary search for the row's position among the cuts."""
-        cuts = _literal(self.cuts, "array<array<bigint>>")
-        position = F.array(*(F.col(name).cast("long") for name in (*self.keys, *self.order)))
-        strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+        later = [f"({self._has_key(key)} AND NOT {_is_before(self.order, cuts[0])})" for key, cuts in self.cuts.items()]
+        return ~F.expr(_any_of(later))
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(cuts, passed + stride) <= position, passed + stride).otherwise(passed)
+    def _has_key(self, key: tuple) -> str:
+        parts = (f"`{name}` <=> {'NULL' if value is None else value}" for name, value in zip(self.keys, key))
+        return " AND ".join(parts) or "true"
 
-        return F.aggregate(_literal(strides, "array<int>"), F.lit(0), advance)
+    def _slice(self) -> Column:
+        """The number of a row's slice, null in a small group. Each large group has a range of numbers."""
+        cases = (
+            f"WHEN {self._has_key(key)} THEN {_binary_search(self.order, cuts, group * _NUMBERS_PER_GROUP)}"
+            for group, (key, cuts) in enumerate(self.cuts.items())
+        )
+        return F.expr(f"CASE {' '.join(cases)} END")
 
     def _other_slices(self, rows: DataFrame, stage: dict[str, Running]) -> DataFrame:
         """One row per slice of a large group, with the aggregates of the group's other slices."""
         per_slice = (
-            rows.withColumn("_group", _literal(self.first_slices, "array<int>")[F.col("_slice")])
-            .where(F.col("_group").isNotNull())
-            .groupBy("_group", "_slice")
+            rows.where(_any_of([self._has_key(key) for key in self.cuts]))
+            .groupBy("_slice")
             .agg(*(running.combine(running.value).alias(name) for name, running in stage.items()))
+            .withColumn("_group", F.floor(F.col("_slice") / _NUMBERS_PER_GROUP))
         )
-        others = (
-            running.combine(name).over(_window(["_group"], ["_slice"], running.span)).alias(name)
-            for name, running in stage.items()
-        )
+        others = []
+        for name, running in stage.items():
+            value = running.combine(name).over(_window(["_group"], ["_slice"], running.span))
+            counts_itself = running.span == "whole" and running.combine is F.sum
+            others.append((value - or_zero(name) if counts_itself else value).alias(name))
         return per_slice.select("_slice", F.struct(*others).alias("_others"))
 
 
@@ -168,6 +164,27 @@ def _merge(running: Running, own: Column, others: Column) -> Column:
     return F.greatest(own, others) if running.combine is F.max else F.least(own, others)
 
 
-def _literal(values: Sequence, data_type: str) -> Column:
-    """A long array literal, handed to the JVM in one call and folded to a constant there."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)
+# The conditions below can have thousands of terms. As SQL text they reach the JVM in one call.
+
+
+def _is_before(order: Sequence[str], place: tuple) -> str:
+    name, value = order[0], place[0]
+    if len(order) == 1:
+        return f"(`{name}` < {value})"
+    return f"(`{name}` < {value} OR `{name}` = {value} AND {_is_before(order[1:], place[1:])})"
+
+
+def _binary_search(order: Sequence[str], cuts: list[tuple], first_number: int) -> str:
+    if not cuts:
+        return f"{first_number}L"
+    middle = len(cuts) // 2
+    before = _binary_search(order, cuts[:middle], first_number)
+    after = _binary_search(order, cuts[middle + 1 :], first_number + middle + 1)
+    return f"if({_is_before(order, cuts[middle])}, {before}, {after})"
+
+
+def _any_of(conditions: list[str]) -> str:
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else "false"
+    middle = len(conditions) // 2
+    return f"({_any_of(conditions[:middle])} OR {_any_of(conditions[middle:])})"

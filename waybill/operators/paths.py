@@ -7,7 +7,7 @@ harmless. Each step is written to the shared folder, so a lost executor costs on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import union_all
+from waybill.operators.joins import join_summary, union_all
 from waybill.schema import TOTAL
 from waybill.session import materialize
 
@@ -77,28 +77,36 @@ def first_simple_paths(links: DataFrame, count: int) -> DataFrame:
     return first(best).drop("passed")
 
 
-def reachable(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+def reachable(links: DataFrame) -> DataFrame:
     """Each pair of different nodes joined by a path, with the fewest links between them as `depth`.
 
-    Given `starts`, a table of `source` nodes, the search spreads from those alone, one link at a
-    time. Otherwise every node's own findings are known, and each join doubles the depth.
+    A shortest path beyond the known depth passes a node at exactly that depth, so every join doubles it.
     """
-    steps = materialize(_single_steps(links))
-    found = [steps if starts is None else materialize(steps.join(starts, "source", "left_semi"))]
+    found = [materialize(_single_steps(links))]
     depth = 1
     while not (farthest := found[-1].where(F.col("depth") == depth)).isEmpty():
         known = union_all(found)
         beyond = (
-            _chained(farthest, known if starts is None else steps)
+            _chained(farthest, known)
             .where(F.col("head.source") != F.col("tail.target"))
             .groupBy("head.source", "tail.target")
             .agg(F.min(F.col("head.depth") + F.col("tail.depth")).alias("depth"))
         )
         found.append(materialize(beyond.join(known, ["source", "target"], "left_anti")))
-        depth += depth if starts is None else 1
+        depth *= 2
     return union_all(found)
 
 
+def reachable_from(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """The rows of `reachable` for every `source` in `starts`, and for some other sources too.
+
+    Nodes that are neither a start nor the target of a link are left out before the search. In a
+    hierarchy read upwards, that is most of them.
+    """
+    on_the_way = starts.select("source").union(links.select("target")).distinct()
+    return reachable(join_summary(links, on_the_way, "source", "left_semi"))
+
+
 def shortest_distances(links: DataFrame, starts: DataFrame) -> DataFrame:
     """The least `distance` from any of `starts` to each `node`, and the fewest `legs` that achieve it.
 

@@ -29,12 +29,13 @@ from pyspark.sql.types import StructType
 from waybill.operators.joins import union_all
 from waybill.operators.ordered import OrderedGroups, min_of_group, sum_before
 from waybill.schema import DELETE, INSERT, UPDATE
-from waybill.session import materialize
+from waybill.session import MIN_STEP_ROWS, integer_setting, materialize
 
 APPLIED, NO_MATCH, INVALID, REFUSED, ROLLED_BACK = "applied", "no_match", "invalid", "refused", "rolled_back"
 FAILURES = (INVALID, REFUSED)
 
 _ORDER = ["turn", "change_id"]
+_STEP_COLUMNS = "lane turn op valid amount least most item gone value owner total ceiling".split()
 _EXTREMES = ["corrected_low", "corrected_high", "deleted_low", "deleted_high"]
 
 
@@ -87,7 +88,7 @@ class Replay:
         return transactions.running(changes, {"turn": min_of_group("change_id")})
 
     def _screen(self, pending: DataFrame, count: int) -> DataFrame:
-        """Add the `outcome`, and the `effect` on value and total, of every change whose fate is certain."""
+        """Add the `outcome` of every change whose fate is certain, and its `effect` on value and total if applied."""
         op, valid = F.col("op"), F.col("valid")
         amount = F.when(valid, F.col("amount")).otherwise(0)
         stored = (op != INSERT) & ~F.col("gone")
@@ -155,7 +156,8 @@ class Replay:
         """Add `outcome` and `effect` to the leading changes of every lane by running them in order."""
         lane = F.lit(0) if self.transactional else F.col("owner" if self.limited else "item")
         rows = pending.withColumn("lane", lane)
-        leading = OrderedGroups.of(rows, ["lane"], ["turn"], count).in_first_slice()
+        step_rows = integer_setting(pending.sparkSession, MIN_STEP_ROWS)
+        leading = OrderedGroups.of(rows, ["lane"], ["turn"], count, step_rows).in_first_slice()
         schema = StructType(list(rows.schema)).add("outcome", "string").add("effect", "long")
         in_order = rows.where(leading).repartition("lane").sortWithinPartitions("lane", *_ORDER)
         judged = in_order.mapInArrow(_stepper(), schema).unionByName(rows.where(~leading), allowMissingColumns=True)
@@ -202,47 +204,47 @@ class Replay:
 def _stepper() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that runs sorted changes in order. As a closure it needs no install on executors."""
 
-    def judge(change: dict, value: int | None, owner_moved: int) -> tuple[str, int]:
-        if value is None:
-            return NO_MATCH, 0
-        if change["op"] == DELETE:
-            return APPLIED, -value
-        if not change["valid"] or not change["least"] <= value + change["amount"] <= change["most"]:
-            return INVALID, 0
-        if change.get("ceiling") is not None and change["total"] + owner_moved > change["ceiling"]:
-            return REFUSED, 0
-        return APPLIED, change["amount"]
+    def values(batch: pa.RecordBatch, name: str) -> list:
+        if name not in batch.column_names:
+            return [None] * len(batch)
+        column = batch.column(name)
+        return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
 
     def step_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # What this lane has added so far to each item (None once it is deleted) and to each owner.
         corrected, spent = {}, {}
-        lane, turn, undo, failed = None, None, [], False
+        this_lane, this_turn, undo, failed = None, None, [], False
         for batch in batches:
             outcomes, effects = [], []
-            for change in batch.to_pylist():
-                if change["turn"] != turn:
-                    if change["lane"] != lane:
+            changes = zip(*(values(batch, name) for name in _STEP_COLUMNS))
+            for lane, turn, op, valid, amount, least, most, item, gone, value, owner, total, ceiling in changes:
+                if turn != this_turn:
+                    if lane != this_lane:
                         corrected, spent = {}, {}
                     elif failed:
                         for figures, key, previous in reversed(undo):
                             figures[key] = previous
-                    lane, turn, undo, failed = change["lane"], change["turn"], [], False
+                    this_lane, this_turn, undo, failed = lane, turn, [], False
 
-                op, item, owner = change["op"], change["item"], change.get("owner")
                 item_moved, owner_moved = corrected.get(item, 0), spent.get(owner, 0)
-                if op == INSERT:
-                    value = 0
+                if op != INSERT and (gone or item_moved is None):
+                    outcome = NO_MATCH
+                elif op == DELETE:
+                    outcome, amount = APPLIED, -value - item_moved
+                elif not valid or not least <= amount + (0 if op == INSERT else value + item_moved) <= most:
+                    outcome, failed = INVALID, True
+                elif ceiling is not None and total + owner_moved > ceiling:
+                    outcome, failed = REFUSED, True
                 else:
-                    value = None if change["gone"] or item_moved is None else change["value"] + item_moved
-                outcome, effect = judge(change, value, owner_moved)
+                    outcome = APPLIED
+
                 if outcome == APPLIED:
                     undo += [(corrected, item, item_moved), (spent, owner, owner_moved)]
-                    spent[owner] = owner_moved + effect
+                    spent[owner] = owner_moved + amount
                     if op != INSERT:
-                        corrected[item] = None if op == DELETE else item_moved + effect
-                failed = failed or outcome in FAILURES
+                        corrected[item] = None if op == DELETE else item_moved + amount
                 outcomes.append(outcome)
-                effects.append(effect)
+                effects.append(amount)
             batch = batch.append_column("outcome", pa.array(outcomes, pa.string()))
             yield batch.append_column("effect", pa.array(effects, pa.int64()))
 

@@ -64,13 +64,15 @@ def recombine(stores: Stores) -> DataFrame:
     """Both fragments as one table with a `fragment` column, published to SQL as `shipment_all`.
 
     Fragments that hand out their own ids can repeat each other's, and such rows are never merged.
-    Each side states the statuses that it holds, so a filter on status reaches the files of one
-    fragment and rules out those of the other.
     """
-    whole = union_all(
-        _belonging_to(read_fragment(stores, name), name).select(F.lit(name).alias("fragment"), *SHIPMENTS.columns)
-        for name in FRAGMENT_STATUSES
-    )
+
+    def labelled(name: str) -> DataFrame:
+        # Spelling out a fragment's statuses lets the optimizer drop it from a query for any other.
+        cases = " ".join(f"WHEN '{status}' THEN '{status}'" for status in FRAGMENT_STATUSES[name])
+        rows = read_fragment(stores, name).withColumn("status", F.expr(f"CASE status {cases} END"))
+        return rows.select(F.lit(name).alias("fragment"), *SHIPMENTS.columns)
+
+    whole = union_all(map(labelled, FRAGMENT_STATUSES))
     whole.createOrReplaceTempView(ALL_VIEW)
     return whole.sparkSession.table(ALL_VIEW)
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.text import read_number, read_time
-from waybill.operators.joins import join_summary
-from waybill.operators.paths import first_simple_paths, links_of, reachable
+from waybill.operators.paths import first_simple_paths, links_of, reachable, reachable_from
 from waybill.schema import ID, INTEGER, TRIPLE, VEHICLES
 from waybill.sources.inputs import read_table, read_tables
 
@@ -31,10 +30,7 @@ def isa_closure(spark: SparkSession, data_dir: str, predicate: str = IS_A) -> Da
 def vehicle_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle with each class that its model belongs to, or with a null label if there is none."""
     vehicles = read_table(spark, data_dir, VEHICLES).select("vehicle_id", F.col("model").alias("source"))
-    links = _links(spark, data_dir, IS_A)
-    # Most facts classify spare parts, which are neither a model nor the class of anything.
-    on_the_way = vehicles.select("source").union(links.select("target")).distinct()
-    classes = reachable(join_summary(links, on_the_way, "source", "left_semi"))
+    classes = reachable_from(_links(spark, data_dir, IS_A), vehicles)
     return vehicles.join(classes, "source", "left").select("vehicle_id", F.col("target").alias("label"), "depth")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybill.functions.money import total
 from waybill.operators.components import cycle_groups
 from waybill.operators.joins import join_summary
-from waybill.operators.paths import links_of, reachable, reversed_links, simple_paths
+from waybill.operators.paths import links_of, reachable_from, reversed_links, simple_paths
 from waybill.plans.measures import with_balance
 from waybill.schema import HIER, MAINTENANCE, PAYMENTS, SHIPMENTS, VEHICLES
 from waybill.sources.inputs import read_table, read_tables
@@ -36,12 +36,11 @@ def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost, income and balance of the vehicles under each node.
 
-    A vehicle counts once per node however many paths lead to it, and in full under each parent. The
-    search climbs from the vehicles, so the equipment below them is never expanded.
+    A vehicle counts once per node however many paths lead to it, and in full under each parent.
     """
     vehicles, *activity = read_tables(spark, data_dir, VEHICLES, SHIPMENTS, PAYMENTS, MAINTENANCE)
     starts = vehicles.select(F.col("vehicle_id").alias("source"))
-    above = reachable(reversed_links(_downward_links(spark, data_dir)), starts)
+    above = reachable_from(reversed_links(_downward_links(spark, data_dir)), starts)
     figures = ("total_maintenance_cost", "total_income", "net_balance")
     return (
         with_balance(vehicles, *activity)

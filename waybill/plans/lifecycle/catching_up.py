@@ -17,10 +17,9 @@ from waybill.plans.measures import with_totals
 from waybill.plans.register.changes import apply_last_changes, delete_bills_of
 from waybill.plans.workshop.bills import mark_serviced
 from waybill.plans.workshop.changes import JOURNAL, TOTAL_CHANGES, merge_log
-from waybill.plans.workshop.limits import active_threshold, threshold_cents
+from waybill.plans.workshop.limits import active_threshold, spending_rules, threshold_cents
 from waybill.plans.workshop.totals import changed_totals
 from waybill.schema import (
-    BUSINESS_LIMITS,
     CORE_TABLES,
     DELETE,
     INSERT,
@@ -33,7 +32,7 @@ from waybill.schema import (
     VEHICLES,
 )
 from waybill.session import materialize, side_by_side
-from waybill.sources.inputs import read_table, read_unjournaled
+from waybill.sources.inputs import read_unjournaled
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 
@@ -114,8 +113,8 @@ def _replay_shipments(stores: Stores, data_dir: str) -> None:
 
 def _replay_bills(stores: Stores, data_dir: str, as_of: datetime) -> None:
     def apply(transaction: Transaction) -> None:
-        before, vehicles, limits = map(stores.read, (MAINTENANCE, VEHICLES, BUSINESS_LIMITS))
-        limit = threshold_cents(active_threshold(limits))
+        before, vehicles = stores.read(MAINTENANCE), stores.read(VEHICLES)
+        limit = threshold_cents(active_threshold(spending_rules(stores, data_dir)))
         after = merge_log(transaction, stores, data_dir, transactional=True, ceiling=limit)
         transaction.append(TOTAL_CHANGES, changed_totals(vehicles, before, after, as_of))
 
@@ -162,9 +161,6 @@ def full_change_replay(
     if stores is None:
         stores = Stores.empty(spark)
         fleet_store_load(spark, data_dir, stores)
-    if not stores.support.has(BUSINESS_LIMITS.name):
-        limits = read_table(spark, data_dir, BUSINESS_LIMITS)
-        stores.support.refresh(lambda transaction: transaction.replace(BUSINESS_LIMITS.name, limits))
 
     _replay_vehicles(stores, data_dir)
     children = (lambda: _replay_shipments(stores, data_dir), lambda: _replay_bills(stores, data_dir, as_of))

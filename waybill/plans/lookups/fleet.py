@@ -64,7 +64,8 @@ def vehicles_with_new_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact whose subject, read as a number, is the id of a vehicle."""
     triples, vehicles = read_tables(spark, data_dir, TRIPLE, VEHICLES)
-    matched = triples.join(vehicles, read_number(F.col("s"), ID) == F.col("vehicle_id"))
+    numbered = triples.withColumn("vehicle_id", read_number(F.col("s"), ID)).where(F.col("vehicle_id").isNotNull())
+    matched = numbered.join(vehicles, "vehicle_id")
     return matched.select("vehicle_id", "plate_no", F.col("p").alias("predicate"), F.col("o").alias("reading"))
 
 

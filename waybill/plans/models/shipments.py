@@ -47,10 +47,11 @@ def transit_time_model(spark: SparkSession, data_dir: str, cutoff: datetime = TR
         .where((F.col("distance_km") > 0) & (F.col("end_date") > F.col("start_date")))
         .withColumn("actual_hours", transit_micros() / MICROS_PER_HOUR)
     )
-    length = F.log("distance_km")
+    # Lengths within 1% of each other count as one, which bounds the number of different rows to fit.
+    length = F.floor(100 * F.log("distance_km")) / 100
     tokens = F.array(*_circumstances(), token("hour", F.hour("start_date")))
-    rows = with_features(deliveries, tokens, {"length": length, "length_squared": length * length})
-    scored = predict_positive(rows, F.col("start_date") < clock(cutoff), F.col("actual_hours"))
+    numbers = {"length": length, "length_squared": length * length}
+    scored = predict_positive(deliveries, tokens, numbers, F.col("start_date") < clock(cutoff), F.col("actual_hours"))
     return scored.select("shipment_id", "actual_hours", F.col("prediction").alias("predicted_hours"))
 
 
@@ -63,15 +64,15 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime
     ended = (
         _described_shipments(spark, data_dir)
         .where(F.col("status").isin(DELIVERED, *CANCELLED))
-        .withColumns({"cancelled": F.col("status") != DELIVERED, "circumstances": F.array(*_circumstances())})
+        .withColumns({"cancelled": F.col("status") != DELIVERED, "tokens": F.array(*_circumstances())})
     )
     is_training = F.col("start_date") < clock(cutoff)
-    counts = materialize(ended.where(is_training).groupBy("circumstances", "cancelled").count())
-    scored = with_features(ended.where(~is_training), F.col("circumstances"), {})
+    counts = materialize(ended.where(is_training).groupBy("tokens", "cancelled").count())
+    scored = with_features(ended.where(~is_training))
 
     rate = counts.agg(F.sum(F.col("count") * F.col("cancelled").cast("int")) / F.sum("count")).first()[0]
     if rate in (None, 0, 1):
         return scored.select("shipment_id", "cancelled", F.lit(0.5 if rate is None else rate).alias("risk"))
-    training = with_features(counts, F.col("circumstances"), {}).withColumn("label", F.col("cancelled").cast("double"))
+    training = with_features(counts).withColumn("label", F.col("cancelled").cast("double"))
     model = LogisticRegression(weightCol="count", regParam=1e-3, standardization=False, tol=1e-4).fit(training)
     return model.transform(scored).select("shipment_id", "cancelled", vector_to_array("probability")[1].alias("risk"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions.dates import clock
 from waybill.functions.money import as_total, or_zero
 from waybill.operators.joins import join_summary
-from waybill.plans.models.training import TRAINING_CUTOFF, predict_positive, token, with_features
+from waybill.plans.models.training import TRAINING_CUTOFF, predict_positive, token
 from waybill.schema import MAINTENANCE, VEHICLES
 from waybill.session import materialize
 from waybill.sources.inputs import read_tables
@@ -29,8 +29,8 @@ def repair_cost_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRA
     bills = maintenance.where(F.col("cost") > 0).join(vehicles, "vehicle_id", "left")
     words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
     tokens = F.concat(F.col("words"), F.array(token("vehicle", "type"), token("described", F.size("words") > 0)))
-    rows = with_features(bills.withColumn("words", words), tokens, {})
-    scored = predict_positive(rows, F.col("maintenance_date") < clock(cutoff), F.col("cost"))
+    is_training = F.col("maintenance_date") < clock(cutoff)
+    scored = predict_positive(bills.withColumn("words", words), tokens, {}, is_training, F.col("cost"))
     return scored.select("maintenance_id", "cost", F.col("prediction").alias("expected_cost"))
 
 

@@ -1,5 +1,6 @@
 """The fitting step that the shipment and repair models share."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -7,6 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.session import materialize
+
 # Rows dated before this train the models, and the others are scored.
 TRAINING_CUTOFF = datetime(2025, 8, 1)
 
@@ -20,22 +23,33 @@ def token(name: str, value: Column | str) -> Column:
     return F.concat_ws("=", F.lit(name), F.lower(F.trim(F.concat_ws("", value))))
 
 
-def with_features(rows: DataFrame, tokens: Column, numbers: dict[str, Column]) -> DataFrame:
-    """Add a `features` vector made from an array of tokens and from numbers that are never null."""
+def with_features(rows: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
+    """Add a `features` vector made from the array `tokens` and from numbers that are never null."""
     hasher = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=_TOKEN_SLOTS, binary=True)
     assembler = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features")
-    return assembler.transform(hasher.transform(rows.withColumns({"tokens": tokens, **numbers})))
+    return assembler.transform(hasher.transform(rows))
 
 
-def predict_positive(rows: DataFrame, is_training: Column, target: Column) -> DataFrame:
+def predict_positive(
+    rows: DataFrame, tokens: Column, numbers: dict[str, Column], is_training: Column, target: Column
+) -> DataFrame:
     """Fit a positive `target` on the training rows, and return the other rows with a `prediction`.
 
     The model is linear in the logarithm, so its effects multiply and rare extremes pull on it
-    little. It is solved in one pass over the training rows. With none, every prediction is 1.
+    little. Training rows with the same features enter as one weighted row, which gives the same
+    fit, and the model is solved in one pass over those. With none, every prediction is 1.
     """
-    training, scored = rows.where(is_training).select("features", F.log(target).alias("label")), rows.where(~is_training)
-    if training.isEmpty():
+    features = {"tokens": F.array_sort(F.array_distinct(tokens)), **numbers}
+    cells = materialize(
+        rows.where(is_training)
+        .groupBy(*(value.alias(name) for name, value in features.items()))
+        .agg(F.avg(F.log(target)).alias("label"), F.count("*").alias("weight"))
+    )
+    scored = rows.where(~is_training)
+    if cells.isEmpty():
         return scored.withColumn("prediction", F.lit(1.0))
-    model = LinearRegression(solver="normal", regParam=1e-4, standardization=False).fit(training)
+    regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4, standardization=False)
+    model = regression.fit(with_features(cells, list(numbers)))
+    predicted = model.transform(with_features(scored.withColumns(features), list(numbers)))
     bounded = F.greatest(F.least(F.col("prediction"), F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
-    return model.transform(scored).withColumn("prediction", F.exp(bounded))
+    return predicted.withColumn("prediction", F.exp(bounded))

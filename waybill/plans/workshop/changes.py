@@ -31,10 +31,9 @@ from waybill.plans.workshop.bills import (
     with_outcomes,
     with_verdict,
 )
-from waybill.plans.workshop.limits import active_threshold
+from waybill.plans.workshop.limits import active_threshold, spending_rules
 from waybill.plans.workshop.totals import changed_totals
 from waybill.schema import (
-    BUSINESS_LIMITS,
     INSERT,
     MAINTENANCE,
     MAINTENANCE_CHANGES,
@@ -129,13 +128,13 @@ def maintenance_ingest(spark: SparkSession, data_dir: str, stores: Stores | None
     stores = stores or Stores.trial(spark, data_dir)
 
     def store_bills(transaction: Transaction) -> None:
-        maintenance, vehicles, limits = map(stores.read, (MAINTENANCE, VEHICLES, BUSINESS_LIMITS))
+        maintenance, vehicles = stores.read(MAINTENANCE), stores.read(VEHICLES)
         inserts = with_op(read_unjournaled(stores.support, JOURNAL, data_dir, MAINTENANCE_CHANGES), INSERT)
         bills = well_formed_inserts(inserts)
         guarded = guard_inserts(
             once_each(bills, "vehicle_id", "cost"),
             with_totals(vehicles, maintenance),
-            active_threshold(limits),
+            active_threshold(spending_rules(stores, data_dir)),
             by_vehicle_in_arrival_order(bills),
         ).select("change_id", "accepted")
         outcome = F.when(F.col("accepted"), APPLIED).when(~F.col("accepted"), REFUSED).otherwise(INVALID)
@@ -175,8 +174,8 @@ def cross_store_foreign_key(spark: SparkSession, data_dir: str, stores: Stores |
     stores = stores or Stores.trial(spark, data_dir)
     message = F.concat(F.lit("The operations store has no vehicle "), F.col("vehicle_id").cast("string"))
     inserts = with_op(read_table(spark, data_dir, MAINTENANCE_CHANGES), INSERT)
-    orphans = once_each(inserts.join(stores.read(VEHICLES), "vehicle_id", "left_anti"), "vehicle_id")
-    return orphans.withColumn("message", F.coalesce(message, F.lit("The bill names no vehicle")))
+    orphans = once_each(inserts, "vehicle_id").join(stores.read(VEHICLES), "vehicle_id", "left_anti")
+    return orphans.select("change_id", "vehicle_id", F.coalesce(message, F.lit("The bill names no vehicle")).alias("message"))
 
 
 def maintenance_cost_rise(

@@ -18,8 +18,9 @@ from waybill.plans.workshop.bills import (
     with_outcomes,
 )
 from waybill.plans.workshop.changes import JOURNAL
-from waybill.plans.workshop.limits import active_threshold, threshold_cents
+from waybill.plans.workshop.limits import active_threshold, spending_rules, threshold_cents
 from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, MAINTENANCE_CHANGES, MONEY, OPS, VEHICLE_TOTAL, VEHICLES
+from waybill.session import materialize
 from waybill.sources.inputs import read_tables, read_unjournaled
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
@@ -83,10 +84,10 @@ def limit_guard_transactions(spark: SparkSession, data_dir: str, stores: Stores
     stores = stores or Stores.trial(spark, data_dir)
 
     def append_committed(transaction: Transaction) -> None:
-        maintenance, vehicles, limits = map(stores.read, (MAINTENANCE, VEHICLES, BUSINESS_LIMITS))
+        maintenance, vehicles = stores.read(MAINTENANCE), stores.read(VEHICLES)
         log = read_unjournaled(stores.support, JOURNAL, data_dir, MAINTENANCE_CHANGES)
-        bills = well_formed_inserts(log).join(vehicles, "vehicle_id", "left_semi").select(*log.columns)
-        limit = threshold_cents(active_threshold(limits))
+        bills = materialize(well_formed_inserts(log).join(vehicles, "vehicle_id", "left_semi").select(*log.columns))
+        limit = threshold_cents(active_threshold(spending_rules(stores, data_dir)))
         outcomes = judge_changes(bills, maintenance, vehicles, edits=False, transactional=True, ceiling=limit)
         judged = transaction.append(JOURNAL, with_outcomes(bills, outcomes))
         transaction.append(MAINTENANCE.name, as_new_bills(judged.where(F.col("outcome") == APPLIED), maintenance))

@@ -12,7 +12,7 @@ from waybill.operators.ordered import OrderedGroups, sum_before
 from waybill.plans.measures import with_totals
 from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, VEHICLE_TOTAL, VEHICLES, WIDE_TOTAL
 from waybill.session import materialize
-from waybill.sources.inputs import read_tables
+from waybill.sources.inputs import read_table, read_tables
 from waybill.sources.stores import Stores
 
 ALERT_VIEW = "spending_alerts"
@@ -22,6 +22,13 @@ ALERT_FUNCTION = "should_alert"
 _OUT_OF_REACH = 9 * 10**16
 
 
+def spending_rules(stores: Stores, data_dir: str) -> DataFrame:
+    """The support store's rules, or those of the input folder until the store has rules of its own."""
+    if stores.support.has(BUSINESS_LIMITS.name):
+        return stores.read(BUSINESS_LIMITS)
+    return read_table(stores.support.spark, data_dir, BUSINESS_LIMITS)
+
+
 def _active(limits: DataFrame) -> DataFrame:
     return limits.where(F.col("active") == "Y")
 
@@ -105,7 +112,9 @@ def append_limit_rule(
     values = zip(BUSINESS_LIMITS.columns, (rule_key, threshold, active))
     rule = conform(spark.range(1).select(*(F.lit(value).alias(name) for name, value in values)), BUSINESS_LIMITS.fields)
     require_valid(rule.withColumn("reason", reason(row_rules(BUSINESS_LIMITS.fields))), BUSINESS_LIMITS.name)
-    if stores.support.has(BUSINESS_LIMITS.name):
-        rule = rule.join(stores.read(BUSINESS_LIMITS), "rule_key", "left_anti")
-    stores.support.refresh(lambda transaction: transaction.append(BUSINESS_LIMITS.name, rule))
+    rules = spending_rules(stores, data_dir)
+    added = rule.join(rules, "rule_key", "left_anti")
+    if not stores.support.has(BUSINESS_LIMITS.name):
+        added = rules.union(added)
+    stores.support.refresh(lambda transaction: transaction.append(BUSINESS_LIMITS.name, added))
     return stores.read(BUSINESS_LIMITS)

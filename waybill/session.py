@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Row counts below which work is not worth splitting: one group of a running aggregate, and the rows
+# that an iterative job leaves to be stepped through in order.
+MIN_SLICE_ROWS = "spark.waybill.minSliceRows"
+MIN_STEP_ROWS = "spark.waybill.minStepRows"
+_DEFAULTS = {MIN_SLICE_ROWS: 100_000, MIN_STEP_ROWS: 250_000}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,6 +34,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def integer_setting(spark: SparkSession, name: str) -> int:
+    """One of this library's own settings, from the session or else its default."""
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,27 +9,36 @@ import json
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from waybill.schema import BUSINESS_LIMITS, CORE_TABLES
 from waybill.session import materialize, shared_folder
+from waybill.sources.database import Database, quoted
 from waybill.sources.store import Staged, Store
 
 COMMITS = "waybill_commits"
 
-_DECLARED = {table.name: table for table in (*CORE_TABLES, BUSINESS_LIMITS)}
+_CREATE_COMMITS = f"""
+    CREATE TABLE {quoted(COMMITS)} (
+        entry_number BIGINT GENERATED ALWAYS AS IDENTITY,
+        step_label VARCHAR(500), table_name VARCHAR(200), staging_name VARCHAR(200), spark_schema VARCHAR(30000),
+        PRIMARY KEY (step_label, table_name)
+    )"""
+_RECORD = "table_name, staging_name, spark_schema"
+_RECORD_COMMIT = f"INSERT INTO {quoted(COMMITS)} (step_label, {_RECORD}) VALUES (?, ?, ?, ?)"
+
+_DECLARED = {table.name: table.schema for table in (*CORE_TABLES, BUSINESS_LIMITS)}
 
 
 class JdbcStore(Store):
     """The tables of the database at `url`, which must know standard quoting and `MERGE`.
 
-    `properties` are passed to the JDBC connection. At most `connections` tasks read or write at
-    once. `column_types` maps a Spark type to the type to create for it, where Spark's own choice
-    does not suit the database.
+    `properties` are passed to each connection, and at most `connections` tasks read or write a table
+    at once. `column_types` maps the name of a Spark type to the database type to keep it in, where
+    Spark's own choice does not suit.
     """
 
     def __init__(
@@ -42,174 +51,121 @@ class JdbcStore(Store):
         column_types: dict[str, str] | None = None,
     ):
         super().__init__(spark, run_id)
-        self.url = url
-        self.properties = properties or {}
+        self.database = Database(spark, url, properties or {})
         self.connections = connections
         self.column_types = column_types or {}
         self._publishing = threading.Lock()
 
     def query(self, sql: str, schema: StructType) -> DataFrame:
         """Run a query inside the database, and give its columns the names and types of `schema`."""
-        return _decoded(self._reader().option("query", sql).load().toDF(*schema.names), schema)
+        return self._reader().option("query", sql).load().toDF(*schema.names).select(*map(_decoded, schema))
 
     def has(self, name: str) -> bool:
-        return bool(self._columns(name))
+        return bool(self.database.columns(name))
 
     def read(self, name: str) -> DataFrame:
         if not self.has(name):
             raise LookupError(f"The database has no table {name}")
-        recorded = self._records('"table_name"', name)
-        if recorded:
-            return self._scan(name, recorded[-1][1].schema)
-        return self._scan(name, _DECLARED[name].schema if name in _DECLARED else None)
+        recorded = self._recorded("table_name", name)
+        return self._scan(self._reader(), name, recorded[name].schema if recorded else _DECLARED.get(name))
 
     def stage(self, name: str, rows: DataFrame) -> list[str]:
         staging = f"staged_{uuid.uuid4().hex}"
-        flat = materialize(
-            rows.withColumns({f.name: F.to_json(f.name) for f in rows.schema if isinstance(f.dataType, StructType)})
-        )
+        flat = materialize(rows.select(*map(_encoded, rows.schema)))
         writer = flat.write.option("numPartitions", self.connections)
-        if chosen := [f"`{column}` {self.column_types[kind]}" for column, kind in flat.dtypes if kind in self.column_types]:
-            writer = writer.option("createTableColumnTypes", ", ".join(chosen))
-        writer.jdbc(self.url, _quoted(staging), properties=self.properties)
-        # A task that is lost just after its commit is run again, and would have written its rows twice.
-        ((written,),) = self._select(f"SELECT COUNT(*) FROM {_quoted(staging)}")
+        decimals = [field for field in flat.schema if isinstance(field.dataType, DecimalType) and self._type_of(field)]
+        if decimals:
+            writer.option("createTableColumnTypes", ", ".join(f"`{d.name}` {self._type_of(d)}" for d in decimals))
+        writer.jdbc(self.database.url, quoted(staging), properties=self.database.properties)
+
+        # A task that is lost just after its commit is run again, and has then written its rows twice.
+        ((written,),) = self.database.select(f"SELECT COUNT(*) FROM {quoted(staging)}")
         if int(written) != flat.count():
-            raise OSError(f"Rows for {name} were staged more than once; nothing was published, so run the job again")
+            raise OSError(f"Rows for {name} were staged more than once. Nothing was published; run the job again")
         return [staging]
 
     def load(self, staged: Staged) -> DataFrame:
         if not staged.locations:
             return self.spark.createDataFrame([], staged.schema)
-        return self._scan(staged.locations[0], staged.schema)
+        return self._scan(self._reader().option("pushDownPredicate", False), staged.locations[0], staged.schema)
 
     def publish(self, label: str, writes: dict[str, Staged]) -> None:
-        # Empty staging tables give the database's own column types for tables that get no rows.
-        stagings = {name: (staged.locations or self.stage(name, self.load(staged)))[0] for name, staged in writes.items()}
         with self._publishing:
-            statements = [sql for name in writes for sql in self._statements(name, stagings[name], writes[name])]
-            if not self.has(COMMITS):
-                statements.append(
-                    f'CREATE TABLE {_quoted(COMMITS)} ("entry" BIGINT GENERATED ALWAYS AS IDENTITY, "label" VARCHAR(500), '
-                    '"table_name" VARCHAR(200), "staging" VARCHAR(200), "columns" VARCHAR(30000), '
-                    'PRIMARY KEY ("label", "table_name"))'
-                )
-            records = [(name, stagings[name], staged.schema.json()) for name, staged in writes.items()] or [("", "", "")]
-            self._transact(statements, [(label, *record) for record in records])
+            statements = [] if self.has(COMMITS) else [(_CREATE_COMMITS, ())]
+            # The entry without a table marks the step as done even if it wrote nothing.
+            statements.append((_RECORD_COMMIT, (label, "", "", "")))
+            for name, staged in writes.items():
+                (staging,) = staged.locations or self.stage(name, self.load(staged))
+                statements += [(sql, ()) for sql in self._moves(name, staging, staged)]
+                statements.append((_RECORD_COMMIT, (label, name, staging, staged.schema.json())))
+            self.database.transact(statements)
 
     def published(self, label: str) -> dict[str, Staged] | None:
-        records = self._records('"label"', label)
-        return {name: staged for name, staged in records if name} if records else None
+        return self._recorded("step_label", label)
 
     def stream_checkpoint(self, name: str) -> str:
-        return f"{shared_folder(self.spark)}/waybill-streams/{uuid.uuid5(uuid.NAMESPACE_URL, self.url).hex}/{name}"
-
-    def _statements(self, name: str, staging: str, staged: Staged) -> Iterator[str]:
-        """The SQL that makes staged rows part of a table."""
-        table, source, columns = _quoted(name), _quoted(staging), [_quoted(column) for column in staged.schema.names]
-        listed, existing = ", ".join(columns), self._columns(name)
+        database = uuid.uuid5(uuid.NAMESPACE_URL, self.database.url).hex
+        return f"{shared_folder(self.spark)}/waybill-streams/{database}/{name}"
+
+    def _moves(self, name: str, staging: str, staged: Staged) -> Iterator[str]:
+        """The SQL that makes staged rows part of a table, creating or widening it if need be."""
+        table, source, existing = quoted(name), quoted(staging), self.database.columns(name)
+        values = {}
+        for field in staged.schema:
+            column, kind = quoted(field.name), self._type_of(field)
+            values[column] = f"CAST(s.{column} AS {kind})" if kind else f"s.{column}"
+            if existing and field.name not in existing:
+                yield f"ALTER TABLE {table} ADD COLUMN {column} {kind or self.database.columns(staging)[field.name]}"
+        columns, selected = ", ".join(values), ", ".join(values.values())
         if not existing:
-            yield f"CREATE TABLE {table} AS SELECT {listed} FROM {source} WITH NO DATA"
-        for column, kind in self._columns(staging).items():
-            if existing and column not in existing and column in staged.schema.names:
-                yield f"ALTER TABLE {table} ADD COLUMN {_quoted(column)} {kind}"
-
-        if not (staged.replaces and name in _DECLARED):
+            yield f"CREATE TABLE {table} ({columns}) AS SELECT {selected} FROM {source} s WITH NO DATA"
+
+        if staged.replaces and name in _DECLARED:
+            # Rows that stay are updated in place, so that the database's own foreign keys see no delete.
+            key, *others = values
+            yield f"CREATE INDEX {quoted(staging + '_key')} ON {source} ({key})"
+            yield f"DELETE FROM {table} WHERE NOT EXISTS (SELECT 1 FROM {source} s WHERE s.{key} = {table}.{key})"
+            yield (
+                f"MERGE INTO {table} t USING {source} s ON t.{key} = s.{key} "
+                f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{column} = {values[column]}' for column in others)} "
+                f"WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({selected})"
+            )
+        else:
             if staged.replaces:
                 yield f"DELETE FROM {table}"
-            yield f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {source}"
-            return
-        # Rows that stay are updated in place, so that the database's own foreign keys see no delete.
-        key, *others = columns
-        yield f"CREATE INDEX {_quoted(f'{staging}_key')} ON {source} ({key})"
-        yield f"DELETE FROM {table} WHERE NOT EXISTS (SELECT 1 FROM {source} s WHERE s.{key} = {table}.{key})"
-        yield (
-            f"MERGE INTO {table} t USING {source} s ON t.{key} = s.{key} "
-            f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{column} = s.{column}' for column in others)} "
-            f"WHEN NOT MATCHED THEN INSERT ({listed}) VALUES ({', '.join(f's.{column}' for column in columns)})"
-        )
+            yield f"INSERT INTO {table} ({columns}) SELECT {selected} FROM {source} s"
+
+    def _type_of(self, field: StructField) -> str | None:
+        return self.column_types.get(field.dataType.simpleString())
 
     def _reader(self) -> DataFrameReader:
-        options = {"url": self.url, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        return self.spark.read.format("jdbc").options(**(options | self.properties))
+        options = {"url": self.database.url, "preferTimestampNTZ": "true", "fetchsize": "10000"}
+        return self.spark.read.format("jdbc").options(**options | self.database.properties)
 
-    def _scan(self, name: str, schema: StructType | None) -> DataFrame:
+    def _scan(self, reader: DataFrameReader, name: str, schema: StructType | None) -> DataFrame:
         """Read a table, in ranges of its first column if that is an id."""
-        reader = self._reader().option("dbtable", _quoted(name))
+        reader.option("dbtable", quoted(name))
         schema = schema or reader.load().schema
         if isinstance(schema[0].dataType, LongType):
-            key = _quoted(schema[0].name)
-            ((lowest, highest),) = self._select(f"SELECT MIN({key}), MAX({key}) FROM {_quoted(name)}")
-            if lowest is not None:
-                reader.options(partitionColumn=key, lowerBound=lowest, upperBound=highest, numPartitions=self.connections)
-        return _decoded(reader.load(), schema)
-
-    def _connect(self):
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for key, value in self.properties.items():
-            properties.setProperty(key, value)
-        return java.sql.DriverManager.getConnection(self.url, properties)
-
-    def _transact(self, statements: list[str], records: list[tuple[str, ...]]) -> None:
-        insert = f'INSERT INTO {_quoted(COMMITS)} ("label", "table_name", "staging", "columns") VALUES (?, ?, ?, ?)'
-        with closing(self._connect()) as connection:
-            connection.setAutoCommit(False)
-            try:
-                for sql in statements:
-                    _prepared(connection, sql).executeUpdate()
-                for record in records:
-                    _prepared(connection, insert, *record).executeUpdate()
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
-
-    def _select(self, sql: str, *parameters: str) -> list[list[str | None]]:
-        """The few rows of a bookkeeping query, as text."""
-        with closing(self._connect()) as connection:
-            results, rows = _prepared(connection, sql, *parameters).executeQuery(), []
-            while results.next():
-                rows.append([results.getString(n + 1) for n in range(results.getMetaData().getColumnCount())])
-            return rows
-
-    def _records(self, column: str, value: str) -> list[tuple[str, Staged | None]]:
-        if not self.has(COMMITS):
-            return []
-        sql = f'SELECT "table_name", "staging", "columns" FROM {_quoted(COMMITS)} WHERE {column} = ? ORDER BY "entry"'
-        return [
-            (name, Staged([staging], StructType.fromJson(json.loads(columns))) if name else None)
-            for name, staging, columns in self._select(sql, value)
-        ]
-
-    def _columns(self, name: str) -> dict[str, str]:
-        """The columns of a table and their database types, none if there is no such table."""
-        with closing(self._connect()) as connection:
-            results, columns = connection.getMetaData().getColumns(None, connection.getSchema(), name, None), {}
-            while results.next():
-                kind, size, scale = map(results.getString, ("TYPE_NAME", "COLUMN_SIZE", "DECIMAL_DIGITS"))
-                sizes = {"DECIMAL": f"({size}, {scale})", "NUMERIC": f"({size}, {scale})", "VARCHAR": f"({size})"}
-                if results.getString("TABLE_NAME") == name:
-                    columns[results.getString("COLUMN_NAME")] = kind + sizes.get(kind.upper(), "")
-            return columns
-
-
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _prepared(connection, sql: str, *parameters: str):
-    statement = connection.prepareStatement(sql)
-    for position, parameter in enumerate(parameters, 1):
-        statement.setString(position, parameter)
-    return statement
-
-
-def _decoded(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give database columns their Spark types. A struct is kept there as JSON."""
-    return rows.select(
-        *(
-            (F.from_json(f.name, f.dataType) if isinstance(f.dataType, StructType) else F.col(f.name).cast(f.dataType)).alias(f.name)
-            for f in schema
-        )
-    )
+            key = quoted(schema[0].name)
+            ((low, high),) = self.database.select(f"SELECT MIN({key}), MAX({key}) FROM {quoted(name)}")
+            if low is not None:
+                reader.options(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections)
+        return reader.load().select(*map(_decoded, schema))
+
+    def _recorded(self, column: str, value: str) -> dict[str, Staged] | None:
+        """Each table's last write among the commit entries with this value, or None without any entry."""
+        sql = f"SELECT {_RECORD} FROM {quoted(COMMITS)} WHERE {column} = ? ORDER BY entry_number"
+        if not (entries := self.has(COMMITS) and self.database.select(sql, value)):
+            return None
+        return {name: Staged([staging], StructType.fromJson(json.loads(schema))) for name, staging, schema in entries if name}
+
+
+def _encoded(field: StructField) -> Column:
+    """A column as the database keeps it: a struct becomes JSON."""
+    return (F.to_json if isinstance(field.dataType, StructType) else F.col)(field.name).alias(field.name)
+
+
+def _decoded(field: StructField) -> Column:
+    stored, is_json = F.col(field.name), isinstance(field.dataType, StructType)
+    return (F.from_json(stored, field.dataType) if is_json else stored.cast(field.dataType)).alias(field.name)

@@ -6,26 +6,17 @@ A copy of a change may arrive at any later time, so no watermark can expire the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.money import as_total, or_zero, total
+from waybill.functions.money import or_zero, total
 from waybill.operators.changelog import with_op
 from waybill.operators.ordered import OrderedGroups
 from waybill.plans.measures import spending_per_vehicle, with_totals
 from waybill.plans.workshop.bills import OK, by_vehicle_in_arrival_order, guard_inserts, well_formed_inserts, with_verdict
-from waybill.plans.workshop.limits import active_threshold
-from waybill.schema import (
-    BUSINESS_LIMITS,
-    INSERT,
-    MAINTENANCE,
-    MAINTENANCE_CHANGES,
-    UNDER_MAINTENANCE,
-    VEHICLE_TOTAL,
-    VEHICLES,
-)
+from waybill.plans.workshop.limits import active_threshold, spending_rules
+from waybill.schema import INSERT, MAINTENANCE, MAINTENANCE_CHANGES, UNDER_MAINTENANCE, VEHICLE_TOTAL, VEHICLES
 from waybill.session import materialize
 from waybill.sources.inputs import read_stream
-from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
-from waybill.streaming.sinks import KeyedTable, drain, keep_current
+from waybill.streaming.sinks import Batch, KeyedTable, drain, keep_current
 
 GOOD_BILLS, BAD_BILLS = "arrived_good_bills", "arrived_bad_bills"
 ACCEPTED_BILLS, REFUSED_BILLS = "arrived_accepted_bills", "arrived_refused_bills"
@@ -46,9 +37,9 @@ def stream_validate(
     log = read_stream(spark, data_dir, MAINTENANCE_CHANGES, files_per_batch)
     bills = with_op(log, INSERT).dropDuplicates(["change_id"])
 
-    def sort_out(transaction: Transaction, batch: DataFrame, _: int) -> None:
-        judged = with_verdict(batch, vehicles).withColumn("reason", F.nullif("verdict", F.lit(OK)))
-        transaction.append_or_set_aside(GOOD_BILLS, BAD_BILLS, judged)
+    def sort_out(batch: Batch) -> None:
+        judged = with_verdict(batch.rows, vehicles).withColumn("reason", F.nullif("verdict", F.lit(OK)))
+        batch.transaction.append_or_set_aside(GOOD_BILLS, BAD_BILLS, judged)
 
     support.create(dict.fromkeys((GOOD_BILLS, BAD_BILLS), with_verdict(bills, vehicles).schema))
     drain(bills, support, "validate-bills", sort_out)
@@ -70,9 +61,9 @@ def stream_vehicle_status(
         "vehicle_id", F.col("status").alias("old_status"), F.lit(UNDER_MAINTENANCE).alias("new_status")
     )
 
-    def announce(transaction: Transaction, batch: DataFrame, _: int) -> None:
-        first_seen = batch.distinct().join(operations.read(STATUS_CHANGES), "vehicle_id", "left_anti")
-        transaction.append(STATUS_CHANGES, possible.join(first_seen, "vehicle_id"))
+    def announce(batch: Batch) -> None:
+        first_seen = batch.rows.distinct().join(operations.read(STATUS_CHANGES), "vehicle_id", "left_anti")
+        batch.transaction.append(STATUS_CHANGES, possible.join(first_seen, "vehicle_id"))
 
     operations.create({STATUS_CHANGES: possible.schema})
     drain(bills.select("vehicle_id"), operations, STATUS_CHANGES, announce)
@@ -102,19 +93,19 @@ def stream_limit_guard(
     log = read_stream(spark, data_dir, MAINTENANCE_CHANGES, files_per_batch)
     bills = well_formed_inserts(log).dropDuplicates(["change_id"])
     opening = materialize(with_totals(stores.read(VEHICLES).select("vehicle_id"), stores.read(MAINTENANCE)))
-    threshold = active_threshold(stores.read(BUSINESS_LIMITS))
-    spending = KeyedTable(support, ACCEPTED_SPENDING, ["vehicle_id"]).create(opening.withColumnRenamed(name, "cost").schema)
+    threshold = active_threshold(spending_rules(stores, data_dir))
 
-    def guard(transaction: Transaction, batch: DataFrame, number: int) -> None:
-        so_far = spending.read()
-        totals = opening.join(so_far, "vehicle_id", "left").withColumn(name, as_total(F.col(name) + or_zero("cost")))
-        judged = guard_inserts(batch, totals, threshold, by_vehicle_in_arrival_order(batch))
-        judged = judged.withColumn("reason", F.when(~F.col("accepted"), "over_limit"))
-        transaction.append_or_set_aside(ACCEPTED_BILLS, REFUSED_BILLS, judged)
+    def spent(accepted: DataFrame) -> DataFrame:
+        return accepted.groupBy("vehicle_id").agg(total("cost").alias("spent"))
+
+    spending = KeyedTable(support, ACCEPTED_SPENDING, ["vehicle_id"]).create(spent(bills).schema)
 
-        added = transaction.written(ACCEPTED_BILLS).groupBy("vehicle_id").agg(total("cost").alias("added"))
-        changed = added.join(so_far, "vehicle_id", "left").withColumn("cost", as_total(F.col("added") + or_zero("cost")))
-        spending.upsert(transaction, changed.drop("added"), number)
+    def guard(batch: Batch) -> None:
+        totals = opening.join(spending.read(), "vehicle_id", "left").withColumn(name, F.col(name) + or_zero("spent"))
+        judged = guard_inserts(batch.rows, totals, threshold, by_vehicle_in_arrival_order(batch.rows))
+        judged = judged.withColumn("reason", F.when(~F.col("accepted"), "over_limit"))
+        batch.transaction.append_or_set_aside(ACCEPTED_BILLS, REFUSED_BILLS, judged)
+        spending.add(batch, spent(batch.transaction.written(ACCEPTED_BILLS)))
 
     judged_schema = guard_inserts(bills, opening, threshold, OrderedGroups(["vehicle_id"], ["change_id"])).schema
     support.create(dict.fromkeys((ACCEPTED_BILLS, REFUSED_BILLS), judged_schema))

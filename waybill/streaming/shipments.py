@@ -7,12 +7,11 @@ from waybill.functions.money import total
 from waybill.operators.changelog import latest, with_op
 from waybill.operators.joins import join_summary
 from waybill.plans.distribution.updates import valid_status_updates
+from waybill.plans.measures import payments_with_vehicle_type
 from waybill.schema import INSERT, PAYMENTS, SHIPMENT_CHANGES, SHIPMENTS, VEHICLES
-from waybill.session import materialize
 from waybill.sources.inputs import read_stream
-from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
-from waybill.streaming.sinks import KeyedTable, drain, keep_current
+from waybill.streaming.sinks import Batch, KeyedTable, drain, keep_current
 
 LATEST_STATUSES = "latest_shipment_statuses"
 DAILY_REVENUE = "daily_revenue"
@@ -37,32 +36,34 @@ def stream_shipment_status(
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, stores: Stores | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep revenue per day and vehicle type current. A late payment corrects the day that it is for."""
+    """Keep revenue per day and vehicle type current. A late payment corrects the day that it is for.
+
+    Each batch's sums are added to the stored ones. Unlike a join inside a stateful stream, the
+    batch's own joins can split a hot shipment or vehicle.
+    """
     stores = stores or Stores.trial(spark, data_dir)
-    # Joined once ahead of the stream, where the skew in vehicles can be split, and not in every batch.
-    types = materialize(
-        stores.read(SHIPMENTS).join(stores.read(VEHICLES), "vehicle_id").select("shipment_id", "type")
-    )
-    revenue = (
-        read_stream(spark, data_dir, PAYMENTS, files_per_batch)
-        .dropna(subset=["amount", "payment_date"])
-        .join(types, "shipment_id")
-        .groupBy(F.to_date("payment_date").alias("payment_day"), F.col("type").alias("vehicle_type"))
-        .agg(F.count("*").alias("payment_count"), total("amount").alias("total_revenue"))
-    )
-    return keep_current(revenue, stores.support, DAILY_REVENUE, ["payment_day", "vehicle_type"])
+    keys, shipments, vehicles = ["payment_day", "vehicle_type"], stores.read(SHIPMENTS), stores.read(VEHICLES)
+    payments = read_stream(spark, data_dir, PAYMENTS, files_per_batch)
+    payments = payments.select("shipment_id", "amount", F.to_date("payment_date").alias("payment_day")).dropna()
+
+    def revenue(rows: DataFrame) -> DataFrame:
+        by_day = payments_with_vehicle_type(rows, shipments, vehicles).groupBy(*keys)
+        return by_day.agg(F.count("*").alias("payment_count"), total("amount").alias("total_revenue"))
+
+    table = KeyedTable(stores.support, DAILY_REVENUE, keys).create(revenue(payments).schema)
+    drain(payments, stores.support, DAILY_REVENUE, lambda batch: table.add(batch, revenue(batch.rows)))
+    return table.read()
+
+
+def _lowest_payments(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("shipment_id", "day").agg(F.min("payment_id").alias("payment_id"))
 
 
 def _matched(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     """Give each booking the lowest payment made for its shipment on its day or on the next."""
-    booking_day = F.explode(F.array("day", F.date_sub("day", 1)))
-    first_payments = (
-        join_summary(payments, bookings.select("shipment_id").distinct(), "shipment_id", "left_semi")
-        .withColumn("day", booking_day)
-        .groupBy("shipment_id", "day")
-        .agg(F.min("payment_id").alias("payment_id"))
-    )
-    return join_summary(bookings, first_payments, ["shipment_id", "day"]).select(*_BOOKING, "payment_id")
+    relevant = payments.join(bookings.select("shipment_id").distinct(), "shipment_id", "left_semi")
+    by_booking_day = _lowest_payments(relevant.withColumn("day", F.explode(F.array("day", F.date_sub("day", 1)))))
+    return join_summary(bookings, by_booking_day, ["shipment_id", "day"]).select(*_BOOKING, "payment_id")
 
 
 def stream_payment_match(
@@ -82,12 +83,12 @@ def stream_payment_match(
     arrivals = bookings.unionByName(payments, allowMissingColumns=True)
     states = KeyedTable(support, BOOKING_STATES, ["change_id"]).create(arrivals.schema)
 
-    def match(transaction: Transaction, batch: DataFrame, number: int) -> None:
+    def match(batch: Batch) -> None:
         earlier = support.read(PAYMENTS_SEEN)
-        arrived = transaction.append(PAYMENTS_SEEN, batch.where(F.col("payment_id").isNotNull()))
+        arrived = batch.transaction.append(PAYMENTS_SEEN, _lowest_payments(batch.rows.dropna(subset="payment_id")))
         reopened = join_summary(states.read(), arrived.select("shipment_id").distinct(), "shipment_id", "left_semi")
-        affected = batch.where(F.col("change_id").isNotNull()).unionByName(reopened).select(*_BOOKING).distinct()
-        states.upsert(transaction, materialize(_matched(affected, earlier.union(arrived))), number)
+        affected = batch.rows.dropna(subset="change_id").unionByName(reopened).select(*_BOOKING).distinct()
+        states.upsert(batch, _matched(affected, earlier.union(arrived)))
 
     support.create({PAYMENTS_SEEN: payments.schema})
     drain(arrivals, support, BOOKING_STATES, match)

@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waybill.functions.money import or_zero
 from waybill.operators.mutations import upsert
 from waybill.session import materialize
 from waybill.sources.store import Store, Transaction
@@ -14,20 +17,26 @@ from waybill.sources.store import Store, Transaction
 FOLD_EVERY = 16
 
 
-def drain(
-    stream: DataFrame, store: Store, name: str, write: Callable[[Transaction, DataFrame, int], object], mode: str = "append"
-) -> None:
-    """Run a stream until it has caught up, calling `write(transaction, rows, number)` for each batch.
+class Batch(NamedTuple):
+    """A micro-batch, with the transaction in which all its writes are committed."""
+
+    number: int
+    rows: DataFrame
+    transaction: Transaction
+
+
+def drain(stream: DataFrame, store: Store, name: str, write: Callable[[Batch], object], mode: str = "append") -> None:
+    """Run a stream until it has caught up, calling `write` for each batch.
 
     A batch's writes are committed together under its number. If Spark repeats a batch after a stop,
     the store already has that number and writes nothing.
     """
 
-    def commit(batch: DataFrame, number: int) -> None:
+    def commit(arrived: DataFrame, number: int) -> None:
         # Even a repeated batch must be computed, or its state would not be saved. Reading it back in
         # the store's session restores adaptive execution, which a stateful stream turns off.
-        rows = materialize(batch, store.spark)
-        store.commit(f"batch-{number}", lambda transaction: write(transaction, rows, number), run_id=name)
+        rows = materialize(arrived, store.spark)
+        store.commit(f"batch-{number}", lambda transaction: write(Batch(number, rows, transaction)), run_id=name)
 
     query = (
         stream.writeStream.outputMode(mode)
@@ -47,7 +56,7 @@ class KeyedTable:
     """A table that a stream keeps current, with one row per key.
 
     Most batches rewrite only `<name>_recent`, the rows that have changed since the table was last
-    written whole, so their cost follows the changes and not the size of the table.
+    written whole, so what they write follows the changes and not the size of the table.
     """
 
     store: Store
@@ -69,17 +78,32 @@ class KeyedTable:
         recent = self.store.read(self._recent)
         return upsert(self.store.read(self.name), recent, self.keys)
 
-    def upsert(self, transaction: Transaction, rows: DataFrame, number: int) -> None:
-        """Write the changed rows of batch `number`."""
-        if number % FOLD_EVERY:
-            transaction.replace(self._recent, upsert(self.store.read(self._recent), rows, self.keys))
+    def upsert(self, batch: Batch, rows: DataFrame) -> None:
+        """Store `rows` in place of those with the same keys."""
+        if batch.number == 0:
+            batch.transaction.replace(self.name, rows)
+            return
+        rows = rows if rows is batch.rows else materialize(rows)
+        if batch.number % FOLD_EVERY:
+            batch.transaction.replace(self._recent, upsert(self.store.read(self._recent), rows, self.keys))
         else:
-            transaction.replace(self.name, upsert(self.read(), rows, self.keys) if number else rows)
-            transaction.clear(self._recent)
+            batch.transaction.replace(self.name, upsert(self.read(), rows, self.keys))
+            batch.transaction.clear(self._recent)
+
+    def add(self, batch: Batch, increments: DataFrame) -> None:
+        """Add the figures of `increments`, which has each key once, to the stored ones."""
+        same_key = [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in self.keys]
+        sums = (
+            (F.col(f"new.{field.name}") + or_zero(f"old.{field.name}")).cast(field.dataType).alias(field.name)
+            for field in increments.schema
+            if field.name not in self.keys
+        )
+        matched = increments.alias("new").join(self.read().alias("old"), same_key, "left")
+        self.upsert(batch, matched.select(*(f"new.{key}" for key in self.keys), *sums))
 
 
 def keep_current(aggregate: DataFrame, store: Store, name: str, keys: Sequence[str]) -> DataFrame:
     """Upsert the changed groups of a streaming aggregate into a table after each batch; return it."""
     table = KeyedTable(store, name, keys).create(aggregate.schema)
-    drain(aggregate, store, name, table.upsert, mode="update")
+    drain(aggregate, store, name, lambda batch: table.upsert(batch, batch.rows), mode="update")
     return table.read()
