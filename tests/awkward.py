@@ -70,7 +70,9 @@ def awkward_tables(seed: int, size: int = 1) -> dict[str, list]:
 
     vehicles, drivers, routes, shipments, bills = ids(30), ids(12), ids(25), ids(70 * size), ids(40 * size)
     places, terms = ["a", "b", "c", "d", "e", "f", "g"], ["m0", "m1", *(f"t{number}" for number in range(9))]
-    readings = ["3", " 03 ", "+3", "3.0", "3\n", "٣", "2147483648", "2024-02-29", "2023-02-29", "0000-01-01", "2024-1-5"]
+    readings = ["3", " 03 ", "+3", "3.0", "3\n", "٣", "2147483648"]
+    readings += ["2024-02-29", "2023-02-29", "0000-01-01", "2024-1-5"]
+    wordings = ["Oil", " oIL ", "", "É", "é"]
     readings += [" 2024-03-10 02:30:00", "2024-03-10 24:00:00", "2024-03-10T02:30:00", "9999-12-31 23:59:59", None]
     subjects = [*map(str, vehicles), f" 00{abs(vehicles[1])} ", "9" * 25, "x1", None]
     return {
@@ -86,7 +88,7 @@ def awkward_tables(seed: int, size: int = 1) -> dict[str, list]:
             for key in ids(70 * size)
         ],
         "maintenance": [
-            (key, maybe(one_of(vehicles)), maybe(time()), money("-0.05"), maybe(rng.choice(["Oil", " oIL ", "", "É", "é"])))
+            (key, maybe(one_of(vehicles)), maybe(time()), money("-0.05"), maybe(rng.choice(wordings)))
             for key in bills
         ],
         "business_limits": [("b", "150", "Y"), ("a", "0", "N"), ("c", "10", "Y"), ("d", "10", "N"), ("e", "1e30", "N")],

@@ -1,22 +1,28 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_folder
-from waybill.session import CHECKPOINT_DIR, MIN_SLICE_ROWS, MIN_STEP_ROWS, build_session
+from waybill.session import CHECKPOINT_DIR, build_session
+
+_OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # On tiny tables no code runs long enough to repay the JVM's optimizing compiler.
+    java_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": " ".join([*java_options, f"-Dderby.system.home={scratch}"]),
             # A zone with daylight saving, so that any result that depends on the zone goes wrong.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -43,11 +49,41 @@ def empty_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def small_slices(spark):
-    """Treat groups of a few rows as too large for one task."""
-    for setting in (MIN_SLICE_ROWS, MIN_STEP_ROWS):
-        spark.conf.set(setting, "8")
+@pytest.fixture(scope="session")
+def folders(sample_dir, awkward_dir, empty_dir):
+    """The three input folders by name, for tests that are run on several."""
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module", autouse=True)
+def start_concurrent_tests(request, tmp_path_factory):
+    """Run a module's tests that are marked `concurrent` in threads, each with a session of its own.
+
+    On small tables a job spends its time planning, on one core. Apart from `tmp_path`, such a test
+    can use only fixtures of module or session scope.
+    """
+
+    def argument(test, name):
+        given = test.callspec.params if hasattr(test, "callspec") else {}
+        if name in given:
+            return given[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        value = request.getfixturevalue(name)
+        return value.newSession() if name == "spark" else value
+
+    pool = ThreadPoolExecutor(os.cpu_count())
+    for test in request.session.items:
+        if test.module is request.module and test.get_closest_marker("concurrent"):
+            arguments = {name: argument(test, name) for name in inspect.signature(test.function).parameters}
+            test.stash[_OUTCOME] = pool.submit(test.function, **arguments)
     yield
-    for setting in (MIN_SLICE_ROWS, MIN_STEP_ROWS):
-        spark.conf.unset(setting)
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Report a concurrent test's outcome in its usual turn."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

@@ -24,7 +24,8 @@ class Workshop:
         self.bills = {row["maintenance_id"]: row for row in read_rows(data_dir, "maintenance")}
         self.highest_id = max(self.bills, default=0)
         self.added = []
-        active = sorted((r["rule_key"], r["threshold"]) for r in read_rows(data_dir, "business_limits") if r["active"] == "Y")
+        rules = read_rows(data_dir, "business_limits")
+        active = sorted((rule["rule_key"], rule["threshold"]) for rule in rules if rule["active"] == "Y")
         self.limited, self.limit = limited, active[0][1] if limited and active else None
 
     def total(self, vehicle: int) -> Decimal:

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from waybill.catalog import sql_definition
 from waybill.schema import BUSINESS_LIMITS, INPUT_TABLES, OPERATIONS_TABLES, SUPPORT_TABLES, Table
+from waybill.session import MIN_SLICE_ROWS, MIN_STEP_ROWS
 from waybill.sources.parquet_store import ParquetStore
 from waybill.sources.stores import Stores
 
@@ -62,6 +63,12 @@ def stores_over(spark, data_dir: str, root: Path, run_id: str = "first") -> Stor
     )
 
 
+def use_small_slices(spark) -> None:
+    """Make a session treat a few rows as too many for one task."""
+    for setting in (MIN_SLICE_ROWS, MIN_STEP_ROWS):
+        spark.conf.set(setting, "8")
+
+
 class Stopped(Exception):
     """Stands for the loss of the process."""
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.row_by_row import Workshop, in_transactions
-from tests.support import assert_job_matches_sql, in_order, rows_of, write_folder
+from tests.support import assert_job_matches_sql, in_order, rows_of, use_small_slices, write_folder
 from waybill.functions.dates import CLOSING_TIME
 from waybill.plans.workshop.bills import judge_changes
 from waybill.plans.workshop.changes import (
@@ -21,12 +21,11 @@ from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, MAINTENANCE_CHANGES, OP
 from waybill.sources.inputs import read_tables
 from waybill.sources.stores import Stores
 
-DAY = "2025-09-01"
+pytestmark = pytest.mark.concurrent
 
+DAY = "2025-09-01"
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+on_each_folder = pytest.mark.parametrize("folder", ["awkward", "sample"])
 
 
 def contested_folder(folder, seed: int, changes: int = 90) -> str:
@@ -57,7 +56,9 @@ def first_with(outcomes, changes, wanted):
     return next((change["change_id"] for change in changes if outcomes[change["change_id"]] == wanted), None)
 
 
-def test_merge(spark, data_dir):
+@on_each_folder
+def test_merge(spark, folders, folder):
+    data_dir = folders[folder]
     workshop, stores = Workshop(data_dir), Stores.trial(spark, data_dir)
     outcomes = workshop.run(in_transactions(workshop.log, transactional=False))
 
@@ -65,7 +66,9 @@ def test_merge(spark, data_dir):
     assert rows_of(stores.support.read(JOURNAL), "change_id", "outcome") == in_order(outcomes.items())
 
 
-def test_audit(spark, data_dir):
+@on_each_folder
+def test_audit(spark, folders, folder):
+    data_dir = folders[folder]
     workshop, stores = Workshop(data_dir), Stores.trial(spark, data_dir)
     before = {vehicle: workshop.total(vehicle) for vehicle in workshop.vehicles}
     workshop.run(in_transactions(workshop.log, transactional=False))
@@ -76,7 +79,9 @@ def test_audit(spark, data_dir):
     assert rows_of(stores.read(VEHICLES), "vehicle_id", "total_maintenance_cost") == in_order(after.items())
 
 
-def test_transactions(spark, data_dir):
+@on_each_folder
+def test_transactions(spark, folders, folder):
+    data_dir = folders[folder]
     workshop, stores = Workshop(data_dir), Stores.trial(spark, data_dir)
     transactions = in_transactions(workshop.log)
     outcomes, expected = workshop.run(transactions), []
@@ -89,7 +94,9 @@ def test_transactions(spark, data_dir):
     assert_same_bills_under_unique_ids(stores, workshop)
 
 
-def test_limit_with_transactions(spark, data_dir):
+@on_each_folder
+def test_limit_with_transactions(spark, folders, folder):
+    data_dir = folders[folder]
     workshop, stores = Workshop(data_dir, limited=True), Stores.trial(spark, data_dir)
     transactions = in_transactions([row for row in workshop.log if row["op"] == "insert" and workshop.is_valid(row)])
     outcomes, expected = workshop.run(transactions), []
@@ -107,7 +114,9 @@ def assert_same_bills_under_unique_ids(stores, workshop):
     assert in_order(row[1:] for row in stored) == in_order(row[1:] for row in workshop.table())
 
 
-def test_limit_with_mixed_changes(spark, data_dir):
+@on_each_folder
+def test_limit_with_mixed_changes(spark, folders, folder):
+    data_dir = folders[folder]
     workshop = Workshop(data_dir, limited=True)
     outcomes = workshop.run(in_transactions([row for row in workshop.log if row["op"] in OPS], transactional=False))
 
@@ -118,18 +127,20 @@ def test_limit_with_mixed_changes(spark, data_dir):
 @pytest.mark.parametrize(
     ("limited", "transactional", "seed"), [(False, False, 0), (True, False, 0), (False, True, 1), (True, True, 2)]
 )
-def test_lanes_too_large_for_one_task(spark, small_slices, tmp_path, limited, transactional, seed):
+def test_lanes_too_large_for_one_task(spark, tmp_path, limited, transactional, seed):
+    use_small_slices(spark)
     data_dir = contested_folder(tmp_path, seed)
     workshop = Workshop(data_dir, limited)
     expected = workshop.run(in_transactions(workshop.log, transactional))
 
-    log, maintenance, vehicles, limits = read_tables(spark, data_dir, MAINTENANCE_CHANGES, MAINTENANCE, VEHICLES, BUSINESS_LIMITS)
+    limits, *tables = read_tables(spark, data_dir, BUSINESS_LIMITS, MAINTENANCE_CHANGES, MAINTENANCE, VEHICLES)
     ceiling = threshold_cents(active_threshold(limits)) if limited else None
-    outcomes = judge_changes(log, maintenance, vehicles, transactional=transactional, ceiling=ceiling)
+    outcomes = judge_changes(*tables, transactional=transactional, ceiling=ceiling)
     assert rows_of(outcomes, "change_id", "outcome") == in_order(expected.items())
 
 
-def test_hard_cap_on_a_vehicle_too_large_for_one_task(spark, small_slices, tmp_path):
+def test_hard_cap_on_a_vehicle_too_large_for_one_task(spark, tmp_path):
+    use_small_slices(spark)
     assert_job_matches_sql(spark, budget_cap_guard, contested_folder(tmp_path, seed=3, changes=300))
 
 

@@ -13,6 +13,9 @@ from waybill.plans.reports.estimates import (
     approx_transit_percentiles,
 )
 
+pytestmark = pytest.mark.concurrent
+on_each_folder = pytest.mark.parametrize("folder", ["awkward", "sample", "crowded"])
+
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
@@ -34,9 +37,9 @@ def crowded_dir(tmp_path_factory):
     )
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir", "crowded_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def folders(awkward_dir, sample_dir, crowded_dir):
+    return {"awkward": awkward_dir, "sample": sample_dir, "crowded": crowded_dir}
 
 
 def stands_near(value, ordered, fraction, tolerance) -> bool:
@@ -46,9 +49,12 @@ def stands_near(value, ordered, fraction, tolerance) -> bool:
     return first <= last and first <= wanted + slack and last >= wanted - slack
 
 
-def test_active_fleet(spark, data_dir):
+@on_each_folder
+def test_active_fleet(spark, folders, folder):
+    data_dir = folders[folder]
     exact = duckdb_over(data_dir).sql("""
-        SELECT date_trunc('month', start_date)::DATE, type, count(*), count(DISTINCT vehicle_id), count(DISTINCT driver_id)
+        SELECT date_trunc('month', start_date)::DATE, type, count(*),
+               count(DISTINCT vehicle_id), count(DISTINCT driver_id)
         FROM shipments JOIN routes USING (route_id)
         WHERE status IN ('In Transit', 'Delivered') AND start_date IS NOT NULL
         GROUP BY ALL ORDER BY 1, 2 NULLS FIRST""")
@@ -57,7 +63,9 @@ def test_active_fleet(spark, data_dir):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
 
-def test_transit_percentiles(spark, data_dir):
+@on_each_folder
+def test_transit_percentiles(spark, folders, folder):
+    data_dir = folders[folder]
     exact = duckdb_over(data_dir).sql("""
         SELECT route_id, list_sort(list((epoch_us(end_date) - epoch_us(start_date)) // 1000000))
         FROM shipments WHERE status = 'Delivered' AND end_date > start_date AND route_id IS NOT NULL
@@ -68,7 +76,9 @@ def test_transit_percentiles(spark, data_dir):
         assert all(stands_near(value, times, fraction, 0.01) for value, fraction in zip(percentiles, (0.5, 0.9, 0.99)))
 
 
-def test_busiest_resources(spark, data_dir):
+@on_each_folder
+def test_busiest_resources(spark, folders, folder):
+    data_dir = folders[folder]
     database = duckdb_over(data_dir)
     ((total,),) = database.sql("SELECT count(*) FROM shipments").fetchall()
     exact = {
@@ -82,9 +92,13 @@ def test_busiest_resources(spark, data_dir):
     assert all(exact[key] >= 0.0025 * total >= abs(count - exact[key]) for key, count in listed.items())
 
 
-def test_costly_bills(spark, data_dir):
-    bills = "SELECT maintenance_id, vehicle_id, type, cost FROM maintenance JOIN vehicles USING (vehicle_id) WHERE cost >= 0"
-    bills, flagged = duckdb_over(data_dir).sql(bills).fetchall(), rows_of(approx_costly_bills(spark, data_dir))
+@on_each_folder
+def test_costly_bills(spark, folders, folder):
+    data_dir = folders[folder]
+    exact = duckdb_over(data_dir).sql("""
+        SELECT maintenance_id, vehicle_id, type, cost
+        FROM maintenance JOIN vehicles USING (vehicle_id) WHERE cost >= 0""")
+    bills, flagged = exact.fetchall(), rows_of(approx_costly_bills(spark, data_dir))
     cutoffs = {kind: cutoff for _, _, kind, _, cutoff in flagged}
 
     assert flagged == sorted((*bill, cutoffs[bill[2]]) for bill in bills if bill[3] >= cutoffs[bill[2]])

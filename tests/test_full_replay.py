@@ -13,11 +13,11 @@ from waybill.plans.lifecycle.loading import fleet_store_load
 from waybill.schema import (
     CORE_TABLES,
     MAINTENANCE,
-    SHIPMENT_STATUSES,
     SHIPMENTS,
+    SHIPMENT_STATUSES,
+    VEHICLES,
     VEHICLE_AUDIT,
     VEHICLE_CHANGES,
-    VEHICLES,
 )
 from waybill.sources.inputs import read_tables
 from waybill.sources.stores import Stores
@@ -68,7 +68,8 @@ def test_vehicles_and_bills_are_those_of_a_row_by_row_run(replayed, sample_dir,
     after = {key: workshop.total(key) for key in vehicles}
 
     assert rows_of(stores.read(MAINTENANCE)) == in_order(workshop.table())
-    assert rows_of(stores.read(VEHICLES)) == in_order((*map(row.get, VEHICLES.columns), after[key]) for key, row in vehicles.items())
+    register = [(*map(row.get, VEHICLES.columns), after[key]) for key, row in vehicles.items()]
+    assert rows_of(stores.read(VEHICLES)) == in_order(register)
     audited = rows_of(stores.read(VEHICLE_AUDIT), F.col("key_col").cast("long"), "bef_total", "aft_total")
     assert audited == sorted((key, before[key], after[key]) for key in vehicles if before[key] != after[key])
 

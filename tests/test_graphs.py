@@ -4,12 +4,14 @@ import random
 
 import pytest
 
-from tests.support import assert_job_matches_sql, rows_of, write_folder
+from tests.support import assert_job_matches_sql, rows_of, use_small_slices, write_folder
 from waybill.operators.components import connected_components
 from waybill.operators.paths import first_simple_paths, reachable, simple_paths
 from waybill.plans.graphs.hierarchy import hierarchy_balance_rollup, hierarchy_cycles
 from waybill.plans.graphs.network import route_network_distances
 
+pytestmark = pytest.mark.concurrent
+
 
 def links(spark, pairs):
     return spark.createDataFrame(pairs, "source long, target long")
@@ -51,7 +53,8 @@ def test_components_of_long_chains_in_any_order_of_ids(spark):
 
 
 @pytest.mark.parametrize("job", [hierarchy_cycles, hierarchy_balance_rollup, route_network_distances])
-def test_a_random_tangle(spark, small_slices, tmp_path, job):
+def test_a_random_tangle(spark, tmp_path, job):
+    use_small_slices(spark)
     rng = random.Random(1)
     pairs = [(node, node + rng.randint(-9, 12)) for node in range(60) for _ in range(2)]
     folder = write_folder(

@@ -21,7 +21,8 @@ DERBY_TYPES = {"string": "VARCHAR(2000)", "decimal(38,2)": "DECIMAL(31,2)"}
 
 
 def new_database(spark) -> JdbcStore:
-    return JdbcStore(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2, column_types=DERBY_TYPES)
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return JdbcStore(spark, url, connections=2, column_types=DERBY_TYPES)
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +61,8 @@ def test_scans_are_split_and_filters_reach_the_database(spark, awkward_dir, both
 def test_a_query_runs_in_the_database_and_comes_back_typed(spark, both):
     databases, files = both
     schema = StructType().add("type", "string").add("routes", "long")
-    counted = databases.operations.query('SELECT MAX("type") AS a, COUNT(*) AS b FROM "routes" WHERE "distance_km" > 0', schema)
+    sql = 'SELECT MAX("type") AS a, COUNT(*) AS b FROM "routes" WHERE "distance_km" > 0'
+    counted = databases.operations.query(sql, schema)
     assert counted.dtypes == [("type", "string"), ("routes", "bigint")]
     assert counted.first().routes == files.operations.read("routes").where("distance_km > 0").count()
 

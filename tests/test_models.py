@@ -10,6 +10,8 @@ from waybill.plans.models.shipments import cancellation_risk_model, transit_time
 from waybill.plans.models.spending import maintenance_spend_forecast, repair_cost_model
 from waybill.plans.models.training import TRAINING_CUTOFF
 
+pytestmark = pytest.mark.concurrent
+
 
 def mean_error(actual, predicted) -> float:
     return (actual.astype(float) - predicted).abs().mean()
@@ -55,8 +57,8 @@ def test_repair_costs(spark, sample_dir):
 def test_spend_forecast(spark, sample_dir):
     spent = duckdb_over(sample_dir).sql("""
         SELECT vehicle_id,
-               coalesce(sum(cost) FILTER (maintenance_date >= '2025-05-01' AND maintenance_date < '2025-08-01'), 0) AS last,
-               coalesce(sum(cost) FILTER (maintenance_date >= '2025-08-01' AND maintenance_date < '2025-11-01'), 0) AS next
+               coalesce(sum(cost) FILTER (maintenance_date::DATE BETWEEN '2025-05-01' AND '2025-07-31'), 0) AS last,
+               coalesce(sum(cost) FILTER (maintenance_date::DATE BETWEEN '2025-08-01' AND '2025-10-31'), 0) AS next
         FROM vehicles LEFT JOIN (FROM maintenance WHERE cost >= 0) USING (vehicle_id) GROUP BY 1""").df()
     result = maintenance_spend_forecast(spark, sample_dir).toPandas().merge(spent, how="outer")
 
@@ -85,7 +87,9 @@ def other_future_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("future"), **tables | changed)
 
 
-@pytest.mark.parametrize("job", [transit_time_model, cancellation_risk_model, repair_cost_model, maintenance_spend_forecast])
+@pytest.mark.parametrize(
+    "job", [transit_time_model, cancellation_risk_model, repair_cost_model, maintenance_spend_forecast]
+)
 def test_odd_rows_get_a_finite_prediction_that_ignores_the_future(spark, awkward_dir, other_future_dir, job):
     predictions = [row[2] for row in rows_of(job(spark, awkward_dir))]
     assert predictions and all(math.isfinite(value) and value >= 0 for value in predictions)

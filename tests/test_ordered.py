@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import assert_job_matches_sql, in_order, rows_of, write_folder
+from tests.support import assert_job_matches_sql, in_order, rows_of, use_small_slices, write_folder
 from waybill.operators.ordered import OrderedGroups, max_before, min_after, min_of_group, sum_before, sum_of_group
 from waybill.operators.sequences import assign_ids, highest_id
 from waybill.plans.register.history import vehicle_status_history
@@ -14,13 +14,14 @@ from waybill.plans.reports.routes import route_yield
 from waybill.plans.reports.utilisation import double_booked_shipments, vehicle_busy_time
 from waybill.plans.workshop.guards import limit_guard_inserts
 
+pytestmark = pytest.mark.concurrent
 
-def test_every_aggregate_matches_a_loop(spark, small_slices):
+
+def test_every_aggregate_matches_a_loop(spark):
+    use_small_slices(spark)
     rng = random.Random(0)
-    rows = [
-        (rng.choice([7, -(2**63), None, rng.randrange(50)]), rng.randint(-3, 3), 2**60 + n, rng.choice([None, n % 17 - 8]))
-        for n in range(600)
-    ]
+    keys = [rng.choice([7, -(2**63), None, rng.randrange(50)]) for _ in range(600)]
+    rows = [(key, rng.randint(-3, 3), 2**60 + n, rng.choice([None, n % 17 - 8])) for n, key in enumerate(keys)]
     frame = spark.createDataFrame(rows, "key long, major long, minor long, value long")
     groups = OrderedGroups.of(frame, ["key"], ["major", "minor"])
     aggregates = (sum_before, max_before, min_after, sum_of_group, min_of_group)
@@ -43,10 +44,9 @@ def test_every_aggregate_matches_a_loop(spark, small_slices):
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "64")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    frame = session.range(90_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    frame = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
 
     groups = OrderedGroups.of(frame, ["key"], ["id"], min_slice_rows=100)
     counted = groups.running(frame, {"earlier": sum_before(F.lit(1))}).withColumn("task", F.spark_partition_id())
@@ -77,5 +77,6 @@ def test_highest_id_of_an_empty_table_is_zero_and_can_be_negative(spark):
 @pytest.mark.parametrize(
     "job", [route_yield, vehicle_busy_time, double_booked_shipments, limit_guard_inserts, vehicle_status_history]
 )
-def test_jobs_give_the_same_answer_when_their_busiest_groups_are_cut(spark, small_slices, tmp_path, job):
+def test_jobs_give_the_same_answer_when_their_busiest_groups_are_cut(spark, tmp_path, job):
+    use_small_slices(spark)
     assert_job_matches_sql(spark, job, write_folder(tmp_path, **awkward_tables(seed=2, size=6)))

@@ -14,6 +14,8 @@ from waybill.plans.reports.crews import top_driver, top_drivers_per_route
 from waybill.plans.reports.finance import vehicle_balance
 from waybill.plans.reports.routes import shipments_per_route
 
+pytestmark = pytest.mark.concurrent
+
 
 def test_a_count_per_route_reads_one_column_and_shuffles_once(spark, sample_dir):
     plan = plan_of(shipments_per_route(spark, sample_dir))
@@ -34,7 +36,9 @@ def test_places_are_cut_off_before_the_shuffle(spark, sample_dir):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(top_drivers_per_route(spark, sample_dir)))
 
 
-@pytest.mark.parametrize(("job", "pushed"), [(check_range, "LessThan(cost"), (remote_overdue_shipments, "IsNull(end_date)")])
+@pytest.mark.parametrize(
+    ("job", "pushed"), [(check_range, "LessThan(cost"), (remote_overdue_shipments, "IsNull(end_date)")]
+)
 def test_row_filters_reach_the_files_and_need_no_shuffle(spark, sample_dir, job, pushed):
     plan = plan_of(job(spark, sample_dir))
     assert pushed in plan and "Exchange" not in plan
@@ -47,7 +51,6 @@ def test_a_filter_on_status_reads_one_fragment(spark, awkward_dir):
 
 
 def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(spark):
-    session = spark.newSession()
     for setting, value in {
         "autoBroadcastJoinThreshold": "-1",
         "adaptive.forceOptimizeSkewedJoin": "false",
@@ -55,8 +58,9 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(spark):
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "adaptive.skewJoin.skewedPartitionFactor": "2",
     }.items():
-        session.conf.set(f"spark.sql.{setting}", value)
-    rows = session.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999))
+        spark.conf.set(f"spark.sql.{setting}", value)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999)
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
     joined = join_summary(rows, rows.groupBy("key").count(), "key")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)

@@ -1,21 +1,27 @@
 """A job that dies at any commit, and is started again, leaves the stores as an undisturbed run does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.support import Stopped, rows_of, stop_at_commit, stores_over
 from waybill.operators.checksums import ReconciliationError
 from waybill.plans.distribution import bookings, fragments, placement
 from waybill.plans.lifecycle.loading import fleet_store_load
-from waybill.plans.register import changes as register
+from waybill.plans.register.changes import vehicle_cascade_delete, vehicle_validated_append
 from waybill.plans.reports.publishing import fleet_report_run
-from waybill.plans.workshop import changes as workshop
+from waybill.plans.workshop.changes import (
+    maintenance_change_audit,
+    maintenance_change_merge,
+    maintenance_cost_rise,
+    maintenance_ingest,
+    maintenance_transactions,
+)
 from waybill.plans.workshop.totals import audit_total_rise
 from waybill.schema import SHIPMENTS, VEHICLES
 from waybill.sources.parquet_store import ParquetStore
 from waybill.sources.stores import Stores
 
+pytestmark = pytest.mark.concurrent
+
 # Each job, the commit at which it dies, and whether that commit had gone through.
 STOPS = [
     (bookings.booking_linked_insert, "book-payments", False),
@@ -24,49 +30,37 @@ STOPS = [
     (fragments.shipment_fragmentation, "split-shipments", True),
     (placement.two_store_placement, "place-payments", False),
     (fleet_store_load, "load-shipments", False),
-    (register.vehicle_cascade_delete, "cascade-to-bills", False),
-    (register.vehicle_validated_append, "append-vehicles", True),
-    (workshop.maintenance_change_audit, "audit-totals", False),
-    (workshop.maintenance_change_merge, "merge-bills", False),
-    (workshop.maintenance_cost_rise, "raise-costs", True),
-    (workshop.maintenance_ingest, "update-billed-vehicles", False),
-    (workshop.maintenance_transactions, "run-transactions", True),
+    (vehicle_cascade_delete, "cascade-to-bills", False),
+    (vehicle_validated_append, "append-vehicles", True),
+    (maintenance_change_audit, "audit-totals", False),
+    (maintenance_change_merge, "merge-bills", False),
+    (maintenance_cost_rise, "raise-costs", True),
+    (maintenance_ingest, "update-billed-vehicles", False),
+    (maintenance_transactions, "run-transactions", True),
     (audit_total_rise, "record-raised-totals", False),
 ]
 START_EMPTY = (fleet_store_load, placement.two_store_placement)
 
 
 def contents(stores):
-    return [{name: rows_of(store.read(name)) for name in store.names()} for store in (stores.operations, stores.support)]
+    both = stores.operations, stores.support
+    return [{name: rows_of(store.read(name)) for name in store.names()} for store in both]
 
 
-def run_with_and_without_a_stop(spark, data_dir, root, job, step, published):
+@pytest.mark.parametrize(("job", "step", "published"), STOPS)
+def test_a_rerun_finishes_the_work_and_repeats_none(spark, sample_dir, tmp_path, job, step, published):
     def stores(name):
         if job in START_EMPTY:
-            return Stores.at(spark, root / name / "operations", root / name / "support", "first")
-        return stores_over(spark, data_dir, root / name)
+            return Stores.at(spark, tmp_path / name / "operations", tmp_path / name / "support", "first")
+        return stores_over(spark, sample_dir, tmp_path / name)
 
-    undisturbed = rows_of(job(spark, data_dir, stores("undisturbed")))
+    undisturbed = rows_of(job(spark, sample_dir, stores("undisturbed")))
     with pytest.raises(Stopped):
-        job(spark, data_dir, stop_at_commit(stores("stopped"), step, published))
-    assert rows_of(job(spark, data_dir, stores("stopped"))) == undisturbed
+        job(spark, sample_dir, stop_at_commit(stores("stopped"), step, published))
+    assert rows_of(job(spark, sample_dir, stores("stopped"))) == undisturbed
     assert contents(stores("stopped")) == contents(stores("undisturbed"))
 
 
-@pytest.fixture(scope="module")
-def trials(spark, sample_dir, tmp_path_factory):
-    with ThreadPoolExecutor(5) as pool:
-        yield {
-            stop[0]: pool.submit(run_with_and_without_a_stop, spark.newSession(), sample_dir, tmp_path_factory.mktemp("stores"), *stop)
-            for stop in STOPS
-        }
-
-
-@pytest.mark.parametrize("job", [job for job, _, _ in STOPS])
-def test_a_rerun_finishes_the_work_and_repeats_none(trials, job):
-    trials[job].result()
-
-
 def test_readers_see_nothing_of_a_step_until_all_of_it_is_written(spark, awkward_dir):
     store = Stores.trial(spark, awkward_dir).operations
     before = rows_of(store.read(VEHICLES.name))
@@ -92,7 +86,8 @@ def test_rows_of_the_wrong_type_are_not_appended(spark, tmp_path):
 
 def test_migration_leaves_each_shipment_once_and_in_its_own_fragment(spark, awkward_dir):
     stores = Stores.trial(spark, awkward_dir)
-    moves = rows_of(fragments.fragment_migration(spark, awkward_dir, stores), "shipment_id", "to_fragment", "new_status")
+    migrated = fragments.fragment_migration(spark, awkward_dir, stores)
+    moves = rows_of(migrated, "shipment_id", "to_fragment", "new_status")
     stored = [
         (key, name, status)
         for name in fragments.TABLES

@@ -1,40 +1,26 @@
 """Every job that has a SQL definition returns what DuckDB computes from it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.support import assert_job_matches_sql
 from waybill.catalog import jobs, sql_definition
+from waybill.plans.lifecycle.catching_up import full_change_replay
 
-DEFINED = {name: job for name, job in jobs().items() if sql_definition(job)}
-UNDEFINED = {name: job for name, job in jobs().items() if name not in DEFINED}
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """Start all selected comparisons at once: on small tables a job spends its time planning, on one core."""
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_matches_its_sql"]
-    folders = {case["folder"]: request.getfixturevalue(case["folder"]) for case in selected}
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["folder"]): pool.submit(
-            assert_job_matches_sql, spark.newSession(), DEFINED[case["name"]], folders[case["folder"]]
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+pytestmark = pytest.mark.concurrent
 
+DEFINED = [job for job in jobs().values() if sql_definition(job)]
+UNDEFINED = [job for job in jobs().values() if job not in DEFINED]
 
-@pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_matches_its_sql(comparisons, name, folder):
-    comparisons[name, folder].result()
 
-
-@pytest.mark.parametrize("name", UNDEFINED)
-def test_job_without_sql_copes_with_empty_tables(spark, empty_dir, name):
-    result = UNDEFINED[name](spark, empty_dir)
-    if name == "full_change_replay":
+@pytest.mark.parametrize("job", UNDEFINED)
+def test_job_without_sql_copes_with_empty_tables(spark, empty_dir, job):
+    result = job(spark, empty_dir)
+    if job is full_change_replay:
         result = result.where("row_count > 0 OR changes_set_aside > 0")
     assert result.collect() == []
+
+
+@pytest.mark.parametrize("job", DEFINED)
+@pytest.mark.parametrize("folder", ["awkward", "sample", "empty"])
+def test_matches_its_sql(spark, folders, folder, job):
+    assert_job_matches_sql(spark, job, folders[folder])

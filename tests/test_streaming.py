@@ -2,7 +2,6 @@
 
 import os
 import random
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +10,10 @@ from tests.awkward import awkward_tables
 from tests.support import assert_same_as_sql, stop_at_commit, stores_over, write_folder, write_rows
 from waybill.catalog import sql_definition
 from waybill.schema import MAINTENANCE, MAINTENANCE_CHANGES, PAYMENTS, SHIPMENT_CHANGES
-from waybill.streaming import bills, shipments, sinks
+from waybill.session import FOLD_EVERY
+from waybill.streaming import bills, shipments
+
+pytestmark = pytest.mark.concurrent
 
 STREAMED = {
     bills.stream_validate: [MAINTENANCE_CHANGES],
@@ -37,19 +39,22 @@ def into_files(rows: list, in_key_order: bool) -> list[list]:
     return [*files[:-1], files[-1] + late]
 
 
-def run_in_instalments(spark, root, job):
+@pytest.mark.parametrize("job", STREAMED)
+@pytest.mark.parametrize("fold_every", ["2", "16"])
+def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, job, fold_every):
+    spark.conf.set(FOLD_EVERY, fold_every)
     tables = awkward_tables(seed=3, size=3)
     arrivals = {table: into_files(tables.pop(table.name), job is bills.stream_limit_guard) for table in STREAMED[job]}
-    data_dir = write_folder(root / "input", **tables)
+    data_dir = write_folder(tmp_path / "input", **tables)
 
     def deliver(number):
         for table, files in arrivals.items():
-            path = root / "input" / f"{table.name}.parquet" / f"part-{number}.parquet"
+            path = tmp_path / "input" / f"{table.name}.parquet" / f"part-{number}.parquet"
             write_rows(path, table, files[number])
             os.utime(path, (path.stat().st_mtime + number,) * 2)
 
     def run(*stop):
-        stores = stores_over(spark, data_dir, root)
+        stores = stores_over(spark, data_dir, tmp_path)
         return job(spark, data_dir, stop_at_commit(stores, *stop) if stop else stores, files_per_batch=1)
 
     deliver(0)
@@ -60,15 +65,3 @@ def run_in_instalments(spark, root, job):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             run(*stop)
     assert_same_as_sql(run(), sql_definition(job), data_dir)
-
-
-@pytest.fixture(scope="module", params=[2, 16], ids=["folded", "unfolded"])
-def trials(request, spark, tmp_path_factory):
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMED)) as pool:
-        patch.setattr(sinks, "FOLD_EVERY", request.param)
-        yield {job: pool.submit(run_in_instalments, spark.newSession(), tmp_path_factory.mktemp("stream"), job) for job in STREAMED}
-
-
-@pytest.mark.parametrize("job", STREAMED)
-def test_batches_and_stops_do_not_change_the_result(trials, job):
-    trials[job].result()

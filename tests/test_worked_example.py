@@ -14,14 +14,21 @@ from waybill.plans.register.changes import vehicle_cascade_delete
 from waybill.plans.reports.crews import top_driver
 from waybill.plans.reports.finance import revenue_by_vehicle_type, vehicle_balance, vehicle_financial_summary
 from waybill.plans.reports.servicing import most_maintained_vehicle, top_avg_maintenance_cost, vehicle_downtime
-from waybill.plans.workshop.changes import QUARANTINE, maintenance_change_audit, maintenance_cost_rise, maintenance_ingest
+from waybill.plans.workshop.changes import (
+    QUARANTINE,
+    maintenance_change_audit,
+    maintenance_cost_rise,
+    maintenance_ingest,
+)
 from waybill.plans.workshop.guards import budget_cap_guard, limit_guard_inserts
 from waybill.plans.workshop.limits import append_limit_rule, spending_alerts
 from waybill.plans.workshop.totals import audit_total_rise
-from waybill.schema import MAINTENANCE, PAYMENTS, VEHICLE_AUDIT, VEHICLES
+from waybill.schema import MAINTENANCE, PAYMENTS, VEHICLES, VEHICLE_AUDIT
 from waybill.sources.stores import Stores
 from waybill.views import register_views
 
+pytestmark = pytest.mark.concurrent
+
 DAY = "2025-10-20"
 KINDS = [("Rigid", "Lorry"), ("Artic", "Lorry"), ("Lorry", "Motor"), ("Van", "Motor"), ("Skeletal", "Trailer")]
 KINDS += [("Curtain", "Trailer"), ("Motor", "Asset"), ("Trailer", "Asset")]
@@ -81,18 +88,18 @@ def test_the_established_view_counts_twice_and_the_balance_does_not(spark, fleet
 
 
 def test_sql_users_get_the_tables_the_view_and_the_alert_function(spark, tmp_path):
-    session = spark.newSession()
-    register_views(session, write_folder(tmp_path, **FLEET | {"business_limits": [("low", 1320, "Y")]}))
-    assert session.sql("SELECT should_alert(3), should_alert(2), should_alert(99)").first() == (1, 0, 0)
+    register_views(spark, write_folder(tmp_path, **FLEET | {"business_limits": [("low", 1320, "Y")]}))
+    assert spark.sql("SELECT should_alert(3), should_alert(2), should_alert(99)").first() == (1, 0, 0)
     flagged = "SELECT net_balance FROM vehicle_financial_summary WHERE should_alert(vehicle_id) = 1"
-    assert session.sql(flagged).collect() == [(1000,)]
+    assert spark.sql(flagged).collect() == [(1000,)]
 
 
 def test_fragments(spark, fleet):
     stores = Stores.trial(spark, fleet)
     expected = [("A", 1, 5), ("ALL", 5, 15), ("B", 4, 10), ("unmatched", 0, 0)]
     assert rows_of(shipment_fragmentation(spark, fleet, stores)) == expected
-    assert rows_of(spark.sql("SELECT fragment, shipment_id FROM shipment_all WHERE vehicle_id = 1")) == [("A", 5), ("B", 1)]
+    first_vehicle = spark.sql("SELECT fragment, shipment_id FROM shipment_all WHERE vehicle_id = 1")
+    assert rows_of(first_vehicle) == [("A", 5), ("B", 1)]
     assert rows_of(remote_shipments_by_status(spark, fleet, stores)) == [("Delivered", 3), ("In Transit", 1)]
 
 
@@ -136,9 +143,12 @@ def test_three_days_in_the_workshop(spark, fleet, tmp_path):
 def test_the_limit_lets_the_crossing_bill_in_and_the_cap_does_not(spark, tmp_path):
     bills = [new_bill(1, 5, 60), new_bill(2, 5, 50), new_bill(3, 5, 40), new_bill(4, 5, 0)]
     folder = write_folder(tmp_path, **FLEET | {"business_limits": [("cap", 100, "Y")], "maintenance_changes": bills})
-    verdicts = ("change_id", "total_before", "accepted")
-    assert rows_of(limit_guard_inserts(spark, folder), *verdicts) == [(1, 0, True), (2, 60, True), (3, 110, False), (4, 110, False)]
-    assert rows_of(budget_cap_guard(spark, folder), *verdicts) == [(1, 0, True), (2, 60, False), (3, 60, True), (4, 100, True)]
+
+    def verdicts(job):
+        return rows_of(job(spark, folder), "change_id", "total_before", "accepted")
+
+    assert verdicts(limit_guard_inserts) == [(1, 0, True), (2, 60, True), (3, 110, False), (4, 110, False)]
+    assert verdicts(budget_cap_guard) == [(1, 0, True), (2, 60, False), (3, 60, True), (4, 100, True)]
 
 
 @pytest.mark.parametrize("limits", [[("off", 0, "N")], [("vast", "1e35", "Y")]])

@@ -48,8 +48,8 @@ def _add_command(commands, name: str, job: Job) -> None:
             for option, meaning in _STORE_OPTIONS.items():
                 command.add_argument(_flag(option), help=meaning)
         else:
-            convert = datetime.fromisoformat if kind is datetime else kind
-            command.add_argument(_flag(parameter.name), type=convert, default=parameter.default, help="default: %(default)s")
+            convert, default = datetime.fromisoformat if kind is datetime else kind, parameter.default
+            command.add_argument(_flag(parameter.name), type=convert, default=default, help=f"default: {default}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -6,14 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from waybill.functions.nulls import or_zero
 from waybill.schema import TOTAL
 
 
-def or_zero(value: Column | str) -> Column:
-    """The value, or 0 where it is null."""
-    return F.coalesce(value, F.lit(0))
-
-
 def as_total(value: Column | str, data_type: DataType = TOTAL) -> Column:
     """The value in the type of a total, 0 where it is null."""
     return or_zero(value).cast(data_type)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.money import or_zero
+from waybill.functions.nulls import or_zero
 
 # The prime by which the business has always reduced keys for its checksums.
 CHECKSUM_MODULUS = 97

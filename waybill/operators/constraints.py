@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from waybill.functions.money import or_zero
+from waybill.functions.nulls import filled, or_zero
 from waybill.operators.joins import flag_matches, join_summary, union_all
 from waybill.schema import CORE_TABLES, Field, Table
+from waybill.session import materialize
 
 NOT_NULL, DOMAIN, RANGE, LENGTH, OVERFLOW = ROW_RULES = ("not_null", "domain", "range", "length", "overflow")
 FOREIGN_KEY, PRIMARY_KEY, UNIQUE = "foreign_key", "primary_key", "unique"
@@ -128,7 +129,7 @@ def judge_deletes(requests: DataFrame, table: Table, read: TableReader) -> DataF
     key = table.id
 
     def mentions(rows: DataFrame, column: str, role: str) -> DataFrame:
-        return rows.select(F.col(column).alias(key), F.lit(role).alias("role")).dropna()
+        return rows.select(F.col(column).alias(key), F.lit(role).alias("role"))
 
     children = [
         mentions(read(child), field.name, "cascading" if field.deleted_with_parent else "blocking")
@@ -136,13 +137,15 @@ def judge_deletes(requests: DataFrame, table: Table, read: TableReader) -> DataF
         for field in child.foreign_keys
         if field.parent == table
     ]
+    # If the requests turn out to be few, the optimizer moves the semi join ahead of the shuffle.
+    requested = materialize(requests.where(filled(key)).select(key).distinct())
     counts = (
         union_all([mentions(read(table), key, "stored"), *children])
         .groupBy(key)
         .agg(*(F.count_if(F.col("role") == role).alias(role) for role in ("stored", "blocking", "cascading")))
+        .join(requested, key, "left_semi")
     )
     outcome = F.when(or_zero("stored") == 0, NOT_FOUND).when(F.col("blocking") > 0, RESTRICTED).otherwise(DELETED)
-    requested = requests.select(key).dropna().distinct()
     return requested.join(counts, key, "left").select(
         key,
         outcome.alias("outcome"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import clock
+from waybill.functions.nulls import is_true
 from waybill.operators.joins import join_summary
 from waybill.schema import RUN_TIME, Field
 
@@ -56,7 +57,7 @@ def update_from(table: DataFrame, source: DataFrame, key: str, values: dict[str,
 
 def delete_where(table: DataFrame, condition: Column) -> DataFrame:
     """Remove the rows where `condition` is true. Those where it is null stay."""
-    return table.where(~condition.eqNullSafe(True))
+    return table.where(~is_true(condition))
 
 
 def delete_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from waybill.functions.money import or_zero
+from waybill.functions.nulls import or_zero
 from waybill.session import MIN_SLICE_ROWS, integer_setting, shuffle_partitions
 
 # These three bound both the sample from which the cuts are chosen and the broadcast slice table.

@@ -7,6 +7,7 @@ harmless. Each step is written to the shared folder, so a lost executor costs on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.nulls import filled
 from waybill.operators.joins import join_summary, union_all
 from waybill.schema import TOTAL
 from waybill.session import materialize
@@ -14,7 +15,7 @@ from waybill.session import materialize
 
 def links_of(rows: DataFrame, source: str, target: str) -> DataFrame:
     """The distinct links between two columns, where both are filled."""
-    return rows.select(F.col(source).alias("source"), F.col(target).alias("target")).dropna().distinct()
+    return rows.where(filled(source, target)).select(source, target).toDF("source", "target").distinct()
 
 
 def reversed_links(links: DataFrame) -> DataFrame:

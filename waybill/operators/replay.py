@@ -158,10 +158,14 @@ class Replay:
         rows = pending.withColumn("lane", lane)
         step_rows = integer_setting(pending.sparkSession, MIN_STEP_ROWS)
         leading = OrderedGroups.of(rows, ["lane"], ["turn"], count, step_rows).in_first_slice()
+        # Without limits and transactions a new item depends on nothing, and need not leave the JVM.
+        alone = (F.col("op") == INSERT) & F.lit(not (self.limited or self.transactional))
+        alone_outcome = F.when(alone, F.when(F.col("valid"), APPLIED).otherwise(INVALID))
+        others = rows.where(alone | ~leading).withColumns({"outcome": alone_outcome, "effect": F.col("amount")})
+
+        in_order = rows.where(leading & ~alone).repartition("lane").sortWithinPartitions("lane", *_ORDER)
         schema = StructType(list(rows.schema)).add("outcome", "string").add("effect", "long")
-        in_order = rows.where(leading).repartition("lane").sortWithinPartitions("lane", *_ORDER)
-        judged = in_order.mapInArrow(_stepper(), schema).unionByName(rows.where(~leading), allowMissingColumns=True)
-        return judged.drop("lane")
+        return in_order.mapInArrow(_stepper(), schema).unionByName(others).drop("lane")
 
     def _close_transactions(self, judged: DataFrame, pending: DataFrame, count: int) -> DataFrame:
         """Keep the outcomes only of transactions that are judged up to their end or first failure."""

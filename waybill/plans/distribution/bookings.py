@@ -13,7 +13,7 @@ from waybill.operators.checksums import ReconciliationError
 from waybill.operators.constraints import TableReader, look_up_parents, reason, row_rules
 from waybill.operators.mutations import conform, delete_keys
 from waybill.operators.sequences import assign_ids, highest_id
-from waybill.schema import INSERT, MONEY, PAYMENTS, PLANNED_TRIP_DAYS, SHIPMENT_CHANGES, SHIPMENTS
+from waybill.schema import INSERT, MONEY, PAYMENTS, PLANNED_TRIP_DAYS, SHIPMENTS, SHIPMENT_CHANGES
 from waybill.session import materialize
 from waybill.sources.inputs import read_table, read_unjournaled
 from waybill.sources.store import Transaction

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waybill.operators.changelog import latest, with_op
 from waybill.operators.checksums import ReconciliationError, measure
 from waybill.operators.joins import union_all
-from waybill.schema import SHIPMENT_CHANGES, SHIPMENTS, UPDATE, VEHICLES
+from waybill.schema import SHIPMENTS, SHIPMENT_CHANGES, UPDATE, VEHICLES
 from waybill.session import materialize, side_by_side
 from waybill.sources.inputs import read_table
 from waybill.sources.store import Store, Transaction

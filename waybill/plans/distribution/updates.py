@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import CLOSING_TIME, clock, plus_days
+from waybill.functions.nulls import filled, is_true
 from waybill.operators.changelog import latest, with_op
 from waybill.operators.constraints import DELETED, judge_deletes
 from waybill.operators.mutations import delete_keys, update_from
-from waybill.schema import DELETE, OPEN, PLANNED_TRIP_DAYS, SHIPMENT_CHANGES, SHIPMENT_STATUSES, SHIPMENTS, UPDATE
+from waybill.schema import DELETE, OPEN, PLANNED_TRIP_DAYS, SHIPMENTS, SHIPMENT_CHANGES, SHIPMENT_STATUSES, UPDATE
 from waybill.sources.inputs import read_table, read_unjournaled
 from waybill.sources.store import Store, Transaction
 from waybill.sources.stores import OPERATIONS, SUPPORT, Stores
@@ -35,7 +36,7 @@ def remote_status_update(spark: SparkSession, data_dir: str, stores: Stores | No
         last = latest(valid_status_updates(log), ["shipment_id"], ["status"])
         updated = update_from(stores.read(SHIPMENTS), last, "shipment_id", {"status": F.col("source.status")})
         transaction.replace(SHIPMENTS.name, updated)
-        is_allowed = F.col("status").isin(*SHIPMENT_STATUSES).eqNullSafe(True)
+        is_allowed = is_true(F.col("status").isin(*SHIPMENT_STATUSES))
         transaction.append(QUARANTINE, with_op(log, UPDATE).where(~is_allowed).distinct())
 
     stores.operations.commit("update-statuses", update)
@@ -63,7 +64,7 @@ def find_update_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     last = updates.groupBy("shipment_id").agg(
         *(F.max(F.when(F.col("node") == node, F.struct("change_id", "status"))).alias(node) for node in nodes)
     )
-    return last.dropna().select(
+    return last.where(filled("shipment_id", *nodes)).select(
         "shipment_id",
         *(F.col(node)[part].alias(f"{node}_{part}") for node in nodes for part in ("change_id", "status")),
         (~F.col(OPERATIONS)["status"].eqNullSafe(F.col(SUPPORT)["status"])).alias("differs"),
@@ -80,7 +81,7 @@ def compare_replicas(operations: Store, support: Store) -> DataFrame:
         return store.read(SHIPMENTS.name).select("shipment_id", F.struct("status").alias(node))
 
     ours, theirs = F.col(OPERATIONS), F.col(SUPPORT)
-    difference = F.when(theirs.isNull(), f"only_{OPERATIONS}").when(ours.isNull(), f"only_{SUPPORT}").otherwise("status")
+    difference = F.when(theirs.isNull(), "only_operations").when(ours.isNull(), "only_support").otherwise("status")
     return (
         copy(operations, OPERATIONS)
         .join(copy(support, SUPPORT), "shipment_id", "full")
@@ -88,8 +89,8 @@ def compare_replicas(operations: Store, support: Store) -> DataFrame:
         .select(
             "shipment_id",
             difference.alias("difference"),
-            ours["status"].alias(f"{OPERATIONS}_status"),
-            theirs["status"].alias(f"{SUPPORT}_status"),
+            ours["status"].alias("operations_status"),
+            theirs["status"].alias("support_status"),
         )
     )
 

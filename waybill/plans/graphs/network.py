@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.nulls import filled
 from waybill.operators.components import connected_components
 from waybill.operators.joins import join_summary
 from waybill.operators.paths import shortest_distances
@@ -20,10 +21,9 @@ def route_network_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     links = (
         read_table(spark, data_dir, ROUTES)
-        .where(F.col("distance_km") > 0)
+        .where(filled("start_location", "end_location") & (F.col("distance_km") > 0))
         .select("start_location", "end_location", "distance_km")
         .toDF("source", "target", "length")
-        .dropna()
     )
     hub = links.groupBy(F.col("source").alias("node")).count().orderBy(F.desc("count"), "node").limit(1)
     return shortest_distances(links, hub).toDF("location", "distance_km", "legs")
@@ -50,7 +50,8 @@ def crew_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     def as_members(rows: DataFrame, kind: str, key: str) -> DataFrame:
         return rows.select(F.lit(kind).alias("member_type"), F.col(key).alias("member_id"), "pool_id")
 
-    members = as_members(pooled, "vehicle", "node").union(as_members(anchors.join(pooled, "node"), "driver", "driver_id"))
+    pooled_drivers = as_members(anchors.join(pooled, "node"), "driver", "driver_id")
+    members = as_members(pooled, "vehicle", "node").union(pooled_drivers)
     sizes = members.groupBy("pool_id").agg(
         *(F.count_if(F.col("member_type") == kind).alias(f"pool_{kind}s") for kind in ("vehicle", "driver"))
     )

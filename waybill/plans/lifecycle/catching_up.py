@@ -27,9 +27,9 @@ from waybill.schema import (
     OPS,
     SHIPMENTS,
     UPDATE,
+    VEHICLES,
     VEHICLE_AUDIT,
     VEHICLE_CHANGES,
-    VEHICLES,
 )
 from waybill.session import materialize, side_by_side
 from waybill.sources.inputs import read_unjournaled
@@ -86,7 +86,8 @@ def _replay_vehicles(stores: Stores, data_dir: str) -> None:
         vehicles = stores.read(VEHICLES)
         log = read_unjournaled(stores.operations, VEHICLE_JOURNAL, data_dir, VEHICLE_CHANGES)
         judged = transaction.append(VEHICLE_JOURNAL, judge_vehicle_changes(log, vehicles, stores.read(SHIPMENTS)))
-        transaction.replace(VEHICLES.name, apply_last_changes(vehicles, _in_turn(_applied(judged)), ["turn", "change_id"]))
+        changed = apply_last_changes(vehicles, _in_turn(_applied(judged)), ["turn", "change_id"])
+        transaction.replace(VEHICLES.name, changed)
 
     judged = stores.operations.commit("replay-vehicles", apply).written(VEHICLE_JOURNAL)
     delete_bills_of(stores, with_op(_applied(judged), DELETE), "cascade-replayed-deletes")

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from waybill.functions.dates import CLOSING_TIME
 from waybill.operators.mutations import add_column, delete_where, update_where
 from waybill.plans.workshop.totals import open_audit, with_stored_totals
-from waybill.schema import CANCELLED, MAINTENANCE, SHIPMENTS, VEHICLE_AUDIT, VEHICLE_TOTAL, VEHICLES
+from waybill.schema import CANCELLED, MAINTENANCE, SHIPMENTS, VEHICLES, VEHICLE_AUDIT, VEHICLE_TOTAL
 from waybill.sources.stores import Stores
 
 
-def stored_table(spark: SparkSession, data_dir: str, stores: Stores | None = None, name: str = "shipments") -> DataFrame:
+def stored_table(
+    spark: SparkSession, data_dir: str, stores: Stores | None = None, name: str = SHIPMENTS.name
+) -> DataFrame:
     """The whole of a table, journal or quarantine, from whichever store has it."""
     stores = stores or Stores.trial(spark, data_dir)
     return (stores.operations if stores.operations.has(name) else stores.support).read(name)

@@ -7,7 +7,7 @@ from waybill.operators.checksums import key_checksum
 from waybill.operators.constraints import validate
 from waybill.operators.joins import union_all
 from waybill.operators.mutations import add_column
-from waybill.schema import DRIVERS, MAINTENANCE, PAYMENTS, ROUTES, SHIPMENTS, VEHICLE_TOTAL, VEHICLES, Table
+from waybill.schema import DRIVERS, MAINTENANCE, PAYMENTS, ROUTES, SHIPMENTS, VEHICLES, VEHICLE_TOTAL, Table
 from waybill.session import side_by_side
 from waybill.sources.inputs import read_table
 from waybill.sources.store import Transaction

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import plus_days
+from waybill.functions.nulls import filled
 from waybill.operators.checksums import CHECKSUM_MODULUS
 from waybill.plans.measures import delivered
 from waybill.schema import OPEN, PAYMENTS, PLANNED_TRIP_DAYS, ROUTES, SHIPMENTS, VEHICLES
@@ -41,7 +42,7 @@ def late_delivery_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A line for each complete route, to print on consignment notes."""
     parts = ["start_location", "end_location", "distance_km"]
-    routes = read_table(spark, data_dir, ROUTES).dropna(subset=parts)
+    routes = read_table(spark, data_dir, ROUTES).where(filled(*parts))
     return routes.select("route_id", F.format_string("%s to %s (%s km)", *parts).alias("label"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.nulls import filled
 from waybill.functions.text import read_number, read_time
 from waybill.operators.changelog import with_op
 from waybill.operators.joins import union_all
@@ -80,5 +81,5 @@ def registration_times(spark: SparkSession, data_dir: str) -> DataFrame:
             vehicle.cast("string").alias("key_col"),
             read_time(F.col("o")).alias("registered_on"),
         )
-        .dropna()
+        .where(filled("vehicle_id", "registered_on"))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import micros_between
-from waybill.functions.money import as_total, or_zero, total
+from waybill.functions.money import as_total, total
+from waybill.functions.nulls import or_zero
 from waybill.schema import DELIVERED, DEPARTED, VEHICLE_TOTAL
 
 
@@ -23,9 +24,8 @@ def trips(shipments: DataFrame) -> DataFrame:
 
 
 def transit_micros() -> Column:
-    """A shipment's time on the road, null unless it ends after it starts."""
-    start, end = F.col("start_date"), F.col("end_date")
-    return F.when(end > start, micros_between(start, end))
+    """A trip's time on the road."""
+    return micros_between(F.col("start_date"), F.col("end_date"))
 
 
 def with_distance(shipments: DataFrame, routes: DataFrame) -> DataFrame:
@@ -33,10 +33,10 @@ def with_distance(shipments: DataFrame, routes: DataFrame) -> DataFrame:
     return shipments.join(routes.where(F.col("distance_km") > 0).select("route_id", "distance_km"), "route_id", "left")
 
 
-def with_payments(shipments: DataFrame, payments: DataFrame, how: str = "left") -> DataFrame:
+def with_payments(shipments: DataFrame, payments: DataFrame) -> DataFrame:
     """Add the number of `payments` and the sum `paid`. A shipment paid twice stays one row."""
     per_shipment = payments.groupBy("shipment_id").agg(F.count("*").alias("payments"), F.sum("amount").alias("paid"))
-    return shipments.join(per_shipment, "shipment_id", how)
+    return shipments.join(per_shipment, "shipment_id", "left")
 
 
 def payments_with_vehicle_type(payments: DataFrame, shipments: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -46,13 +46,13 @@ def payments_with_vehicle_type(payments: DataFrame, shipments: DataFrame, vehicl
     )
 
 
-def income_per_vehicle(shipments: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each vehicle's `income`, and its `income_lines`: one per payment and one per unpaid shipment."""
-    return (
-        with_payments(shipments, payments)
-        .groupBy("vehicle_id")
-        .agg(total("paid").alias("income"), F.sum(F.coalesce("payments", F.lit(1))).alias("income_lines"))
-    )
+def income_per(key: str, shipments: DataFrame, payments: DataFrame) -> DataFrame:
+    """The `income` from the payments of each vehicle's, driver's or route's shipments.
+
+    Payments are nearly unique per shipment, so summing them first would save nothing. Should one
+    shipment draw many, this is a plain inner join, which adaptive execution splits.
+    """
+    return shipments.join(payments, "shipment_id").groupBy(key).agg(total("amount").alias("income"))
 
 
 def spending_per_vehicle(maintenance: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def with_totals(vehicles: DataFrame, maintenance: DataFrame) -> DataFrame:
 def with_balance(vehicles: DataFrame, shipments: DataFrame, payments: DataFrame, maintenance: DataFrame) -> DataFrame:
     """The vehicles with their true `total_maintenance_cost`, `total_income` and `net_balance`."""
     costed = with_totals(vehicles, maintenance)
-    return costed.join(income_per_vehicle(shipments, payments), "vehicle_id", "left").select(
+    return costed.join(income_per("vehicle_id", shipments, payments), "vehicle_id", "left").select(
         *costed.columns,
         as_total("income").alias("total_income"),
         as_total(or_zero("income") - F.col(VEHICLE_TOTAL.name)).alias("net_balance"),

@@ -2,16 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import MICROS_PER_HOUR, clock
 from waybill.plans.measures import delivered, transit_micros
-from waybill.plans.models.training import TRAINING_CUTOFF, predict_positive, token, with_features
+from waybill.plans.models.training import TRAINING_CUTOFF, Features, predict_chance, predict_positive
 from waybill.schema import CANCELLED, DELIVERED, DRIVERS, ROUTES, SHIPMENTS, VEHICLES
-from waybill.session import materialize
 from waybill.sources.inputs import read_tables
 
 
@@ -25,54 +22,51 @@ def _described_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _circumstances() -> list[Column]:
+def _circumstances() -> dict[str, Column]:
     years = F.col("experience_years")
-    return [
-        token("route", "route_type"),
-        token("vehicle", "vehicle_type"),
-        token("weekday", F.dayofweek("start_date")),
+    return {
+        "route": F.col("route_type"),
+        "vehicle": F.col("vehicle_type"),
         # The first years count the most, so the bands widen.
-        token("experience", F.when(years >= 0, F.floor(2 * F.log2(years + 1.0)))),
-    ]
+        "experience": F.when(years >= 0, F.floor(2 * F.log2(years + 1.0))),
+    }
+
+
+def _split(shipments: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    is_earlier = F.col("start_date") < clock(cutoff)
+    return shipments.where(is_earlier), shipments.where(~is_earlier)
 
 
 def transit_time_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Learn how long deliveries take, and predict the hours of those that start from `cutoff` on.
 
     A prediction rests on the route's length and type, the vehicle's type, the crew's experience,
-    and the weekday and hour of departure.
+    and the hour of departure.
     """
     deliveries = (
         delivered(_described_shipments(spark, data_dir))
         .where((F.col("distance_km") > 0) & (F.col("end_date") > F.col("start_date")))
         .withColumn("actual_hours", transit_micros() / MICROS_PER_HOUR)
     )
-    # Lengths within 1% of each other count as one, which bounds the number of different rows to fit.
-    length = F.floor(100 * F.log("distance_km")) / 100
-    tokens = F.array(*_circumstances(), token("hour", F.hour("start_date")))
+    # What is learnt is the hours per kilometre. They change slowly with the length, so bands of it will do.
+    km = F.col("distance_km").cast("double")
+    length = F.floor(5 * F.log(km)) / 5
     numbers = {"length": length, "length_squared": length * length}
-    scored = predict_positive(deliveries, tokens, numbers, F.col("start_date") < clock(cutoff), F.col("actual_hours"))
-    return scored.select("shipment_id", "actual_hours", F.col("prediction").alias("predicted_hours"))
+    features = Features(_circumstances() | {"hour": F.hour("start_date")}, numbers)
+    scored = predict_positive(*_split(deliveries, cutoff), features, F.col("actual_hours") / km)
+    return scored.select("shipment_id", "actual_hours", (F.col("prediction") * km).alias("predicted_hours"))
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Learn which shipments get cancelled, and score the risk of those that start from `cutoff` on.
 
-    All features are categories, so the training rows are first counted per combination and the
-    optimizer iterates over the counts. With nothing to learn from, every risk is one half.
+    A score rests on the types of route and vehicle, the crew's experience and the weekday.
     """
     ended = (
         _described_shipments(spark, data_dir)
         .where(F.col("status").isin(DELIVERED, *CANCELLED))
-        .withColumns({"cancelled": F.col("status") != DELIVERED, "tokens": F.array(*_circumstances())})
+        .withColumn("cancelled", F.col("status") != DELIVERED)
     )
-    is_training = F.col("start_date") < clock(cutoff)
-    counts = materialize(ended.where(is_training).groupBy("tokens", "cancelled").count())
-    scored = with_features(ended.where(~is_training))
-
-    rate = counts.agg(F.sum(F.col("count") * F.col("cancelled").cast("int")) / F.sum("count")).first()[0]
-    if rate in (None, 0, 1):
-        return scored.select("shipment_id", "cancelled", F.lit(0.5 if rate is None else rate).alias("risk"))
-    training = with_features(counts).withColumn("label", F.col("cancelled").cast("double"))
-    model = LogisticRegression(weightCol="count", regParam=1e-3, standardization=False, tol=1e-4).fit(training)
-    return model.transform(scored).select("shipment_id", "cancelled", vector_to_array("probability")[1].alias("risk"))
+    features = Features(_circumstances() | {"weekday": F.dayofweek("start_date")})
+    scored = predict_chance(*_split(ended, cutoff), features, F.col("cancelled"))
+    return scored.select("shipment_id", "cancelled", F.col("prediction").alias("risk"))

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import clock
-from waybill.functions.money import as_total, or_zero
+from waybill.functions.money import as_total
+from waybill.functions.nulls import or_zero
+from waybill.functions.text import plain_wording
 from waybill.operators.joins import join_summary
-from waybill.plans.models.training import TRAINING_CUTOFF, predict_positive, token
+from waybill.plans.models.training import TRAINING_CUTOFF, Features, predict_positive
 from waybill.schema import MAINTENANCE, VEHICLES
 from waybill.session import materialize
 from waybill.sources.inputs import read_tables
@@ -27,10 +29,9 @@ def repair_cost_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRA
     """
     maintenance, vehicles = read_tables(spark, data_dir, MAINTENANCE, VEHICLES)
     bills = maintenance.where(F.col("cost") > 0).join(vehicles, "vehicle_id", "left")
-    words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
-    tokens = F.concat(F.col("words"), F.array(token("vehicle", "type"), token("described", F.size("words") > 0)))
-    is_training = F.col("maintenance_date") < clock(cutoff)
-    scored = predict_positive(bills.withColumn("words", words), tokens, {}, is_training, F.col("cost"))
+    features = Features({"vehicle": F.col("type")}, text=F.col("description"))
+    is_earlier = F.col("maintenance_date") < clock(cutoff)
+    scored = predict_positive(bills.where(is_earlier), bills.where(~is_earlier), features, F.col("cost"))
     return scored.select("maintenance_id", "cost", F.col("prediction").alias("expected_cost"))
 
 
@@ -66,7 +67,8 @@ def maintenance_spend_forecast(
             spent(-12 - months).alias("before_year_ago"),
         )
     )
-    fleet = materialize(vehicles.select("vehicle_id", token("vehicle", "type").alias("peers")).join(history, "vehicle_id", "left"))
+    peers = vehicles.select("vehicle_id", plain_wording(F.col("type")).alias("peers"))
+    fleet = materialize(peers.join(history, "vehicle_id", "left"))
 
     typical = fleet.groupBy("peers").agg(F.try_divide(F.sum("billed"), F.sum("visits")).alias("typical_bill"))
     usual_bill = (F.col("billed") + _PRIOR_BILLS * F.col("typical_bill")) / (F.col("visits") + _PRIOR_BILLS)
@@ -74,6 +76,5 @@ def maintenance_spend_forecast(
 
     season = F.coalesce(F.try_divide(F.sum("year_ago").cast("double"), F.sum("before_year_ago")), F.lit(1.0))
     per_share = shares.agg(F.try_divide(F.sum("last") * season, F.sum("share"))).scalar()
-    return shares.select(
-        "vehicle_id", as_total("actual").alias("actual_cost"), or_zero(F.col("share") * per_share).alias("forecast_cost")
-    )
+    forecast = or_zero(F.col("share") * per_share)
+    return shares.select("vehicle_id", as_total("actual").alias("actual_cost"), forecast.alias("forecast_cost"))

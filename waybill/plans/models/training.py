@@ -1,13 +1,20 @@
-"""The fitting step that the shipment and repair models share."""
+"""The fitting steps that the shipment and repair models share.
 
-from collections.abc import Sequence
+Training rows that look alike to a model are first reduced to one weighted row. That gives the same
+fit, and leaves the optimizer a table whose size follows the variety of the data and not its volume.
+"""
+
+from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.text import plain_wording
 from waybill.session import materialize
 
 # Rows dated before this train the models, and the others are scored.
@@ -18,38 +25,67 @@ _TOKEN_SLOTS = 1024
 _LARGEST_LOG = 25.0
 
 
-def token(name: str, value: Column | str) -> Column:
-    """A category as one feature, whatever its case and outer spaces. Null is a category too."""
-    return F.concat_ws("=", F.lit(name), F.lower(F.trim(F.concat_ws("", value))))
+@dataclass(frozen=True)
+class Features:
+    """What a model may look at: categories, numbers that are never null, and the words of a text.
+
+    Case and outer spaces do not matter, and a missing category is one of its own.
+    """
+
+    categories: dict[str, Column]
+    numbers: dict[str, Column] = field(default_factory=dict)
+    text: Column | None = None
+
+    def columns(self) -> dict[str, Column]:
+        """The values in which two rows must agree to look alike."""
+        wording = F.lit("") if self.text is None else F.coalesce(self.text, F.lit(""))
+        words = F.trim(F.regexp_replace(F.lower(wording), r"\P{L}+", " "))
+        return self.categories | self.numbers | {"words": words}
 
+    def vectorized(self, rows: DataFrame) -> DataFrame:
+        """Add the `features` vector to rows that have those columns."""
+        tokens = (F.concat(F.lit(f"{name}="), plain_wording(F.col(name).cast("string"))) for name in self.categories)
+        rows = rows.withColumn("tokens", F.concat(F.array(*tokens), F.split("words", " ")))
+        hashed = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=_TOKEN_SLOTS, binary=True).transform(rows)
+        return VectorAssembler(inputCols=["hashed", *self.numbers], outputCol="features").transform(hashed)
 
-def with_features(rows: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
-    """Add a `features` vector made from the array `tokens` and from numbers that are never null."""
-    hasher = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=_TOKEN_SLOTS, binary=True)
-    assembler = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features")
-    return assembler.transform(hasher.transform(rows))
 
+def _alike(training: DataFrame, features: Features, label: Column) -> DataFrame:
+    """One row per combination of features, with its `weight` and its mean `label`."""
+    grouped = training.groupBy(*(value.alias(name) for name, value in features.columns().items()))
+    return materialize(grouped.agg(F.count("*").alias("weight"), F.avg(label).alias("label")))
 
-def predict_positive(
-    rows: DataFrame, tokens: Column, numbers: dict[str, Column], is_training: Column, target: Column
-) -> DataFrame:
-    """Fit a positive `target` on the training rows, and return the other rows with a `prediction`.
+
+def predict_positive(training: DataFrame, scored: DataFrame, features: Features, target: Column) -> DataFrame:
+    """Learn a positive `target` from `training`, and add its `prediction` to `scored`.
 
     The model is linear in the logarithm, so its effects multiply and rare extremes pull on it
-    little. Training rows with the same features enter as one weighted row, which gives the same
-    fit, and the model is solved in one pass over those. With none, every prediction is 1.
+    little. With nothing to learn from, every prediction is 1.
     """
-    features = {"tokens": F.array_sort(F.array_distinct(tokens)), **numbers}
-    cells = materialize(
-        rows.where(is_training)
-        .groupBy(*(value.alias(name) for name, value in features.items()))
-        .agg(F.avg(F.log(target)).alias("label"), F.count("*").alias("weight"))
-    )
-    scored = rows.where(~is_training)
-    if cells.isEmpty():
-        return scored.withColumn("prediction", F.lit(1.0))
+    cells = _alike(training, features, F.log(target))
+    lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return scored.withColumn("prediction", F.exp(F.lit(lowest or 0.0)))
     regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4, standardization=False)
-    model = regression.fit(with_features(cells, list(numbers)))
-    predicted = model.transform(with_features(scored.withColumns(features), list(numbers)))
+    model = regression.fit(features.vectorized(cells))
+    predicted = model.transform(features.vectorized(scored.withColumns(features.columns())))
     bounded = F.greatest(F.least(F.col("prediction"), F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
     return predicted.withColumn("prediction", F.exp(bounded))
+
+
+def predict_chance(training: DataFrame, scored: DataFrame, features: Features, event: Column) -> DataFrame:
+    """Learn the probability of `event` from `training`, and add it to `scored` as `prediction`.
+
+    With nothing to learn from, every probability is one half.
+    """
+    cells = _alike(training, features, event.cast("double"))
+    lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return scored.withColumn("prediction", F.lit(0.5 if lowest is None else lowest))
+    share = F.when(F.col("case") == 1, F.col("label")).otherwise(1 - F.col("label"))
+    cases = cells.withColumn("case", F.explode(F.lit([0.0, 1.0])))
+    cases = cases.withColumns({"weight": F.col("weight") * share, "label": F.col("case")})
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, tol=1e-4)
+    model = regression.fit(features.vectorized(cases))
+    predicted = model.transform(features.vectorized(scored.withColumns(features.columns())))
+    return predicted.withColumn("prediction", vector_to_array("probability")[1])

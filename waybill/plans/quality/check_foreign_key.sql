@@ -5,7 +5,8 @@ WITH orphans (table_name, column_name, row_id, missing_id) AS (
     UNION ALL
     SELECT 'shipments', 'route_id', shipment_id, route_id FROM shipments ANTI JOIN routes USING (route_id)
     UNION ALL
-    SELECT 'maintenance', 'vehicle_id', maintenance_id, vehicle_id FROM maintenance ANTI JOIN vehicles USING (vehicle_id)
+    SELECT 'maintenance', 'vehicle_id', maintenance_id, vehicle_id
+    FROM maintenance ANTI JOIN vehicles USING (vehicle_id)
     UNION ALL
     SELECT 'payments', 'shipment_id', payment_id, shipment_id FROM payments ANTI JOIN shipments USING (shipment_id)
 )

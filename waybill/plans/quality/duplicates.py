@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.nulls import filled
 from waybill.functions.text import plain_wording
 from waybill.operators.joins import join_summary
 from waybill.schema import MAINTENANCE
@@ -18,7 +19,7 @@ def duplicate_maintenance_bills(spark: SparkSession, data_dir: str) -> DataFrame
     same_bill = ["vehicle_id", "day", "cost", "wording"]
     bills = (
         read_table(spark, data_dir, MAINTENANCE)
-        .dropna(subset=["vehicle_id", "maintenance_date", "cost"])
+        .where(filled("vehicle_id", "maintenance_date", "cost"))
         .withColumns({"day": F.to_date("maintenance_date"), "wording": plain_wording(F.col("description"))})
     )
     repeated = (

@@ -8,7 +8,7 @@ from waybill.operators.changelog import latest, with_op
 from waybill.operators.constraints import DELETED, PRIMARY_KEY, UNIQUE, Rule, judge_deletes, row_rules
 from waybill.operators.joins import join_summary
 from waybill.operators.mutations import add_column, delete_keys
-from waybill.schema import DELETE, INSERT, MAINTENANCE, OPS, VEHICLE_CHANGES, VEHICLE_TOTAL, VEHICLES
+from waybill.schema import DELETE, INSERT, MAINTENANCE, OPS, VEHICLES, VEHICLE_CHANGES, VEHICLE_TOTAL
 from waybill.session import materialize
 from waybill.sources.inputs import read_table, read_unjournaled
 from waybill.sources.store import Transaction

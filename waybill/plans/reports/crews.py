@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.money import as_total, or_zero
+from waybill.functions.money import as_total
+from waybill.functions.nulls import or_zero
 from waybill.operators.joins import join_summary
 from waybill.operators.ordered import OrderedGroups, sum_before
-from waybill.plans.measures import delivered, with_distance, with_payments
+from waybill.plans.measures import delivered, income_per, with_distance
 from waybill.schema import CANCELLED, DELIVERED, DRIVERS, PAYMENTS, ROUTES, SHIPMENTS
 from waybill.session import materialize
 from waybill.sources.inputs import read_tables
@@ -54,18 +55,17 @@ def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "delivered": F.count_if(is_delivered),
         "cancelled": F.count_if(F.col("status").isin(*CANCELLED)),
     }
-    sums = {"delivered_km": F.sum(F.when(is_delivered, F.col("distance_km"))), "revenue": F.sum("paid")}
-    work = (
-        with_distance(with_payments(shipments, payments), routes)
-        .groupBy("driver_id")
-        .agg(*(figure.alias(name) for name, figure in (counts | sums).items()))
-    )
+    km = F.sum(F.when(is_delivered, F.col("distance_km"))).alias("km")
+    work = with_distance(shipments, routes).groupBy("driver_id").agg(km, *(n.alias(name) for name, n in counts.items()))
     cards = materialize(
-        drivers.join(work, "driver_id", "left").select(
+        drivers.join(work, "driver_id", "left")
+        .join(income_per("driver_id", shipments, payments), "driver_id", "left")
+        .select(
             "driver_id",
             "full_name",
             *(or_zero(name).alias(name) for name in counts),
-            *(as_total(name).alias(name) for name in sums),
+            as_total("km").alias("delivered_km"),
+            as_total("income").alias("revenue"),
         )
     )
     scores = cards.groupBy("delivered").count().withColumn("best_first", -F.col("delivered"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import MICROS_PER_SECOND, month_start
+from waybill.functions.nulls import filled
 from waybill.operators.joins import join_summary
-from waybill.plans.measures import delivered, transit_micros
+from waybill.plans.measures import delivered, transit_micros, trips
 from waybill.schema import DEPARTED, MAINTENANCE, MONEY, ROUTES, SHIPMENTS, VEHICLES
 from waybill.session import shuffle_partitions
 from waybill.sources.inputs import read_table, read_tables
@@ -43,9 +44,9 @@ def approx_transit_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     fractions = [percent / 100 for percent in _TRANSIT_PERCENTILES]
     percentiles = F.percentile_approx("seconds", fractions, _TRANSIT_ACCURACY)
     return (
-        delivered(read_table(spark, data_dir, SHIPMENTS))
-        .select("route_id", seconds.alias("seconds"))
-        .dropna()
+        trips(delivered(read_table(spark, data_dir, SHIPMENTS)))
+        .where(filled("route_id"))
+        .withColumn("seconds", seconds)
         .groupBy("route_id")
         .agg(
             F.count("*").alias("deliveries"),

@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import CLOSING_TIME, clock, month_start
-from waybill.functions.money import as_total, or_zero, total
-from waybill.plans.measures import (
-    delivered,
-    income_per_vehicle,
-    payments_with_vehicle_type,
-    with_balance,
-    with_payments,
-)
+from waybill.functions.money import as_total, total
+from waybill.functions.nulls import filled, or_zero
+from waybill.plans.measures import delivered, income_per, payments_with_vehicle_type, with_balance, with_payments
 from waybill.schema import MAINTENANCE, PAYMENTS, SHIPMENTS, VEHICLES, WIDE_TOTAL
 from waybill.sources.inputs import read_tables
 
@@ -22,11 +17,11 @@ FINANCIAL_VIEW = "vehicle_financial_summary"
 
 def revenue_per_type(vehicles: DataFrame, shipments: DataFrame, payments: DataFrame) -> DataFrame:
     """The `total_revenue` of each `vehicle_type` that has a payment."""
-    per_vehicle = with_payments(shipments, payments, "inner").groupBy("vehicle_id").agg(total("paid").alias("paid"))
     return (
-        per_vehicle.join(vehicles, "vehicle_id")
+        income_per("vehicle_id", shipments, payments)
+        .join(vehicles, "vehicle_id")
         .groupBy(F.col("type").alias("vehicle_type"))
-        .agg(total("paid").alias("total_revenue"))
+        .agg(total("income").alias("total_revenue"))
     )
 
 
@@ -48,11 +43,16 @@ def established_summary(
     spending = maintenance.groupBy("vehicle_id").agg(
         F.count("*").alias("bills"), F.sum("cost").alias("cost"), F.sum_distinct("cost").alias("distinct_cost")
     )
-    cost = as_total(F.col("cost") * F.coalesce("income_lines", F.lit(1)), WIDE_TOTAL)
+    earnings = (
+        with_payments(shipments, payments)
+        .groupBy("vehicle_id")
+        .agg(total("paid").alias("income"), F.sum(F.coalesce("payments", F.lit(1))).alias("lines"))
+    )
+    cost = as_total(F.col("cost") * F.coalesce("lines", F.lit(1)), WIDE_TOTAL)
     income = as_total(F.col("income") * F.coalesce("bills", F.lit(1)), WIDE_TOTAL)
     return (
         vehicles.join(spending, "vehicle_id", "left")
-        .join(income_per_vehicle(shipments, payments), "vehicle_id", "left")
+        .join(earnings, "vehicle_id", "left")
         .select(
             "vehicle_id",
             "model",
@@ -86,8 +86,8 @@ def monthly_vehicle_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts = payments.join(shipments, "shipment_id").select("vehicle_id", F.col("payment_date").alias("at"), "amount")
     charges = bills.select("vehicle_id", F.col("maintenance_date").alias("at"), "cost")
     months = (
-        receipts.dropna()
-        .unionByName(charges.dropna(), allowMissingColumns=True)
+        receipts.where(filled("at", "amount"))
+        .unionByName(charges.where(filled("at", "cost")), allowMissingColumns=True)
         .groupBy("vehicle_id", month_start("at").alias("month_start"))
         .agg(total("amount").alias("income"), total("cost").alias("maintenance_cost"))
         .join(vehicles, "vehicle_id", "left_semi")

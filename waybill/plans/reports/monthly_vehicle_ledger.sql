@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT vehicle_id, payment_date AS dated, amount AS income, 0 AS cost FROM payments JOIN shipments USING (shipment_id)
+    SELECT vehicle_id, payment_date AS dated, amount AS income, 0 AS cost
+    FROM payments JOIN shipments USING (shipment_id)
     UNION ALL
     SELECT vehicle_id, maintenance_date, 0, cost FROM maintenance
 ),

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import MICROS_PER_HOUR
-from waybill.functions.money import as_total, or_zero, total
+from waybill.functions.money import as_total
+from waybill.functions.nulls import filled, or_zero
 from waybill.operators.ordered import OrderedGroups, sum_before, sum_of_group
-from waybill.plans.measures import delivered, transit_micros, with_payments
+from waybill.plans.measures import delivered, income_per, transit_micros, trips
 from waybill.schema import PAYMENTS, ROUTES, SHIPMENTS
 from waybill.sources.inputs import read_table, read_tables
 
@@ -18,7 +19,7 @@ def shipments_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _median_hours(deliveries: DataFrame) -> DataFrame:
     """Each route's exact median transit time, found by rank so that no task holds a whole route."""
-    times = deliveries.select("route_id", transit_micros().alias("micros"), "shipment_id").dropna()
+    times = trips(deliveries).where(filled("route_id")).withColumn("micros", transit_micros())
     ranked = OrderedGroups.of(times, ["route_id"], ["micros", "shipment_id"]).running(
         times, {"faster": sum_before(F.lit(1)), "timed": sum_of_group(F.lit(1))}
     )
@@ -31,20 +32,17 @@ def route_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per kilometre driven and median transit time of every route, over its deliveries."""
     routes, shipments, payments = read_tables(spark, data_dir, ROUTES, SHIPMENTS, PAYMENTS)
     deliveries = delivered(shipments)
-    earned = (
-        with_payments(deliveries, payments)
-        .groupBy("route_id")
-        .agg(F.count("*").alias("deliveries"), total("paid").alias("paid"))
-    )
+    traffic = deliveries.groupBy("route_id").agg(F.count("*").alias("deliveries"))
     km_driven = F.col("deliveries") * F.col("distance_km")
     return (
-        routes.join(earned, "route_id", "left")
+        routes.join(traffic, "route_id", "left")
+        .join(income_per("route_id", deliveries, payments), "route_id", "left")
         .join(_median_hours(deliveries), "route_id", "left")
         .select(
             "route_id",
             or_zero("deliveries").alias("delivered"),
-            as_total("paid").alias("revenue"),
-            F.when(km_driven > 0, F.col("paid").cast("double") / km_driven.cast("double")).alias("revenue_per_km"),
+            as_total("income").alias("revenue"),
+            F.when(km_driven > 0, or_zero("income").cast("double") / km_driven.cast("double")).alias("revenue_per_km"),
             "median_hours",
         )
     )

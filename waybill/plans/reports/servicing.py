@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.money import as_total, or_zero, to_cents, total
+from waybill.functions.money import as_total, to_cents, total
+from waybill.functions.nulls import filled, or_zero
 from waybill.plans.measures import delivered, downtime_per_vehicle, spending_per_vehicle, with_distance
 from waybill.schema import MAINTENANCE, ROUTES, SHIPMENTS, VEHICLES
 from waybill.sources.inputs import read_table, read_tables
@@ -85,7 +86,7 @@ def distance_between_services(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     diary = (
         visits.unionByName(deliveries, allowMissingColumns=True)
-        .dropna(subset=["vehicle_id", "day"])
+        .where(filled("vehicle_id", "day"))
         .groupBy("vehicle_id", "day")
         .agg(F.max("visit").alias("visit"), F.count_if(~F.col("visit")).alias("jobs"), total("distance_km").alias("km"))
     )

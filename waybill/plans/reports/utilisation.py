@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import MICROS_PER_HOUR, to_micros
-from waybill.functions.money import or_zero
+from waybill.functions.nulls import filled, or_zero
 from waybill.operators.joins import join_summary
 from waybill.operators.ordered import OrderedGroups, max_before, sum_before
 from waybill.plans.measures import trips
@@ -26,7 +26,7 @@ def vehicle_busy_time(spark: SparkSession, data_dir: str) -> DataFrame:
     have ended, and adds only the time that reaches beyond them.
     """
     vehicles, shipments = read_tables(spark, data_dir, VEHICLES, SHIPMENTS)
-    spans = _timed_trips(shipments).select("vehicle_id", "start", "shipment_id", "end").dropna()
+    spans = _timed_trips(shipments).where(filled("vehicle_id"))
     swept = OrderedGroups.of(spans, ["vehicle_id"], ["start", "shipment_id"]).running(
         spans, {"busy_until": max_before("end")}
     )

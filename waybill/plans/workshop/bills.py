@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.money import as_total, or_zero, to_cents
+from waybill.functions.money import as_total, to_cents
+from waybill.functions.nulls import is_true, or_zero
 from waybill.operators.changelog import once_each, with_op
 from waybill.operators.joins import flag_matches, join_summary
 from waybill.operators.mutations import conform, delete_keys, update_from
@@ -12,16 +13,7 @@ from waybill.operators.replay import APPLIED, Replay
 from waybill.operators.sequences import assign_ids, highest_id
 from waybill.plans.measures import with_totals
 from waybill.plans.workshop.limits import exceeds
-from waybill.schema import (
-    DELETE,
-    INSERT,
-    MAINTENANCE,
-    MAX_MONEY,
-    MONEY,
-    UNDER_MAINTENANCE,
-    UPDATE,
-    VEHICLE_TOTAL,
-)
+from waybill.schema import DELETE, INSERT, MAINTENANCE, MAX_MONEY, MONEY, UNDER_MAINTENANCE, UPDATE, VEHICLE_TOTAL
 
 OK = "ok"
 
@@ -90,13 +82,13 @@ def judge_changes(
     """
     cost, delta = F.col("cost"), F.col("cost_delta")
     inserts = once_each(with_op(log, INSERT), "txn_id", "op", "vehicle_id", "maintenance_date", "cost")
-    steps = _as_steps(inserts, valid=is_well_formed(), amount=cost, bill=F.lit(None), gone=F.lit(False), cost=F.lit(0))
+    steps = _as_steps(inserts, is_well_formed(), amount=cost, bill=F.lit(None), gone=F.lit(False), cost=F.lit(0))
     if edits:
         others = once_each(log.where(F.col("op") != INSERT), "txn_id", "op", "maintenance_id", "cost_delta")
         others = others.join(maintenance.withColumn("stored", F.lit(True)), "maintenance_id", "left")
         valid = (cost + delta).isNotNull() & (F.lit(ceiling is None) | F.col("maintenance_date").isNotNull())
         gone = F.isnull("stored") | ~F.col("op").isin(UPDATE, DELETE)
-        steps = steps.union(_as_steps(others, valid=valid, amount=delta, bill=F.col("maintenance_id"), gone=gone, cost=cost))
+        steps = steps.union(_as_steps(others, valid, amount=delta, bill=F.col("maintenance_id"), gone=gone, cost=cost))
 
     if ceiling is None:
         steps = flag_matches(steps, vehicles.withColumnRenamed("vehicle_id", "owner"), "owner", "known")
@@ -110,12 +102,12 @@ def judge_changes(
     return Replay(edits, ceiling is not None, transactional).settle(steps)
 
 
-def _as_steps(changes: DataFrame, *, valid: Column, amount: Column, bill: Column, gone: Column, cost: Column) -> DataFrame:
+def _as_steps(changes: DataFrame, valid: Column, amount: Column, bill: Column, gone: Column, cost: Column) -> DataFrame:
     return changes.select(
         "change_id",
         "txn_id",
         "op",
-        valid.eqNullSafe(True).alias("valid"),
+        is_true(valid).alias("valid"),
         or_zero(to_cents(amount)).alias("amount"),
         F.lit(0).alias("least"),
         to_cents(F.lit(MAX_MONEY)).alias("most"),

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import CLOSING_TIME
-from waybill.functions.money import or_zero, raised
+from waybill.functions.money import raised
+from waybill.functions.nulls import or_zero
 from waybill.operators.changelog import once_each, with_op
 from waybill.operators.joins import flag_matches
 from waybill.operators.mutations import update_where
@@ -40,9 +41,9 @@ from waybill.schema import (
     MAX_MONEY,
     OPS,
     UNDER_MAINTENANCE,
+    VEHICLES,
     VEHICLE_AUDIT,
     VEHICLE_TOTAL,
-    VEHICLES,
 )
 from waybill.sources.inputs import read_table, read_unjournaled
 from waybill.sources.store import Transaction
@@ -83,7 +84,8 @@ def maintenance_transactions(spark: SparkSession, data_dir: str, stores: Stores
     Returns whether each committed, its first failing change, and how many changes of each kind acted.
     """
     stores = stores or Stores.trial(spark, data_dir)
-    done = stores.support.commit("run-transactions", partial(merge_log, stores=stores, data_dir=data_dir, transactional=True))
+    merge = partial(merge_log, stores=stores, data_dir=data_dir, transactional=True)
+    done = stores.support.commit("run-transactions", merge)
     failed_change = F.min(F.when(F.col("outcome").isin(*FAILURES), F.col("change_id")))
     return (
         done.written(JOURNAL)
@@ -138,8 +140,8 @@ def maintenance_ingest(spark: SparkSession, data_dir: str, stores: Stores | None
             by_vehicle_in_arrival_order(bills),
         ).select("change_id", "accepted")
         outcome = F.when(F.col("accepted"), APPLIED).when(~F.col("accepted"), REFUSED).otherwise(INVALID)
-        judged = inserts.distinct().join(guarded, "change_id", "left").select(*inserts.columns, outcome.alias("outcome"))
-        judged = transaction.append(JOURNAL, judged)
+        judged = inserts.distinct().join(guarded, "change_id", "left").withColumn("outcome", outcome)
+        judged = transaction.append(JOURNAL, judged.drop("accepted"))
 
         accepted = F.col("outcome") == APPLIED
         transaction.append(MAINTENANCE.name, as_new_bills(judged.where(accepted), maintenance))
@@ -172,10 +174,11 @@ def mark_under_maintenance(spark: SparkSession, data_dir: str, stores: Stores |
 def cross_store_foreign_key(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """The new bills that the support store must refuse because operations does not know their vehicle."""
     stores = stores or Stores.trial(spark, data_dir)
-    message = F.concat(F.lit("The operations store has no vehicle "), F.col("vehicle_id").cast("string"))
+    unknown = F.concat(F.lit("The operations store has no vehicle "), F.col("vehicle_id").cast("string"))
+    message = F.coalesce(unknown, F.lit("The bill names no vehicle"))
     inserts = with_op(read_table(spark, data_dir, MAINTENANCE_CHANGES), INSERT)
     orphans = once_each(inserts, "vehicle_id").join(stores.read(VEHICLES), "vehicle_id", "left_anti")
-    return orphans.select("change_id", "vehicle_id", F.coalesce(message, F.lit("The bill names no vehicle")).alias("message"))
+    return orphans.select("change_id", "vehicle_id", message.alias("message"))
 
 
 def maintenance_cost_rise(
@@ -199,7 +202,8 @@ def maintenance_cost_rise(
         if too_large:
             _log.warning("No cost was raised, because that of bill %d would overflow", too_large[0])
         else:
-            transaction.replace(MAINTENANCE.name, update_where(bills, F.col("chosen"), {"cost": new_cost}).drop("chosen"))
+            dearer = update_where(bills, F.col("chosen"), {"cost": new_cost})
+            transaction.replace(MAINTENANCE.name, dearer.drop("chosen"))
 
     stores.support.commit("raise-costs", raise_costs)
     return stores.read(MAINTENANCE)

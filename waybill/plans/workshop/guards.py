@@ -19,7 +19,7 @@ from waybill.plans.workshop.bills import (
 )
 from waybill.plans.workshop.changes import JOURNAL
 from waybill.plans.workshop.limits import active_threshold, spending_rules, threshold_cents
-from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, MAINTENANCE_CHANGES, MONEY, OPS, VEHICLE_TOTAL, VEHICLES
+from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, MAINTENANCE_CHANGES, MONEY, OPS, VEHICLES, VEHICLE_TOTAL
 from waybill.session import materialize
 from waybill.sources.inputs import read_tables, read_unjournaled
 from waybill.sources.store import Transaction

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.money import as_total, to_cents
+from waybill.functions.nulls import is_true
 from waybill.operators.constraints import reason, require_valid, row_rules
 from waybill.operators.mutations import conform
 from waybill.operators.ordered import OrderedGroups, sum_before
 from waybill.plans.measures import with_totals
-from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, VEHICLE_TOTAL, VEHICLES, WIDE_TOTAL
+from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, VEHICLES, VEHICLE_TOTAL, WIDE_TOTAL
 from waybill.session import materialize
 from waybill.sources.inputs import read_table, read_tables
 from waybill.sources.stores import Stores
@@ -46,7 +47,7 @@ def threshold_cents(threshold: Column) -> Column:
 
 def exceeds(total: Column, threshold: Column) -> Column:
     """Whether a total is strictly above a threshold. Nothing exceeds a missing one."""
-    return (total > threshold).eqNullSafe(True)
+    return is_true(total > threshold)
 
 
 def spending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,8 @@ def spending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     vehicles, maintenance, limits = read_tables(spark, data_dir, VEHICLES, MAINTENANCE, BUSINESS_LIMITS)
     alerts = (
         with_totals(vehicles, maintenance)
-        .select("vehicle_id", F.col(VEHICLE_TOTAL.name).alias("total_cost"), active_threshold(limits).alias("threshold"))
+        .select("vehicle_id", F.col(VEHICLE_TOTAL.name).alias("total_cost"))
+        .withColumn("threshold", active_threshold(limits))
         .withColumn("alert_flag", exceeds(F.col("total_cost"), F.col("threshold")).cast("int"))
     )
     alerts.createOrReplaceTempView(ALERT_VIEW)

@@ -10,7 +10,7 @@ from waybill.functions.dates import CLOSING_TIME, clock
 from waybill.functions.money import raised
 from waybill.operators.mutations import add_column, conform, update_from, update_where
 from waybill.plans.measures import with_totals
-from waybill.schema import ID, MAINTENANCE, VEHICLE_AUDIT, VEHICLE_TOTAL, VEHICLES
+from waybill.schema import ID, MAINTENANCE, VEHICLES, VEHICLE_AUDIT, VEHICLE_TOTAL
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 

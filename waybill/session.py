@@ -14,7 +14,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # that an iterative job leaves to be stepped through in order.
 MIN_SLICE_ROWS = "spark.waybill.minSliceRows"
 MIN_STEP_ROWS = "spark.waybill.minStepRows"
-_DEFAULTS = {MIN_SLICE_ROWS: 100_000, MIN_STEP_ROWS: 250_000}
+# A table that a stream keeps current is rewritten whole once in this many batches.
+FOLD_EVERY = "spark.waybill.foldEveryBatches"
+
+_DEFAULTS = {MIN_SLICE_ROWS: 100_000, MIN_STEP_ROWS: 250_000, FOLD_EVERY: 16}
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,7 +26,14 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot key is worth splitting even where the split costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column slows the planning of iterative jobs.
+    # The streams' state never expires, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterative jobs plan many similar queries: keep their generated code, and skip recording the
+    # Python call site of every column.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -158,7 +158,11 @@ class JdbcStore(Store):
         sql = f"SELECT {_RECORD} FROM {quoted(COMMITS)} WHERE {column} = ? ORDER BY entry_number"
         if not (entries := self.has(COMMITS) and self.database.select(sql, value)):
             return None
-        return {name: Staged([staging], StructType.fromJson(json.loads(schema))) for name, staging, schema in entries if name}
+        return {
+            name: Staged([staging], StructType.fromJson(json.loads(schema)))
+            for name, staging, schema in entries
+            if name
+        }
 
 
 def _encoded(field: StructField) -> Column:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.money import total
+from waybill.functions.nulls import filled
 from waybill.operators.changelog import latest, with_op
 from waybill.operators.joins import join_summary
 from waybill.plans.distribution.updates import valid_status_updates
 from waybill.plans.measures import payments_with_vehicle_type
-from waybill.schema import INSERT, PAYMENTS, SHIPMENT_CHANGES, SHIPMENTS, VEHICLES
+from waybill.schema import INSERT, PAYMENTS, SHIPMENTS, SHIPMENT_CHANGES, VEHICLES
 from waybill.sources.inputs import read_stream
 from waybill.sources.stores import Stores
 from waybill.streaming.sinks import Batch, KeyedTable, drain, keep_current
@@ -43,8 +44,8 @@ def stream_daily_revenue(
     """
     stores = stores or Stores.trial(spark, data_dir)
     keys, shipments, vehicles = ["payment_day", "vehicle_type"], stores.read(SHIPMENTS), stores.read(VEHICLES)
-    payments = read_stream(spark, data_dir, PAYMENTS, files_per_batch)
-    payments = payments.select("shipment_id", "amount", F.to_date("payment_date").alias("payment_day")).dropna()
+    payments = read_stream(spark, data_dir, PAYMENTS, files_per_batch).where(filled("amount", "payment_date"))
+    payments = payments.select("shipment_id", "amount", F.to_date("payment_date").alias("payment_day"))
 
     def revenue(rows: DataFrame) -> DataFrame:
         by_day = payments_with_vehicle_type(rows, shipments, vehicles).groupBy(*keys)
@@ -77,17 +78,17 @@ def stream_payment_match(
     """
     support = (stores or Stores.trial(spark, data_dir)).support
     log = read_stream(spark, data_dir, SHIPMENT_CHANGES, files_per_batch)
-    bookings = with_op(log, INSERT).withColumn("day", F.to_date("changed_at")).select(*_BOOKING).dropna()
+    bookings = with_op(log, INSERT).withColumn("day", F.to_date("changed_at")).select(*_BOOKING)
     payments = read_stream(spark, data_dir, PAYMENTS, files_per_batch)
-    payments = payments.withColumn("day", F.to_date("payment_date")).select(*_PAYMENT).dropna()
-    arrivals = bookings.unionByName(payments, allowMissingColumns=True)
+    payments = payments.withColumn("day", F.to_date("payment_date")).select(*_PAYMENT)
+    arrivals = bookings.unionByName(payments, allowMissingColumns=True).where(filled("shipment_id", "day"))
     states = KeyedTable(support, BOOKING_STATES, ["change_id"]).create(arrivals.schema)
 
     def match(batch: Batch) -> None:
         earlier = support.read(PAYMENTS_SEEN)
-        arrived = batch.transaction.append(PAYMENTS_SEEN, _lowest_payments(batch.rows.dropna(subset="payment_id")))
+        arrived = batch.transaction.append(PAYMENTS_SEEN, _lowest_payments(batch.rows.where(filled("payment_id"))))
         reopened = join_summary(states.read(), arrived.select("shipment_id").distinct(), "shipment_id", "left_semi")
-        affected = batch.rows.dropna(subset="change_id").unionByName(reopened).select(*_BOOKING).distinct()
+        affected = batch.rows.where(filled("change_id")).unionByName(reopened).select(*_BOOKING).distinct()
         states.upsert(batch, _matched(affected, earlier.union(arrived)))
 
     support.create({PAYMENTS_SEEN: payments.schema})

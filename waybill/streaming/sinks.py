@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.functions.money import or_zero
+from waybill.functions.nulls import or_zero
 from waybill.operators.mutations import upsert
-from waybill.session import materialize
+from waybill.session import FOLD_EVERY, integer_setting, materialize
 from waybill.sources.store import Store, Transaction
 
-# A keyed table is rewritten whole once in this many batches.
-FOLD_EVERY = 16
-
 
 class Batch(NamedTuple):
     """A micro-batch, with the transaction in which all its writes are committed."""
@@ -84,7 +81,7 @@ class KeyedTable:
             batch.transaction.replace(self.name, rows)
             return
         rows = rows if rows is batch.rows else materialize(rows)
-        if batch.number % FOLD_EVERY:
+        if batch.number % integer_setting(self.store.spark, FOLD_EVERY):
             batch.transaction.replace(self._recent, upsert(self.store.read(self._recent), rows, self.keys))
         else:
             batch.transaction.replace(self.name, upsert(self.read(), rows, self.keys))
