@@ -23,15 +23,17 @@ def test_a_report_takes_its_options_and_writes_its_result(spark, sample_dir, tmp
 
 def test_jobs_build_on_each_other_through_their_stores(spark, awkward_dir, tmp_path):
     def run(job, *options):
-        stores = ["--operations", str(tmp_path / "a"), "--support", str(tmp_path / "b"), "--run-id", "day-1"]
+        stores = ["--operations", str(tmp_path / "a"), "--support", str(tmp_path / "b")]
         main([job, "--input", awkward_dir, *stores, "--output", str(tmp_path / f"{job}.parquet"), *options])
         return read_rows(tmp_path, job)
 
-    run("two_store_placement")
-    assert len(run("append_limit_rule", "--rule-key", "A", "--threshold", "-1000.50")) == 6
-    vehicles = run("maintenance_ingest")
+    batch = ("--run-id", "day-1")
+    run("two_store_placement", *batch)
+    assert len(run("append_limit_rule", *batch, "--rule-key", "A", "--threshold", "-1000.50")) == 6
+    vehicles = run("maintenance_ingest", *batch)
     assert sum(row["accepted"] for row in vehicles) == 0 < sum(row["refused"] for row in vehicles)
-    assert "over_limit" in {row["reason"] for row in run("stored_table", "--name", "maintenance_quarantine")}
+    assert "over_limit" in {row["reason"] for row in run("stored_table", *batch, "--name", "maintenance_quarantine")}
+    assert {str(row["threshold"]) for row in run("spending_alerts")} == {"-1000.50"}
 
 
 def test_sql_statements_see_the_standing_views(spark, awkward_dir, capsys):

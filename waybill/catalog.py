@@ -12,14 +12,16 @@ from waybill import plans, streaming
 
 Job = Callable[..., DataFrame]
 
+_JOB_PARAMETERS = (["spark", "source"], ["spark", "data_dir"])
+
 
 def jobs() -> dict[str, Job]:
-    """Every public function of `(spark, data_dir, ...)` under `plans` and `streaming`, by name."""
+    """Every public function of a session and an input under `plans` and `streaming`, by name."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                takes_input = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+                takes_input = list(inspect.signature(function).parameters)[:2] in _JOB_PARAMETERS
                 if takes_input and function.__module__ == entry.name and not name.startswith("_"):
                     found[name] = function
     return found

@@ -10,19 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.catalog import Job, jobs
 from waybill.session import build_session
-from waybill.sources.stores import Stores
+from waybill.sources.inputs import Source
+from waybill.sources.stores import OPERATIONS, SUPPORT, Stores
 from waybill.views import register_views
 
-_STORE_OPTIONS = {
-    "operations": "folder or JDBC URL of the operations store",
-    "support": "folder or JDBC URL of the support store",
-    "run_id": "names this batch; repeat it to resume a stopped run",
-}
 
-
-def sql(spark: SparkSession, data_dir: str, statement: str = "SHOW VIEWS") -> DataFrame:
+def sql(spark: SparkSession, source: Source, statement: str = "SHOW VIEWS") -> DataFrame:
     """Run a Spark SQL statement over the input tables and the standing views."""
-    register_views(spark, data_dir)
+    register_views(spark, source)
     return spark.sql(statement)
 
 
@@ -31,7 +26,7 @@ def _flag(name: str) -> str:
 
 
 def _add_command(commands, name: str, job: Job) -> None:
-    """Offer a job, with an option for each parameter after `spark` and `data_dir`."""
+    """Offer a job, with an option for each parameter after the session and the input."""
     text = inspect.getdoc(job)
     command = commands.add_parser(
         name,
@@ -42,11 +37,12 @@ def _add_command(commands, name: str, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("--input", required=True, help="folder with one <table>.parquet per table")
     command.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    for store in (OPERATIONS, SUPPORT):
+        command.add_argument(_flag(store), help=f"folder or JDBC URL of the {store} store")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         if kind is Stores:
-            for option, meaning in _STORE_OPTIONS.items():
-                command.add_argument(_flag(option), help=meaning)
+            command.add_argument("--run-id", help="names this batch; repeat it to resume a stopped run")
         else:
             convert, default = datetime.fromisoformat if kind is datetime else kind, parameter.default
             command.add_argument(_flag(parameter.name), type=convert, default=default, help=f"default: {default}")
@@ -60,15 +56,19 @@ def main(argv: Sequence[str] | None = None) -> None:
         _add_command(commands, name, job)
 
     options = vars(parser.parse_args(argv))
-    job, data_dir, output = options.pop("job"), options.pop("input"), options.pop("output")
-    locations = [options.pop(option, None) for option in _STORE_OPTIONS]
-    if any(locations) and not all(locations):
-        parser.error(f"{', '.join(map(_flag, _STORE_OPTIONS))} go together; leave all out for a trial run")
+    job, source, output = options.pop("job"), options.pop("input"), options.pop("output")
+    store_options = {name: options.pop(name) for name in (OPERATIONS, SUPPORT, "run_id") if name in options}
+    if any(store_options.values()) and not all(store_options.values()):
+        parser.error(f"{', '.join(map(_flag, store_options))} go together; leave all out to use the input alone")
 
     spark = build_session()
-    if all(locations):
-        options["stores"] = Stores.at(spark, *locations)
-    result = job(spark, data_dir, **options)
+    if any(store_options.values()):
+        stores = Stores.at(spark, **store_options)
+        if "run_id" in store_options:
+            options["stores"] = stores
+        else:
+            source = stores.over(source)
+    result = job(spark, source, **options)
     if output:
         result.write.parquet(output)
     else:

@@ -66,12 +66,12 @@ def first_simple_paths(links: DataFrame, count: int) -> DataFrame:
     A path sorts before everything that extends it, so only the current first rows need extending
     and the rest of the graph is never expanded.
     """
-    steps = _single_steps(links).withColumn("passed", F.array("source"))
+    steps = materialize(_single_steps(links)).withColumn("passed", F.array("source"))
 
     def first(paths: DataFrame) -> DataFrame:
         return paths.orderBy("source", "depth", "target").limit(count)
 
-    best, depth = materialize(first(steps)), 1
+    best, depth = first(steps), 1
     while not (newest := best.where(F.col("depth") == depth)).isEmpty():
         best = materialize(first(best.unionByName(_extended(newest, steps))))
         depth += 1

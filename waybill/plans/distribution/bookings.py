@@ -119,3 +119,25 @@ def incomplete_booking_rollback(spark: SparkSession, data_dir: str, stores: Stor
     if left := doubtful().count():
         raise ReconciliationError(f"{left} bookings are still in doubt after the rollback")
     return stores.read(SHIPMENTS)
+
+
+def incomplete_booking_completion(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
+    """Finish the bookings in doubt, by storing the payment that the log still holds for each.
+
+    This is the alternative to rolling them back. A shipment's first booking with a valid payment is
+    used, and one without any stays in doubt. Returns the payments that were added.
+    """
+    stores = stores or Stores.trial(spark, data_dir)
+
+    def store_payments(transaction: Transaction) -> None:
+        log, payments = read_table(spark, data_dir, SHIPMENT_CHANGES), stores.read(PAYMENTS)
+        rules = row_rules(field for field in PAYMENTS.fields if field.name in _BOOKED)
+        usable = with_op(log, INSERT).select("*", "payment.*").where(reason(rules).isNull())
+        first = F.min(F.struct("change_id", "amount", "method", day_start("changed_at").alias("payment_date")))
+        doubtful = in_doubt(log, stores.read(SHIPMENTS), payments)
+        owed = usable.groupBy("shipment_id").agg(first.alias("first")).join(doubtful, "shipment_id", "left_semi")
+        owed = materialize(owed.select("shipment_id", "first.*"))
+        numbered = assign_ids(owed, PAYMENTS.id, "change_id", after=highest_id(payments, PAYMENTS.id))
+        transaction.append(PAYMENTS.name, conform(numbered, PAYMENTS.fields))
+
+    return stores.support.commit("complete-bookings", store_payments).written(PAYMENTS.name)

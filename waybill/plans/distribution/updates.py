@@ -11,7 +11,7 @@ from waybill.operators.changelog import latest, with_op
 from waybill.operators.constraints import DELETED, judge_deletes
 from waybill.operators.mutations import delete_keys, update_from
 from waybill.schema import DELETE, OPEN, PLANNED_TRIP_DAYS, SHIPMENTS, SHIPMENT_CHANGES, SHIPMENT_STATUSES, UPDATE
-from waybill.sources.inputs import read_table, read_unjournaled
+from waybill.sources.inputs import Source, read_table, read_unjournaled
 from waybill.sources.store import Store, Transaction
 from waybill.sources.stores import OPERATIONS, SUPPORT, Stores
 
@@ -57,10 +57,10 @@ def shipment_restrict_delete(spark: SparkSession, data_dir: str, stores: Stores
     return judged.select("shipment_id", "outcome", F.col("blocking").alias("blocking_payments"))
 
 
-def find_update_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_update_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The shipments that both nodes update, with each node's last update and whether the two disagree."""
     nodes = (OPERATIONS, SUPPORT)
-    updates = with_op(read_table(spark, data_dir, SHIPMENT_CHANGES), UPDATE)
+    updates = with_op(read_table(spark, source, SHIPMENT_CHANGES), UPDATE)
     last = updates.groupBy("shipment_id").agg(
         *(F.max(F.when(F.col("node") == node, F.struct("change_id", "status"))).alias(node) for node in nodes)
     )

@@ -6,40 +6,40 @@ from pyspark.sql import functions as F
 from waybill.functions.text import read_number, read_time
 from waybill.operators.paths import first_simple_paths, links_of, reachable, reachable_from
 from waybill.schema import ID, INTEGER, TRIPLE, VEHICLES
-from waybill.sources.inputs import read_table, read_tables
+from waybill.sources.inputs import Source, read_table, read_tables
 
 IS_A, AXLE_COUNT, REGISTERED_ON = "isA", "axleCount", "registeredOn"
 
 _INFERENCE_NAMES = {"source": "subject", "target": "inferred_object"}
 
 
-def _links(spark: SparkSession, data_dir: str, predicate: str) -> DataFrame:
-    return links_of(read_table(spark, data_dir, TRIPLE).where(F.col("p") == predicate), "s", "o")
+def _links(spark: SparkSession, source: Source, predicate: str) -> DataFrame:
+    return links_of(read_table(spark, source, TRIPLE).where(F.col("p") == predicate), "s", "o")
 
 
-def isa_inference(spark: SparkSession, data_dir: str, predicate: str = IS_A, top: int = 10) -> DataFrame:
+def isa_inference(spark: SparkSession, source: Source, predicate: str = IS_A, top: int = 10) -> DataFrame:
     """The first relations that chains of facts imply, by subject, depth and object. One row per chain."""
-    return first_simple_paths(_links(spark, data_dir, predicate), top).withColumnsRenamed(_INFERENCE_NAMES)
+    return first_simple_paths(_links(spark, source, predicate), top).withColumnsRenamed(_INFERENCE_NAMES)
 
 
-def isa_closure(spark: SparkSession, data_dir: str, predicate: str = IS_A) -> DataFrame:
+def isa_closure(spark: SparkSession, source: Source, predicate: str = IS_A) -> DataFrame:
     """Every class that each term belongs to, with the fewest facts needed to show it as `depth`."""
-    return reachable(_links(spark, data_dir, predicate)).withColumnsRenamed(_INFERENCE_NAMES)
+    return reachable(_links(spark, source, predicate)).withColumnsRenamed(_INFERENCE_NAMES)
 
 
-def vehicle_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_class_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Every vehicle with each class that its model belongs to, or with a null label if there is none."""
-    vehicles = read_table(spark, data_dir, VEHICLES).select("vehicle_id", F.col("model").alias("source"))
-    classes = reachable_from(_links(spark, data_dir, IS_A), vehicles)
+    vehicles = read_table(spark, source, VEHICLES).select("vehicle_id", F.col("model").alias("source"))
+    classes = reachable_from(_links(spark, source, IS_A), vehicles)
     return vehicles.join(classes, "source", "left").select("vehicle_id", F.col("target").alias("label"), "depth")
 
 
-def typed_vehicle_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_vehicle_facts(spark: SparkSession, source: Source) -> DataFrame:
     """The axle counts and registration dates, typed and matched to their vehicles.
 
     Ids and values are entered as text. What cannot be read gives null, and the fact is still listed.
     """
-    triples, vehicles = read_tables(spark, data_dir, TRIPLE, VEHICLES)
+    triples, vehicles = read_tables(spark, source, TRIPLE, VEHICLES)
     predicate, value = F.col("p"), F.col("o")
     return (
         triples.where(predicate.isin(AXLE_COUNT, REGISTERED_ON))

@@ -9,38 +9,38 @@ from waybill.operators.joins import join_summary
 from waybill.operators.paths import links_of, reachable_from, reversed_links, simple_paths
 from waybill.plans.measures import with_balance
 from waybill.schema import HIER, MAINTENANCE, PAYMENTS, SHIPMENTS, VEHICLES
-from waybill.sources.inputs import read_table, read_tables
+from waybill.sources.inputs import Source, read_table, read_tables
 
 
-def _downward_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links_of(read_table(spark, data_dir, HIER), "parent_id", "child_id")
+def _downward_links(spark: SparkSession, source: Source) -> DataFrame:
+    return links_of(read_table(spark, source, HIER), "parent_id", "child_id")
 
 
-def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_closure(spark: SparkSession, source: Source) -> DataFrame:
     """Every path from an ancestor (`root_id`) down to a descendant (`child_id`), with its depth.
 
     Two paths between the same nodes give two rows. No path visits a node twice.
     """
-    paths = simple_paths(_downward_links(spark, data_dir))
+    paths = simple_paths(_downward_links(spark, source))
     named = paths.select(F.col("target").alias("child_id"), F.col("source").alias("root_id"), "depth")
     return named.orderBy("root_id", "depth", "child_id")
 
 
-def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_cycles(spark: SparkSession, source: Source) -> DataFrame:
     """The nodes that are their own ancestors, grouped by loop, so that the hierarchy can be repaired."""
-    members = cycle_groups(_downward_links(spark, data_dir))
+    members = cycle_groups(_downward_links(spark, source))
     groups = members.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return join_summary(members, groups, "label").select(F.col("node").alias("node_id"), "group_id", "group_size")
 
 
-def hierarchy_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_balance_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The cost, income and balance of the vehicles under each node.
 
     A vehicle counts once per node however many paths lead to it, and in full under each parent.
     """
-    vehicles, *activity = read_tables(spark, data_dir, VEHICLES, SHIPMENTS, PAYMENTS, MAINTENANCE)
+    vehicles, *activity = read_tables(spark, source, VEHICLES, SHIPMENTS, PAYMENTS, MAINTENANCE)
     starts = vehicles.select(F.col("vehicle_id").alias("source"))
-    above = reachable_from(reversed_links(_downward_links(spark, data_dir)), starts)
+    above = reachable_from(reversed_links(_downward_links(spark, source)), starts)
     figures = ("total_maintenance_cost", "total_income", "net_balance")
     return (
         with_balance(vehicles, *activity)

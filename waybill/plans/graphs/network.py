@@ -10,17 +10,17 @@ from waybill.operators.paths import shortest_distances
 from waybill.plans.measures import delivered
 from waybill.schema import DRIVERS, ROUTES, SHIPMENTS, VEHICLES
 from waybill.session import materialize
-from waybill.sources.inputs import read_table, read_tables
+from waybill.sources.inputs import Source, read_table, read_tables
 
 
-def route_network_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_network_distances(spark: SparkSession, source: Source) -> DataFrame:
     """The shortest distance from the hub to every location that chained one-way routes reach.
 
     The hub is the location that starts the most routes. `legs` is the fewest routes that cover the
     shortest distance.
     """
     links = (
-        read_table(spark, data_dir, ROUTES)
+        read_table(spark, source, ROUTES)
         .where(filled("start_location", "end_location") & (F.col("distance_km") > 0))
         .select("start_location", "end_location", "distance_km")
         .toDF("source", "target", "length")
@@ -29,13 +29,13 @@ def route_network_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortest_distances(links, hub).toDF("location", "distance_km", "legs")
 
 
-def crew_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+def crew_pools(spark: SparkSession, source: Source) -> DataFrame:
     """Vehicles and drivers grouped into pools that share no deliveries, to be planned separately.
 
     A pool is named after its lowest vehicle id. Each of the drivers is tied to the lowest vehicle
     that they drove, which leaves a graph of vehicles alone to be searched.
     """
-    shipments, vehicles, drivers = read_tables(spark, data_dir, SHIPMENTS, VEHICLES, DRIVERS)
+    shipments, vehicles, drivers = read_tables(spark, source, SHIPMENTS, VEHICLES, DRIVERS)
     crews = materialize(
         delivered(shipments)
         .select("vehicle_id", "driver_id")

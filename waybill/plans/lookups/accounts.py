@@ -10,19 +10,19 @@ from waybill.functions.dates import CLOSING_TIME, clock, month_start
 from waybill.functions.money import as_total, raised, total
 from waybill.plans.measures import payments_with_vehicle_type, with_payments
 from waybill.schema import MAINTENANCE, PAYMENTS, SHIPMENTS, TOTAL, VEHICLES
-from waybill.sources.inputs import read_table, read_tables
+from waybill.sources.inputs import Source, read_table, read_tables
 from waybill.sources.stores import Stores
 
 
-def bills_with_plates(spark: SparkSession, data_dir: str) -> DataFrame:
+def bills_with_plates(spark: SparkSession, source: Source) -> DataFrame:
     """The bills of known vehicles, each with its vehicle's plate."""
-    maintenance, vehicles = read_tables(spark, data_dir, MAINTENANCE, VEHICLES)
+    maintenance, vehicles = read_tables(spark, source, MAINTENANCE, VEHICLES)
     return maintenance.join(vehicles, "vehicle_id").select("maintenance_id", "plate_no", "maintenance_date", "cost")
 
 
-def payments_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_by_vehicle(spark: SparkSession, source: Source) -> DataFrame:
     """Each payment with the vehicle that earned it, found through its shipment."""
-    traced = payments_with_vehicle_type(*read_tables(spark, data_dir, PAYMENTS, SHIPMENTS, VEHICLES))
+    traced = payments_with_vehicle_type(*read_tables(spark, source, PAYMENTS, SHIPMENTS, VEHICLES))
     return traced.select("payment_id", "shipment_id", "vehicle_id", "vehicle_type", "amount")
 
 
@@ -33,74 +33,74 @@ def payments_with_shipment_status(spark: SparkSession, data_dir: str, stores: St
     return joined.select("payment_id", "shipment_id", "amount", "status")
 
 
-def amounts_received(spark: SparkSession, data_dir: str) -> DataFrame:
+def amounts_received(spark: SparkSession, source: Source) -> DataFrame:
     """What has been received for each shipment, 0 if nothing has."""
-    paid = with_payments(*read_tables(spark, data_dir, SHIPMENTS, PAYMENTS))
+    paid = with_payments(*read_tables(spark, source, SHIPMENTS, PAYMENTS))
     return paid.select("shipment_id", as_total("paid").alias("received"))
 
 
-def vehicle_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_spending(spark: SparkSession, source: Source) -> DataFrame:
     """What each vehicle has cost, left null if it has no priced bill so that this differs from 0."""
-    vehicles, maintenance = read_tables(spark, data_dir, VEHICLES, MAINTENANCE)
+    vehicles, maintenance = read_tables(spark, source, VEHICLES, MAINTENANCE)
     own_bills = maintenance.alias("bill").where(F.col("bill.vehicle_id") == F.col("vehicle.vehicle_id").outer())
     return vehicles.alias("vehicle").select("vehicle_id", own_bills.select(F.sum("cost")).scalar().alias("spent"))
 
 
-def monthly_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_spending(spark: SparkSession, source: Source) -> DataFrame:
     """The whole fleet's maintenance cost per month."""
-    by_month = read_table(spark, data_dir, MAINTENANCE).groupBy(month_start("maintenance_date").alias("month_start"))
+    by_month = read_table(spark, source, MAINTENANCE).groupBy(month_start("maintenance_date").alias("month_start"))
     return by_month.agg(total("cost").alias("spent"))
 
 
-def bills_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def bills_per_day(spark: SparkSession, source: Source) -> DataFrame:
     """The number of bills on each calendar day."""
-    by_day = read_table(spark, data_dir, MAINTENANCE).groupBy(F.to_date("maintenance_date").alias("service_day"))
+    by_day = read_table(spark, source, MAINTENANCE).groupBy(F.to_date("maintenance_date").alias("service_day"))
     return by_day.agg(F.count("*").alias("bills"))
 
 
-def distinct_bill_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_bill_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Each vehicle's charges summed in full and with equal amounts once. A gap hints at double entry."""
     charge = F.when(F.col("cost") > 0, F.col("cost"))
-    by_vehicle = read_table(spark, data_dir, MAINTENANCE).groupBy("vehicle_id")
+    by_vehicle = read_table(spark, source, MAINTENANCE).groupBy("vehicle_id")
     return by_vehicle.agg(total(charge).alias("charged"), as_total(F.sum_distinct(charge)).alias("charged_once"))
 
 
-def bill_ages(spark: SparkSession, data_dir: str, as_of: datetime = CLOSING_TIME) -> DataFrame:
+def bill_ages(spark: SparkSession, source: Source, as_of: datetime = CLOSING_TIME) -> DataFrame:
     """The age of each bill in days, stamped with the time of asking."""
     now = clock(as_of)
     age = F.datediff(F.to_date(now), F.to_date("maintenance_date"))
-    return read_table(spark, data_dir, MAINTENANCE).select("maintenance_id", age.alias("age_days"), now.alias("as_of"))
+    return read_table(spark, source, MAINTENANCE).select("maintenance_id", age.alias("age_days"), now.alias("as_of"))
 
 
-def cost_rise_quote(spark: SparkSession, data_dir: str, rate: Decimal = Decimal("0.1")) -> DataFrame:
+def cost_rise_quote(spark: SparkSession, source: Source, rate: Decimal = Decimal("0.1")) -> DataFrame:
     """What each bill would come to after a rise of `rate`, and the difference, to the cent."""
     cost = F.col("cost")
     new_cost = raised(cost, rate)
-    return read_table(spark, data_dir, MAINTENANCE).select(
+    return read_table(spark, source, MAINTENANCE).select(
         "maintenance_id", cost, new_cost.cast(TOTAL).alias("raised_cost"), (new_cost - cost).cast(TOTAL).alias("extra")
     )
 
 
-def payments_per_method(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_per_method(spark: SparkSession, source: Source) -> DataFrame:
     """The number of payments per method, and how many of them state an amount."""
-    by_method = read_table(spark, data_dir, PAYMENTS).groupBy("method")
+    by_method = read_table(spark, source, PAYMENTS).groupBy("method")
     return by_method.agg(F.count("*").alias("payment_count"), F.count("amount").alias("with_amount"))
 
 
-def monthly_cash_takings(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_cash_takings(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's takings, and the part of them that was paid in cash."""
     in_cash = F.when(F.col("method") == "Cash", F.col("amount"))
-    by_month = read_table(spark, data_dir, PAYMENTS).groupBy(month_start("payment_date").alias("month_start"))
+    by_month = read_table(spark, source, PAYMENTS).groupBy(month_start("payment_date").alias("month_start"))
     return by_month.agg(total("amount").alias("takings"), total(in_cash).alias("cash"))
 
 
-def largest_payments(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def largest_payments(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """The largest payments. Equal amounts go to the lower id."""
-    return read_table(spark, data_dir, PAYMENTS).orderBy(F.desc_nulls_last("amount"), "payment_id").limit(top)
+    return read_table(spark, source, PAYMENTS).orderBy(F.desc_nulls_last("amount"), "payment_id").limit(top)
 
 
-def cash_book(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_book(spark: SparkSession, source: Source) -> DataFrame:
     """All payments as money in and all bills as money out, in one list that keeps equal entries."""
-    payments, maintenance = read_tables(spark, data_dir, PAYMENTS, MAINTENANCE)
+    payments, maintenance = read_tables(spark, source, PAYMENTS, MAINTENANCE)
     money_in = payments.select(F.lit("payment").alias("kind"), F.col("payment_date").alias("entered_at"), "amount")
     return money_in.union(maintenance.select(F.lit("bill"), "maintenance_date", -F.col("cost")))

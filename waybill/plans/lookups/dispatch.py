@@ -8,65 +8,65 @@ from waybill.functions.nulls import filled
 from waybill.operators.checksums import CHECKSUM_MODULUS
 from waybill.plans.measures import delivered
 from waybill.schema import OPEN, PAYMENTS, PLANNED_TRIP_DAYS, ROUTES, SHIPMENTS, VEHICLES
-from waybill.sources.inputs import read_table, read_tables
+from waybill.sources.inputs import Source, read_table, read_tables
 
 
-def open_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_shipments(spark: SparkSession, source: Source) -> DataFrame:
     """The shipments that are pending or in transit."""
-    return read_table(spark, data_dir, SHIPMENTS).where(F.col("status").isin(*OPEN))
+    return read_table(spark, source, SHIPMENTS).where(F.col("status").isin(*OPEN))
 
 
-def unfinished_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def unfinished_shipments(spark: SparkSession, source: Source) -> DataFrame:
     """The shipments that have a start but no end, whatever their status says."""
-    return read_table(spark, data_dir, SHIPMENTS).where(F.col("start_date").isNotNull() & F.col("end_date").isNull())
+    return read_table(spark, source, SHIPMENTS).where(F.col("start_date").isNotNull() & F.col("end_date").isNull())
 
 
-def departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def departure_board(spark: SparkSession, source: Source) -> DataFrame:
     """All shipments in order of departure, those without a date last."""
-    return read_table(spark, data_dir, SHIPMENTS).orderBy(F.asc_nulls_last("start_date"), "shipment_id")
+    return read_table(spark, source, SHIPMENTS).orderBy(F.asc_nulls_last("start_date"), "shipment_id")
 
 
-def planned_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def planned_arrivals(spark: SparkSession, source: Source) -> DataFrame:
     """When each shipment was planned to arrive."""
     due_at = plus_days(F.col("start_date"), PLANNED_TRIP_DAYS)
-    return read_table(spark, data_dir, SHIPMENTS).select("shipment_id", "start_date", due_at.alias("due_at"))
+    return read_table(spark, source, SHIPMENTS).select("shipment_id", "start_date", due_at.alias("due_at"))
 
 
-def late_delivery_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_delivery_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Each delivery with a `late_flag` of 1 if it took longer than planned, and 0 if not or if unknown."""
     is_late = F.col("end_date") > plus_days(F.col("start_date"), PLANNED_TRIP_DAYS)
-    deliveries = delivered(read_table(spark, data_dir, SHIPMENTS))
+    deliveries = delivered(read_table(spark, source, SHIPMENTS))
     return deliveries.select("shipment_id", F.when(is_late, 1).otherwise(0).alias("late_flag"))
 
 
-def route_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_labels(spark: SparkSession, source: Source) -> DataFrame:
     """A line for each complete route, to print on consignment notes."""
     parts = ["start_location", "end_location", "distance_km"]
-    routes = read_table(spark, data_dir, ROUTES).where(filled(*parts))
+    routes = read_table(spark, source, ROUTES).where(filled(*parts))
     return routes.select("route_id", F.format_string("%s to %s (%s km)", *parts).alias("label"))
 
 
-def average_route_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_route_lengths(spark: SparkSession, source: Source) -> DataFrame:
     """The mean distance of each type of route, as a decimal with six places."""
-    routes = read_table(spark, data_dir, ROUTES)
+    routes = read_table(spark, source, ROUTES)
     return routes.groupBy(F.col("type").alias("route_type")).agg(F.avg("distance_km").alias("avg_distance_km"))
 
 
-def working_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def working_days(spark: SparkSession, source: Source) -> DataFrame:
     """For each `driver_id`, the number of different days with a departure."""
     days = F.count_distinct(F.to_date("start_date"))
-    return read_table(spark, data_dir, SHIPMENTS).groupBy("driver_id").agg(days.alias("working_days"))
+    return read_table(spark, source, SHIPMENTS).groupBy("driver_id").agg(days.alias("working_days"))
 
 
-def shipment_key_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_key_spread(spark: SparkSession, source: Source) -> DataFrame:
     """The number of shipments per remainder of their id, to narrow down a checksum that does not match."""
     remainder = (F.col("shipment_id") % CHECKSUM_MODULUS).alias("remainder")
-    return read_table(spark, data_dir, SHIPMENTS).groupBy(remainder).agg(F.count("*").alias("row_count"))
+    return read_table(spark, source, SHIPMENTS).groupBy(remainder).agg(F.count("*").alias("row_count"))
 
 
-def vehicle_work_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_work_sheet(spark: SparkSession, source: Source) -> DataFrame:
     """Every vehicle with its shipments and their payments. Idle vehicles and unpaid shipments stay in."""
-    vehicles, shipments, payments = read_tables(spark, data_dir, VEHICLES, SHIPMENTS, PAYMENTS)
+    vehicles, shipments, payments = read_tables(spark, source, VEHICLES, SHIPMENTS, PAYMENTS)
     work = shipments.join(vehicles.select("vehicle_id", "plate_no"), "vehicle_id")
     # Spark cannot split a hot key on the optional side of an outer join, so the unmatched rows are added apart.
     idle = vehicles.join(shipments.select("vehicle_id").distinct(), "vehicle_id", "left_anti")

@@ -9,25 +9,25 @@ from waybill.operators.changelog import with_op
 from waybill.operators.joins import union_all
 from waybill.plans.graphs.facts import REGISTERED_ON
 from waybill.schema import CORE_TABLES, ID, INSERT, MAINTENANCE, MAINTENANCE_CHANGES, TIME, TRIPLE, VEHICLES
-from waybill.sources.inputs import read_table, read_tables
+from waybill.sources.inputs import Source, read_table, read_tables
 
 
-def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows in each core table."""
     return union_all(
-        read_table(spark, data_dir, table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        read_table(spark, source, table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
         for table in CORE_TABLES
     )
 
 
-def vehicle_preview(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def vehicle_preview(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
     """The first few vehicles by id, as a quick look after a load."""
-    return read_table(spark, data_dir, VEHICLES).orderBy("vehicle_id").limit(top)
+    return read_table(spark, source, VEHICLES).orderBy("vehicle_id").limit(top)
 
 
-def inspection_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspection_sheet(spark: SparkSession, source: Source) -> DataFrame:
     """A sheet for the yard's inspection: every vehicle marked as due, with the time left blank."""
-    return read_table(spark, data_dir, VEHICLES).select(
+    return read_table(spark, source, VEHICLES).select(
         "vehicle_id",
         F.col("plate_no").alias("plate"),
         F.col("type").alias("vehicle_type"),
@@ -36,45 +36,45 @@ def inspection_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vehicles_for_load(spark: SparkSession, data_dir: str, load_kg: int = 10_000) -> DataFrame:
+def vehicles_for_load(spark: SparkSession, source: Source, load_kg: int = 10_000) -> DataFrame:
     """The active vehicles that can carry a load."""
-    return read_table(spark, data_dir, VEHICLES).where((F.col("status") == "Active") & (F.col("capacity") >= load_kg))
+    return read_table(spark, source, VEHICLES).where((F.col("status") == "Active") & (F.col("capacity") >= load_kg))
 
 
-def fleet_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_composition(spark: SparkSession, source: Source) -> DataFrame:
     """The number of vehicles and their combined capacity, by type and status."""
     return (
-        read_table(spark, data_dir, VEHICLES)
+        read_table(spark, source, VEHICLES)
         .groupBy("type", "status")
         .agg(F.count("*").alias("vehicle_count"), F.sum("capacity").alias("total_capacity"))
     )
 
 
-def never_serviced_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def never_serviced_vehicles(spark: SparkSession, source: Source) -> DataFrame:
     """The vehicles that have no workshop bill."""
-    vehicles, maintenance = read_tables(spark, data_dir, VEHICLES, MAINTENANCE)
+    vehicles, maintenance = read_tables(spark, source, VEHICLES, MAINTENANCE)
     return vehicles.join(maintenance.select("vehicle_id").distinct(), "vehicle_id", "left_anti")
 
 
-def vehicles_with_new_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicles_with_new_bills(spark: SparkSession, source: Source) -> DataFrame:
     """The vehicles that the maintenance log's inserts would touch."""
-    vehicles, log = read_tables(spark, data_dir, VEHICLES, MAINTENANCE_CHANGES)
+    vehicles, log = read_tables(spark, source, VEHICLES, MAINTENANCE_CHANGES)
     return vehicles.join(with_op(log, INSERT).select("vehicle_id").distinct(), "vehicle_id", "left_semi")
 
 
-def vehicle_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Every fact whose subject, read as a number, is the id of a vehicle."""
-    triples, vehicles = read_tables(spark, data_dir, TRIPLE, VEHICLES)
+    triples, vehicles = read_tables(spark, source, TRIPLE, VEHICLES)
     numbered = triples.withColumn("vehicle_id", read_number(F.col("s"), ID)).where(F.col("vehicle_id").isNotNull())
     matched = numbered.join(vehicles, "vehicle_id")
     return matched.select("vehicle_id", "plate_no", F.col("p").alias("predicate"), F.col("o").alias("reading"))
 
 
-def registration_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def registration_times(spark: SparkSession, source: Source) -> DataFrame:
     """The readable registration facts as typed values, with the id spelt as the audit table spells it."""
     vehicle = read_number(F.col("s"), ID)
     return (
-        read_table(spark, data_dir, TRIPLE)
+        read_table(spark, source, TRIPLE)
         .where(F.col("p") == REGISTERED_ON)
         .select(
             vehicle.alias("vehicle_id"),

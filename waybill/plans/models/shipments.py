@@ -9,12 +9,12 @@ from waybill.functions.dates import MICROS_PER_HOUR, clock
 from waybill.plans.measures import delivered, transit_micros
 from waybill.plans.models.training import TRAINING_CUTOFF, Features, predict_chance, predict_positive
 from waybill.schema import CANCELLED, DELIVERED, DRIVERS, ROUTES, SHIPMENTS, VEHICLES
-from waybill.sources.inputs import read_tables
+from waybill.sources.inputs import Source, read_tables
 
 
-def _described_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def _described_shipments(spark: SparkSession, source: Source) -> DataFrame:
     """Shipments with what is known of their route, vehicle and crew, null where those are unknown."""
-    shipments, routes, vehicles, drivers = read_tables(spark, data_dir, SHIPMENTS, ROUTES, VEHICLES, DRIVERS)
+    shipments, routes, vehicles, drivers = read_tables(spark, source, SHIPMENTS, ROUTES, VEHICLES, DRIVERS)
     return (
         shipments.join(routes.select("route_id", "distance_km", F.col("type").alias("route_type")), "route_id", "left")
         .join(vehicles.select("vehicle_id", F.col("type").alias("vehicle_type")), "vehicle_id", "left")
@@ -37,14 +37,14 @@ def _split(shipments: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame
     return shipments.where(is_earlier), shipments.where(~is_earlier)
 
 
-def transit_time_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def transit_time_model(spark: SparkSession, source: Source, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Learn how long deliveries take, and predict the hours of those that start from `cutoff` on.
 
     A prediction rests on the route's length and type, the vehicle's type, the crew's experience,
     and the hour of departure.
     """
     deliveries = (
-        delivered(_described_shipments(spark, data_dir))
+        delivered(_described_shipments(spark, source))
         .where((F.col("distance_km") > 0) & (F.col("end_date") > F.col("start_date")))
         .withColumn("actual_hours", transit_micros() / MICROS_PER_HOUR)
     )
@@ -57,13 +57,13 @@ def transit_time_model(spark: SparkSession, data_dir: str, cutoff: datetime = TR
     return scored.select("shipment_id", "actual_hours", (F.col("prediction") * km).alias("predicted_hours"))
 
 
-def cancellation_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def cancellation_risk_model(spark: SparkSession, source: Source, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Learn which shipments get cancelled, and score the risk of those that start from `cutoff` on.
 
     A score rests on the types of route and vehicle, the crew's experience and the weekday.
     """
     ended = (
-        _described_shipments(spark, data_dir)
+        _described_shipments(spark, source)
         .where(F.col("status").isin(DELIVERED, *CANCELLED))
         .withColumn("cancelled", F.col("status") != DELIVERED)
     )

@@ -13,21 +13,23 @@ from waybill.operators.joins import join_summary
 from waybill.plans.models.training import TRAINING_CUTOFF, Features, predict_positive
 from waybill.schema import MAINTENANCE, VEHICLES
 from waybill.session import materialize
-from waybill.sources.inputs import read_tables
+from waybill.sources.inputs import Source, read_tables
 
 # A bill's weight in the forecast halves with every so many months of age.
 _HALF_LIFE_MONTHS = 9
 # A vehicle's own average bill is blended with this many average bills of its type.
 _PRIOR_BILLS = 10
+# A greater change between two periods is taken for a gap in the records and not for a season.
+_LARGEST_SWING = 1.5
 
 
-def repair_cost_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def repair_cost_model(spark: SparkSession, source: Source, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Learn what a described repair costs, and give each bill from `cutoff` on its expected cost.
 
     The features are the vehicle's type and every word of the description. Numbers are not words,
     which keeps job numbers and readings out.
     """
-    maintenance, vehicles = read_tables(spark, data_dir, MAINTENANCE, VEHICLES)
+    maintenance, vehicles = read_tables(spark, source, MAINTENANCE, VEHICLES)
     bills = maintenance.where(F.col("cost") > 0).join(vehicles, "vehicle_id", "left")
     features = Features({"vehicle": F.col("type")}, text=F.col("description"))
     is_earlier = F.col("maintenance_date") < clock(cutoff)
@@ -36,7 +38,7 @@ def repair_cost_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRA
 
 
 def maintenance_spend_forecast(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, months: int = 3
+    spark: SparkSession, source: Source, cutoff: datetime = TRAINING_CUTOFF, months: int = 3
 ) -> DataFrame:
     """Forecast each vehicle's spending over the `months` from `cutoff`, beside what it really spent.
 
@@ -44,7 +46,7 @@ def maintenance_spend_forecast(
     season a year ago. That sum is shared out by how often each vehicle has been in the workshop,
     recent visits counting more, and by what a visit costs for it and for its type.
     """
-    vehicles, maintenance = read_tables(spark, data_dir, VEHICLES, MAINTENANCE)
+    vehicles, maintenance = read_tables(spark, source, VEHICLES, MAINTENANCE)
     date, cost = F.col("maintenance_date"), F.col("cost")
 
     def spent(first_month: int) -> Column:
@@ -74,7 +76,8 @@ def maintenance_spend_forecast(
     usual_bill = (F.col("billed") + _PRIOR_BILLS * F.col("typical_bill")) / (F.col("visits") + _PRIOR_BILLS)
     shares = join_summary(fleet, typical, "peers").withColumn("share", or_zero(F.col("visits") * usual_bill))
 
-    season = F.coalesce(F.try_divide(F.sum("year_ago").cast("double"), F.sum("before_year_ago")), F.lit(1.0))
+    swing = F.try_divide(F.sum("year_ago").cast("double"), F.sum("before_year_ago"))
+    season = F.when(swing.between(1 / _LARGEST_SWING, _LARGEST_SWING), swing).otherwise(1.0)
     per_share = shares.agg(F.try_divide(F.sum("last") * season, F.sum("share"))).scalar()
     forecast = or_zero(F.col("share") * per_share)
     return shares.select("vehicle_id", as_total("actual").alias("actual_cost"), forecast.alias("forecast_cost"))

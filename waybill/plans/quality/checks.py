@@ -19,7 +19,7 @@ from waybill.schema import (
     TRIPLE,
     Table,
 )
-from waybill.sources.inputs import read_table
+from waybill.sources.inputs import Source, read_table
 
 Details = Callable[[Rule], Iterable[Column]]
 
@@ -42,9 +42,9 @@ def _findings(rows: DataFrame, table: Table, rules: list[Rule], details: Details
     return listed.where("broken").drop("broken")
 
 
-def _audit_core_tables(spark: SparkSession, data_dir: str, kind: str, details: Details) -> DataFrame:
+def _audit_core_tables(spark: SparkSession, source: Source, kind: str, details: Details) -> DataFrame:
     return union_all(
-        _findings(read_table(spark, data_dir, table), table, rules, details)
+        _findings(read_table(spark, source, table), table, rules, details)
         for table in CORE_TABLES
         if (rules := row_rules(table.fields, [kind]))
     )
@@ -54,27 +54,27 @@ def _place(table: Table, column: str) -> list[Column]:
     return [F.lit(table.name).alias("table_name"), F.lit(column).alias("column_name"), F.col(table.id).alias("row_id")]
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Every missing required value in the six core tables."""
-    return _audit_core_tables(spark, data_dir, NOT_NULL, lambda rule: [])
+    return _audit_core_tables(spark, source, NOT_NULL, lambda rule: [])
 
 
-def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_domain(spark: SparkSession, source: Source) -> DataFrame:
     """The statuses, route types and payment methods that are not exactly as in their allowed lists."""
-    return _audit_core_tables(spark, data_dir, DOMAIN, lambda rule: [F.col(rule.column).alias("bad_value")])
+    return _audit_core_tables(spark, source, DOMAIN, lambda rule: [F.col(rule.column).alias("bad_value")])
 
 
-def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_range(spark: SparkSession, source: Source) -> DataFrame:
     """The capacities, distances, years of experience, costs and amounts that are too low."""
-    return _audit_core_tables(spark, data_dir, RANGE, lambda rule: [F.col(rule.column).cast(TOTAL).alias("bad_value")])
+    return _audit_core_tables(spark, source, RANGE, lambda rule: [F.col(rule.column).cast(TOTAL).alias("bad_value")])
 
 
-def check_type_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_type_limits(spark: SparkSession, source: Source) -> DataFrame:
     """Text that is too long for its column, and money in the change logs that is too large to store."""
-    too_long = _audit_core_tables(spark, data_dir, LENGTH, lambda rule: [F.lit("too_long").alias("rule")])
+    too_long = _audit_core_tables(spark, source, LENGTH, lambda rule: [F.lit("too_long").alias("rule")])
 
-    bills = read_table(spark, data_dir, MAINTENANCE_CHANGES)
-    payments = read_table(spark, data_dir, SHIPMENT_CHANGES).select("change_id", "payment.amount")
+    bills = read_table(spark, source, MAINTENANCE_CHANGES)
+    payments = read_table(spark, source, SHIPMENT_CHANGES).select("change_id", "payment.amount")
     payment_rules = [rule._replace(column=f"payment.{rule.column}") for rule in row_rules(PAYMENTS.fields, [OVERFLOW])]
     too_large = union_all(
         _findings(rows, log, rules, lambda rule: [F.lit(rule.kind).alias("rule")])
@@ -86,7 +86,7 @@ def check_type_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return too_long.unionByName(too_large.distinct())
 
 
-def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     """The null and repeated keys, single or composite, of the tables whose keys no sequence hands out."""
     tables = (HIER, TRIPLE, *CHANGE_LOGS)
     width = max(table.key_size for table in tables)
@@ -95,7 +95,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
         has_null = F.array_contains(F.array(*(F.col(name).isNull() for name in table.key)), True)
         parts = [F.col(name) for name in table.key] + [F.lit(None)] * (width - table.key_size)
         return (
-            read_table(spark, data_dir, table)
+            read_table(spark, source, table)
             .groupBy(*table.key)
             .agg(F.count("*").alias("row_count"))
             .where(has_null | (F.col("row_count") > 1))
@@ -110,11 +110,11 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(bad_keys, tables))
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """Every row that shares its plate, its licence or the shipment that it pays for with another."""
 
     def sharers(table: Table, column: str) -> DataFrame:
-        rows = read_table(spark, data_dir, table)
+        rows = read_table(spark, source, table)
         shared = rows.groupBy(column).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
         return join_summary(rows, shared, column, "inner").select(
             *_place(table, column), F.col(column).cast("string").alias("shared_value"), "holders"
@@ -123,15 +123,15 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(sharers(table, field.name) for table in CORE_TABLES for field in table.fields if field.unique)
 
 
-def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """The shipments, bills and payments that name a row which does not exist.
 
     Each foreign key is checked by a join of its own, which carries just two columns.
     """
     return union_all(
-        read_table(spark, data_dir, table)
+        read_table(spark, source, table)
         .where(F.col(field.name).isNotNull())
-        .join(read_table(spark, data_dir, field.parent), field.name, "left_anti")
+        .join(read_table(spark, source, field.parent), field.name, "left_anti")
         .select(*_place(table, field.name), F.col(field.name).alias("missing_id"))
         for table in CORE_TABLES
         for field in table.foreign_keys

@@ -7,10 +7,10 @@ from waybill.functions.nulls import filled
 from waybill.functions.text import plain_wording
 from waybill.operators.joins import join_summary
 from waybill.schema import MAINTENANCE
-from waybill.sources.inputs import read_table
+from waybill.sources.inputs import Source, read_table
 
 
-def duplicate_maintenance_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_maintenance_bills(spark: SparkSession, source: Source) -> DataFrame:
     """The copies of workshop bills, each with its original: the lowest id of the same bill.
 
     Bills are the same if they agree in vehicle, day and cost, and in their whole description apart
@@ -18,7 +18,7 @@ def duplicate_maintenance_bills(spark: SparkSession, data_dir: str) -> DataFrame
     """
     same_bill = ["vehicle_id", "day", "cost", "wording"]
     bills = (
-        read_table(spark, data_dir, MAINTENANCE)
+        read_table(spark, source, MAINTENANCE)
         .where(filled("vehicle_id", "maintenance_date", "cost"))
         .withColumns({"day": F.to_date("maintenance_date"), "wording": plain_wording(F.col("description"))})
     )

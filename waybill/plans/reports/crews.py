@@ -10,7 +10,7 @@ from waybill.operators.ordered import OrderedGroups, sum_before
 from waybill.plans.measures import delivered, income_per, with_distance
 from waybill.schema import CANCELLED, DELIVERED, DRIVERS, PAYMENTS, ROUTES, SHIPMENTS
 from waybill.session import materialize
-from waybill.sources.inputs import read_tables
+from waybill.sources.inputs import Source, read_tables
 
 COMPLETED = "total_completed_shipments"
 
@@ -22,14 +22,14 @@ def leading_drivers(drivers: DataFrame, shipments: DataFrame, top: int = 1) -> D
     return named.orderBy(F.desc(COMPLETED), "driver_id").limit(top)
 
 
-def top_driver(spark: SparkSession, data_dir: str, top: int = 1) -> DataFrame:
+def top_driver(spark: SparkSession, source: Source, top: int = 1) -> DataFrame:
     """Who has completed the most shipments."""
-    return leading_drivers(*read_tables(spark, data_dir, DRIVERS, SHIPMENTS), top)
+    return leading_drivers(*read_tables(spark, source, DRIVERS, SHIPMENTS), top)
 
 
-def top_drivers_per_route(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def top_drivers_per_route(spark: SparkSession, source: Source, top: int = 3) -> DataFrame:
     """Who has completed the most shipments on each route, in places from 1 to `top`."""
-    shipments, drivers, routes = read_tables(spark, data_dir, SHIPMENTS, DRIVERS, ROUTES)
+    shipments, drivers, routes = read_tables(spark, source, SHIPMENTS, DRIVERS, ROUTES)
     standing = Window.partitionBy("route_id").orderBy(F.desc(COMPLETED), "driver_id")
     # Spark applies the limit on the place before the shuffle too, so a trunk route fills no task.
     return (
@@ -43,12 +43,12 @@ def top_drivers_per_route(spark: SparkSession, data_dir: str, top: int = 3) -> D
     )
 
 
-def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """All drivers ranked by completed shipments, with their cancellations, distance and revenue.
 
     Ties share a rank. The ranks come from a count of drivers per score, so no task sorts them all.
     """
-    drivers, shipments, routes, payments = read_tables(spark, data_dir, DRIVERS, SHIPMENTS, ROUTES, PAYMENTS)
+    drivers, shipments, routes, payments = read_tables(spark, source, DRIVERS, SHIPMENTS, ROUTES, PAYMENTS)
     is_delivered = F.col("status") == DELIVERED
     counts = {
         "total_shipments": F.count("*"),

@@ -9,7 +9,7 @@ from waybill.operators.joins import join_summary
 from waybill.plans.measures import delivered, transit_micros, trips
 from waybill.schema import DEPARTED, MAINTENANCE, MONEY, ROUTES, SHIPMENTS, VEHICLES
 from waybill.session import shuffle_partitions
-from waybill.sources.inputs import read_table, read_tables
+from waybill.sources.inputs import Source, read_table, read_tables
 
 # 2**14 registers give a standard error of 0.8% on a distinct count.
 _DISTINCT_PRECISION = 14
@@ -23,9 +23,9 @@ _TRANSIT_PERCENTILES = (50, 90, 99)
 _RESOURCES = ("vehicle", "driver", "route")
 
 
-def approx_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_fleet(spark: SparkSession, source: Source) -> DataFrame:
     """Roughly how many different vehicles and drivers were at work each month, per route type."""
-    shipments, routes = read_tables(spark, data_dir, SHIPMENTS, ROUTES)
+    shipments, routes = read_tables(spark, source, SHIPMENTS, ROUTES)
     return (
         shipments.where(F.col("status").isin(*DEPARTED) & F.col("start_date").isNotNull())
         .join(routes, "route_id")
@@ -38,13 +38,13 @@ def approx_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_transit_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_transit_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Roughly the median, 90th and 99th percentile of each route's transit time, in whole seconds."""
     seconds = F.call_function("div", transit_micros(), F.lit(MICROS_PER_SECOND))
     fractions = [percent / 100 for percent in _TRANSIT_PERCENTILES]
     percentiles = F.percentile_approx("seconds", fractions, _TRANSIT_ACCURACY)
     return (
-        trips(delivered(read_table(spark, data_dir, SHIPMENTS)))
+        trips(delivered(read_table(spark, source, SHIPMENTS)))
         .where(filled("route_id"))
         .withColumn("seconds", seconds)
         .groupBy("route_id")
@@ -55,7 +55,7 @@ def approx_transit_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_busiest_resources(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
+def approx_busiest_resources(spark: SparkSession, source: Source, share: float = 0.005) -> DataFrame:
     """The vehicles, drivers and routes that carry at least `share` of all shipments.
 
     None that does is missed, and one that comes close may be listed too. The shipments are read
@@ -66,7 +66,7 @@ def approx_busiest_resources(spark: SparkSession, data_dir: str, share: float =
     if listed_share < 2 / _TRACKED_IDS:
         raise ValueError(f"The sketch cannot tell shares below {4 / _TRACKED_IDS:.2%} apart")
     tracked = F.lit(_TRACKED_IDS)
-    named = read_table(spark, data_dir, SHIPMENTS).select(*(F.col(f"{name}_id").alias(name) for name in _RESOURCES))
+    named = read_table(spark, source, SHIPMENTS).select(*(F.col(f"{name}_id").alias(name) for name in _RESOURCES))
     sketches = (
         named.unpivot([], list(_RESOURCES), "resource", "id")
         .withColumn("part", F.spark_partition_id() % shuffle_partitions(spark))
@@ -82,9 +82,9 @@ def approx_busiest_resources(spark: SparkSession, data_dir: str, share: float =
     )
 
 
-def approx_costly_bills(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+def approx_costly_bills(spark: SparkSession, source: Source, share: float = 0.01) -> DataFrame:
     """Roughly the dearest `share` of each vehicle type's bills, for review, with the cutoff used."""
-    maintenance, vehicles = read_tables(spark, data_dir, MAINTENANCE, VEHICLES)
+    maintenance, vehicles = read_tables(spark, source, MAINTENANCE, VEHICLES)
     # Wrapped in a struct, a null type joins to its cutoff like any other.
     bills = (
         maintenance.where(F.col("cost") >= 0)

@@ -10,7 +10,7 @@ from waybill.functions.money import as_total, total
 from waybill.functions.nulls import filled, or_zero
 from waybill.plans.measures import delivered, income_per, payments_with_vehicle_type, with_balance, with_payments
 from waybill.schema import MAINTENANCE, PAYMENTS, SHIPMENTS, VEHICLES, WIDE_TOTAL
-from waybill.sources.inputs import read_tables
+from waybill.sources.inputs import Source, read_tables
 
 FINANCIAL_VIEW = "vehicle_financial_summary"
 
@@ -25,9 +25,9 @@ def revenue_per_type(vehicles: DataFrame, shipments: DataFrame, payments: DataFr
     )
 
 
-def revenue_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_vehicle_type(spark: SparkSession, source: Source) -> DataFrame:
     """Total revenue for each type of vehicle, from the last type in the alphabet to the first."""
-    revenue = revenue_per_type(*read_tables(spark, data_dir, VEHICLES, SHIPMENTS, PAYMENTS))
+    revenue = revenue_per_type(*read_tables(spark, source, VEHICLES, SHIPMENTS, PAYMENTS))
     return revenue.orderBy(F.desc_nulls_first("vehicle_type"))
 
 
@@ -64,25 +64,25 @@ def established_summary(
     )
 
 
-def vehicle_financial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_financial_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The established view of cost, income and balance, with its multiple counting kept.
 
     It is published to SQL as `vehicle_financial_summary`. For true figures use `vehicle_balance`.
     """
-    summary = established_summary(*read_tables(spark, data_dir, VEHICLES, SHIPMENTS, PAYMENTS, MAINTENANCE))
+    summary = established_summary(*read_tables(spark, source, VEHICLES, SHIPMENTS, PAYMENTS, MAINTENANCE))
     summary.createOrReplaceTempView(FINANCIAL_VIEW)
     return spark.table(FINANCIAL_VIEW)
 
 
-def vehicle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_balance(spark: SparkSession, source: Source) -> DataFrame:
     """True cost, income and balance of every vehicle, with each bill and payment counted once."""
-    vehicles, *activity = read_tables(spark, data_dir, VEHICLES, SHIPMENTS, PAYMENTS, MAINTENANCE)
+    vehicles, *activity = read_tables(spark, source, VEHICLES, SHIPMENTS, PAYMENTS, MAINTENANCE)
     return with_balance(vehicles.select("vehicle_id", "model", "type"), *activity)
 
 
-def monthly_vehicle_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_vehicle_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Each vehicle's income, cost and running balance, for every month in which it has an entry."""
-    vehicles, shipments, payments, bills = read_tables(spark, data_dir, VEHICLES, SHIPMENTS, PAYMENTS, MAINTENANCE)
+    vehicles, shipments, payments, bills = read_tables(spark, source, VEHICLES, SHIPMENTS, PAYMENTS, MAINTENANCE)
     receipts = payments.join(shipments, "shipment_id").select("vehicle_id", F.col("payment_date").alias("at"), "amount")
     charges = bills.select("vehicle_id", F.col("maintenance_date").alias("at"), "cost")
     months = (
@@ -98,12 +98,12 @@ def monthly_vehicle_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.withColumn("running_balance", as_total(balance))
 
 
-def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue by month, vehicle type and payment method, with subtotals and a grand total.
 
     `detail` is the number of dimensions grouped by, which tells a subtotal from a real null.
     """
-    payments, shipments, vehicles = read_tables(spark, data_dir, PAYMENTS, SHIPMENTS, VEHICLES)
+    payments, shipments, vehicles = read_tables(spark, source, PAYMENTS, SHIPMENTS, VEHICLES)
     dimensions = ["month_start", "vehicle_type", "method"]
     # A rollup copies its input once per level, so it is given the finest groups and not the payments.
     finest = (
@@ -123,9 +123,9 @@ def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unpaid_delivery_aging(spark: SparkSession, data_dir: str, as_of: datetime = CLOSING_TIME) -> DataFrame:
+def unpaid_delivery_aging(spark: SparkSession, source: Source, as_of: datetime = CLOSING_TIME) -> DataFrame:
     """The delivered shipments that nobody has paid for, with the age of the debt."""
-    shipments, payments = read_tables(spark, data_dir, SHIPMENTS, PAYMENTS)
+    shipments, payments = read_tables(spark, source, SHIPMENTS, PAYMENTS)
     days = F.datediff(F.to_date(clock(as_of)), F.to_date("end_date"))
     band = (
         F.when(days.isNull(), "undated")

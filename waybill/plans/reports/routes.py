@@ -9,12 +9,12 @@ from waybill.functions.nulls import filled, or_zero
 from waybill.operators.ordered import OrderedGroups, sum_before, sum_of_group
 from waybill.plans.measures import delivered, income_per, transit_micros, trips
 from waybill.schema import PAYMENTS, ROUTES, SHIPMENTS
-from waybill.sources.inputs import read_table, read_tables
+from waybill.sources.inputs import Source, read_table, read_tables
 
 
-def shipments_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipments_per_route(spark: SparkSession, source: Source) -> DataFrame:
     """The number of shipments on each route that has any, whether or not the route is known."""
-    return read_table(spark, data_dir, SHIPMENTS).groupBy("route_id").agg(F.count("*").alias("total_shipments"))
+    return read_table(spark, source, SHIPMENTS).groupBy("route_id").agg(F.count("*").alias("total_shipments"))
 
 
 def _median_hours(deliveries: DataFrame) -> DataFrame:
@@ -28,9 +28,9 @@ def _median_hours(deliveries: DataFrame) -> DataFrame:
     return middle.groupBy("route_id").agg((F.avg("micros") / MICROS_PER_HOUR).alias("median_hours"))
 
 
-def route_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_yield(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per kilometre driven and median transit time of every route, over its deliveries."""
-    routes, shipments, payments = read_tables(spark, data_dir, ROUTES, SHIPMENTS, PAYMENTS)
+    routes, shipments, payments = read_tables(spark, source, ROUTES, SHIPMENTS, PAYMENTS)
     deliveries = delivered(shipments)
     traffic = deliveries.groupBy("route_id").agg(F.count("*").alias("deliveries"))
     km_driven = F.col("deliveries") * F.col("distance_km")

@@ -7,13 +7,13 @@ from waybill.functions.money import as_total, to_cents, total
 from waybill.functions.nulls import filled, or_zero
 from waybill.plans.measures import delivered, downtime_per_vehicle, spending_per_vehicle, with_distance
 from waybill.schema import MAINTENANCE, ROUTES, SHIPMENTS, VEHICLES
-from waybill.sources.inputs import read_table, read_tables
+from waybill.sources.inputs import Source, read_table, read_tables
 from waybill.sources.stores import Stores
 
 
-def vehicle_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_downtime(spark: SparkSession, source: Source) -> DataFrame:
     """The downtime of each serviced vehicle, counted as the number of days with maintenance."""
-    return downtime_per_vehicle(read_table(spark, data_dir, MAINTENANCE))
+    return downtime_per_vehicle(read_table(spark, source, MAINTENANCE))
 
 
 def maintenance_count_by_plate(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
@@ -36,12 +36,12 @@ def most_maintained_vehicle(spark: SparkSession, data_dir: str, stores: Stores |
     return maintenance_count_by_plate(spark, data_dir, stores).limit(1)
 
 
-def top_avg_maintenance_cost(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_avg_maintenance_cost(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """The vehicles with the highest average bill. Equal averages go to the lower id."""
     # One division of two exact integers, so that equal averages give the very same double.
     average = F.sum(to_cents(F.col("cost"))) / (F.count("*") * 100)
     return (
-        read_table(spark, data_dir, MAINTENANCE)
+        read_table(spark, source, MAINTENANCE)
         .where(F.col("vehicle_id").isNotNull() & F.col("cost").isNotNull())
         .groupBy("vehicle_id")
         .agg(average.alias("avg_cost"))
@@ -50,9 +50,9 @@ def top_avg_maintenance_cost(spark: SparkSession, data_dir: str, top: int = 10)
     )
 
 
-def model_cost_per_km(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_cost_per_km(spark: SparkSession, source: Source) -> DataFrame:
     """Vehicle models compared by maintenance cost per delivered kilometre and by downtime."""
-    vehicles, maintenance, shipments, routes = read_tables(spark, data_dir, VEHICLES, MAINTENANCE, SHIPMENTS, ROUTES)
+    vehicles, maintenance, shipments, routes = read_tables(spark, source, VEHICLES, MAINTENANCE, SHIPMENTS, ROUTES)
     serviced = maintenance.groupBy("vehicle_id").agg(
         total("cost").alias("cost"), F.count_distinct(F.to_date("maintenance_date")).alias("days")
     )
@@ -72,14 +72,14 @@ def model_cost_per_km(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def distance_between_services(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_between_services(spark: SparkSession, source: Source) -> DataFrame:
     """The days, deliveries and kilometres between each vehicle's consecutive workshop visits.
 
     A delivery that ends on the day of a visit counts towards the next one. Visits and deliveries
     are reduced to one diary row per vehicle and day, so the calendar bounds the windows and no
     range join is needed.
     """
-    maintenance, shipments, routes = read_tables(spark, data_dir, MAINTENANCE, SHIPMENTS, ROUTES)
+    maintenance, shipments, routes = read_tables(spark, source, MAINTENANCE, SHIPMENTS, ROUTES)
     visits = maintenance.select("vehicle_id", F.to_date("maintenance_date").alias("day"), F.lit(True).alias("visit"))
     deliveries = with_distance(delivered(shipments), routes).select(
         "vehicle_id", F.to_date("end_date").alias("day"), F.lit(False).alias("visit"), "distance_km"

@@ -9,7 +9,7 @@ from waybill.operators.joins import join_summary
 from waybill.operators.ordered import OrderedGroups, max_before, sum_before
 from waybill.plans.measures import trips
 from waybill.schema import MAINTENANCE, SHIPMENTS, VEHICLES
-from waybill.sources.inputs import read_table, read_tables
+from waybill.sources.inputs import Source, read_table, read_tables
 
 # A vehicle's workshop days are kept as bits, in one number per block of this many days.
 _DAYS_PER_BLOCK = 60
@@ -19,13 +19,13 @@ def _timed_trips(shipments: DataFrame) -> DataFrame:
     return trips(shipments).withColumns({"start": to_micros(F.col("start_date")), "end": to_micros(F.col("end_date"))})
 
 
-def vehicle_busy_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_busy_time(spark: SparkSession, source: Source) -> DataFrame:
     """The time that each vehicle spent on the road, overlaps counted once, and its longest idle spell.
 
     In order of their starts, a trip opens a new busy period if it starts after all earlier trips
     have ended, and adds only the time that reaches beyond them.
     """
-    vehicles, shipments = read_tables(spark, data_dir, VEHICLES, SHIPMENTS)
+    vehicles, shipments = read_tables(spark, source, VEHICLES, SHIPMENTS)
     spans = _timed_trips(shipments).where(filled("vehicle_id"))
     swept = OrderedGroups.of(spans, ["vehicle_id"], ["start", "shipment_id"]).running(
         spans, {"busy_until": max_before("end")}
@@ -46,14 +46,14 @@ def vehicle_busy_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def double_booked_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_booked_shipments(spark: SparkSession, source: Source) -> DataFrame:
     """The trips whose vehicle or driver was on other trips at the same time, and on how many.
 
     A trip overlaps those that start before it ends, less those that have ended when it starts, less
     itself. Both counts are running sums over the resource's starts and ends in time order.
     """
     events = (
-        _timed_trips(read_table(spark, data_dir, SHIPMENTS))
+        _timed_trips(read_table(spark, source, SHIPMENTS))
         .withColumn("is_vehicle", F.explode(F.lit([1, 0])))
         .withColumn("is_start", F.explode(F.lit([1, 0])))
         .select(
@@ -91,13 +91,13 @@ def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
 
-def shipments_during_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipments_during_maintenance(spark: SparkSession, source: Source) -> DataFrame:
     """The trips made on days when their vehicle was in the workshop and should have been unavailable.
 
     A trip meets one row of workshop days for each block of the calendar that it touches, nearly
     always a single one, however many bills its vehicle has.
     """
-    shipments, maintenance = read_tables(spark, data_dir, SHIPMENTS, MAINTENANCE)
+    shipments, maintenance = read_tables(spark, source, SHIPMENTS, MAINTENANCE)
     serviced, first, last = map(_day_number, ("maintenance_date", "start_date", "end_date"))
     workshop = maintenance.groupBy("vehicle_id", _block(serviced).alias("block")).agg(
         F.bit_or(_bit(F.pmod(serviced, _DAYS_PER_BLOCK))).alias("in_workshop")

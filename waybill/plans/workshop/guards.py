@@ -21,16 +21,16 @@ from waybill.plans.workshop.changes import JOURNAL
 from waybill.plans.workshop.limits import active_threshold, spending_rules, threshold_cents
 from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, MAINTENANCE_CHANGES, MONEY, OPS, VEHICLES, VEHICLE_TOTAL
 from waybill.session import materialize
-from waybill.sources.inputs import read_tables, read_unjournaled
+from waybill.sources.inputs import Source, read_tables, read_unjournaled
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 
 _TABLES = (MAINTENANCE_CHANGES, MAINTENANCE, VEHICLES, BUSINESS_LIMITS)
 
 
-def limit_guard_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def limit_guard_inserts(spark: SparkSession, source: Source) -> DataFrame:
     """Accept or refuse each valid new bill, refusing it if its vehicle is already over the limit."""
-    log, maintenance, vehicles, limits = read_tables(spark, data_dir, *_TABLES)
+    log, maintenance, vehicles, limits = read_tables(spark, source, *_TABLES)
     bills = well_formed_inserts(log)
     return guard_inserts(
         once_each(bills, "vehicle_id", "cost"),
@@ -40,12 +40,12 @@ def limit_guard_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def budget_cap_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_cap_guard(spark: SparkSession, source: Source) -> DataFrame:
     """The limit as a hard cap: refuse any valid new bill that would itself take its vehicle above it.
 
     A refused bill uses no budget, so a smaller one can still be accepted after it.
     """
-    log, maintenance, vehicles, limits = read_tables(spark, data_dir, *_TABLES)
+    log, maintenance, vehicles, limits = read_tables(spark, source, *_TABLES)
     bills = well_formed_inserts(log)
     room_for_bill = threshold_cents(active_threshold(limits)) - F.col("amount")
     outcomes = judge_changes(bills, maintenance, vehicles, edits=False, ceiling=room_for_bill)
@@ -65,13 +65,13 @@ def budget_cap_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def limit_guard_mixed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def limit_guard_mixed_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The outcome of each change under the limit: `applied`, `refused`, `invalid` or `no_match`.
 
     Inserts and updates of a vehicle that is over the limit are refused, even an update that lowers
     a cost. Deletes always pass, and can reopen the vehicle's budget.
     """
-    log, maintenance, vehicles, limits = read_tables(spark, data_dir, *_TABLES)
+    log, maintenance, vehicles, limits = read_tables(spark, source, *_TABLES)
     limit = threshold_cents(active_threshold(limits))
     return judge_changes(with_op(log, *OPS), maintenance, vehicles, ceiling=limit).drop("txn_id")
 

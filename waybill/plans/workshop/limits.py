@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.money import as_total, to_cents
-from waybill.functions.nulls import is_true
+from waybill.functions.nulls import filled, is_true
 from waybill.operators.constraints import reason, require_valid, row_rules
 from waybill.operators.mutations import conform
-from waybill.operators.ordered import OrderedGroups, sum_before
+from waybill.operators.ordered import OrderedGroups, sum_before, sum_of_group
 from waybill.plans.measures import with_totals
 from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, VEHICLES, VEHICLE_TOTAL, WIDE_TOTAL
 from waybill.session import materialize
-from waybill.sources.inputs import read_table, read_tables
+from waybill.sources.inputs import Source, read_table, read_tables
 from waybill.sources.stores import Stores
 
 ALERT_VIEW = "spending_alerts"
@@ -25,9 +25,7 @@ _OUT_OF_REACH = 9 * 10**16
 
 def spending_rules(stores: Stores, data_dir: str) -> DataFrame:
     """The support store's rules, or those of the input folder until the store has rules of its own."""
-    if stores.support.has(BUSINESS_LIMITS.name):
-        return stores.read(BUSINESS_LIMITS)
-    return read_table(stores.support.spark, data_dir, BUSINESS_LIMITS)
+    return read_table(stores.support.spark, stores.over(data_dir), BUSINESS_LIMITS)
 
 
 def _active(limits: DataFrame) -> DataFrame:
@@ -50,12 +48,12 @@ def exceeds(total: Column, threshold: Column) -> Column:
     return is_true(total > threshold)
 
 
-def spending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def spending_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Every vehicle's total maintenance cost, with an `alert_flag` of 1 if it is above the limit.
 
     SQL users get the view `spending_alerts`, and can ask `SELECT should_alert(<vehicle id>)`.
     """
-    vehicles, maintenance, limits = read_tables(spark, data_dir, VEHICLES, MAINTENANCE, BUSINESS_LIMITS)
+    vehicles, maintenance, limits = read_tables(spark, source, VEHICLES, MAINTENANCE, BUSINESS_LIMITS)
     alerts = (
         with_totals(vehicles, maintenance)
         .select("vehicle_id", F.col(VEHICLE_TOTAL.name).alias("total_cost"))
@@ -70,13 +68,36 @@ def spending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts
 
 
-def limit_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_limit_breaches(spark: SparkSession, source: Source) -> DataFrame:
+    """For each vehicle that has ever been over the limit, the stored bill that first took it there.
+
+    Bills count in their order of entry. `bills_after` were entered later still, and so are the
+    ones that the limit, had it been enforced, might have stopped.
+    """
+    vehicles, maintenance, limits = read_tables(spark, source, VEHICLES, MAINTENANCE, BUSINESS_LIMITS)
+    bills = maintenance.where(filled("vehicle_id"))
+    summed = OrderedGroups.of(bills, ["vehicle_id"], ["maintenance_id"]).running(
+        bills, {"spent": sum_before("cost"), "earlier": sum_before(F.lit(1)), "bills": sum_of_group(F.lit(1))}
+    )
+    total_after = F.col("spent") + F.col("cost")
+    bills_after = (F.col("bills") - F.col("earlier") - 1).alias("bills_after")
+    breach = F.struct("maintenance_id", "maintenance_date", as_total(total_after).alias("total_after"), bills_after)
+    return (
+        summed.where(exceeds(total_after, active_threshold(limits)))
+        .groupBy("vehicle_id")
+        .agg(F.min(breach).alias("breach"))
+        .join(vehicles, "vehicle_id", "left_semi")
+        .select("vehicle_id", "breach.*")
+    )
+
+
+def limit_rule_impact(spark: SparkSession, source: Source) -> DataFrame:
     """How many vehicles each spending rule would block if it were in force, and by how much.
 
     Rules and totals are laid on one scale, highest first, so each rule reads its answer from a
     running count and sum and is never paired with a vehicle.
     """
-    limits, vehicles, maintenance = read_tables(spark, data_dir, BUSINESS_LIMITS, VEHICLES, MAINTENANCE)
+    limits, vehicles, maintenance = read_tables(spark, source, BUSINESS_LIMITS, VEHICLES, MAINTENANCE)
     spent = F.col(VEHICLE_TOTAL.name)
     totals = with_totals(vehicles, maintenance).groupBy(spent).count()
     # A rule goes before a total of the same amount, which is not above it.

@@ -75,16 +75,28 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/waybill-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, location: str):
+    """A location as a Hadoop `Path`."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+
+
+def file_system(spark: SparkSession, path):
+    """The Hadoop `FileSystem` that holds a path."""
+    return path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back, in their session or in `spark`.
 
     The result survives the loss of any executor. Unlike an RDD checkpoint, a written table lets
     later steps prune columns, and shows the optimizer a true size in place of an estimate that
-    compounds with every join of a loop.
+    compounds with every join of a loop. The new folder is removed when the application ends.
     """
     spark = spark or rows.sparkSession
     location = scratch_location(spark, "rows")
     rows.write.parquet(location)
+    written = hadoop_path(spark, location)
+    file_system(spark, written).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -1,24 +1,29 @@
 """Reading an input folder, which holds one `<table>.parquet` file or directory per table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.schema import Table
 from waybill.sources.store import Store
 
+# Where a job that only reads finds its tables: an input folder, or a function that reads a table.
+Source = str | Callable[[Table], DataFrame]
+
 
 def table_path(data_dir: str, table: Table) -> str:
     """Where a table lies in an input folder."""
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema, so that no file is opened to infer one."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    """Read a table. One in a folder gets its declared schema, so that no file is opened to infer it."""
+    return source(table) if callable(source) else spark.read.schema(table.schema).parquet(table_path(source, table))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Read several tables of one folder, in the order given."""
-    return [read_table(spark, data_dir, table) for table in tables]
+def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:
+    """Read several tables, in the order given."""
+    return [read_table(spark, source, table) for table in tables]
 
 
 def read_unjournaled(store: Store, journal: str, data_dir: str, log: Table) -> DataFrame:
@@ -29,7 +34,8 @@ def read_unjournaled(store: Store, journal: str, data_dir: str, log: Table) -> D
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, oldest first, with its declared schema."""
-    reader = spark.readStream.schema(table.schema)
+    # By default a file that turns up with a date over a week old would be skipped.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a directory; a glob may also match a single file.

@@ -63,6 +63,10 @@ class Store(ABC):
     def stream_checkpoint(self, name: str) -> str:
         """The folder in which the named stream into this store keeps its progress between runs."""
 
+    def schema(self, name: str) -> StructType:
+        """The columns of a table."""
+        return self.read(name).schema
+
     def stage_apart(self, name: str, rows: DataFrame, reason: str) -> tuple[list[str], list[str]]:
         """Stage the rows whose `reason` is null and the others separately, computing them once."""
         rows, passed = materialize(rows), F.col(reason).isNull()
@@ -118,7 +122,7 @@ class Transaction:
 
     def clear(self, name: str) -> None:
         """Leave a table without rows."""
-        self._record(name, Staged([], self.store.read(name).schema, replaces=True))
+        self._record(name, Staged([], self.store.schema(name), replaces=True))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table. One that exists takes its own columns from them, by name."""
@@ -141,7 +145,7 @@ class Transaction:
     def _schema_for(self, name: str, rows: DataFrame) -> StructType:
         if not self.store.has(name):
             return rows.schema
-        stored = self.store.read(name)
-        if lacking := set(stored.dtypes) - set(rows.dtypes):
+        stored = self.store.schema(name)
+        if lacking := {(field.name, field.dataType.simpleString()) for field in stored} - set(rows.dtypes):
             raise ValueError(f"Rows for table {name} lack the columns {sorted(lacking)}")
-        return stored.schema
+        return stored

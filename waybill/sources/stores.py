@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.schema import BUSINESS_LIMITS, OPERATIONS_TABLES, SUPPORT_TABLES, Table
 from waybill.session import scratch_location
+from waybill.sources.inputs import Source, read_table
 from waybill.sources.jdbc_store import JdbcStore
 from waybill.sources.parquet_store import ParquetStore
 from waybill.sources.store import Store
@@ -24,7 +25,7 @@ class Stores:
     support: Store
 
     @classmethod
-    def at(cls, spark: SparkSession, operations: str, support: str, run_id: str) -> "Stores":
+    def at(cls, spark: SparkSession, operations: str, support: str, run_id: str = "first") -> "Stores":
         """Open the stores at two locations, each a folder or a JDBC URL, for the run named `run_id`."""
         return cls(_open(spark, str(operations), run_id), _open(spark, str(support), run_id))
 
@@ -54,6 +55,15 @@ class Stores:
         """The committed rows of a table, from the store that keeps it."""
         return self.home(table).read(table.name)
 
+    def over(self, data_dir: str) -> Source:
+        """A source for reports and audits: the stored tables, and all others from an input folder."""
+
+        def read(table: Table) -> DataFrame:
+            store = self.home(table)
+            return store.read(table.name) if store.has(table.name) else read_table(store.spark, data_dir, table)
+
+        return read
+
     def rewrite(self, table: Table, step: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace a table by `change` of its rows, once per run, and return the stored result."""
         self.home(table).commit(step, lambda transaction: transaction.replace(table.name, change(self.read(table))))

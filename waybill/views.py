@@ -5,13 +5,13 @@ from pyspark.sql import SparkSession
 from waybill.plans.reports.finance import vehicle_financial_summary
 from waybill.plans.workshop.limits import spending_alerts
 from waybill.schema import INPUT_TABLES
-from waybill.sources.inputs import read_table
+from waybill.sources.inputs import Source, read_table
 
 
-def register_views(spark: SparkSession, data_dir: str) -> None:
+def register_views(spark: SparkSession, source: Source) -> None:
     """Expose each input table by name, the views `vehicle_financial_summary` and `spending_alerts`,
     and the function `should_alert(vehicle_id)`."""
     for table in INPUT_TABLES:
-        read_table(spark, data_dir, table).createOrReplaceTempView(table.name)
-    vehicle_financial_summary(spark, data_dir)
-    spending_alerts(spark, data_dir)
+        read_table(spark, source, table).createOrReplaceTempView(table.name)
+    vehicle_financial_summary(spark, source)
+    spending_alerts(spark, source)
