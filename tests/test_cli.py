@@ -1,6 +1,7 @@
 """The command line, and the session set-up that it shares with library users."""
 
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -29,10 +30,12 @@ def test_jobs_build_on_each_other_through_their_stores(spark, awkward_dir, tmp_p
 
     batch = ("--run-id", "day-1")
     run("two_store_placement", *batch)
-    assert len(run("append_limit_rule", *batch, "--rule-key", "A", "--threshold", "-1000.50")) == 6
+    assert len(run("append_limit_rule", "--rule-key", "A", "--threshold", "-1000.50")) == 6
+    with pytest.raises(ValueError, match="needs a run id"):
+        run("maintenance_ingest")
     vehicles = run("maintenance_ingest", *batch)
     assert sum(row["accepted"] for row in vehicles) == 0 < sum(row["refused"] for row in vehicles)
-    assert "over_limit" in {row["reason"] for row in run("stored_table", *batch, "--name", "maintenance_quarantine")}
+    assert "over_limit" in {row["reason"] for row in run("stored_table", "--name", "maintenance_quarantine")}
     assert {str(row["threshold"]) for row in run("spending_alerts")} == {"-1000.50"}
 
 
@@ -49,11 +52,22 @@ def test_store_options_must_be_given_together(awkward_dir, capsys):
 
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get(CHECKPOINT_DIR) in file for file in files)
+    assert files and all(urlparse(shared_folder(spark)).path in file for file in files)
+
+
+def stand_in_session(master, settings):
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    assert shared_folder(stand_in_session(master, {CHECKPOINT_DIR: "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        shared_folder(session)
+        shared_folder(stand_in_session(master, {}))
+
+
+def test_a_single_machine_gets_one_temporary_folder():
+    session = stand_in_session("local[4]", {})
+    assert shared_folder(session) == shared_folder(session) == session.sparkContext.getCheckpointDir()

@@ -22,7 +22,7 @@ DERBY_TYPES = {"string": "VARCHAR(2000)", "decimal(38,2)": "DECIMAL(31,2)"}
 
 def new_database(spark) -> JdbcStore:
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    return JdbcStore(spark, url, connections=2, column_types=DERBY_TYPES)
+    return JdbcStore(spark, url, "first", connections=2, column_types=DERBY_TYPES)
 
 
 @pytest.fixture(scope="module")

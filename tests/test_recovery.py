@@ -77,7 +77,7 @@ def test_readers_see_nothing_of_a_step_until_all_of_it_is_written(spark, awkward
 
 
 def test_rows_of_the_wrong_type_are_not_appended(spark, tmp_path):
-    store = ParquetStore(spark, tmp_path)
+    store = ParquetStore(spark, tmp_path, "first")
     store.create({"numbers": spark.range(1).schema})
     with pytest.raises(ValueError, match="lack the columns"):
         store.commit("step", lambda transaction: transaction.append("numbers", spark.sql("SELECT 'one' AS id")))
@@ -114,3 +114,4 @@ def test_a_report_run_replaces_the_earlier_reports(spark, awkward_dir, empty_dir
     assert reports.read("top_driver").count() == 1
     fleet_report_run(spark, empty_dir, report_dir=str(tmp_path))
     assert all(reports.read(name).isEmpty() for name in reports.names())
+    assert [folder.split("/")[-2] for folder in reports.superseded_folders()] == reports.names()

@@ -42,7 +42,7 @@ def _add_command(commands, name: str, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         if kind is Stores:
-            command.add_argument("--run-id", help="names this batch; repeat it to resume a stopped run")
+            command.add_argument("--run-id", help="names the batch to be written; repeat it to resume a stopped run")
         else:
             convert, default = datetime.fromisoformat if kind is datetime else kind, parameter.default
             command.add_argument(_flag(parameter.name), type=convert, default=default, help=f"default: {default}")
@@ -57,14 +57,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     options = vars(parser.parse_args(argv))
     job, source, output = options.pop("job"), options.pop("input"), options.pop("output")
-    store_options = {name: options.pop(name) for name in (OPERATIONS, SUPPORT, "run_id") if name in options}
-    if any(store_options.values()) and not all(store_options.values()):
-        parser.error(f"{', '.join(map(_flag, store_options))} go together; leave all out to use the input alone")
+    operations, support, run_id = (options.pop(name, None) for name in (OPERATIONS, SUPPORT, "run_id"))
+    if (operations or support or run_id) and not (operations and support):
+        parser.error("--operations and --support go together, and --run-id needs them")
 
     spark = build_session()
-    if any(store_options.values()):
-        stores = Stores.at(spark, **store_options)
-        if "run_id" in store_options:
+    if operations:
+        stores = Stores.at(spark, operations, support, run_id)
+        if "stores" in inspect.signature(job).parameters:
             options["stores"] = stores
         else:
             source = stores.over(source)

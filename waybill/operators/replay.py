@@ -5,7 +5,7 @@ their costs and their vehicles, for example. Whether it succeeds depends on the
 A value must stay in range, a deleted item takes no more changes, an owner whose total is over its
 ceiling takes nothing but deletes, and a failed transaction leaves no trace.
 
-Two exact steps take turns until every change is settled.
+Two exact methods take turns until every change is settled.
 
 * Screening works on all changes at once. Running sums give the lowest and the highest value and
   total that a change can meet, whatever becomes of the unsettled changes before it. Most changes
@@ -14,12 +14,11 @@ Two exact steps take turns until every change is settled.
   can affect each other: those of one item, or of one owner if there is a ceiling. Transactions tie
   lanes together, so they are screened first and only the contested ones are stepped through.
 
-After each step the applied changes are folded into the starting figures of the rest, and drop out.
+After each pass the applied changes are folded into the starting figures of the rest, and drop out.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,11 +33,21 @@ from waybill.session import MIN_STEP_ROWS, integer_setting, materialize
 APPLIED, NO_MATCH, INVALID, REFUSED, ROLLED_BACK = "applied", "no_match", "invalid", "refused", "rolled_back"
 FAILURES = (INVALID, REFUSED)
 
+# Screening is repeated for as long as it leaves less than this share of the changes unsettled.
+_WORTH_SCREENING = 0.75
+# Where changes really do hang on each other, steps grow up to this many times, to save passes.
+_LARGEST_STEP_GROWTH = 16
+
 _ORDER = ["turn", "change_id"]
 _STEP_COLUMNS = "lane turn op valid amount least most item gone value owner total ceiling".split()
 _EXTREMES = ["corrected_low", "corrected_high", "deleted_low", "deleted_high"]
 
 
+def applied(judged: DataFrame) -> DataFrame:
+    """The judged changes that took effect."""
+    return judged.where(F.col("outcome") == APPLIED)
+
+
 @dataclass(frozen=True)
 class Replay:
     """Which kinds of state the changes depend on. The work for any other kind is left out.
@@ -67,14 +76,19 @@ class Replay:
         The first failure of a transaction is `invalid` or `refused`, and the rest of it `rolled_back`.
         """
         pending = materialize(self._with_turns(changes))
-        steps = cycle([self._screen, self._step] if self.transactional else [self._step, self._screen])
-        settled, count = [], pending.count()
+        step_rows = smallest_step = integer_setting(changes.sparkSession, MIN_STEP_ROWS)
+        settled, count, screening = [], pending.count(), self.transactional
         while True:
-            judged = self._close_transactions(next(steps)(pending, count), pending, count)
+            judged = self._screen(pending, count) if screening else self._step(pending, count, step_rows)
+            judged = self._close_transactions(judged, pending, count)
             settled.append(judged.where(F.col("outcome").isNotNull()).select("change_id", "txn_id", "op", "outcome"))
             remaining = judged.where(F.col("outcome").isNull()).count()
             if not remaining:
                 return union_all(settled)
+            if screening:
+                screening = step_rows < remaining < count * _WORTH_SCREENING
+            else:
+                screening, step_rows = True, min(2 * step_rows, _LARGEST_STEP_GROWTH * smallest_step)
             pending, count = materialize(self._carry_forward(judged, count).select(*pending.columns)), remaining
 
     def _with_turns(self, changes: DataFrame) -> DataFrame:
@@ -152,11 +166,10 @@ class Replay:
         rows = with_sums(rows, [key, "turn"], ["change_id"], certain)
         return rows.withColumns({name: F.col(name) + F.col(f"own_{name}") for name in possible})
 
-    def _step(self, pending: DataFrame, count: int) -> DataFrame:
+    def _step(self, pending: DataFrame, count: int, step_rows: int) -> DataFrame:
         """Add `outcome` and `effect` to the leading changes of every lane by running them in order."""
         lane = F.lit(0) if self.transactional else F.col("owner" if self.limited else "item")
         rows = pending.withColumn("lane", lane)
-        step_rows = integer_setting(pending.sparkSession, MIN_STEP_ROWS)
         leading = OrderedGroups.of(rows, ["lane"], ["turn"], count, step_rows).in_first_slice()
         # Without limits and transactions a new item depends on nothing, and need not leave the JVM.
         alone = (F.col("op") == INSERT) & F.lit(not (self.limited or self.transactional))
@@ -187,19 +200,19 @@ class Replay:
 
     def _carry_forward(self, judged: DataFrame, count: int) -> DataFrame:
         """The unsettled changes, with the applied changes before each added to its starting figures."""
-        applied = F.col("outcome") == APPLIED
-        rows = judged.where(F.col("outcome").isNull() | applied)
+        took_effect = F.col("outcome") == APPLIED
+        rows = judged.where(F.col("outcome").isNull() | took_effect)
         if self.edits:
             sums = {
-                "corrected": sum_before(F.when(applied & (F.col("op") == UPDATE), F.col("effect"))),
-                "deleted": sum_before(F.when(applied & (F.col("op") == DELETE), 1)),
+                "corrected": sum_before(F.when(took_effect & (F.col("op") == UPDATE), F.col("effect"))),
+                "deleted": sum_before(F.when(took_effect & (F.col("op") == DELETE), 1)),
             }
             rows = OrderedGroups.of(judged, ["item"], _ORDER, count).running(rows, sums)
             rows = rows.withColumns(
                 {"value": F.col("value") + F.col("corrected"), "gone": F.col("gone") | (F.col("deleted") > 0)}
             )
         if self.limited:
-            sums = {"spent": sum_before(F.when(applied, F.col("effect")))}
+            sums = {"spent": sum_before(F.when(took_effect, F.col("effect")))}
             rows = OrderedGroups.of(judged, ["owner"], _ORDER, count).running(rows, sums)
             rows = rows.withColumn("total", F.col("total") + F.col("spent"))
         return rows.where(F.col("outcome").isNull())

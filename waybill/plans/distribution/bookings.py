@@ -14,7 +14,7 @@ from waybill.operators.constraints import TableReader, look_up_parents, reason,
 from waybill.operators.mutations import conform, delete_keys
 from waybill.operators.sequences import assign_ids, highest_id
 from waybill.schema import INSERT, MONEY, PAYMENTS, PLANNED_TRIP_DAYS, SHIPMENTS, SHIPMENT_CHANGES
-from waybill.session import materialize
+from waybill.session import at_once, materialize
 from waybill.sources.inputs import read_table, read_unjournaled
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
@@ -66,9 +66,12 @@ def booking_linked_insert(spark: SparkSession, data_dir: str, stores: Stores | N
         log = read_unjournaled(stores.operations, BOOKINGS, data_dir, SHIPMENT_CHANGES)
         checked = materialize(check_bookings(log, stores.read))
         is_valid = F.col("reason").isNull()
-        numbered = number_bookings(checked.where(is_valid), stores.read(SHIPMENTS), stores.read(PAYMENTS))
+        numbered, _ = at_once(
+            spark,
+            lambda: number_bookings(checked.where(is_valid), stores.read(SHIPMENTS), stores.read(PAYMENTS)),
+            lambda: transaction.append_new_changes(QUARANTINE, checked.where(~is_valid)),
+        )
         transaction.append(SHIPMENTS.name, conform(transaction.append(BOOKINGS, numbered), SHIPMENTS.fields))
-        transaction.append(QUARANTINE, checked.where(~is_valid))
 
     booked = stores.operations.commit("book-shipments", store_shipments).written(BOOKINGS)
     payments = conform(booked, PAYMENTS.fields)

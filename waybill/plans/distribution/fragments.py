@@ -87,7 +87,7 @@ def _fragmented(spark: SparkSession, data_dir: str, stores: Stores | None) -> St
 
 def _remote_fragment(stores: Stores) -> DataFrame:
     stores.support.link([TABLES["B"]], prefix="remote_")
-    return stores.support.spark.table(REMOTE_VIEW)
+    return stores.spark.table(REMOTE_VIEW)
 
 
 def shipment_fragmentation(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:

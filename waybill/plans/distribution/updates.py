@@ -11,7 +11,8 @@ from waybill.operators.changelog import latest, with_op
 from waybill.operators.constraints import DELETED, judge_deletes
 from waybill.operators.mutations import delete_keys, update_from
 from waybill.schema import DELETE, OPEN, PLANNED_TRIP_DAYS, SHIPMENTS, SHIPMENT_CHANGES, SHIPMENT_STATUSES, UPDATE
-from waybill.sources.inputs import Source, read_table, read_unjournaled
+from waybill.session import at_once
+from waybill.sources.inputs import Source, read_table
 from waybill.sources.store import Store, Transaction
 from waybill.sources.stores import OPERATIONS, SUPPORT, Stores
 
@@ -32,12 +33,15 @@ def remote_status_update(spark: SparkSession, data_dir: str, stores: Stores | No
     stores = stores or Stores.trial(spark, data_dir)
 
     def update(transaction: Transaction) -> None:
-        log = read_unjournaled(stores.operations, QUARANTINE, data_dir, SHIPMENT_CHANGES)
+        log = read_table(spark, data_dir, SHIPMENT_CHANGES)
         last = latest(valid_status_updates(log), ["shipment_id"], ["status"])
         updated = update_from(stores.read(SHIPMENTS), last, "shipment_id", {"status": F.col("source.status")})
-        transaction.replace(SHIPMENTS.name, updated)
-        is_allowed = is_true(F.col("status").isin(*SHIPMENT_STATUSES))
-        transaction.append(QUARANTINE, with_op(log, UPDATE).where(~is_allowed).distinct())
+        stray = with_op(log, UPDATE).where(~is_true(F.col("status").isin(*SHIPMENT_STATUSES))).distinct()
+        at_once(
+            spark,
+            lambda: transaction.replace(SHIPMENTS.name, updated),
+            lambda: transaction.append_new_changes(QUARANTINE, stray),
+        )
 
     stores.operations.commit("update-statuses", update)
     return stores.read(SHIPMENTS)

@@ -10,7 +10,7 @@ from waybill.operators.changelog import with_op
 from waybill.operators.checksums import measure
 from waybill.operators.constraints import DELETED, NOT_FOUND, PRIMARY_KEY, RESTRICTED, UNIQUE, Rule, reason, row_rules
 from waybill.operators.joins import flag_matches, join_summary, union_all
-from waybill.operators.replay import APPLIED, INVALID, Replay
+from waybill.operators.replay import APPLIED, INVALID, Replay, applied
 from waybill.plans.distribution import bookings, updates
 from waybill.plans.lifecycle.loading import fleet_store_load
 from waybill.plans.measures import with_totals
@@ -31,7 +31,7 @@ from waybill.schema import (
     VEHICLE_AUDIT,
     VEHICLE_CHANGES,
 )
-from waybill.session import materialize, side_by_side
+from waybill.session import at_once, materialize
 from waybill.sources.inputs import read_unjournaled
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
@@ -86,15 +86,11 @@ def _replay_vehicles(stores: Stores, data_dir: str) -> None:
         vehicles = stores.read(VEHICLES)
         log = read_unjournaled(stores.operations, VEHICLE_JOURNAL, data_dir, VEHICLE_CHANGES)
         judged = transaction.append(VEHICLE_JOURNAL, judge_vehicle_changes(log, vehicles, stores.read(SHIPMENTS)))
-        changed = apply_last_changes(vehicles, _in_turn(_applied(judged)), ["turn", "change_id"])
+        changed = apply_last_changes(vehicles, _in_turn(applied(judged)), ["turn", "change_id"])
         transaction.replace(VEHICLES.name, changed)
 
     judged = stores.operations.commit("replay-vehicles", apply).written(VEHICLE_JOURNAL)
-    delete_bills_of(stores, with_op(_applied(judged), DELETE), "cascade-replayed-deletes")
-
-
-def _applied(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("outcome") == APPLIED)
+    delete_bills_of(stores, with_op(applied(judged), DELETE), "cascade-replayed-deletes")
 
 
 def _in_turn(changes: DataFrame) -> DataFrame:
@@ -105,7 +101,7 @@ def _in_turn(changes: DataFrame) -> DataFrame:
 def _replay_shipments(stores: Stores, data_dir: str) -> None:
     # Updates go before bookings, so that a stray id hits no new shipment. Deletes go after them, so
     # that no deleted id is handed out again.
-    spark = stores.operations.spark
+    spark = stores.spark
     updates.remote_status_update(spark, data_dir, stores)
     bookings.booking_linked_insert(spark, data_dir, stores)
     updates.shipment_restrict_delete(spark, data_dir, stores)
@@ -120,7 +116,7 @@ def _replay_bills(stores: Stores, data_dir: str, as_of: datetime) -> None:
         transaction.append(TOTAL_CHANGES, changed_totals(vehicles, before, after, as_of))
 
     def update_vehicles(transaction: Transaction) -> None:
-        marked = mark_serviced(stores.read(VEHICLES), with_op(_applied(done.written(JOURNAL)), INSERT))
+        marked = mark_serviced(stores.read(VEHICLES), with_op(applied(done.written(JOURNAL)), INSERT))
         transaction.replace(VEHICLES.name, with_totals(marked, stores.read(MAINTENANCE)))
         transaction.append(VEHICLE_AUDIT.name, done.written(TOTAL_CHANGES))
 
@@ -164,8 +160,7 @@ def full_change_replay(
         fleet_store_load(spark, data_dir, stores)
 
     _replay_vehicles(stores, data_dir)
-    children = (lambda: _replay_shipments(stores, data_dir), lambda: _replay_bills(stores, data_dir, as_of))
-    side_by_side(spark, lambda replay: replay(), children)
+    at_once(spark, lambda: _replay_shipments(stores, data_dir), lambda: _replay_bills(stores, data_dir, as_of))
 
     figures = union_all(measure(stores.read(table), table.id, table_name=table.name) for table in CORE_TABLES)
     return figures.join(_changes_set_aside(stores), "table_name", "left").fillna(0)

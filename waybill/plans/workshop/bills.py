@@ -9,7 +9,7 @@ from waybill.operators.changelog import once_each, with_op
 from waybill.operators.joins import flag_matches, join_summary
 from waybill.operators.mutations import conform, delete_keys, update_from
 from waybill.operators.ordered import OrderedGroups, sum_before
-from waybill.operators.replay import APPLIED, Replay
+from waybill.operators.replay import APPLIED, INVALID, REFUSED, Replay, applied
 from waybill.operators.sequences import assign_ids, highest_id
 from waybill.plans.measures import with_totals
 from waybill.plans.workshop.limits import exceeds
@@ -123,6 +123,14 @@ def with_outcomes(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
     return changes.distinct().join(outcomes.select("change_id", "outcome"), "change_id")
 
 
+def skipped_changes(judged: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Those of the `judged` changes that were not applied, each with the `reason`."""
+    outcome = F.col("outcome")
+    fault = F.when(F.col("op") == INSERT, F.col("verdict")).otherwise("bill_left_invalid")
+    reason = F.when(outcome == INVALID, fault).when(outcome == REFUSED, "over_limit").otherwise(outcome)
+    return with_verdict(judged.where(outcome != APPLIED), vehicles).withColumn("reason", reason).drop("verdict")
+
+
 def as_new_bills(inserts: DataFrame, maintenance: DataFrame) -> DataFrame:
     """Turn inserts into maintenance rows, with consecutive ids after the table's highest."""
     numbered = assign_ids(inserts, "maintenance_id", "change_id", after=highest_id(maintenance, "maintenance_id"))
@@ -131,20 +139,19 @@ def as_new_bills(inserts: DataFrame, maintenance: DataFrame) -> DataFrame:
 
 def apply_changes(maintenance: DataFrame, judged: DataFrame) -> DataFrame:
     """The maintenance table after those of the `judged` changes whose outcome is `applied`."""
-    applied = judged.where(F.col("outcome") == APPLIED)
     reworded_by = F.when(F.col("description").isNotNull(), F.col("change_id"))
     corrections = (
-        with_op(applied, UPDATE)
+        with_op(applied(judged), UPDATE)
         .groupBy("maintenance_id")
         .agg(F.sum("cost_delta").alias("delta"), F.max_by("description", reworded_by).alias("description"))
     )
     corrected = update_from(
-        delete_keys(maintenance, with_op(applied, DELETE), "maintenance_id"),
+        delete_keys(maintenance, with_op(applied(judged), DELETE), "maintenance_id"),
         corrections,
         "maintenance_id",
         {"cost": F.col("cost") + F.col("source.delta"), "description": F.coalesce("source.description", "description")},
     )
-    return corrected.unionByName(as_new_bills(with_op(applied, INSERT), maintenance))
+    return corrected.unionByName(as_new_bills(with_op(applied(judged), INSERT), maintenance))
 
 
 def mark_serviced(vehicles: DataFrame, bills: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that write the maintenance log into the stores.
 
-Every change is entered in a journal with its outcome, in the same commit as the bills. The journal
-is where skipped changes are set aside, and a change that it holds is never judged again.
+Every change is entered in a journal with its outcome, in the same commit as the bills, and is never
+judged again. Those that were not applied are also set aside in a quarantine, with the reason.
 """
 
 import logging
@@ -18,19 +18,18 @@ from waybill.functions.nulls import or_zero
 from waybill.operators.changelog import once_each, with_op
 from waybill.operators.joins import flag_matches
 from waybill.operators.mutations import update_where
-from waybill.operators.replay import APPLIED, FAILURES, INVALID, REFUSED
+from waybill.operators.replay import APPLIED, FAILURES, INVALID, REFUSED, applied
 from waybill.plans.measures import with_totals
 from waybill.plans.workshop.bills import (
-    OK,
     apply_changes,
     as_new_bills,
     by_vehicle_in_arrival_order,
     guard_inserts,
     judge_changes,
     mark_serviced,
+    skipped_changes,
     well_formed_inserts,
     with_outcomes,
-    with_verdict,
 )
 from waybill.plans.workshop.limits import active_threshold, spending_rules
 from waybill.plans.workshop.totals import changed_totals
@@ -45,6 +44,7 @@ from waybill.schema import (
     VEHICLE_AUDIT,
     VEHICLE_TOTAL,
 )
+from waybill.session import at_once
 from waybill.sources.inputs import read_table, read_unjournaled
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
@@ -60,11 +60,16 @@ def merge_log(
     transaction: Transaction, stores: Stores, data_dir: str, transactional: bool = False, ceiling: Column | None = None
 ) -> DataFrame:
     """Journal the new changes, replace the maintenance table, and return its new rows."""
-    maintenance = stores.read(MAINTENANCE)
+    maintenance, vehicles = stores.read(MAINTENANCE), stores.read(VEHICLES)
     log = read_unjournaled(stores.support, JOURNAL, data_dir, MAINTENANCE_CHANGES)
-    outcomes = judge_changes(log, maintenance, stores.read(VEHICLES), transactional=transactional, ceiling=ceiling)
+    outcomes = judge_changes(log, maintenance, vehicles, transactional=transactional, ceiling=ceiling)
     judged = transaction.append(JOURNAL, with_outcomes(log, outcomes))
-    return transaction.replace(MAINTENANCE.name, apply_changes(maintenance, judged))
+    merged, _ = at_once(
+        stores.spark,
+        lambda: transaction.replace(MAINTENANCE.name, apply_changes(maintenance, judged)),
+        lambda: transaction.append(QUARANTINE, skipped_changes(judged, vehicles)),
+    )
+    return merged
 
 
 def maintenance_change_merge(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
@@ -142,14 +147,14 @@ def maintenance_ingest(spark: SparkSession, data_dir: str, stores: Stores | None
         outcome = F.when(F.col("accepted"), APPLIED).when(~F.col("accepted"), REFUSED).otherwise(INVALID)
         judged = inserts.distinct().join(guarded, "change_id", "left").withColumn("outcome", outcome)
         judged = transaction.append(JOURNAL, judged.drop("accepted"))
-
-        accepted = F.col("outcome") == APPLIED
-        transaction.append(MAINTENANCE.name, as_new_bills(judged.where(accepted), maintenance))
-        why = F.when(F.col("verdict") == OK, "over_limit").otherwise(F.col("verdict")).alias("reason")
-        transaction.append(QUARANTINE, with_verdict(judged.where(~accepted), vehicles).select(*inserts.columns, why))
+        at_once(
+            spark,
+            lambda: transaction.append(MAINTENANCE.name, as_new_bills(applied(judged), maintenance)),
+            lambda: transaction.append(QUARANTINE, skipped_changes(judged, vehicles)),
+        )
 
     def update_vehicles(transaction: Transaction) -> None:
-        marked = mark_serviced(stores.read(VEHICLES), judged.where(F.col("outcome") == APPLIED))
+        marked = mark_serviced(stores.read(VEHICLES), applied(judged))
         transaction.replace(VEHICLES.name, with_totals(marked, stores.read(MAINTENANCE)))
 
     judged = stores.support.commit("ingest-bills", store_bills).written(JOURNAL)

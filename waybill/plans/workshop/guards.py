@@ -7,7 +7,7 @@ from waybill.functions.money import as_total
 from waybill.operators.changelog import once_each, with_op
 from waybill.operators.joins import join_summary
 from waybill.operators.ordered import sum_before
-from waybill.operators.replay import APPLIED, REFUSED
+from waybill.operators.replay import APPLIED, REFUSED, applied
 from waybill.plans.measures import with_totals
 from waybill.plans.workshop.bills import (
     as_new_bills,
@@ -90,7 +90,7 @@ def limit_guard_transactions(spark: SparkSession, data_dir: str, stores: Stores
         limit = threshold_cents(active_threshold(spending_rules(stores, data_dir)))
         outcomes = judge_changes(bills, maintenance, vehicles, edits=False, transactional=True, ceiling=limit)
         judged = transaction.append(JOURNAL, with_outcomes(bills, outcomes))
-        transaction.append(MAINTENANCE.name, as_new_bills(judged.where(F.col("outcome") == APPLIED), maintenance))
+        transaction.append(MAINTENANCE.name, as_new_bills(applied(judged), maintenance))
 
     judged = stores.support.commit("guard-transactions", append_committed).written(JOURNAL)
     return judged.groupBy("txn_id").agg(

@@ -25,7 +25,7 @@ _OUT_OF_REACH = 9 * 10**16
 
 def spending_rules(stores: Stores, data_dir: str) -> DataFrame:
     """The support store's rules, or those of the input folder until the store has rules of its own."""
-    return read_table(stores.support.spark, stores.over(data_dir), BUSINESS_LIMITS)
+    return read_table(stores.spark, stores.over(data_dir), BUSINESS_LIMITS)
 
 
 def _active(limits: DataFrame) -> DataFrame:

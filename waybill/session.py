@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -100,8 +101,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run an independent Spark action for each of a few items at once, to keep the cluster busy."""
+def at_once(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run a few independent Spark actions at the same time, to keep the cluster busy."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Run one action for each of a few items, all at once."""
+    return at_once(spark, *(partial(action, item) for item in items))

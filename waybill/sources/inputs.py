@@ -28,8 +28,7 @@ def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[Dat
 
 def read_unjournaled(store: Store, journal: str, data_dir: str, log: Table) -> DataFrame:
     """Read a change log without the changes that earlier runs entered in a store's journal."""
-    changes = read_table(store.spark, data_dir, log)
-    return changes.join(store.read(journal), "change_id", "left_anti") if store.has(journal) else changes
+    return store.not_in(journal, read_table(store.spark, data_dir, log))
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

@@ -45,7 +45,7 @@ class JdbcStore(Store):
         self,
         spark: SparkSession,
         url: str,
-        run_id: str = "first",
+        run_id: str | None = None,
         properties: dict[str, str] | None = None,
         connections: int = 8,
         column_types: dict[str, str] | None = None,

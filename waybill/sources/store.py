@@ -26,11 +26,11 @@ class Store(ABC):
     """A separately addressed set of tables, with one writer at a time.
 
     `run_id` names the batch being processed. A job that is started again under the same id skips
-    the steps that it had already committed and completes the others.
+    the steps that it had already committed and completes the others. Reading needs no run id.
     """
 
-    def __init__(self, spark: SparkSession, run_id: str):
-        if not re.fullmatch(r"[\w-]+", run_id):
+    def __init__(self, spark: SparkSession, run_id: str | None):
+        if run_id is not None and not re.fullmatch(r"[\w-]+", run_id):
             raise ValueError(f"A run id may hold only letters, digits, '_' and '-': {run_id!r}")
         self.spark = spark
         self.run_id = run_id
@@ -78,6 +78,8 @@ class Store(ABC):
         If `write` raises, no table changes. The returned transaction gives the rows that the step
         wrote, whether now or on the earlier attempt.
         """
+        if not (run_id or self.run_id):
+            raise ValueError(f"The step {step} changes tables, and so needs a run id")
         label = f"{run_id or self.run_id}.{step}"
         earlier = self.published(label)
         transaction = Transaction(self, earlier or {})
@@ -95,6 +97,10 @@ class Store(ABC):
         if missing := {name: Staged([], schema) for name, schema in schemas.items() if not self.has(name)}:
             self.publish(f"{uuid.uuid4().hex}.create", missing)
 
+    def not_in(self, journal: str, changes: DataFrame) -> DataFrame:
+        """The changes that earlier runs have not entered, by `change_id`, in one of this store's tables."""
+        return changes.join(self.read(journal), "change_id", "left_anti") if self.has(journal) else changes
+
     def link(self, names: list[str], prefix: str = "") -> None:
         """Expose the named tables, and no others, to SQL as the views `<prefix><name>`."""
         for name in names:
@@ -129,6 +135,10 @@ class Transaction:
         schema = self._schema_for(name, rows)
         return self._record(name, Staged(self.store.stage(name, rows.select(*schema.names)), schema))
 
+    def append_new_changes(self, name: str, changes: DataFrame) -> DataFrame:
+        """Add those of `changes` whose `change_id` the table does not hold yet."""
+        return self.append(name, self.store.not_in(name, changes))
+
     def append_or_set_aside(self, name: str, quarantine: str, rows: DataFrame, reason: str = "reason") -> None:
         """Add the rows without a `reason` to a table, and the others, with it, to `quarantine`."""
         schema, quarantine_schema = self._schema_for(name, rows.drop(reason)), self._schema_for(quarantine, rows)

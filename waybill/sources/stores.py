@@ -25,7 +25,7 @@ class Stores:
     support: Store
 
     @classmethod
-    def at(cls, spark: SparkSession, operations: str, support: str, run_id: str = "first") -> "Stores":
+    def at(cls, spark: SparkSession, operations: str, support: str, run_id: str | None = None) -> "Stores":
         """Open the stores at two locations, each a folder or a JDBC URL, for the run named `run_id`."""
         return cls(_open(spark, str(operations), run_id), _open(spark, str(support), run_id))
 
@@ -42,6 +42,10 @@ class Stores:
             _scratch_store(spark, SUPPORT).adopt(data_dir, _KEPT_BY_SUPPORT),
         )
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.operations.spark
+
     def home(self, table: Table) -> Store:
         """The store that keeps a table."""
         return self.support if table in _KEPT_BY_SUPPORT else self.operations
@@ -70,9 +74,9 @@ class Stores:
         return self.read(table)
 
 
-def _open(spark: SparkSession, location: str, run_id: str) -> Store:
+def _open(spark: SparkSession, location: str, run_id: str | None) -> Store:
     return (JdbcStore if location.startswith("jdbc:") else ParquetStore)(spark, location, run_id)
 
 
 def _scratch_store(spark: SparkSession, name: str) -> ParquetStore:
-    return ParquetStore(spark, scratch_location(spark, name))
+    return ParquetStore(spark, scratch_location(spark, name), "trial")
