@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 from waybill.operators.joins import join_summary
 from waybill.plans.distribution.fragments import shipment_fragmentation
 from waybill.plans.distribution.updates import remote_overdue_shipments
@@ -13,6 +13,7 @@ from waybill.plans.quality.checks import check_range
 from waybill.plans.reports.crews import top_driver, top_drivers_per_route
 from waybill.plans.reports.finance import vehicle_balance
 from waybill.plans.reports.routes import shipments_per_route
+from waybill.sources.bucketed import with_buckets
 
 pytestmark = pytest.mark.concurrent
 
@@ -50,6 +51,15 @@ def test_a_filter_on_status_reads_one_fragment(spark, awkward_dir):
     assert "/shipment_b/" in plan and "/shipment_a/" not in plan
 
 
+def test_bucketed_copies_join_without_a_shuffle(spark, sample_dir, tmp_path):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain = vehicle_balance(spark, sample_dir)
+    bucketed = vehicle_balance(spark, with_buckets(spark, sample_dir, "november", str(tmp_path), 4))
+    assert "hashpartitioning(shipment_id" in plan_of(plain)
+    assert "hashpartitioning(shipment_id" not in plan_of(bucketed)
+    assert rows_of(bucketed) == rows_of(plain)
+
+
 def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(spark):
     for setting, value in {
         "autoBroadcastJoinThreshold": "-1",

@@ -11,7 +11,7 @@ from waybill.operators.changelog import latest, with_op
 from waybill.operators.checksums import ReconciliationError, measure
 from waybill.operators.joins import union_all
 from waybill.schema import SHIPMENTS, SHIPMENT_CHANGES, UPDATE, VEHICLES
-from waybill.session import materialize, side_by_side
+from waybill.session import at_once, materialize, side_by_side
 from waybill.sources.inputs import read_table
 from waybill.sources.store import Store, Transaction
 from waybill.sources.stores import Stores
@@ -41,23 +41,24 @@ def read_fragment(stores: Stores, fragment: str) -> DataFrame:
     return _home(stores, fragment).read(TABLES[fragment]).to(SHIPMENTS.schema)
 
 
-def _belonging_to(shipments: DataFrame, fragment: str) -> DataFrame:
-    if fragment in FRAGMENT_STATUSES:
-        return shipments.where(F.col("status").isin(*FRAGMENT_STATUSES[fragment]))
-    return shipments.where(fragment_of(F.col("status")) == fragment)
-
-
 def split_shipments(stores: Stores, shipments: DataFrame) -> None:
     """Replace both fragments, and the rows set aside, with the parts of `shipments`."""
+    status = F.col("status")
+    remote = shipments.where(status.isin(*FRAGMENT_STATUSES["B"]))
+    local = shipments.where(fragment_of(status) != "B")
+    local = local.withColumn("reason", F.when(fragment_of(status) == UNMATCHED, "domain:status"))
 
-    def write(fragments: tuple[str, ...]) -> None:
-        def replace(transaction: Transaction) -> None:
-            for fragment in fragments:
-                transaction.replace(TABLES[fragment], _belonging_to(shipments, fragment))
+    def write_local(transaction: Transaction) -> None:
+        transaction.replace_or_set_aside(TABLES["A"], TABLES[UNMATCHED], local)
 
-        _home(stores, fragments[0]).commit("split-shipments", replace)
+    def write_remote(transaction: Transaction) -> None:
+        transaction.replace(TABLES["B"], remote)
 
-    side_by_side(shipments.sparkSession, write, [("A", UNMATCHED), ("B",)])
+    at_once(
+        stores.spark,
+        lambda: stores.operations.commit("split-shipments", write_local),
+        lambda: stores.support.commit("split-shipments", write_remote),
+    )
 
 
 def recombine(stores: Stores) -> DataFrame:

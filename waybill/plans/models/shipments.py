@@ -48,11 +48,10 @@ def transit_time_model(spark: SparkSession, source: Source, cutoff: datetime = T
         .where((F.col("distance_km") > 0) & (F.col("end_date") > F.col("start_date")))
         .withColumn("actual_hours", transit_micros() / MICROS_PER_HOUR)
     )
-    # What is learnt is the hours per kilometre. They change slowly with the length, so bands of it will do.
+    # What is learnt is the hours per kilometre, for each band of lengths and as a trend for unseen bands.
     km = F.col("distance_km").cast("double")
     length = F.floor(5 * F.log(km)) / 5
-    numbers = {"length": length, "length_squared": length * length}
-    features = Features(_circumstances() | {"hour": F.hour("start_date")}, numbers)
+    features = Features(_circumstances() | {"hour": F.hour("start_date"), "band": length}, {"length": length})
     scored = predict_positive(*_split(deliveries, cutoff), features, F.col("actual_hours") / km)
     return scored.select("shipment_id", "actual_hours", (F.col("prediction") * km).alias("predicted_hours"))
 

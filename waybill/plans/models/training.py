@@ -22,7 +22,6 @@ TRAINING_CUTOFF = datetime(2025, 8, 1)
 
 # Hashing needs no pass to build a vocabulary, and a value never seen in training does no harm.
 _TOKEN_SLOTS = 1024
-_LARGEST_LOG = 25.0
 
 
 @dataclass(frozen=True)
@@ -60,16 +59,18 @@ def predict_positive(training: DataFrame, scored: DataFrame, features: Features,
     """Learn a positive `target` from `training`, and add its `prediction` to `scored`.
 
     The model is linear in the logarithm, so its effects multiply and rare extremes pull on it
-    little. With nothing to learn from, every prediction is 1.
+    little. No prediction leaves the range seen in training. With nothing to learn from, all are 1.
     """
     cells = _alike(training, features, F.log(target))
-    lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
+    lowest, highest, rows = cells.agg(F.min("label"), F.max("label"), F.sum("weight")).first()
     if lowest == highest:
         return scored.withColumn("prediction", F.exp(F.lit(lowest or 0.0)))
-    regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4, standardization=False)
+    # The penalty weighs about as much as one row, so it holds back only what is rarely seen.
+    penalty = max(1 / rows, 1e-5)
+    regression = LinearRegression(weightCol="weight", solver="normal", regParam=penalty, standardization=False)
     model = regression.fit(features.vectorized(cells))
     predicted = model.transform(features.vectorized(scored.withColumns(features.columns())))
-    bounded = F.greatest(F.least(F.col("prediction"), F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
+    bounded = F.greatest(F.least(F.col("prediction"), F.lit(highest)), F.lit(lowest))
     return predicted.withColumn("prediction", F.exp(bounded))
 
 

@@ -15,25 +15,33 @@ from waybill.sources.inputs import Source, read_tables
 FINANCIAL_VIEW = "vehicle_financial_summary"
 
 
-def revenue_per_type(vehicles: DataFrame, shipments: DataFrame, payments: DataFrame) -> DataFrame:
-    """The `total_revenue` of each `vehicle_type` that has a payment."""
-    return (
-        income_per("vehicle_id", shipments, payments)
-        .join(vehicles, "vehicle_id")
-        .groupBy(F.col("type").alias("vehicle_type"))
-        .agg(total("income").alias("total_revenue"))
-    )
+def revenue_per_type(vehicles: DataFrame, incomes: DataFrame) -> DataFrame:
+    """The `total_revenue` of each `vehicle_type`, from the `income` of the vehicles that have a payment."""
+    by_type = incomes.join(vehicles, "vehicle_id").groupBy(F.col("type").alias("vehicle_type"))
+    return by_type.agg(total("income").alias("total_revenue"))
 
 
 def revenue_by_vehicle_type(spark: SparkSession, source: Source) -> DataFrame:
     """Total revenue for each type of vehicle, from the last type in the alphabet to the first."""
-    revenue = revenue_per_type(*read_tables(spark, source, VEHICLES, SHIPMENTS, PAYMENTS))
+    vehicles, shipments, payments = read_tables(spark, source, VEHICLES, SHIPMENTS, PAYMENTS)
+    revenue = revenue_per_type(vehicles, income_per("vehicle_id", shipments, payments))
     return revenue.orderBy(F.desc_nulls_first("vehicle_type"))
 
 
-def established_summary(
-    vehicles: DataFrame, shipments: DataFrame, payments: DataFrame, maintenance: DataFrame
-) -> DataFrame:
+def earnings_per_vehicle(shipments: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each vehicle's `income`, its number of `payments`, and its `lines`: those plus its unpaid shipments."""
+    return (
+        with_payments(shipments, payments)
+        .groupBy("vehicle_id")
+        .agg(
+            total("paid").alias("income"),
+            or_zero(F.sum("payments")).alias("payments"),
+            F.sum(F.coalesce("payments", F.lit(1))).alias("lines"),
+        )
+    )
+
+
+def established_summary(vehicles: DataFrame, earnings: DataFrame, maintenance: DataFrame) -> DataFrame:
     """The figures of the business's long-standing view of cost, income and balance per vehicle.
 
     That view pairs every bill of a vehicle with every one of its shipments, which multiplies each
@@ -43,11 +51,6 @@ def established_summary(
     spending = maintenance.groupBy("vehicle_id").agg(
         F.count("*").alias("bills"), F.sum("cost").alias("cost"), F.sum_distinct("cost").alias("distinct_cost")
     )
-    earnings = (
-        with_payments(shipments, payments)
-        .groupBy("vehicle_id")
-        .agg(total("paid").alias("income"), F.sum(F.coalesce("payments", F.lit(1))).alias("lines"))
-    )
     cost = as_total(F.col("cost") * F.coalesce("lines", F.lit(1)), WIDE_TOTAL)
     income = as_total(F.col("income") * F.coalesce("bills", F.lit(1)), WIDE_TOTAL)
     return (
@@ -69,7 +72,8 @@ def vehicle_financial_summary(spark: SparkSession, source: Source) -> DataFrame:
 
     It is published to SQL as `vehicle_financial_summary`. For true figures use `vehicle_balance`.
     """
-    summary = established_summary(*read_tables(spark, source, VEHICLES, SHIPMENTS, PAYMENTS, MAINTENANCE))
+    vehicles, shipments, payments, bills = read_tables(spark, source, VEHICLES, SHIPMENTS, PAYMENTS, MAINTENANCE)
+    summary = established_summary(vehicles, earnings_per_vehicle(shipments, payments), bills)
     summary.createOrReplaceTempView(FINANCIAL_VIEW)
     return spark.table(FINANCIAL_VIEW)
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from waybill.operators.joins import union_all
 from waybill.plans.measures import downtime_per_vehicle
 from waybill.plans.reports.crews import COMPLETED, leading_drivers
-from waybill.plans.reports.finance import established_summary, revenue_per_type
+from waybill.plans.reports.finance import earnings_per_vehicle, established_summary, revenue_per_type
 from waybill.schema import DRIVERS, MAINTENANCE, PAYMENTS, SHIPMENTS, VEHICLES, WIDE_TOTAL
-from waybill.session import scratch_location, side_by_side
+from waybill.session import materialize, scratch_location, side_by_side
 from waybill.sources.parquet_store import ParquetStore
 from waybill.sources.stores import Stores
 
@@ -33,11 +33,13 @@ def fleet_report_run(
     vehicles, drivers, shipments, maintenance, payments = map(
         stores.read, (VEHICLES, DRIVERS, SHIPMENTS, MAINTENANCE, PAYMENTS)
     )
+    # Two of the reports rest on the join of shipments and payments, which is by far the largest step.
+    earnings = materialize(earnings_per_vehicle(shipments, payments))
     reports = {
-        "revenue": revenue_per_type(vehicles, shipments, payments),
+        "revenue": revenue_per_type(vehicles, earnings.where(F.col("payments") > 0)),
         "downtime": downtime_per_vehicle(maintenance),
         "top_driver": leading_drivers(drivers, shipments),
-        "net_balance": established_summary(vehicles, shipments, payments, maintenance),
+        "net_balance": established_summary(vehicles, earnings, maintenance),
     }
     edition = ParquetStore(spark, report_dir or scratch_location(spark, "reports")).refresh(
         lambda transaction: side_by_side(spark, lambda name: transaction.replace(name, reports[name]), reports)

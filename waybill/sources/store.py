@@ -67,9 +67,9 @@ class Store(ABC):
         """The columns of a table."""
         return self.read(name).schema
 
-    def stage_apart(self, name: str, rows: DataFrame, reason: str) -> tuple[list[str], list[str]]:
+    def stage_apart(self, name: str, rows: DataFrame) -> tuple[list[str], list[str]]:
         """Stage the rows whose `reason` is null and the others separately, computing them once."""
-        rows, passed = materialize(rows), F.col(reason).isNull()
+        rows, passed = materialize(rows), F.isnull("reason")
         return self.stage(name, rows.where(passed)), self.stage(name, rows.where(~passed))
 
     def commit(self, step: str, write: Callable[["Transaction"], object], run_id: str | None = None) -> "Transaction":
@@ -139,13 +139,19 @@ class Transaction:
         """Add those of `changes` whose `change_id` the table does not hold yet."""
         return self.append(name, self.store.not_in(name, changes))
 
-    def append_or_set_aside(self, name: str, quarantine: str, rows: DataFrame, reason: str = "reason") -> None:
-        """Add the rows without a `reason` to a table, and the others, with it, to `quarantine`."""
-        schema, quarantine_schema = self._schema_for(name, rows.drop(reason)), self._schema_for(quarantine, rows)
-        passed, failed = self.store.stage_apart(name, rows, reason)
+    def append_or_set_aside(self, name: str, quarantine: str, rows: DataFrame) -> None:
+        """Add the rows whose `reason` is null to a table, and the others to `quarantine`, in one pass."""
+        schema, quarantine_schema = self._schema_for(name, rows.drop("reason")), self._schema_for(quarantine, rows)
+        passed, failed = self.store.stage_apart(name, rows)
         self._record(name, Staged(passed, schema))
         self._record(quarantine, Staged(failed, quarantine_schema))
 
+    def replace_or_set_aside(self, name: str, quarantine: str, rows: DataFrame) -> None:
+        """Like `append_or_set_aside`, but the rows become the whole content of the two tables."""
+        passed, failed = self.store.stage_apart(name, rows)
+        self._record(name, Staged(passed, rows.drop("reason").schema, replaces=True))
+        self._record(quarantine, Staged(failed, rows.schema, replaces=True))
+
     def _record(self, name: str, staged: Staged) -> DataFrame:
         if name in self.writes:
             raise ValueError(f"Table {name} is written twice in one step")
