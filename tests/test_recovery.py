@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import Stopped, rows_of, stop_at_commit, stores_over
+from tests.support import Stopped, rows_of, stop_at_commit, stores_over, write_folder
 from waybill.operators.checksums import ReconciliationError
 from waybill.plans.distribution import bookings, fragments, placement
+from waybill.plans.distribution.updates import remote_status_update
 from waybill.plans.lifecycle.loading import fleet_store_load
 from waybill.plans.register.changes import vehicle_cascade_delete, vehicle_validated_append
 from waybill.plans.reports.publishing import fleet_report_run
@@ -61,6 +62,20 @@ def test_a_rerun_finishes_the_work_and_repeats_none(spark, sample_dir, tmp_path,
     assert contents(stores("stopped")) == contents(stores("undisturbed"))
 
 
+def test_a_copy_of_an_old_change_in_a_later_batch_does_nothing(spark, tmp_path):
+    def update(change_id, status):
+        return {"change_id": change_id, "op": "update", "shipment_id": 1, "status": status}
+
+    start = write_folder(tmp_path / "start", shipments=[{"shipment_id": 1}])
+    batches = {"first": [update(1, "Pending"), update(2, "Delivered")], "second": [update(1, "Pending")]}
+    for run_id, log in batches.items():
+        batch = write_folder(tmp_path / run_id, shipment_changes=log)
+        stores = stores_over(spark, start, tmp_path, run_id)
+        fragments.fragment_migration(spark, batch, stores)
+        assert rows_of(fragments.recombine(stores), "fragment", "status") == [("B", "Delivered")]
+        assert rows_of(remote_status_update(spark, batch, stores), "status") == [("Delivered",)]
+
+
 def test_readers_see_nothing_of_a_step_until_all_of_it_is_written(spark, awkward_dir):
     store = Stores.trial(spark, awkward_dir).operations
     before = rows_of(store.read(VEHICLES.name))

@@ -14,7 +14,6 @@ from pyspark.sql.types import DecimalType
 from waybill.functions.nulls import filled, or_zero
 from waybill.operators.joins import flag_matches, join_summary, union_all
 from waybill.schema import CORE_TABLES, Field, Table
-from waybill.session import materialize
 
 NOT_NULL, DOMAIN, RANGE, LENGTH, OVERFLOW = ROW_RULES = ("not_null", "domain", "range", "length", "overflow")
 FOREIGN_KEY, PRIMARY_KEY, UNIQUE = "foreign_key", "primary_key", "unique"
@@ -137,8 +136,8 @@ def judge_deletes(requests: DataFrame, table: Table, read: TableReader) -> DataF
         for field in child.foreign_keys
         if field.parent == table
     ]
-    # If the requests turn out to be few, the optimizer moves the semi join ahead of the shuffle.
-    requested = materialize(requests.where(filled(key)).select(key).distinct())
+    # If the requests are a small table, the optimizer moves the semi join ahead of the shuffle.
+    requested = requests.where(filled(key)).select(key).distinct()
     counts = (
         union_all([mentions(read(table), key, "stored"), *children])
         .groupBy(key)

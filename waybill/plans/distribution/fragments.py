@@ -7,7 +7,7 @@ fits neither fragment are set aside in the local store.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.changelog import latest, with_op
+from waybill.operators.changelog import latest, once_each, with_op
 from waybill.operators.checksums import ReconciliationError, measure
 from waybill.operators.joins import union_all
 from waybill.schema import SHIPMENTS, SHIPMENT_CHANGES, UPDATE, VEHICLES
@@ -23,6 +23,7 @@ UNMATCHED = "unmatched"
 TABLES = {"A": "shipment_a", "B": "shipment_b", UNMATCHED: "shipment_unmatched"}
 ALL_VIEW = "shipment_all"
 REMOTE_VIEW = "remote_shipment_b"
+REQUESTS = "migration_requests"
 MOVES = "shipment_moves"
 
 
@@ -146,7 +147,7 @@ def fragment_migration(spark: SparkSession, data_dir: str, stores: Stores | None
     """
     stores = _fragmented(spark, data_dir, stores)
     updates = with_op(read_table(spark, data_dir, SHIPMENT_CHANGES), UPDATE)
-    new_statuses = latest(updates.where(fragment_of(F.col("status")) != UNMATCHED), ["shipment_id"], ["status"])
+    updates = once_each(updates.where(fragment_of(F.col("status")) != UNMATCHED), "shipment_id", "status")
 
     def rewrite(transaction: Transaction, fragment: str, updated: DataFrame) -> None:
         untouched = read_fragment(stores, fragment).join(
@@ -156,6 +157,7 @@ def fragment_migration(spark: SparkSession, data_dir: str, stores: Stores | None
         transaction.replace(TABLES[fragment], untouched.unionByName(arriving))
 
     def migrate_local(transaction: Transaction) -> None:
+        new_statuses = latest(transaction.append_new_changes(REQUESTS, updates), ["shipment_id"], ["status"])
         stored = union_all(read_fragment(stores, name).withColumn("from_fragment", F.lit(name)) for name in TABLES)
         changed = (
             stored.withColumnRenamed("status", "old_status")

@@ -1,4 +1,7 @@
-"""Shipments in the operations store, as both nodes update, delete and ask about them."""
+"""Shipments in the operations store, as both nodes update, delete and ask about them.
+
+Requests are recorded as they are acted on, so a copy that comes in a later batch does nothing.
+"""
 
 from datetime import datetime
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.dates import CLOSING_TIME, clock, plus_days
 from waybill.functions.nulls import filled, is_true
-from waybill.operators.changelog import latest, with_op
+from waybill.operators.changelog import latest, once_each, with_op
 from waybill.operators.constraints import DELETED, judge_deletes
 from waybill.operators.mutations import delete_keys, update_from
 from waybill.schema import DELETE, OPEN, PLANNED_TRIP_DAYS, SHIPMENTS, SHIPMENT_CHANGES, SHIPMENT_STATUSES, UPDATE
@@ -16,7 +19,9 @@ from waybill.sources.inputs import Source, read_table
 from waybill.sources.store import Store, Transaction
 from waybill.sources.stores import OPERATIONS, SUPPORT, Stores
 
+UPDATE_REQUESTS = "status_update_requests"
 QUARANTINE = "status_update_quarantine"
+DELETE_REQUESTS = "shipment_delete_requests"
 DELETE_JOURNAL = "shipment_delete_journal"
 
 
@@ -33,14 +38,16 @@ def remote_status_update(spark: SparkSession, data_dir: str, stores: Stores | No
     stores = stores or Stores.trial(spark, data_dir)
 
     def update(transaction: Transaction) -> None:
-        log = read_table(spark, data_dir, SHIPMENT_CHANGES)
-        last = latest(valid_status_updates(log), ["shipment_id"], ["status"])
+        updates = with_op(read_table(spark, data_dir, SHIPMENT_CHANGES), UPDATE)
+        updates = once_each(updates, "node", "op", "changed_at", "shipment_id", "status")
+        requests = transaction.append_new_changes(UPDATE_REQUESTS, updates)
+        last = latest(valid_status_updates(requests), ["shipment_id"], ["status"])
         updated = update_from(stores.read(SHIPMENTS), last, "shipment_id", {"status": F.col("source.status")})
-        stray = with_op(log, UPDATE).where(~is_true(F.col("status").isin(*SHIPMENT_STATUSES))).distinct()
+        stray = requests.where(~is_true(F.col("status").isin(*SHIPMENT_STATUSES)))
         at_once(
             spark,
             lambda: transaction.replace(SHIPMENTS.name, updated),
-            lambda: transaction.append_new_changes(QUARANTINE, stray),
+            lambda: transaction.append(QUARANTINE, stray),
         )
 
     stores.operations.commit("update-statuses", update)
@@ -52,7 +59,8 @@ def shipment_restrict_delete(spark: SparkSession, data_dir: str, stores: Stores
     stores = stores or Stores.trial(spark, data_dir)
 
     def delete(transaction: Transaction) -> None:
-        requests = with_op(read_table(spark, data_dir, SHIPMENT_CHANGES), DELETE)
+        deletes = with_op(read_table(spark, data_dir, SHIPMENT_CHANGES), DELETE)
+        requests = transaction.append_new_changes(DELETE_REQUESTS, once_each(deletes, "shipment_id"))
         judged = transaction.append(DELETE_JOURNAL, judge_deletes(requests, SHIPMENTS, stores.read))
         deleted = judged.where(F.col("outcome") == DELETED)
         transaction.replace(SHIPMENTS.name, delete_keys(stores.read(SHIPMENTS), deleted, "shipment_id"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.money import as_total
-from waybill.operators.changelog import latest, with_op
+from waybill.operators.changelog import latest, once_each, with_op
 from waybill.operators.constraints import DELETED, PRIMARY_KEY, UNIQUE, Rule, judge_deletes, row_rules
 from waybill.operators.joins import join_summary
 from waybill.operators.mutations import add_column, delete_keys
@@ -15,6 +15,7 @@ from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 
 INSERT_JOURNAL = "vehicle_insert_journal"
+DELETE_REQUESTS = "vehicle_delete_requests"
 DELETE_JOURNAL = "vehicle_delete_journal"
 QUARANTINE = "vehicle_quarantine"
 
@@ -98,7 +99,8 @@ def vehicle_cascade_delete(spark: SparkSession, data_dir: str, stores: Stores |
     is_deleted = F.col("outcome") == DELETED
 
     def delete_vehicles(transaction: Transaction) -> None:
-        requests = with_op(read_table(spark, data_dir, VEHICLE_CHANGES), DELETE)
+        deletes = with_op(read_table(spark, data_dir, VEHICLE_CHANGES), DELETE)
+        requests = transaction.append_new_changes(DELETE_REQUESTS, once_each(deletes, "vehicle_id"))
         judged = transaction.append(DELETE_JOURNAL, judge_deletes(requests, VEHICLES, stores.read))
         transaction.replace(VEHICLES.name, delete_keys(stores.read(VEHICLES), judged.where(is_deleted), "vehicle_id"))
 
