@@ -73,7 +73,9 @@ class Workshop:
         return outcomes
 
     def table(self) -> list[tuple]:
-        added = [bill | {"maintenance_id": key} for key, bill in enumerate(self.added, self.highest_id + 1)]
+        """The resulting rows. New bills are numbered as they arrived, whenever their transactions ran."""
+        arrived = sorted(self.added, key=lambda bill: bill["change_id"])
+        added = [bill | {"maintenance_id": key} for key, bill in enumerate(arrived, self.highest_id + 1)]
         return [tuple(bill[name] for name in MAINTENANCE.columns) for bill in (*self.bills.values(), *added)]
 
 

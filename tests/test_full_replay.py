@@ -1,10 +1,9 @@
 """After all three logs have been replayed, every rule holds and every side effect has happened."""
 
-from collections import Counter
-
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import awkward_tables
 from tests.row_by_row import Workshop, in_transactions
 from tests.support import Stopped, in_order, read_rows, rows_of, stop_at_commit, write_folder
 from waybill.operators.constraints import validate
@@ -23,20 +22,27 @@ from waybill.sources.inputs import read_tables
 from waybill.sources.stores import Stores
 
 
+@pytest.fixture(scope="module", params=["awkward", "sample"])
+def data_dir(request, folders, tmp_path_factory):
+    if request.param == "sample":
+        return folders["sample"]
+    return write_folder(tmp_path_factory.mktemp("input"), **awkward_tables(seed=4, size=4))
+
+
 @pytest.fixture(scope="module")
-def replayed(spark, sample_dir, tmp_path_factory):
+def replayed(spark, data_dir, tmp_path_factory):
     """The loaded tables, and the stores and summary after a replay that was stopped twice on the way."""
     root = tmp_path_factory.mktemp("stores")
 
     def stores():
         return Stores.at(spark, root / "operations", root / "support", "catch-up")
 
-    fleet_store_load(spark, sample_dir, stores())
+    fleet_store_load(spark, data_dir, stores())
     loaded = {table.name: [row.asDict() for row in stores().read(table).collect()] for table in CORE_TABLES}
     for step in ("cascade-replayed-deletes", "book-payments"):
         with pytest.raises(Stopped):
-            full_change_replay(spark, sample_dir, stop_at_commit(stores(), step))
-    return loaded, stores(), full_change_replay(spark, sample_dir, stores()).collect()
+            full_change_replay(spark, data_dir, stop_at_commit(stores(), step))
+    return loaded, stores(), full_change_replay(spark, data_dir, stores()).collect()
 
 
 def test_every_rule_holds(replayed):
@@ -47,7 +53,7 @@ def test_every_rule_holds(replayed):
         assert (table.name, rows.select(table.id).distinct().count()) in [row[:2] for row in summary]
 
 
-def test_vehicles_and_bills_are_those_of_a_row_by_row_run(replayed, sample_dir, tmp_path):
+def test_vehicles_and_bills_are_those_of_a_row_by_row_run(replayed, data_dir, tmp_path):
     loaded, stores, _ = replayed
     vehicles, bills = {row["vehicle_id"]: row for row in loaded["vehicles"]}, loaded["maintenance"]
     applied = stores.operations.read(VEHICLE_JOURNAL).where("outcome = 'applied'").collect()
@@ -59,7 +65,7 @@ def test_vehicles_and_bills_are_those_of_a_row_by_row_run(replayed, sample_dir,
             del vehicles[key]
             bills = [bill for bill in bills if bill["vehicle_id"] != key]
 
-    given = {name: read_rows(sample_dir, name) for name in ("maintenance_changes", "business_limits")}
+    given = {name: read_rows(data_dir, name) for name in ("maintenance_changes", "business_limits")}
     workshop = Workshop(write_folder(tmp_path, vehicles=vehicles.values(), maintenance=bills, **given), limited=True)
     before = {key: workshop.total(key) for key in vehicles}
     workshop.run(in_transactions(workshop.log))
@@ -74,20 +80,20 @@ def test_vehicles_and_bills_are_those_of_a_row_by_row_run(replayed, sample_dir,
     assert audited == sorted((key, before[key], after[key]) for key in vehicles if before[key] != after[key])
 
 
-def test_stored_shipments_are_updated_and_only_unpaid_ones_removed(replayed, sample_dir):
+def test_stored_shipments_are_updated_and_only_unpaid_ones_removed(replayed, data_dir):
     loaded, stores, _ = replayed
     statuses = {row["shipment_id"]: row["status"] for row in loaded["shipments"]}
     paid, highest = {row["shipment_id"] for row in loaded["payments"]}, max(statuses)
-    for change in sorted(read_rows(sample_dir, "shipment_changes"), key=lambda row: row["change_id"]):
+    for change in sorted(read_rows(data_dir, "shipment_changes"), key=lambda row: row["change_id"]):
         key = change["shipment_id"]
         if key in statuses and change["op"] == "update" and change["status"] in SHIPMENT_STATUSES:
             statuses[key] = change["status"]
-        elif key in statuses and change["op"] != "update" and key not in paid:
+        elif key in statuses and change["op"] in ("insert", "delete") and key not in paid:
             del statuses[key]
 
     stored = rows_of(stores.read(SHIPMENTS), "shipment_id", "status")
     assert [row for row in stored if row[0] <= highest] == sorted(statuses.items())
-    assert Counter(key > highest for key, _ in stored)[True] == stores.operations.read("bookings").count() > 0
+    assert sum(key > highest for key, _ in stored) == stores.operations.read("bookings").count() > 0
 
 
 def test_vehicle_transactions(spark, tmp_path):

@@ -67,6 +67,15 @@ def test_spend_forecast(spark, sample_dir):
     assert result.forecast_cost.sum() == pytest.approx(result["next"].sum(), rel=0.25)
 
 
+def test_a_made_up_price_list_is_recovered_for_a_pairing_never_seen(spark, tmp_path):
+    works, parts = {"Clean": 1, "Refit": 3, "Renew": 9}, {"horn": 10, "pump": 40, "axle": 200}
+    priced = [(f"{work} {part}", works[work] * parts[part]) for work in works for part in parts]
+    earlier = [(f"{text} (job {n})", cost) for n in range(40) for text, cost in priced if text != "Refit pump"]
+    bills = [(key, 1, "2025-01-01", cost, text) for key, (text, cost) in enumerate(earlier)]
+    folder = write_folder(tmp_path, maintenance=[*bills, (-1, None, "2025-09-01", 1, "  REFIT pump (job 7) ")])
+    assert repair_cost_model(spark, folder).collect() == [(-1, 1, pytest.approx(120, rel=0.05))]
+
+
 @pytest.fixture(scope="module")
 def other_future_dir(tmp_path_factory):
     """The awkward tables with different outcomes for everything that happens from the cutoff on."""

@@ -58,10 +58,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
 
 
 def test_more_cuts_than_fit_one_generated_method(spark):
-    frame = spark.range(12_000).withColumns({"key": F.lit(1) + F.col("id") * 0, "tie": -F.col("id")})
-    groups = OrderedGroups(["key"], ["id", "tie"], {(1,): [(place, 0) for place in range(3, 12_000, 12)]})
-    counted = groups.running(frame, {"earlier": sum_before(F.lit(1))})
-    assert counted.where(F.col("earlier") == F.col("id")).count() == 12_000
+    frame = spark.range(12_000).withColumns({"kind": F.col("id") % 2, "key": F.col("id") % 25, "tie": -F.col("id")})
+    places = [(place, 0) for place in range(3, 12_000, 480)]
+    cuts = {(kind, key): places for kind in (0, 1) for key in range(3, 23)}
+    counted = OrderedGroups(["kind", "key"], ["id", "tie"], cuts).running(frame, {"earlier": sum_before(F.lit(1))})
+    assert counted.where("earlier = id div 50").count() == 12_000
 
 
 def test_ids_are_consecutive_in_order(spark):

@@ -1,7 +1,9 @@
 """Reading change logs, whose rows can arrive late and more than once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,21 @@ def once_each(log: DataFrame, *columns: str) -> DataFrame:
     return log.select("change_id", *columns).distinct()
 
 
+def once_each_in_stream(log: DataFrame) -> DataFrame:
+    """Every change of a stream once, however often and however late it is delivered.
+
+    A stream's own deduplication shuffles all copies of a change to one task. Thinning each Arrow
+    batch first keeps a flood of copies from all going there.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch.column("change_id").to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return log.mapInArrow(thinned, log.schema).dropDuplicates(["change_id"])
+
+
 def latest(
     log: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] = ("change_id",)
 ) -> DataFrame:

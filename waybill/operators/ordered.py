@@ -120,26 +120,26 @@ class OrderedGroups:
 
     def in_first_slice(self) -> Column:
         """True for every row of a small group, and for the leading slice of a large one."""
-        later = [f"({self._has_key(key)} AND NOT {_is_before(self.order, cuts[0])})" for key, cuts in self.cuts.items()]
-        return ~F.expr(_any_of(later))
-
-    def _has_key(self, key: tuple) -> str:
-        parts = (f"`{name}` <=> {'NULL' if value is None else value}" for name, value in zip(self.keys, key))
-        return " AND ".join(parts) or "true"
+        return or_zero(self._slice()) % _NUMBERS_PER_GROUP == 0
 
     def _slice(self) -> Column:
         """The number of a row's slice, null in a small group. Each large group has a range of numbers."""
-        cases = (
-            f"WHEN {self._has_key(key)} THEN {_binary_search(self.order, cuts, group * _NUMBERS_PER_GROUP)}"
-            for group, (key, cuts) in enumerate(self.cuts.items())
-        )
-        return F.expr(f"CASE {' '.join(cases)} END")
+        within = {}
+        for group, (key, cuts) in enumerate(self.cuts.items()):
+            numbers = [f"{group * _NUMBERS_PER_GROUP + number}L" for number in range(len(cuts) + 1)]
+            within[key] = f"if({_equals(self.keys, key)}, {_binary_search(self.order, cuts, numbers)}, NULL)"
+        searches = [within.pop(key) for key in self.cuts if None in key]
+        if keys := sorted(within):
+            searches.append(_binary_search(self.keys, keys[1:], [within[key] for key in keys]))
+        return F.expr(f"coalesce({', '.join([*searches, 'bigint(NULL)'])})")
 
     def _other_slices(self, rows: DataFrame, stage: dict[str, Running]) -> DataFrame:
         """One row per slice of a large group, with the aggregates of the group's other slices."""
+        for name, values in zip(self.keys, zip(*self.cuts)):
+            if None not in values:
+                rows = rows.where(f"`{name}` IN ({', '.join(map(str, values))})")
         per_slice = (
-            rows.where(_any_of([self._has_key(key) for key in self.cuts]))
-            .groupBy("_slice")
+            rows.groupBy("_slice")
             .agg(*(running.combine(running.value).alias(name) for name, running in stage.items()))
             .withColumn("_group", F.floor(F.col("_slice") / _NUMBERS_PER_GROUP))
         )
@@ -164,27 +164,26 @@ def _merge(running: Running, own: Column, others: Column) -> Column:
     return F.greatest(own, others) if running.combine is F.max else F.least(own, others)
 
 
-# The conditions below can have thousands of terms. As SQL text they reach the JVM in one call.
+# A search can have thousands of terms. As SQL text they reach the JVM in one call.
+
 
+def _equals(columns: Sequence[str], place: tuple) -> str:
+    parts = (f"`{name}` <=> {'NULL' if value is None else value}" for name, value in zip(columns, place))
+    return " AND ".join(parts) or "true"
 
-def _is_before(order: Sequence[str], place: tuple) -> str:
-    name, value = order[0], place[0]
-    if len(order) == 1:
+
+def _is_before(columns: Sequence[str], place: tuple) -> str:
+    name, value = columns[0], place[0]
+    if len(columns) == 1:
         return f"(`{name}` < {value})"
-    return f"(`{name}` < {value} OR `{name}` = {value} AND {_is_before(order[1:], place[1:])})"
+    return f"(`{name}` < {value} OR `{name}` = {value} AND {_is_before(columns[1:], place[1:])})"
 
 
-def _binary_search(order: Sequence[str], cuts: list[tuple], first_number: int) -> str:
+def _binary_search(columns: Sequence[str], cuts: list[tuple], results: list[str]) -> str:
+    """Choose among `results`, of which there is one more than `cuts`, by where the columns fall."""
     if not cuts:
-        return f"{first_number}L"
+        return results[0]
     middle = len(cuts) // 2
-    before = _binary_search(order, cuts[:middle], first_number)
-    after = _binary_search(order, cuts[middle + 1 :], first_number + middle + 1)
-    return f"if({_is_before(order, cuts[middle])}, {before}, {after})"
-
-
-def _any_of(conditions: list[str]) -> str:
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else "false"
-    middle = len(conditions) // 2
-    return f"({_any_of(conditions[:middle])} OR {_any_of(conditions[middle:])})"
+    before = _binary_search(columns, cuts[:middle], results[: middle + 1])
+    after = _binary_search(columns, cuts[middle + 1 :], results[middle + 1 :])
+    return f"if({_is_before(columns, cuts[middle])}, {before}, {after})"

@@ -36,7 +36,7 @@ FAILURES = (INVALID, REFUSED)
 # Screening is repeated for as long as it leaves less than this share of the changes unsettled.
 _WORTH_SCREENING = 0.75
 # Where changes really do hang on each other, steps grow up to this many times, to save passes.
-_LARGEST_STEP_GROWTH = 16
+_LARGEST_STEP_GROWTH = 64
 
 _ORDER = ["turn", "change_id"]
 _STEP_COLUMNS = "lane turn op valid amount least most item gone value owner total ceiling".split()

@@ -38,6 +38,7 @@ def two_store_placement(spark: SparkSession, data_dir: str, stores: Stores | Non
             for origin, rows in ((store_name, stores.read(table)), (_INPUT, read_table(spark, data_dir, table)))
         )
     )
+    # Two rows per table, which must be equal apart from the store.
     measured = figures.collect()
     if len({(row.table_name, row.row_count, row.checksum) for row in measured}) != len(measured) // 2:
         raise ReconciliationError(f"A stored table differs from its input: {measured}")

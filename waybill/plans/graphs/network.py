@@ -51,7 +51,7 @@ def crew_pools(spark: SparkSession, source: Source) -> DataFrame:
         return rows.select(F.lit(kind).alias("member_type"), F.col(key).alias("member_id"), "pool_id")
 
     pooled_drivers = as_members(anchors.join(pooled, "node"), "driver", "driver_id")
-    members = as_members(pooled, "vehicle", "node").union(pooled_drivers)
+    members = materialize(as_members(pooled, "vehicle", "node").union(pooled_drivers))
     sizes = members.groupBy("pool_id").agg(
         *(F.count_if(F.col("member_type") == kind).alias(f"pool_{kind}s") for kind in ("vehicle", "driver"))
     )

@@ -132,7 +132,7 @@ def skipped_changes(judged: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def as_new_bills(inserts: DataFrame, maintenance: DataFrame) -> DataFrame:
-    """Turn inserts into maintenance rows, with consecutive ids after the table's highest."""
+    """Turn inserts into maintenance rows, numbered on from the table's highest id in order of arrival."""
     numbered = assign_ids(inserts, "maintenance_id", "change_id", after=highest_id(maintenance, "maintenance_id"))
     return conform(numbered, MAINTENANCE.fields)
 

@@ -18,7 +18,7 @@ MIN_STEP_ROWS = "spark.waybill.minStepRows"
 # A table that a stream keeps current is rewritten whole once in this many batches.
 FOLD_EVERY = "spark.waybill.foldEveryBatches"
 
-_DEFAULTS = {MIN_SLICE_ROWS: 100_000, MIN_STEP_ROWS: 250_000, FOLD_EVERY: 16}
+_DEFAULTS = {MIN_SLICE_ROWS: 10_000, MIN_STEP_ROWS: 50_000, FOLD_EVERY: 16}
 
 SETTINGS = {
     "spark.ui.enabled": "false",

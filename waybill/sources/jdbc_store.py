@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from waybill.schema import BUSINESS_LIMITS, CORE_TABLES
-from waybill.session import materialize, shared_folder
+from waybill.session import CHECKPOINT_DIR, materialize
 from waybill.sources.database import Database, quoted
 from waybill.sources.store import Staged, Store
 
@@ -105,7 +105,8 @@ class JdbcStore(Store):
 
     def stream_checkpoint(self, name: str) -> str:
         database = uuid.uuid5(uuid.NAMESPACE_URL, self.database.url).hex
-        return f"{shared_folder(self.spark)}/waybill-streams/{database}/{name}"
+        # A temporary folder would not do even on one machine: the next run must find this again.
+        return f"{self.spark.conf.get(CHECKPOINT_DIR)}/waybill-streams/{database}/{name}"
 
     def _moves(self, name: str, staging: str, staged: Staged) -> Iterator[str]:
         """The SQL that makes staged rows part of a table, creating or widening it if need be."""

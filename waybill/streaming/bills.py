@@ -42,7 +42,7 @@ def stream_validate(
     stores = stores or Stores.trial(spark, data_dir)
     support, vehicles = stores.support, stores.read(VEHICLES)
     log = read_stream(spark, data_dir, MAINTENANCE_CHANGES, files_per_batch)
-    bills = with_op(log, INSERT).dropDuplicates(["change_id"])
+    bills = once_each_in_stream(with_op(log, INSERT))
 
     def sort_out(batch: Batch) -> None:
         judged = with_verdict(batch.rows, vehicles).withColumn("reason", F.nullif("verdict", F.lit(OK)))
@@ -98,7 +98,7 @@ def stream_limit_guard(
     stores = stores or Stores.trial(spark, data_dir)
     support, name = stores.support, VEHICLE_TOTAL.name
     log = read_stream(spark, data_dir, MAINTENANCE_CHANGES, files_per_batch)
-    bills = well_formed_inserts(log).dropDuplicates(["change_id"])
+    bills = once_each_in_stream(well_formed_inserts(log))
     opening = materialize(with_totals(stores.read(VEHICLES).select("vehicle_id"), stores.read(MAINTENANCE)))
     threshold = active_threshold(spending_rules(stores, data_dir))
 
