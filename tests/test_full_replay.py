@@ -12,11 +12,11 @@ from waybill.plans.lifecycle.loading import fleet_store_load
 from waybill.schema import (
     CORE_TABLES,
     MAINTENANCE,
-    SHIPMENTS,
     SHIPMENT_STATUSES,
-    VEHICLES,
+    SHIPMENTS,
     VEHICLE_AUDIT,
     VEHICLE_CHANGES,
+    VEHICLES,
 )
 from waybill.sources.inputs import read_tables
 from waybill.sources.stores import Stores

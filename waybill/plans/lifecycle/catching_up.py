@@ -27,9 +27,9 @@ from waybill.schema import (
     OPS,
     SHIPMENTS,
     UPDATE,
-    VEHICLES,
     VEHICLE_AUDIT,
     VEHICLE_CHANGES,
+    VEHICLES,
 )
 from waybill.session import at_once, materialize
 from waybill.sources.inputs import read_unjournaled

@@ -40,9 +40,9 @@ from waybill.schema import (
     MAX_MONEY,
     OPS,
     UNDER_MAINTENANCE,
-    VEHICLES,
     VEHICLE_AUDIT,
     VEHICLE_TOTAL,
+    VEHICLES,
 )
 from waybill.session import at_once
 from waybill.sources.inputs import read_table, read_unjournaled

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import total
 from waybill.functions.nulls import or_zero
-from waybill.operators.changelog import with_op
+from waybill.operators.changelog import once_each_in_stream, with_op
 from waybill.operators.ordered import OrderedGroups
 from waybill.plans.measures import spending_per_vehicle, with_totals
 from waybill.plans.workshop.bills import (
@@ -19,7 +19,7 @@ from waybill.plans.workshop.bills import (
     with_verdict,
 )
 from waybill.plans.workshop.limits import active_threshold, spending_rules
-from waybill.schema import INSERT, MAINTENANCE, MAINTENANCE_CHANGES, UNDER_MAINTENANCE, VEHICLES, VEHICLE_TOTAL
+from waybill.schema import INSERT, MAINTENANCE, MAINTENANCE_CHANGES, UNDER_MAINTENANCE, VEHICLE_TOTAL, VEHICLES
 from waybill.session import materialize
 from waybill.sources.inputs import read_stream
 from waybill.sources.stores import Stores
