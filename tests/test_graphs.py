@@ -45,6 +45,14 @@ def test_many_small_loops_that_lead_into_each_other(spark, tmp_path):
     assert_job_matches_sql(spark, hierarchy_cycles, write_folder(tmp_path, hier=pairs))
 
 
+def test_a_long_two_way_road_that_ends_in_a_long_ring(spark, tmp_path):
+    road = [(n, n + 1, 1 + n % 3) for n in range(300)] + [(n + 1, n, 2) for n in range(300)]
+    ring = [(n, n + 1, 1) for n in range(300, 500)] + [(500, 300, 1)]
+    pairs = [(0, -1, 1), (0, 150, 300), (7, 7, 1), *road, *ring]
+    routes = [(key, f"{a:03}", f"{b:03}", km, "Rural") for key, (a, b, km) in enumerate(pairs)]
+    assert_job_matches_sql(spark, route_network_distances, write_folder(tmp_path, routes=routes))
+
+
 def test_components_of_long_chains_in_any_order_of_ids(spark):
     nodes = random.Random(0).sample(range(-1000, 1000), 2000)
     chains = nodes[:1500], nodes[1500:]

@@ -1,3 +1 @@
 """Reports, integrity checks and change processing for a road haulier's data, on PySpark."""
-
-__version__ = "0.1.0"

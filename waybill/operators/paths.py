@@ -4,6 +4,9 @@ Every search runs until it finds nothing new, with no limit on depth or rows, an
 harmless. Each step is written to the shared folder, so a lost executor costs one step at most.
 """
 
+from collections.abc import Iterator
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,10 @@ from waybill.operators.joins import join_summary, union_all
 from waybill.schema import TOTAL
 from waybill.session import materialize
 
+# A search for shortest distances that needs no more steps than this builds no shortcuts.
+_PLAIN_STEPS = 16
+_SHORTCUT_DOUBLINGS = 20
+
 
 def links_of(rows: DataFrame, source: str, target: str) -> DataFrame:
     """The distinct links between two columns, where both are filled."""
@@ -108,18 +115,49 @@ def reachable_from(links: DataFrame, starts: DataFrame) -> DataFrame:
     return reachable(join_summary(links, on_the_way, "source", "left_semi"))
 
 
+def _corridor_shortcuts(links: DataFrame) -> Iterator[DataFrame]:
+    """Links that run 2, 4, 8 and more legs straight on through nodes with only two neighbours.
+
+    A link has at most one such continuation, so no set is larger than the one before.
+    """
+    ends = links.select("source", "target")
+    corridors = ends.union(reversed_links(ends)).distinct().groupBy("source").count().where(F.col("count") == 2)
+    corridors = materialize(corridors.select("source"))
+    for _ in range(_SHORTCUT_DOUBLINGS):
+        links = materialize(
+            _chained(links, links.join(corridors, "source", "left_semi"))
+            .where(F.col("head.source") != F.col("tail.target"))
+            .select(
+                "head.source",
+                "tail.target",
+                (F.col("head.length") + F.col("tail.length")).cast(TOTAL).alias("length"),
+                (F.col("head.legs") + F.col("tail.legs")).alias("legs"),
+            )
+        )
+        if links.isEmpty():
+            return
+        yield links
+
+
 def shortest_distances(links: DataFrame, starts: DataFrame) -> DataFrame:
     """The least `distance` from any of `starts` to each `node`, and the fewest `legs` that achieve it.
 
-    Links carry a positive `length`. Each step follows only the links of nodes that have just improved.
+    Links carry a positive `length`. Each step follows only the links of nodes that have just
+    improved. A search that goes on for long is given ever longer shortcuts along chains of nodes.
     """
-    links = materialize(links.groupBy("source", "target").agg(F.min("length").alias("length")))
+    shortest = links.where(F.col("source") != F.col("target")).groupBy("source", "target")
+    links = materialize(shortest.agg(F.min("length").cast(TOTAL).alias("length"), F.lit(1).alias("legs")))
+    shortcuts = chain([None] * _PLAIN_STEPS, _corridor_shortcuts(links))
+
     origin = F.struct(F.lit(0).cast(TOTAL).alias("distance"), F.lit(0).alias("legs"))
     known = materialize(starts.select("node", origin.alias("best"), F.lit(True).alias("improved")))
     onward = F.struct(
-        (F.col("best.distance") + F.col("length")).cast(TOTAL).alias("distance"), (F.col("best.legs") + 1).alias("legs")
+        (F.col("best.distance") + F.col("length")).cast(TOTAL).alias("distance"),
+        (F.col("best.legs") + F.col("legs")).alias("legs"),
     )
     while not (improved := known.where("improved")).isEmpty():
+        if (longer := next(shortcuts, None)) is not None:
+            links = links.unionByName(longer)
         offers = improved.join(links, F.col("node") == F.col("source")).select(
             F.col("target").alias("node"), onward.alias("best")
         )
