@@ -54,12 +54,12 @@ def folders(sample_dir, awkward_dir, empty_dir):
     return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
-@pytest.fixture(scope="module", autouse=True)
+@pytest.fixture(scope="session", autouse=True)
 def start_concurrent_tests(request, tmp_path_factory):
-    """Run a module's tests that are marked `concurrent` in threads, each with a session of its own.
+    """Run the tests that are marked `concurrent` in threads, each with a Spark session of its own.
 
     On small tables a job spends its time planning, on one core. Apart from `tmp_path`, such a test
-    can use only fixtures of module or session scope.
+    can use only the fixtures above.
     """
 
     def argument(test, name):
@@ -73,7 +73,7 @@ def start_concurrent_tests(request, tmp_path_factory):
 
     pool = ThreadPoolExecutor(os.cpu_count())
     for test in request.session.items:
-        if test.module is request.module and test.get_closest_marker("concurrent"):
+        if test.get_closest_marker("concurrent"):
             arguments = {name: argument(test, name) for name in inspect.signature(test.function).parameters}
             test.stash[_OUTCOME] = pool.submit(test.function, **arguments)
     yield

@@ -17,8 +17,7 @@ pytestmark = pytest.mark.concurrent
 on_each_folder = pytest.mark.parametrize("folder", ["awkward", "sample", "crowded"])
 
 
-@pytest.fixture(scope="module")
-def crowded_dir(tmp_path_factory):
+def crowded_folder(folder) -> str:
     """More distinct values than any of the sketches can hold exactly."""
     rng = random.Random(0)
 
@@ -29,7 +28,7 @@ def crowded_dir(tmp_path_factory):
         return f"2025-01-{rng.randint(2, 28):02}T{rng.randrange(24):02}:{rng.randrange(60):02}"
 
     return write_folder(
-        tmp_path_factory.mktemp("crowded"),
+        folder,
         routes=[{"route_id": 1}],
         vehicles=[{"vehicle_id": 1}],
         shipments=[(key, resource(), resource(), 1, "2025-01-01", end(), "Delivered") for key in range(80_000)],
@@ -37,11 +36,6 @@ def crowded_dir(tmp_path_factory):
     )
 
 
-@pytest.fixture(scope="module")
-def folders(awkward_dir, sample_dir, crowded_dir):
-    return {"awkward": awkward_dir, "sample": sample_dir, "crowded": crowded_dir}
-
-
 def stands_near(value, ordered, fraction, tolerance) -> bool:
     """Whether `value` is in the sorted list at a position near the given fraction of its length."""
     first, last = bisect.bisect_left(ordered, value) + 1, bisect.bisect_right(ordered, value)
@@ -50,8 +44,8 @@ def stands_near(value, ordered, fraction, tolerance) -> bool:
 
 
 @on_each_folder
-def test_active_fleet(spark, folders, folder):
-    data_dir = folders[folder]
+def test_active_fleet(spark, folders, folder, tmp_path):
+    data_dir = folders.get(folder) or crowded_folder(tmp_path)
     exact = duckdb_over(data_dir).sql("""
         SELECT date_trunc('month', start_date)::DATE, type, count(*),
                count(DISTINCT vehicle_id), count(DISTINCT driver_id)
@@ -64,8 +58,8 @@ def test_active_fleet(spark, folders, folder):
 
 
 @on_each_folder
-def test_transit_percentiles(spark, folders, folder):
-    data_dir = folders[folder]
+def test_transit_percentiles(spark, folders, folder, tmp_path):
+    data_dir = folders.get(folder) or crowded_folder(tmp_path)
     exact = duckdb_over(data_dir).sql("""
         SELECT route_id, list_sort(list((epoch_us(end_date) - epoch_us(start_date)) // 1000000))
         FROM shipments WHERE status = 'Delivered' AND end_date > start_date AND route_id IS NOT NULL
@@ -77,8 +71,8 @@ def test_transit_percentiles(spark, folders, folder):
 
 
 @on_each_folder
-def test_busiest_resources(spark, folders, folder):
-    data_dir = folders[folder]
+def test_busiest_resources(spark, folders, folder, tmp_path):
+    data_dir = folders.get(folder) or crowded_folder(tmp_path)
     database = duckdb_over(data_dir)
     ((total,),) = database.sql("SELECT count(*) FROM shipments").fetchall()
     exact = {
@@ -93,8 +87,8 @@ def test_busiest_resources(spark, folders, folder):
 
 
 @on_each_folder
-def test_costly_bills(spark, folders, folder):
-    data_dir = folders[folder]
+def test_costly_bills(spark, folders, folder, tmp_path):
+    data_dir = folders.get(folder) or crowded_folder(tmp_path)
     exact = duckdb_over(data_dir).sql("""
         SELECT maintenance_id, vehicle_id, type, cost
         FROM maintenance JOIN vehicles USING (vehicle_id) WHERE cost >= 0""")

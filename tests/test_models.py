@@ -76,8 +76,7 @@ def test_a_made_up_price_list_is_recovered_for_a_pairing_never_seen(spark, tmp_p
     assert repair_cost_model(spark, folder).collect() == [(-1, 1, pytest.approx(120, rel=0.05))]
 
 
-@pytest.fixture(scope="module")
-def other_future_dir(tmp_path_factory):
+def with_another_future(folder) -> str:
     """The awkward tables with different outcomes for everything that happens from the cutoff on."""
     tables = awkward_tables(seed=1)
 
@@ -93,13 +92,14 @@ def other_future_dir(tmp_path_factory):
         return (*named, date, "777", description) if is_late(date) and cost and float(cost) > 0 else bill
 
     changed = {"shipments": map(later, tables["shipments"]), "maintenance": map(dearer, tables["maintenance"])}
-    return write_folder(tmp_path_factory.mktemp("future"), **tables | changed)
+    return write_folder(folder, **tables | changed)
 
 
 @pytest.mark.parametrize(
     "job", [transit_time_model, cancellation_risk_model, repair_cost_model, maintenance_spend_forecast]
 )
-def test_odd_rows_get_a_finite_prediction_that_ignores_the_future(spark, awkward_dir, other_future_dir, job):
+def test_odd_rows_get_a_finite_prediction_that_ignores_the_future(spark, awkward_dir, tmp_path, job):
     predictions = [row[2] for row in rows_of(job(spark, awkward_dir))]
     assert predictions and all(math.isfinite(value) and value >= 0 for value in predictions)
-    assert [row[2] for row in rows_of(job(spark, other_future_dir))] == pytest.approx(predictions, rel=1e-4)
+    others = [row[2] for row in rows_of(job(spark, with_another_future(tmp_path)))]
+    assert others == pytest.approx(predictions, rel=1e-4)

@@ -67,12 +67,8 @@ def new_bill(change_id, vehicle_id, cost):
     return change_id, change_id, "insert", DAY, None, vehicle_id, DAY, cost, None, None
 
 
-@pytest.fixture(scope="module")
-def fleet(tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("fleet"), **FLEET)
-
-
-def test_standing_reports(spark, fleet):
+def test_standing_reports(spark, tmp_path):
+    fleet = write_folder(tmp_path / "fleet", **FLEET)
     assert revenue_by_vehicle_type(spark, fleet).collect() == [("Van", 3000), ("Truck", 10500)]
     assert rows_of(vehicle_downtime(spark, fleet)) == [(1, 2), (2, 1), (3, 1), (4, 1)]
     assert top_driver(spark, fleet).collect() == [(1, "Name 1", 2)]
@@ -80,7 +76,8 @@ def test_standing_reports(spark, fleet):
     assert top_avg_maintenance_cost(spark, fleet).collect() == [(3, 2000), (2, 1320), (1, 625), (4, 600)]
 
 
-def test_the_established_view_counts_twice_and_the_balance_does_not(spark, fleet):
+def test_the_established_view_counts_twice_and_the_balance_does_not(spark, tmp_path):
+    fleet = write_folder(tmp_path / "fleet", **FLEET)
     figures = ("vehicle_id", "total_maintenance_cost", "total_income", "net_balance")
     others = [(2, 1320, 1200, -120), (3, 2000, 3000, 1000), (4, 600, 2500, 1900), (5, 0, 0, 0)]
     assert rows_of(vehicle_financial_summary(spark, fleet), *figures) == [(1, 2500, 13600, 12350), *others]
@@ -94,7 +91,8 @@ def test_sql_users_get_the_tables_the_view_and_the_alert_function(spark, tmp_pat
     assert spark.sql(flagged).collect() == [(1000,)]
 
 
-def test_fragments(spark, fleet):
+def test_fragments(spark, tmp_path):
+    fleet = write_folder(tmp_path / "fleet", **FLEET)
     stores = Stores.trial(spark, fleet)
     expected = [("A", 1, 5), ("ALL", 5, 15), ("B", 4, 10), ("unmatched", 0, 0)]
     assert rows_of(shipment_fragmentation(spark, fleet, stores)) == expected
@@ -103,14 +101,17 @@ def test_fragments(spark, fleet):
     assert rows_of(remote_shipments_by_status(spark, fleet, stores)) == [("Delivered", 3), ("In Transit", 1)]
 
 
-def test_recursion(spark, fleet):
+def test_recursion(spark, tmp_path):
+    fleet = write_folder(tmp_path / "fleet", **FLEET)
     paths = rows_of(hierarchy_closure(spark, fleet))
     assert [path for path in paths if path[2] > 1] == [(6, 1, 2), (7, 1, 2), (8, 1, 2)] and len(paths) == 9
     assert rows_of(isa_closure(spark, fleet).groupBy("depth").count()) == [(1, 8), (2, 6), (3, 2)]
     assert isa_inference(spark, fleet).collect()[-1] == ("Rigid", "Motor", 2)
 
 
-def test_three_days_in_the_workshop(spark, fleet, tmp_path):
+def test_three_days_in_the_workshop(spark, tmp_path):
+    fleet = write_folder(tmp_path / "fleet", **FLEET)
+
     def day(name, *changes):
         return write_folder(tmp_path / name, maintenance_changes=changes), stores_over(spark, fleet, tmp_path, name)
 
@@ -176,7 +177,8 @@ def test_only_an_idle_vehicle_can_be_deleted_and_its_bills_go_with_it(spark, tmp
     assert rows_of(stores.read(MAINTENANCE), "maintenance_id") == [(key,) for key in (1, 2, 3, 4, 5, 7)]
 
 
-def test_a_rule_is_added_once_and_only_if_valid(spark, fleet):
+def test_a_rule_is_added_once_and_only_if_valid(spark, tmp_path):
+    fleet = write_folder(tmp_path / "fleet", **FLEET)
     stores = Stores.trial(spark, fleet)
     for threshold in (7, 8):
         rules = append_limit_rule(spark, fleet, stores, "NEW", Decimal(threshold), "N")
@@ -186,7 +188,9 @@ def test_a_rule_is_added_once_and_only_if_valid(spark, fleet):
             append_limit_rule(spark, fleet, stores, **bad)
 
 
-def test_a_second_load_is_checked_against_the_stored_rows(spark, fleet, tmp_path):
+def test_a_second_load_is_checked_against_the_stored_rows(spark, tmp_path):
+    fleet = write_folder(tmp_path / "fleet", **FLEET)
+
     def stores(run_id):
         return Stores.at(spark, tmp_path / "operations", tmp_path / "support", run_id)
 

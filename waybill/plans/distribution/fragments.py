@@ -42,18 +42,20 @@ def read_fragment(stores: Stores, fragment: str) -> DataFrame:
     return _home(stores, fragment).read(TABLES[fragment]).to(SHIPMENTS.schema)
 
 
+def _remote_part(shipments: DataFrame) -> DataFrame:
+    return shipments.where(F.col("status").isin(*FRAGMENT_STATUSES["B"]))
+
+
 def split_shipments(stores: Stores, shipments: DataFrame) -> None:
     """Replace both fragments, and the rows set aside, with the parts of `shipments`."""
-    status = F.col("status")
-    remote = shipments.where(status.isin(*FRAGMENT_STATUSES["B"]))
-    local = shipments.where(fragment_of(status) != "B")
-    local = local.withColumn("reason", F.when(fragment_of(status) == UNMATCHED, "domain:status"))
+    fragment = fragment_of(F.col("status"))
+    local = shipments.where(fragment != "B").withColumn("reason", F.when(fragment == UNMATCHED, "domain:status"))
 
     def write_local(transaction: Transaction) -> None:
         transaction.replace_or_set_aside(TABLES["A"], TABLES[UNMATCHED], local)
 
     def write_remote(transaction: Transaction) -> None:
-        transaction.replace(TABLES["B"], remote)
+        transaction.replace(TABLES["B"], _remote_part(shipments))
 
     at_once(
         stores.spark,
@@ -88,7 +90,10 @@ def _fragmented(spark: SparkSession, data_dir: str, stores: Stores | None) -> St
 
 
 def _remote_fragment(stores: Stores) -> DataFrame:
-    stores.support.link([TABLES["B"]], prefix="remote_")
+    """Fragment B under its local name. Until the shipments are split, it is their part that belongs there."""
+    is_split = stores.support.has(TABLES["B"])
+    rows = read_fragment(stores, "B") if is_split else _remote_part(stores.read(SHIPMENTS))
+    rows.createOrReplaceTempView(REMOTE_VIEW)
     return stores.spark.table(REMOTE_VIEW)
 
 
@@ -113,14 +118,14 @@ def shipment_fragmentation(spark: SparkSession, data_dir: str, stores: Stores |
 
 
 def shipments_by_status(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
-    """The number of shipments per status, over the local and the remote fragment together."""
+    """The number of shipments per status, over both fragments. Unsplit shipments are split first."""
     whole = recombine(_fragmented(spark, data_dir, stores))
     return whole.groupBy("status").agg(F.count("*").alias("total_shipments")).orderBy("status")
 
 
 def remote_shipments_by_status(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """The remote fragment's shipments per status, of those whose vehicle the local store knows."""
-    stores = _fragmented(spark, data_dir, stores)
+    stores = stores or Stores.trial(spark, data_dir)
     return (
         _remote_fragment(stores)
         .groupBy("vehicle_id", "status")
@@ -135,7 +140,7 @@ def remote_fragment_preview(
     spark: SparkSession, data_dir: str, stores: Stores | None = None, top: int = 5
 ) -> DataFrame:
     """The first rows of the remote fragment by id, as a check that the link to it works."""
-    return _remote_fragment(_fragmented(spark, data_dir, stores)).orderBy("shipment_id").limit(top)
+    return _remote_fragment(stores or Stores.trial(spark, data_dir)).orderBy("shipment_id").limit(top)
 
 
 def fragment_migration(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
