@@ -92,11 +92,13 @@ def test_readers_see_nothing_of_a_step_until_all_of_it_is_written(spark, awkward
 
 
 def test_rows_of_the_wrong_type_are_not_appended(spark, tmp_path):
-    store = ParquetStore(spark, tmp_path, "first")
+    store = ParquetStore(spark, tmp_path / "a store", "first")
     store.create({"numbers": spark.range(1).schema})
     with pytest.raises(ValueError, match="lack the columns"):
         store.commit("step", lambda transaction: transaction.append("numbers", spark.sql("SELECT 'one' AS id")))
     assert store.read("numbers").isEmpty()
+    store.commit("step", lambda transaction: transaction.append("numbers", spark.sql("SELECT 1L AS id")))
+    assert store.read("numbers").collect() == [(1,)]
 
 
 def test_migration_leaves_each_shipment_once_and_in_its_own_fragment(spark, awkward_dir):

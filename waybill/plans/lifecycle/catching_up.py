@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import CLOSING_TIME
+from waybill.functions.nulls import or_zero
 from waybill.operators.changelog import with_op
 from waybill.operators.checksums import measure
 from waybill.operators.constraints import DELETED, NOT_FOUND, PRIMARY_KEY, RESTRICTED, UNIQUE, Rule, reason, row_rules
-from waybill.operators.joins import flag_matches, join_summary, union_all
+from waybill.operators.joins import join_summary, union_all
 from waybill.operators.replay import APPLIED, INVALID, Replay, applied
 from waybill.plans.distribution import bookings, updates
 from waybill.plans.lifecycle.loading import fleet_store_load
@@ -53,12 +54,12 @@ def judge_vehicle_changes(log: DataFrame, vehicles: DataFrame, shipments: DataFr
     # A stored holder has no change id, and a null sorts before every claim.
     holders = claims.groupBy("plate_no").agg(F.min(F.struct("change_id", "vehicle_id")).alias("holder"))
     in_use = shipments.groupBy("vehicle_id").agg(F.count("*").alias("trips"))
-    looked_up = join_summary(join_summary(changes, holders, "plate_no"), in_use, "vehicle_id")
+    standing = vehicles.select("vehicle_id", F.lit(1).alias("stored")).join(in_use, "vehicle_id", "full")
+    looked_up = join_summary(join_summary(changes, holders, "plate_no"), standing, "vehicle_id")
 
     plate_taken = Rule(UNIQUE, "plate_no", F.col("holder.vehicle_id") != F.col("vehicle_id"))
     broken = F.when(op == DELETE, F.when(F.col("trips") > 0, RESTRICTED)).otherwise(reason([*rules, plate_taken]))
-    checked = looked_up.select(*changes.columns, broken.alias("reason"))
-    checked = materialize(flag_matches(checked, vehicles, "vehicle_id", "stored"))
+    checked = materialize(looked_up.select(*changes.columns, "stored", broken.alias("reason")))
 
     # A vehicle's existence is a count that inserts raise, deletes lower, and each change must leave right.
     exists_after = (op != DELETE).cast("long")
@@ -73,7 +74,7 @@ def judge_vehicle_changes(log: DataFrame, vehicles: DataFrame, shipments: DataFr
             exists_after.alias("most"),
             F.col("vehicle_id").alias("item"),
             F.lit(False).alias("gone"),
-            F.col("stored").cast("long").alias("value"),
+            or_zero("stored").cast("long").alias("value"),
         )
     )
     wrong_existence = F.when(op == INSERT, f"{PRIMARY_KEY}:vehicle_id").otherwise(NOT_FOUND)

@@ -9,8 +9,11 @@ from waybill.sources.inputs import Source, read_table
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
-    """Expose each input table by name, the views `vehicle_financial_summary` and `spending_alerts`,
-    and the function `should_alert(vehicle_id)`."""
+    """Expose each table to SQL under its name.
+
+    With them come the views `vehicle_financial_summary` and `spending_alerts`, and the function
+    `should_alert(vehicle_id)`.
+    """
     for table in INPUT_TABLES:
         read_table(spark, source, table).createOrReplaceTempView(table.name)
     vehicle_financial_summary(spark, source)
