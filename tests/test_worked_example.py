@@ -6,7 +6,9 @@ import pytest
 
 from tests.support import rows_of, stores_over, write_folder
 from waybill.operators.constraints import RuleViolation
+from waybill.plans.distribution.bookings import booking_linked_insert
 from waybill.plans.distribution.fragments import remote_shipments_by_status, shipment_fragmentation
+from waybill.plans.distribution.placement import two_store_placement
 from waybill.plans.graphs.facts import isa_closure, isa_inference
 from waybill.plans.graphs.hierarchy import hierarchy_closure
 from waybill.plans.lifecycle.loading import fleet_store_load, rejected_table
@@ -23,7 +25,7 @@ from waybill.plans.workshop.changes import (
 from waybill.plans.workshop.guards import budget_cap_guard, limit_guard_inserts
 from waybill.plans.workshop.limits import append_limit_rule, spending_alerts
 from waybill.plans.workshop.totals import audit_total_rise
-from waybill.schema import MAINTENANCE, PAYMENTS, VEHICLE_AUDIT, VEHICLES
+from waybill.schema import MAINTENANCE, PAYMENTS, SHIPMENTS, VEHICLE_AUDIT, VEHICLES
 from waybill.sources.stores import Stores
 from waybill.views import register_views
 
@@ -101,6 +103,26 @@ def test_fragments(spark, tmp_path):
     assert rows_of(remote_shipments_by_status(spark, fleet, stores)) == [("Delivered", 3), ("In Transit", 1)]
 
 
+def test_placement_exposes_only_the_operations_tables(spark, tmp_path):
+    two_store_placement(spark, write_folder(tmp_path, **FLEET))
+    views = sorted(row.viewName for row in spark.sql("SHOW VIEWS").collect())
+    assert views == ["operations_drivers", "operations_routes", "operations_shipments", "operations_vehicles"]
+
+
+def test_a_booking_reaches_both_stores_or_neither(spark, tmp_path):
+    def booking(change_id, vehicle_id, payment):
+        return change_id, "operations", "insert", DAY, None, vehicle_id, 1, 1, "Pending", payment
+
+    log = [booking(1, 9, (10, "Cash")), booking(2, 3, (-10, "Cash")), booking(3, 3, (10, "Cash"))]
+    folder = write_folder(tmp_path, **FLEET | {"shipment_changes": log})
+    stores = Stores.trial(spark, folder)
+    booking_linked_insert(spark, folder, stores)
+    assert rows_of(stores.read(SHIPMENTS), "shipment_id", "vehicle_id")[5:] == [(6, 3)]
+    assert rows_of(stores.read(PAYMENTS), "payment_id", "shipment_id", "amount")[5:] == [(6, 6, 10)]
+    reasons = rows_of(stores.operations.read("booking_quarantine"), "change_id", "reason")
+    assert reasons == [(1, "foreign_key:vehicle_id"), (2, "range:amount")]
+
+
 def test_recursion(spark, tmp_path):
     fleet = write_folder(tmp_path / "fleet", **FLEET)
     paths = rows_of(hierarchy_closure(spark, fleet))
