@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import assert_job_matches_sql, in_order, rows_of, use_small_slices, write_folder
+from tests.support import assert_job_matches_sql, in_order, plan_of, rows_of, use_small_slices, write_folder
 from waybill.operators.ordered import OrderedGroups, max_before, min_after, min_of_group, sum_before, sum_of_group
 from waybill.operators.sequences import assign_ids, highest_id
 from waybill.plans.register.history import vehicle_status_history
@@ -70,6 +70,20 @@ def test_ids_are_consecutive_in_order(spark):
     assert [key for _, key in rows_of(assign_ids(frame, "key", "arrival", after=40))] == list(range(41, 5_041))
 
 
+def test_ids_follow_any_sort_order(spark):
+    names = spark.createDataFrame([("b",), (None,), ("é",), ("B",)], "name string")
+    numbered = assign_ids(names, "key", F.col("name").asc_nulls_last())
+    assert rows_of(numbered, "key", "name") == [(1, "B"), (2, "b"), (3, "é"), (4, None)]
+
+
+def test_the_plan_for_ids_does_not_grow_with_the_cluster(spark):
+    def branches_in_plan(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        return plan_of(assign_ids(spark.range(20_000), "key", "id")).count("(")
+
+    assert branches_in_plan(500) == branches_in_plan(4)
+
+
 def test_highest_id_of_an_empty_table_is_zero_and_can_be_negative(spark):
     assert highest_id(spark.range(0), "id") == 0
     assert highest_id(spark.range(-9, -4), "id") == -5

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.functions.nulls import or_zero
+from waybill.functions.ranges import constant_array, range_number
 from waybill.session import MIN_SLICE_ROWS, integer_setting, shuffle_partitions
 
 # These three bound both the sample from which the cuts are chosen and the broadcast slice table.
@@ -122,24 +123,35 @@ class OrderedGroups:
         """True for every row of a small group, and for the leading slice of a large one."""
         return or_zero(self._slice()) % _NUMBERS_PER_GROUP == 0
 
+    def _may_be_large(self) -> Column:
+        """A quick test that every row of a large group passes, and that can be pushed down to the files."""
+        passes = F.lit(True)
+        for name, values in zip(self.keys, zip(*self.cuts)):
+            listed = F.col(name).isin(sorted(set(values) - {None}))
+            passes &= listed | F.isnull(name) if None in values else listed
+        return passes
+
     def _slice(self) -> Column:
         """The number of a row's slice, null in a small group. Each large group has a range of numbers."""
-        within = {}
-        for group, (key, cuts) in enumerate(self.cuts.items()):
-            numbers = [f"{group * _NUMBERS_PER_GROUP + number}L" for number in range(len(cuts) + 1)]
-            within[key] = f"if({_equals(self.keys, key)}, {_binary_search(self.order, cuts, numbers)}, NULL)"
-        searches = [within.pop(key) for key in self.cuts if None in key]
-        if keys := sorted(within):
-            searches.append(_binary_search(self.keys, keys[1:], [within[key] for key in keys]))
-        return F.expr(f"coalesce({', '.join([*searches, 'bigint(NULL)'])})")
+        names = [*self.keys, *self.order]
+        splitters, numbers = [], [None]
+        for group, key in enumerate(sorted(self.cuts, key=lambda key: [(part is not None, part) for part in key])):
+            # `_edge` puts one splitter before all rows of the group and one after them.
+            fields = {name: None if part is None else int(part) for name, part in zip(self.keys, key)}
+            cuts = [fields | {"_edge": 0} | dict(zip(self.order, map(int, cut))) for cut in self.cuts[key]]
+            splitters += [fields | {"_edge": -1}, *cuts, fields | {"_edge": 1}]
+            numbers += [*(group * _NUMBERS_PER_GROUP + number for number in range(len(cuts) + 1)), None]
+        names.insert(len(self.keys), "_edge")
+        place = F.struct(*((F.lit(0) if name == "_edge" else F.col(name)).cast("long").alias(name) for name in names))
+        place_type = f"struct<{', '.join(f'`{name}`: long' for name in names)}>"
+        number = F.get(constant_array(numbers, "long"), range_number(place, splitters, place_type))
+        return F.when(self._may_be_large(), number)
 
     def _other_slices(self, rows: DataFrame, stage: dict[str, Running]) -> DataFrame:
         """One row per slice of a large group, with the aggregates of the group's other slices."""
-        for name, values in zip(self.keys, zip(*self.cuts)):
-            if None not in values:
-                rows = rows.where(f"`{name}` IN ({', '.join(map(str, values))})")
         per_slice = (
-            rows.groupBy("_slice")
+            rows.where(self._may_be_large())
+            .groupBy("_slice")
             .agg(*(running.combine(running.value).alias(name) for name, running in stage.items()))
             .withColumn("_group", F.floor(F.col("_slice") / _NUMBERS_PER_GROUP))
         )
@@ -162,28 +174,3 @@ def _merge(running: Running, own: Column, others: Column) -> Column:
     if running.combine is F.sum:
         return or_zero(own) + or_zero(others)
     return F.greatest(own, others) if running.combine is F.max else F.least(own, others)
-
-
-# A search can have thousands of terms. As SQL text they reach the JVM in one call.
-
-
-def _equals(columns: Sequence[str], place: tuple) -> str:
-    parts = (f"`{name}` <=> {'NULL' if value is None else value}" for name, value in zip(columns, place))
-    return " AND ".join(parts) or "true"
-
-
-def _is_before(columns: Sequence[str], place: tuple) -> str:
-    name, value = columns[0], place[0]
-    if len(columns) == 1:
-        return f"(`{name}` < {value})"
-    return f"(`{name}` < {value} OR `{name}` = {value} AND {_is_before(columns[1:], place[1:])})"
-
-
-def _binary_search(columns: Sequence[str], cuts: list[tuple], results: list[str]) -> str:
-    """Choose among `results`, of which there is one more than `cuts`, by where the columns fall."""
-    if not cuts:
-        return results[0]
-    middle = len(cuts) // 2
-    before = _binary_search(columns, cuts[:middle], results[: middle + 1])
-    after = _binary_search(columns, cuts[middle + 1 :], results[middle + 1 :])
-    return f"if({_is_before(columns, cuts[middle])}, {before}, {after})"

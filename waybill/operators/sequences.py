@@ -1,9 +1,15 @@
 """Consecutive keys for new rows, without sending the rows through one task."""
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.ordered import OrderedGroups, sum_before
+from waybill.functions.ranges import constant_array
+from waybill.session import materialize
+
+# `monotonically_increasing_id` counts a partition's rows in this many low bits, under the partition's number.
+_ROW_BITS = 33
 
 
 def highest_id(table: DataFrame, key: str) -> int:
@@ -11,11 +17,15 @@ def highest_id(table: DataFrame, key: str) -> int:
     return table.agg(F.max(key)).first()[0] or 0
 
 
-def assign_ids(rows: DataFrame, key: str, order: str, after: int = 0) -> DataFrame:
-    """Set `key` to `after + 1`, `after + 2` and so on, in the order of a unique integer column.
+def assign_ids(rows: DataFrame, key: str, order: Column | str, after: int = 0) -> DataFrame:
+    """Set `key` to `after + 1`, `after + 2` and so on, in the order of a column without repeats.
 
-    The numbers depend only on the values of `order`, so a retried task gives the same ones.
-    `rows` is read more than once and should be a table or a cheap selection from one.
+    The rows are sorted into ranges and written. A row's number is its place in its range plus the
+    sizes of the ranges before it, so only one count per range comes to the driver.
     """
-    counted = OrderedGroups.of(rows, [], [order]).running(rows, {"_earlier": sum_before(F.lit(1))})
-    return counted.withColumn(key, F.col("_earlier") + 1 + after).drop("_earlier")
+    in_order = rows.repartitionByRange(order).sortWithinPartitions(order)
+    placed = materialize(in_order.withColumn(key, F.monotonically_increasing_id()))
+    part, place = F.shiftright(key, _ROW_BITS).cast("int"), F.col(key).bitwiseAND(2**_ROW_BITS - 1)
+    sizes = dict(placed.groupBy(part).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after + 1)
+    return placed.withColumn(key, F.get(constant_array(list(firsts), "long"), part) + place)
