@@ -7,7 +7,9 @@ calibration.
 
 A toxic document is mostly ordinary words, and two dictionaries trained on whole documents would
 differ by chance far more than by toxicity. So the toxic dictionary is trained on the words that
-tell toxic documents apart, and is followed by the ordinary one, which then cancels out.
+tell toxic documents apart, and is followed by the ordinary one, which then cancels out. And since
+toxic words are built from ordinary syllables, every word is followed by a short checksum: matching a
+whole word then saves clearly more than matching its parts.
 """
 
 import heapq
@@ -16,15 +18,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import MEGABYTE, as_lists, chunks, expand, flat_bytes, letters_only, split_words
 
-# Below 64 bytes zstandard stores literals as they are, so a window's length depends on its matches alone.
-WINDOW_BYTES, WINDOW_STRIDE = 60, 48
-SAVING_THRESHOLDS = range(1, 8)
+WINDOW_BYTES, WINDOW_STRIDE, CHECKSUM_BYTES = 128, 104, 6
+SAVING_THRESHOLDS = range(1, 13)
 
 _ORDINARY_DICTIONARY_BYTES, _TOXIC_DICTIONARY_BYTES = 2**16, 2**13
 # A telling word is at least this many times as likely to be in a toxic document as in an ordinary one.
@@ -73,11 +75,17 @@ def _train_dictionary(samples: list[bytes], size: int) -> bytes:
     return trained.as_bytes().partition(_END_OF_DICTIONARY_HEADER)[2]
 
 
-def _spaced_words(texts: pa.Array) -> pa.Array:
-    """Each text as its lower-case words, with one space between them and at both ends."""
+def _with_checksums(words: pa.Array) -> list[bytes]:
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [word + xxhash.xxh3_64_digest(word)[:CHECKSUM_BYTES] for word in spellings]
+
+
+def _compressor_input(texts: pa.Array) -> pa.Array:
+    """Each text as its lower-case words and their checksums, with one space between words and at both ends."""
     words = split_words(letters_only(texts))
-    space, nothing = pa.scalar(" ", words.distinct.type), pa.scalar("", words.distinct.type)
-    joined = pc.binary_join(as_lists(words.distinct.take(words.codes), words.counts), space)
+    marked = pa.array(_with_checksums(words.distinct), pa.large_binary())
+    space, nothing = pa.scalar(b" ", marked.type), pa.scalar(b"", marked.type)
+    joined = pc.binary_join(as_lists(marked.take(words.codes), words.counts), space)
     return pc.binary_join_element_wise(nothing, joined, nothing, space)
 
 
@@ -110,7 +118,7 @@ def _telling_words(documents: np.ndarray, codes: np.ndarray, is_toxic: np.ndarra
 
 def window_savings(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> tuple[np.ndarray, np.ndarray]:
     """For every window of every text, the number of its text and the bytes that the toxic dictionary saves."""
-    data, lengths = flat_bytes(_spaced_words(texts))
+    data, lengths = flat_bytes(_compressor_input(texts))
     owners, places = expand(np.maximum(-(-(lengths - WINDOW_BYTES) // WINDOW_STRIDE) + 1, 1))
     offsets = np.maximum(np.minimum(places * WINDOW_STRIDE, lengths[owners] - WINDOW_BYTES), 0)
     segments = np.stack([(np.cumsum(lengths) - lengths)[owners] + offsets, np.minimum(lengths[owners], WINDOW_BYTES)], 1)
@@ -153,12 +161,11 @@ def fit_toxicity_model(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float
     owners = np.repeat(np.arange(len(texts)), words.counts)
     pairs = np.sort(words.codes.astype(np.int64) * len(texts) + owners)
     codes, documents = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(texts), 1))
-    ordinary_texts = _spaced_words(texts.filter(~is_toxic)).cast(pa.large_binary()).to_pylist()
-    ordinary = _train_dictionary(ordinary_texts, _ORDINARY_DICTIONARY_BYTES)
+    ordinary = _train_dictionary(_compressor_input(texts.filter(~is_toxic)).to_pylist(), _ORDINARY_DICTIONARY_BYTES)
 
     def trained_on(pairs_used: np.ndarray | slice) -> Dictionaries:
         telling = _telling_words(documents[pairs_used], codes[pairs_used], is_toxic)
-        samples = [f" {words.distinct[word].as_py()}".encode() for word in telling]
+        samples = [b" " + word for word in _with_checksums(words.distinct.take(np.array(telling, np.int64)))]
         return Dictionaries(_train_dictionary([*samples, b" "], _TOXIC_DICTIONARY_BYTES), ordinary)
 
     folds = np.arange(len(texts)) % _CALIBRATION_FOLDS
