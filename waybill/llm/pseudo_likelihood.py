@@ -274,7 +274,7 @@ def train_masked_model(documents: DataFrame, settings: NetworkSettings = Network
 
 
 def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add to `documents` the `n_tokens`, the summed `log_likelihood` and the `perplexity` of the whole `text`.
+    """Add to `documents` the `n_tokens`, the summed `log_likelihood` and the `log_perplexity` of the whole `text`.
 
     A null or blank text has 0 tokens, a log-likelihood of 0 and a null perplexity. Every row is
     judged by its text alone, repeated or not. Input columns named like the new ones are replaced.
@@ -291,7 +291,7 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
 
     tokens, total = F.col("n_tokens.n_tokens"), F.col("n_tokens.total")
     return documents.withColumn("n_tokens", score("text")).withColumns(
-        {"n_tokens": tokens, "log_likelihood": total, "perplexity": F.exp(F.try_divide(-total, tokens))}
+        {"n_tokens": tokens, "log_likelihood": total, "log_perplexity": F.try_divide(-total, tokens)}
     )
 
 
@@ -299,4 +299,4 @@ def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood under a model of the whole corpus. A high perplexity marks odd text."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     scored = score_pseudo_likelihood(documents, train_masked_model(documents))
-    return scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity")
+    return scored.select("doc_id", "n_tokens", "log_likelihood", "log_perplexity")
