@@ -4,9 +4,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_tables
-from tests.support import write_folder
+from tests.support import WRITTEN_PLANS, plan_of, write_folder
 from waybill.session import build_session
 
 _OUTCOME = pytest.StashKey[Future]()
@@ -54,8 +55,23 @@ def folders(sample_dir, awkward_dir, empty_dir):
     return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
+@pytest.fixture(scope="session")
+def note_written_plans():
+    """Let tests see the plans of writes. What a writing job returns mostly just reads its finished files."""
+    write_parquet = DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        if (plans := WRITTEN_PLANS.get(writer._df.sparkSession)) is not None:
+            plans.append(plan_of(writer._df))
+        write_parquet(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield
+
+
 @pytest.fixture(scope="session", autouse=True)
-def start_concurrent_tests(request, tmp_path_factory):
+def start_concurrent_tests(request, tmp_path_factory, note_written_plans):
     """Run the tests that are marked `concurrent` in threads, each with a Spark session of its own.
 
     On small tables a job spends its time planning, on one core. Apart from `tmp_path`, such a test

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from waybill.catalog import sql_definition
@@ -17,6 +20,9 @@ from waybill.session import MIN_SLICE_ROWS, MIN_STEP_ROWS
 from waybill.sources.parquet_store import ParquetStore
 from waybill.sources.stores import Stores
 
+# The plans of all that a session writes are noted here while it is a key. See `note_written_plans`.
+WRITTEN_PLANS: dict[SparkSession, list[str]] = {}
+
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -77,9 +83,9 @@ def stop_at_commit(stores: Stores, step: str, published: bool = False) -> Stores
     """Make a job die at the commit of one step, either just before it is published or just after."""
     for store in (stores.operations, stores.support):
 
-        def publish(label, writes, real=store.publish):
+        def publish(label, writes, based_on, real=store.publish):
             if published or not label.endswith(f".{step}"):
-                real(label, writes)
+                real(label, writes, based_on)
             if label.endswith(f".{step}"):
                 raise Stopped(label)
 
@@ -126,8 +132,25 @@ def assert_same_as_sql(frame, sql: str, data_dir: str) -> None:
         assert actual == expected
 
 
+@contextmanager
+def plans_written(spark) -> Iterator[list[str]]:
+    """Gather the plans of all tables, intermediate or stored, that a session writes within a block."""
+    try:
+        yield WRITTEN_PLANS.setdefault(spark, [])
+    finally:
+        del WRITTEN_PLANS[spark]
+
+
+def assert_scalable(plans: list[str], python_allowed: str = "step_through") -> None:
+    """Require plans without a cross join, and without Python but for the one function named."""
+    for plan in plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), plan
+        assert len(re.findall(r"^\(\d+\) \w+In(?:Arrow|Pandas)", plan, re.M)) <= plan.count(python_allowed), plan
+
+
 def assert_job_matches_sql(spark, job, data_dir: str) -> None:
-    """Require the result that the job's SQL defines, from a plan with no cross join and no Python UDF."""
-    result = job(spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    """Require the result that the job's SQL defines, and sound plans for it and for all that the job writes."""
+    with plans_written(spark) as plans:
+        result = job(spark, data_dir)
+    assert_scalable([*plans, plan_of(result)])
     assert_same_as_sql(result, sql_definition(job), data_dir)

@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import typing
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,10 +41,14 @@ def _add_command(commands, name: str, job: Job) -> None:
     command.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     for store in (OPERATIONS, SUPPORT):
         command.add_argument(_flag(store), help=f"folder or JDBC URL of the {store} store")
+    command.add_argument("--store-options", type=Path, help="JSON file with the connection options of each database")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         if kind is Stores:
             command.add_argument("--run-id", help="names the batch to be written; repeat it to resume a stopped run")
+        elif typing.get_origin(kind) is Sequence:
+            element = int if typing.get_args(kind) == (int,) else str
+            command.add_argument(_flag(parameter.name), type=element, nargs="+", default=parameter.default)
         else:
             convert, default = datetime.fromisoformat if kind is datetime else kind, parameter.default
             command.add_argument(_flag(parameter.name), type=convert, default=default, help=f"default: {default}")
@@ -58,12 +64,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(argv))
     job, source, output = options.pop("job"), options.pop("input"), options.pop("output")
     operations, support, run_id = (options.pop(name, None) for name in (OPERATIONS, SUPPORT, "run_id"))
-    if (operations or support or run_id) and not (operations and support):
-        parser.error("--operations and --support go together, and --run-id needs them")
+    options_file = options.pop("store_options")
+    if (operations or support or run_id or options_file) and not (operations and support):
+        parser.error("--operations and --support go together, and --run-id and --store-options need them")
 
     spark = build_session()
     if operations:
-        stores = Stores.at(spark, operations, support, run_id)
+        stores = Stores.at(spark, operations, support, run_id, options_file and json.loads(options_file.read_text()))
         if "stores" in inspect.signature(job).parameters:
             options["stores"] = stores
         else:

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,9 @@ FOLD_EVERY = "spark.waybill.foldEveryBatches"
 
 _DEFAULTS = {MIN_SLICE_ROWS: 10_000, MIN_STEP_ROWS: 50_000, FOLD_EVERY: 16}
 
+# The folders that `materialize` has made within the innermost `scratch_scope`.
+_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -86,25 +91,45 @@ def file_system(spark: SparkSession, path):
     return path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back, in their session or in `spark`.
 
     The result survives the loss of any executor. Unlike an RDD checkpoint, a written table lets
     later steps prune columns, and shows the optimizer a true size in place of an estimate that
-    compounds with every join of a loop. The new folder is removed when the application ends.
+    compounds with every join of a loop. The new folder is removed at the end of the enclosing
+    `scratch_scope`, or else when the application ends.
     """
     spark = spark or rows.sparkSession
     location = scratch_location(spark, "rows")
-    rows.write.parquet(location)
-    written = hadoop_path(spark, location)
-    file_system(spark, written).deleteOnExit(written)
+    rows.write.parquet(location, partitionBy=partition_by)
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(location)
+    else:
+        written = hadoop_path(spark, location)
+        file_system(spark, written).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that `materialize` writes within a block when the block ends.
+
+    The block is given a function that materializes a result which is to outlive it.
+    """
+    outside, locations = copy_context(), []
+    token = _SCOPE.set(locations)
+    try:
+        yield partial(outside.run, materialize)
+    finally:
+        _SCOPE.reset(token)
+        for written in map(partial(hadoop_path, spark), locations):
+            file_system(spark, written).delete(written, True)
+
+
 def at_once(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run a few independent Spark actions at the same time, to keep the cluster busy."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

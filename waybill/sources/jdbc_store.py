@@ -17,7 +17,7 @@ from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 from waybill.schema import BUSINESS_LIMITS, CORE_TABLES
 from waybill.session import CHECKPOINT_DIR, materialize
 from waybill.sources.database import Database, quoted
-from waybill.sources.store import Staged, Store
+from waybill.sources.store import ConcurrentWriteError, Staged, Store
 
 COMMITS = "waybill_commits"
 
@@ -89,9 +89,17 @@ class JdbcStore(Store):
             return self.spark.createDataFrame([], staged.schema)
         return self._scan(self._reader().option("pushDownPredicate", False), staged.locations[0], staged.schema)
 
-    def publish(self, label: str, writes: dict[str, Staged]) -> None:
+    def version(self) -> int:
+        sql = f"SELECT COALESCE(MAX(entry_number), 0) FROM {quoted(COMMITS)}"
+        with self._publishing:
+            return int(self.database.select(sql)[0][0]) if self.has(COMMITS) else 0
+
+    def publish(self, label: str, writes: dict[str, Staged], based_on: int) -> None:
+        written_since = f"SELECT table_name FROM {quoted(COMMITS)} WHERE entry_number > {based_on:d}"
         with self._publishing:
             statements = [] if self.has(COMMITS) else [(_CREATE_COMMITS, ())]
+            if not statements and (both := {name for (name,) in self.database.select(written_since)} & set(writes)):
+                raise ConcurrentWriteError(f"Another writer changed {sorted(both)} during {label}")
             # The entry without a table marks the step as done even if it wrote nothing.
             statements.append((_RECORD_COMMIT, (label, "", "", "")))
             for name, staged in writes.items():

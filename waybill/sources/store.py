@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.session import materialize
+from waybill.session import materialize, scratch_scope
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed a table during a step. Nothing of the step was published, so it can be run again."""
 
 
 @dataclass(frozen=True)
@@ -23,7 +27,7 @@ class Staged:
 
 
 class Store(ABC):
-    """A separately addressed set of tables, with one writer at a time.
+    """A separately addressed set of tables, each with one writer at a time.
 
     `run_id` names the batch being processed. A job that is started again under the same id skips
     the steps that it had already committed and completes the others. Reading needs no run id.
@@ -52,8 +56,15 @@ class Store(ABC):
         """Read staged rows back."""
 
     @abstractmethod
-    def publish(self, label: str, writes: dict[str, Staged]) -> None:
-        """Make staged rows part of their tables and record `label`, in one atomic step."""
+    def version(self) -> int:
+        """A number that rises with everything that is published."""
+
+    @abstractmethod
+    def publish(self, label: str, writes: dict[str, Staged], based_on: int) -> None:
+        """Make staged rows part of their tables and record `label`, in one atomic step.
+
+        Raises `ConcurrentWriteError` if one of these tables has been written since version `based_on`.
+        """
 
     @abstractmethod
     def published(self, label: str) -> dict[str, Staged] | None:
@@ -76,16 +87,17 @@ class Store(ABC):
         """Call `write` and publish all that it wrote, unless this run has committed `step` before.
 
         If `write` raises, no table changes. The returned transaction gives the rows that the step
-        wrote, whether now or on the earlier attempt.
+        wrote, whether now or on the earlier attempt. Its intermediate tables are removed.
         """
         if not (run_id or self.run_id):
             raise ValueError(f"The step {step} changes tables, and so needs a run id")
         label = f"{run_id or self.run_id}.{step}"
-        earlier = self.published(label)
+        based_on, earlier = self.version(), self.published(label)
         transaction = Transaction(self, earlier or {})
         if earlier is None:
-            write(transaction)
-            self.publish(label, transaction.writes)
+            with scratch_scope(self.spark):
+                write(transaction)
+            self.publish(label, transaction.writes, based_on)
         return transaction
 
     def refresh(self, write: Callable[["Transaction"], object]) -> "Transaction":
@@ -94,8 +106,9 @@ class Store(ABC):
 
     def create(self, schemas: dict[str, StructType]) -> None:
         """Create each of these tables, typed and empty, unless it exists."""
+        based_on = self.version()
         if missing := {name: Staged([], schema) for name, schema in schemas.items() if not self.has(name)}:
-            self.publish(f"{uuid.uuid4().hex}.create", missing)
+            self.publish(f"{uuid.uuid4().hex}.create", missing, based_on)
 
     def not_in(self, journal: str, changes: DataFrame) -> DataFrame:
         """The changes that earlier runs have not entered, by `change_id`, in one of this store's tables."""

@@ -25,9 +25,25 @@ class Stores:
     support: Store
 
     @classmethod
-    def at(cls, spark: SparkSession, operations: str, support: str, run_id: str | None = None) -> "Stores":
-        """Open the stores at two locations, each a folder or a JDBC URL, for the run named `run_id`."""
-        return cls(_open(spark, str(operations), run_id), _open(spark, str(support), run_id))
+    def at(
+        cls,
+        spark: SparkSession,
+        operations: str,
+        support: str,
+        run_id: str | None = None,
+        options: dict[str, dict] | None = None,
+    ) -> "Stores":
+        """Open the stores at two locations, each a folder or a JDBC URL, for the run named `run_id`.
+
+        `options` gives, under `operations` or `support`, the connection options of a database.
+        """
+        options = options or {}
+        if unknown := options.keys() - {OPERATIONS, SUPPORT}:
+            raise ValueError(f"There is no store named {sorted(unknown)}")
+        return cls(
+            open_store(spark, operations, run_id, **options.get(OPERATIONS, {})),
+            open_store(spark, support, run_id, **options.get(SUPPORT, {})),
+        )
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Stores":
@@ -74,8 +90,9 @@ class Stores:
         return self.read(table)
 
 
-def _open(spark: SparkSession, location: str, run_id: str | None) -> Store:
-    return (JdbcStore if location.startswith("jdbc:") else ParquetStore)(spark, location, run_id)
+def open_store(spark: SparkSession, location: str, run_id: str | None = None, **options) -> Store:
+    """The store in a folder or at a JDBC URL. Only the latter takes `options`, which are those of `JdbcStore`."""
+    return (JdbcStore if str(location).startswith("jdbc:") else ParquetStore)(spark, str(location), run_id, **options)
 
 
 def _scratch_store(spark: SparkSession, name: str) -> ParquetStore:
