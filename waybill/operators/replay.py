@@ -10,22 +10,24 @@ Two exact methods take turns until every change is settled.
 * Screening works on all changes at once. Running sums give the lowest and the highest value and
   total that a change can meet, whatever becomes of the unsettled changes before it. Most changes
   have the same outcome at both extremes. The earliest transaction always has, so the loop ends.
-* Stepping runs changes in order, but only a task's share of each lane. A lane holds changes that
-  can affect each other: those of one item, or of one owner if there is a ceiling. Transactions tie
-  lanes together, so they are screened first and only the contested ones are stepped through.
+* Stepping runs what screening left open in order, but only a task's share of each lane. A lane
+  holds changes that can affect each other: those of one item, or of one owner if there is a
+  ceiling, and all that their transactions connect them with. Lanes run side by side.
 
 After each pass the applied changes are folded into the starting figures of the rest, and drop out.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.operators.joins import union_all
+from waybill.operators.components import connected_components
+from waybill.operators.joins import join_summary, union_all
 from waybill.operators.ordered import OrderedGroups, min_of_group, sum_before
 from waybill.schema import DELETE, INSERT, UPDATE
 from waybill.session import MIN_STEP_ROWS, integer_setting, materialize
@@ -33,10 +35,10 @@ from waybill.session import MIN_STEP_ROWS, integer_setting, materialize
 APPLIED, NO_MATCH, INVALID, REFUSED, ROLLED_BACK = "applied", "no_match", "invalid", "refused", "rolled_back"
 FAILURES = (INVALID, REFUSED)
 
-# Screening is repeated for as long as it leaves less than this share of the changes unsettled.
-_WORTH_SCREENING = 0.75
-# Where changes really do hang on each other, steps grow up to this many times, to save passes.
-_LARGEST_STEP_GROWTH = 64
+# If a screen and a step together leave more than this share unsettled, the changes really do hang on
+# each other. Steps then grow, up to so many times, to save passes.
+_SLOW_PROGRESS = 0.5
+_LARGEST_STEP_GROWTH = 16
 
 _ORDER = ["turn", "change_id"]
 _STEP_COLUMNS = "lane turn op valid amount least most item gone value owner total ceiling".split()
@@ -54,12 +56,13 @@ class Replay:
 
     `edits`: there are updates or deletes. `limited`: a ceiling applies to each owner's total.
     `transactional`: changes that share a `txn_id` stand or fall together, and run in the place of
-    their first.
+    their first. `limit_first`: a change that is both invalid and over the ceiling is `refused`.
     """
 
     edits: bool
     limited: bool
     transactional: bool
+    limit_first: bool = False
 
     def settle(self, changes: DataFrame) -> DataFrame:
         """Return `change_id`, `txn_id`, `op` and `outcome` for every change.
@@ -77,19 +80,19 @@ class Replay:
         """
         pending = materialize(self._with_turns(changes))
         step_rows = smallest_step = integer_setting(changes.sparkSession, MIN_STEP_ROWS)
-        settled, count, screening = [], pending.count(), self.transactional
+        settled, count = [], pending.count()
         while True:
-            judged = self._screen(pending, count) if screening else self._step(pending, count, step_rows)
-            judged = self._close_transactions(judged, pending, count)
-            settled.append(judged.where(F.col("outcome").isNotNull()).select("change_id", "txn_id", "op", "outcome"))
-            remaining = judged.where(F.col("outcome").isNull()).count()
-            if not remaining:
-                return union_all(settled)
-            if screening:
-                screening = step_rows < remaining < count * _WORTH_SCREENING
-            else:
-                screening, step_rows = True, min(2 * step_rows, _LARGEST_STEP_GROWTH * smallest_step)
-            pending, count = materialize(self._carry_forward(judged, count).select(*pending.columns)), remaining
+            count_before = count
+            for method in (self._screen, partial(self._step, step_rows=step_rows)):
+                judged = self._close_transactions(method(pending, count), pending, count)
+                is_open = F.col("outcome").isNull()
+                settled.append(judged.where(~is_open).select("change_id", "txn_id", "op", "outcome"))
+                remaining = judged.where(is_open).count()
+                if not remaining:
+                    return union_all(settled)
+                pending, count = materialize(self._carry_forward(judged, count).select(*pending.columns)), remaining
+            if count > count_before * _SLOW_PROGRESS:
+                step_rows = min(2 * step_rows, _LARGEST_STEP_GROWTH * smallest_step)
 
     def _with_turns(self, changes: DataFrame) -> DataFrame:
         """Add `turn`, the change id at which a change's transaction runs."""
@@ -134,6 +137,7 @@ class Replay:
             F.when(surely_gone, NO_MATCH)
             .when(maybe_gone, None)
             .when(op == DELETE, F.when(value_low == value_high, APPLIED))
+            .when(maybe_over & F.lit(self.limit_first), F.when(surely_over, REFUSED))
             .when(~valid | (value_high < least) | (value_low > most), INVALID)
             .when((value_low < least) | (value_high > most), None)
             .when(surely_over, REFUSED)
@@ -166,19 +170,28 @@ class Replay:
         rows = with_sums(rows, [key, "turn"], ["change_id"], certain)
         return rows.withColumns({name: F.col(name) + F.col(f"own_{name}") for name in possible})
 
+    def _with_lanes(self, pending: DataFrame) -> DataFrame:
+        """Add `lane`, which changes share if they can affect each other. Equal hashes would only merge two lanes."""
+        contested = F.xxhash64("item")
+        if self.limited:
+            contested = F.when(F.col("owner").isNull(), contested).otherwise(F.xxhash64("owner", F.lit("owner")))
+        if not self.transactional:
+            return pending.withColumn("lane", contested)
+
+        touches = pending.select(contested.alias("contested"), F.col("turn").alias("source"))
+        earliest = touches.groupBy("contested").agg(F.min("source").alias("target"))
+        links = join_summary(touches, earliest, "contested").where(F.col("source") != F.col("target"))
+        groups = connected_components(links.drop("contested")).toDF("turn", "lane")
+        return materialize(pending.join(groups, "turn", "left").withColumn("lane", F.coalesce("lane", "turn")))
+
     def _step(self, pending: DataFrame, count: int, step_rows: int) -> DataFrame:
         """Add `outcome` and `effect` to the leading changes of every lane by running them in order."""
-        lane = F.lit(0) if self.transactional else F.col("owner" if self.limited else "item")
-        rows = pending.withColumn("lane", lane)
+        rows = self._with_lanes(pending)
         leading = OrderedGroups.of(rows, ["lane"], ["turn"], count, step_rows).in_first_slice()
-        # Without limits and transactions a new item depends on nothing, and need not leave the JVM.
-        alone = (F.col("op") == INSERT) & F.lit(not (self.limited or self.transactional))
-        alone_outcome = F.when(alone, F.when(F.col("valid"), APPLIED).otherwise(INVALID))
-        others = rows.where(alone | ~leading).withColumns({"outcome": alone_outcome, "effect": F.col("amount")})
-
-        in_order = rows.where(leading & ~alone).repartition("lane").sortWithinPartitions("lane", *_ORDER)
+        in_order = rows.where(leading).repartition("lane").sortWithinPartitions("lane", *_ORDER)
         schema = StructType(list(rows.schema)).add("outcome", "string").add("effect", "long")
-        return in_order.mapInArrow(_stepper(), schema).unionByName(others).drop("lane")
+        stepped = in_order.mapInArrow(_stepper(self.limit_first), schema)
+        return stepped.unionByName(rows.where(~leading), allowMissingColumns=True).drop("lane")
 
     def _close_transactions(self, judged: DataFrame, pending: DataFrame, count: int) -> DataFrame:
         """Keep the outcomes only of transactions that are judged up to their end or first failure."""
@@ -218,7 +231,7 @@ class Replay:
         return rows.where(F.col("outcome").isNull())
 
 
-def _stepper() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _stepper(limit_first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that runs sorted changes in order. As a closure it needs no install on executors."""
 
     def values(batch: pa.RecordBatch, name: str) -> list:
@@ -244,13 +257,14 @@ def _stepper() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
                     this_lane, this_turn, undo, failed = lane, turn, [], False
 
                 item_moved, owner_moved = corrected.get(item, 0), spent.get(owner, 0)
+                is_over = ceiling is not None and total + owner_moved > ceiling
                 if op != INSERT and (gone or item_moved is None):
                     outcome = NO_MATCH
                 elif op == DELETE:
                     outcome, amount = APPLIED, -value - item_moved
                 elif not valid or not least <= amount + (0 if op == INSERT else value + item_moved) <= most:
-                    outcome, failed = INVALID, True
-                elif ceiling is not None and total + owner_moved > ceiling:
+                    outcome, failed = REFUSED if is_over and limit_first else INVALID, True
+                elif is_over:
                     outcome, failed = REFUSED, True
                 else:
                     outcome = APPLIED

@@ -72,13 +72,15 @@ def judge_changes(
     edits: bool = True,
     transactional: bool = False,
     ceiling: Column | None = None,
+    limit_first: bool = False,
 ) -> DataFrame:
     """Settle the maintenance log in order, and return `change_id`, `txn_id`, `op` and `outcome`.
 
     Without `edits` only inserts are taken. Updates and deletes reach only the bills in `maintenance`,
     and any other op is `no_match`. `ceiling` is the highest total, in cents, at which a vehicle still
     takes an insert or update; it may use the change's own `amount`. Under a ceiling an update must
-    leave a wholly valid bill, and otherwise only a valid cost.
+    leave a wholly valid bill, and otherwise only a valid cost. With `limit_first`, a change that is
+    both invalid and over the ceiling is `refused`.
     """
     cost, delta = F.col("cost"), F.col("cost_delta")
     inserts = once_each(with_op(log, INSERT), "txn_id", "op", "vehicle_id", "maintenance_date", "cost")
@@ -96,10 +98,11 @@ def judge_changes(
         steps = steps.withColumn("valid", F.col("valid") & has_vehicle).drop("known", "owner")
     else:
         totals = with_totals(vehicles, maintenance).select("vehicle_id", to_cents(F.col(VEHICLE_TOTAL.name)))
+        has_vehicle = F.col("total").isNotNull()
         steps = join_summary(steps, totals.toDF("owner", "total"), "owner").withColumns(
-            {"valid": F.col("valid") & F.col("total").isNotNull(), "total": or_zero("total"), "ceiling": ceiling}
+            {"valid": F.col("valid") & has_vehicle, "total": or_zero("total"), "ceiling": F.when(has_vehicle, ceiling)}
         )
-    return Replay(edits, ceiling is not None, transactional).settle(steps)
+    return Replay(edits, ceiling is not None, transactional, limit_first).settle(steps)
 
 
 def _as_steps(changes: DataFrame, valid: Column, amount: Column, bill: Column, gone: Column, cost: Column) -> DataFrame:
