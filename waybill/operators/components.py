@@ -4,16 +4,12 @@ Both searches keep one row per node and never list the pairs within a group, so
 most of the graph.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import join_summary, union_all
 from waybill.operators.paths import reversed_links
-from waybill.session import MIN_STEP_ROWS, integer_setting, materialize, side_by_side
+from waybill.session import materialize, side_by_side
 
 # Trimming goes on for as long as a pass leaves less than this share of the links.
 _WORTH_TRIMMING = 0.8
@@ -87,49 +83,20 @@ def _split_by_lowest(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, in_question.select("source", "target")
 
 
-def _groups_among_few(links: DataFrame) -> DataFrame:
-    """The members of all cycle groups among links that fit one task, by Kosaraju's two searches."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        targets, sources = defaultdict(list), defaultdict(list)
-        for link in (link for batch in batches for link in batch.to_pylist()):
-            targets[link["source"]].append(link["target"])
-            sources[link["target"]].append(link["source"])
-
-        def finished_from(start: int, neighbours: dict, seen: set) -> Iterator[int]:
-            trail = [] if start in seen else [start]
-            while trail:
-                seen.add(trail[-1])
-                if not neighbours[trail[-1]]:
-                    yield trail.pop()
-                elif (neighbour := neighbours[trail[-1]].pop()) not in seen:
-                    trail.append(neighbour)
-
-        visited, grouped = set(), set()
-        order = [node for start in list(targets) for node in finished_from(start, targets, visited)]
-        groups = (sorted(finished_from(start, sources, grouped)) for start in reversed(order))
-        if members := [{"node": node, "label": group[0]} for group in groups if len(group) > 1 for node in group]:
-            yield pa.RecordBatch.from_pylist(members)
-
-    return materialize(links.coalesce(1).mapInArrow(search, "node long, label long"))
-
-
 def cycle_groups(links: DataFrame) -> DataFrame:
     """Each `node` that leads back to itself, with a `label` shared by the nodes that reach each other.
 
-    Trimming and splitting take turns, in parallel, until the links left over are few enough for one
-    task to finish.
+    Trimming and splitting take turns, in parallel, until no link is left in question.
     """
     # Ids often rise along a chain, which would defeat the shortcuts. On one bigint this hash is one to one.
     scrambled = links.select(F.xxhash64("source").alias("source"), F.xxhash64("target").alias("target"))
     is_loop = F.col("source") == F.col("target")
     members = [scrambled.where(is_loop).select(F.col("source").alias("node"), F.col("source").alias("label"))]
     in_question, count = _trimmed(scrambled.where(~is_loop))
-    while count > integer_setting(links.sparkSession, MIN_STEP_ROWS):
+    while count:
         found, in_question = _split_by_lowest(in_question)
         members.append(found)
         in_question, count = _trimmed(in_question)
-    members.append(_groups_among_few(in_question))
 
     labels = union_all(members).groupBy("node").agg(F.min("label").alias("label"))
     ids = links.select("source").distinct()
