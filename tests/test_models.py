@@ -1,6 +1,10 @@
 """The models beat simple guesses on rows that they were not trained on, and never look at those rows."""
 
 import math
+import random
+import string
+from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 
@@ -76,6 +80,35 @@ def test_a_made_up_price_list_is_recovered_for_a_pairing_never_seen(spark, tmp_p
     assert repair_cost_model(spark, folder).collect() == [(-1, 1, pytest.approx(120, rel=0.05))]
 
 
+def test_a_vocabulary_of_thousands_of_made_up_parts_is_priced_part_by_part(spark, tmp_path):
+    rng = random.Random(0)
+    prices = {"".join(letters): rng.randint(10, 2_000) for letters in product(string.ascii_lowercase[:18], repeat=3)}
+    dated = [(day, part) for part in prices for day in ["2025-01-01"] * 12 + ["2025-09-01"]]
+    bills = [(key, 1, day, prices[part], f"Renew {part}") for key, (day, part) in enumerate(dated)]
+    result = repair_cost_model(spark, write_folder(tmp_path, maintenance=bills)).toPandas()
+    assert len(result) > 5_000
+    assert mean_error(result.cost, result.expected_cost) < 0.2 * mean_error(result.cost, 1_000)
+
+
+def test_a_prediction_can_exceed_every_price_seen(spark, tmp_path):
+    priced = {"Clean horn": 10, "Clean axle": 100, "Renew horn": 100}
+    bills = [(key, 1, "2025-01-01", cost, text) for key, (text, cost) in enumerate([*priced.items()] * 200)]
+    folder = write_folder(tmp_path, maintenance=[*bills, (-1, 1, "2025-09-01", 1, "Renew axle")])
+    assert repair_cost_model(spark, folder).first().expected_cost == pytest.approx(1_000, rel=0.05)
+
+
+@pytest.mark.parametrize(
+    ("swing", "days", "expected"), [(1.49, 90, 1.43), (1.51, 90, 1.45), (2, 90, 1.87), (2, 1, 1.07)]
+)
+def test_a_seasonal_swing_counts_by_the_days_of_records_behind_it(spark, tmp_path, swing, days, expected):
+    periods = {datetime(2024, 5, 1): 100, datetime(2024, 8, 1): round(100 * swing), datetime(2025, 5, 1): 100}
+    dated = [(start + timedelta(day), cost) for start, cost in periods.items() for day in range(days)]
+    bills = [(key, 1, date, cost, None) for key, (date, cost) in enumerate(dated)]
+    folder = write_folder(tmp_path, vehicles=[{"vehicle_id": 1}], maintenance=bills)
+    forecast = maintenance_spend_forecast(spark, folder)
+    assert forecast.first().forecast_cost / (100 * days) == pytest.approx(expected, abs=0.01)
+
+
 def with_another_future(folder) -> str:
     """The awkward tables with different outcomes for everything that happens from the cutoff on."""
     tables = awkward_tables(seed=1)

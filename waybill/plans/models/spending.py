@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.dates import clock
+from waybill.functions.dates import clock, day_start
 from waybill.functions.money import as_total
 from waybill.functions.nulls import or_zero
 from waybill.functions.text import plain_wording
 from waybill.operators.joins import join_summary
-from waybill.plans.models.training import TRAINING_CUTOFF, Features, predict_positive
+from waybill.plans.models.training import MAX_WORDS, TRAINING_CUTOFF, Features, predict_positive
 from waybill.schema import MAINTENANCE, VEHICLES
 from waybill.session import materialize
 from waybill.sources.inputs import Source, read_tables
@@ -19,19 +19,21 @@ from waybill.sources.inputs import Source, read_tables
 _HALF_LIFE_MONTHS = 9
 # A vehicle's own average bill is blended with this many average bills of its type.
 _PRIOR_BILLS = 10
-# A greater change between two periods is taken for a gap in the records and not for a season.
-_LARGEST_SWING = 1.5
+# Last year's seasonal swing counts half if each of the two periods that show it has bills on so many days.
+_PRIOR_DAYS = 10
 
 
-def repair_cost_model(spark: SparkSession, source: Source, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def repair_cost_model(
+    spark: SparkSession, source: Source, cutoff: datetime = TRAINING_CUTOFF, max_words: int = MAX_WORDS
+) -> DataFrame:
     """Learn what a described repair costs, and give each bill from `cutoff` on its expected cost.
 
-    The features are the vehicle's type and every word of the description. Numbers are not words,
-    which keeps job numbers and readings out.
+    The features are the vehicle's type and the words of the description, up to a vocabulary of the
+    `max_words` commonest. Numbers are not words, which keeps job numbers and readings out.
     """
     maintenance, vehicles = read_tables(spark, source, MAINTENANCE, VEHICLES)
     bills = maintenance.where(F.col("cost") > 0).join(vehicles, "vehicle_id", "left")
-    features = Features({"vehicle": F.col("type")}, text=F.col("description"))
+    features = Features({"vehicle": F.col("type")}, text=F.col("description"), max_words=max_words)
     is_earlier = F.col("maintenance_date") < clock(cutoff)
     scored = predict_positive(bills.where(is_earlier), bills.where(~is_earlier), features, F.col("cost"))
     return scored.select("maintenance_id", "cost", F.col("prediction").alias("expected_cost"))
@@ -43,17 +45,20 @@ def maintenance_spend_forecast(
     """Forecast each vehicle's spending over the `months` from `cutoff`, beside what it really spent.
 
     The fleet is expected to spend what it did in the last such period, moved as it moved at this
-    season a year ago. That sum is shared out by how often each vehicle has been in the workshop,
-    recent visits counting more, and by what a visit costs for it and for its type.
+    season a year ago. The fewer days of records show that swing, the less of it is applied. The sum
+    is shared out by how often each vehicle has been in the workshop, recent visits counting more,
+    and by what a visit costs for it and for its type.
     """
     vehicles, maintenance = read_tables(spark, source, VEHICLES, MAINTENANCE)
     date, cost = F.col("maintenance_date"), F.col("cost")
 
-    def spent(first_month: int) -> Column:
-        """Aggregate: the spending in the period that begins this many months from the cutoff."""
+    def in_period(first_month: int) -> Column:
+        """Whether a bill is known and lies in the period that begins this many months from the cutoff."""
         start, end = (clock(cutoff) + F.make_ym_interval(months=F.lit(n)) for n in (first_month, first_month + months))
-        is_known = date < clock(cutoff) if first_month < 0 else F.lit(True)
-        return F.sum(F.when((date >= start) & (date < end) & is_known, cost))
+        return (date >= start) & (date < end) & (date < clock(cutoff) if first_month < 0 else F.lit(True))
+
+    def spent(first_month: int) -> Column:
+        return F.sum(F.when(in_period(first_month), cost))
 
     age = F.months_between(F.to_date(clock(cutoff)), F.to_date(date))
     weight = F.when(date < clock(cutoff), F.pow(0.5, age / _HALF_LIFE_MONTHS))
@@ -77,7 +82,10 @@ def maintenance_spend_forecast(
     shares = join_summary(fleet, typical, "peers").withColumn("share", or_zero(F.col("visits") * usual_bill))
 
     swing = F.try_divide(F.sum("year_ago").cast("double"), F.sum("before_year_ago"))
-    season = F.when(swing.between(1 / _LARGEST_SWING, _LARGEST_SWING), swing).otherwise(1.0)
+    billed_days = maintenance.where(cost >= 0).select(day_start("maintenance_date").alias("maintenance_date"))
+    days = F.least(F.count_if(in_period(-12)), F.count_if(in_period(-12 - months)))
+    support = billed_days.distinct().agg(days / (days + _PRIOR_DAYS)).first()[0]
+    season = F.when(swing > 0, F.pow(swing, support)).otherwise(1.0)
     per_share = shares.agg(F.try_divide(F.sum("last") * season, F.sum("share"))).scalar()
     forecast = or_zero(F.col("share") * per_share)
     return shares.select("vehicle_id", as_total("actual").alias("actual_cost"), forecast.alias("forecast_cost"))

@@ -7,8 +7,9 @@ fit, and leaves the optimizer a table whose size follows the variety of the data
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -20,20 +21,22 @@ from waybill.session import materialize
 # Rows dated before this train the models, and the others are scored.
 TRAINING_CUTOFF = datetime(2025, 8, 1)
 
-# Hashing needs no pass to build a vocabulary, and a value never seen in training does no harm.
-_TOKEN_SLOTS = 1024
+# The most words that get a weight of their own. The driver and every task hold one number per word.
+MAX_WORDS = 2**18
 
 
 @dataclass(frozen=True)
 class Features:
     """What a model may look at: categories, numbers that are never null, and the words of a text.
 
-    Case and outer spaces do not matter, and a missing category is one of its own.
+    Case and outer spaces do not matter, and a missing category is one of its own. Every category, and
+    each of the `max_words` commonest words, has its own weight. One not seen in training has no effect.
     """
 
     categories: dict[str, Column]
     numbers: dict[str, Column] = field(default_factory=dict)
     text: Column | None = None
+    max_words: int = MAX_WORDS
 
     def columns(self) -> dict[str, Column]:
         """The values in which two rows must agree to look alike."""
@@ -41,12 +44,20 @@ class Features:
         words = F.trim(F.regexp_replace(F.lower(wording), r"\P{L}+", " "))
         return self.categories | self.numbers | {"words": words}
 
-    def vectorized(self, rows: DataFrame) -> DataFrame:
-        """Add the `features` vector to rows that have those columns."""
+    def tokenized(self, rows: DataFrame) -> DataFrame:
+        """Add the arrays `category_tokens` and `word_tokens` to rows that have those columns."""
         tokens = (F.concat(F.lit(f"{name}="), plain_wording(F.col(name).cast("string"))) for name in self.categories)
-        rows = rows.withColumn("tokens", F.concat(F.array(*tokens), F.split("words", " ")))
-        hashed = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=_TOKEN_SLOTS, binary=True).transform(rows)
-        return VectorAssembler(inputCols=["hashed", *self.numbers], outputCol="features").transform(hashed)
+        return rows.withColumns({"category_tokens": F.array(*tokens), "word_tokens": F.split("words", " ")})
+
+    def encoders(self) -> list:
+        """The pipeline stages that turn tokenized rows into a `features` vector."""
+        counters = [CountVectorizer(inputCol="category_tokens", outputCol="category_vector", binary=True)]
+        if self.text is not None:
+            counters.append(
+                CountVectorizer(inputCol="word_tokens", outputCol="word_vector", binary=True, vocabSize=self.max_words)
+            )
+        inputs = [*(counter.getOutputCol() for counter in counters), *self.numbers]
+        return [*counters, VectorAssembler(inputCols=inputs, outputCol="features")]
 
 
 def _alike(training: DataFrame, features: Features, label: Column) -> DataFrame:
@@ -59,7 +70,7 @@ def predict_positive(training: DataFrame, scored: DataFrame, features: Features,
     """Learn a positive `target` from `training`, and add its `prediction` to `scored`.
 
     The model is linear in the logarithm, so its effects multiply and rare extremes pull on it
-    little. No prediction leaves the range seen in training. With nothing to learn from, all are 1.
+    little. With nothing to learn from, all are 1.
     """
     cells = _alike(training, features, F.log(target))
     lowest, highest, rows = cells.agg(F.min("label"), F.max("label"), F.sum("weight")).first()
@@ -67,11 +78,11 @@ def predict_positive(training: DataFrame, scored: DataFrame, features: Features,
         return scored.withColumn("prediction", F.exp(F.lit(lowest or 0.0)))
     # The penalty weighs about as much as one row, so it holds back only what is rarely seen.
     penalty = max(1 / rows, 1e-5)
-    regression = LinearRegression(weightCol="weight", solver="normal", regParam=penalty, standardization=False)
-    model = regression.fit(features.vectorized(cells))
-    predicted = model.transform(features.vectorized(scored.withColumns(features.columns())))
-    bounded = F.greatest(F.least(F.col("prediction"), F.lit(highest)), F.lit(lowest))
-    return predicted.withColumn("prediction", F.exp(bounded))
+    # Spark solves a narrow model in one pass, and a wide one by L-BFGS.
+    regression = LinearRegression(weightCol="weight", regParam=penalty, standardization=False)
+    model = Pipeline(stages=[*features.encoders(), regression]).fit(features.tokenized(cells))
+    predicted = model.transform(features.tokenized(scored.withColumns(features.columns())))
+    return predicted.withColumn("prediction", F.exp("prediction"))
 
 
 def predict_chance(training: DataFrame, scored: DataFrame, features: Features, event: Column) -> DataFrame:
@@ -87,6 +98,6 @@ def predict_chance(training: DataFrame, scored: DataFrame, features: Features, e
     cases = cells.withColumn("case", F.explode(F.lit([0.0, 1.0])))
     cases = cases.withColumns({"weight": F.col("weight") * share, "label": F.col("case")})
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, tol=1e-4)
-    model = regression.fit(features.vectorized(cases))
-    predicted = model.transform(features.vectorized(scored.withColumns(features.columns())))
+    model = Pipeline(stages=[*features.encoders(), regression]).fit(features.tokenized(cases))
+    predicted = model.transform(features.tokenized(scored.withColumns(features.columns())))
     return predicted.withColumn("prediction", vector_to_array("probability")[1])
