@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_as_sql, stop_at_commit, stores_over, write_folder, write_rows
+from tests.support import assert_same_as_sql, plan_of, rows_of, stop_at_commit, stores_over, write_folder, write_rows
 from waybill.catalog import sql_definition
 from waybill.schema import MAINTENANCE, MAINTENANCE_CHANGES, PAYMENTS, SHIPMENT_CHANGES
-from waybill.session import FOLD_EVERY
+from waybill.session import FOLD_EVERY, materialize
 from waybill.streaming import bills, shipments
+from waybill.streaming.sinks import Batch
 
 pytestmark = pytest.mark.concurrent
 
@@ -65,3 +66,13 @@ def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, job, fold_e
         with pytest.raises(StreamingQueryException, match="Stopped"):
             run(*stop)
     assert_same_as_sql(run(), sql_definition(job), data_dir)
+
+
+@pytest.mark.parametrize("ids", [[], [None], [5, 900_000, 900_003, None, -(2**63)], range(0, 1_000_000, 999)])
+def test_a_batch_reads_only_the_ranges_of_ids_that_it_touches(spark, ids):
+    batch = Batch(1, spark.createDataFrame([(key,) for key in ids], "id long"), None)
+    touched = materialize(spark.range(1_000_000)).where(batch.touches("id"))
+    stored_ids = [(key,) for key in ids if key is not None and key >= 0]
+    assert rows_of(touched.join(batch.rows, "id")) == stored_ids
+    if len(stored_ids) == 3:
+        assert touched.count() == 5 and "GreaterThanOrEqual(id,900000)" in plan_of(touched)

@@ -1,6 +1,7 @@
 """Workshop bills as they arrive: validation, vehicle status, totals and the spending limit.
 
-A copy of a change may arrive at any later time, so no watermark can expire the ids already seen.
+A copy of a change may arrive at any later time, so no watermark could expire the ids already seen.
+The output tables remember them instead, and each batch looks up only its own ranges of ids.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import total
 from waybill.functions.nulls import or_zero
-from waybill.operators.changelog import once_each_in_stream, with_op
+from waybill.operators.changelog import with_op
 from waybill.operators.ordered import OrderedGroups
 from waybill.plans.measures import spending_per_vehicle, with_totals
 from waybill.plans.workshop.bills import (
@@ -41,11 +42,11 @@ def stream_validate(
     """
     stores = stores or Stores.trial(spark, data_dir)
     support, vehicles = stores.support, stores.read(VEHICLES)
-    log = read_stream(spark, data_dir, MAINTENANCE_CHANGES, files_per_batch)
-    bills = once_each_in_stream(with_op(log, INSERT))
+    bills = with_op(read_stream(spark, data_dir, MAINTENANCE_CHANGES, files_per_batch), INSERT)
 
     def sort_out(batch: Batch) -> None:
-        judged = with_verdict(batch.rows, vehicles).withColumn("reason", F.nullif("verdict", F.lit(OK)))
+        judged = with_verdict(batch.new_changes(GOOD_BILLS, BAD_BILLS), vehicles)
+        judged = judged.withColumn("reason", F.nullif("verdict", F.lit(OK)))
         batch.transaction.append_or_set_aside(GOOD_BILLS, BAD_BILLS, judged)
 
     support.create(dict.fromkeys((GOOD_BILLS, BAD_BILLS), with_verdict(bills, vehicles).schema))
@@ -97,8 +98,7 @@ def stream_limit_guard(
     """
     stores = stores or Stores.trial(spark, data_dir)
     support, name = stores.support, VEHICLE_TOTAL.name
-    log = read_stream(spark, data_dir, MAINTENANCE_CHANGES, files_per_batch)
-    bills = once_each_in_stream(well_formed_inserts(log))
+    bills = well_formed_inserts(read_stream(spark, data_dir, MAINTENANCE_CHANGES, files_per_batch))
     opening = materialize(with_totals(stores.read(VEHICLES).select("vehicle_id"), stores.read(MAINTENANCE)))
     threshold = active_threshold(spending_rules(stores, data_dir))
 
@@ -109,7 +109,8 @@ def stream_limit_guard(
 
     def guard(batch: Batch) -> None:
         totals = opening.join(spending.read(), "vehicle_id", "left").withColumn(name, F.col(name) + or_zero("spent"))
-        judged = guard_inserts(batch.rows, totals, threshold, by_vehicle_in_arrival_order(batch.rows))
+        new = batch.new_changes(ACCEPTED_BILLS, REFUSED_BILLS)
+        judged = guard_inserts(new, totals, threshold, by_vehicle_in_arrival_order(batch.rows))
         judged = judged.withColumn("reason", F.when(~F.col("accepted"), "over_limit"))
         batch.transaction.append_or_set_aside(ACCEPTED_BILLS, REFUSED_BILLS, judged)
         spending.add(batch, spent(batch.transaction.written(ACCEPTED_BILLS)))

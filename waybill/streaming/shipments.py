@@ -40,19 +40,23 @@ def stream_daily_revenue(
     """Keep revenue per day and vehicle type current. A late payment corrects the day that it is for.
 
     Each batch's sums are added to the stored ones. Unlike a join inside a stateful stream, the
-    batch's own joins can split a hot shipment or vehicle.
+    batch's own joins can split a hot shipment or vehicle. Shipments are stored as they were
+    numbered, so a batch reads only the parts that hold the ids it pays for.
     """
     stores = stores or Stores.trial(spark, data_dir)
     keys, shipments, vehicles = ["payment_day", "vehicle_type"], stores.read(SHIPMENTS), stores.read(VEHICLES)
     payments = read_stream(spark, data_dir, PAYMENTS, files_per_batch).where(filled("amount", "payment_date"))
     payments = payments.select("shipment_id", "amount", F.to_date("payment_date").alias("payment_day"))
 
-    def revenue(rows: DataFrame) -> DataFrame:
-        by_day = payments_with_vehicle_type(rows, shipments, vehicles).groupBy(*keys)
+    def revenue(rows: DataFrame, paid_for: DataFrame) -> DataFrame:
+        by_day = payments_with_vehicle_type(rows, paid_for, vehicles).groupBy(*keys)
         return by_day.agg(F.count("*").alias("payment_count"), total("amount").alias("total_revenue"))
 
-    table = KeyedTable(stores.support, DAILY_REVENUE, keys).create(revenue(payments).schema)
-    drain(payments, stores.support, DAILY_REVENUE, lambda batch: table.add(batch, revenue(batch.rows)))
+    def add_revenue(batch: Batch) -> None:
+        table.add(batch, revenue(batch.rows, shipments.where(batch.touches("shipment_id"))))
+
+    table = KeyedTable(stores.support, DAILY_REVENUE, keys).create(revenue(payments, shipments).schema)
+    drain(payments, stores.support, DAILY_REVENUE, add_revenue)
     return table.read()
 
 
@@ -74,7 +78,8 @@ def stream_payment_match(
 
     Either may come first, by any margin. A join of the streams could not report an unpaid booking
     without a deadline, so each batch matches its new bookings, and the old ones whose shipment it
-    pays for, against all the payments seen.
+    pays for, against the payments seen. Both tables are laid out by shipment, and a batch reads
+    only the parts that it touches.
     """
     support = (stores or Stores.trial(spark, data_dir)).support
     log = read_stream(spark, data_dir, SHIPMENT_CHANGES, files_per_batch)
@@ -82,12 +87,14 @@ def stream_payment_match(
     payments = read_stream(spark, data_dir, PAYMENTS, files_per_batch)
     payments = payments.withColumn("day", F.to_date("payment_date")).select(*_PAYMENT)
     arrivals = bookings.unionByName(payments, allowMissingColumns=True).where(filled("shipment_id", "day"))
-    states = KeyedTable(support, BOOKING_STATES, ["change_id"]).create(arrivals.schema)
+    states = KeyedTable(support, BOOKING_STATES, ["change_id"], laid_out_by="shipment_id").create(arrivals.schema)
 
     def match(batch: Batch) -> None:
-        earlier = support.read(PAYMENTS_SEEN)
-        arrived = batch.transaction.append(PAYMENTS_SEEN, _lowest_payments(batch.rows.where(filled("payment_id"))))
-        reopened = join_summary(states.read(), arrived.select("shipment_id").distinct(), "shipment_id", "left_semi")
+        is_touched = batch.touches("shipment_id")
+        earlier, known = support.read(PAYMENTS_SEEN).where(is_touched), states.read().where(is_touched)
+        arrived = _lowest_payments(batch.rows.where(filled("payment_id"))).repartitionByRange("shipment_id")
+        arrived = batch.transaction.append(PAYMENTS_SEEN, arrived.sortWithinPartitions("shipment_id"))
+        reopened = join_summary(known, arrived.select("shipment_id").distinct(), "shipment_id", "left_semi")
         affected = batch.rows.where(filled("change_id")).unionByName(reopened).select(*_BOOKING).distinct()
         states.upsert(batch, _matched(affected, earlier.union(arrived)))
 

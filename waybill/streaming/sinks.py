@@ -1,18 +1,25 @@
-"""Writing a stream to a store exactly once."""
+"""Writing a stream to a store exactly once, at a cost that follows the batch and not the history."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.functions.nulls import or_zero
+from waybill.operators.joins import union_all
 from waybill.operators.mutations import upsert
-from waybill.session import FOLD_EVERY, integer_setting, materialize
+from waybill.session import FOLD_EVERY, integer_setting, materialize, scratch_scope
 from waybill.sources.store import Store, Transaction
 
+# A batch's ids are described by about so many ranges at most, which bounds what comes to the driver.
+_MAX_RANGES = 64
+_BLOCK_BITS = (*range(12, 60, 4), 63)
+
 
 class Batch(NamedTuple):
     """A micro-batch, with the transaction in which all its writes are committed."""
@@ -21,19 +28,37 @@ class Batch(NamedTuple):
     rows: DataFrame
     transaction: Transaction
 
+    def touches(self, key: str) -> Column:
+        """A filter that passes the batch's values of an integer key, and few ids far from them.
+
+        It reaches the files, so of a table that is laid out by this key only the parts concerned are read.
+        """
+        blocks = self.rows.agg(*(F.approx_count_distinct(F.shiftright(key, bits)) for bits in _BLOCK_BITS)).first()
+        bits = next(bits for bits, count in zip(_BLOCK_BITS, blocks) if count <= _MAX_RANGES)
+        ranges = self.rows.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key)).dropna().collect()
+        return reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges), F.lit(False))
+
+    def new_changes(self, *tables: str) -> DataFrame:
+        """The batch's changes once each, without those that earlier batches wrote to one of `tables`."""
+        if self.number == 0:
+            return self.rows.distinct()
+        written = union_all(self.transaction.store.read(table).select("change_id") for table in tables)
+        return self.rows.distinct().join(written.where(self.touches("change_id")), "change_id", "left_anti")
+
 
 def drain(stream: DataFrame, store: Store, name: str, write: Callable[[Batch], object], mode: str = "append") -> None:
     """Run a stream until it has caught up, calling `write` for each batch.
 
     A batch's writes are committed together under its number. If Spark repeats a batch after a stop,
-    the store already has that number and writes nothing.
+    the store already has that number and writes nothing. A batch's scratch is freed after its commit.
     """
 
     def commit(arrived: DataFrame, number: int) -> None:
         # Even a repeated batch must be computed, or its state would not be saved. Reading it back in
         # the store's session restores adaptive execution, which a stateful stream turns off.
-        rows = materialize(arrived, store.spark)
-        store.commit(f"batch-{number}", lambda transaction: write(Batch(number, rows, transaction)), run_id=name)
+        with scratch_scope(store.spark):
+            rows = materialize(arrived, store.spark)
+            store.commit(f"batch-{number}", lambda transaction: write(Batch(number, rows, transaction)), run_id=name)
 
     query = (
         stream.writeStream.outputMode(mode)
@@ -53,12 +78,14 @@ class KeyedTable:
     """A table that a stream keeps current, with one row per key.
 
     Most batches rewrite only `<name>_recent`, the rows that have changed since the table was last
-    written whole, so what they write follows the changes and not the size of the table.
+    written whole, so what they write follows the changes and not the size of the table. With
+    `laid_out_by`, the table is written in ranges of that column, and a filter on it skips the rest.
     """
 
     store: Store
     name: str
     keys: Sequence[str]
+    laid_out_by: str | None = None
 
     @property
     def _recent(self) -> str:
@@ -78,15 +105,20 @@ class KeyedTable:
     def upsert(self, batch: Batch, rows: DataFrame) -> None:
         """Store `rows` in place of those with the same keys."""
         if batch.number == 0:
-            batch.transaction.replace(self.name, rows)
+            self._write_whole(batch, rows)
             return
         rows = rows if rows is batch.rows else materialize(rows)
         if batch.number % integer_setting(self.store.spark, FOLD_EVERY):
             batch.transaction.replace(self._recent, upsert(self.store.read(self._recent), rows, self.keys))
         else:
-            batch.transaction.replace(self.name, upsert(self.read(), rows, self.keys))
+            self._write_whole(batch, upsert(self.read(), rows, self.keys))
             batch.transaction.clear(self._recent)
 
+    def _write_whole(self, batch: Batch, rows: DataFrame) -> None:
+        if self.laid_out_by:
+            rows = rows.repartitionByRange(self.laid_out_by).sortWithinPartitions(self.laid_out_by)
+        batch.transaction.replace(self.name, rows)
+
     def add(self, batch: Batch, increments: DataFrame) -> None:
         """Add the figures of `increments`, which has each key once, to the stored ones."""
         same_key = [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in self.keys]
