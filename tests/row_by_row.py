@@ -4,7 +4,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 from tests.support import read_rows
-from waybill.schema import MAINTENANCE, MAX_MONEY
+from waybill.schema import MAINTENANCE, MAX_MONEY, VEHICLE_STATUSES, VEHICLES
 
 
 def in_transactions(log: list[dict], transactional: bool = True) -> list[list[dict]]:
@@ -23,7 +23,7 @@ class Workshop:
         self.vehicles = {row["vehicle_id"] for row in read_rows(data_dir, "vehicles")}
         self.bills = {row["maintenance_id"]: row for row in read_rows(data_dir, "maintenance")}
         self.highest_id = max(self.bills, default=0)
-        self.added = []
+        self.added, self.found_over_limit = [], {}
         rules = read_rows(data_dir, "business_limits")
         active = sorted((rule["rule_key"], rule["threshold"]) for rule in rules if rule["active"] == "Y")
         self.limited, self.limit = limited, active[0][1] if limited and active else None
@@ -49,9 +49,12 @@ class Workshop:
             wording = stored["description"] if change["description"] is None else change["description"]
             bill = stored | {"cost": cost, "description": wording}
 
+        is_limited = self.limit is not None and bill["vehicle_id"] in self.vehicles
+        is_over = is_limited and self.total(bill["vehicle_id"]) > self.limit
+        self.found_over_limit[change["change_id"]] = is_over
         if not (self.is_valid(bill) if op == "insert" or self.limited else _has_valid_cost(bill)):
             return "invalid"
-        if self.limit is not None and self.total(bill["vehicle_id"]) > self.limit:
+        if is_over:
             return "refused"
         if op == "insert":
             self.added.append(bill)
@@ -81,3 +84,54 @@ class Workshop:
 
 def _has_valid_cost(bill: dict) -> bool:
     return bill["cost"] is not None and 0 <= bill["cost"] <= MAX_MONEY
+
+
+class Register:
+    """The vehicles and their bills, changed one row at a time."""
+
+    def __init__(self, vehicles: list[dict], shipments: list[dict], bills: list[dict]):
+        self.vehicles = {row["vehicle_id"]: row for row in vehicles}
+        self.in_use = {row["vehicle_id"] for row in shipments}
+        self.bills, self.outcomes = bills, {}
+
+    def broken_rule(self, change: dict) -> str | None:
+        key, longest = change["vehicle_id"], {"model": 100, "type": 50, "plate_no": 20}
+        if change["op"] == "delete":
+            return "restricted" if key in self.in_use else None
+        if (
+            None in map(change.get, VEHICLES.columns)
+            or change["capacity"] < 1
+            or change["status"] not in VEHICLE_STATUSES
+            or any(len(change[name].rstrip(" ")) > most for name, most in longest.items())
+        ):
+            return "invalid"
+        if change["op"] == "insert" and key in self.vehicles:
+            return "primary_key"
+        holders = {other for other, row in self.vehicles.items() if row["plate_no"] == change["plate_no"]}
+        return "unique" if holders - {key} else None
+
+    def run(self, transactions: list[list[dict]]) -> list[tuple]:
+        """Each transaction's id, whether it committed, its failed change and rule, and how many changes acted."""
+        results = []
+        for changes in transactions:
+            before, acted = dict(self.vehicles), []
+            for change in changes:
+                op, key = change["op"], change["vehicle_id"]
+                if op != "insert" and not (op in ("update", "delete") and key in self.vehicles):
+                    self.outcomes[change["change_id"]] = "no_match"
+                elif rule := self.broken_rule(change):
+                    self.vehicles = before
+                    self.outcomes |= {row["change_id"]: "rolled_back" for row in changes}
+                    self.outcomes[change["change_id"]] = "invalid"
+                    results.append((change["txn_id"], False, change["change_id"], rule, 0))
+                    break
+                else:
+                    self.outcomes[change["change_id"]], self.vehicles[key] = "applied", change
+                    acted.append(change)
+                    if op == "delete":
+                        del self.vehicles[key]
+            else:
+                if deleted := {change["vehicle_id"] for change in acted if change["op"] == "delete"}:
+                    self.bills = [bill for bill in self.bills if bill["vehicle_id"] not in deleted]
+                results.append((changes[0]["txn_id"], True, None, None, len(acted)))
+        return results

@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.row_by_row import Workshop, in_transactions
 from tests.support import assert_job_matches_sql, in_order, rows_of, use_small_slices, write_folder
 from waybill.functions.dates import CLOSING_TIME
+from waybill.operators.replay import Replay
 from waybill.plans.workshop.bills import judge_changes
 from waybill.plans.workshop.changes import (
     JOURNAL,
@@ -15,7 +17,12 @@ from waybill.plans.workshop.changes import (
     maintenance_change_merge,
     maintenance_transactions,
 )
-from waybill.plans.workshop.guards import budget_cap_guard, limit_guard_mixed_changes, limit_guard_transactions
+from waybill.plans.workshop.guards import (
+    budget_cap_guard,
+    limit_guard_mixed_changes,
+    limit_guard_mixed_transactions,
+    limit_guard_transactions,
+)
 from waybill.plans.workshop.limits import active_threshold, threshold_cents
 from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, MAINTENANCE_CHANGES, OPS, VEHICLES
 from waybill.sources.inputs import read_tables
@@ -52,8 +59,8 @@ def contested_folder(folder, seed: int, changes: int = 90) -> str:
     )
 
 
-def first_with(outcomes, changes, wanted):
-    return next((change["change_id"] for change in changes if outcomes[change["change_id"]] == wanted), None)
+def first_with(outcomes, changes, *wanted):
+    return next((change["change_id"] for change in changes if outcomes[change["change_id"]] in wanted), None)
 
 
 @on_each_folder
@@ -118,6 +125,43 @@ def test_limit_with_mixed_changes(spark, folders, folder):
     assert rows_of(limit_guard_mixed_changes(spark, data_dir), "change_id", "outcome") == in_order(outcomes.items())
 
 
+@pytest.mark.parametrize("folder", ["awkward", "sample", "contested"])
+def test_limit_with_mixed_transactions(spark, folders, tmp_path, folder):
+    data_dir = folders.get(folder) or contested_folder(tmp_path, seed=4, changes=200)
+    workshop, stores = Workshop(data_dir, limited=True), Stores.trial(spark, data_dir)
+    transactions = in_transactions(workshop.log)
+    outcomes, expected = workshop.run(transactions), []
+    for changes in transactions:
+        failed = first_with(outcomes, changes, "invalid", "refused")
+        expected.append((changes[0]["txn_id"], failed is None, failed, workshop.found_over_limit.get(failed)))
+
+    assert rows_of(limit_guard_mixed_transactions(spark, data_dir, stores)) == in_order(expected)
+    assert rows_of(stores.read(MAINTENANCE)) == in_order(workshop.table())
+
+
+@pytest.mark.parametrize("transactional", [False, True])
+def test_only_contested_changes_are_stepped_and_independent_bills_in_lanes_of_their_own(spark, transactional):
+    stepped = []
+
+    class Watched(Replay):
+        def _with_lanes(self, pending):
+            stepped.append(super()._with_lanes(pending))
+            return stepped[-1]
+
+    # Of 3,000 bills, the first 2,000 can take just three of their ten cuts, and the others all of them.
+    key = F.col("id")
+    changes = spark.range(30_000).select(key.alias("change_id"), key.alias("txn_id"), (key % 3_000).alias("item"))
+    constants = {"op": "update", "valid": True, "amount": -1, "least": 0, "most": 99, "gone": False}
+    changes = changes.withColumns({name: F.lit(value) for name, value in constants.items()})
+    outcomes = Watched(True, False, transactional).settle(
+        changes.withColumn("value", F.when(F.col("item") < 2_000, 3).otherwise(50))
+    )
+
+    assert rows_of(outcomes.groupBy("outcome").count()) == [("applied", 16_000), ("invalid", 14_000)]
+    (lanes,) = stepped
+    assert rows_of(lanes.groupBy("lane").count(), "count") == [(7,)] * 2_000
+
+
 @pytest.mark.parametrize(
     ("limited", "transactional", "seed"), [(False, False, 0), (True, False, 0), (False, True, 1), (True, True, 2)]
 )

@@ -1,4 +1,7 @@
-"""A fleet of five vehicles, small enough for every answer to be worked out by hand. All names are made up."""
+"""A fleet of five vehicles, small enough for every answer to be worked out by hand.
+
+All names are made up. The amounts, the hierarchy and their expected answers come from FIXTURES.md.
+"""
 
 from decimal import Decimal
 
@@ -22,9 +25,9 @@ from waybill.plans.workshop.changes import (
     maintenance_cost_rise,
     maintenance_ingest,
 )
-from waybill.plans.workshop.guards import budget_cap_guard, limit_guard_inserts
+from waybill.plans.workshop.guards import budget_cap_guard, limit_guard_inserts, limit_guard_mixed_transactions
 from waybill.plans.workshop.limits import append_limit_rule, spending_alerts
-from waybill.plans.workshop.totals import audit_total_rise
+from waybill.plans.workshop.totals import audit_total_rise, listed_vehicle_repricing
 from waybill.schema import MAINTENANCE, PAYMENTS, SHIPMENTS, VEHICLE_AUDIT, VEHICLES
 from waybill.sources.stores import Stores
 from waybill.views import register_views
@@ -32,8 +35,9 @@ from waybill.views import register_views
 pytestmark = pytest.mark.concurrent
 
 DAY = "2025-10-20"
-KINDS = [("Rigid", "Lorry"), ("Artic", "Lorry"), ("Lorry", "Motor"), ("Van", "Motor"), ("Skeletal", "Trailer")]
-KINDS += [("Curtain", "Trailer"), ("Motor", "Asset"), ("Trailer", "Asset")]
+# A chilled van is a vehicle along two chains of different lengths, and a strap is no vehicle at all.
+KINDS = [("Chilled van", "Van"), ("Chilled van", "Cold store"), ("Van", "Vehicle"), ("Cold store", "Special body")]
+KINDS += [("Special body", "Vehicle"), ("Tipper", "Special body"), ("Strap", "Spare")]
 FLEET = {
     "vehicles": [
         (1, "Rigid", "P-1", "Truck", "Retired", 9000),
@@ -127,8 +131,8 @@ def test_recursion(spark, tmp_path):
     fleet = write_folder(tmp_path / "fleet", **FLEET)
     paths = rows_of(hierarchy_closure(spark, fleet))
     assert [path for path in paths if path[2] > 1] == [(6, 1, 2), (7, 1, 2), (8, 1, 2)] and len(paths) == 9
-    assert rows_of(isa_closure(spark, fleet).groupBy("depth").count()) == [(1, 8), (2, 6), (3, 2)]
-    assert isa_inference(spark, fleet).collect()[-1] == ("Rigid", "Motor", 2)
+    assert rows_of(isa_closure(spark, fleet).groupBy("depth").count()) == [(1, 7), (2, 4)]
+    assert isa_inference(spark, fleet).collect()[-1] == ("Tipper", "Special body", 1)
 
 
 def test_three_days_in_the_workshop(spark, tmp_path):
@@ -146,8 +150,10 @@ def test_three_days_in_the_workshop(spark, tmp_path):
     maintenance_change_audit(spark, batch, stores)
     assert totals(stores) == [950, 1620, 2050, 600, 0]
 
-    audit_total_rise(spark, batch, stores)
-    assert totals(stores) == [1045, 1782, 2255, 660, 0]
+    risen = audit_total_rise(spark, batch, stores, vehicle_ids=[1, 2, 3])
+    assert rows_of(risen.drop("changed_at")) == [("1", 950, 1045), ("2", 1620, 1782), ("3", 2050, 2255)]
+    assert totals(stores) == [1045, 1782, 2255, 600, 0]
+    assert rows_of(spending_alerts(spark, stores.over(batch)), "vehicle_id", "alert_flag")[0] == (1, 0)
     trail = stores.read(VEHICLE_AUDIT).where("key_col = '1'")
     assert rows_of(trail, "bef_total", "aft_total") == [(950, 1045), (1250, 950)]
 
@@ -182,6 +188,29 @@ def test_without_a_limit_in_reach_nothing_is_refused(spark, tmp_path, limits):
     assert rows_of(budget_cap_guard(spark, folder), "accepted") == [(True,)]
 
 
+def test_a_transaction_whose_second_bill_is_over_the_limit_keeps_neither(spark, tmp_path):
+    log = [(key, 1, *new_bill(key, 1, cost)[2:]) for key, cost in ((1, 5_000_000), (2, 4_000_000))]
+    folder = write_folder(tmp_path, **FLEET | {"maintenance_changes": log})
+    stores = Stores.trial(spark, folder)
+    assert limit_guard_mixed_transactions(spark, folder, stores).collect() == [(1, False, 2, True)]
+    assert stores.read(MAINTENANCE).count() == 5
+
+
+def test_bills_are_raised_for_chosen_vehicles(spark, tmp_path):
+    fleet = write_folder(tmp_path, **FLEET | {"business_limits": [("low", 1275, "Y")]})
+    dearer = maintenance_cost_rise(spark, fleet, vehicle_ids=[1, 9])
+    assert [cost for _, cost in rows_of(dearer, "maintenance_id", "cost")] == [550, 1320, 2000, 825, 600]
+
+    # Vehicle 1 starts under the limit, but its first rise takes it over.
+    stores = Stores.trial(spark, fleet)
+    outcomes = [(1, "refused", 1250, 1250), (4, "repriced", 600, 660), (5, "repriced", 0, 0)]
+    outcomes.append((9, "not_found", None, None))
+    assert rows_of(listed_vehicle_repricing(spark, fleet, stores, [1, 4, 4, 5, 9])) == outcomes
+    assert [cost for *_, cost, _ in rows_of(stores.read(MAINTENANCE))] == [500, 1320, 2000, 750, 660]
+    assert rows_of(stores.read(VEHICLE_AUDIT), "key_col", "bef_total", "aft_total") == [("4", 600, 660), ("5", 0, 0)]
+    assert rows_of(stores.read(VEHICLES), "vehicle_id", "total_maintenance_cost")[3] == (4, 660)
+
+
 def test_a_cost_rise_that_would_overflow_changes_nothing(spark, tmp_path):
     bills = [(1, 2, DAY, 100, None), (2, 2, DAY, "90909090.91", None)]
     raised = maintenance_cost_rise(spark, write_folder(tmp_path, **FLEET | {"maintenance": bills}))

@@ -5,19 +5,22 @@ judged again. Those that were not applied are also set aside in a quarantine, wi
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import CLOSING_TIME
 from waybill.functions.money import raised
-from waybill.functions.nulls import or_zero
+from waybill.functions.nulls import filled, is_true, or_zero
 from waybill.operators.changelog import once_each, with_op
-from waybill.operators.joins import flag_matches
+from waybill.operators.constraints import TableReader
+from waybill.operators.joins import flag_matches, join_summary
 from waybill.operators.mutations import update_where
+from waybill.operators.ordered import OrderedGroups, max_before, sum_before
 from waybill.operators.replay import APPLIED, FAILURES, INVALID, REFUSED, applied
 from waybill.plans.measures import with_totals
 from waybill.plans.workshop.bills import (
@@ -34,17 +37,19 @@ from waybill.plans.workshop.bills import (
 from waybill.plans.workshop.limits import active_threshold, spending_rules
 from waybill.plans.workshop.totals import changed_totals
 from waybill.schema import (
+    DELETE,
     INSERT,
     MAINTENANCE,
     MAINTENANCE_CHANGES,
     MAX_MONEY,
     OPS,
     UNDER_MAINTENANCE,
+    UPDATE,
     VEHICLE_AUDIT,
     VEHICLE_TOTAL,
     VEHICLES,
 )
-from waybill.session import at_once
+from waybill.session import at_once, materialize
 from waybill.sources.inputs import read_table, read_unjournaled
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
@@ -56,16 +61,17 @@ TOTAL_CHANGES = "vehicle_total_changes"
 _log = logging.getLogger(__name__)
 
 
-def merge_log(
-    transaction: Transaction, stores: Stores, data_dir: str, transactional: bool = False, ceiling: Column | None = None
-) -> DataFrame:
-    """Journal the new changes, replace the maintenance table, and return its new rows."""
-    maintenance, vehicles = stores.read(MAINTENANCE), stores.read(VEHICLES)
-    log = read_unjournaled(stores.support, JOURNAL, data_dir, MAINTENANCE_CHANGES)
-    outcomes = judge_changes(log, maintenance, vehicles, transactional=transactional, ceiling=ceiling)
+def merge_log(transaction: Transaction, read: TableReader, data_dir: str, **rules) -> DataFrame:
+    """Journal the new changes, replace the maintenance table, and return its new rows.
+
+    `read` gives the bills and vehicles to start from, and `rules` are the options of `judge_changes`.
+    """
+    maintenance, vehicles = read(MAINTENANCE), read(VEHICLES)
+    log = read_unjournaled(transaction.store, JOURNAL, data_dir, MAINTENANCE_CHANGES)
+    outcomes = judge_changes(log, maintenance, vehicles, **rules)
     judged = transaction.append(JOURNAL, with_outcomes(log, outcomes))
     merged, _ = at_once(
-        stores.spark,
+        transaction.store.spark,
         lambda: transaction.replace(MAINTENANCE.name, apply_changes(maintenance, judged)),
         lambda: transaction.append(QUARANTINE, skipped_changes(judged, vehicles)),
     )
@@ -79,7 +85,7 @@ def maintenance_change_merge(spark: SparkSession, data_dir: str, stores: Stores
     that names no stored bill as `no_match`.
     """
     stores = stores or Stores.trial(spark, data_dir)
-    stores.support.commit("merge-bills", lambda transaction: merge_log(transaction, stores, data_dir))
+    stores.support.commit("merge-bills", lambda transaction: merge_log(transaction, stores.read, data_dir))
     return stores.read(MAINTENANCE)
 
 
@@ -89,7 +95,7 @@ def maintenance_transactions(spark: SparkSession, data_dir: str, stores: Stores
     Returns whether each committed, its first failing change, and how many changes of each kind acted.
     """
     stores = stores or Stores.trial(spark, data_dir)
-    merge = partial(merge_log, stores=stores, data_dir=data_dir, transactional=True)
+    merge = partial(merge_log, read=stores.read, data_dir=data_dir, transactional=True)
     done = stores.support.commit("run-transactions", merge)
     failed_change = F.min(F.when(F.col("outcome").isin(*FAILURES), F.col("change_id")))
     return (
@@ -115,7 +121,7 @@ def maintenance_change_audit(
 
     def merge(transaction: Transaction) -> None:
         before = stores.read(MAINTENANCE)
-        after = merge_log(transaction, stores, data_dir)
+        after = merge_log(transaction, stores.read, data_dir)
         transaction.append(TOTAL_CHANGES, changed_totals(stores.read(VEHICLES), before, after, as_of))
 
     def refresh_totals(transaction: Transaction) -> None:
@@ -192,15 +198,17 @@ def maintenance_cost_rise(
     stores: Stores | None = None,
     rate: Decimal = Decimal("0.1"),
     status: str = UNDER_MAINTENANCE,
+    vehicle_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Raise the bills of the vehicles in one status by `rate`, and return the maintenance table.
+    """Raise the bills of `vehicle_ids`, or else of the vehicles in one status, by `rate`, and return all bills.
 
     The update is all or nothing: if any raised cost would not fit its column, no bill changes.
     """
     stores = stores or Stores.trial(spark, data_dir)
 
     def raise_costs(transaction: Transaction) -> None:
-        chosen = stores.read(VEHICLES).where(F.col("status") == status)
+        is_chosen = F.col("status") == status if vehicle_ids is None else F.col("vehicle_id").isin(list(vehicle_ids))
+        chosen = stores.read(VEHICLES).where(is_chosen)
         bills = flag_matches(stores.read(MAINTENANCE), chosen, "vehicle_id", "chosen")
         new_cost = raised(F.col("cost"), rate)
         too_large = bills.where(F.col("chosen") & (F.abs(new_cost) > MAX_MONEY)).select("maintenance_id").first()
@@ -212,3 +220,47 @@ def maintenance_cost_rise(
 
     stores.support.commit("raise-costs", raise_costs)
     return stores.read(MAINTENANCE)
+
+
+def bill_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates and deletes that queue behind another transaction's change to the same bill.
+
+    Each comes with the last such change before it, the number of `transactions_ahead`, whether one
+    of their changes was made no earlier than it (`overtaken`), and whether one was a delete.
+    """
+    edits = with_op(read_table(spark, data_dir, MAINTENANCE_CHANGES), UPDATE, DELETE).where(filled("maintenance_id"))
+    firsts = edits.groupBy("maintenance_id", "txn_id").agg(F.min("change_id").alias("first_change_id"))
+    changes = once_each(edits, "txn_id", "op", "changed_at", "maintenance_id")
+    changes = materialize(join_summary(changes, firsts, ["maintenance_id", "txn_id"]))
+
+    txn_id, is_first = F.col("txn_id"), (F.col("change_id") == F.col("first_change_id")).cast("long")
+    deleter = F.when(F.col("op") == DELETE, txn_id)
+    other_previous = F.when(F.col("previous.txn_id") != txn_id, F.col("previous"))
+    other_newest = F.when(F.col("newest.txn_id") != txn_id, F.col("newest.changed_at"))
+    queued = OrderedGroups.of(changes, ["maintenance_id"], ["change_id"]).running(
+        changes,
+        {
+            "previous": max_before(F.struct("change_id", "txn_id")),
+            "newest": max_before(F.struct("changed_at", "txn_id")),
+            "transactions": sum_before(is_first),
+            "highest_deleter": max_before(deleter),
+            "lowest_deleter_inverted": max_before(F.bitwise_not(deleter)),
+        },
+        # What a change falls back on where the previous or the newest one is of its own transaction.
+        {
+            "before_own_run": max_before(other_previous),
+            "second_newest": max_before(F.when(other_newest.isNotNull(), F.least("changed_at", other_newest))),
+        },
+    )
+    blocker = F.coalesce(other_previous, "before_own_run")
+    other_deleter = (F.col("highest_deleter") != txn_id) | (F.bitwise_not("lowest_deleter_inverted") != txn_id)
+    return queued.where(blocker.isNotNull()).select(
+        "change_id",
+        "txn_id",
+        "maintenance_id",
+        blocker["change_id"].alias("blocker_change_id"),
+        blocker["txn_id"].alias("blocker_txn_id"),
+        (F.col("transactions") + is_first - 1).alias("transactions_ahead"),
+        (F.coalesce(other_newest, "second_newest") >= F.col("changed_at")).alias("overtaken"),
+        is_true(other_deleter).alias("after_delete"),
+    )

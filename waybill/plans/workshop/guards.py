@@ -7,7 +7,7 @@ from waybill.functions.money import as_total
 from waybill.operators.changelog import once_each, with_op
 from waybill.operators.joins import join_summary
 from waybill.operators.ordered import sum_before
-from waybill.operators.replay import APPLIED, REFUSED, applied
+from waybill.operators.replay import APPLIED, FAILURES, REFUSED, applied
 from waybill.plans.measures import with_totals
 from waybill.plans.workshop.bills import (
     as_new_bills,
@@ -17,7 +17,7 @@ from waybill.plans.workshop.bills import (
     well_formed_inserts,
     with_outcomes,
 )
-from waybill.plans.workshop.changes import JOURNAL
+from waybill.plans.workshop.changes import JOURNAL, merge_log
 from waybill.plans.workshop.limits import active_threshold, spending_rules, threshold_cents
 from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, MAINTENANCE_CHANGES, MONEY, OPS, VEHICLE_TOTAL, VEHICLES
 from waybill.session import materialize
@@ -98,3 +98,26 @@ def limit_guard_transactions(spark: SparkSession, data_dir: str, stores: Stores
         F.every(F.col("outcome") == APPLIED).alias("committed"),
         F.min(F.when(F.col("outcome") == REFUSED, F.col("change_id"))).alias("refused_change_id"),
     )
+
+
+def limit_guard_mixed_transactions(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
+    """Apply transactions of inserts, updates and deletes under the limit, each all or nothing.
+
+    An insert or update fails if its vehicle is already over the limit or it leaves an invalid bill.
+    Returns whether each transaction committed, its first failing change, and whether that change's
+    vehicle was `over_limit`.
+    """
+    stores = stores or Stores.trial(spark, data_dir)
+
+    def run_log(transaction: Transaction) -> None:
+        limit = threshold_cents(active_threshold(spending_rules(stores, data_dir)))
+        merge_log(transaction, stores.read, data_dir, transactional=True, ceiling=limit, limit_first=True)
+
+    outcome = F.col("outcome")
+    has_failed = outcome.isin(*FAILURES)
+    judged = stores.support.commit("guard-mixed-transactions", run_log).written(JOURNAL)
+    return judged.groupBy("txn_id").agg(
+        F.every(~has_failed).alias("committed"),
+        F.min(F.when(has_failed, F.col("change_id"))).alias("failed_change_id"),
+        F.max(F.when(has_failed, outcome == REFUSED)).alias("over_limit"),
+    )

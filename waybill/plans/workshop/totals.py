@@ -1,19 +1,42 @@
 """The total maintenance cost that is stored with each vehicle, and its audit trail."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.dates import CLOSING_TIME, clock
+from waybill.functions.dates import CLOSING_TIME
 from waybill.functions.money import raised
+from waybill.functions.nulls import or_zero
+from waybill.operators.changelog import with_op
+from waybill.operators.constraints import NOT_FOUND
 from waybill.operators.mutations import add_column, conform, update_from, update_where
+from waybill.operators.ordered import OrderedGroups, sum_before
+from waybill.operators.replay import REFUSED
 from waybill.plans.measures import with_totals
-from waybill.schema import ID, MAINTENANCE, VEHICLE_AUDIT, VEHICLE_TOTAL, VEHICLES
+from waybill.plans.workshop.limits import active_threshold, exceeds, spending_rules
+from waybill.schema import (
+    ID,
+    MAINTENANCE,
+    MAX_MONEY,
+    UNDER_MAINTENANCE,
+    UPDATE,
+    VEHICLE_AUDIT,
+    VEHICLE_CHANGES,
+    VEHICLE_TOTAL,
+    VEHICLES,
+    WIDE_TOTAL,
+)
+from waybill.session import materialize
+from waybill.sources.inputs import read_table
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 
+REPRICINGS = "vehicle_repricings"
+REPRICED = "repriced"
+
 _TOTAL = VEHICLE_TOTAL.name
 
 
@@ -58,22 +81,92 @@ def audit_total_rise(
     stores: Stores | None = None,
     rate: Decimal = Decimal("0.1"),
     as_of: datetime = CLOSING_TIME,
+    vehicle_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Raise every vehicle's stored total by `rate`, and record each total before and after.
+    """Raise the stored totals of `vehicle_ids`, or of every vehicle, by `rate`, and record each before and after.
 
-    The bills stay as they are, so the next recompute undoes the rise. Returns the audit rows that
-    are stamped `as_of`.
+    The bills stay as they are, so the next recompute undoes the rise. Returns this run's audit rows.
     """
     stores = stores or Stores.trial(spark, data_dir)
+    is_chosen = F.lit(True) if vehicle_ids is None else F.col("vehicle_id").isin(list(vehicle_ids))
 
     def raise_totals(transaction: Transaction) -> None:
         vehicles = with_stored_totals(stores)
-        transaction.append(VEHICLE_AUDIT.name, open_audit(vehicles, as_of))
-        transaction.replace(VEHICLES.name, update_where(vehicles, F.lit(True), {_TOTAL: raised(F.col(_TOTAL), rate)}))
+        transaction.append(VEHICLE_AUDIT.name, open_audit(vehicles.where(is_chosen), as_of))
+        transaction.replace(VEHICLES.name, update_where(vehicles, is_chosen, {_TOTAL: raised(F.col(_TOTAL), rate)}))
 
     def record_totals(transaction: Transaction) -> None:
-        transaction.replace(VEHICLE_AUDIT.name, close_audit(stores.read(VEHICLE_AUDIT), stores.read(VEHICLES)))
+        transaction.replace(VEHICLE_AUDIT.name, close_audit(stores.read(VEHICLE_AUDIT), risen.written(VEHICLES.name)))
 
-    stores.operations.commit("raise-totals", raise_totals)
+    risen = stores.operations.commit("raise-totals", raise_totals)
     stores.operations.commit("record-raised-totals", record_totals)
-    return stores.read(VEHICLE_AUDIT).where(F.col("changed_at") == clock(as_of))
+    return close_audit(risen.written(VEHICLE_AUDIT.name), risen.written(VEHICLES.name))
+
+
+def judge_repricing(
+    listed: DataFrame, vehicles: DataFrame, maintenance: DataFrame, rate: Decimal, threshold: Column
+) -> DataFrame:
+    """The `outcome` of raising each listed vehicle's bills one by one, with its `bef_total` and `aft_total`."""
+    bills = materialize(
+        maintenance.where(F.col("cost").isNotNull())
+        .join(listed, "vehicle_id", "left_semi")
+        .select("vehicle_id", "maintenance_id", "cost", raised(F.col("cost"), rate).alias("new_cost"))
+    )
+    sums = (
+        OrderedGroups.of(bills, ["vehicle_id"], ["maintenance_id"])
+        .running(bills, {"risen_by": sum_before(F.col("new_cost") - F.col("cost"))})
+        .groupBy("vehicle_id")
+        .agg(
+            F.sum("cost").alias("old_total"),
+            F.sum("new_cost").alias("new_total"),
+            F.max("risen_by").alias("risen_by"),
+            F.max(F.abs("new_cost")).alias("largest_cost"),
+        )
+    )
+    is_refused = (F.col("largest_cost") > MAX_MONEY) | exceeds(F.col("old_total") + F.col("risen_by"), threshold)
+    judged = vehicles.join(sums, "vehicle_id", "left").select(
+        "vehicle_id",
+        F.when(is_refused, REFUSED).otherwise(REPRICED).alias("outcome"),
+        or_zero("old_total").cast(WIDE_TOTAL).alias("bef_total"),
+        F.when(is_refused, F.col("old_total")).otherwise(or_zero("new_total")).cast(WIDE_TOTAL).alias("aft_total"),
+    )
+    return listed.join(judged, "vehicle_id", "left").fillna({"outcome": NOT_FOUND})
+
+
+def listed_vehicle_repricing(
+    spark: SparkSession,
+    data_dir: str,
+    stores: Stores | None = None,
+    vehicle_ids: Sequence[int] | None = None,
+    rate: Decimal = Decimal("0.1"),
+    as_of: datetime = CLOSING_TIME,
+) -> DataFrame:
+    """Raise the bills of `vehicle_ids` by `rate`, vehicle by vehicle, then refresh the totals and audit them.
+
+    The default list is the vehicles that the log sends under maintenance. A vehicle is `refused`,
+    and keeps all its costs, if a new cost would not fit or if it is over the limit just before any
+    of its bills rises. Returns each listed vehicle's `outcome` and its totals before and after.
+    """
+    stores = stores or Stores.trial(spark, data_dir)
+    is_repriced = F.col("outcome") == REPRICED
+    if vehicle_ids is None:
+        updates = with_op(read_table(spark, data_dir, VEHICLE_CHANGES), UPDATE)
+        listed = updates.where(F.col("status") == UNDER_MAINTENANCE).select("vehicle_id")
+    else:
+        listed = spark.createDataFrame([(vehicle_id,) for vehicle_id in vehicle_ids], "vehicle_id long")
+
+    def reprice(transaction: Transaction) -> None:
+        maintenance, limit = stores.read(MAINTENANCE), active_threshold(spending_rules(stores, data_dir))
+        judged = judge_repricing(listed.distinct(), stores.read(VEHICLES), maintenance, rate, limit)
+        repriced = transaction.append(REPRICINGS, judged).where(is_repriced)
+        new_cost = {"cost": raised(F.col("cost"), rate)}
+        transaction.replace(MAINTENANCE.name, update_from(maintenance, repriced, "vehicle_id", new_cost))
+
+    def refresh_totals(transaction: Transaction) -> None:
+        audited = judged.where(is_repriced).withColumnRenamed("vehicle_id", "key_col")
+        transaction.replace(VEHICLES.name, with_totals(stores.read(VEHICLES), stores.read(MAINTENANCE)))
+        transaction.append(VEHICLE_AUDIT.name, conform(audited, VEHICLE_AUDIT.fields, as_of))
+
+    judged = stores.support.commit("reprice-bills", reprice).written(REPRICINGS)
+    stores.operations.commit("audit-repriced-totals", refresh_totals)
+    return judged
