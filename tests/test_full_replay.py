@@ -4,21 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.row_by_row import Workshop, in_transactions
+from tests.row_by_row import Register, Workshop, in_transactions
 from tests.support import Stopped, in_order, read_rows, rows_of, stop_at_commit, write_folder
 from waybill.operators.constraints import validate
-from waybill.plans.lifecycle.catching_up import VEHICLE_JOURNAL, full_change_replay, judge_vehicle_changes
+from waybill.plans.lifecycle.catching_up import full_change_replay
 from waybill.plans.lifecycle.loading import fleet_store_load
-from waybill.schema import (
-    CORE_TABLES,
-    MAINTENANCE,
-    SHIPMENT_STATUSES,
-    SHIPMENTS,
-    VEHICLE_AUDIT,
-    VEHICLE_CHANGES,
-    VEHICLES,
-)
-from waybill.sources.inputs import read_tables
+from waybill.plans.register.transactions import JOURNAL
+from waybill.schema import CORE_TABLES, MAINTENANCE, SHIPMENT_STATUSES, SHIPMENTS, VEHICLE_AUDIT, VEHICLES
 from waybill.sources.stores import Stores
 
 
@@ -31,7 +23,7 @@ def data_dir(request, folders, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def replayed(spark, data_dir, tmp_path_factory):
-    """The loaded tables, and the stores and summary after a replay that was stopped twice on the way."""
+    """The loaded tables, and the stores and summary after a replay that was stopped at each of its commits."""
     root = tmp_path_factory.mktemp("stores")
 
     def stores():
@@ -39,7 +31,7 @@ def replayed(spark, data_dir, tmp_path_factory):
 
     fleet_store_load(spark, data_dir, stores())
     loaded = {table.name: [row.asDict() for row in stores().read(table).collect()] for table in CORE_TABLES}
-    for step in ("cascade-replayed-deletes", "book-payments"):
+    for step in ("replay-bills", "replay-operations", "replay-payments"):
         with pytest.raises(Stopped):
             full_change_replay(spark, data_dir, stop_at_commit(stores(), step))
     return loaded, stores(), full_change_replay(spark, data_dir, stores()).collect()
@@ -55,27 +47,22 @@ def test_every_rule_holds(replayed):
 
 def test_vehicles_and_bills_are_those_of_a_row_by_row_run(replayed, data_dir, tmp_path):
     loaded, stores, _ = replayed
-    vehicles, bills = {row["vehicle_id"]: row for row in loaded["vehicles"]}, loaded["maintenance"]
-    applied = stores.operations.read(VEHICLE_JOURNAL).where("outcome = 'applied'").collect()
-    for change in (change for changes in in_transactions([row.asDict() for row in applied]) for change in changes):
-        key = change["vehicle_id"]
-        assert (key in vehicles) == (change["op"] != "insert")
-        vehicles[key] = change
-        if change["op"] == "delete":
-            del vehicles[key]
-            bills = [bill for bill in bills if bill["vehicle_id"] != key]
+    register = Register(loaded["vehicles"], loaded["shipments"], loaded["maintenance"])
+    register.run(in_transactions(read_rows(data_dir, "vehicle_changes")))
+    vehicles, bills = register.vehicles, register.bills
+    assert rows_of(stores.operations.read(JOURNAL), "change_id", "outcome") == in_order(register.outcomes.items())
 
     given = {name: read_rows(data_dir, name) for name in ("maintenance_changes", "business_limits")}
     workshop = Workshop(write_folder(tmp_path, vehicles=vehicles.values(), maintenance=bills, **given), limited=True)
     before = {key: workshop.total(key) for key in vehicles}
     workshop.run(in_transactions(workshop.log))
     for bill in workshop.added:
-        vehicles[bill["vehicle_id"]] |= {"status": "Under Maintenance"}
+        vehicles[bill["vehicle_id"]] = vehicles[bill["vehicle_id"]] | {"status": "Under Maintenance"}
     after = {key: workshop.total(key) for key in vehicles}
 
     assert rows_of(stores.read(MAINTENANCE)) == in_order(workshop.table())
-    register = [(*map(row.get, VEHICLES.columns), after[key]) for key, row in vehicles.items()]
-    assert rows_of(stores.read(VEHICLES)) == in_order(register)
+    with_totals = [(*map(row.get, VEHICLES.columns), after[key]) for key, row in vehicles.items()]
+    assert rows_of(stores.read(VEHICLES)) == in_order(with_totals)
     audited = rows_of(stores.read(VEHICLE_AUDIT), F.col("key_col").cast("long"), "bef_total", "aft_total")
     assert audited == sorted((key, before[key], after[key]) for key in vehicles if before[key] != after[key])
 
@@ -96,27 +83,11 @@ def test_stored_shipments_are_updated_and_only_unpaid_ones_removed(replayed, dat
     assert sum(key > highest for key, _ in stored) == stores.operations.read("bookings").count() > 0
 
 
-def test_vehicle_transactions(spark, tmp_path):
-    def change(txn_id, op, vehicle_id, plate=None, capacity=1):
-        return txn_id, op, "2025-09-01", vehicle_id, "Van", plate, "Van", "Active", capacity
-
-    cases = [
-        (change(1, "insert", 3, "C"), "applied", None),
-        (change(1, "update", 3, "D"), "applied", None),
-        (change(2, "insert", 3, "E"), "invalid", "primary_key:vehicle_id"),
-        (change(3, "insert", 4, "A"), "invalid", "unique:plate_no"),
-        (change(4, "delete", 1), "invalid", "restricted"),
-        (change(5, "delete", 2), "rolled_back", None),
-        (change(5, "update", 3, "F", capacity=0), "invalid", "range:capacity"),
-        (change(6, "delete", 2), "applied", None),
-        (change(7, "update", 2, "B"), "invalid", "not_found"),
-        (change(8, "insert", 2, "B"), "applied", None),
+def test_each_changed_table_is_rewritten_once(replayed):
+    _, stores, _ = replayed
+    superseded = [
+        folder.removeprefix(store.root).split("/")[1]
+        for store in (stores.operations, stores.support)
+        for folder in store.superseded_folders()
     ]
-    folder = write_folder(
-        tmp_path,
-        vehicles=[(1, "Van", "A", "Van", "Active", 1), (2, "Van", "B", "Van", "Active", 1)],
-        shipments=[{"shipment_id": 1, "vehicle_id": 1}],
-        vehicle_changes=[(key, *row) for key, (row, _, _) in enumerate(cases)],
-    )
-    judged = judge_vehicle_changes(*read_tables(spark, folder, VEHICLE_CHANGES, VEHICLES, SHIPMENTS))
-    assert rows_of(judged, "change_id", "outcome", "reason") == [(key, *case[1:]) for key, case in enumerate(cases)]
+    assert sorted(superseded) == ["maintenance", "shipments", "vehicles"]

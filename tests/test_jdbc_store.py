@@ -1,19 +1,23 @@
 """The JDBC store, on the Derby engine that ships with Spark. It runs in memory inside the test's own JVM."""
 
+import json
 import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, read_rows, rows_of
+from waybill.cli import main
 from waybill.plans.distribution.bookings import booking_linked_insert
 from waybill.plans.distribution.placement import two_store_placement
+from waybill.plans.distribution.routing import fragment_write_routing
 from waybill.plans.distribution.updates import remote_overdue_shipments, remote_status_update
 from waybill.plans.register.changes import vehicle_cascade_delete
 from waybill.plans.reports.servicing import maintenance_count_by_plate
 from waybill.plans.workshop.totals import audit_total_rise
 from waybill.sources.jdbc_store import JdbcStore
+from waybill.sources.store import ConcurrentWriteError
 from waybill.sources.stores import Stores
 
 # Derby cannot compare the CLOBs that Spark would create for text, and has at most 31 digits.
@@ -41,6 +45,7 @@ def both(spark, awkward_dir):
         remote_overdue_shipments,
         remote_status_update,
         booking_linked_insert,
+        fragment_write_routing,
         vehicle_cascade_delete,
         audit_total_rise,
     ],
@@ -71,5 +76,20 @@ def test_a_step_that_the_database_refuses_leaves_no_trace(spark):
     database = new_database(spark)
     done = database.commit("step", lambda transaction: transaction.append("numbers", spark.range(3)))
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        database.publish("first.step", done.writes)
+        database.publish("first.step", done.writes, database.version())
+    with pytest.raises(ConcurrentWriteError):
+        database.publish("second.step", done.writes, based_on=0)
     assert rows_of(database.read("numbers")) == [(0,), (1,), (2,)]
+
+
+def test_the_command_line_passes_connection_options(spark, awkward_dir, tmp_path):
+    options, database = tmp_path / "options.json", new_database(spark)
+    options.write_text(json.dumps({"support": {"connections": 1, "column_types": DERBY_TYPES}}))
+    stores = ["--operations", str(tmp_path / "local"), "--support", database.database.url]
+    stores += ["--store-options", str(options), "--run-id", "first"]
+    chosen = str(read_rows(awkward_dir, "vehicles")[0]["vehicle_id"])
+    for job, *choice in (["two_store_placement"], ["audit_total_rise", "--vehicle-ids", "999999", chosen]):
+        output = ["--output", str(tmp_path / f"{job}.parquet")]
+        main([job, "--input", awkward_dir, *stores, *output, *choice])
+    assert database.database.columns("payments")["method"] == "VARCHAR(2000)"
+    assert [row["key_col"] for row in read_rows(tmp_path, "audit_total_rise")] == [chosen]

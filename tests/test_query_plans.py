@@ -5,19 +5,32 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of
+from tests.support import assert_scalable, plan_of, plans_written, rows_of
 from waybill.operators.joins import join_summary
-from waybill.plans.distribution.fragments import shipment_fragmentation
+from waybill.plans.distribution.fragments import has_status, shipment_fragmentation
 from waybill.plans.distribution.updates import remote_overdue_shipments
 from waybill.plans.quality.checks import check_range
 from waybill.plans.reports.crews import top_driver, top_drivers_per_route
 from waybill.plans.reports.finance import vehicle_balance
 from waybill.plans.reports.routes import shipments_per_route
+from waybill.session import materialize
 from waybill.sources.bucketed import with_buckets
 
 pytestmark = pytest.mark.concurrent
 
 
+@pytest.mark.parametrize(
+    "step",
+    [lambda rows: rows.mapInArrow(lambda batches: batches, "id long"), lambda rows: rows.crossJoin(rows.toDF("other"))],
+)
+def test_the_plan_check_sees_a_bad_step_behind_a_written_table(spark, step):
+    with plans_written(spark) as plans:
+        result = materialize(step(spark.range(3)))
+    assert_scalable([plan_of(result)])
+    with pytest.raises(AssertionError):
+        assert_scalable(plans)
+
+
 def test_a_count_per_route_reads_one_column_and_shuffles_once(spark, sample_dir):
     plan = plan_of(shipments_per_route(spark, sample_dir))
     assert "ReadSchema: struct<route_id:bigint>" in plan
@@ -47,8 +60,10 @@ def test_row_filters_reach_the_files_and_need_no_shuffle(spark, sample_dir, job,
 
 def test_a_filter_on_status_reads_one_fragment(spark, awkward_dir):
     shipment_fragmentation(spark, awkward_dir)
-    plan = plan_of(spark.sql("SELECT * FROM shipment_all WHERE status = 'Delivered'"))
+    plan = plan_of(spark.table("shipment_all").where(has_status("Delivered")))
     assert "/shipment_b/" in plan and "/shipment_a/" not in plan
+    plain_plan = plan_of(spark.sql("SELECT * FROM shipment_all WHERE status = 'Delivered'"))
+    assert plain_plan.count("EqualTo(status,Delivered)") == 2
 
 
 def test_bucketed_copies_join_without_a_shuffle(spark, sample_dir, tmp_path):

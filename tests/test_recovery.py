@@ -1,13 +1,17 @@
 """A job that dies at any commit, and is started again, leaves the stores as an undisturbed run does."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from tests.support import Stopped, rows_of, stop_at_commit, stores_over, write_folder
 from waybill.operators.checksums import ReconciliationError
-from waybill.plans.distribution import bookings, fragments, placement
+from waybill.plans.distribution import bookings, fragments, placement, routing
 from waybill.plans.distribution.updates import remote_status_update
 from waybill.plans.lifecycle.loading import fleet_store_load
-from waybill.plans.register.changes import vehicle_cascade_delete, vehicle_validated_append
+from waybill.plans.register.changes import vehicle_cascade_delete, vehicle_upsert, vehicle_validated_append
+from waybill.plans.register.transactions import vehicle_transactions
 from waybill.plans.reports.publishing import fleet_report_run
 from waybill.plans.workshop.changes import (
     maintenance_change_audit,
@@ -16,9 +20,12 @@ from waybill.plans.workshop.changes import (
     maintenance_ingest,
     maintenance_transactions,
 )
-from waybill.plans.workshop.totals import audit_total_rise
+from waybill.plans.workshop.guards import limit_guard_mixed_transactions
+from waybill.plans.workshop.totals import audit_total_rise, listed_vehicle_repricing
 from waybill.schema import SHIPMENTS, VEHICLES
+from waybill.session import at_once, materialize, side_by_side
 from waybill.sources.parquet_store import ParquetStore
+from waybill.sources.store import ConcurrentWriteError
 from waybill.sources.stores import Stores
 
 pytestmark = pytest.mark.concurrent
@@ -27,7 +34,9 @@ pytestmark = pytest.mark.concurrent
 STOPS = [
     (bookings.booking_linked_insert, "book-payments", False),
     (bookings.incomplete_booking_rollback, "roll-back-bookings", True),
-    (fragments.fragment_migration, "migrate-remote", False),
+    (routing.fragment_migration, "migrate-shipments", True),
+    (routing.fragment_migration, "split-shipments", False),
+    (routing.fragment_write_routing, "route-payments", False),
     (fragments.shipment_fragmentation, "split-shipments", True),
     (placement.two_store_placement, "place-payments", False),
     (fleet_store_load, "load-shipments", False),
@@ -39,6 +48,9 @@ STOPS = [
     (maintenance_ingest, "update-billed-vehicles", False),
     (maintenance_transactions, "run-transactions", True),
     (audit_total_rise, "record-raised-totals", False),
+    (vehicle_transactions, "cascade-committed-deletes", False),
+    (limit_guard_mixed_transactions, "guard-mixed-transactions", True),
+    (listed_vehicle_repricing, "audit-repriced-totals", False),
 ]
 START_EMPTY = (fleet_store_load, placement.two_store_placement)
 
@@ -71,11 +83,58 @@ def test_a_copy_of_an_old_change_in_a_later_batch_does_nothing(spark, tmp_path):
     for run_id, log in batches.items():
         batch = write_folder(tmp_path / run_id, shipment_changes=log)
         stores = stores_over(spark, start, tmp_path, run_id)
-        fragments.fragment_migration(spark, batch, stores)
+        routing.fragment_migration(spark, batch, stores)
         assert rows_of(fragments.recombine(stores), "fragment", "status") == [("B", "Delivered")]
         assert rows_of(remote_status_update(spark, batch, stores), "status") == [("Delivered",)]
 
 
+def test_an_old_update_in_a_later_batch_brings_no_deleted_vehicle_back(spark, tmp_path):
+    def change(change_id, op, day, vehicle_id):
+        return change_id, change_id, op, f"2025-09-0{day}", vehicle_id, None, None, None, None, day
+
+    start = write_folder(tmp_path / "start", vehicles=[{"vehicle_id": key} for key in (1, 2, 3)])
+    first = [change(1, "update", 1, 1), change(2, "delete", 2, 1), change(3, "update", 5, 2)]
+    second = [change(1, "update", 1, 1), change(4, "update", 4, 2), change(5, "update", 1, 3)]
+    for run_id, log in (("first", first), ("second", second)):
+        batch = write_folder(tmp_path / run_id, vehicle_changes=log)
+        vehicles = vehicle_upsert(spark, batch, stores_over(spark, start, tmp_path, run_id))
+    assert rows_of(vehicles, "vehicle_id", "capacity") == [(2, 5), (3, 1)]
+
+
+def test_a_writer_that_was_overtaken_on_its_table_fails_and_erases_nothing(spark, tmp_path):
+    slow, quick = ParquetStore(spark, tmp_path, "slow"), ParquetStore(spark, tmp_path, "quick")
+
+    def write_slowly(transaction):
+        transaction.replace("numbers", spark.range(1))
+        quick.commit("step", lambda other: other.replace("numbers", spark.range(2)))
+
+    with pytest.raises(ConcurrentWriteError, match="numbers"):
+        slow.commit("step", write_slowly)
+    assert slow.read("numbers").count() == 2 and slow.published("slow.step") is None
+
+
+def test_writers_of_different_tables_can_race_for_the_same_commit_numbers(spark, tmp_path):
+    schema = spark.range(0).schema
+
+    def create_tables(writer):
+        store = ParquetStore(spark, tmp_path)
+        for number in range(10):
+            store.create({f"table_{writer}_{number}": schema})
+
+    side_by_side(spark, create_tables, range(4))
+    store = ParquetStore(spark, tmp_path)
+    assert len(store.names()) == store.version() == 40
+
+
+def test_a_step_removes_its_own_intermediate_tables_and_no_others(spark, tmp_path):
+    def files_of_new_table():
+        return [Path(urlparse(file).path) for file in materialize(spark.range(3)).inputFiles()]
+
+    outside, inside, store = files_of_new_table(), [], ParquetStore(spark, tmp_path, "first")
+    store.commit("step", lambda _: inside.extend(at_once(spark, files_of_new_table)[0]))
+    assert inside and not any(file.exists() for file in inside) and all(file.exists() for file in outside)
+
+
 def test_readers_see_nothing_of_a_step_until_all_of_it_is_written(spark, awkward_dir):
     store = Stores.trial(spark, awkward_dir).operations
     before = rows_of(store.read(VEHICLES.name))
@@ -103,7 +162,7 @@ def test_rows_of_the_wrong_type_are_not_appended(spark, tmp_path):
 
 def test_migration_leaves_each_shipment_once_and_in_its_own_fragment(spark, awkward_dir):
     stores = Stores.trial(spark, awkward_dir)
-    migrated = fragments.fragment_migration(spark, awkward_dir, stores)
+    migrated = routing.fragment_migration(spark, awkward_dir, stores)
     moves = rows_of(migrated, "shipment_id", "to_fragment", "new_status")
     stored = [
         (key, name, status)

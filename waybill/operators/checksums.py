@@ -18,7 +18,7 @@ def key_checksum(key: Column) -> Column:
     return or_zero(F.sum(key % CHECKSUM_MODULUS))
 
 
-def measure(rows: DataFrame, key: str, **labels: str) -> DataFrame:
+def measure(rows: DataFrame, key: str, **labels: str | int) -> DataFrame:
     """One row with the given labels, the `row_count` and the `checksum` of a table."""
     return rows.agg(
         *(F.lit(value).alias(name) for name, value in labels.items()),

@@ -4,6 +4,9 @@ No commit spans both stores. The first one therefore records everything that the
 the recovery jobs find and undo the bookings of other writers that lost their payment.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,10 @@ from waybill.operators.checksums import ReconciliationError
 from waybill.operators.constraints import TableReader, look_up_parents, reason, row_rules
 from waybill.operators.mutations import conform, delete_keys
 from waybill.operators.sequences import assign_ids, highest_id
-from waybill.schema import INSERT, MONEY, PAYMENTS, PLANNED_TRIP_DAYS, SHIPMENT_CHANGES, SHIPMENTS
+from waybill.plans.distribution.fragments import carry_to_fragments
+from waybill.schema import INSERT, MONEY, PAYMENTS, PLANNED_TRIP_DAYS, SHIPMENT_CHANGES, SHIPMENT_STATUSES, SHIPMENTS
 from waybill.session import at_once, materialize
-from waybill.sources.inputs import read_table, read_unjournaled
+from waybill.sources.inputs import read_table
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 
@@ -26,12 +30,13 @@ ROLLED_BACK = "rolled_back_bookings"
 _BOOKED = ("vehicle_id", "driver_id", "route_id", "status", "amount", "method")
 
 
-def check_bookings(log: DataFrame, read: TableReader) -> DataFrame:
+def check_bookings(log: DataFrame, read: TableReader, statuses: Sequence[str]) -> DataFrame:
     """The bookings that wait for an id, each with the `reason` why its shipment or payment is invalid."""
     waiting = with_op(log, INSERT).where(F.col("shipment_id").isNull())
     bookings = once_each(waiting.select("*", "payment.*"), "changed_at", *_BOOKED)
     looked_up, key_rules = look_up_parents(bookings, SHIPMENTS.foreign_keys, read)
-    rules = row_rules(field for field in SHIPMENTS.fields + PAYMENTS.fields if field.name in _BOOKED)
+    fields = (field for field in SHIPMENTS.fields + PAYMENTS.fields if field.name in _BOOKED)
+    rules = row_rules(replace(field, allowed=tuple(statuses)) if field.name == "status" else field for field in fields)
     return looked_up.select(*bookings.columns, reason(rules + key_rules).alias("reason"))
 
 
@@ -54,6 +59,25 @@ def number_bookings(valid: DataFrame, shipments: DataFrame, payments: DataFrame)
     )
 
 
+def record_bookings(
+    transaction: Transaction, read: TableReader, log: DataFrame, statuses: Sequence[str] = SHIPMENT_STATUSES
+) -> DataFrame:
+    """Number, record and return the log's new valid bookings, and quarantine the invalid ones."""
+    checked = materialize(check_bookings(transaction.store.not_in(BOOKINGS, log), read, statuses))
+    is_valid = F.col("reason").isNull()
+    numbered, _ = at_once(
+        log.sparkSession,
+        lambda: number_bookings(checked.where(is_valid), read(SHIPMENTS), read(PAYMENTS)),
+        lambda: transaction.append_new_changes(QUARANTINE, checked.where(~is_valid)),
+    )
+    return transaction.append(BOOKINGS, numbered)
+
+
+def store_booked_payments(stores: Stores, booked: DataFrame, step: str) -> None:
+    """Commit the second half of recorded bookings, their payments, to the support store."""
+    stores.support.commit(step, lambda transaction: transaction.append(PAYMENTS.name, conform(booked, PAYMENTS.fields)))
+
+
 def booking_linked_insert(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """Store each waiting booking as a shipment in one store and a payment, with its id, in the other.
 
@@ -63,19 +87,12 @@ def booking_linked_insert(spark: SparkSession, data_dir: str, stores: Stores | N
     stores = stores or Stores.trial(spark, data_dir)
 
     def store_shipments(transaction: Transaction) -> None:
-        log = read_unjournaled(stores.operations, BOOKINGS, data_dir, SHIPMENT_CHANGES)
-        checked = materialize(check_bookings(log, stores.read))
-        is_valid = F.col("reason").isNull()
-        numbered, _ = at_once(
-            spark,
-            lambda: number_bookings(checked.where(is_valid), stores.read(SHIPMENTS), stores.read(PAYMENTS)),
-            lambda: transaction.append_new_changes(QUARANTINE, checked.where(~is_valid)),
-        )
-        transaction.append(SHIPMENTS.name, conform(transaction.append(BOOKINGS, numbered), SHIPMENTS.fields))
+        booked = record_bookings(transaction, stores.read, read_table(spark, data_dir, SHIPMENT_CHANGES))
+        transaction.append(SHIPMENTS.name, conform(booked, SHIPMENTS.fields))
 
     booked = stores.operations.commit("book-shipments", store_shipments).written(BOOKINGS)
-    payments = conform(booked, PAYMENTS.fields)
-    stores.support.commit("book-payments", lambda transaction: transaction.append(PAYMENTS.name, payments))
+    store_booked_payments(stores, booked, "book-payments")
+    carry_to_fragments(stores, "book-shipments", added=booked)
     return booked
 
 
@@ -119,6 +136,7 @@ def incomplete_booking_rollback(spark: SparkSession, data_dir: str, stores: Stor
         transaction.replace(SHIPMENTS.name, delete_keys(stores.read(SHIPMENTS), recorded, "shipment_id"))
 
     stores.operations.commit("roll-back-bookings", roll_back)
+    carry_to_fragments(stores, "roll-back-bookings")
     if left := doubtful().count():
         raise ReconciliationError(f"{left} bookings are still in doubt after the rollback")
     return stores.read(SHIPMENTS)

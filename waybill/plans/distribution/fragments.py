@@ -2,29 +2,29 @@
 
 The operations store is the local one and the support store the remote one. Shipments whose status
 fits neither fragment are set aside in the local store.
+
+The `shipments` table stays the one source of truth. Every job decides from it and commits to it
+first, and then carries its change over to the fragments, if there are any.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.changelog import latest, once_each, with_op
 from waybill.operators.checksums import ReconciliationError, measure
 from waybill.operators.joins import union_all
-from waybill.schema import SHIPMENT_CHANGES, SHIPMENTS, UPDATE, VEHICLES
+from waybill.schema import SHIPMENTS, VEHICLES
 from waybill.session import at_once, materialize, side_by_side
-from waybill.sources.inputs import read_table
 from waybill.sources.store import Store, Transaction
 from waybill.sources.stores import Stores
 
 # The statuses that each fragment holds.
 FRAGMENT_STATUSES = {"A": ("Pending", "Cancelled", "Canceled"), "B": ("In Transit", "Delivered")}
+ROUTABLE_STATUSES = (*FRAGMENT_STATUSES["A"], *FRAGMENT_STATUSES["B"])
 UNMATCHED = "unmatched"
 
 TABLES = {"A": "shipment_a", "B": "shipment_b", UNMATCHED: "shipment_unmatched"}
 ALL_VIEW = "shipment_all"
-REMOTE_VIEW = "remote_shipment_b"
-REQUESTS = "migration_requests"
-MOVES = "shipment_moves"
+REMOTE_PREFIX = "remote_"
 
 
 def fragment_of(status: Column) -> Column:
@@ -37,64 +37,85 @@ def _home(stores: Stores, fragment: str) -> Store:
     return stores.support if fragment == "B" else stores.operations
 
 
+def _is_split(stores: Stores) -> bool:
+    return all(_home(stores, fragment).has(table) for fragment, table in TABLES.items())
+
+
 def read_fragment(stores: Stores, fragment: str) -> DataFrame:
     """A stored fragment, with the declared columns of a shipment."""
     return _home(stores, fragment).read(TABLES[fragment]).to(SHIPMENTS.schema)
 
 
-def _remote_part(shipments: DataFrame) -> DataFrame:
-    return shipments.where(F.col("status").isin(*FRAGMENT_STATUSES["B"]))
+def write_fragment(transaction: Transaction, fragment: str, rows: DataFrame, append: bool = False) -> None:
+    """Replace or extend a fragment. The write fails if the status of any row belongs elsewhere."""
+    complaint = F.format_string(f"Shipment %d does not belong in fragment {fragment}", "shipment_id")
+    status = F.when(fragment_of(F.col("status")) == fragment, F.col("status")).otherwise(F.raise_error(complaint))
+    (transaction.append if append else transaction.replace)(TABLES[fragment], rows.withColumn("status", status))
 
 
-def split_shipments(stores: Stores, shipments: DataFrame) -> None:
-    """Replace both fragments, and the rows set aside, with the parts of `shipments`."""
-    fragment = fragment_of(F.col("status"))
-    local = shipments.where(fragment != "B").withColumn("reason", F.when(fragment == UNMATCHED, "domain:status"))
+def _copy_to_fragments(stores: Stores, step: str, added: DataFrame | None = None) -> None:
+    """Fill the fragments from the shipments: anew, or with those of the `added` ones that they lack."""
+    shipments = stores.read(SHIPMENTS)
 
-    def write_local(transaction: Transaction) -> None:
-        transaction.replace_or_set_aside(TABLES["A"], TABLES[UNMATCHED], local)
+    def copy(transaction: Transaction, fragment: str) -> None:
+        rows = shipments.where(fragment_of(F.col("status")) == fragment)
+        if added is not None:
+            # Another job may have copied or changed these rows while this one was stopped.
+            copied = read_fragment(stores, fragment).join(added, SHIPMENTS.id, "left_semi")
+            rows = rows.join(added.join(copied, SHIPMENTS.id, "left_anti"), SHIPMENTS.id, "left_semi")
+        write_fragment(transaction, fragment, rows, append=added is not None)
 
-    def write_remote(transaction: Transaction) -> None:
-        transaction.replace(TABLES["B"], _remote_part(shipments))
+    def write_local(transaction: Transaction) -> None:
+        side_by_side(stores.spark, lambda fragment: copy(transaction, fragment), ["A", UNMATCHED])
 
     at_once(
         stores.spark,
-        lambda: stores.operations.commit("split-shipments", write_local),
-        lambda: stores.support.commit("split-shipments", write_remote),
+        lambda: stores.operations.commit(step, write_local),
+        lambda: stores.support.commit(step, lambda transaction: copy(transaction, "B")),
     )
 
 
+def carry_to_fragments(stores: Stores, step: str, added: DataFrame | None = None) -> None:
+    """Bring the fragments and their view into line after `step` has changed the shipments, if they are split.
+
+    A step that only `added` rows passes them, and nothing is rewritten.
+    """
+    if any(_home(stores, fragment).has(table) for fragment, table in TABLES.items()):
+        _copy_to_fragments(stores, f"{step}-in-fragments", added if _is_split(stores) else None)
+        recombine(stores)
+
+
+def split_unless_split(stores: Stores) -> None:
+    """Split the shipments and publish their view, unless all fragments are there already."""
+    if not _is_split(stores):
+        _copy_to_fragments(stores, "split-shipments")
+        recombine(stores)
+
+
 def recombine(stores: Stores) -> DataFrame:
     """Both fragments as one table with a `fragment` column, published to SQL as `shipment_all`.
 
     Fragments that hand out their own ids can repeat each other's, and such rows are never merged.
     """
+    parts = (read_fragment(stores, name).select(F.lit(name).alias("fragment"), "*") for name in FRAGMENT_STATUSES)
+    union_all(parts).createOrReplaceTempView(ALL_VIEW)
+    return stores.spark.table(ALL_VIEW)
 
-    def labelled(name: str) -> DataFrame:
-        # Spelling out a fragment's statuses lets the optimizer drop it from a query for any other.
-        cases = " ".join(f"WHEN '{status}' THEN '{status}'" for status in FRAGMENT_STATUSES[name])
-        rows = read_fragment(stores, name).withColumn("status", F.expr(f"CASE status {cases} END"))
-        return rows.select(F.lit(name).alias("fragment"), *SHIPMENTS.columns)
 
-    whole = union_all(map(labelled, FRAGMENT_STATUSES))
-    whole.createOrReplaceTempView(ALL_VIEW)
-    return whole.sparkSession.table(ALL_VIEW)
+def has_status(*statuses: str) -> Column:
+    """A filter for `shipment_all` that also names the fragments of these statuses, so that no other is read."""
+    homes = [fragment for fragment, own in FRAGMENT_STATUSES.items() if set(own) & set(statuses)]
+    return F.col("fragment").isin(homes) & F.col("status").isin(*statuses)
 
 
-def _fragmented(spark: SparkSession, data_dir: str, stores: Stores | None) -> Stores:
-    """The stores, with their shipments split unless both fragments are there already."""
-    stores = stores or Stores.trial(spark, data_dir)
-    if not all(_home(stores, name).has(TABLES[name]) for name in FRAGMENT_STATUSES):
-        split_shipments(stores, stores.read(SHIPMENTS))
-    return stores
-
-
-def _remote_fragment(stores: Stores) -> DataFrame:
-    """Fragment B under its local name. Until the shipments are split, it is their part that belongs there."""
-    is_split = stores.support.has(TABLES["B"])
-    rows = read_fragment(stores, "B") if is_split else _remote_part(stores.read(SHIPMENTS))
-    rows.createOrReplaceTempView(REMOTE_VIEW)
-    return stores.spark.table(REMOTE_VIEW)
+def _link_remote_fragment(spark: SparkSession, data_dir: str, stores: Stores | None) -> tuple[Stores, DataFrame]:
+    """The stores, and the support store's fragment B under its local name. A trial run stores it there first."""
+    if stores is None:
+        stores = Stores.trial(spark, data_dir)
+        remote = stores.read(SHIPMENTS).where(F.col("status").isin(*FRAGMENT_STATUSES["B"]))
+        stores.support.commit("place-remote-fragment", lambda transaction: write_fragment(transaction, "B", remote))
+    stores.support.link([TABLES["B"]], REMOTE_PREFIX)
+    return stores, stores.spark.table(REMOTE_PREFIX + TABLES["B"]).to(SHIPMENTS.schema)
 
 
 def shipment_fragmentation(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
@@ -104,10 +125,10 @@ def shipment_fragmentation(spark: SparkSession, data_dir: str, stores: Stores |
     on its own, and raises `ReconciliationError` if they do not add up to the shipments.
     """
     stores = stores or Stores.trial(spark, data_dir)
-    shipments = stores.read(SHIPMENTS)
-    split_shipments(stores, shipments)
+    _copy_to_fragments(stores, "split-shipments")
 
-    parts = {name: read_fragment(stores, name) for name in TABLES} | {"ALL": recombine(stores), "whole": shipments}
+    parts = {name: read_fragment(stores, name) for name in TABLES}
+    parts |= {"ALL": recombine(stores), "whole": stores.read(SHIPMENTS)}
     figures = materialize(union_all(measure(rows, SHIPMENTS.id, fragment=name) for name, rows in parts.items()))
     measured = figures.collect()
     for figure in ("row_count", "checksum"):
@@ -119,16 +140,19 @@ def shipment_fragmentation(spark: SparkSession, data_dir: str, stores: Stores |
 
 def shipments_by_status(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """The number of shipments per status, over both fragments. Unsplit shipments are split first."""
-    whole = recombine(_fragmented(spark, data_dir, stores))
-    return whole.groupBy("status").agg(F.count("*").alias("total_shipments")).orderBy("status")
+    stores = stores or Stores.trial(spark, data_dir)
+    split_unless_split(stores)
+    return recombine(stores).groupBy("status").agg(F.count("*").alias("total_shipments")).orderBy("status")
 
 
 def remote_shipments_by_status(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
-    """The remote fragment's shipments per status, of those whose vehicle the local store knows."""
-    stores = stores or Stores.trial(spark, data_dir)
+    """The remote fragment's shipments per status, of those whose vehicle the local store knows.
+
+    Raises `LookupError` if the given support store has no such fragment.
+    """
+    stores, remote = _link_remote_fragment(spark, data_dir, stores)
     return (
-        _remote_fragment(stores)
-        .groupBy("vehicle_id", "status")
+        remote.groupBy("vehicle_id", "status")
         .count()
         .join(stores.read(VEHICLES), "vehicle_id", "left_semi")
         .groupBy("status")
@@ -139,42 +163,9 @@ def remote_shipments_by_status(spark: SparkSession, data_dir: str, stores: Store
 def remote_fragment_preview(
     spark: SparkSession, data_dir: str, stores: Stores | None = None, top: int = 5
 ) -> DataFrame:
-    """The first rows of the remote fragment by id, as a check that the link to it works."""
-    return _remote_fragment(stores or Stores.trial(spark, data_dir)).orderBy("shipment_id").limit(top)
-
+    """The first rows of the remote fragment by id, as a check that the link to it works.
 
-def fragment_migration(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
-    """Give shipments their latest status, and move each to the fragment where that status belongs.
-
-    The local store commits first, and with it the whole row of every shipment that moves. From
-    those rows the remote store is brought into line, also by a rerun if this run stops in between.
-    Returns the shipments that changed fragment.
+    Raises `LookupError` if the given support store has no such fragment.
     """
-    stores = _fragmented(spark, data_dir, stores)
-    updates = with_op(read_table(spark, data_dir, SHIPMENT_CHANGES), UPDATE)
-    updates = once_each(updates.where(fragment_of(F.col("status")) != UNMATCHED), "shipment_id", "status")
-
-    def rewrite(transaction: Transaction, fragment: str, updated: DataFrame) -> None:
-        untouched = read_fragment(stores, fragment).join(
-            updated.where(F.col("from_fragment") == fragment), "shipment_id", "left_anti"
-        )
-        arriving = updated.where(F.col("to_fragment") == fragment).select(*SHIPMENTS.columns)
-        transaction.replace(TABLES[fragment], untouched.unionByName(arriving))
-
-    def migrate_local(transaction: Transaction) -> None:
-        new_statuses = latest(transaction.append_new_changes(REQUESTS, updates), ["shipment_id"], ["status"])
-        stored = union_all(read_fragment(stores, name).withColumn("from_fragment", F.lit(name)) for name in TABLES)
-        changed = (
-            stored.withColumnRenamed("status", "old_status")
-            .join(new_statuses, "shipment_id")
-            .where(~F.col("status").eqNullSafe(F.col("old_status")))
-            .withColumn("to_fragment", fragment_of(F.col("status")))
-        )
-        updated = transaction.append(MOVES, changed)
-        side_by_side(spark, lambda fragment: rewrite(transaction, fragment, updated), ["A", UNMATCHED])
-
-    moves = stores.operations.commit("migrate-local", migrate_local).written(MOVES)
-    stores.support.commit("migrate-remote", lambda transaction: rewrite(transaction, "B", moves))
-    return moves.where(F.col("from_fragment") != F.col("to_fragment")).select(
-        "shipment_id", "from_fragment", "to_fragment", "old_status", F.col("status").alias("new_status")
-    )
+    _, remote = _link_remote_fragment(spark, data_dir, stores)
+    return remote.orderBy("shipment_id").limit(top)

@@ -3,6 +3,7 @@
 Requests are recorded as they are acted on, so a copy that comes in a later batch does nothing.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from waybill.functions.dates import CLOSING_TIME, clock, plus_days
 from waybill.functions.nulls import filled, is_true
 from waybill.operators.changelog import latest, once_each, with_op
-from waybill.operators.constraints import DELETED, judge_deletes
+from waybill.operators.constraints import DELETED, DOMAIN, NOT_FOUND, TableReader, judge_deletes
+from waybill.operators.joins import flag_matches
 from waybill.operators.mutations import delete_keys, update_from
+from waybill.plans.distribution.fragments import carry_to_fragments
 from waybill.schema import DELETE, OPEN, PLANNED_TRIP_DAYS, SHIPMENT_CHANGES, SHIPMENT_STATUSES, SHIPMENTS, UPDATE
-from waybill.session import at_once
 from waybill.sources.inputs import Source, read_table
 from waybill.sources.store import Store, Transaction
 from waybill.sources.stores import OPERATIONS, SUPPORT, Stores
@@ -25,32 +27,44 @@ DELETE_REQUESTS = "shipment_delete_requests"
 DELETE_JOURNAL = "shipment_delete_journal"
 
 
-def valid_status_updates(log: DataFrame) -> DataFrame:
-    """The log's updates that name a shipment and an allowed status. The log may be a stream."""
-    return with_op(log, UPDATE).where(F.col("shipment_id").isNotNull() & F.col("status").isin(*SHIPMENT_STATUSES))
+def valid_status_updates(log: DataFrame, statuses: Sequence[str] = SHIPMENT_STATUSES) -> DataFrame:
+    """The log's updates that name a shipment and one of `statuses`. The log may be a stream."""
+    return with_op(log, UPDATE).where(F.col("shipment_id").isNotNull() & F.col("status").isin(*statuses))
+
+
+def record_status_updates(
+    transaction: Transaction, read: TableReader, log: DataFrame, statuses: Sequence[str] = SHIPMENT_STATUSES
+) -> DataFrame:
+    """Record the log's new updates, set aside those that cannot act, and return each shipment's last `status`."""
+    updates = once_each(with_op(log, UPDATE), "node", "op", "changed_at", "shipment_id", "status")
+    requests = transaction.append_new_changes(UPDATE_REQUESTS, updates)
+    named = read(SHIPMENTS).join(requests, "shipment_id", "left_semi")
+    reason = F.when(~is_true(F.col("status").isin(*statuses)), f"{DOMAIN}:status").when(~F.col("found"), NOT_FOUND)
+    checked = flag_matches(requests, named, "shipment_id", "found").select(*requests.columns, reason.alias("reason"))
+    transaction.append(QUARANTINE, checked.where(F.isnotnull("reason")))
+    return latest(valid_status_updates(requests, statuses), ["shipment_id"], ["status"])
+
+
+def record_deletes(transaction: Transaction, read: TableReader, log: DataFrame) -> DataFrame:
+    """Record the log's new deletes, and journal and return the outcome for each shipment that they name."""
+    requests = transaction.append_new_changes(DELETE_REQUESTS, once_each(with_op(log, DELETE), "shipment_id"))
+    return transaction.append(DELETE_JOURNAL, judge_deletes(requests, SHIPMENTS, read))
 
 
 def remote_status_update(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """Give each stored shipment the status of its last update from either node, and return them all.
 
-    Updates with a status that is not allowed are set aside.
+    Updates with a status that is not allowed, or for a shipment that is not there, are set aside.
     """
     stores = stores or Stores.trial(spark, data_dir)
 
     def update(transaction: Transaction) -> None:
-        updates = with_op(read_table(spark, data_dir, SHIPMENT_CHANGES), UPDATE)
-        updates = once_each(updates, "node", "op", "changed_at", "shipment_id", "status")
-        requests = transaction.append_new_changes(UPDATE_REQUESTS, updates)
-        last = latest(valid_status_updates(requests), ["shipment_id"], ["status"])
+        last = record_status_updates(transaction, stores.read, read_table(spark, data_dir, SHIPMENT_CHANGES))
         updated = update_from(stores.read(SHIPMENTS), last, "shipment_id", {"status": F.col("source.status")})
-        stray = requests.where(~is_true(F.col("status").isin(*SHIPMENT_STATUSES)))
-        at_once(
-            spark,
-            lambda: transaction.replace(SHIPMENTS.name, updated),
-            lambda: transaction.append(QUARANTINE, stray),
-        )
+        transaction.replace(SHIPMENTS.name, updated)
 
     stores.operations.commit("update-statuses", update)
+    carry_to_fragments(stores, "update-statuses")
     return stores.read(SHIPMENTS)
 
 
@@ -59,13 +73,12 @@ def shipment_restrict_delete(spark: SparkSession, data_dir: str, stores: Stores
     stores = stores or Stores.trial(spark, data_dir)
 
     def delete(transaction: Transaction) -> None:
-        deletes = with_op(read_table(spark, data_dir, SHIPMENT_CHANGES), DELETE)
-        requests = transaction.append_new_changes(DELETE_REQUESTS, once_each(deletes, "shipment_id"))
-        judged = transaction.append(DELETE_JOURNAL, judge_deletes(requests, SHIPMENTS, stores.read))
+        judged = record_deletes(transaction, stores.read, read_table(spark, data_dir, SHIPMENT_CHANGES))
         deleted = judged.where(F.col("outcome") == DELETED)
         transaction.replace(SHIPMENTS.name, delete_keys(stores.read(SHIPMENTS), deleted, "shipment_id"))
 
     judged = stores.operations.commit("delete-shipments", delete).written(DELETE_JOURNAL)
+    carry_to_fragments(stores, "delete-shipments")
     return judged.select("shipment_id", "outcome", F.col("blocking").alias("blocking_payments"))
 
 

@@ -6,130 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import CLOSING_TIME
-from waybill.functions.nulls import or_zero
 from waybill.operators.changelog import with_op
 from waybill.operators.checksums import measure
-from waybill.operators.constraints import DELETED, NOT_FOUND, PRIMARY_KEY, RESTRICTED, UNIQUE, Rule, reason, row_rules
-from waybill.operators.joins import join_summary, union_all
-from waybill.operators.replay import APPLIED, INVALID, Replay, applied
+from waybill.operators.constraints import DELETED
+from waybill.operators.joins import union_all
+from waybill.operators.mutations import delete_keys
+from waybill.operators.replay import APPLIED, applied
 from waybill.plans.distribution import bookings, updates
+from waybill.plans.distribution.fragments import carry_to_fragments
+from waybill.plans.distribution.routing import apply_shipment_log
 from waybill.plans.lifecycle.loading import fleet_store_load
 from waybill.plans.measures import with_totals
-from waybill.plans.register.changes import apply_last_changes, delete_bills_of
+from waybill.plans.register import transactions
 from waybill.plans.workshop.bills import mark_serviced
 from waybill.plans.workshop.changes import JOURNAL, TOTAL_CHANGES, merge_log
 from waybill.plans.workshop.limits import active_threshold, spending_rules, threshold_cents
 from waybill.plans.workshop.totals import changed_totals
 from waybill.schema import (
     CORE_TABLES,
-    DELETE,
     INSERT,
     MAINTENANCE,
-    OPS,
+    SHIPMENT_CHANGES,
+    SHIPMENT_STATUSES,
     SHIPMENTS,
-    UPDATE,
     VEHICLE_AUDIT,
-    VEHICLE_CHANGES,
     VEHICLES,
+    Table,
 )
 from waybill.session import at_once, materialize
-from waybill.sources.inputs import read_unjournaled
+from waybill.sources.inputs import read_table
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 
-VEHICLE_JOURNAL = "vehicle_journal"
-
-
-def judge_vehicle_changes(log: DataFrame, vehicles: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Add `outcome` and `reason` to the vehicle log's changes, run in all-or-nothing transactions.
-
-    An insert needs a free id, an update or delete an existing vehicle, and a deleted vehicle must
-    have no shipment. For the length of a run a plate belongs to the vehicle that held it at the
-    start or else claimed it first, so one that is given up is free again from the next run.
-    """
-    changes = with_op(log, *OPS).distinct()
-    op = F.col("op")
-    rules = row_rules(VEHICLES.fields)
-    claims = changes.where((op != DELETE) & reason(rules).isNull()).unionByName(vehicles, allowMissingColumns=True)
-    # A stored holder has no change id, and a null sorts before every claim.
-    holders = claims.groupBy("plate_no").agg(F.min(F.struct("change_id", "vehicle_id")).alias("holder"))
-    in_use = shipments.groupBy("vehicle_id").agg(F.count("*").alias("trips"))
-    standing = vehicles.select("vehicle_id", F.lit(1).alias("stored")).join(in_use, "vehicle_id", "full")
-    looked_up = join_summary(join_summary(changes, holders, "plate_no"), standing, "vehicle_id")
-
-    plate_taken = Rule(UNIQUE, "plate_no", F.col("holder.vehicle_id") != F.col("vehicle_id"))
-    broken = F.when(op == DELETE, F.when(F.col("trips") > 0, RESTRICTED)).otherwise(reason([*rules, plate_taken]))
-    checked = materialize(looked_up.select(*changes.columns, "stored", broken.alias("reason")))
-
-    # A vehicle's existence is a count that inserts raise, deletes lower, and each change must leave right.
-    exists_after = (op != DELETE).cast("long")
-    outcomes = Replay(edits=True, limited=False, transactional=True).settle(
-        checked.select(
-            "change_id",
-            "txn_id",
-            F.lit(UPDATE).alias("op"),
-            F.isnull("reason").alias("valid"),
-            ((op == INSERT).cast("long") - (op == DELETE).cast("long")).alias("amount"),
-            exists_after.alias("least"),
-            exists_after.alias("most"),
-            F.col("vehicle_id").alias("item"),
-            F.lit(False).alias("gone"),
-            or_zero("stored").cast("long").alias("value"),
-        )
-    )
-    wrong_existence = F.when(op == INSERT, f"{PRIMARY_KEY}:vehicle_id").otherwise(NOT_FOUND)
-    why = F.coalesce("reason", F.when(F.col("outcome") == INVALID, wrong_existence)).alias("reason")
-    return checked.join(outcomes.select("change_id", "outcome"), "change_id").select(*changes.columns, "outcome", why)
-
-
-def _replay_vehicles(stores: Stores, data_dir: str) -> None:
-    def apply(transaction: Transaction) -> None:
-        vehicles = stores.read(VEHICLES)
-        log = read_unjournaled(stores.operations, VEHICLE_JOURNAL, data_dir, VEHICLE_CHANGES)
-        judged = transaction.append(VEHICLE_JOURNAL, judge_vehicle_changes(log, vehicles, stores.read(SHIPMENTS)))
-        changed = apply_last_changes(vehicles, _in_turn(applied(judged)), ["turn", "change_id"])
-        transaction.replace(VEHICLES.name, changed)
-
-    judged = stores.operations.commit("replay-vehicles", apply).written(VEHICLE_JOURNAL)
-    delete_bills_of(stores, with_op(applied(judged), DELETE), "cascade-replayed-deletes")
-
-
-def _in_turn(changes: DataFrame) -> DataFrame:
-    """Add `turn`, the lowest change id of a change's transaction."""
-    return join_summary(changes, changes.groupBy("txn_id").agg(F.min("change_id").alias("turn")), "txn_id")
-
-
-def _replay_shipments(stores: Stores, data_dir: str) -> None:
-    # Updates go before bookings, so that a stray id hits no new shipment. Deletes go after them, so
-    # that no deleted id is handed out again.
-    spark = stores.spark
-    updates.remote_status_update(spark, data_dir, stores)
-    bookings.booking_linked_insert(spark, data_dir, stores)
-    updates.shipment_restrict_delete(spark, data_dir, stores)
-    bookings.incomplete_booking_rollback(spark, data_dir, stores)
-
-
-def _replay_bills(stores: Stores, data_dir: str, as_of: datetime) -> None:
-    def apply(transaction: Transaction) -> None:
-        before, vehicles = stores.read(MAINTENANCE), stores.read(VEHICLES)
-        limit = threshold_cents(active_threshold(spending_rules(stores, data_dir)))
-        after = merge_log(transaction, stores, data_dir, transactional=True, ceiling=limit)
-        transaction.append(TOTAL_CHANGES, changed_totals(vehicles, before, after, as_of))
-
-    def update_vehicles(transaction: Transaction) -> None:
-        marked = mark_serviced(stores.read(VEHICLES), with_op(applied(done.written(JOURNAL)), INSERT))
-        transaction.replace(VEHICLES.name, with_totals(marked, stores.read(MAINTENANCE)))
-        transaction.append(VEHICLE_AUDIT.name, done.written(TOTAL_CHANGES))
-
-    done = stores.support.commit("replay-bills", apply)
-    stores.operations.commit("update-replayed-vehicles", update_vehicles)
-
 
 def _changes_set_aside(stores: Stores) -> DataFrame:
     """The number of changes per table that the journals and quarantines show to have had no effect."""
     operations, outcome = stores.operations, F.col("outcome")
     set_aside = (
-        (VEHICLES, operations.read(VEHICLE_JOURNAL).where(outcome != APPLIED)),
+        (VEHICLES, operations.read(transactions.JOURNAL).where(outcome != APPLIED)),
         (SHIPMENTS, operations.read(updates.QUARANTINE)),
         (SHIPMENTS, operations.read(bookings.QUARANTINE)),
         (SHIPMENTS, operations.read(updates.DELETE_JOURNAL).where(outcome != DELETED)),
@@ -153,15 +67,41 @@ def full_change_replay(
     3. Alongside those, bill transactions under the spending limit. Serviced vehicles go under
        maintenance, all totals are refreshed, and the changed ones are audited.
 
-    Every step is one commit, so a stopped run resumes under the same run id. Returns each core
-    table's final `row_count` and key `checksum`, and how many changes to it have been set aside.
+    Each table is written once, in three commits: the bills, the whole operations store, and the new
+    payments. A stopped run resumes under the same run id. Returns each core table's final
+    `row_count` and key `checksum`, and how many changes to it have been set aside.
     """
     if stores is None:
         stores = Stores.empty(spark)
         fleet_store_load(spark, data_dir, stores)
 
-    _replay_vehicles(stores, data_dir)
-    at_once(spark, lambda: _replay_shipments(stores, data_dir), lambda: _replay_bills(stores, data_dir, as_of))
+    def replay_operations(transaction: Transaction) -> None:
+        vehicles, deleted = transactions.journal_vehicle_log(transaction, stores, data_dir)
+        vehicles, bills = materialize(vehicles), delete_keys(stores.read(MAINTENANCE), deleted, "vehicle_id")
+
+        def read_replayed(table: Table) -> DataFrame:
+            return vehicles if table is VEHICLES else bills if table is MAINTENANCE else stores.read(table)
+
+        def merge_bills(support: Transaction) -> None:
+            limit = threshold_cents(active_threshold(spending_rules(stores, data_dir)))
+            merged = merge_log(support, read_replayed, data_dir, transactional=True, ceiling=limit)
+            support.append(TOTAL_CHANGES, changed_totals(vehicles, bills, merged, as_of))
+
+        def replay_bills() -> None:
+            merged = stores.support.commit("replay-bills", merge_bills)
+            marked = mark_serviced(vehicles, with_op(applied(merged.written(JOURNAL)), INSERT))
+            transaction.replace(VEHICLES.name, with_totals(marked, stores.read(MAINTENANCE)))
+            transaction.append(VEHICLE_AUDIT.name, merged.written(TOTAL_CHANGES))
+
+        def replay_shipments() -> None:
+            log = read_table(spark, data_dir, SHIPMENT_CHANGES)
+            apply_shipment_log(transaction, read_replayed, log, SHIPMENT_STATUSES, roll_back=True)
+
+        at_once(spark, replay_bills, replay_shipments)
+
+    replayed = stores.operations.commit("replay-operations", replay_operations)
+    bookings.store_booked_payments(stores, replayed.written(bookings.BOOKINGS), "replay-payments")
+    carry_to_fragments(stores, "replay-operations")
 
     figures = union_all(measure(stores.read(table), table.id, table_name=table.name) for table in CORE_TABLES)
     return figures.join(_changes_set_aside(stores), "table_name", "left").fillna(0)

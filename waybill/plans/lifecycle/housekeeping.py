@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.dates import CLOSING_TIME
 from waybill.operators.mutations import add_column, delete_where, update_where
+from waybill.plans.distribution.fragments import carry_to_fragments
 from waybill.plans.workshop.totals import open_audit, with_stored_totals
 from waybill.schema import CANCELLED, MAINTENANCE, SHIPMENTS, VEHICLE_AUDIT, VEHICLE_TOTAL, VEHICLES
 from waybill.sources.stores import Stores
@@ -40,7 +41,9 @@ def respell_cancellations(spark: SparkSession, data_dir: str, stores: Stores | N
     """Give all cancelled shipments the one spelling that the rules allow, and return the shipments."""
     stores = stores or Stores.trial(spark, data_dir)
     is_cancelled, spelling = F.col("status").isin(*CANCELLED), {"status": F.lit(CANCELLED[0])}
-    return stores.rewrite(SHIPMENTS, "respell-cancellations", lambda rows: update_where(rows, is_cancelled, spelling))
+    stores.rewrite(SHIPMENTS, "respell-cancellations", lambda rows: update_where(rows, is_cancelled, spelling))
+    carry_to_fragments(stores, "respell-cancellations")
+    return stores.read(SHIPMENTS)
 
 
 def purge_negative_bills(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from waybill.operators.checksums import key_checksum
 from waybill.operators.constraints import validate
 from waybill.operators.joins import union_all
 from waybill.operators.mutations import add_column
+from waybill.plans.distribution.fragments import carry_to_fragments
 from waybill.schema import DRIVERS, MAINTENANCE, PAYMENTS, ROUTES, SHIPMENTS, VEHICLE_TOTAL, VEHICLES, Table
 from waybill.session import side_by_side
 from waybill.sources.inputs import read_table
@@ -33,6 +34,8 @@ def load_table(stores: Stores, table: Table, rows: DataFrame) -> DataFrame:
         transaction.append_or_set_aside(table.name, rejected_table(table), checked)
 
     done = stores.home(table).commit(f"load-{table.name}", sort_out)
+    if table is SHIPMENTS:
+        carry_to_fragments(stores, f"load-{table.name}", added=done.written(table.name))
     loaded = done.written(table.name).select(table.id, F.lit(True).alias("loaded"))
     rejected = done.written(rejected_table(table)).select(table.id, F.lit(False))
     return loaded.union(rejected).agg(

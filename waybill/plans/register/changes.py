@@ -7,7 +7,7 @@ from waybill.functions.money import as_total
 from waybill.operators.changelog import latest, once_each, with_op
 from waybill.operators.constraints import DELETED, PRIMARY_KEY, UNIQUE, Rule, judge_deletes, row_rules
 from waybill.operators.joins import join_summary
-from waybill.operators.mutations import add_column, delete_keys
+from waybill.operators.mutations import add_column, delete_keys, upsert
 from waybill.schema import DELETE, INSERT, MAINTENANCE, OPS, VEHICLE_CHANGES, VEHICLE_TOTAL, VEHICLES
 from waybill.session import materialize
 from waybill.sources.inputs import read_table, read_unjournaled
@@ -18,6 +18,7 @@ INSERT_JOURNAL = "vehicle_insert_journal"
 DELETE_REQUESTS = "vehicle_delete_requests"
 DELETE_JOURNAL = "vehicle_delete_journal"
 QUARANTINE = "vehicle_quarantine"
+VERSIONS = "vehicle_versions"
 
 APPENDED = "appended"
 
@@ -75,18 +76,33 @@ def apply_last_changes(vehicles: DataFrame, changes: DataFrame, order: list[str]
 def vehicle_upsert(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """Bring a copy of the register up to date from a log with late and repeated rows, unvalidated.
 
-    For each vehicle the change made last wins, whenever it arrived. Returns the resulting vehicles.
+    For each vehicle the change made last wins, in whichever batch it arrived. Its time is kept in
+    `vehicle_versions`, also after a delete. Returns the resulting vehicles.
     """
     stores = stores or Stores.trial(spark, data_dir)
-    changes = with_op(read_table(spark, data_dir, VEHICLE_CHANGES), *OPS)
-    order = ["changed_at", "change_id"]
-    merged = stores.rewrite(VEHICLES, "upsert-vehicles", lambda vehicles: apply_last_changes(vehicles, changes, order))
-    return merged.select(*VEHICLES.columns)
+    operations, order = stores.operations, ["changed_at", "change_id"]
+
+    def merge(transaction: Transaction) -> None:
+        changes = with_op(read_table(spark, data_dir, VEHICLE_CHANGES), *OPS).withColumn("version", F.struct(*order))
+        none_yet = changes.select("vehicle_id", *order).limit(0)
+        versions = operations.read(VERSIONS) if operations.has(VERSIONS) else none_yet
+        newer = changes.join(versions.select("vehicle_id", F.struct(*order).alias("known")), "vehicle_id", "left")
+        newer = newer.where(F.isnull("known") | (F.col("version") > F.col("known")))
+        transaction.replace(VEHICLES.name, apply_last_changes(stores.read(VEHICLES), newer, order))
+        transaction.replace(VERSIONS, upsert(versions, latest(newer, ["vehicle_id"], [], order), ["vehicle_id"]))
+
+    operations.commit("upsert-vehicles", merge)
+    return stores.read(VEHICLES).select(*VEHICLES.columns)
 
 
 def delete_bills_of(stores: Stores, deleted_vehicles: DataFrame, step: str) -> None:
-    """Carry a delete of vehicles over to the support store, by removing their bills."""
-    stores.rewrite(MAINTENANCE, step, lambda bills: delete_keys(bills, deleted_vehicles, "vehicle_id"))
+    """Carry a delete of vehicles over to the support store, by removing their bills. No delete, no rewrite."""
+
+    def cascade(transaction: Transaction) -> None:
+        if not deleted_vehicles.isEmpty():
+            transaction.replace(MAINTENANCE.name, delete_keys(stores.read(MAINTENANCE), deleted_vehicles, "vehicle_id"))
+
+    stores.support.commit(step, cascade)
 
 
 def vehicle_cascade_delete(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
