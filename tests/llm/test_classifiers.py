@@ -93,7 +93,9 @@ def test_insults_are_found_at_the_very_end_of_a_text(spark):
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize(("query", "label", "least"), [(quality_scores, "quality", 0.95), (toxicity_scores, "toxic", 0.9)])
+@pytest.mark.parametrize(
+    ("query", "label", "least"), [(quality_scores, "quality", 0.95), (toxicity_scores, "toxic", 0.9)]
+)
 def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_path, query, label, least):
     truth = {row["doc_id"]: row[label] for row in read_rows(sample_dir, "labels")}
     result = query(spark, sample_dir).orderBy("doc_id").collect()

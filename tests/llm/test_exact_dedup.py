@@ -41,7 +41,8 @@ def test_groups_match_a_dictionary(spark, keep, ranges):
 def test_a_group_with_a_third_of_the_rows_is_spread_over_ranges(spark):
     text = F.when(F.col("id") % 3 == 0, "the same").otherwise(F.col("id").cast("string"))
     documents = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
-    runs = _sorted_runs(documents.select(F.struct("*").alias("document")), _choose_splitters(documents, 30), F.asc("id"))
+    splitters = _choose_splitters(documents, 30)
+    runs = _sorted_runs(documents.select(F.struct("*").alias("document")), splitters, F.asc("id"))
     assert runs.groupBy("range").count().agg(F.max("count")).first()[0] < 2_500
 
 

@@ -66,7 +66,9 @@ def tangled_corpus():
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize("settings", [JoinSettings(), SMALL_PARTS, replace(SMALL_PARTS, shingle_words=2, threshold=0.9)])
+@pytest.mark.parametrize(
+    "settings", [JoinSettings(), SMALL_PARTS, replace(SMALL_PARTS, shingle_words=2, threshold=0.9)]
+)
 def test_links_and_components_match_all_pairs(spark, settings):
     rows = tangled_corpus()
     joined = jaccard_join(with_clashing_columns(table(spark, rows)), settings)

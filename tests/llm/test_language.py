@@ -72,8 +72,10 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
 
     assert model.languages == ["aa", "zz"] and len(identified) == documents.count()
     for row in identified:
-        has_letter = any(character.isalpha() for character in row.text or "")
-        assert 0.5 <= row.score <= 1 and row.lang_pred != "und" if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(character.isalpha() for character in row.text or ""):
+            assert 0.5 <= row.score <= 1 and row.lang_pred in model.languages
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
     assert {row.doc_id: row.lang_pred for row in identified if row.doc_id in (8, 99)} == {8: "aa", 99: "zz"}
     assert rows_of(keep_identified(documents, model)) == rows_of(documents.where(F.col("text").rlike("[a-zA-Z]")))
     assert identify_languages(documents.limit(0), model).count() == 0

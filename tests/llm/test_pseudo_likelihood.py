@@ -83,7 +83,10 @@ def test_every_word_of_odd_rows_is_counted_and_scored(spark):
     assert len(scored) == len(odd_texts())
     for row in scored:
         assert row.n_tokens == len(words_of(row.text))
-        assert -math.inf < row.log_likelihood < 0 if row.n_tokens else (row.log_likelihood, row.log_perplexity) == (0, None)
+        if row.n_tokens:
+            assert -math.inf < row.log_likelihood < 0
+        else:
+            assert (row.log_likelihood, row.log_perplexity) == (0, None)
 
 
 @pytest.mark.concurrent
@@ -96,6 +99,7 @@ def test_an_empty_table_gives_an_untrained_model_that_still_scores(spark):
 @pytest.mark.concurrent
 def test_documents_of_poor_quality_are_more_perplexing(spark, sample_dir):
     scores = {row.doc_id: row.log_perplexity for row in pseudo_likelihood_scores(spark, sample_dir).collect()}
-    poor, good = ([scores[row["doc_id"]] for row in read_rows(sample_dir, "labels") if row["quality"] == q] for q in (0, 1))
+    labels = read_rows(sample_dir, "labels")
+    poor, good = ([scores[row["doc_id"]] for row in labels if row["quality"] == quality] for quality in (0, 1))
     assert len(scores) == len(read_rows(sample_dir, "documents"))
     assert np.mean(poor) > 1.2 * np.mean(good)

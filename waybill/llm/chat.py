@@ -18,7 +18,7 @@ UNKNOWN_ROLE = "unknown"
 
 _LAST = 2**63 - 1
 # A turn's digest is read as two numbers of 60 bits, and a rolling hash is a sum in each of these lanes.
-_LANES, _HEX_DIGITS_PER_LANE = ("high", "low"), 15
+_LANES, _LANE_DIGITS = ("high", "low"), 15
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def _clean_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     )
     digested = filled.withColumn("digest", F.md5(F.concat_ws(":", F.length("role"), "role", "text")))
     lanes = {
-        lane: F.conv(F.substring("digest", number * _HEX_DIGITS_PER_LANE + 1, _HEX_DIGITS_PER_LANE), 16, 10).cast("long")
+        lane: F.conv(F.substring("digest", number * _LANE_DIGITS + 1, _LANE_DIGITS), 16, 10).cast("long")
         for number, lane in enumerate(_LANES)
     }
     return digested.withColumns(lanes).drop("digest")
@@ -131,6 +131,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
 def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every maximal conversation as ChatML, with the stretches to train on as `start-end,...` and their length."""
     rendered = format_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet"))
-    trained = F.aggregate("trained_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    lengths = F.transform("trained_spans", lambda span: span["end"] - span["start"])
+    trained = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
     spans = F.transform("trained_spans", lambda span: F.concat_ws("-", span["start"], span["end"]))
     return rendered.withColumns({"trained_chars": trained, "trained_spans": F.array_join(spans, ",")})

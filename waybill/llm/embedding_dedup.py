@@ -153,12 +153,16 @@ def _links_outside_cores(members: DataFrame, settings: ProjectionSettings) -> Da
         return F.explode(F.sequence(F.lit(1), blocks))
 
     columns = ["label", "row", "in_core", "embedding", "norm"]
-    probes = members.where(~F.col("in_core")).select(*columns, one_of(probe_blocks), each_of(target_blocks), F.lit(True))
-    targets = members.where(probe_blocks > 0).select(*columns, each_of(probe_blocks), one_of(target_blocks), F.lit(False))
     tile = ["label", "probe_block", "target_block"]
+    probes = members.where(~F.col("in_core")).select(
+        *columns, one_of(probe_blocks).alias("probe_block"), each_of(target_blocks).alias("target_block")
+    )
+    targets = members.where(probe_blocks > 0).select(
+        *columns, each_of(probe_blocks).alias("probe_block"), one_of(target_blocks).alias("target_block")
+    )
     return (
-        probes.union(targets)
-        .toDF(*columns, *tile[1:], "is_probe")
+        probes.withColumn("is_probe", F.lit(True))
+        .union(targets.withColumn("is_probe", F.lit(False)))
         .repartition(shuffle_partitions(members.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(count_links, "row long, links long")
@@ -182,11 +186,8 @@ def find_near_vectors(embeddings: DataFrame, settings: ProjectionSettings = Proj
     """
     norm = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
     group = F.concat(F.size("embedding").cast("string"), F.lit(":"), F.col("label").cast("string"))
-    rows = materialize(
-        embeddings.select(
-            F.monotonically_increasing_id().alias("row"), "vec_id", group.alias("group"), "embedding", norm.alias("norm")
-        )
-    )
+    described = embeddings.select("vec_id", "embedding", group.alias("group"), norm.alias("norm"))
+    rows = materialize(described.withColumn("row", F.monotonically_increasing_id()))
     # Spark orders NaN above infinity.
     vectors = rows.where(F.col("group").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < math.inf))
 

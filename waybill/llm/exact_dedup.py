@@ -28,8 +28,8 @@ _ADDED_COLUMNS = ["keep_id", "group_size", "kept", "text_sha256"]
 def _normalised(text: Column) -> Column:
     """The text with A to Z, and nothing else, in lower case. Null counts as empty."""
     is_ascii = F.octet_length(text) == F.length(text)
-    folded = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.coalesce(folded, F.lit(""))
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.coalesce(F.when(is_ascii, F.lower(text)), letter_by_letter, F.lit(""))
 
 
 def _place(text: Column) -> Column:

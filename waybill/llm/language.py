@@ -202,9 +202,9 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
         words = split_words(letters_only(texts))
         owners = np.repeat(np.arange(len(texts)), words.counts)
         by_word = word_log_likelihoods(words.distinct, model)
-        evidence = np.stack([np.bincount(owners, row[words.codes], len(texts)) for row in by_word], 1) + model.log_priors
+        evidence = np.stack([np.bincount(owners, row[words.codes], len(texts)) for row in by_word], axis=1)
         has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
-        evidence = evidence[has_letter]
+        evidence = evidence[has_letter] + model.log_priors
         names[has_letter] = np.array(model.languages, object)[evidence.argmax(axis=1)]
         scores[has_letter] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
     return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])

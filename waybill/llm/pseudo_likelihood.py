@@ -104,7 +104,8 @@ def _encode(texts: pa.Array, model: MaskedModel) -> _Encoded:
 
     owners = np.repeat(np.arange(len(texts)), words.counts)
     places = np.arange(len(owners)) + settings.reach * (owners + 1)
-    sequence = np.full(len(owners) + settings.reach * (len(texts) + 1), settings.classes * settings.class_size, np.int32)
+    blank = settings.classes * settings.class_size
+    sequence = np.full(len(owners) + settings.reach * (len(texts) + 1), blank, np.int32)
     sequence[places] = ids[words.codes]
     return _Encoded(sequence, places, owners, np.where(ids == RARE, spelt, 0)[words.codes])
 
@@ -134,8 +135,9 @@ def _softmax(weights: np.ndarray, biases: np.ndarray, hidden: np.ndarray) -> np.
 def _by_class(ids: np.ndarray, settings: NetworkSettings) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """The order that sorts examples by the class of their word, and each class with its start and stop in it."""
     classes = (ids // settings.class_size).astype(np.uint16)
-    bounds = pairwise([0, *np.cumsum(np.bincount(classes)).tolist()])
-    return np.argsort(classes, kind="stable"), [(c, start, stop) for c, (start, stop) in enumerate(bounds) if stop > start]
+    bounds = enumerate(pairwise([0, *np.cumsum(np.bincount(classes)).tolist()]))
+    present = [(word_class, start, stop) for word_class, (start, stop) in bounds if stop > start]
+    return np.argsort(classes, kind="stable"), present
 
 
 def word_log_probabilities(texts: pa.Array, model: MaskedModel) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +157,9 @@ def word_log_probabilities(texts: pa.Array, model: MaskedModel) -> tuple[np.ndar
     return encoded.owners, logs + encoded.spelling_log_probabilities
 
 
-def _loss_gradient(weights: np.ndarray, sequence: np.ndarray, places: np.ndarray, settings: NetworkSettings) -> np.ndarray:
+def _loss_gradient(
+    weights: np.ndarray, sequence: np.ndarray, places: np.ndarray, settings: NetworkSettings
+) -> np.ndarray:
     """The gradient of the summed cross-entropy of the words at `places`, by backpropagation."""
     gradient = np.zeros_like(weights)
     layers, slopes = _layers(weights, settings), _layers(gradient, settings)

@@ -5,7 +5,6 @@ labelled ones, and are stored as flat arrays so that a whole batch of documents
 trees at once.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -152,28 +151,48 @@ class Forest:
         return 1 / (1 + np.exp(-self.base_log_odds - self.leaves[tree, nodes - inner_nodes].sum(axis=1)))
 
 
+def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """Edges at the quantiles, moved halfway to the next value so that a clean split leaves a margin on both sides."""
+    ordered = np.sort(values.astype(float))
+    quantiles = ordered[np.arange(1, bins) * len(values) // bins]
+    return (quantiles + np.append(ordered, np.inf)[np.searchsorted(ordered, quantiles, "right")]) / 2
+
+
+def _best_splits(histograms: np.ndarray, edges: np.ndarray, settings: BoostingSettings) -> tuple[np.ndarray, ...]:
+    """Each node's feature and threshold, from its sums of gradients, hessians and rows per feature and bin."""
+
+    def fit(sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / (sums[1] + settings.ridge)
+
+    running = histograms.cumsum(axis=-1)
+    left, whole = running[..., :-1], running[..., -1:]
+    right = whole - left
+    gains = (fit(left) + fit(right) - fit(whole)) * (np.minimum(left[2], right[2]) >= settings.min_leaf_rows)
+    features, places = np.unravel_index(gains.reshape(len(gains), -1).argmax(axis=1), edges.shape)
+    return features, np.where(gains.max(axis=(1, 2)) > 1e-9, edges[features, places], np.inf)
+
+
 def fit_forest(statistics: np.ndarray, labels: np.ndarray, settings: BoostingSettings = BoostingSettings()) -> Forest:
     """Boost trees on the logistic loss, choosing each level's splits from histograms of the gradients.
 
     Without any rows the forest has no trees and gives every document 0.5.
     """
     (rows, width), bins = statistics.shape, settings.bins
-    shape = (settings.trees if rows else 0, 2**settings.depth - 1)
-    base_log_odds = float(np.log((labels.sum() + 1) / (rows - labels.sum() + 1)))
-    forest = Forest(base_log_odds, np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros((shape[0], shape[1] + 1)))
+    trees, leaves = settings.trees if rows else 0, 2**settings.depth
+    forest = Forest(
+        base_log_odds=float(np.log((labels.sum() + 1) / (rows - labels.sum() + 1))),
+        features=np.zeros((trees, leaves - 1), np.int64),
+        thresholds=np.full((trees, leaves - 1), np.inf),
+        leaves=np.zeros((trees, leaves)),
+    )
     if not rows:
         return forest
 
-    # Edges lie halfway between neighbouring values, so that a clean split leaves a margin on both sides.
-    ordered = np.sort(statistics.astype(float), axis=0)
-    quantiles = ordered[np.arange(1, bins) * rows // bins]
-    next_up = [np.append(column, np.inf)[np.searchsorted(column, at, "right")] for column, at in zip(ordered.T, quantiles.T)]
-    edges = (quantiles.T + next_up) / 2
-    binned = np.stack([np.searchsorted(edge, column) for edge, column in zip(edges, statistics.T)], axis=1)
+    edges = np.stack([_bin_edges(column, bins) for column in statistics.T])
+    binned = np.stack([np.searchsorted(own, column) for own, column in zip(edges, statistics.T)], axis=1)
     cells = binned + np.arange(width) * bins
-
-    log_odds = np.full(rows, base_log_odds)
-    for tree in range(settings.trees):
+    log_odds = np.full(rows, forest.base_log_odds)
+    for tree in range(trees):
         predicted = 1 / (1 + np.exp(-log_odds))
         gradients, hessians = predicted - labels, predicted * (1 - predicted)
         weights = (np.repeat(gradients, width), np.repeat(hessians, width), None)
@@ -181,18 +200,12 @@ def fit_forest(statistics: np.ndarray, labels: np.ndarray, settings: BoostingSet
         for level_size in 2 ** np.arange(settings.depth):
             node_cells = (cells + nodes[:, None] * width * bins).ravel()
             histograms = np.stack([np.bincount(node_cells, weight, level_size * width * bins) for weight in weights])
-            running = histograms.reshape(3, level_size, width, bins).cumsum(axis=3)
-            left, whole = running[..., :-1], running[..., -1:]
-            right = whole - left
-            left_fit, right_fit, whole_fit = (side[0] ** 2 / (side[1] + settings.ridge) for side in (left, right, whole))
-            gains = (left_fit + right_fit - whole_fit) * (np.minimum(left[2], right[2]) >= settings.min_leaf_rows)
-            feature, edge = np.divmod(gains.reshape(level_size, -1).argmax(axis=1), bins - 1)
-            threshold = np.where(gains.max(axis=(1, 2)) > 1e-9, edges[feature, edge], np.inf)
-            forest.features[tree, level_size - 1 : 2 * level_size - 1] = feature
-            forest.thresholds[tree, level_size - 1 : 2 * level_size - 1] = threshold
-            nodes = 2 * nodes + (statistics[np.arange(rows), feature[nodes]] > threshold[nodes])
-        sums = [np.bincount(nodes, weight, shape[1] + 1) for weight in (gradients, hessians)]
-        forest.leaves[tree] = -settings.learning_rate * sums[0] / (sums[1] + settings.ridge)
+            features, thresholds = _best_splits(histograms.reshape(3, level_size, width, bins), edges, settings)
+            level = slice(level_size - 1, 2 * level_size - 1)
+            forest.features[tree, level], forest.thresholds[tree, level] = features, thresholds
+            nodes = 2 * nodes + (statistics[np.arange(rows), features[nodes]] > thresholds[nodes])
+        gradient_sums, hessian_sums = np.bincount(nodes, gradients, leaves), np.bincount(nodes, hessians, leaves)
+        forest.leaves[tree] = -settings.learning_rate * gradient_sums / (hessian_sums + settings.ridge)
         log_odds += forest.leaves[tree, nodes]
     return forest
 
@@ -229,7 +242,7 @@ def score_quality(statistics: DataFrame, forest: Forest) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
-    """The quality score of every document, from a model that has not seen the labels of the fifth that is `held_out`."""
+    """The quality of every document, from a model that has not seen the labels of the fifth that is `held_out`."""
     statistics = document_statistics(spark.read.parquet(f"{data_dir}/documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     forest = train_quality_model(statistics, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
