@@ -136,7 +136,7 @@ def append_limit_rule(
     rule = conform(spark.range(1).select(*(F.lit(value).alias(name) for name, value in values)), BUSINESS_LIMITS.fields)
     require_valid(rule.withColumn("reason", reason(row_rules(BUSINESS_LIMITS.fields))), BUSINESS_LIMITS.name)
     rules = spending_rules(stores, data_dir)
-    added = rule.join(rules, "rule_key", "left_anti")
+    added = rule if rules.where(F.col("rule_key") == rule_key).isEmpty() else rule.limit(0)
     if not stores.support.has(BUSINESS_LIMITS.name):
         added = rules.union(added)
     stores.support.refresh(lambda transaction: transaction.append(BUSINESS_LIMITS.name, added))
