@@ -7,6 +7,11 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, odd_texts, prose, table, with_clashing_columns, words_of
+from tests.support import assert_scalable, plan_of, plans_written, read_rows
+from waybill.llm.__main__ import main
+from waybill.llm.chat import rendered_conversations
+from waybill.llm.exact_dedup import exact_copies
+from waybill.llm.mixing import source_mix
 from waybill.session import materialize
 
 pytestmark = pytest.mark.concurrent
@@ -56,3 +61,15 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, name, rows_out):
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("job", [exact_copies, source_mix, rendered_conversations])
+def test_jobs_of_dataframe_operations_run_no_python_on_the_executors(spark, sample_dir, job):
+    with plans_written(spark) as plans:
+        result = job(spark, sample_dir)
+    assert_scalable([*plans, plan_of(result)])
+
+
+def test_the_command_line_writes_the_result_of_one_job(spark, sample_dir, tmp_path):
+    main(["exact_copies", sample_dir, str(tmp_path / "copies.parquet")])
+    assert len(read_rows(tmp_path, "copies")) == len(read_rows(sample_dir, "documents"))
