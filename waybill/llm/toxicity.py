@@ -121,7 +121,8 @@ def window_savings(texts: pa.Array, compressors: list[zstandard.ZstdCompressor])
     data, lengths = flat_bytes(_compressor_input(texts))
     owners, places = expand(np.maximum(-(-(lengths - WINDOW_BYTES) // WINDOW_STRIDE) + 1, 1))
     offsets = np.maximum(np.minimum(places * WINDOW_STRIDE, lengths[owners] - WINDOW_BYTES), 0)
-    segments = np.stack([(np.cumsum(lengths) - lengths)[owners] + offsets, np.minimum(lengths[owners], WINDOW_BYTES)], 1)
+    starts = (np.cumsum(lengths) - lengths)[owners] + offsets
+    segments = np.stack([starts, np.minimum(lengths[owners], WINDOW_BYTES)], axis=1)
     windows = zstandard.BufferWithSegments(data.tobytes(), segments.astype(np.uint64).tobytes())
     as_toxic, as_ordinary = (
         np.fromiter(map(len, compressor.multi_compress_to_buffer(windows)), np.int64, len(owners))
@@ -195,6 +196,7 @@ def train_toxicity_model(
     toxic, ordinary = known.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
     drawn = known.where(draw * F.when(F.col("is_toxic"), toxic).otherwise(ordinary) < documents_per_class)
+    drawn = drawn.orderBy(draw).limit(4 * documents_per_class)
 
     so_far = Window.partitionBy("is_toxic").orderBy("order")
     sample = (
