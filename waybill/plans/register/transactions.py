@@ -6,9 +6,15 @@ judges every change at once against what the guess says of the changes before it
 the next guess. When a sweep alters nothing, they are those of running the log in order, because a
 verdict rests only on earlier changes and the first rests on none.
 
-It takes a sweep for each link in the longest chain of failures that cause or lift one another.
+A sweep settles one more link of each chain of failures that cause or lift one another. Should such a
+chain be long, later sweeps also follow it through each stretch of the log, all stretches side by side.
 """
 
+from collections import ChainMap, Counter
+from collections.abc import Iterator
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +38,8 @@ QUARANTINE = "vehicle_transaction_quarantine"
 ID_TAKEN, PLATE_TAKEN = f"{PRIMARY_KEY}:vehicle_id", f"{UNIQUE}:plate_no"
 
 _ORDER = ["turn", "change_id"]
+# Ordinary logs settle within so many sweeps, and never leave the JVM.
+_PLAIN_SWEEPS = 8
 
 
 def _starting_facts(changes: DataFrame, vehicles: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -101,16 +109,71 @@ def _plate_moves(rows: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(guess: DataFrame, by_vehicle: OrderedGroups, by_plate: OrderedGroups, by_turn: OrderedGroups) -> DataFrame:
-    """Judge every change against the guess: its `reason` to fail, the new guess, and whether that is `revised`."""
+def _follow_chains(rows: DataFrame) -> DataFrame:
+    """Correct what each change finds for the wrong guesses before it in its own stretch of the log.
+
+    This only improves the next guess. Where the guess is right, it corrects nothing.
+    """
+
+    def step_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each vehicle's presence and plate, and how many more holders each plate has than was guessed.
+        vehicles, surplus = ChainMap({}, {}), Counter()
+        moves, guessed_moves, commits, guessed_commits = Counter(), Counter(), None, None
+        for batch in batches:
+            changes = batch.to_pylist()
+            for change in changes:
+                if change["change_id"] == change["turn"]:
+                    if commits:
+                        vehicles.parents.update(vehicles.maps[0])
+                        surplus.update(moves)
+                    if guessed_commits:
+                        surplus.subtract(guessed_moves)
+                    vehicles, moves, guessed_moves = vehicles.parents.new_child(), Counter(), Counter()
+                    commits, guessed_commits = True, change["commits"]
+                elif commits is None:
+                    # The rest of a transaction that began in an earlier stretch is left as guessed.
+                    continue
+
+                op, vehicle, plate = change["op"], change["vehicle_id"], change["plate"]
+                vehicles.parents.setdefault(vehicle, (change["present"], change["old_plate"]))
+                present, old_plate = vehicles[vehicle]
+                unforeseen = surplus[plate] + moves[plate] - guessed_moves[plate]
+                holders = 0 if plate is None else change["holders"] + unforeseen
+                if change["acts"]:
+                    guessed_moves.update([plate])
+                    guessed_moves.subtract([change["old_plate"]])
+                change.update(present=present, old_plate=old_plate, holders=holders)
+
+                if op == INSERT or (present and op in (UPDATE, DELETE)):
+                    if change["fault"] or (op == INSERT and present) or holders > (old_plate == plate):
+                        commits = False
+                    else:
+                        vehicles[vehicle] = (op != DELETE, plate)
+                        moves.update([plate])
+                        moves.subtract([old_plate])
+            yield pa.RecordBatch.from_pylist(changes, batch.schema)
+
+    in_stretches = materialize(rows).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    return in_stretches.mapInArrow(step_through, in_stretches.schema)
+
+
+def _sweep(
+    guess: DataFrame, by_vehicle: OrderedGroups, by_plate: OrderedGroups, by_turn: OrderedGroups, follow_chains: bool
+) -> DataFrame:
+    """Judge every change against the guess: its transaction's `failure`, the new guess, and if that is `revised`."""
     rows = _with_vehicle_state(guess, by_vehicle)
     # Slicing a large group reads its input twice.
     moves = _plate_moves(materialize(rows) if by_plate.cuts else rows)
-    moves = by_plate.running(moves, {"moved": sum_before("amount")})
-    rows = moves.where(F.isnotnull("change")).select("change.*", "moved")
+    rows = (
+        by_plate.running(moves, {"moved": sum_before("amount")})
+        .where(F.isnotnull("change"))
+        .select("change.*", (F.col("change.stored_holders") + F.col("moved")).alias("holders"))
+    )
+    if follow_chains:
+        rows = _follow_chains(rows)
 
     op, present = F.col("op"), F.col("present")
-    other_holders = F.col("stored_holders") + F.col("moved") - is_true(F.col("old_plate") == F.col("plate")).cast("int")
+    other_holders = F.col("holders") - is_true(F.col("old_plate") == F.col("plate")).cast("int")
     matches = (op == INSERT) | (op.isin(UPDATE, DELETE) & present)
     broken = F.coalesce("fault", F.when((op == INSERT) & present, ID_TAKEN), F.when(other_holders > 0, PLATE_TAKEN))
     rows = rows.withColumn("reason", F.when(matches, broken))
@@ -136,16 +199,18 @@ def judge_vehicle_changes(log: DataFrame, vehicles: DataFrame, shipments: DataFr
     changes = materialize(join_summary(changes, turns, "txn_id").select(*log.columns, "turn"))
     guess = materialize(_starting_facts(changes, vehicles, shipments))
 
-    count = guess.count()
+    size = guess.count()
     claims = guess.where(F.isnotnull("plate")).withColumn("undoing", F.lit(0))
     groupings = (
-        OrderedGroups.of(guess, ["vehicle_id"], _ORDER, count),
-        OrderedGroups.of(claims, ["plate"], ["turn", "undoing", "change_id"], count),
-        OrderedGroups.of(guess, ["turn"], ["change_id"], count),
+        OrderedGroups.of(guess, ["vehicle_id"], _ORDER, size),
+        OrderedGroups.of(claims, ["plate"], ["turn", "undoing", "change_id"], size),
+        OrderedGroups.of(guess, ["turn"], ["change_id"], size),
     )
-    judged = _sweep(guess, *groupings)
-    while not judged.where(F.col("revised")).isEmpty():
-        judged = _sweep(judged.select(*guess.columns), *groupings)
+    judged = guess
+    for sweeps in count():
+        judged = _sweep(judged.select(*guess.columns), *groupings, follow_chains=sweeps >= _PLAIN_SWEEPS)
+        if judged.where(F.col("revised")).isEmpty():
+            break
 
     outcome = (
         F.when(F.col("change_id") == F.col("failure.change_id"), INVALID)
