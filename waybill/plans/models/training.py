@@ -23,6 +23,8 @@ TRAINING_CUTOFF = datetime(2025, 8, 1)
 
 # The most words that get a weight of their own. The driver and every task hold one number per word.
 MAX_WORDS = 2**18
+# Beyond this, the exponential of a double is infinite or zero.
+_LARGEST_EXPONENT = 700.0
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,8 @@ def predict_positive(training: DataFrame, scored: DataFrame, features: Features,
     regression = LinearRegression(weightCol="weight", regParam=penalty, standardization=False)
     model = Pipeline(stages=[*features.encoders(), regression]).fit(features.tokenized(cells))
     predicted = model.transform(features.tokenized(scored.withColumns(features.columns())))
-    return predicted.withColumn("prediction", F.exp("prediction"))
+    exponent = F.greatest(F.least("prediction", F.lit(_LARGEST_EXPONENT)), F.lit(-_LARGEST_EXPONENT))
+    return predicted.withColumn("prediction", F.exp(exponent))
 
 
 def predict_chance(training: DataFrame, scored: DataFrame, features: Features, event: Column) -> DataFrame:
