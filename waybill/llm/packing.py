@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from waybill.llm.arrays import MEGABYTE, as_lists, chunks, split_words
 from waybill.session import materialize
@@ -40,9 +40,12 @@ _PIECE = pa.schema(
         "is_leftover": pa.bool_(),
     }
 )
-_TEXT_CHUNK = 4 * MEGABYTE
+# A sequence id holds the merge round, the partition and a running number, the last two in so many bits each.
+_ID_BITS = 28
+_TEXT_CHUNK = 6 * MEGABYTE
 _MAX_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 64
+# New words are encoded many to a line, which is twice as fast, with this rare character between them.
+_WORDS_PER_LINE, _SEPARATOR = 64, "\x01"
 
 
 @dataclass(frozen=True)
@@ -74,9 +77,7 @@ class _Encoder:
         self.tokenizer.no_padding()
         probe = " One, two\tthree\r\n\n4  five's "
         self.by_word = self._ids([probe])[0].tolist() == self._ids(probe.split())[0].tolist()
-        if self.by_word:
-            # No word holds a line break, so one can separate the words of a single call.
-            self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+        self.separator_ids = self._ids([_SEPARATOR])[0]
         self._forget()
 
     def _forget(self) -> None:
@@ -87,14 +88,20 @@ class _Encoder:
         ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
         return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
 
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        line_sizes = np.diff(np.arange(0, len(words), _WORDS_PER_LINE), append=len(words))
+        separated = pc.binary_join_element_wise(words, _SEPARATOR, " ")
+        ids, _ = self._ids(pc.binary_join(as_lists(separated, line_sizes), " ").to_pylist())
+        is_separator = np.isin(ids, self.separator_ids)
+        if is_separator.sum() == len(words):
+            return as_lists(ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1)
+        # Some word holds the separator's id itself.
+        ids, ends = self._ids(words.to_pylist())
+        return as_lists(ids, np.diff(ends, prepend=0))
+
     def _remember(self, words: pa.Array) -> None:
-        group_sizes = np.diff(np.arange(0, len(words), _WORDS_PER_CALL), append=len(words))
-        calls = pc.binary_join_element_wise(pc.binary_join(as_lists(words, group_sizes), "\n"), "", "\n")
-        ids = np.concatenate([self._ids(calls[part].to_pylist())[0] for part in chunks(calls, MEGABYTE // 16)])
-        is_separator = ids == self.tokenizer.token_to_id("\n")
-        counts = np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
-        self.words = pa.concat_arrays([self.words, words])
-        self.word_ids = pa.concat_arrays([self.word_ids, as_lists(ids[~is_separator], counts)])
+        new_ids = (self._ids_of_words(words[part]) for part in chunks(words, MEGABYTE // 16))
+        self.words, self.word_ids = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.word_ids, *new_ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids end."""
@@ -117,7 +124,7 @@ class _OpenWindows:
 
     def __init__(self, settings: PackingSettings, merge_round: int):
         self.settings = settings
-        self.next_id = merge_round << 56 | TaskContext.get().partitionId() << 28
+        self.next_id = (merge_round << _ID_BITS | TaskContext.get().partitionId()) << _ID_BITS
         self.by_room: list[tuple[int, int, list[tuple]]] = []
         self.emitted: list[tuple] = []
 
@@ -211,9 +218,10 @@ def pack_documents(
         yield windows.leftovers()
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    placed, is_leftover = materialize(texts.mapInArrow(tokenise_and_pack, from_arrow_schema(_PIECE))), F.col("is_leftover")
+    placed = materialize(texts.mapInArrow(tokenise_and_pack, from_arrow_schema(_PIECE)))
+    is_leftover = F.col("is_leftover")
     pieces = placed.where(~is_leftover)
-    tasks = placed.where(is_leftover).select(F.shiftright("sequence_id", 28)).distinct().count()
+    tasks = placed.where(is_leftover).select(F.shiftright("sequence_id", _ID_BITS)).distinct().count()
     merge_round = 0
     while merge_round == 0 or tasks > 1:
         merge_round, tasks = merge_round + 1, max(math.ceil(tasks / settings.merge_fan_in), 1)
