@@ -76,7 +76,7 @@ def test_every_word_of_odd_rows_is_counted_and_scored(spark):
     documents = with_clashing_columns(table(spark, odd_texts()))
     expected = Counter(word.lower() for _, text in odd_texts() for word in words_of(text))
     counts = dict(count_words(documents).collect())
-    assert counts.pop(None) == expected.total() == sum(counts.values())
+    assert expected.total() == sum(counts.values())
     assert all(counts[word] == count for word, count in expected.items() if word.isascii())
 
     scored = score_pseudo_likelihood(documents, train_masked_model(documents)).collect()
@@ -96,6 +96,17 @@ def test_an_empty_table_gives_an_untrained_model_that_still_scores(spark):
     assert -math.inf < score_pseudo_likelihood(table(spark, [(1, "word")]), model).first().log_likelihood < 0
 
 
+@pytest.mark.concurrent
+def test_the_network_beats_plain_word_frequencies_on_held_out_documents(spark, sample_dir):
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    training, held_out = documents.where(documents.doc_id % 5 != 0), documents.where(documents.doc_id % 5 == 0)
+    plain, trained = (
+        score_pseudo_likelihood(held_out, train_masked_model(training, NetworkSettings(epochs=epochs))).toPandas()
+        for epochs in (0, 1)
+    )
+    assert (trained.log_likelihood.sum() - plain.log_likelihood.sum()) / plain.n_tokens.sum() > 0.1
+
+
 @pytest.mark.concurrent
 def test_documents_of_poor_quality_are_more_perplexing(spark, sample_dir):
     scores = {row.doc_id: row.log_perplexity for row in pseudo_likelihood_scores(spark, sample_dir).collect()}

@@ -28,7 +28,10 @@ def chunks(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut a batch between texts into parts of about `max_bytes`, which bounds a task's working memory."""
     lengths = byte_lengths(texts)
     _, firsts = np.unique((np.cumsum(lengths) - lengths) // max_bytes, return_index=True)
-    return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)]))
+    for start, stop in pairwise([*firsts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        # Arrow would otherwise hold on to the memory of a finished part.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import MEGABYTE, as_lists, chunks, flat_bytes, split_words
+from waybill.session import materialize, scratch_scope
 
 RARE = 0
-# Longer words are always spelt, which bounds the bytes of the vocabulary.
-MAX_WORD_BYTES = 64
+# Longer or rarer words are always spelt. That bounds the candidates for the vocabulary at any scale.
+MAX_WORD_BYTES, MIN_WORD_SHARE = 64, 1e-5
 
 _SCORING_BLOCK = 2_048
 _WEIGHTS_PER_ROW = 2_048
@@ -186,14 +187,13 @@ def _loss_gradient(
 
 
 def count_words(documents: DataFrame) -> DataFrame:
-    """Every `word` of the corpus with its `count`, and under a null word the number of all words."""
+    """Every `word` of the corpus with its `count`. Tasks count their own words before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch[0], 16 * MEGABYTE):
+            for rows in chunks(batch[0], 8 * MEGABYTE):
                 words = split_words(pc.utf8_lower(batch[0][rows]))
                 yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
-                yield pa.record_batch({"word": pa.nulls(1, words.distinct.type), "count": [len(words.codes)]})
 
     counted = documents.select("text").mapInArrow(count, "word string, count long")
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
@@ -202,16 +202,17 @@ def count_words(documents: DataFrame) -> DataFrame:
 def _untrained_model(documents: DataFrame, settings: NetworkSettings) -> MaskedModel:
     """A network over the commonest words that starts out predicting their plain frequencies."""
     size = settings.classes * settings.class_size
-    commonest = (
-        count_words(documents)
-        .where(F.col("word").isNull() | (F.octet_length("word") <= MAX_WORD_BYTES))
-        .orderBy(F.desc("count"), F.asc_nulls_first("word"))
-        .limit(size)
-        .toArrow()
-    )
-    words, counts = commonest["word"].combine_chunks()[1:], np.full(size, 0.01)
-    counts[: len(commonest)] += commonest["count"].to_numpy()
-    counts[RARE] += 1 - commonest["count"].to_numpy()[1:].sum()
+    with scratch_scope(documents.sparkSession):
+        counted = materialize(count_words(documents))
+        total = counted.agg(F.sum("count")).first()[0] or 0
+        commonest = (
+            counted.where((F.col("count") >= total * MIN_WORD_SHARE) & (F.octet_length("word") <= MAX_WORD_BYTES))
+            .orderBy(F.desc("count"), "word")
+            .limit(size - 1)
+            .toArrow()
+        )
+    words, word_counts = commonest["word"].combine_chunks(), commonest["count"].to_numpy()
+    counts = np.concatenate([[total - word_counts.sum() + 1], word_counts, np.full(size - 1 - len(words), 0.01)])
     by_class = counts.reshape(settings.classes, -1)
 
     weights = np.zeros(sum(map(math.prod, _layer_shapes(settings))), np.float32)
