@@ -7,12 +7,20 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import odd_texts, prose, table, with_clashing_columns
 from tests.support import read_rows, rows_of
-from waybill.llm.packing import TOKENIZER_FILE, PackingSettings, assemble_sequences, pack_documents, packed_pieces
+from waybill.llm.packing import (
+    TOKENIZER_FILE,
+    PackingSettings,
+    _Encoder,
+    assemble_sequences,
+    pack_documents,
+    packed_pieces,
+)
 
 pytestmark = pytest.mark.concurrent
 
@@ -56,6 +64,20 @@ def test_every_id_lies_in_exactly_one_piece(spark, name):
     assert 125 <= min(all_but_the_shortest) and max(all_but_the_shortest) <= 128
 
 
+@pytest.mark.parametrize("rare", [[], ["\x01"]])
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(rare):
+    # Made-up strings of all that could straddle a word's edge: accents, contractions, spaces and special tokens.
+    parts = [*"aJIsΣéß7東.,.,'!<|  \t\n\r\v\f\x00\x1c\x85\xa0\u0301\u0307\u030c\u2003", "'s", "'LL", "Word", *rare]
+    parts += ["<|endoftext|>", "<|Endoftext|>"]
+    rng = random.Random(0)
+    texts = [None, *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000))]
+    encoder = _Encoder(Path(tokenizer_path()).read_text(encoding="utf-8"))
+    assert encoder.by_word and encoder.merges_forms
+    for batch in (texts[:10_000], texts[10_000:]):
+        ids, ends = encoder.encode(pa.array(batch))
+        assert [[*own.tolist(), 1] for own in np.split(ids, ends[:-1])] == plain_ids(batch)
+
+
 def test_best_fit_and_emitting_the_fullest_window(spark):
     # With its end id, each document has as many tokens as its id says, modulo 10.
     rows = [(doc_id, "a " * (doc_id % 10 - 1)) for doc_id in (15, 27, 32, 46, 54, 65)]

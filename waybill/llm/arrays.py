@@ -30,8 +30,8 @@ def chunks(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     _, firsts = np.unique((np.cumsum(lengths) - lengths) // max_bytes, return_index=True)
     for start, stop in pairwise([*firsts.tolist(), len(texts)]):
         yield slice(start, stop)
-        # Arrow would otherwise hold on to the memory of a finished part.
-        pa.default_memory_pool().release_unused()
+    # An idle worker would otherwise hold on to that memory.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,6 +44,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
 
 
+def texts_from_bytes(data: np.ndarray | bytes, lengths: np.ndarray) -> pa.Array:
+    """The inverse of `flat_bytes`."""
+    offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(lengths)]))
+    return pa.LargeStringArray.from_buffers(len(lengths), offsets, pa.py_buffer(data))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at runs of ASCII white space. Null and blank texts have no words."""
     trimmed = pc.ascii_trim_whitespace(texts)
@@ -57,8 +63,7 @@ def letters_only(texts: pa.Array) -> pa.Array:
     """Lower-case texts and put a space for every ASCII character that is not a letter. Null becomes empty."""
     data, lengths = flat_bytes(pc.utf8_lower(texts))
     table = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
-    offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(lengths)]))
-    return pa.LargeStringArray.from_buffers(len(texts), offsets, pa.py_buffer(data.tobytes().translate(table)))
+    return texts_from_bytes(data.tobytes().translate(table), lengths)
 
 
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

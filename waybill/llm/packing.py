@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from waybill.llm.arrays import MEGABYTE, as_lists, chunks, split_words
+from waybill.llm.arrays import MEGABYTE, as_lists, chunks, flat_bytes, split_words, texts_from_bytes
 from waybill.session import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -68,15 +68,33 @@ class PackingSettings:
             raise ValueError("Packing needs a window with room for a token, and a fan-in of at least 2")
 
 
+def _with_fewer_word_forms(texts: pa.Array) -> pa.Array:
+    """Put capitalised words in lower case, and a space between a word and the comma or full stop after it."""
+    data, lengths = flat_bytes(pc.binary_join_element_wise("", texts.cast(pa.string()), " "))
+    is_small = (data >= ord("a")) & (data <= ord("z"))
+    data = data.copy()
+    initials = data[1:-1]
+    initials[(initials >= ord("A")) & (initials <= ord("Z")) & (data[:-2] <= ord(" ")) & is_small[2:]] += 32
+    gaps = np.flatnonzero(is_small[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))) + 1
+    added = np.diff(np.searchsorted(gaps, np.cumsum(lengths)), prepend=0)
+    return texts_from_bytes(np.insert(data, gaps, ord(" ")), lengths + added)
+
+
 class _Encoder:
-    """Turns texts into ids. With a tokenizer that discards white space, each distinct word is encoded only once."""
+    """Turns texts into ids. With a tokenizer that discards white space, each distinct word is encoded only once.
+
+    A probe shows whether it does, and whether it also ignores case and splits off punctuation.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        probe = " One, two\tthree\r\n\n4  five's "
-        self.by_word = self._ids([probe])[0].tolist() == self._ids(probe.split())[0].tolist()
+        added = " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = f" One, two\tThree.\r\n\n4  five's... {added} {added.title()} "
+        probe_ids = self._ids([probe])[0].tolist()
+        self.by_word = self._ids(probe.split())[0].tolist() == probe_ids
+        self.merges_forms = self._ids(_with_fewer_word_forms(pa.array([probe])).to_pylist())[0].tolist() == probe_ids
         self.separator_ids = self._ids([_SEPARATOR])[0]
         self._forget()
 
@@ -109,7 +127,7 @@ class _Encoder:
             return self._ids(texts.fill_null("").to_pylist())
         if len(self.words) > _MAX_REMEMBERED_WORDS:
             self._forget()
-        words = split_words(texts.cast(pa.string()))
+        words = split_words((_with_fewer_word_forms(texts) if self.merges_forms else texts).cast(pa.string()))
         places = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy().copy()
         is_new = places < 0
         if is_new.any():
