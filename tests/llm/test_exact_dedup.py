@@ -46,6 +46,15 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_ranges(spark):
     assert runs.groupBy("range").count().agg(F.max("count")).first()[0] < 2_500
 
 
+def test_long_texts_with_a_common_opening_are_spread_by_their_bytes(spark):
+    text = F.rpad(F.lit("The same opening"), F.when(F.col("id") % 10 == 0, 5_000).otherwise(50), ".")
+    documents = spark.range(10_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    splitters = _choose_splitters(documents, 20)
+    runs = _sorted_runs(documents.select(F.struct("*").alias("document")), splitters, F.asc("id"))
+    sizes = [size for _, size in runs.groupBy("range").agg(F.sum(F.length("document.text"))).collect()]
+    assert max(sizes) < 2 * sum(sizes) / 20
+
+
 def test_kept_rows_keep_their_columns_whatever_they_are_called(spark):
     documents = with_clashing_columns(table(spark, [(2, "Same"), (2, "Same"), (3, "same"), (None, "other"), (4, None)]))
     kept = drop_exact_copies(documents)

@@ -10,6 +10,8 @@ puts the parts together again.
 """
 
 import string
+from bisect import bisect_left
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,10 +19,11 @@ from pyspark.sql import functions as F
 from waybill.functions.ranges import range_number
 from waybill.session import materialize, shuffle_partitions
 
-# With these bounds the sample on the driver is at most a million keys of 64 characters.
-MAX_RANGES = 50_000
-SAMPLES_PER_RANGE = 20
+# The sample of keys, which comes to the driver, is bounded. A key has 64 characters.
+SAMPLES_PER_RANGE, MAX_SAMPLES, MAX_RANGES = 200, 1_000_000, 50_000
 _HEAD_WIDTH, _LENGTH_WIDTH, _ID_WIDTH = 38, 10, 16
+# About what a row costs in a sort, besides its text.
+_ROW_BYTES = 100
 
 _ADDED_COLUMNS = ["keep_id", "group_size", "kept", "text_sha256"]
 
@@ -43,12 +46,12 @@ def _range_key(doc_id: Column, text: Column) -> Column:
 
 
 def _choose_splitters(documents: DataFrame, ranges: int) -> list[str]:
-    """Range keys at even steps through a sample. The result is exact wherever they fall."""
-    fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(documents.count(), 1))
-    sample = documents.sample(fraction, seed=0).select(_range_key(F.col("doc_id"), F.col("text")))
-    keys = sorted(key for (key,) in sample.collect())
-    step = max(len(keys) / ranges, SAMPLES_PER_RANGE / 2)
-    return sorted({keys[int(number * step)] for number in range(1, round(len(keys) / step))})
+    """Range keys at even steps through the bytes of a sample. The result is exact wherever they fall."""
+    fraction = min(1.0, min(ranges * SAMPLES_PER_RANGE, MAX_SAMPLES) / max(documents.count(), 1))
+    key, size = _range_key(F.col("doc_id"), F.col("text")), F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    sample = sorted(documents.sample(fraction, seed=0).select(key.alias("key"), size.alias("size")).collect())
+    ends = list(accumulate(row.size for row in sample))
+    return sorted({sample[bisect_left(ends, ends[-1] * part / ranges)].key for part in range(1, ranges) if sample})
 
 
 def _sorted_runs(rows: DataFrame, splitters: list[str], best_first: Column) -> DataFrame:
