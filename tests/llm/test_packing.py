@@ -21,6 +21,7 @@ from waybill.llm.packing import (
     pack_documents,
     packed_pieces,
 )
+from waybill.session import materialize
 
 pytestmark = pytest.mark.concurrent
 
@@ -82,7 +83,8 @@ def test_best_fit_and_emitting_the_fullest_window(spark):
     # With its end id, each document has as many tokens as its id says, modulo 10.
     rows = [(doc_id, "a " * (doc_id % 10 - 1)) for doc_id in (15, 27, 32, 46, 54, 65)]
     settings = PackingSettings(capacity=10, open_windows=2, max_padding=10)
-    sequences = assemble_sequences(pack_documents(table(spark, rows).coalesce(1), settings=settings))
+    one_file = materialize(table(spark, rows).coalesce(1))
+    sequences = assemble_sequences(pack_documents(one_file, settings=settings))
     assert rows_of(sequences, "doc_ids", "offsets") == [([15, 65], [0, 5]), ([27, 32], [0, 7]), ([46, 54], [0, 6])]
     ids = dict(zip(dict(rows), plain_ids(dict(rows).values())))
     for sequence in sequences.collect():

@@ -54,13 +54,16 @@ class PackingSettings:
 
     A window is emitted with up to `max_padding` tokens unused. If the fullest one lacks more, the
     document that fitted nowhere is cut to top it up; set it to `capacity` never to do so.
-    `merge_fan_in` is the number of partitions whose leftovers one task merges.
+
+    Every task encodes the common words anew and leaves windows unfinished, so small partitions are
+    joined up to about `documents_per_task`. One task merges the leftovers of `merge_fan_in` others.
     """
 
     capacity: int = 2048
     open_windows: int = 64
     max_padding: int = 16
     end_id: int = 1
+    documents_per_task: int = 50_000
     merge_fan_in: int = 64
 
     def __post_init__(self) -> None:
@@ -235,11 +238,12 @@ def pack_documents(
                 yield windows.take_emitted()
         yield windows.leftovers()
 
+    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    placed = materialize(texts.mapInArrow(tokenise_and_pack, from_arrow_schema(_PIECE)))
+    tasks = max(math.ceil(texts.count() / settings.documents_per_task), spark.sparkContext.defaultParallelism)
+    placed = materialize(texts.coalesce(tasks).mapInArrow(tokenise_and_pack, from_arrow_schema(_PIECE)))
     is_leftover = F.col("is_leftover")
     pieces = placed.where(~is_leftover)
-    tasks = placed.where(is_leftover).select(F.shiftright("sequence_id", _ID_BITS)).distinct().count()
     merge_round = 0
     while merge_round == 0 or tasks > 1:
         merge_round, tasks = merge_round + 1, max(math.ceil(tasks / settings.merge_fan_in), 1)
