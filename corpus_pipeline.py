@@ -12,12 +12,13 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.llm.arrays import BATCH_BYTES
 from waybill.llm.exact_dedup import drop_exact_copies
 from waybill.llm.jaccard_join import drop_near_copies
 from waybill.llm.language import keep_identified, read_pieces, train_language_model
 from waybill.llm.mixing import cyclic_weights, mix_documents
 from waybill.llm.packing import pack_documents
-from waybill.session import build_session, materialize
+from waybill.session import build_session, scratch_scope
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,6 +27,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null, empty and letterless texts go. A row with a null `lang` teaches nothing but is judged like
     any other, by its whole text, and repeated rows stay or go together.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return keep_identified(docs, train_language_model(docs, read_pieces()))
 
 
@@ -42,6 +44,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Whole texts are compared. Null and blank ones all stay, a null id loses, and of repeated rows one stays.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return drop_near_copies(docs)
 
 
@@ -59,6 +62,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is just the end id, a long one is cut, and repeated rows and null ids are each packed.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
@@ -75,7 +79,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents of a folder through all stages, and return the packed pieces."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(spark) as write_and_reread:
+            docs = write_and_reread(stage(spark, docs, sf_dir))
     return docs
 
 

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MEGABYTE = 2**20
+# The text that jobs send to Python at a time. The JVM and the worker both hold a batch, and Spark's default is 64 MB.
+BATCH_BYTES = 4 * MEGABYTE
 
 
 class Words(NamedTuple):

@@ -33,10 +33,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import MEGABYTE, as_lists, chunks, expand, lowest_connected, split_words
+from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, as_lists, chunks, expand, lowest_connected, split_words
 from waybill.operators.components import connected_components
 from waybill.operators.joins import join_summary
-from waybill.session import materialize, shuffle_partitions
+from waybill.session import materialize, scratch_scope, shuffle_partitions
+
+# Up to so many keys of linked rows, at about 50 bytes each, are sent to every task. Beyond that the texts are shuffled.
+MAX_BROADCAST_ROWS = 1_000_000
+
+_EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _FAN_OUT = 4
 # Bitmap words that one step of a walk may gather, which bounds its memory.
@@ -53,7 +58,7 @@ class JoinSettings:
 
     shingle_words: int = 5
     threshold: float = 0.75
-    shard_bytes: int = 16 * MEGABYTE
+    shard_bytes: int = 8 * MEGABYTE
     tree_sets: int = 512
     tree_shingles: int = 250_000
 
@@ -113,8 +118,9 @@ def _describe_documents(documents: DataFrame, settings: JoinSettings) -> DataFra
     shingle, and hear back only about totals above 1. A shingle that is in every document still
     arrives just once from each shard.
     """
+    spark = documents.sparkSession
     text_bytes = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-    parts = max(math.ceil(text_bytes / settings.shard_bytes), documents.sparkSession.sparkContext.defaultParallelism)
+    parts = max(math.ceil(text_bytes / settings.shard_bytes), spark.sparkContext.defaultParallelism)
     shards = documents.select(
         F.col("doc_id").cast("long"),
         "text",
@@ -124,7 +130,7 @@ def _describe_documents(documents: DataFrame, settings: JoinSettings) -> DataFra
 
     def shingled(shard: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         for batch in shard.to_batches():
-            for rows in chunks(batch["text"], 2 * MEGABYTE):
+            for rows in chunks(batch["text"], MEGABYTE):
                 yield batch[rows], *_shingle_sets(batch["text"][rows], settings.shingle_words)
 
     def count_in_shard(shard: pa.Table) -> pa.Table:
@@ -160,7 +166,7 @@ def _describe_documents(documents: DataFrame, settings: JoinSettings) -> DataFra
         shared_slots = np.append(buckets.astype(np.int64) << 32 | keys, np.iinfo(np.int64).max)
         shared_totals = pc.list_flatten(replies["counts"]).to_numpy()
 
-        described, seen = [], set()
+        batches, seen = [], set()
         for batch, hashes, sizes in shingled(shard):
             slots = _slots(hashes, parts)
             found = np.searchsorted(shared_slots, slots)
@@ -177,22 +183,29 @@ def _describe_documents(documents: DataFrame, settings: JoinSettings) -> DataFra
                 if digests[row] not in seen:
                     seen.add(digests[row])
                     shingles[row] = hashes[own][np.argsort(totals[own], kind="stable")]
-            described.append(
+            batches.append(
                 batch.select(["doc_id", "text_hash"])
                 .append_column("size", pa.array(sizes))
                 .append_column("digest", pa.array(digests, pa.binary()))
                 .append_column("shingles", pa.array(shingles, pa.list_(pa.int64())))
             )
-        return pa.Table.from_batches(described)
+        return pa.Table.from_batches(batches)
 
     message = "shard int, bucket int, keys array<int>, counts array<int>"
     counts = shards.groupBy("shard").applyInArrow(count_in_shard, message).repartitionById(parts, "bucket")
     totals = counts.groupBy("bucket").applyInArrow(total_in_bucket, message).repartitionById(parts, "shard")
-    return materialize(
+    described = (
         shards.groupBy("shard")
         .cogroup(totals.groupBy("shard"))
         .applyInArrow(describe, "doc_id long, text_hash long, size long, digest binary, shingles array<long>")
     )
+    # These shuffles are by far the largest. Spark would keep their files until it next collects garbage.
+    usual_cleanup = spark.conf.get(_EAGER_SHUFFLE_CLEANUP)
+    spark.conf.set(_EAGER_SHUFFLE_CLEANUP, True)
+    try:
+        return materialize(described)
+    finally:
+        spark.conf.set(_EAGER_SHUFFLE_CLEANUP, usual_cleanup)
 
 
 def _distinct_sets(described: DataFrame) -> DataFrame:
@@ -336,8 +349,9 @@ def _visits_between_trees(holders: DataFrame) -> DataFrame:
 
     Only the sets that hold such a shingle come to the meeting, and not the rest of their trees.
     """
+    # Spark would otherwise keep a partitioning by shingle alone, with all holders of a popular one in one task.
+    holders = holders.repartition("shingle", "tree")
     groups = holders.groupBy("shingle", "tree", "seeks").agg(F.collect_list("set_id").alias("sets"))
-    groups = groups.coalesce(shuffle_partitions(holders.sparkSession))
     others = groups.select("shingle", F.col("tree").alias("other"), F.col("sets").alias("other_sets"))
     there = F.struct("tree", "other", "sets")
     back = F.struct(F.col("other").alias("tree"), F.col("tree").alias("other"), F.col("other_sets").alias("sets"))
@@ -428,7 +442,9 @@ def jaccard_join(documents: DataFrame, settings: JoinSettings = JoinSettings(),
     rows link with each other. A row with a null id links like any other but never names a
     component. Other columns are ignored, and an empty table gives no rows.
     """
-    return _group_documents(documents, settings, count_links).select(
+    with scratch_scope(documents.sparkSession) as keep:
+        grouped = keep(_group_documents(documents, settings, count_links))
+    return grouped.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("lowest_id", "doc_id").alias("component_id"),
@@ -441,11 +457,14 @@ def drop_near_copies(documents: DataFrame, settings: JoinSettings = JoinSettings
 
     A null id loses to any other, and of repeated rows one stays. Rows without words all stay.
     """
-    grouped = _group_documents(documents, settings, count_links=False).where(F.col("label").isNotNull())
     # An id need not be unique, so a row is known by its id and the hash of its text.
     row_key = F.struct(F.isnull("doc_id").alias("is_null"), F.col("doc_id").cast("long").alias("id"), "text_hash")
-    members = materialize(grouped.select(row_key.alias("row_key"), "label"))
+    with scratch_scope(documents.sparkSession) as keep:
+        grouped = _group_documents(documents, settings, count_links=False)
+        members = keep(grouped.where(F.col("label").isNotNull()).select(row_key.alias("row_key"), "label"))
     keepers = members.groupBy("label").agg(F.min("row_key").alias("row_key"))
+    if members.count() <= MAX_BROADCAST_ROWS:
+        members, keepers = F.broadcast(members), F.broadcast(keepers)
 
     rows = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
     rows = rows.select("document", row_key.alias("row_key"))
@@ -456,4 +475,5 @@ def drop_near_copies(documents: DataFrame, settings: JoinSettings = JoinSettings
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies: five-word shingles, and a similarity of 0.75 or more."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return jaccard_join(spark.read.parquet(f"{data_dir}/documents.parquet"))

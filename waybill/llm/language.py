@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import MEGABYTE, chunks, expand, flat_bytes, letters_only, split_words
+from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, chunks, expand, flat_bytes, letters_only, split_words
 from waybill.session import materialize
 
 UNDETERMINED = "und"
@@ -33,7 +33,7 @@ _RUN_BYTES = 32
 _LEAST_PROBABILITY = 1e-9
 # The share of each language's model that is the mean of all languages, for loan words and noise.
 _POOLED_SHARE = 0.05
-_TEXT_CHUNK, _WORD_CHUNK = 8 * MEGABYTE, MEGABYTE // 8
+_WORD_CHUNK = MEGABYTE // 8
 
 
 class PieceTrie(NamedTuple):
@@ -156,7 +156,7 @@ def _reestimate(examples: DataFrame, model: LanguageModel) -> np.ndarray:
             for name in pc.unique(batch["lang"]):
                 language = model.languages.index(name.as_py())
                 texts = batch["text"].filter(pc.equal(batch["lang"], name))
-                for rows in chunks(texts, _TEXT_CHUNK):
+                for rows in chunks(texts, BATCH_BYTES):
                     uses = _expected_uses(texts[rows], model.trie, model.probabilities[language])
                     used = np.flatnonzero(uses)
                     yield pa.record_batch({"cell": language * model.trie.size + used, "uses": uses[used]})
@@ -221,7 +221,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([_identify(texts[rows], model) for rows in chunks(texts, _TEXT_CHUNK)])
+            yield pa.concat_arrays([_identify(texts[rows], model) for rows in chunks(texts, BATCH_BYTES)])
 
     # Marked so that Spark does not copy the call into a later filter and run it twice.
     identified = documents.drop("score").withColumn("lang_pred", identify.asNondeterministic()("text"))
@@ -244,6 +244,7 @@ def document_languages(spark: SparkSession, data_dir: str, vocabulary: str | Non
 
     A document without an id is not learned from, and its `held_out` is null.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = train_language_model(documents.where(~held_out), read_pieces(vocabulary))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from waybill.llm.arrays import MEGABYTE, as_lists, chunks, flat_bytes, split_words, texts_from_bytes
+from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, as_lists, chunks, flat_bytes, split_words, texts_from_bytes
 from waybill.session import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -42,7 +42,6 @@ _PIECE = pa.schema(
 )
 # A sequence id holds the merge round, the partition and a running number, the last two in so many bits each.
 _ID_BITS = 28
-_TEXT_CHUNK = 6 * MEGABYTE
 _MAX_REMEMBERED_WORDS = 1_000_000
 # New words are encoded many to a line, which is twice as fast, with this rare character between them.
 _WORDS_PER_LINE, _SEPARATOR = 64, "\x01"
@@ -131,7 +130,9 @@ class _Encoder:
         if len(self.words) > _MAX_REMEMBERED_WORDS:
             self._forget()
         words = split_words((_with_fewer_word_forms(texts) if self.merges_forms else texts).cast(pa.string()))
-        places = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy().copy()
+        # This way round, the hash table is built on the smaller side.
+        wanted, places = pc.index_in(self.words, words.distinct), np.full(len(words.distinct), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
         is_new = places < 0
         if is_new.any():
             places[is_new] = len(self.words) + np.arange(is_new.sum())
@@ -229,7 +230,7 @@ def pack_documents(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, windows = _Encoder(definition), _OpenWindows(settings, merge_round=0)
         for batch in batches:
-            for rows in chunks(batch["text"], _TEXT_CHUNK):
+            for rows in chunks(batch["text"], BATCH_BYTES):
                 ids, ends = encoder.encode(batch["text"][rows])
                 ids = np.insert(ids, ends, settings.end_id).astype(TOKEN_TYPE, copy=False)
                 each = np.split(ids, ends + np.arange(1, len(ends) + 1))
@@ -271,6 +272,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     pieces = pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_path)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import MEGABYTE, as_lists, chunks, flat_bytes, split_words
+from waybill.llm.arrays import BATCH_BYTES, as_lists, chunks, flat_bytes, split_words
 from waybill.session import materialize, scratch_scope
 
 RARE = 0
@@ -191,7 +191,7 @@ def count_words(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch[0], 8 * MEGABYTE):
+            for rows in chunks(batch[0], BATCH_BYTES):
                 words = split_words(pc.utf8_lower(batch[0][rows]))
                 yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 
@@ -234,7 +234,7 @@ def _train_round(texts: DataFrame, model: MaskedModel, step: int) -> MaskedModel
         weights, squares, examples = model.weights.copy(), np.ones_like(model.weights), 0
         random = np.random.default_rng([settings.seed, step, TaskContext.get().partitionId()])
         for batch in batches:
-            for rows in chunks(batch[0], 4 * MEGABYTE):
+            for rows in chunks(batch[0], BATCH_BYTES):
                 encoded = _encode(batch[0][rows], model)
                 masked = random.permutation(encoded.places[random.random(len(encoded.places)) < settings.mask_rate])
                 for start in range(0, len(masked), settings.batch_size):
@@ -288,7 +288,7 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
     @F.arrow_udf("struct<n_tokens: long, total: double>")
     def score(texts: pa.Array) -> pa.Array:
         tokens, totals = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        for rows in chunks(texts, 4 * MEGABYTE):
+        for rows in chunks(texts, BATCH_BYTES):
             owners, log_probabilities = word_log_probabilities(texts[rows], model)
             tokens[rows] = np.bincount(owners, minlength=rows.stop - rows.start)
             totals[rows] = np.bincount(owners, log_probabilities, rows.stop - rows.start)
@@ -302,6 +302,7 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood under a model of the whole corpus. A high perplexity marks odd text."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     scored = score_pseudo_likelihood(documents, train_masked_model(documents))
     return scored.select("doc_id", "n_tokens", "log_likelihood", "log_perplexity")

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import MEGABYTE, as_lists, byte_lengths, chunks, expand, flat_bytes, split_words
+from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, as_lists, byte_lengths, chunks, expand, flat_bytes, split_words
 from waybill.session import materialize
 
 # The kinds of byte whose shares are measured. Any other ASCII byte is a symbol.
@@ -243,6 +243,7 @@ def score_quality(statistics: DataFrame, forest: Forest) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """The quality of every document, from a model that has not seen the labels of the fifth that is `held_out`."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     statistics = document_statistics(spark.read.parquet(f"{data_dir}/documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     forest = train_quality_model(statistics, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import MEGABYTE, as_lists, chunks, expand, flat_bytes, letters_only, split_words
+from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, as_lists, chunks, expand, flat_bytes, letters_only, split_words
 
 WINDOW_BYTES, WINDOW_STRIDE, CHECKSUM_BYTES = 128, 104, 6
 SAVING_THRESHOLDS = range(1, 13)
@@ -231,6 +231,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """The toxicity of every document, from a model that has not seen the labels of the fifth that is `held_out`."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = train_toxicity_model(documents, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
