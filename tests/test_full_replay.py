@@ -41,7 +41,7 @@ def test_every_rule_holds(replayed):
     _, stores, summary = replayed
     for table in CORE_TABLES:
         rows = stores.read(table)
-        assert validate(rows, table, stores.read).where("reason IS NOT NULL").collect() == []
+        assert validate(rows, table, stores.read).where(F.col("reason").isNotNull()).collect() == []
         assert (table.name, rows.select(table.id).distinct().count()) in [row[:2] for row in summary]
 
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_job_matches_sql, rows_of, use_small_slices, write_folder
 from waybill.operators.components import connected_components
@@ -19,8 +20,8 @@ def links(spark, pairs):
 
 def test_a_diamond_has_two_paths_but_one_pair(spark):
     diamond = links(spark, [(1, 2), (1, 3), (2, 4), (3, 4), (4, 1), (4, 4)])
-    assert rows_of(simple_paths(diamond).where("source = 1")) == [(1, 2, 1), (1, 3, 1), (1, 4, 2), (1, 4, 2)]
-    assert rows_of(reachable(diamond).where("source = 1")) == [(1, 2, 1), (1, 3, 1), (1, 4, 2)]
+    assert rows_of(simple_paths(diamond).where(F.col("source") == 1)) == [(1, 2, 1), (1, 3, 1), (1, 4, 2), (1, 4, 2)]
+    assert rows_of(reachable(diamond).where(F.col("source") == 1)) == [(1, 2, 1), (1, 3, 1), (1, 4, 2)]
     assert first_simple_paths(diamond, 5).collect() == [(1, 2, 1), (1, 3, 1), (1, 4, 2), (1, 4, 2), (2, 4, 1)]
 
 

@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import plan_of, read_rows, rows_of
@@ -69,7 +70,7 @@ def test_a_query_runs_in_the_database_and_comes_back_typed(spark, both):
     sql = 'SELECT MAX("type") AS a, COUNT(*) AS b FROM "routes" WHERE "distance_km" > 0'
     counted = databases.operations.query(sql, schema)
     assert counted.dtypes == [("type", "string"), ("routes", "bigint")]
-    assert counted.first().routes == files.operations.read("routes").where("distance_km > 0").count()
+    assert counted.first().routes == files.operations.read("routes").where(F.col("distance_km") > 0).count()
 
 
 def test_a_step_that_the_database_refuses_leaves_no_trace(spark):

@@ -62,7 +62,7 @@ def test_more_cuts_than_fit_one_generated_method(spark):
     places = [(place, 0) for place in range(3, 12_000, 480)]
     cuts = {(kind, key): places for kind in (0, 1) for key in range(3, 23)}
     counted = OrderedGroups(["kind", "key"], ["id", "tie"], cuts).running(frame, {"earlier": sum_before(F.lit(1))})
-    assert counted.where("earlier = id div 50").count() == 12_000
+    assert counted.where(F.col("earlier") == F.floor(F.col("id") / 50)).count() == 12_000
 
 
 def test_ids_are_consecutive_in_order(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_scalable, plan_of, plans_written, rows_of
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.plans.distribution.fragments import has_status, shipment_fragmentation
 from waybill.plans.distribution.updates import remote_overdue_shipments
 from waybill.plans.quality.checks import check_range
@@ -86,6 +86,6 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(spark):
         spark.conf.set(f"spark.sql.{setting}", value)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999)
     rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
-    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+    joined = rows.join(skew_ready(rows.groupBy("key").count()), "key", "left")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)

@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Stopped, rows_of, stop_at_commit, stores_over, write_folder
 from waybill.operators.checksums import ReconciliationError
@@ -140,7 +141,7 @@ def test_readers_see_nothing_of_a_step_until_all_of_it_is_written(spark, awkward
     before = rows_of(store.read(VEHICLES.name))
 
     def write_then_fail(transaction):
-        transaction.replace(VEHICLES.name, store.read(VEHICLES.name).where("capacity > 0"))
+        transaction.replace(VEHICLES.name, store.read(VEHICLES.name).where(F.col("capacity") > 0))
         transaction.append("notes", spark.range(3))
         assert rows_of(store.read(VEHICLES.name)) == before
         raise Stopped

@@ -1,6 +1,7 @@
 """Every job that has a SQL definition returns what DuckDB computes from it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_job_matches_sql
 from waybill.catalog import jobs, sql_definition
@@ -16,7 +17,7 @@ UNDEFINED = [job for job in jobs().values() if job not in DEFINED]
 def test_job_without_sql_copes_with_empty_tables(spark, empty_dir, job):
     result = job(spark, empty_dir)
     if job is full_change_replay:
-        result = result.where("row_count > 0 OR changes_set_aside > 0")
+        result = result.where((F.col("row_count") > 0) | (F.col("changes_set_aside") > 0))
     assert result.collect() == []
 
 

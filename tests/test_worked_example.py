@@ -6,6 +6,7 @@ All names are made up. The amounts, the hierarchy and their expected answers com
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of, stores_over, write_folder
 from waybill.operators.constraints import RuleViolation
@@ -154,7 +155,7 @@ def test_three_days_in_the_workshop(spark, tmp_path):
     assert rows_of(risen.drop("changed_at")) == [("1", 950, 1045), ("2", 1620, 1782), ("3", 2050, 2255)]
     assert totals(stores) == [1045, 1782, 2255, 600, 0]
     assert rows_of(spending_alerts(spark, stores.over(batch)), "vehicle_id", "alert_flag")[0] == (1, 0)
-    trail = stores.read(VEHICLE_AUDIT).where("key_col = '1'")
+    trail = stores.read(VEHICLE_AUDIT).where(F.col("key_col") == "1")
     assert rows_of(trail, "bef_total", "aft_total") == [(950, 1045), (1250, 950)]
 
     # The bill that crosses the limit gets in, and Monday's first change comes again.
@@ -183,7 +184,7 @@ def test_the_limit_lets_the_crossing_bill_in_and_the_cap_does_not(spark, tmp_pat
 @pytest.mark.parametrize("limits", [[("off", 0, "N")], [("vast", "1e35", "Y")]])
 def test_without_a_limit_in_reach_nothing_is_refused(spark, tmp_path, limits):
     folder = write_folder(tmp_path, **FLEET | {"business_limits": limits, "maintenance_changes": [new_bill(1, 1, 5)]})
-    assert spending_alerts(spark, folder).where("alert_flag = 1").isEmpty()
+    assert spending_alerts(spark, folder).where(F.col("alert_flag") == 1).isEmpty()
     assert rows_of(limit_guard_inserts(spark, folder), "accepted") == [(True,)]
     assert rows_of(budget_cap_guard(spark, folder), "accepted") == [(True,)]
 
@@ -245,7 +246,7 @@ def test_a_second_load_is_checked_against_the_stored_rows(spark, tmp_path):
     def stores(run_id):
         return Stores.at(spark, tmp_path / "operations", tmp_path / "support", run_id)
 
-    assert fleet_store_load(spark, fleet, stores("first")).where("rows_rejected > 0").isEmpty()
+    assert fleet_store_load(spark, fleet, stores("first")).where(F.col("rows_rejected") > 0).isEmpty()
     audit_total_rise(spark, fleet, stores("first"))
     more = write_folder(
         tmp_path / "more",

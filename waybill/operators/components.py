@@ -4,10 +4,12 @@ Both searches keep one row per node and never list the pairs within a group, so
 most of the graph.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import join_summary, union_all
+from waybill.operators.joins import skew_ready
 from waybill.operators.paths import reversed_links
 from waybill.session import materialize, side_by_side
 
@@ -33,7 +35,7 @@ def _lowest_to_reach(links: DataFrame, symmetric: bool = False) -> DataFrame:
         if symmetric:
             channels.append(labels.select(F.col("node").alias("source"), F.col("previous").alias("target")))
         heard = (
-            union_all(channels)
+            reduce(DataFrame.unionByName, channels)
             .join(labels.select(F.col("node").alias("source"), "label"), "source")
             .select(F.col("target").alias("node"), "label")
         )
@@ -58,8 +60,8 @@ def _trimmed(links: DataFrame) -> tuple[DataFrame, int]:
     count = links.count()
     while count:
         entered, left = links.select(F.col("target").alias("source")), links.select(F.col("source").alias("target"))
-        inner = join_summary(links, left.distinct(), "target", "left_semi")
-        links = materialize(join_summary(inner, entered.distinct(), "source", "left_semi"))
+        inner = links.join(skew_ready(left.distinct()), "target", "left_semi")
+        links = materialize(inner.join(skew_ready(entered.distinct()), "source", "left_semi"))
         before, count = count, links.count()
         if count > before * _WORTH_TRIMMING:
             break
@@ -98,6 +100,6 @@ def cycle_groups(links: DataFrame) -> DataFrame:
         members.append(found)
         in_question, count = _trimmed(in_question)
 
-    labels = union_all(members).groupBy("node").agg(F.min("label").alias("label"))
+    labels = reduce(DataFrame.unionByName, members).groupBy("node").agg(F.min("label").alias("label"))
     ids = links.select("source").distinct()
     return ids.join(labels, F.xxhash64("source") == F.col("node")).select(F.col("source").alias("node"), "label")

@@ -5,6 +5,7 @@ only the rule that requires a value and passes all the others.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from waybill.functions.nulls import filled, or_zero
-from waybill.operators.joins import flag_matches, join_summary, union_all
+from waybill.operators.joins import flag_matches, skew_ready
 from waybill.schema import CORE_TABLES, Field, Table
 
 NOT_NULL, DOMAIN, RANGE, LENGTH, OVERFLOW = ROW_RULES = ("not_null", "domain", "range", "length", "overflow")
@@ -88,7 +89,7 @@ def validate(rows: DataFrame, table: Table, read: TableReader, stored: DataFrame
     for field in table.fields:
         if field.unique:
             disputed = _disputed_values(rows, F.when(reason(rules).isNull(), F.col(table.id)), field, read, stored)
-            rows, dispute = join_summary(rows, disputed, field.name), F.col(f"_dispute_{field.name}")
+            rows, dispute = rows.join(skew_ready(disputed), field.name, "left"), F.col(f"_dispute_{field.name}")
             lost = reason(rules).isNull() & ~dispute["orphaned"] & ~dispute["winner"].eqNullSafe(F.col(table.id))
             rules += [Rule(FOREIGN_KEY, field.name, dispute["orphaned"]), Rule(UNIQUE, field.name, lost)]
     return rows.select(*table.columns, reason(rules).alias("reason"))
@@ -139,7 +140,7 @@ def judge_deletes(requests: DataFrame, table: Table, read: TableReader) -> DataF
     # If the requests are a small table, the optimizer moves the semi join ahead of the shuffle.
     requested = requests.where(filled(key)).select(key).distinct()
     counts = (
-        union_all([mentions(read(table), key, "stored"), *children])
+        reduce(DataFrame.unionByName, [mentions(read(table), key, "stored"), *children])
         .groupBy(key)
         .agg(*(F.count_if(F.col("role") == role).alias(role) for role in ("stored", "blocking", "cascading")))
         .join(requested, key, "left_semi")

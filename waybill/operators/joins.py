@@ -1,22 +1,19 @@
 """Many-to-one joins, written so that adaptive execution can split a hot key."""
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.session import shuffle_partitions
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join rows, however skewed, to an aggregate that has one row per key.
+def skew_ready(summary: DataFrame) -> DataFrame:
+    """An aggregate with one row per key, made fit to be joined to rows that are skewed on that key.
 
     Spark splits a skewed partition only when both sides of the join come straight from a shuffle,
     but an aggregate on the join key is joined where it lies. The coalesce merges nothing; it makes
     Spark shuffle the finished aggregate, and so also learn its true size before choosing a join.
     """
-    return rows.join(summary.coalesce(shuffle_partitions(rows.sparkSession)), on, how)
+    return summary.coalesce(shuffle_partitions(summary.sparkSession))
 
 
 def flag_matches(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
@@ -25,6 +22,11 @@ def flag_matches(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> Da
     return rows.join(marked, key, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name, duplicates kept."""
-    return reduce(DataFrame.unionByName, parts)
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join rows, however skewed, to an aggregate that has one row per key.
+
+    Spark splits a skewed partition only when both sides of the join come straight from a shuffle,
+    but an aggregate on the join key is joined where it lies. The coalesce merges nothing; it makes
+    Spark shuffle the finished aggregate, and so also learn its true size before choosing a join.
+    """
+    return rows.join(summary.coalesce(shuffle_partitions(rows.sparkSession)), on, how)

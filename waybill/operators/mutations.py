@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.dates import clock
 from waybill.functions.nulls import is_true
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.schema import RUN_TIME, Field
 
 
@@ -62,7 +62,7 @@ def delete_where(table: DataFrame, condition: Column) -> DataFrame:
 
 def delete_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Remove the rows whose `key` is in `keys`, however often it is there."""
-    return join_summary(table, keys.select(key).distinct(), key, "left_anti").select(*table.columns)
+    return table.join(skew_ready(keys.select(key).distinct()), key, "left_anti").select(*table.columns)
 
 
 def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

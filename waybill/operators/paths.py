@@ -5,13 +5,14 @@ harmless. Each step is written to the shared folder, so a lost executor costs on
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.nulls import filled
-from waybill.operators.joins import join_summary, union_all
+from waybill.operators.joins import skew_ready
 from waybill.schema import TOTAL
 from waybill.session import materialize
 
@@ -62,9 +63,9 @@ def simple_paths(links: DataFrame) -> DataFrame:
     found = [materialize(_single_steps(links).withColumn("passed", F.array("source")))]
     depth = 1
     while not (longest := found[-1].where(F.col("depth") == depth)).isEmpty():
-        found.append(materialize(_extended(longest, union_all(found))))
+        found.append(materialize(_extended(longest, reduce(DataFrame.unionByName, found))))
         depth *= 2
-    return union_all(found).drop("passed")
+    return reduce(DataFrame.unionByName, found).drop("passed")
 
 
 def first_simple_paths(links: DataFrame, count: int) -> DataFrame:
@@ -93,7 +94,7 @@ def reachable(links: DataFrame) -> DataFrame:
     found = [materialize(_single_steps(links))]
     depth = 1
     while not (farthest := found[-1].where(F.col("depth") == depth)).isEmpty():
-        known = union_all(found)
+        known = reduce(DataFrame.unionByName, found)
         beyond = (
             _chained(farthest, known)
             .where(F.col("head.source") != F.col("tail.target"))
@@ -102,7 +103,7 @@ def reachable(links: DataFrame) -> DataFrame:
         )
         found.append(materialize(beyond.join(known, ["source", "target"], "left_anti")))
         depth *= 2
-    return union_all(found)
+    return reduce(DataFrame.unionByName, found)
 
 
 def reachable_from(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def reachable_from(links: DataFrame, starts: DataFrame) -> DataFrame:
     hierarchy read upwards, that is most of them.
     """
     on_the_way = starts.select("source").union(links.select("target")).distinct()
-    return reachable(join_summary(links, on_the_way, "source", "left_semi"))
+    return reachable(links.join(skew_ready(on_the_way), "source", "left_semi"))
 
 
 def _corridor_shortcuts(links: DataFrame) -> Iterator[DataFrame]:
@@ -155,7 +156,7 @@ def shortest_distances(links: DataFrame, starts: DataFrame) -> DataFrame:
         (F.col("best.distance") + F.col("length")).cast(TOTAL).alias("distance"),
         (F.col("best.legs") + F.col("legs")).alias("legs"),
     )
-    while not (improved := known.where("improved")).isEmpty():
+    while not (improved := known.where(F.col("improved"))).isEmpty():
         if (longer := next(shortcuts, None)) is not None:
             links = links.unionByName(longer)
         offers = improved.join(links, F.col("node") == F.col("source")).select(

@@ -19,7 +19,7 @@ After each pass the applied changes are folded into the starting figures of the
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.operators.components import connected_components
-from waybill.operators.joins import join_summary, union_all
+from waybill.operators.joins import skew_ready
 from waybill.operators.ordered import OrderedGroups, min_of_group, sum_before
 from waybill.schema import DELETE, INSERT, UPDATE
 from waybill.session import MIN_STEP_ROWS, integer_setting, materialize
@@ -89,7 +89,7 @@ class Replay:
                 settled.append(judged.where(~is_open).select("change_id", "txn_id", "op", "outcome"))
                 remaining = judged.where(is_open).count()
                 if not remaining:
-                    return union_all(settled)
+                    return reduce(DataFrame.unionByName, settled)
                 pending, count = materialize(self._carry_forward(judged, count).select(*pending.columns)), remaining
             if count > count_before * _SLOW_PROGRESS:
                 step_rows = min(2 * step_rows, _LARGEST_STEP_GROWTH * smallest_step)
@@ -180,7 +180,7 @@ class Replay:
 
         touches = pending.select(contested.alias("contested"), F.col("turn").alias("source"))
         earliest = touches.groupBy("contested").agg(F.min("source").alias("target"))
-        links = join_summary(touches, earliest, "contested").where(F.col("source") != F.col("target"))
+        links = touches.join(skew_ready(earliest), "contested", "left").where(F.col("source") != F.col("target"))
         groups = connected_components(links.drop("contested")).toDF("turn", "lane")
         return materialize(pending.join(groups, "turn", "left").withColumn("lane", F.coalesce("lane", "turn")))
 

@@ -7,11 +7,12 @@ The `shipments` table stays the one source of truth. Every job decides from it a
 first, and then carries its change over to the fragments, if there are any.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.checksums import ReconciliationError, measure
-from waybill.operators.joins import union_all
 from waybill.schema import SHIPMENTS, VEHICLES
 from waybill.session import at_once, materialize, side_by_side
 from waybill.sources.store import Store, Transaction
@@ -98,7 +99,7 @@ def recombine(stores: Stores) -> DataFrame:
     Fragments that hand out their own ids can repeat each other's, and such rows are never merged.
     """
     parts = (read_fragment(stores, name).select(F.lit(name).alias("fragment"), "*") for name in FRAGMENT_STATUSES)
-    union_all(parts).createOrReplaceTempView(ALL_VIEW)
+    reduce(DataFrame.unionByName, parts).createOrReplaceTempView(ALL_VIEW)
     return stores.spark.table(ALL_VIEW)
 
 
@@ -129,7 +130,8 @@ def shipment_fragmentation(spark: SparkSession, data_dir: str, stores: Stores |
 
     parts = {name: read_fragment(stores, name) for name in TABLES}
     parts |= {"ALL": recombine(stores), "whole": stores.read(SHIPMENTS)}
-    figures = materialize(union_all(measure(rows, SHIPMENTS.id, fragment=name) for name, rows in parts.items()))
+    per_part = [measure(rows, SHIPMENTS.id, fragment=name) for name, rows in parts.items()]
+    figures = materialize(reduce(DataFrame.unionByName, per_part))
     measured = figures.collect()
     for figure in ("row_count", "checksum"):
         of = {row.fragment: row[figure] for row in measured}

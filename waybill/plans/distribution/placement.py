@@ -1,13 +1,13 @@
 """Spreading the database over several stores: by table over the two usual ones, or by vehicle over shards."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.nulls import or_zero
 from waybill.operators.checksums import ReconciliationError, measure
-from waybill.operators.joins import union_all
 from waybill.plans.distribution.fragments import carry_to_fragments
 from waybill.schema import CORE_TABLES, DRIVERS, OPERATIONS_TABLES, PAYMENTS, ROUTES, SHIPMENTS, SUPPORT_TABLES, Table
 from waybill.session import materialize, scratch_location, scratch_scope, side_by_side
@@ -40,14 +40,13 @@ def two_store_placement(spark: SparkSession, data_dir: str, stores: Stores | Non
     carry_to_fragments(stores, f"place-{SHIPMENTS.name}")
     stores.operations.link([table.name for table in OPERATIONS_TABLES], prefix=f"{OPERATIONS}_")
 
-    figures = materialize(
-        union_all(
-            measure(rows, table.id, store=origin, table_name=table.name)
-            for store_name, tables in _PLACEMENT.items()
-            for table in tables
-            for origin, rows in ((store_name, stores.read(table)), (_INPUT, read_table(spark, data_dir, table)))
-        )
-    )
+    per_copy = [
+        measure(rows, table.id, store=origin, table_name=table.name)
+        for store_name, tables in _PLACEMENT.items()
+        for table in tables
+        for origin, rows in ((store_name, stores.read(table)), (_INPUT, read_table(spark, data_dir, table)))
+    ]
+    figures = materialize(reduce(DataFrame.unionByName, per_copy))
     # Two rows per table, which must be equal apart from the store.
     measured = figures.collect()
     if len({(row.table_name, row.row_count, row.checksum) for row in measured}) != len(measured) // 2:
@@ -89,18 +88,19 @@ def fleet_sharding(spark: SparkSession, source: Source, shards: Sequence[str | S
         dealt = dict(zip(split_tables, side_by_side(spark, by_shard, split_tables)))
         side_by_side(spark, fill, range(len(stores)))
     for table in split_tables:
-        union_all(store.read(table.name) for store in stores).createOrReplaceTempView(SHARDED_PREFIX + table.name)
-
-    figures = materialize(
-        union_all(
-            measure(store.read(table.name), table.id, shard=number, table_name=table.name)
-            for number, store in enumerate(stores)
-            for table in CORE_TABLES
-        )
-    )
+        parts = [store.read(table.name) for store in stores]
+        reduce(DataFrame.unionByName, parts).createOrReplaceTempView(SHARDED_PREFIX + table.name)
+
+    per_shard = [
+        measure(store.read(table.name), table.id, shard=number, table_name=table.name)
+        for number, store in enumerate(stores)
+        for table in CORE_TABLES
+    ]
+    figures = materialize(reduce(DataFrame.unionByName, per_shard))
     whole_copy = F.when(F.col("table_name").isin([table.name for table in _ON_EVERY_SHARD]), F.col("shard"))
     stored = figures.groupBy("table_name", whole_copy.alias("copy")).sum("row_count", "checksum").drop("copy")
-    expected = union_all(measure(rows, table.id, table_name=table.name) for table, rows in given.items())
+    per_input = [measure(rows, table.id, table_name=table.name) for table, rows in given.items()]
+    expected = reduce(DataFrame.unionByName, per_input)
     if differing := stored.subtract(expected).collect():
         raise ReconciliationError(f"The shards do not add up to the input: {differing}")
     return figures.withColumnRenamed("checksum", "key_checksum")

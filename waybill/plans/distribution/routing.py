@@ -1,12 +1,12 @@
 """The whole shipment log, with its bookings, updates and deletes, applied in one rewrite of the shipments."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.constraints import DELETED, TableReader
-from waybill.operators.joins import union_all
 from waybill.operators.mutations import conform, update_from
 from waybill.plans.distribution.bookings import BOOKINGS, ROLLED_BACK, in_doubt, record_bookings, store_booked_payments
 from waybill.plans.distribution.fragments import (
@@ -75,7 +75,8 @@ def fragment_write_routing(spark: SparkSession, data_dir: str, stores: Stores |
     store_booked_payments(stores, routed.written(BOOKINGS), "route-payments")
     carry_to_fragments(stores, "route-shipments")
     split_unless_split(stores)
-    return union_all(read_fragment(stores, name).select(F.lit(name).alias("fragment"), "*") for name in TABLES)
+    fragments = [read_fragment(stores, name).select(F.lit(name).alias("fragment"), "*") for name in TABLES]
+    return reduce(DataFrame.unionByName, fragments)
 
 
 def fragment_migration(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import total
 from waybill.operators.components import cycle_groups
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.operators.paths import links_of, reachable_from, reversed_links, simple_paths
 from waybill.plans.measures import with_balance
 from waybill.schema import HIER, MAINTENANCE, PAYMENTS, SHIPMENTS, VEHICLES
@@ -30,7 +30,8 @@ def hierarchy_cycles(spark: SparkSession, source: Source) -> DataFrame:
     """The nodes that are their own ancestors, grouped by loop, so that the hierarchy can be repaired."""
     members = cycle_groups(_downward_links(spark, source))
     groups = members.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return join_summary(members, groups, "label").select(F.col("node").alias("node_id"), "group_id", "group_size")
+    grouped = members.join(skew_ready(groups), "label", "left")
+    return grouped.select(F.col("node").alias("node_id"), "group_id", "group_size")
 
 
 def hierarchy_balance_rollup(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.nulls import filled
 from waybill.operators.components import connected_components
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.operators.paths import shortest_distances
 from waybill.plans.measures import delivered
 from waybill.schema import DRIVERS, ROUTES, SHIPMENTS, VEHICLES
@@ -44,7 +44,7 @@ def crew_pools(spark: SparkSession, source: Source) -> DataFrame:
         .join(drivers, "driver_id", "left_semi")
     )
     anchors = crews.groupBy("driver_id").agg(F.min("vehicle_id").alias("node"))
-    links = join_summary(crews, anchors, "driver_id").select("vehicle_id", "node").toDF("source", "target")
+    links = crews.join(skew_ready(anchors), "driver_id", "left").select("vehicle_id", "node").toDF("source", "target")
     pooled = connected_components(links).withColumnRenamed("label", "pool_id")
 
     def as_members(rows: DataFrame, kind: str, key: str) -> DataFrame:
@@ -55,4 +55,4 @@ def crew_pools(spark: SparkSession, source: Source) -> DataFrame:
     sizes = members.groupBy("pool_id").agg(
         *(F.count_if(F.col("member_type") == kind).alias(f"pool_{kind}s") for kind in ("vehicle", "driver"))
     )
-    return join_summary(members, sizes, "pool_id").select(*members.columns, "pool_vehicles", "pool_drivers")
+    return members.join(skew_ready(sizes), "pool_id", "left").select(*members.columns, "pool_vehicles", "pool_drivers")

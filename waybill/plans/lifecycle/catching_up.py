@@ -1,6 +1,7 @@
 """Replaying the three change logs on the stores, with every rule and every side effect in force."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from waybill.functions.dates import CLOSING_TIME
 from waybill.operators.changelog import with_op
 from waybill.operators.checksums import measure
 from waybill.operators.constraints import DELETED
-from waybill.operators.joins import union_all
 from waybill.operators.mutations import delete_keys
 from waybill.operators.replay import APPLIED, applied
 from waybill.plans.distribution import bookings, updates
@@ -49,8 +49,8 @@ def _changes_set_aside(stores: Stores) -> DataFrame:
         (SHIPMENTS, operations.read(updates.DELETE_JOURNAL).where(outcome != DELETED)),
         (MAINTENANCE, stores.support.read(JOURNAL).where(outcome != APPLIED)),
     )
-    named = union_all(rows.select(F.lit(table.name).alias("table_name")) for table, rows in set_aside)
-    return named.groupBy("table_name").agg(F.count("*").alias("changes_set_aside"))
+    named = [rows.select(F.lit(table.name).alias("table_name")) for table, rows in set_aside]
+    return reduce(DataFrame.unionByName, named).groupBy("table_name").agg(F.count("*").alias("changes_set_aside"))
 
 
 def full_change_replay(
@@ -103,5 +103,6 @@ def full_change_replay(
     bookings.store_booked_payments(stores, replayed.written(bookings.BOOKINGS), "replay-payments")
     carry_to_fragments(stores, "replay-operations")
 
-    figures = union_all(measure(stores.read(table), table.id, table_name=table.name) for table in CORE_TABLES)
+    per_table = [measure(stores.read(table), table.id, table_name=table.name) for table in CORE_TABLES]
+    figures = reduce(DataFrame.unionByName, per_table)
     return figures.join(_changes_set_aside(stores), "table_name", "left").fillna(0)

@@ -1,11 +1,12 @@
 """Loading submitted rows into the six core tables under every declared rule."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.checksums import key_checksum
 from waybill.operators.constraints import validate
-from waybill.operators.joins import union_all
 from waybill.operators.mutations import add_column
 from waybill.plans.distribution.fragments import carry_to_fragments
 from waybill.schema import DRIVERS, MAINTENANCE, PAYMENTS, ROUTES, SHIPMENTS, VEHICLE_TOTAL, VEHICLES, Table
@@ -59,4 +60,4 @@ def fleet_store_load(spark: SparkSession, data_dir: str, stores: Stores | None =
     def load(table: Table) -> DataFrame:
         return load_table(stores, table, read_table(spark, data_dir, table))
 
-    return union_all([counts for wave in _WAVES for counts in side_by_side(spark, load, wave)])
+    return reduce(DataFrame.unionByName, [counts for wave in _WAVES for counts in side_by_side(spark, load, wave)])

@@ -1,12 +1,13 @@
 """Listings for the fleet office: the vehicles, and what is known about them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.nulls import filled
 from waybill.functions.text import read_number, read_time
 from waybill.operators.changelog import with_op
-from waybill.operators.joins import union_all
 from waybill.plans.graphs.facts import REGISTERED_ON
 from waybill.schema import CORE_TABLES, ID, INSERT, MAINTENANCE, MAINTENANCE_CHANGES, TIME, TRIPLE, VEHICLES
 from waybill.sources.inputs import Source, read_table, read_tables
@@ -14,10 +15,11 @@ from waybill.sources.inputs import Source, read_table, read_tables
 
 def table_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows in each core table."""
-    return union_all(
+    counts = [
         read_table(spark, source, table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
         for table in CORE_TABLES
-    )
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def vehicle_preview(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:

@@ -9,7 +9,7 @@ from waybill.functions.dates import clock, day_start
 from waybill.functions.money import as_total
 from waybill.functions.nulls import or_zero
 from waybill.functions.text import plain_wording
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.plans.models.training import MAX_WORDS, TRAINING_CUTOFF, Features, predict_positive
 from waybill.schema import MAINTENANCE, VEHICLES
 from waybill.session import materialize
@@ -79,7 +79,7 @@ def maintenance_spend_forecast(
 
     typical = fleet.groupBy("peers").agg(F.try_divide(F.sum("billed"), F.sum("visits")).alias("typical_bill"))
     usual_bill = (F.col("billed") + _PRIOR_BILLS * F.col("typical_bill")) / (F.col("visits") + _PRIOR_BILLS)
-    shares = join_summary(fleet, typical, "peers").withColumn("share", or_zero(F.col("visits") * usual_bill))
+    shares = fleet.join(skew_ready(typical), "peers", "left").withColumn("share", or_zero(F.col("visits") * usual_bill))
 
     swing = F.try_divide(F.sum("year_ago").cast("double"), F.sum("before_year_ago"))
     billed_days = maintenance.where(cost >= 0).select(day_start("maintenance_date").alias("maintenance_date"))

@@ -1,12 +1,13 @@
 """One audit for each kind of rule in `waybill.schema`. A finding names its table, column and row."""
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.constraints import DOMAIN, LENGTH, NOT_NULL, OVERFLOW, RANGE, Rule, row_rules
-from waybill.operators.joins import join_summary, union_all
+from waybill.operators.joins import skew_ready
 from waybill.schema import (
     CHANGE_LOGS,
     CORE_TABLES,
@@ -39,15 +40,16 @@ def _findings(rows: DataFrame, table: Table, rules: list[Rule], details: Details
     for rule in rules:
         breaks_any |= rule.broken
     listed = rows.where(breaks_any).select(F.lit(table.name).alias("table_name"), F.inline(F.array(*candidates)))
-    return listed.where("broken").drop("broken")
+    return listed.where(F.col("broken")).drop("broken")
 
 
 def _audit_core_tables(spark: SparkSession, source: Source, kind: str, details: Details) -> DataFrame:
-    return union_all(
+    per_table = [
         _findings(read_table(spark, source, table), table, rules, details)
         for table in CORE_TABLES
         if (rules := row_rules(table.fields, [kind]))
-    )
+    ]
+    return reduce(DataFrame.unionByName, per_table)
 
 
 def _place(table: Table, column: str) -> list[Column]:
@@ -76,14 +78,14 @@ def check_type_limits(spark: SparkSession, source: Source) -> DataFrame:
     bills = read_table(spark, source, MAINTENANCE_CHANGES)
     payments = read_table(spark, source, SHIPMENT_CHANGES).select("change_id", "payment.amount")
     payment_rules = [rule._replace(column=f"payment.{rule.column}") for rule in row_rules(PAYMENTS.fields, [OVERFLOW])]
-    too_large = union_all(
+    too_large = [
         _findings(rows, log, rules, lambda rule: [F.lit(rule.kind).alias("rule")])
         for rows, log, rules in (
             (bills, MAINTENANCE_CHANGES, row_rules(MAINTENANCE.fields, [OVERFLOW])),
             (payments, SHIPMENT_CHANGES, payment_rules),
         )
-    )
-    return too_long.unionByName(too_large.distinct())
+    ]
+    return too_long.unionByName(reduce(DataFrame.unionByName, too_large).distinct())
 
 
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
@@ -107,7 +109,7 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
             )
         )
 
-    return union_all(map(bad_keys, tables))
+    return reduce(DataFrame.unionByName, map(bad_keys, tables))
 
 
 def check_unique(spark: SparkSession, source: Source) -> DataFrame:
@@ -116,11 +118,12 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     def sharers(table: Table, column: str) -> DataFrame:
         rows = read_table(spark, source, table)
         shared = rows.groupBy(column).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-        return join_summary(rows, shared, column, "inner").select(
+        return rows.join(skew_ready(shared), column).select(
             *_place(table, column), F.col(column).cast("string").alias("shared_value"), "holders"
         )
 
-    return union_all(sharers(table, field.name) for table in CORE_TABLES for field in table.fields if field.unique)
+    per_column = [sharers(table, field.name) for table in CORE_TABLES for field in table.fields if field.unique]
+    return reduce(DataFrame.unionByName, per_column)
 
 
 def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
@@ -128,11 +131,12 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
 
     Each foreign key is checked by a join of its own, which carries just two columns.
     """
-    return union_all(
+    orphans = [
         read_table(spark, source, table)
         .where(F.col(field.name).isNotNull())
         .join(read_table(spark, source, field.parent), field.name, "left_anti")
         .select(*_place(table, field.name), F.col(field.name).alias("missing_id"))
         for table in CORE_TABLES
         for field in table.foreign_keys
-    )
+    ]
+    return reduce(DataFrame.unionByName, orphans)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.nulls import filled
 from waybill.functions.text import plain_wording
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.schema import MAINTENANCE
 from waybill.sources.inputs import Source, read_table
 
@@ -28,7 +28,7 @@ def duplicate_maintenance_bills(spark: SparkSession, source: Source) -> DataFram
         .where(F.col("entries") > 1)
     )
     return (
-        join_summary(bills, repeated, same_bill, "inner")
+        bills.join(skew_ready(repeated), same_bill)
         .where(F.col("maintenance_id") != F.col("original_id"))
         .select("maintenance_id", "original_id", "vehicle_id", "cost")
     )

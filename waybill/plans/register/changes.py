@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybill.functions.money import as_total
 from waybill.operators.changelog import latest, once_each, with_op
 from waybill.operators.constraints import DELETED, PRIMARY_KEY, UNIQUE, Rule, judge_deletes, row_rules
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.operators.mutations import add_column, delete_keys, upsert
 from waybill.schema import DELETE, INSERT, MAINTENANCE, OPS, VEHICLE_CHANGES, VEHICLE_TOTAL, VEHICLES
 from waybill.session import materialize
@@ -32,7 +32,7 @@ def judge_new_vehicles(inserts: DataFrame, vehicles: DataFrame) -> DataFrame:
     rules, rows = row_rules(VEHICLES.fields), inserts
     for kind, column in ((PRIMARY_KEY, "vehicle_id"), (UNIQUE, "plate_no")):
         holders = inserts.select(column).unionByName(vehicles.select(column)).groupBy(column)
-        rows = join_summary(rows, holders.agg((F.count("*") > 1).alias(kind)).where(F.col(kind)), column)
+        rows = rows.join(skew_ready(holders.agg((F.count("*") > 1).alias(kind)).where(F.col(kind))), column, "left")
         rules.append(Rule(kind, column, F.col(kind)))
     kinds = F.array_distinct(F.array(*(F.when(rule.broken, rule.kind) for rule in rules)))
     checked = materialize(rows.select(*inserts.columns, F.array_join(kinds, ",").alias("broken_rules")))
@@ -40,7 +40,7 @@ def judge_new_vehicles(inserts: DataFrame, vehicles: DataFrame) -> DataFrame:
     is_rejected = F.col("broken_rules") != ""
     failed = checked.where(is_rejected).groupBy("txn_id").agg(F.count("*").alias("rejections"))
     outcome = F.when(is_rejected, "rejected").when(F.col("rejections") > 0, "rolled_back").otherwise(APPENDED)
-    return join_summary(checked, failed, "txn_id").select(*checked.columns, outcome.alias("outcome"))
+    return checked.join(skew_ready(failed), "txn_id", "left").select(*checked.columns, outcome.alias("outcome"))
 
 
 def vehicle_validated_append(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:

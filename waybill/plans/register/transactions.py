@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from waybill.functions.nulls import is_true
 from waybill.operators.changelog import with_op
 from waybill.operators.constraints import PRIMARY_KEY, RESTRICTED, UNIQUE, reason, row_rules
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.operators.mutations import delete_keys
 from waybill.operators.ordered import OrderedGroups, max_before, min_of_group, sum_before
 from waybill.operators.replay import APPLIED, INVALID, NO_MATCH, ROLLED_BACK, applied
@@ -60,7 +60,7 @@ def _starting_facts(changes: DataFrame, vehicles: DataFrame, shipments: DataFram
     fault = F.when(F.col("op") == DELETE, F.col("restriction")).otherwise(reason(row_rules(VEHICLES.fields)))
     with_plates = changes.withColumn("plate_no", plate_no).join(plates, "plate_no", "left")
     return (
-        join_summary(with_plates, stored.join(in_use, "vehicle_id", "full"), "vehicle_id")
+        with_plates.join(skew_ready(stored.join(in_use, "vehicle_id", "full")), "vehicle_id", "left")
         .select(*_ORDER, "op", "vehicle_id", "plate", "stored", "stored_holders", fault.alias("fault"))
         .withColumns({"acts": F.isnull("fault"), "commits": F.lit(True)})
     )
@@ -196,7 +196,7 @@ def judge_vehicle_changes(log: DataFrame, vehicles: DataFrame, shipments: DataFr
     """
     changes = log.distinct()
     turns = log.groupBy("txn_id").agg(F.min("change_id").alias("turn"))
-    changes = materialize(join_summary(changes, turns, "txn_id").select(*log.columns, "turn"))
+    changes = materialize(changes.join(skew_ready(turns), "txn_id", "left").select(*log.columns, "turn"))
     guess = materialize(_starting_facts(changes, vehicles, shipments))
 
     size = guess.count()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import as_total
 from waybill.functions.nulls import or_zero
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.operators.ordered import OrderedGroups, sum_before
 from waybill.plans.measures import delivered, income_per, with_distance
 from waybill.schema import CANCELLED, DELIVERED, DRIVERS, PAYMENTS, ROUTES, SHIPMENTS
@@ -71,4 +71,4 @@ def driver_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     scores = cards.groupBy("delivered").count().withColumn("best_first", -F.col("delivered"))
     ahead = OrderedGroups.of(scores, [], ["best_first"]).running(scores, {"ahead": sum_before("count")})
     ranks = ahead.select("delivered", (F.col("ahead") + 1).alias("delivered_rank"))
-    return join_summary(cards, ranks, "delivered").select(*cards.columns, "delivered_rank")
+    return cards.join(skew_ready(ranks), "delivered", "left").select(*cards.columns, "delivered_rank")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.dates import MICROS_PER_SECOND, month_start
 from waybill.functions.nulls import filled
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.plans.measures import delivered, transit_micros, trips
 from waybill.schema import DEPARTED, MAINTENANCE, MONEY, ROUTES, SHIPMENTS, VEHICLES
 from waybill.session import shuffle_partitions
@@ -95,7 +95,7 @@ def approx_costly_bills(spark: SparkSession, source: Source, share: float = 0.01
         F.percentile_approx("cost", 1 - share, _COST_ACCURACY).cast(MONEY).alias("cutoff")
     )
     return (
-        join_summary(bills, cutoffs, "peers", "inner")
+        bills.join(skew_ready(cutoffs), "peers")
         .where(F.col("cost") >= F.col("cutoff"))
         .select("maintenance_id", "vehicle_id", F.col("peers.type").alias("vehicle_type"), "cost", "cutoff")
     )

@@ -1,9 +1,10 @@
 """The reporting run, which publishes the four standing reports together."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import union_all
 from waybill.plans.measures import downtime_per_vehicle
 from waybill.plans.reports.crews import COMPLETED, leading_drivers
 from waybill.plans.reports.finance import earnings_per_vehicle, established_summary, revenue_per_type
@@ -44,11 +45,12 @@ def fleet_report_run(
     edition = ParquetStore(spark, report_dir or scratch_location(spark, "reports")).refresh(
         lambda transaction: side_by_side(spark, lambda name: transaction.replace(name, reports[name]), reports)
     )
-    return union_all(
+    headlines = [
         edition.written(name).select(
             F.lit(name).alias("report"),
             F.col(key).cast("string").alias("row_key"),
             F.col(figure).cast(WIDE_TOTAL).alias("value"),
         )
         for name, (key, figure) in _HEADLINES.items()
-    )
+    ]
+    return reduce(DataFrame.unionByName, headlines)

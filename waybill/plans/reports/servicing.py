@@ -93,7 +93,7 @@ def distance_between_services(spark: SparkSession, source: Source) -> DataFrame:
     by_day = Window.partitionBy("vehicle_id").orderBy("day")
     earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     odometer = diary.withColumns({name: or_zero(F.sum(name).over(earlier_days)) for name in ("jobs", "km")})
-    return odometer.where("visit").select(
+    return odometer.where(F.col("visit")).select(
         "vehicle_id",
         F.col("day").alias("service_day"),
         F.datediff("day", F.lag("day").over(by_day)).alias("days_since_previous"),

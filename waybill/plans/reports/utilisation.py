@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.dates import MICROS_PER_HOUR, to_micros
 from waybill.functions.nulls import filled, or_zero
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.operators.ordered import OrderedGroups, max_before, sum_before
 from waybill.plans.measures import trips
 from waybill.schema import MAINTENANCE, SHIPMENTS, VEHICLES
@@ -109,7 +109,7 @@ def shipments_during_maintenance(spark: SparkSession, source: Source) -> DataFra
     clashes = F.col("clashes")
     lowest_bit = F.bit_count(clashes.bitwiseAND(-clashes) - 1)
     return (
-        join_summary(trip_blocks, workshop, ["vehicle_id", "block"], "inner")
+        trip_blocks.join(skew_ready(workshop), ["vehicle_id", "block"])
         .withColumn("clashes", on_road.bitwiseAND(F.col("in_workshop")))
         .where(clashes != 0)
         .groupBy("shipment_id", "vehicle_id")

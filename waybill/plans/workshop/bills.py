@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybill.functions.money import as_total, to_cents
 from waybill.functions.nulls import is_true, or_zero
 from waybill.operators.changelog import once_each, with_op
-from waybill.operators.joins import flag_matches, join_summary
+from waybill.operators.joins import flag_matches, skew_ready
 from waybill.operators.mutations import conform, delete_keys, update_from
 from waybill.operators.ordered import OrderedGroups, sum_before
 from waybill.operators.replay import APPLIED, INVALID, REFUSED, Replay, applied
@@ -55,7 +55,7 @@ def guard_inserts(bills: DataFrame, totals: DataFrame, threshold: Column, order:
     opening = F.col(VEHICLE_TOTAL.name)
     accepted = ~exceeds(opening + F.col("submitted"), threshold)
     summed = order.running(
-        join_summary(bills, totals.select("vehicle_id", opening), "vehicle_id", "inner"),
+        bills.join(skew_ready(totals.select("vehicle_id", opening)), "vehicle_id"),
         {"submitted": sum_before("cost")},
         {"let_in": sum_before(F.when(accepted, F.col("cost")))},
     )
@@ -99,7 +99,7 @@ def judge_changes(
     else:
         totals = with_totals(vehicles, maintenance).select("vehicle_id", to_cents(F.col(VEHICLE_TOTAL.name)))
         has_vehicle = F.col("total").isNotNull()
-        steps = join_summary(steps, totals.toDF("owner", "total"), "owner").withColumns(
+        steps = steps.join(skew_ready(totals.toDF("owner", "total")), "owner", "left").withColumns(
             {"valid": F.col("valid") & has_vehicle, "total": or_zero("total"), "ceiling": F.when(has_vehicle, ceiling)}
         )
     return Replay(edits, ceiling is not None, transactional, limit_first).settle(steps)

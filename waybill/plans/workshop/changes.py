@@ -18,7 +18,7 @@ from waybill.functions.money import raised
 from waybill.functions.nulls import filled, is_true, or_zero
 from waybill.operators.changelog import once_each, with_op
 from waybill.operators.constraints import TableReader
-from waybill.operators.joins import flag_matches, join_summary
+from waybill.operators.joins import flag_matches, skew_ready
 from waybill.operators.mutations import update_where
 from waybill.operators.ordered import OrderedGroups, max_before, sum_before
 from waybill.operators.replay import APPLIED, FAILURES, INVALID, REFUSED, applied
@@ -231,7 +231,7 @@ def bill_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     edits = with_op(read_table(spark, data_dir, MAINTENANCE_CHANGES), UPDATE, DELETE).where(filled("maintenance_id"))
     firsts = edits.groupBy("maintenance_id", "txn_id").agg(F.min("change_id").alias("first_change_id"))
     changes = once_each(edits, "txn_id", "op", "changed_at", "maintenance_id")
-    changes = materialize(join_summary(changes, firsts, ["maintenance_id", "txn_id"]))
+    changes = materialize(changes.join(skew_ready(firsts), ["maintenance_id", "txn_id"], "left"))
 
     txn_id, is_first = F.col("txn_id"), (F.col("change_id") == F.col("first_change_id")).cast("long")
     deleter = F.when(F.col("op") == DELETE, txn_id)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import as_total
 from waybill.operators.changelog import once_each, with_op
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.operators.ordered import sum_before
 from waybill.operators.replay import APPLIED, FAILURES, REFUSED, applied
 from waybill.plans.measures import with_totals
@@ -53,7 +53,7 @@ def budget_cap_guard(spark: SparkSession, source: Source) -> DataFrame:
     judged = with_outcomes(bills.select("change_id", "vehicle_id", "cost"), outcomes)
     accepted = F.col("outcome") == APPLIED
     summed = by_vehicle_in_arrival_order(bills).running(
-        join_summary(judged, with_totals(vehicles, maintenance), "vehicle_id", "inner"),
+        judged.join(skew_ready(with_totals(vehicles, maintenance)), "vehicle_id"),
         {"let_in": sum_before(F.when(accepted, F.col("cost")))},
     )
     return summed.select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybill.functions.money import total
 from waybill.functions.nulls import filled
 from waybill.operators.changelog import latest, with_op
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.plans.distribution.updates import valid_status_updates
 from waybill.plans.measures import payments_with_vehicle_type
 from waybill.schema import INSERT, PAYMENTS, SHIPMENT_CHANGES, SHIPMENTS, VEHICLES
@@ -68,7 +68,7 @@ def _matched(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     """Give each booking the lowest payment made for its shipment on its day or on the next."""
     relevant = payments.join(bookings.select("shipment_id").distinct(), "shipment_id", "left_semi")
     by_booking_day = _lowest_payments(relevant.withColumn("day", F.explode(F.array("day", F.date_sub("day", 1)))))
-    return join_summary(bookings, by_booking_day, ["shipment_id", "day"]).select(*_BOOKING, "payment_id")
+    return bookings.join(skew_ready(by_booking_day), ["shipment_id", "day"], "left").select(*_BOOKING, "payment_id")
 
 
 def stream_payment_match(
@@ -94,7 +94,7 @@ def stream_payment_match(
         earlier, known = support.read(PAYMENTS_SEEN).where(is_touched), states.read().where(is_touched)
         arrived = _lowest_payments(batch.rows.where(filled("payment_id"))).repartitionByRange("shipment_id")
         arrived = batch.transaction.append(PAYMENTS_SEEN, arrived.sortWithinPartitions("shipment_id"))
-        reopened = join_summary(known, arrived.select("shipment_id").distinct(), "shipment_id", "left_semi")
+        reopened = known.join(skew_ready(arrived.select("shipment_id").distinct()), "shipment_id", "left_semi")
         affected = batch.rows.where(filled("change_id")).unionByName(reopened).select(*_BOOKING).distinct()
         states.upsert(batch, _matched(affected, earlier.union(arrived)))
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.functions.nulls import or_zero
-from waybill.operators.joins import union_all
 from waybill.operators.mutations import upsert
 from waybill.session import FOLD_EVERY, integer_setting, materialize, scratch_scope
 from waybill.sources.store import Store, Transaction
@@ -42,7 +41,8 @@ class Batch(NamedTuple):
         """The batch's changes once each, without those that earlier batches wrote to one of `tables`."""
         if self.number == 0:
             return self.rows.distinct()
-        written = union_all(self.transaction.store.read(table).select("change_id") for table in tables)
+        per_table = [self.transaction.store.read(table).select("change_id") for table in tables]
+        written = reduce(DataFrame.unionByName, per_table)
         return self.rows.distinct().join(written.where(self.touches("change_id")), "change_id", "left_anti")
 
 
