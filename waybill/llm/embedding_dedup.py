@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.arrays import as_lists, lowest_connected
 from waybill.operators.components import connected_components
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.operators.sequences import assign_ids
 from waybill.session import materialize, shuffle_partitions
 
@@ -126,7 +126,8 @@ def _mark_cores(members: DataFrame, threshold: float) -> DataFrame:
     products = F.zip_with("embedding", "centre", lambda own, central: own / F.col("norm") * central)
     least_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
     in_core = F.aggregate(products, F.lit(0.0), lambda total, more: total + more) > least_cosine * F.col("centre_norm")
-    return materialize(join_summary(members, centres, "label").select(*members.columns, in_core.alias("in_core")))
+    with_centres = members.join(skew_ready(centres), "label", "left")
+    return materialize(with_centres.select(*members.columns, in_core.alias("in_core")))
 
 
 def _links_outside_cores(members: DataFrame, settings: ProjectionSettings) -> DataFrame:

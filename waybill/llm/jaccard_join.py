@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, as_lists, chunks, expand, lowest_connected, split_words
 from waybill.operators.components import connected_components
-from waybill.operators.joins import join_summary
+from waybill.operators.joins import skew_ready
 from waybill.session import materialize, scratch_scope, shuffle_partitions
 
 # Up to so many keys of linked rows, at about 50 bytes each, are sent to every task. Beyond that the texts are shuffled.
@@ -230,7 +230,7 @@ def _plant_trees(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     holders = sets.select("set_id", "size", F.explode(prefix).alias("shingle"))
     popular = holders.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     anchored = materialize(
-        join_summary(holders, popular, "shingle", "inner")
+        holders.join(skew_ready(popular), "shingle")
         .groupBy("set_id", "size")
         .agg(
             F.max(F.struct("holders", "shingle"))["shingle"].alias("anchor"),
@@ -240,7 +240,8 @@ def _plant_trees(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     fullness = F.greatest(F.count("*") / settings.tree_sets, F.sum("size") / settings.tree_shingles)
     splits = anchored.groupBy("anchor").agg(F.ceil(fullness).alias("trees")).where(F.col("trees") > 1)
     tree = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "trees"))
-    return materialize(join_summary(anchored, splits, "anchor").select("set_id", "prefix", tree.alias("tree")))
+    with_splits = anchored.join(skew_ready(splits), "anchor", "left")
+    return materialize(with_splits.select("set_id", "prefix", tree.alias("tree")))
 
 
 class _Level(NamedTuple):
@@ -390,7 +391,7 @@ def _connecting_links(sets: DataFrame, trees: DataFrame, settings: JoinSettings)
     def with_commonest(rows: DataFrame, column: str) -> DataFrame:
         shares = rows.groupBy("shingle", column).count()
         commonest = shares.groupBy("shingle").agg(F.max(F.struct("count", column))[column].alias("commonest"))
-        return join_summary(rows, commonest, "shingle", "inner")
+        return rows.join(skew_ready(commonest), "shingle")
 
     in_largest_tree = with_commonest(holders, "tree").withColumn("seeks", F.col("tree") == F.col("commonest"))
     at_home = trees.select("set_id", "tree", F.col("tree").alias("other"))
@@ -420,7 +421,7 @@ def _group_documents(documents: DataFrame, settings: JoinSettings, count_links:
         .select("digest", "first_doc_id", "n_links", F.coalesce("label", "set_id").alias("label"))
     )
     lowest = linked.groupBy("label").agg(F.min("first_doc_id").alias("lowest_id"))
-    groups = join_summary(linked, lowest, "label").drop("first_doc_id")
+    groups = linked.join(skew_ready(lowest), "label", "left").drop("first_doc_id")
 
     rows, may_link = described.drop("shingles"), F.col("digest").isNotNull()
     grouped = rows.where(may_link).join(groups, "digest", "left")
