@@ -20,13 +20,3 @@ def flag_matches(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> Da
     """Add `flag`: whether the row's `key` is in `parents`, where it is unique. Null matches nothing."""
     marked = parents.select(key, F.lit(True).alias(flag))
     return rows.join(marked, key, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join rows, however skewed, to an aggregate that has one row per key.
-
-    Spark splits a skewed partition only when both sides of the join come straight from a shuffle,
-    but an aggregate on the join key is joined where it lies. The coalesce merges nothing; it makes
-    Spark shuffle the finished aggregate, and so also learn its true size before choosing a join.
-    """
-    return rows.join(summary.coalesce(shuffle_partitions(rows.sparkSession)), on, how)
