@@ -28,7 +28,7 @@ WORDS = ["a", "b", "c", "d", "e"]
 
 
 def random_model(weights=None):
-    """A model in which spelling is free, so that any unknown word has the whole probability of "rare"."""
+    """A network with a single id for the tail, which any other word therefore gets."""
     size = sum(map(math.prod, _layer_shapes(TINY)))
     weights = np.random.default_rng(0).normal(size=size) if weights is None else weights
     return MaskedModel(TINY, pa.array(WORDS), np.zeros(257), weights)
@@ -89,6 +89,52 @@ def test_every_word_of_odd_rows_is_counted_and_scored(spark):
             assert (row.log_likelihood, row.log_perplexity) == (0, None)
 
 
+@pytest.mark.concurrent
+def test_words_beyond_the_common_ones_are_scored_by_their_own_counts(spark):
+    counts = {f"wé{number:04}": 1 + number % 7 for number in range(9_000)}
+    corpus = table(spark, [(0, " ".join([word] * count)) for word, count in counts.items()])
+    model = train_masked_model(corpus, NetworkSettings(epochs=0))
+    common = set(model.words.to_pylist())
+    scored = [row for row in score_pseudo_likelihood(corpus, model).collect() if row.text.split()[0] not in common]
+    per_occurrence = [math.exp(-row.log_perplexity) / row.n_tokens for row in scored]
+    assert {row.n_tokens for row in scored} == {1, 2, 3, 4}
+    assert max(per_occurrence) / min(per_occurrence) == pytest.approx(1, abs=1e-3)
+    assert model.tail.count() + len(common) == len(counts)
+
+
+@pytest.mark.concurrent
+def test_tail_words_predict_each_other(spark):
+    filler = " ".join(f"common{number}" for number in range(4_096))
+    rows = [(0, filler)] * 31 + [(1, f"ask{number} reply{number}") for number in range(4)] * 30
+    settings = NetworkSettings(epochs=3, rounds=1, mask_rate=1.0, batch_size=2_048)
+    model = train_masked_model(table(spark, rows).coalesce(1), settings)
+    assert all(word.startswith("common") for word in model.words.to_pylist())
+    fitting, unfitting = word_log_probabilities(pa.array(["ask0 reply0", "ask1 reply0"]), model)[1][1::2]
+    assert fitting > unfitting + 1
+
+
+@pytest.mark.concurrent
+def test_unseen_words_are_spelt_from_the_bytes_of_all_text(spark):
+    corpus = "a b c d e " * 9 + "ééé ééé z"
+    model = train_masked_model(table(spark, [(0, corpus)]), TINY)
+    scored = score_pseudo_likelihood(table(spark, [(1, "q"), (2, "qé")]), model)
+    short, longer = (row.log_likelihood for row in scored.orderBy("doc_id").collect())
+    symbols = len(corpus.encode()) + 1 + 257
+    assert longer - short == pytest.approx(2 * math.log((6 + 1) / symbols))
+
+
+@pytest.mark.concurrent
+def test_a_document_does_not_vouch_for_its_own_words(spark):
+    corpus = table(spark, [(0, "a b c d e " * 9), (1, "shared"), (1, "shared"), (2, "own own")])
+    model = train_masked_model(corpus, TINY)
+    counted, left_out = (
+        dict(score_pseudo_likelihood(corpus, model, in_corpus).select("doc_id", "log_likelihood").collect())
+        for in_corpus in (False, True)
+    )
+    assert left_out[1] - counted[1] == pytest.approx(math.log((1 / 3) / (2 / 4)))
+    assert left_out[2] < counted[2] - 20
+
+
 @pytest.mark.concurrent
 def test_an_empty_table_gives_an_untrained_model_that_still_scores(spark):
     model = train_masked_model(table(spark, []))

@@ -3,15 +3,19 @@
 A window network predicts a word from the words on both sides of it. A document's score is the sum
 of the log-probabilities of all its words, each given its neighbours.
 
-Everything is learned from the whole corpus. Spark counts all words to choose the vocabulary. The
-network is then trained in rounds: every task runs Adagrad in numpy on its own documents, with a
-random share of their words masked, and Spark averages the changes that the tasks made.
-
-Words are separated by ASCII white space and lower-cased. A word outside the vocabulary is
-predicted as "rare" and then spelt byte by byte, so that unknown strings are not cheap.
+Everything is learned from the whole corpus. Spark counts all words, and the counts stay a table
+that grows with the corpus. The network is then trained in rounds: every task runs Adagrad in numpy
+on its own documents, with a random share of their words masked, and Spark averages the changes
+that the tasks made.
+
+Words are separated by ASCII white space and lower-cased. The commonest have an id each. The others,
+the tail, are hashed over the remaining ids, both as context and as target. The network predicts an
+id, and a tail word's share of that id is joined from the counts. Only a word that the corpus has
+nowhere else is spelt byte by byte, so that unknown strings are not cheap.
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -27,27 +31,29 @@ from pyspark.sql import functions as F
 from waybill.llm.arrays import BATCH_BYTES, as_lists, chunks, flat_bytes, split_words
 from waybill.session import materialize, scratch_scope
 
-RARE = 0
-# Longer or rarer words are always spelt. That bounds the candidates for the vocabulary at any scale.
-MAX_WORD_BYTES, MIN_WORD_SHARE = 64, 1e-5
+# A longer word is always in the tail, which keeps the list of words that every task receives small.
+MAX_WORD_BYTES = 64
 
 _SCORING_BLOCK = 2_048
 _WEIGHTS_PER_ROW = 2_048
+_EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
     """The size of the network and how it is trained.
 
-    It sees `reach` words on each side. It predicts one of `classes` groups of words of similar
-    frequency and then one of the `class_size` words in that group. An epoch reads every document
-    once, in `rounds` parts, and learns to predict `mask_rate` of its words.
+    It sees `reach` words on each side. It predicts one of `classes` groups of ids and then one of
+    the `class_size` ids in that group. Up to `common_words` words have an id to themselves, and the
+    tail shares the rest. An epoch reads every document once, in `rounds` parts, and learns to
+    predict `mask_rate` of its words.
     """
 
     reach: int = 2
     hidden: int = 32
-    classes: int = 64
+    classes: int = 128
     class_size: int = 64
+    common_words: int = 4_096
     epochs: int = 1
     rounds: int = 3
     mask_rate: float = 0.15
@@ -80,12 +86,20 @@ def _layers(weights: np.ndarray, settings: NetworkSettings) -> _Layers:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """`words[i]` has the id `i + 1`. `spelling` has the log-probability of each byte, and last that of a word's end."""
+    """`words[i]` has the id `i`, and all other words are hashed over the ids after those.
+
+    `tail` has every other `word` of the corpus with its `count` and the `total` count of its id. It
+    stays in Spark, so the copy of the model that tasks receive is without it. Of a shared id's
+    probability, `unseen_share` is set aside for new words. For those, `spelling` has the
+    log-probability of each byte, and last that of a word's end.
+    """
 
     settings: NetworkSettings
     words: pa.Array
     spelling: np.ndarray
     weights: np.ndarray
+    tail: DataFrame | None = None
+    unseen_share: float = 0.5
 
 
 class _Encoded(NamedTuple):
@@ -94,21 +108,21 @@ class _Encoded(NamedTuple):
     sequence: np.ndarray
     places: np.ndarray
     owners: np.ndarray
-    spelling_log_probabilities: np.ndarray
 
 
 def _encode(texts: pa.Array, model: MaskedModel) -> _Encoded:
     words, settings = split_words(pc.utf8_lower(texts)), model.settings
-    ids = pc.index_in(words.distinct, model.words).fill_null(-1).to_numpy() + 1
-    data, lengths = flat_bytes(words.distinct)
-    spelt = np.bincount(np.repeat(np.arange(len(ids)), lengths), model.spelling[data], len(ids)) + model.spelling[-1]
+    blank = settings.classes * settings.class_size
+    ids = pc.index_in(words.distinct, model.words).fill_null(-1).to_numpy().copy()
+    tail_words = words.distinct.filter(ids < 0).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(zlib.crc32, tail_words), np.int64, len(tail_words))
+    ids[ids < 0] = len(model.words) + hashes % (blank - len(model.words))
 
     owners = np.repeat(np.arange(len(texts)), words.counts)
     places = np.arange(len(owners)) + settings.reach * (owners + 1)
-    blank = settings.classes * settings.class_size
     sequence = np.full(len(owners) + settings.reach * (len(texts) + 1), blank, np.int32)
     sequence[places] = ids[words.codes]
-    return _Encoded(sequence, places, owners, np.where(ids == RARE, spelt, 0)[words.codes])
+    return _Encoded(sequence, places, owners)
 
 
 def _contexts(sequence: np.ndarray, places: np.ndarray, reach: int) -> list[np.ndarray]:
@@ -142,7 +156,7 @@ def _by_class(ids: np.ndarray, settings: NetworkSettings) -> tuple[np.ndarray, l
 
 
 def word_log_probabilities(texts: pa.Array, model: MaskedModel) -> tuple[np.ndarray, np.ndarray]:
-    """For every word of the texts, in order, the number of its text and its log-probability given its neighbours."""
+    """For every word, in order, the number of its text and the log-probability of its id given its neighbours."""
     encoded, settings = _encode(texts, model), model.settings
     layers, ids = _layers(model.weights, settings), encoded.sequence[encoded.places]
     order, classes = _by_class(ids, settings)
@@ -154,8 +168,7 @@ def word_log_probabilities(texts: pa.Array, model: MaskedModel) -> tuple[np.ndar
             of_class = _softmax(layers.class_weights, layers.class_biases, hidden)[word_class]
             in_class = _softmax(layers.word_weights[word_class], layers.word_biases[word_class], hidden)
             probabilities[block] = of_class * in_class[ids[block] % settings.class_size, np.arange(len(block))]
-    logs = np.log(np.maximum(probabilities, np.finfo(np.float32).tiny))
-    return encoded.owners, logs + encoded.spelling_log_probabilities
+    return encoded.owners, np.log(np.maximum(probabilities, np.finfo(np.float32).tiny))
 
 
 def _loss_gradient(
@@ -199,20 +212,49 @@ def count_words(documents: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _byte_log_probabilities(counted: DataFrame) -> np.ndarray:
+    """The log-probability of each byte, and last that of a word's end, over all occurrences of the counted words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (data, lengths), counts = flat_bytes(batch["word"]), batch["count"].to_numpy()
+            uses = np.append(np.bincount(data, np.repeat(counts, lengths), 256), counts.sum())
+            yield pa.record_batch({"symbol": np.arange(257), "uses": uses.astype(np.int64)})
+
+    totals = counted.mapInArrow(count, "symbol long, uses long").groupBy("symbol").sum("uses").toArrow()
+    symbols = np.ones(257)
+    symbols[totals[0].to_numpy()] += totals[1].to_numpy()
+    return np.log(symbols / symbols.sum())
+
+
 def _untrained_model(documents: DataFrame, settings: NetworkSettings) -> MaskedModel:
-    """A network over the commonest words that starts out predicting their plain frequencies."""
+    """A model of all words that starts out predicting their plain frequencies."""
     size = settings.classes * settings.class_size
-    with scratch_scope(documents.sparkSession):
+    with scratch_scope(documents.sparkSession) as keep:
         counted = materialize(count_words(documents))
-        total = counted.agg(F.sum("count")).first()[0] or 0
-        commonest = (
-            counted.where((F.col("count") >= total * MIN_WORD_SHARE) & (F.octet_length("word") <= MAX_WORD_BYTES))
+        common = materialize(
+            counted.where(F.octet_length("word") <= MAX_WORD_BYTES)
             .orderBy(F.desc("count"), "word")
-            .limit(size - 1)
-            .toArrow()
+            .limit(min(settings.common_words, size - 1))
+        )
+        commonest = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        words = commonest["word"].combine_chunks()
+
+        # The same hash as in `_encode`.
+        tail_id = len(words) + F.crc32(F.col("word").cast("binary")) % (size - len(words))
+        tail = counted.join(F.broadcast(common), "word", "left_anti").withColumn("id", tail_id)
+        by_id = materialize(
+            tail.groupBy("id").agg(F.sum("count").alias("total"), F.count_if(F.col("count") == 1).alias("seen_once"))
         )
-    words, word_counts = commonest["word"].combine_chunks(), commonest["count"].to_numpy()
-    counts = np.concatenate([[total - word_counts.sum() + 1], word_counts, np.full(size - 1 - len(words), 0.01)])
+        tail = keep(tail.join(F.broadcast(by_id), "id").select("word", "count", "total"))
+        totals, spelling = by_id.toArrow(), _byte_log_probabilities(counted)
+
+    # After Good and Turing, new words are about as frequent as those that were seen once.
+    unseen = totals["seen_once"].to_numpy().sum() + 1
+    unseen_share = float(unseen / (totals["total"].to_numpy().sum() + unseen + 1))
+    counts = np.full(size, 1 / (size - len(words)))
+    counts[: len(words)] = commonest["count"].to_numpy()
+    counts[totals["id"].to_numpy()] += totals["total"].to_numpy()
     by_class = counts.reshape(settings.classes, -1)
 
     weights = np.zeros(sum(map(math.prod, _layer_shapes(settings))), np.float32)
@@ -220,8 +262,7 @@ def _untrained_model(documents: DataFrame, settings: NetworkSettings) -> MaskedM
     layers.inputs[:] = random.normal(0, 0.05, layers.inputs.shape)
     layers.class_biases[:, 0] = np.log(by_class.sum(axis=1) / counts.sum())
     layers.word_biases[..., 0] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
-    symbols = np.append(np.bincount(flat_bytes(words)[0], minlength=256), len(words)) + 1
-    return MaskedModel(settings, words, np.log(symbols / symbols.sum()), weights)
+    return MaskedModel(settings, words, spelling, weights, tail, unseen_share)
 
 
 def _train_round(texts: DataFrame, model: MaskedModel, step: int) -> MaskedModel:
@@ -268,41 +309,94 @@ def _train_round(texts: DataFrame, model: MaskedModel, step: int) -> MaskedModel
 def train_masked_model(documents: DataFrame, settings: NetworkSettings = NetworkSettings()) -> MaskedModel:
     """Train a model on every `text` of `documents`. Without any words it stays untrained.
 
-    Only the vocabulary and the weights, whose sizes `settings` fixes, come to the driver.
+    Only the common words and the weights, whose sizes `settings` fixes, come to the driver. The
+    tail is a scratch table, so the model lasts as long as the enclosing `scratch_scope`, if any.
     """
-    texts = documents.select("text")
-    model = _untrained_model(texts, settings)
-    for step in range(settings.epochs * settings.rounds):
-        is_due = F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == step % settings.rounds
-        model = _train_round(texts.where(is_due), model, step)
-    return model
+    spark, texts = documents.sparkSession, documents.select("text")
+    # Each shuffle is read once, but Spark would keep its files until it next collects garbage.
+    usual_cleanup = spark.conf.get(_EAGER_SHUFFLE_CLEANUP)
+    spark.conf.set(_EAGER_SHUFFLE_CLEANUP, True)
+    try:
+        model = _untrained_model(texts, settings)
+        network = replace(model, tail=None)
+        for step in range(settings.epochs * settings.rounds):
+            is_due = F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == step % settings.rounds
+            network = _train_round(texts.where(is_due), network, step)
+    finally:
+        spark.conf.set(_EAGER_SHUFFLE_CLEANUP, usual_cleanup)
+    return replace(model, weights=network.weights)
+
+
+def _tail_log_shares(texts: DataFrame, model: MaskedModel, in_corpus: bool) -> DataFrame:
+    """For each `row` whose `text` has tail words, `within_ids`: their summed log-probabilities given their ids."""
+    common_words = model.words
+
+    def list_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A word is shuffled once per chunk, with the rows that have it and how many times each does.
+        for batch in batches:
+            for part in chunks(batch["text"], BATCH_BYTES):
+                rows, words = batch["row"][part].to_numpy(), split_words(pc.utf8_lower(batch["text"][part]))
+                in_tail = ~pc.is_in(words.distinct, common_words).to_numpy(zero_copy_only=False)
+                pairs = words.codes.astype(np.int64) * len(rows) + np.repeat(np.arange(len(rows)), words.counts)
+                pairs, times = np.unique(pairs[in_tail[words.codes]], return_counts=True)
+                codes, owners = np.divmod(pairs, len(rows))
+                lengths = np.bincount(codes, minlength=len(in_tail))[in_tail]
+                columns = [words.distinct.filter(in_tail), as_lists(rows[owners], lengths), as_lists(times, lengths)]
+                yield pa.record_batch(columns, ["word", "rows", "times"])
+
+    # Latin-1 has one character for each byte.
+    characters = F.split(F.decode(F.col("word").cast("binary"), "ISO-8859-1"), "")
+    *of_bytes, of_end = model.spelling.tolist()
+    spelt = F.aggregate(characters, F.lit(of_end), lambda so_far, byte: so_far + F.lit(of_bytes)[F.ascii(byte)])
+    own = F.col("times") if in_corpus else F.lit(0)
+    count, total = F.col("count") - own, F.col("total") - own
+    if_seen = F.log(count / total) + math.log1p(-model.unseen_share)
+    log_share = F.when(count > 0, if_seen).otherwise(spelt + math.log(model.unseen_share))
+    return (
+        texts.mapInArrow(list_occurrences, "word string, rows array<long>, times array<long>")
+        .join(model.tail, "word", "left")
+        .select("word", "count", "total", F.inline(F.arrays_zip("rows", "times")).alias("row", "times"))
+        .select("row", (F.col("times") * log_share).alias("log_share"))
+        .groupBy("row")
+        .agg(F.sum("log_share").alias("within_ids"))
+    )
 
 
-def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
+def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel, in_corpus: bool = False) -> DataFrame:
     """Add to `documents` the `n_tokens`, the summed `log_likelihood` and the `log_perplexity` of the whole `text`.
 
+    Set `in_corpus` if the model was trained on these documents. A document's own occurrences are
+    then taken out of the counts of its tail words, or any junk would vouch for itself.
+
     A null or blank text has 0 tokens, a log-likelihood of 0 and a null perplexity. Every row is
     judged by its text alone, repeated or not. Input columns named like the new ones are replaced.
     """
+    network = replace(model, tail=None)
 
     @F.arrow_udf("struct<n_tokens: long, total: double>")
     def score(texts: pa.Array) -> pa.Array:
         tokens, totals = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         for rows in chunks(texts, BATCH_BYTES):
-            owners, log_probabilities = word_log_probabilities(texts[rows], model)
+            owners, log_probabilities = word_log_probabilities(texts[rows], network)
             tokens[rows] = np.bincount(owners, minlength=rows.stop - rows.start)
             totals[rows] = np.bincount(owners, log_probabilities, rows.stop - rows.start)
         return pa.StructArray.from_arrays([tokens, totals], ["n_tokens", "total"])
 
-    tokens, total = F.col("n_tokens.n_tokens"), F.col("n_tokens.total")
-    return documents.withColumn("n_tokens", score("text")).withColumns(
-        {"n_tokens": tokens, "log_likelihood": total, "log_perplexity": F.try_divide(-total, tokens)}
+    row, text = F.monotonically_increasing_id().alias("row"), F.col("document.text").alias("text")
+    numbered = materialize(documents.select(row, F.struct("*").alias("document")))
+    tokens, total = F.col("of_ids.n_tokens"), F.col("of_ids.total") + F.coalesce("within_ids", F.lit(0.0))
+    added = {"n_tokens": tokens, "log_likelihood": total, "log_perplexity": F.try_divide(-total, tokens)}
+    columns = {name: F.col("document")[name] for name in documents.columns} | added
+    return (
+        numbered.withColumn("of_ids", score(text))
+        .join(_tail_log_shares(numbered.select("row", text), model, in_corpus), "row", "left")
+        .select(*(column.alias(name) for name, column in columns.items()))
     )
 
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood under a model of the whole corpus. A high perplexity marks odd text."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    scored = score_pseudo_likelihood(documents, train_masked_model(documents))
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    scored = score_pseudo_likelihood(documents, train_masked_model(documents), in_corpus=True)
     return scored.select("doc_id", "n_tokens", "log_likelihood", "log_perplexity")
