@@ -70,6 +70,33 @@ def test_pairs_just_above_the_threshold_are_recalled_and_those_below_never_linke
     assert len(found) >= 0.97 * len(expected)
 
 
+def test_a_large_loose_group_is_linked_through_its_original(spark):
+    # The copies are close to the original but not to each other, and crowd it out of their windows.
+    rng = np.random.default_rng(2)
+    original = rng.standard_normal(384)
+    copies = [turned(rng, original, 0.935) for _ in range(600)]
+    rows = numbered(rng, [original, *copies, *rng.standard_normal((400, 384))])
+    settings = ProjectionSettings(window=16, block_rows=256, passes_per_shuffle=12)
+    result = rows_of(find_near_vectors(table(spark, rows, EMBEDDINGS), settings))
+    found, expected = ({row[0] for row in verdicts if row[1]} for verdicts in (result, by_all_pairs(rows)))
+    assert len(expected) == 601
+    assert found <= expected
+    assert len(found) >= 0.995 * len(expected)
+
+
+def test_pairs_are_recalled_in_a_label_whose_vectors_all_point_one_way(spark):
+    rng = np.random.default_rng(3)
+    centre = rng.standard_normal(128)
+    originals = [turned(rng, centre, 0.93) for _ in range(1_000)]
+    rows = numbered(rng, [*originals, *(turned(rng, vector, 0.931) for vector in originals)])
+    settings = ProjectionSettings(window=16, block_rows=256, passes_per_shuffle=14)
+    result = rows_of(find_near_vectors(table(spark, rows, EMBEDDINGS), settings))
+    found, expected = ({row for row in verdicts if row[1]} for verdicts in (result, by_all_pairs(rows)))
+    assert len(expected) == 2_000
+    assert found <= expected
+    assert len(found) >= 0.995 * len(expected)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     same = [1.0, 2.0, 3.0]
     unusable = [None, [], [0.0, 0.0, 0.0], [1.0, None, 3.0], [1.0, math.nan, 3.0], [1.0, math.inf, 3.0]]

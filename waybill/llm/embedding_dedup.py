@@ -5,7 +5,11 @@ tend to share a long start of that key, so after a sort they lie near each other
 is compared with only a window of its neighbours. The pairs that pass the exact cosine test in any
 pass are united into components.
 
-A window cannot show a vector all its partners in a large group. So the links are then counted
+Where vectors lie densely, more of them share the start of a key than a window holds. In such a
+crowded range, all vectors that are not yet in one component are compared as well. So a pair is
+united whenever its keys start alike, and the chance of that depends on its angle alone.
+
+Neither step lists all the partners of a vector in a large group. So the links are then counted
 exactly within each component.
 """
 
@@ -17,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import as_lists, lowest_connected
@@ -28,13 +32,15 @@ from waybill.session import materialize, shuffle_partitions
 
 KEY_BITS = 64
 
+_KEY_RANGE = ["pass", "group", "prefix"]
+
 
 @dataclass(frozen=True)
 class ProjectionSettings:
     """The least cosine of a link, and how hard to search.
 
-    Enough passes are made that a pair right on the threshold, among evenly spread vectors, falls
-    within one `window` with the probability `recall`. A task compares `block_rows` vectors at a
+    Enough passes are made that a pair right on the threshold is compared with the probability
+    `recall` at least, however the other vectors lie. A task compares `block_rows` vectors at a
     time, and the vectors of `passes_per_shuffle` passes are shuffled together.
     """
 
@@ -49,10 +55,13 @@ class ProjectionSettings:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and 0 < self.window <= self.block_rows):
             raise ValueError("The threshold and the recall must lie between 0 and 1, and a window must fit a block")
 
+    def prefix_bits(self, group_size: int) -> int:
+        """How many leading bits of the key cut an evenly spread group into ranges that fit a window."""
+        return math.ceil(math.log2(max(group_size / self.window, 1)))
+
     def passes(self, group_size: int) -> int:
-        """How many passes a group of this many vectors needs."""
-        deciding_bits = math.log2(max(group_size / self.window, 1))
-        chance = (1 - math.acos(self.threshold) / math.pi) ** deciding_bits
+        """How many passes it takes for a pair on the threshold to share those bits in one of them."""
+        chance = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(group_size)
         return 1 if chance == 1 else math.ceil(math.log1p(-self.recall) / math.log1p(-chance))
 
 
@@ -63,7 +72,7 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
 
 
 def _sorted_positions(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Each vector's `position` in each `pass`. Only keys are sorted, and equal ones are spread by a hash."""
+    """Each vector's `key` and `position` in each `pass`. Only keys are sorted, and equal ones are spread by a hash."""
 
     @F.arrow_udf("array<long>")
     def projection_keys(embeddings: pa.Array) -> pa.Array:
@@ -79,7 +88,7 @@ def _sorted_positions(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
     keyed = materialize(vectors.select("row", "vec_id", "group", projection_keys("embedding").alias("keys")))
     entries = keyed.select("row", "vec_id", "group", F.posexplode("keys").alias("pass", "key"))
     order = F.struct("pass", "group", "key", F.xxhash64("pass", "vec_id"), "row")
-    return assign_ids(entries, "position", order).select("row", "pass", "position")
+    return assign_ids(entries, "position", order).select("row", "pass", "group", "key", "position")
 
 
 def _window_links(vectors: DataFrame, positions: DataFrame, settings: ProjectionSettings) -> DataFrame:
@@ -101,13 +110,85 @@ def _window_links(vectors: DataFrame, positions: DataFrame, settings: Projection
     # The last window of a block also opens the next one.
     own, next_up = (F.floor((F.col("position") + ahead) / settings.block_rows) for ahead in (0, settings.window))
     return materialize(
-        positions.join(vectors.drop("vec_id"), "row")
+        positions.select("row", "position")
+        .join(vectors.drop("vec_id"), "row")
         .withColumn("block", F.explode(F.sequence(own, next_up)))
         .groupBy("block")
         .applyInArrow(compare_neighbours, "source long, target long")
     )
 
 
+def _tiles(members: DataFrame, keys: list[str], block_rows: int) -> GroupedData:
+    """Cut each set of vectors with equal `keys` into tiles: a block of probes (`is_probe`) and a block of targets.
+
+    `members` gives each set's `size` and `core_size`. Every vector is a target, and those not
+    `in_core` are probes too. Each probe meets each target of its set in exactly one tile.
+    """
+    probe_blocks = F.ceil((F.col("size") - F.col("core_size")) / block_rows)
+    target_blocks = F.ceil(F.col("size") / block_rows)
+
+    def one_of(blocks: Column) -> Column:
+        return F.pmod(F.xxhash64("row"), blocks) + 1
+
+    def each_of(blocks: Column) -> Column:
+        return F.explode(F.sequence(F.lit(1), blocks))
+
+    columns = dict.fromkeys([*keys, "label", "row", "in_core", "embedding", "norm"])
+    tile = [*keys, "probe_block", "target_block"]
+    probes = members.where(~F.col("in_core")).select(
+        *columns, one_of(probe_blocks).alias("probe_block"), each_of(target_blocks).alias("target_block")
+    )
+    targets = members.where(probe_blocks > 0).select(
+        *columns, each_of(probe_blocks).alias("probe_block"), one_of(target_blocks).alias("target_block")
+    )
+    return (
+        probes.withColumn("is_probe", F.lit(True))
+        .union(targets.withColumn("is_probe", F.lit(False)))
+        .repartition(shuffle_partitions(members.sparkSession), *tile)
+        .groupBy(*tile)
+    )
+
+
+def _crowded_ranges(positions: DataFrame, labels: DataFrame, prefix_bits: int, window: int) -> DataFrame:
+    """The rows of the key ranges that are longer than a window reaches and hold more than one component.
+
+    A range's largest component is its core. Its members need no comparing with each other, so a
+    large group of copies costs time only in proportion to its size.
+    """
+    entries = positions.join(labels, "row", "left").select(
+        "row",
+        "pass",
+        "group",
+        F.shiftright("key", KEY_BITS - prefix_bits).alias("prefix"),
+        F.coalesce("label", "row").alias("label"),
+    )
+    ranges = materialize(
+        entries.groupBy(*_KEY_RANGE, "label")
+        .count()
+        .groupBy(*_KEY_RANGE)
+        .agg(F.sum("count").alias("size"), F.max("count").alias("core_size"), F.max_by("label", "count").alias("core"))
+        .where((F.col("size") > window + 1) & (F.col("core_size") < F.col("size")))
+    )
+    return materialize(entries.join(ranges, _KEY_RANGE).withColumn("in_core", F.col("label") == F.col("core")))
+
+
+def _range_links(vectors: DataFrame, crowded: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """Compare the components of each crowded range in full. Returns enough links between their labels to unite them."""
+
+    def link_components(tile: pa.Table) -> pa.Table:
+        units, is_probe = _unit_vectors(tile), tile["is_probe"].to_numpy()
+        labels, codes = np.unique(tile["label"].to_numpy(), return_inverse=True)
+        probes, targets = codes[is_probe], codes[~is_probe]
+        is_close = units[is_probe] @ units[~is_probe].T >= settings.threshold
+        left, right = np.nonzero(is_close & (probes[:, None] != targets))
+        roots = labels[lowest_connected(len(labels), probes[left], targets[right])]
+        return pa.table({"source": labels[roots != labels], "target": roots[roots != labels]})
+
+    members = crowded.join(vectors.select("row", "embedding", "norm"), "row")
+    tiles = _tiles(members, _KEY_RANGE, settings.block_rows)
+    return materialize(tiles.applyInArrow(link_components, "source long, target long"))
+
+
 def _mark_cores(members: DataFrame, threshold: float) -> DataFrame:
     """Add `in_core`: whether a vector is within half the threshold's angle of its component's mean direction.
 
@@ -144,28 +225,8 @@ def _links_outside_cores(members: DataFrame, settings: ProjectionSettings) -> Da
         links[is_probe], links[~is_probe] = linked.sum(axis=1), linked.sum(axis=0) * in_core[~is_probe]
         return pa.table({"row": ids[links > 0], "links": links[links > 0]})
 
-    probe_blocks = F.ceil((F.col("size") - F.col("core_size")) / settings.block_rows)
-    target_blocks = F.ceil(F.col("size") / settings.block_rows)
-
-    def one_of(blocks: Column) -> Column:
-        return F.pmod(F.xxhash64("row"), blocks) + 1
-
-    def each_of(blocks: Column) -> Column:
-        return F.explode(F.sequence(F.lit(1), blocks))
-
-    columns = ["label", "row", "in_core", "embedding", "norm"]
-    tile = ["label", "probe_block", "target_block"]
-    probes = members.where(~F.col("in_core")).select(
-        *columns, one_of(probe_blocks).alias("probe_block"), each_of(target_blocks).alias("target_block")
-    )
-    targets = members.where(probe_blocks > 0).select(
-        *columns, each_of(probe_blocks).alias("probe_block"), one_of(target_blocks).alias("target_block")
-    )
     return (
-        probes.withColumn("is_probe", F.lit(True))
-        .union(targets.withColumn("is_probe", F.lit(False)))
-        .repartition(shuffle_partitions(members.sparkSession), *tile)
-        .groupBy(*tile)
+        _tiles(members, ["label"], settings.block_rows)
         .applyInArrow(count_links, "row long, links long")
         .groupBy("row")
         .agg(F.sum("links").alias("links"))
@@ -192,14 +253,21 @@ def find_near_vectors(embeddings: DataFrame, settings: ProjectionSettings = Proj
     # Spark orders NaN above infinity.
     vectors = rows.where(F.col("group").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < math.inf))
 
-    passes = settings.passes(vectors.groupBy("group").count().agg(F.max("count")).first()[0] or 0)
-    positions, step = _sorted_positions(vectors, passes, settings.seed), settings.passes_per_shuffle
-    links = [
-        _window_links(vectors, positions.where(F.col("pass").between(first, first + step - 1)), settings)
-        for first in range(0, passes, step)
-    ]
+    largest_group = vectors.groupBy("group").count().agg(F.max("count")).first()[0] or 0
+    passes, step = settings.passes(largest_group), settings.passes_per_shuffle
+    shuffles = [F.col("pass").between(first, first + step - 1) for first in range(0, passes, step)]
+    positions = _sorted_positions(vectors, passes, settings.seed)
+    links = [_window_links(vectors, positions.where(is_due), settings) for is_due in shuffles]
     labels = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("node", "row")
 
+    if largest_group > settings.window + 1:
+        crowded = _crowded_ranges(positions, labels, settings.prefix_bits(largest_group), settings.window)
+        links = [_range_links(vectors, crowded.where(is_due), settings) for is_due in shuffles]
+        missed = reduce(DataFrame.union, links)
+        if not missed.isEmpty():
+            known = labels.select(F.col("row").alias("source"), F.col("label").alias("target"))
+            labels = connected_components(known.union(missed)).withColumnRenamed("node", "row")
+
     members = _mark_cores(vectors.join(labels, "row"), settings.threshold)
     components = members.groupBy("label").agg(
         F.count("*").alias("size"), F.count_if("in_core").alias("core_size"), F.min("vec_id").alias("lowest_id")
