@@ -22,8 +22,9 @@ from waybill.session import build_session, scratch_scope
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
+    """Drop the documents that have no letter, or on which three or more of the corpus's languages nearly tie.
 
+    Languages are weighed only against each other, so gibberish and unknown languages can stay.
     Null, empty and letterless texts go. A row with a null `lang` teaches nothing but is judged like
     any other, by its whole text, and repeated rows stay or go together.
     """
