@@ -21,6 +21,7 @@ TEXTS = "doc_id long, text string"
 CLASHING_NAMES = """
     anchor content count digest document draw group id keep_id kept key label lang_pred links n_tokens norm offset
     part position range repeats row row_key score shard size source_size start target text_hash tree weight
+    a_ids bucket form n prefix rank runs stop tie
 """.split()
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 MEGABYTE = 2**20
 # The text that jobs send to Python at a time. The JVM and the worker both hold a batch, and Spark's default is 64 MB.
@@ -61,6 +62,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(counts, encoded.indices.to_numpy(), encoded.dictionary)
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word that is the same in every task."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def letters_only(texts: pa.Array) -> pa.Array:
     """Lower-case texts and put a space for every ASCII character that is not a letter. Null becomes empty."""
     data, lengths = flat_bytes(pc.utf8_lower(texts))
@@ -74,6 +81,11 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, np.arange(len(groups)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def group_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The exact sum of each group of integers, for groups of the given sizes laid end to end."""
+    return np.diff(np.r_[0, np.cumsum(values, dtype=np.int64)][np.cumsum(counts)], prepend=0)
+
+
 def as_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """Group consecutive values into lists of the given sizes, without copying them."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values)
