@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from waybill.llm.alignment import token_alignments
 from waybill.llm.chat import rendered_conversations
 from waybill.llm.embedding_dedup import near_vector_groups
 from waybill.llm.exact_dedup import exact_copies
@@ -13,6 +14,8 @@ from waybill.llm.mixing import source_mix
 from waybill.llm.packing import packed_pieces
 from waybill.llm.pseudo_likelihood import pseudo_likelihood_scores
 from waybill.llm.quality import quality_scores
+from waybill.llm.spelling import spelling_variants
+from waybill.llm.substring_dedup import repeated_passages
 from waybill.llm.toxicity import toxicity_scores
 from waybill.session import build_session
 
@@ -24,6 +27,9 @@ JOBS = [
     exact_copies,
     near_copy_groups,
     near_vector_groups,
+    repeated_passages,
+    spelling_variants,
+    token_alignments,
     source_mix,
     packed_pieces,
     rendered_conversations,
