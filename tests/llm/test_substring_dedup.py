@@ -13,6 +13,7 @@ from tests.llm.corpus import assert_query_matches_sql, odd_texts, prose, table,
 from tests.support import in_order, rows_of
 from waybill.llm.substring_dedup import (
     RepeatSettings,
+    crowded_prefixes,
     earliest_below_deep_nodes,
     file_by_prefix,
     remove_repeats,
@@ -85,10 +86,12 @@ def test_an_empty_table_gives_no_rows(spark):
 @pytest.mark.concurrent
 def test_prefixes_grow_until_boilerplate_is_spread_and_copies_travel_once(spark):
     rng = random.Random(2)
-    texts = [f"all rights are reserved by {prose(rng, 3)}" for _ in range(3_000)] + ["the same eight words " * 2] * 3_000
+    texts = [f"all rights are reserved by {prose(rng, 3)}" for _ in range(3_000)]
+    texts += ["the same eight words " * 2] * 3_000
     rows = [(rank, 0, 0, 1, text.strip()) for rank, text in enumerate(texts)]
     stretches = table(spark, rows, "rank long, tie long, start int, stop int, text string")
-    filed = file_by_prefix(stretches, RepeatSettings(8, group_suffixes=1_600)).where(F.isnotnull("prefix"))
+    crowded = crowded_prefixes(stretches, RepeatSettings(8, group_suffixes=1_600))
+    filed = file_by_prefix(stretches, crowded, window=8).where(F.isnotnull("prefix"))
     assert max(count for _, count in filed.groupBy("prefix").count().collect()) < 200
 
 

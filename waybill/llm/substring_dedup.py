@@ -11,13 +11,16 @@ whole, nor deeper than a window:
    shortest prefix that is not one of them: one word for a rare start, many for boilerplate.
 3. Every task grows the tree of its own suffixes and passes on one per deep node, so a passage with
    a million copies reaches its prefix once per task.
-4. Shuffle those suffixes by prefix, and grow the subtrees of as many prefixes as fit in memory.
+4. Shuffle those suffixes by prefix, and grow the subtrees of as many prefixes as fit in memory. A
+   suffix travels with a window of words, so the prefixes take turns if the disk would not hold them all.
 
 Hashes only decide where a suffix goes. The trees compare the words themselves, so the result is exact.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -46,14 +49,19 @@ _WINDOWS_PER_STRETCH = 4_096
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """A repeat has at least `window` words. A task holds the subtrees of about `group_suffixes` suffixes at a time."""
+    """A repeat has at least `window` words. The other two settings have no effect on the result.
+
+    A task holds the subtrees of about `group_suffixes` suffixes at a time, and the suffixes that are
+    being shuffled at any time have at most `shuffle_ratio` times the bytes of the corpus.
+    """
 
     window: int = 20
     group_suffixes: int = 65_536
+    shuffle_ratio: float = 2.0
 
     def __post_init__(self) -> None:
-        if min(self.window, self.group_suffixes) < 1:
-            raise ValueError("A window needs a word, and a group a suffix")
+        if min(self.window, self.group_suffixes, self.shuffle_ratio) <= 0:
+            raise ValueError("The window, the group and the shuffle must all have room for something")
 
 
 def _mixed(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
@@ -91,7 +99,7 @@ def _joined(words: Words, codes: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 
 def _with_runs(documents: DataFrame, runs: DataFrame) -> DataFrame:
-    """Give each document the list of its `runs`, of which it has at most one per word."""
+    """Give each document the list of its `runs`, whose length follows that of its text."""
     listed = runs.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "stop")))
     return documents.join(listed.toDF(*_DOCUMENT, "runs"), _DOCUMENT, "left")
 
@@ -211,7 +219,7 @@ def _slots(prefixes: np.ndarray) -> np.ndarray:
     return (prefixes >> (64 - _SLOT_BITS)).astype(np.int32)
 
 
-def _crowded_prefixes(stretches: DataFrame, settings: RepeatSettings) -> np.ndarray:
+def crowded_prefixes(stretches: DataFrame, settings: RepeatSettings) -> np.ndarray:
     """One bit per slot: whether its prefixes begin too large a share of a group.
 
     The shares are estimated from evenly spread suffixes of all stretches. They size the groups and change no result.
@@ -244,32 +252,29 @@ def _shortest_prefixes(word_hashes: np.ndarray, codes: np.ndarray, is_crowded: n
     return prefixes.view(np.int64)
 
 
-def file_by_prefix(stretches: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Each task's first suffixes with their `prefix` and `text`, and without those the repeats that it found itself."""
-    crowded = _crowded_prefixes(stretches, settings)
+def file_by_prefix(stretches: DataFrame, crowded: np.ndarray, window: int, turn: int = 0, turns: int = 1) -> DataFrame:
+    """Each task's first suffixes whose `turn` it is, with `prefix` and `text`, and the repeats that it found itself."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_crowded = np.unpackbits(crowded).view(bool)
         for part in _parts(batches):
-            suffixes = _Suffixes.of(part, settings.window)
+            suffixes = _Suffixes.of(part, window)
             repeats, firsts = suffixes.grow_tree()
-            codes = suffixes.codes[firsts]
-            prefixes = pa.array(_shortest_prefixes(hash_words(suffixes.words.distinct), codes, is_crowded))
-            texts = _joined(suffixes.words, codes.ravel(), np.full(len(codes), settings.window))
+            prefixes = _shortest_prefixes(hash_words(suffixes.words.distinct), suffixes.codes[firsts], is_crowded)
+            is_due = (prefixes >> 32) % turns == turn
+            firsts = firsts[is_due]
+            texts = _joined(suffixes.words, suffixes.codes[firsts].ravel(), np.full(len(firsts), window))
             filed = _as_runs(suffixes.stretches, suffixes.rows[firsts], suffixes.starts[firsts], 1)
-            for name, column in {"prefix": prefixes, "text": texts}.items():
+            for name, column in {"prefix": pa.array(prefixes[is_due]), "text": texts}.items():
                 filed = filed.append_column(name, column)
                 repeats = repeats.append_column(name, pa.nulls(len(repeats), column.type))
             yield from (filed, repeats)
 
-    # Stretches that open alike come together, but a range can end inside a large group of them.
-    order = [F.xxhash64(F.substring_index("text", " ", settings.window)), *_DOCUMENT, "start"]
-    gathered = stretches.repartitionByRange(*order).sortWithinPartitions(*order)
-    return gathered.mapInArrow(file, f"{_RUN}, prefix long, text string")
+    return stretches.mapInArrow(file, f"{_RUN}, prefix long, text string")
 
 
-def _repeated_windows(stretches: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Runs of the windows whose words also start earlier in the corpus."""
+def _repeats_in_subtrees(filed: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """The runs among the rows of `file_by_prefix` that repeat an earlier window."""
 
     def grow_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, room = [], settings.group_suffixes
@@ -289,12 +294,24 @@ def _repeated_windows(stretches: DataFrame, settings: RepeatSettings) -> DataFra
         if room < settings.group_suffixes:
             yield _Suffixes.of(pa.concat_batches(group), settings.window).grow_tree()[0]
 
-    return (
-        file_by_prefix(stretches, settings)
-        .repartition(F.coalesce("prefix", F.xxhash64(*_DOCUMENT, "start")))
-        .sortWithinPartitions("prefix")
-        .mapInArrow(grow_subtrees, _RUN)
-    )
+    by_prefix = filed.repartition(F.coalesce("prefix", F.xxhash64(*_DOCUMENT, "start")))
+    return by_prefix.sortWithinPartitions("prefix").mapInArrow(grow_subtrees, _RUN)
+
+
+def _repeated_windows(documents: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Runs of the windows whose words also start earlier in the corpus."""
+    window, windows, size = settings.window, F.col("stop") - F.col("start"), F.octet_length("text")
+    # Stretches that open alike come together, but a range can end inside a large group of them.
+    order = [F.xxhash64(F.substring_index("text", " ", window)), *_DOCUMENT, "start"]
+    with scratch_scope(documents.sparkSession) as keep:
+        stretches = materialize(_stretches(documents, window))
+        stretches = keep(stretches.repartitionByRange(*order).sortWithinPartitions(*order))
+
+    suffix_bytes = stretches.agg(F.sum(size / (windows + window - 1) * window * windows)).first()[0] or 1
+    turns = math.ceil(suffix_bytes / (documents.agg(F.sum(size)).first()[0] or 1) / settings.shuffle_ratio)
+    crowded = crowded_prefixes(stretches, settings)
+    filings = (file_by_prefix(stretches, crowded, window, turn, turns) for turn in range(turns))
+    return reduce(DataFrame.unionByName, (materialize(_repeats_in_subtrees(filed, settings)) for filed in filings))
 
 
 def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
@@ -331,8 +348,7 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
 
     spark, documents = documents.sparkSession, _in_corpus_order(documents)
     with scratch_scope(spark) as keep, shuffles_freed(spark):
-        stretches = materialize(_stretches(documents, settings.window))
-        repeats = keep(_repeated_windows(stretches, settings).distinct())
+        repeats = keep(_repeated_windows(documents, settings).distinct())
     result = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
     return _with_runs(documents, repeats).mapInArrow(cut, f"{result}, kept_text string")
 
