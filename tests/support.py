@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from waybill.catalog import sql_definition
 from waybill.schema import BUSINESS_LIMITS, INPUT_TABLES, OPERATIONS_TABLES, SUPPORT_TABLES, Table
-from waybill.session import MIN_SLICE_ROWS, MIN_STEP_ROWS
+from waybill.session import FILE_BYTES, MIN_SLICE_ROWS, MIN_STEP_ROWS, SMALL_TABLE_BYTES
 from waybill.sources.parquet_store import ParquetStore
 from waybill.sources.stores import Stores
 
@@ -75,6 +75,35 @@ def use_small_slices(spark) -> None:
         spark.conf.set(setting, "8")
 
 
+def use_small_files(spark, file_bytes: int = 20_000) -> None:
+    """Make a session spread a few thousand rows over several files, and thin every table before a join."""
+    spark.conf.set(FILE_BYTES, str(file_bytes))
+    spark.conf.set(SMALL_TABLE_BYTES, "0")
+
+
+def files_of(store: ParquetStore, name: str) -> set[str]:
+    """The files that make up a stored table."""
+    return set(store.read(name).inputFiles())
+
+
+@contextmanager
+def files_loaded(*stores: ParquetStore) -> Iterator[list[set[str]]]:
+    """Gather the files of every scan that some stores set up within a block."""
+    scans = []
+    for store in stores:
+
+        def load(staged, real=store.load):
+            scans.append(set((rows := real(staged)).inputFiles()))
+            return rows
+
+        store.load = load
+    try:
+        yield scans
+    finally:
+        for store in stores:
+            del store.load
+
+
 class Stopped(Exception):
     """Stands for the loss of the process."""
 

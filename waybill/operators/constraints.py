@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from waybill.functions.nulls import filled, or_zero
 from waybill.operators.joins import flag_matches, skew_ready
+from waybill.operators.membership import narrowed
 from waybill.schema import CORE_TABLES, Field, Table
 
 NOT_NULL, DOMAIN, RANGE, LENGTH, OVERFLOW = ROW_RULES = ("not_null", "domain", "range", "length", "overflow")
@@ -140,7 +141,7 @@ def judge_deletes(requests: DataFrame, table: Table, read: TableReader) -> DataF
     # If the requests are a small table, the optimizer moves the semi join ahead of the shuffle.
     requested = requests.where(filled(key)).select(key).distinct()
     counts = (
-        reduce(DataFrame.unionByName, [mentions(read(table), key, "stored"), *children])
+        narrowed(reduce(DataFrame.unionByName, [mentions(read(table), key, "stored"), *children]), requests, key)
         .groupBy(key)
         .agg(*(F.count_if(F.col("role") == role).alias(role) for role in ("stored", "blocking", "cascading")))
         .join(requested, key, "left_semi")
@@ -152,3 +153,8 @@ def judge_deletes(requests: DataFrame, table: Table, read: TableReader) -> DataF
         F.when(outcome == RESTRICTED, F.col("blocking")).otherwise(0).alias("blocking"),
         F.when(outcome == DELETED, F.col("cascading")).otherwise(0).alias("cascading"),
     )
+
+
+def deleted(judged: DataFrame) -> DataFrame:
+    """Those rows of `judge_deletes` whose delete goes through."""
+    return judged.where(F.col("outcome") == DELETED)

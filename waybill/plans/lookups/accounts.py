@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.dates import CLOSING_TIME, clock, month_start
 from waybill.functions.money import as_total, raised, total
+from waybill.operators.membership import narrowed
 from waybill.plans.measures import payments_with_vehicle_type, with_payments
 from waybill.schema import MAINTENANCE, PAYMENTS, SHIPMENTS, TOTAL, VEHICLES
 from waybill.sources.inputs import Source, read_table, read_tables
@@ -29,7 +30,8 @@ def payments_by_vehicle(spark: SparkSession, source: Source) -> DataFrame:
 def payments_with_shipment_status(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """The support store's payments, each with its shipment's status from the operations store."""
     stores = stores or Stores.trial(spark, data_dir)
-    joined = stores.read(PAYMENTS).join(stores.read(SHIPMENTS), "shipment_id")
+    payments = stores.read(PAYMENTS)
+    joined = payments.join(narrowed(stores.read(SHIPMENTS), payments, "shipment_id"), "shipment_id")
     return joined.select("payment_id", "shipment_id", "amount", "status")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions.nulls import filled
 from waybill.functions.text import read_number, read_time
 from waybill.operators.changelog import with_op
+from waybill.operators.membership import thinned
 from waybill.plans.graphs.facts import REGISTERED_ON
 from waybill.schema import CORE_TABLES, ID, INSERT, MAINTENANCE, MAINTENANCE_CHANGES, TIME, TRIPLE, VEHICLES
 from waybill.sources.inputs import Source, read_table, read_tables
@@ -61,7 +62,8 @@ def never_serviced_vehicles(spark: SparkSession, source: Source) -> DataFrame:
 def vehicles_with_new_bills(spark: SparkSession, source: Source) -> DataFrame:
     """The vehicles that the maintenance log's inserts would touch."""
     vehicles, log = read_tables(spark, source, VEHICLES, MAINTENANCE_CHANGES)
-    return vehicles.join(with_op(log, INSERT).select("vehicle_id").distinct(), "vehicle_id", "left_semi")
+    named = with_op(log, INSERT).select("vehicle_id")
+    return thinned(vehicles, named, "vehicle_id").join(named.distinct(), "vehicle_id", "left_semi")
 
 
 def vehicle_facts(spark: SparkSession, source: Source) -> DataFrame:

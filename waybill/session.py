@@ -20,7 +20,21 @@ MIN_STEP_ROWS = "spark.waybill.minStepRows"
 # A table that a stream keeps current is rewritten whole once in this many batches.
 FOLD_EVERY = "spark.waybill.foldEveryBatches"
 
-_DEFAULTS = {MIN_SLICE_ROWS: 10_000, MIN_STEP_ROWS: 50_000, FOLD_EVERY: 16}
+# The size of a stored table's files, which is also what a change to a single row rewrites.
+FILE_BYTES = "spark.waybill.fileBytes"
+# The number of hash partitions in which a stream starts to keep its state.
+STATE_PARTITIONS = "spark.waybill.statePartitions"
+# A table up to this size is joined to a batch as it is, without first being thinned to the batch's keys.
+SMALL_TABLE_BYTES = "spark.waybill.smallTableBytes"
+
+_DEFAULTS = {
+    MIN_SLICE_ROWS: 10_000,
+    MIN_STEP_ROWS: 50_000,
+    FOLD_EVERY: 16,
+    FILE_BYTES: 64 * 2**20,
+    STATE_PARTITIONS: 16,
+    SMALL_TABLE_BYTES: 10 * 2**20,
+}
 
 # The folders that `materialize` has made within the innermost `scratch_scope`.
 _SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
@@ -60,6 +74,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of a size. It is right for a scan of files, and can be far too high for a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that all executors can reach.
 
