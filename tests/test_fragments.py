@@ -17,9 +17,10 @@ from waybill.plans.distribution.fragments import (
     shipments_by_status,
     write_fragment,
 )
-from waybill.plans.distribution.placement import fleet_sharding
+from waybill.plans.distribution.replicas import compare_replicas
 from waybill.plans.distribution.routing import fragment_migration, fragment_write_routing
-from waybill.plans.distribution.updates import compare_replicas, remote_status_update, shipment_restrict_delete
+from waybill.plans.distribution.shards import fleet_sharding
+from waybill.plans.distribution.updates import remote_status_update, shipment_restrict_delete
 from waybill.plans.lifecycle.housekeeping import respell_cancellations
 from waybill.plans.quality.checks import check_foreign_key
 from waybill.schema import PAYMENTS, SHIPMENTS

@@ -59,11 +59,13 @@ def test_row_filters_reach_the_files_and_need_no_shuffle(spark, sample_dir, job,
 
 
 def test_a_filter_on_status_reads_one_fragment(spark, awkward_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     shipment_fragmentation(spark, awkward_dir)
     plan = plan_of(spark.table("shipment_all").where(has_status("Delivered")))
     assert "/shipment_b/" in plan and "/shipment_a/" not in plan
     plain_plan = plan_of(spark.sql("SELECT * FROM shipment_all WHERE status = 'Delivered'"))
-    assert plain_plan.count("EqualTo(status,Delivered)") == 2
+    (scan,) = re.findall("Location: .*", plain_plan)
+    assert "/shipment_b/" in scan and scan.endswith("=Delivered]")
 
 
 def test_bucketed_copies_join_without_a_shuffle(spark, sample_dir, tmp_path):

@@ -1,6 +1,8 @@
 """Cheap figures that show whether a table arrived whole in another store."""
 
-from pyspark.sql import Column, DataFrame
+import threading
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from waybill.functions.nulls import or_zero
@@ -8,6 +10,9 @@ from waybill.functions.nulls import or_zero
 # The prime by which the business has always reduced keys for its checksums.
 CHECKSUM_MODULUS = 97
 
+# Observed figures come by an event, which a very busy Spark may drop.
+_SECONDS_TO_WAIT = 60
+
 
 class ReconciliationError(RuntimeError):
     """Stored rows do not add up to the rows that were meant to be stored."""
@@ -25,3 +30,26 @@ def measure(rows: DataFrame, key: str, **labels: str | int) -> DataFrame:
         F.count("*").alias("row_count"),
         key_checksum(F.col(key)).alias("checksum"),
     )
+
+
+class Tally:
+    """The row count and key checksum of some rows, taken as they are written so that they are read only once."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._rows, self._key, self._observation = rows, key, None
+
+    def watched(self) -> DataFrame:
+        """The rows, to be handed straight to one writer. In its last stage, a repeated task counts only once."""
+        self._observation = Observation()
+        figures = F.count(F.lit(1)).alias("row_count"), key_checksum(F.col(self._key)).alias("checksum")
+        return self._rows.observe(self._observation, *figures)
+
+    def figures(self) -> tuple[int, int]:
+        """The two figures after the write. If there was none, as in a resumed run, the rows are read for them."""
+        seen = {}
+        if self._observation is not None:
+            waiting = threading.Thread(target=lambda: seen.update(self._observation.get), daemon=True)
+            waiting.start()
+            waiting.join(_SECONDS_TO_WAIT)
+        figures = seen or measure(self._rows, self._key).first()
+        return figures["row_count"], figures["checksum"]

@@ -14,12 +14,14 @@ from waybill.functions.dates import day_start, plus_days
 from waybill.operators.changelog import once_each, with_op
 from waybill.operators.checksums import ReconciliationError
 from waybill.operators.constraints import TableReader, look_up_parents, reason, row_rules
-from waybill.operators.mutations import conform, delete_keys
+from waybill.operators.membership import narrowed
+from waybill.operators.mutations import conform
 from waybill.operators.sequences import assign_ids, highest_id
 from waybill.plans.distribution.fragments import carry_to_fragments
 from waybill.schema import INSERT, MONEY, PAYMENTS, PLANNED_TRIP_DAYS, SHIPMENT_CHANGES, SHIPMENT_STATUSES, SHIPMENTS
 from waybill.session import at_once, materialize
 from waybill.sources.inputs import read_table
+from waybill.sources.layout import NumberedTable
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 
@@ -34,19 +36,21 @@ def check_bookings(log: DataFrame, read: TableReader, statuses: Sequence[str]) -
     """The bookings that wait for an id, each with the `reason` why its shipment or payment is invalid."""
     waiting = with_op(log, INSERT).where(F.col("shipment_id").isNull())
     bookings = once_each(waiting.select("*", "payment.*"), "changed_at", *_BOOKED)
-    looked_up, key_rules = look_up_parents(bookings, SHIPMENTS.foreign_keys, read)
+    looked_up, key_rules = look_up_parents(
+        bookings, SHIPMENTS.foreign_keys, lambda parent: narrowed(read(parent), waiting, parent.id)
+    )
     fields = (field for field in SHIPMENTS.fields + PAYMENTS.fields if field.name in _BOOKED)
     rules = row_rules(replace(field, allowed=tuple(statuses)) if field.name == "status" else field for field in fields)
     return looked_up.select(*bookings.columns, reason(rules + key_rules).alias("reason"))
 
 
-def number_bookings(valid: DataFrame, shipments: DataFrame, payments: DataFrame) -> DataFrame:
+def number_bookings(valid: DataFrame, last_shipment_id: int, last_payment_id: int) -> DataFrame:
     """Give valid bookings their dates, and the next free shipment and payment ids in order of arrival."""
     booked_on = day_start("changed_at")
     return assign_ids(valid, "number", "change_id").select(
         "change_id",
-        (F.col("number") + highest_id(shipments, SHIPMENTS.id)).alias("shipment_id"),
-        (F.col("number") + highest_id(payments, PAYMENTS.id)).alias("payment_id"),
+        (F.col("number") + last_shipment_id).alias("shipment_id"),
+        (F.col("number") + last_payment_id).alias("payment_id"),
         "vehicle_id",
         "driver_id",
         "route_id",
@@ -63,11 +67,16 @@ def record_bookings(
     transaction: Transaction, read: TableReader, log: DataFrame, statuses: Sequence[str] = SHIPMENT_STATUSES
 ) -> DataFrame:
     """Number, record and return the log's new valid bookings, and quarantine the invalid ones."""
-    checked = materialize(check_bookings(transaction.store.not_in(BOOKINGS, log), read, statuses))
+    checked, *last_ids = at_once(
+        log.sparkSession,
+        lambda: materialize(check_bookings(transaction.store.not_in(BOOKINGS, log), read, statuses)),
+        NumberedTable.of(transaction.store, SHIPMENTS).last_id,
+        lambda: highest_id(read(PAYMENTS), PAYMENTS.id),
+    )
     is_valid = F.col("reason").isNull()
     numbered, _ = at_once(
         log.sparkSession,
-        lambda: number_bookings(checked.where(is_valid), read(SHIPMENTS), read(PAYMENTS)),
+        lambda: number_bookings(checked.where(is_valid), *last_ids),
         lambda: transaction.append_new_changes(QUARANTINE, checked.where(~is_valid)),
     )
     return transaction.append(BOOKINGS, numbered)
@@ -92,15 +101,15 @@ def booking_linked_insert(spark: SparkSession, data_dir: str, stores: Stores | N
 
     booked = stores.operations.commit("book-shipments", store_shipments).written(BOOKINGS)
     store_booked_payments(stores, booked, "book-payments")
-    carry_to_fragments(stores, "book-shipments", added=booked)
+    carry_to_fragments(stores, "book-shipments", booked)
     return booked
 
 
 def in_doubt(log: DataFrame, shipments: DataFrame, payments: DataFrame) -> DataFrame:
     """The stored shipments that a booking names and no payment does, with `booked_at`."""
     booked = with_op(log, INSERT).groupBy("shipment_id").agg(F.min("changed_at").alias("booked_at"))
-    unpaid = booked.join(payments.select("shipment_id").distinct(), "shipment_id", "left_anti")
-    return shipments.join(unpaid, "shipment_id")
+    paid = narrowed(payments.select("shipment_id"), log, "shipment_id").distinct()
+    return narrowed(shipments, log, "shipment_id").join(booked.join(paid, "shipment_id", "left_anti"), "shipment_id")
 
 
 def find_incomplete_writes(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
@@ -133,10 +142,10 @@ def incomplete_booking_rollback(spark: SparkSession, data_dir: str, stores: Stor
 
     def roll_back(transaction: Transaction) -> None:
         recorded = transaction.append(ROLLED_BACK, doubtful())
-        transaction.replace(SHIPMENTS.name, delete_keys(stores.read(SHIPMENTS), recorded, "shipment_id"))
+        NumberedTable.of(stores.operations, SHIPMENTS).delete_keys(transaction, recorded)
 
-    stores.operations.commit("roll-back-bookings", roll_back)
-    carry_to_fragments(stores, "roll-back-bookings")
+    rolled_back = stores.operations.commit("roll-back-bookings", roll_back).written(ROLLED_BACK)
+    carry_to_fragments(stores, "roll-back-bookings", rolled_back)
     if left := doubtful().count():
         raise ReconciliationError(f"{left} bookings are still in doubt after the rollback")
     return stores.read(SHIPMENTS)

@@ -1,12 +1,14 @@
 """Shipments split by status: fragment A in the local store and fragment B in the remote one.
 
 The operations store is the local one and the support store the remote one. Shipments whose status
-fits neither fragment are set aside in the local store.
+fits neither fragment are set aside in the local store. A fragment has a folder for each of its
+statuses, so a query on the view over both reads only those that it asks for.
 
 The `shipments` table stays the one source of truth. Every job decides from it and commits to it
-first, and then carries its change over to the fragments, if there are any.
+first, and then carries the shipments that it changed over to the fragments, if there are any.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 from waybill.operators.checksums import ReconciliationError, measure
 from waybill.schema import SHIPMENTS, VEHICLES
 from waybill.session import at_once, materialize, side_by_side
-from waybill.sources.store import Store, Transaction
+from waybill.sources.layout import RangedTable
+from waybill.sources.store import PART, Store, Transaction
 from waybill.sources.stores import Stores
 
 # The statuses that each fragment holds.
@@ -34,62 +37,84 @@ def fragment_of(status: Column) -> Column:
     return F.coalesce(*homes, F.lit(UNMATCHED))
 
 
-def _home(stores: Stores, fragment: str) -> Store:
-    return stores.support if fragment == "B" else stores.operations
+def fragment_table(stores: Stores, fragment: str) -> RangedTable:
+    """A fragment's table, in the store that keeps it."""
+    store, statuses = stores.support if fragment == "B" else stores.operations, FRAGMENT_STATUSES.get(fragment, ())
+    return RangedTable(store, TABLES[fragment], SHIPMENTS.id, "status" if statuses else None, statuses)
 
 
-def _is_split(stores: Stores) -> bool:
-    return all(_home(stores, fragment).has(table) for fragment, table in TABLES.items())
+def _stored(stores: Stores) -> list[bool]:
+    return [fragment_table(stores, fragment).store.has(table) for fragment, table in TABLES.items()]
 
 
 def read_fragment(stores: Stores, fragment: str) -> DataFrame:
     """A stored fragment, with the declared columns of a shipment."""
-    return _home(stores, fragment).read(TABLES[fragment]).to(SHIPMENTS.schema)
+    return fragment_table(stores, fragment).read().to(SHIPMENTS.schema)
 
 
-def write_fragment(transaction: Transaction, fragment: str, rows: DataFrame, append: bool = False) -> None:
-    """Replace or extend a fragment. The write fails if the status of any row belongs elsewhere."""
+def _write_by_status(transaction: Transaction, fragments: list[str], rows: DataFrame) -> None:
+    """Replace some fragments of one store in a single pass, without a shuffle: ranges of ids stay together."""
+    owners = {TABLES[fragment]: FRAGMENT_STATUSES.get(fragment, [UNMATCHED]) for fragment in fragments}
+    part = F.when(F.col("status").isin(*ROUTABLE_STATUSES), F.col("status")).otherwise(UNMATCHED)
+    transaction.replace_in_parts(owners, rows.withColumn(PART, part).sortWithinPartitions(PART, SHIPMENTS.id))
+
+
+def write_fragment(transaction: Transaction, fragment: str, rows: DataFrame) -> None:
+    """Replace a fragment. The write fails if the status of any row belongs elsewhere."""
     complaint = F.format_string(f"Shipment %d does not belong in fragment {fragment}", "shipment_id")
     status = F.when(fragment_of(F.col("status")) == fragment, F.col("status")).otherwise(F.raise_error(complaint))
-    (transaction.append if append else transaction.replace)(TABLES[fragment], rows.withColumn("status", status))
+    _write_by_status(transaction, [fragment], rows.withColumn("status", status))
 
 
-def _copy_to_fragments(stores: Stores, step: str, added: DataFrame | None = None) -> None:
-    """Fill the fragments from the shipments: anew, or with those of the `added` ones that they lack."""
-    shipments = stores.read(SHIPMENTS)
+def _in_both_stores(
+    stores: Stores, step: str, write: Callable[[Transaction, list[str]], None], run_id: str | None = None
+) -> None:
+    def commit(store: Store, fragments: list[str]) -> None:
+        store.commit(step, lambda transaction: write(transaction, fragments), run_id)
 
-    def copy(transaction: Transaction, fragment: str) -> None:
-        rows = shipments.where(fragment_of(F.col("status")) == fragment)
-        if added is not None:
-            # Another job may have copied or changed these rows while this one was stopped.
-            copied = read_fragment(stores, fragment).join(added, SHIPMENTS.id, "left_semi")
-            rows = rows.join(added.join(copied, SHIPMENTS.id, "left_anti"), SHIPMENTS.id, "left_semi")
-        write_fragment(transaction, fragment, rows, append=added is not None)
+    at_once(stores.spark, lambda: commit(stores.operations, ["A", UNMATCHED]), lambda: commit(stores.support, ["B"]))
 
-    def write_local(transaction: Transaction) -> None:
-        side_by_side(stores.spark, lambda fragment: copy(transaction, fragment), ["A", UNMATCHED])
 
-    at_once(
-        stores.spark,
-        lambda: stores.operations.commit(step, write_local),
-        lambda: stores.support.commit(step, lambda transaction: copy(transaction, "B")),
-    )
+def _split(stores: Stores, step: str, run_id: str | None = None) -> None:
+    shipments, status, remote = stores.read(SHIPMENTS), F.col("status"), FRAGMENT_STATUSES["B"]
+
+    def fill(transaction: Transaction, fragments: list[str]) -> None:
+        is_own = status.isin(*remote) if fragments == ["B"] else status.isNull() | ~status.isin(*remote)
+        _write_by_status(transaction, fragments, shipments.where(is_own))
+
+    _in_both_stores(stores, step, fill, run_id)
 
 
-def carry_to_fragments(stores: Stores, step: str, added: DataFrame | None = None) -> None:
+def carry_to_fragments(stores: Stores, step: str, changed: DataFrame | None, run_id: str | None = None) -> None:
     """Bring the fragments and their view into line after `step` has changed the shipments, if they are split.
 
-    A step that only `added` rows passes them, and nothing is rewritten.
+    `changed` has the `shipment_id` of every row that was added, altered or removed, and only the files
+    that hold these are rewritten. They are copied as they are now, because another job may have changed
+    them again while this one was stopped. None stands for all shipments.
     """
-    if any(_home(stores, fragment).has(table) for fragment, table in TABLES.items()):
-        _copy_to_fragments(stores, f"{step}-in-fragments", added if _is_split(stores) else None)
-        recombine(stores)
+
+    def follow(transaction: Transaction, fragments: list[str]) -> None:
+        current = materialize(RangedTable.of(stores.operations, SHIPMENTS).look_up(changed))
+
+        def merge(fragment: str) -> None:
+            own = current.where(fragment_of(F.col("status")) == fragment)
+            fragment_table(stores, fragment).merge(transaction, changed, own)
+
+        side_by_side(stores.spark, merge, fragments)
+
+    if not any(stored := _stored(stores)):
+        return
+    if changed is not None and all(stored):
+        _in_both_stores(stores, f"{step}-in-fragments", follow, run_id)
+    else:
+        _split(stores, f"{step}-in-fragments", run_id)
+    recombine(stores)
 
 
 def split_unless_split(stores: Stores) -> None:
     """Split the shipments and publish their view, unless all fragments are there already."""
-    if not _is_split(stores):
-        _copy_to_fragments(stores, "split-shipments")
+    if not all(_stored(stores)):
+        _split(stores, "split-shipments")
         recombine(stores)
 
 
@@ -104,7 +129,7 @@ def recombine(stores: Stores) -> DataFrame:
 
 
 def has_status(*statuses: str) -> Column:
-    """A filter for `shipment_all` that also names the fragments of these statuses, so that no other is read."""
+    """A filter for `shipment_all` that names the fragments of these statuses, so that no other database is asked."""
     homes = [fragment for fragment, own in FRAGMENT_STATUSES.items() if set(own) & set(statuses)]
     return F.col("fragment").isin(homes) & F.col("status").isin(*statuses)
 
@@ -126,7 +151,7 @@ def shipment_fragmentation(spark: SparkSession, data_dir: str, stores: Stores |
     on its own, and raises `ReconciliationError` if they do not add up to the shipments.
     """
     stores = stores or Stores.trial(spark, data_dir)
-    _copy_to_fragments(stores, "split-shipments")
+    _split(stores, "split-shipments")
 
     parts = {name: read_fragment(stores, name) for name in TABLES}
     parts |= {"ALL": recombine(stores), "whole": stores.read(SHIPMENTS)}

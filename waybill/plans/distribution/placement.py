@@ -1,25 +1,17 @@
-"""Spreading the database over several stores: by table over the two usual ones, or by vehicle over shards."""
+"""Placing the core tables in the two stores."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from waybill.functions.nulls import or_zero
-from waybill.operators.checksums import ReconciliationError, measure
+from waybill.operators.checksums import ReconciliationError, Tally, measure
 from waybill.plans.distribution.fragments import carry_to_fragments
-from waybill.schema import CORE_TABLES, DRIVERS, OPERATIONS_TABLES, PAYMENTS, ROUTES, SHIPMENTS, SUPPORT_TABLES, Table
-from waybill.session import materialize, scratch_location, scratch_scope, side_by_side
-from waybill.sources.inputs import Source, read_table
-from waybill.sources.store import Store, Transaction
-from waybill.sources.stores import OPERATIONS, SUPPORT, Stores, open_store
+from waybill.schema import CORE_TABLES, OPERATIONS_TABLES, SHIPMENTS, SUPPORT_TABLES, Table
+from waybill.session import materialize, side_by_side
+from waybill.sources.inputs import read_table
+from waybill.sources.stores import OPERATIONS, SUPPORT, Stores
 
-SHARDED_PREFIX = "sharded_"
-
-_ON_EVERY_SHARD = (DRIVERS, ROUTES)
 _PLACEMENT = {OPERATIONS: OPERATIONS_TABLES, SUPPORT: SUPPORT_TABLES}
-_INPUT = "input"
 
 
 def two_store_placement(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
@@ -27,80 +19,27 @@ def two_store_placement(spark: SparkSession, data_dir: str, stores: Stores | Non
 
     The support side then sees the four operations tables as the views `operations_<table>`. Returns
     the row count and key checksum of each stored copy, and raises `ReconciliationError` if they
-    differ from those of the input.
+    differ from those of the input. Each input is scanned once, and measured on its way to the writer.
     """
     stores = stores or Stores.empty(spark)
+    given = {table.name: Tally(read_table(spark, data_dir, table), table.id) for table in CORE_TABLES}
 
     def place(table: Table) -> None:
-        rows = read_table(spark, data_dir, table)
-        stores.home(table).commit(f"place-{table.name}", lambda transaction: transaction.replace(table.name, rows))
+        step, tally = f"place-{table.name}", given[table.name]
+        stores.home(table).commit(step, lambda transaction: transaction.replace(table.name, tally.watched()))
 
     stores.create_core_tables()
     side_by_side(spark, place, CORE_TABLES)
-    carry_to_fragments(stores, f"place-{SHIPMENTS.name}")
+    carry_to_fragments(stores, f"place-{SHIPMENTS.name}", changed=None)
     stores.operations.link([table.name for table in OPERATIONS_TABLES], prefix=f"{OPERATIONS}_")
 
     per_copy = [
-        measure(rows, table.id, store=origin, table_name=table.name)
+        measure(stores.read(table), table.id, store=store_name, table_name=table.name)
         for store_name, tables in _PLACEMENT.items()
         for table in tables
-        for origin, rows in ((store_name, stores.read(table)), (_INPUT, read_table(spark, data_dir, table)))
     ]
     figures = materialize(reduce(DataFrame.unionByName, per_copy))
-    # Two rows per table, which must be equal apart from the store.
-    measured = figures.collect()
-    if len({(row.table_name, row.row_count, row.checksum) for row in measured}) != len(measured) // 2:
-        raise ReconciliationError(f"A stored table differs from its input: {measured}")
-    return figures.where(figures.store != _INPUT).withColumnRenamed("checksum", "key_checksum")
-
-
-def fleet_sharding(spark: SparkSession, source: Source, shards: Sequence[str | Store] | None = None) -> DataFrame:
-    """Spread the core tables over one store per shard, keeping each vehicle with its trips, payments and bills.
-
-    `shards` are stores, folders or JDBC URLs; a trial run uses two scratch stores. A row goes to the
-    shard that the remainder of its vehicle's id names, or without a vehicle to the first. Every
-    shard gets all drivers and routes, so it can work alone. The views `sharded_<table>` put the split
-    tables together again. Returns the row count and key checksum of each stored table, and raises
-    `ReconciliationError` if they do not add up to those of the input.
-    """
-    shards = shards or [scratch_location(spark, "shard") for _ in range(2)]
-    stores = [shard if isinstance(shard, Store) else open_store(spark, shard) for shard in shards]
-    given = {table: read_table(spark, source, table) for table in CORE_TABLES}
-    split_tables = [table for table in CORE_TABLES if table not in _ON_EVERY_SHARD]
-
-    def by_shard(table: Table) -> DataFrame:
-        """A table laid out by shard in one pass, so that each shard then reads only its own rows."""
-        rows = given[table]
-        if table is PAYMENTS:
-            rows = rows.join(given[SHIPMENTS].select("shipment_id", "vehicle_id"), "shipment_id", "left")
-        shard = F.pmod(or_zero("vehicle_id"), F.lit(len(stores))).cast("int")
-        return materialize(rows.select(*given[table].columns, shard.alias("shard")), partition_by="shard")
-
-    def fill(number: int) -> None:
-        own = given | {table: rows.where(F.col("shard") == number).drop("shard") for table, rows in dealt.items()}
-
-        def write_all(transaction: Transaction) -> None:
-            side_by_side(spark, lambda table: transaction.replace(table.name, own[table]), CORE_TABLES)
-
-        stores[number].refresh(write_all)
-
-    with scratch_scope(spark):
-        dealt = dict(zip(split_tables, side_by_side(spark, by_shard, split_tables)))
-        side_by_side(spark, fill, range(len(stores)))
-    for table in split_tables:
-        parts = [store.read(table.name) for store in stores]
-        reduce(DataFrame.unionByName, parts).createOrReplaceTempView(SHARDED_PREFIX + table.name)
-
-    per_shard = [
-        measure(store.read(table.name), table.id, shard=number, table_name=table.name)
-        for number, store in enumerate(stores)
-        for table in CORE_TABLES
-    ]
-    figures = materialize(reduce(DataFrame.unionByName, per_shard))
-    whole_copy = F.when(F.col("table_name").isin([table.name for table in _ON_EVERY_SHARD]), F.col("shard"))
-    stored = figures.groupBy("table_name", whole_copy.alias("copy")).sum("row_count", "checksum").drop("copy")
-    per_input = [measure(rows, table.id, table_name=table.name) for table, rows in given.items()]
-    expected = reduce(DataFrame.unionByName, per_input)
-    if differing := stored.subtract(expected).collect():
-        raise ReconciliationError(f"The shards do not add up to the input: {differing}")
+    for stored in figures.collect():
+        if (stored.row_count, stored.checksum) != (expected := given[stored.table_name].figures()):
+            raise ReconciliationError(f"A stored table differs from its input: {stored} against {expected}")
     return figures.withColumnRenamed("checksum", "key_checksum")

@@ -1,4 +1,4 @@
-"""The whole shipment log, with its bookings, updates and deletes, applied in one rewrite of the shipments."""
+"""The whole shipment log, with its bookings, updates and deletes, applied in one rewrite of the files concerned."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.constraints import DELETED, TableReader
-from waybill.operators.mutations import conform, update_from
+from waybill.operators.constraints import TableReader, deleted
+from waybill.operators.membership import narrowed, rows_named_by
+from waybill.operators.mutations import conform, delete_where
 from waybill.plans.distribution.bookings import BOOKINGS, ROLLED_BACK, in_doubt, record_bookings, store_booked_payments
 from waybill.plans.distribution.fragments import (
     ROUTABLE_STATUSES,
@@ -17,10 +18,11 @@ from waybill.plans.distribution.fragments import (
     read_fragment,
     split_unless_split,
 )
-from waybill.plans.distribution.updates import record_deletes, record_status_updates
+from waybill.plans.distribution.updates import DELETE_JOURNAL, UPDATE_REQUESTS, record_deletes, record_status_updates
 from waybill.schema import PAYMENTS, SHIPMENT_CHANGES, SHIPMENTS
 from waybill.session import at_once
 from waybill.sources.inputs import read_table
+from waybill.sources.layout import NumberedTable, RangedTable
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 
@@ -43,7 +45,7 @@ def apply_shipment_log(
         lambda: record_deletes(transaction, read, log),
         lambda: record_bookings(transaction, read, log, statuses),
     )
-    removed = deletes.where(F.col("outcome") == DELETED).select("shipment_id")
+    removed = deleted(deletes).select("shipment_id")
     if roll_back:
         doubtful = in_doubt(log, shipments, read(PAYMENTS)).join(removed, "shipment_id", "left_anti")
         removed = removed.union(transaction.append(ROLLED_BACK, doubtful).select("shipment_id"))
@@ -51,13 +53,22 @@ def apply_shipment_log(
     changes = updates.select("shipment_id", F.col("status").alias("new_status")).join(
         removed.withColumn("is_removed", F.lit(True)), "shipment_id", "full"
     )
-    remaining = (
-        shipments.join(changes, "shipment_id", "left")
-        .where(F.isnull("is_removed"))
-        .withColumn("status", F.coalesce("new_status", "status"))
-        .select(*SHIPMENTS.columns)
+    named = removed.union(updates.select("shipment_id"))
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        kept = delete_where(rows.join(changes, "shipment_id", "left"), F.col("is_removed"))
+        return kept.withColumn("status", F.coalesce("new_status", "status")).select(*SHIPMENTS.columns)
+
+    NumberedTable.of(transaction.store, SHIPMENTS).rewrite(
+        transaction, lambda rows: rows_named_by(named, rows, "shipment_id"), remaining, conform(booked, SHIPMENTS.fields)
     )
-    transaction.replace(SHIPMENTS.name, remaining.unionByName(conform(booked, SHIPMENTS.fields)))
+
+
+def shipments_in_log(applied: Transaction) -> DataFrame:
+    """The `shipment_id` of all shipments that a step with `apply_shipment_log` may have changed."""
+    records = [applied.written(name) for name in (UPDATE_REQUESTS, BOOKINGS, ROLLED_BACK) if name in applied.writes]
+    records.append(deleted(applied.written(DELETE_JOURNAL)))
+    return reduce(DataFrame.unionByName, (rows.select("shipment_id") for rows in records))
 
 
 def fragment_write_routing(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
@@ -73,7 +84,7 @@ def fragment_write_routing(spark: SparkSession, data_dir: str, stores: Stores |
         "route-shipments", lambda transaction: apply_shipment_log(transaction, stores.read, log, ROUTABLE_STATUSES)
     )
     store_booked_payments(stores, routed.written(BOOKINGS), "route-payments")
-    carry_to_fragments(stores, "route-shipments")
+    carry_to_fragments(stores, "route-shipments", shipments_in_log(routed))
     split_unless_split(stores)
     fragments = [read_fragment(stores, name).select(F.lit(name).alias("fragment"), "*") for name in TABLES]
     return reduce(DataFrame.unionByName, fragments)
@@ -87,10 +98,12 @@ def fragment_migration(spark: SparkSession, data_dir: str, stores: Stores | None
     stores = stores or Stores.trial(spark, data_dir)
 
     def migrate(transaction: Transaction) -> None:
-        shipments, log = stores.read(SHIPMENTS), read_table(spark, data_dir, SHIPMENT_CHANGES)
+        shipments, log = RangedTable.of(stores.operations, SHIPMENTS), read_table(spark, data_dir, SHIPMENT_CHANGES)
+        updates = record_status_updates(transaction, stores.read, log, ROUTABLE_STATUSES)
         changed = (
-            shipments.select("shipment_id", F.col("status").alias("old_status"))
-            .join(record_status_updates(transaction, stores.read, log, ROUTABLE_STATUSES), "shipment_id")
+            narrowed(shipments.read(), transaction.written(UPDATE_REQUESTS), "shipment_id")
+            .select("shipment_id", F.col("status").alias("old_status"))
+            .join(updates, "shipment_id")
             .where(~F.col("status").eqNullSafe(F.col("old_status")))
             .select(
                 "shipment_id",
@@ -100,10 +113,9 @@ def fragment_migration(spark: SparkSession, data_dir: str, stores: Stores | None
                 F.col("status").alias("new_status"),
             )
         )
-        moves, new_status = transaction.append(MOVES, changed), {"status": F.col("source.new_status")}
-        transaction.replace(SHIPMENTS.name, update_from(shipments, moves, "shipment_id", new_status))
+        shipments.update_from(transaction, transaction.append(MOVES, changed), {"status": F.col("source.new_status")})
 
     moves = stores.operations.commit("migrate-shipments", migrate).written(MOVES)
-    carry_to_fragments(stores, "migrate-shipments")
+    carry_to_fragments(stores, "migrate-shipments", moves)
     split_unless_split(stores)
     return moves.where(F.col("from_fragment") != F.col("to_fragment"))

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from waybill.functions.dates import CLOSING_TIME, clock, plus_days
 from waybill.functions.nulls import filled, is_true
 from waybill.operators.changelog import latest, once_each, with_op
-from waybill.operators.constraints import DELETED, DOMAIN, NOT_FOUND, TableReader, judge_deletes
+from waybill.operators.constraints import DOMAIN, NOT_FOUND, TableReader, deleted, judge_deletes
 from waybill.operators.joins import flag_matches
-from waybill.operators.mutations import delete_keys, update_from
+from waybill.operators.membership import rows_named_by
 from waybill.plans.distribution.fragments import carry_to_fragments
 from waybill.schema import DELETE, OPEN, PLANNED_TRIP_DAYS, SHIPMENT_CHANGES, SHIPMENT_STATUSES, SHIPMENTS, UPDATE
 from waybill.sources.inputs import Source, read_table
-from waybill.sources.store import Store, Transaction
+from waybill.sources.layout import NumberedTable, RangedTable
+from waybill.sources.store import Transaction
 from waybill.sources.stores import OPERATIONS, SUPPORT, Stores
 
 UPDATE_REQUESTS = "status_update_requests"
@@ -38,7 +39,7 @@ def record_status_updates(
     """Record the log's new updates, set aside those that cannot act, and return each shipment's last `status`."""
     updates = once_each(with_op(log, UPDATE), "node", "op", "changed_at", "shipment_id", "status")
     requests = transaction.append_new_changes(UPDATE_REQUESTS, updates)
-    named = read(SHIPMENTS).join(requests, "shipment_id", "left_semi")
+    named = rows_named_by(requests, read(SHIPMENTS), "shipment_id")
     reason = F.when(~is_true(F.col("status").isin(*statuses)), f"{DOMAIN}:status").when(~F.col("found"), NOT_FOUND)
     checked = flag_matches(requests, named, "shipment_id", "found").select(*requests.columns, reason.alias("reason"))
     transaction.append(QUARANTINE, checked.where(F.isnotnull("reason")))
@@ -55,16 +56,16 @@ def remote_status_update(spark: SparkSession, data_dir: str, stores: Stores | No
     """Give each stored shipment the status of its last update from either node, and return them all.
 
     Updates with a status that is not allowed, or for a shipment that is not there, are set aside.
+    Only the files that hold an updated shipment are rewritten.
     """
     stores = stores or Stores.trial(spark, data_dir)
 
     def update(transaction: Transaction) -> None:
         last = record_status_updates(transaction, stores.read, read_table(spark, data_dir, SHIPMENT_CHANGES))
-        updated = update_from(stores.read(SHIPMENTS), last, "shipment_id", {"status": F.col("source.status")})
-        transaction.replace(SHIPMENTS.name, updated)
+        RangedTable.of(stores.operations, SHIPMENTS).update_from(transaction, last, {"status": F.col("source.status")})
 
-    stores.operations.commit("update-statuses", update)
-    carry_to_fragments(stores, "update-statuses")
+    requests = stores.operations.commit("update-statuses", update).written(UPDATE_REQUESTS)
+    carry_to_fragments(stores, "update-statuses", valid_status_updates(requests))
     return stores.read(SHIPMENTS)
 
 
@@ -74,11 +75,10 @@ def shipment_restrict_delete(spark: SparkSession, data_dir: str, stores: Stores
 
     def delete(transaction: Transaction) -> None:
         judged = record_deletes(transaction, stores.read, read_table(spark, data_dir, SHIPMENT_CHANGES))
-        deleted = judged.where(F.col("outcome") == DELETED)
-        transaction.replace(SHIPMENTS.name, delete_keys(stores.read(SHIPMENTS), deleted, "shipment_id"))
+        NumberedTable.of(stores.operations, SHIPMENTS).delete_keys(transaction, deleted(judged))
 
     judged = stores.operations.commit("delete-shipments", delete).written(DELETE_JOURNAL)
-    carry_to_fragments(stores, "delete-shipments")
+    carry_to_fragments(stores, "delete-shipments", deleted(judged))
     return judged.select("shipment_id", "outcome", F.col("blocking").alias("blocking_payments"))
 
 
@@ -96,30 +96,6 @@ def find_update_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def compare_replicas(operations: Store, support: Store) -> DataFrame:
-    """The shipments on which two stores' copies disagree: missing from one, or in another status.
-
-    A key checksum only hints at the first kind of difference and cannot see the second.
-    """
-
-    def copy(store: Store, node: str) -> DataFrame:
-        return store.read(SHIPMENTS.name).select("shipment_id", F.struct("status").alias(node))
-
-    ours, theirs = F.col(OPERATIONS), F.col(SUPPORT)
-    difference = F.when(theirs.isNull(), "only_operations").when(ours.isNull(), "only_support").otherwise("status")
-    return (
-        copy(operations, OPERATIONS)
-        .join(copy(support, SUPPORT), "shipment_id", "full")
-        .where(~ours.eqNullSafe(theirs))
-        .select(
-            "shipment_id",
-            difference.alias("difference"),
-            ours["status"].alias("operations_status"),
-            theirs["status"].alias("support_status"),
-        )
-    )
-
-
 def remote_overdue_shipments(
     spark: SparkSession, data_dir: str, stores: Stores | None = None, as_of: datetime = CLOSING_TIME
 ) -> DataFrame:

@@ -14,12 +14,12 @@ from waybill.operators.mutations import delete_keys
 from waybill.operators.replay import APPLIED, applied
 from waybill.plans.distribution import bookings, updates
 from waybill.plans.distribution.fragments import carry_to_fragments
-from waybill.plans.distribution.routing import apply_shipment_log
+from waybill.plans.distribution.routing import apply_shipment_log, shipments_in_log
 from waybill.plans.lifecycle.loading import fleet_store_load
 from waybill.plans.measures import with_totals
 from waybill.plans.register import transactions
-from waybill.plans.workshop.bills import mark_serviced
-from waybill.plans.workshop.changes import JOURNAL, TOTAL_CHANGES, merge_log
+from waybill.plans.workshop.books import BillChange, Books, mark_serviced
+from waybill.plans.workshop.changes import JOURNAL, TOTAL_CHANGES, journal_log
 from waybill.plans.workshop.limits import active_threshold, spending_rules, threshold_cents
 from waybill.plans.workshop.totals import changed_totals
 from waybill.schema import (
@@ -83,9 +83,15 @@ def full_change_replay(
             return vehicles if table is VEHICLES else bills if table is MAINTENANCE else stores.read(table)
 
         def merge_bills(support: Transaction) -> None:
-            limit = threshold_cents(active_threshold(spending_rules(stores, data_dir)))
-            merged = merge_log(support, read_replayed, data_dir, transactional=True, ceiling=limit)
-            support.append(TOTAL_CHANGES, changed_totals(vehicles, bills, merged, as_of))
+            books, limit = Books(stores), threshold_cents(active_threshold(spending_rules(stores, data_dir)))
+            cascade, logged = at_once(
+                spark,
+                lambda: BillChange.of(books.bills.look_up(deleted, "vehicle_id"), {}, is_deleted=True),
+                lambda: journal_log(support, read_replayed, data_dir, transactional=True, ceiling=limit),
+            )
+            audited = changed_totals(with_totals(vehicles, bills), logged.deltas(), as_of)
+            change = cascade.joined_with(logged)
+            at_once(spark, lambda: books.write(support, change), lambda: support.append(TOTAL_CHANGES, audited))
 
         def replay_bills() -> None:
             merged = stores.support.commit("replay-bills", merge_bills)
@@ -101,7 +107,7 @@ def full_change_replay(
 
     replayed = stores.operations.commit("replay-operations", replay_operations)
     bookings.store_booked_payments(stores, replayed.written(bookings.BOOKINGS), "replay-payments")
-    carry_to_fragments(stores, "replay-operations")
+    carry_to_fragments(stores, "replay-operations", shipments_in_log(replayed))
 
     per_table = [measure(stores.read(table), table.id, table_name=table.name) for table in CORE_TABLES]
     figures = reduce(DataFrame.unionByName, per_table)

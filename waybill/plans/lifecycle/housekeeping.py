@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import CLOSING_TIME
-from waybill.operators.mutations import add_column, delete_where, update_where
-from waybill.plans.distribution.fragments import carry_to_fragments
+from waybill.operators.mutations import add_column
+from waybill.plans.distribution.fragments import TABLES, carry_to_fragments, fragment_table
+from waybill.plans.workshop.books import BillChange, Books
 from waybill.plans.workshop.totals import open_audit, with_stored_totals
 from waybill.schema import CANCELLED, MAINTENANCE, SHIPMENTS, VEHICLE_AUDIT, VEHICLE_TOTAL, VEHICLES
+from waybill.session import estimated_bytes
+from waybill.sources.layout import RangedTable
+from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 
+RESPELT = "respelt_shipments"
+
 
 def stored_table(
     spark: SparkSession, data_dir: str, stores: Stores | None = None, name: str = SHIPMENTS.name
@@ -21,10 +27,32 @@ def stored_table(
     return (stores.operations if stores.operations.has(name) else stores.support).read(name)
 
 
+def lay_out_table(
+    spark: SparkSession, data_dir: str, stores: Stores | None = None, name: str = SHIPMENTS.name
+) -> DataFrame:
+    """Rewrite a table or journal as files of even size that each hold one range of its first column, and return it.
+
+    Run this on a table that was copied in as it came, or that has had many small appends. A lookup or a
+    change of a few ids then opens and rewrites only a few files.
+    """
+    stores = stores or Stores.trial(spark, data_dir)
+    store = stores.operations if stores.operations.has(name) else stores.support
+    fragments = {table: fragment_table(stores, fragment) for fragment, table in TABLES.items()}
+    table = fragments.get(name) or RangedTable(store, name, store.schema(name).names[0])
+    store.refresh(lambda transaction: table.replace(transaction, table.read(), estimated_bytes(table.read())))
+    return table.read()
+
+
 def add_total_column(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """Give the stored vehicles their `total_maintenance_cost` column, at 0, unless they have it."""
     stores = stores or Stores.trial(spark, data_dir)
-    return stores.rewrite(VEHICLES, "add-total-column", lambda vehicles: add_column(vehicles, VEHICLE_TOTAL))
+
+    def widen(transaction: Transaction) -> None:
+        if VEHICLE_TOTAL.name not in (vehicles := stores.read(VEHICLES)).columns:
+            transaction.replace(VEHICLES.name, add_column(vehicles, VEHICLE_TOTAL))
+
+    stores.operations.commit("add-total-column", widen)
+    return stores.read(VEHICLES)
 
 
 def note_vehicle_totals(
@@ -40,13 +68,25 @@ def note_vehicle_totals(
 def respell_cancellations(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """Give all cancelled shipments the one spelling that the rules allow, and return the shipments."""
     stores = stores or Stores.trial(spark, data_dir)
-    is_cancelled, spelling = F.col("status").isin(*CANCELLED), {"status": F.lit(CANCELLED[0])}
-    stores.rewrite(SHIPMENTS, "respell-cancellations", lambda rows: update_where(rows, is_cancelled, spelling))
-    carry_to_fragments(stores, "respell-cancellations")
+    shipments, is_misspelt = RangedTable.of(stores.operations, SHIPMENTS), F.col("status").isin(*CANCELLED[1:])
+
+    def respell(transaction: Transaction) -> None:
+        transaction.append(RESPELT, shipments.read().where(is_misspelt).select("shipment_id"))
+        shipments.update_where(transaction, is_misspelt, {"status": F.lit(CANCELLED[0])})
+
+    respelt = stores.operations.commit("respell-cancellations", respell).written(RESPELT)
+    carry_to_fragments(stores, "respell-cancellations", respelt)
     return stores.read(SHIPMENTS)
 
 
 def purge_negative_bills(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """Delete the bills with a cost below 0 and return the others. One without a cost stays."""
     stores = stores or Stores.trial(spark, data_dir)
-    return stores.rewrite(MAINTENANCE, "purge-negative-bills", lambda bills: delete_where(bills, F.col("cost") < 0))
+    books = Books(stores)
+
+    def purge(transaction: Transaction) -> None:
+        books.write(transaction, BillChange.of(books.bills.read().where(F.col("cost") < 0), {}, is_deleted=True))
+
+    stores.support.commit("purge-negative-bills", purge)
+    books.follow("purge-negative-bills-in-totals")
+    return books.bills.read()

@@ -10,8 +10,9 @@ from waybill.operators.constraints import validate
 from waybill.operators.mutations import add_column
 from waybill.plans.distribution.fragments import carry_to_fragments
 from waybill.schema import DRIVERS, MAINTENANCE, PAYMENTS, ROUTES, SHIPMENTS, VEHICLE_TOTAL, VEHICLES, Table
-from waybill.session import side_by_side
+from waybill.session import estimated_bytes, side_by_side
 from waybill.sources.inputs import read_table
+from waybill.sources.layout import in_id_ranges
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 
@@ -25,18 +26,19 @@ def rejected_table(table: Table) -> str:
 
 
 def load_table(stores: Stores, table: Table, rows: DataFrame) -> DataFrame:
-    """Append the valid ones of `rows` to a table, set the others aside, and return one row of counts."""
+    """Append the valid ones of `rows` to a table in ranges of ids, set the others aside, and return their counts."""
 
     def sort_out(transaction: Transaction) -> None:
         stored = stores.read(table)
         checked = validate(rows, table, stores.read, None if stored.isEmpty() else stored)
         if VEHICLE_TOTAL.name in stored.columns:
             checked = add_column(checked, VEHICLE_TOTAL)
-        transaction.append_or_set_aside(table.name, rejected_table(table), checked)
+        ranged = in_id_ranges(checked, [F.isnull("reason").cast("string"), table.id], estimated_bytes(rows))
+        transaction.append_or_set_aside(table.name, rejected_table(table), ranged)
 
     done = stores.home(table).commit(f"load-{table.name}", sort_out)
     if table is SHIPMENTS:
-        carry_to_fragments(stores, f"load-{table.name}", added=done.written(table.name))
+        carry_to_fragments(stores, f"load-{table.name}", done.written(table.name))
     loaded = done.written(table.name).select(table.id, F.lit(True).alias("loaded"))
     rejected = done.written(rejected_table(table)).select(table.id, F.lit(False))
     return loaded.union(rejected).agg(

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import as_total
 from waybill.operators.changelog import latest, once_each, with_op
-from waybill.operators.constraints import DELETED, PRIMARY_KEY, UNIQUE, Rule, judge_deletes, row_rules
+from waybill.operators.constraints import PRIMARY_KEY, UNIQUE, Rule, deleted, judge_deletes, row_rules
 from waybill.operators.joins import skew_ready
-from waybill.operators.mutations import add_column, delete_keys, upsert
+from waybill.operators.mutations import add_column
 from waybill.schema import DELETE, INSERT, MAINTENANCE, OPS, VEHICLE_CHANGES, VEHICLE_TOTAL, VEHICLES
-from waybill.session import materialize
+from waybill.session import at_once, materialize
 from waybill.sources.inputs import read_table, read_unjournaled
+from waybill.sources.layout import NumberedTable, RangedTable
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 
@@ -73,6 +74,23 @@ def apply_last_changes(vehicles: DataFrame, changes: DataFrame, order: list[str]
     return merged.where(unchanged | (F.col("change.op") != DELETE)).withColumns(values).select(*vehicles.columns)
 
 
+def upsert_vehicles(transaction: Transaction, log: DataFrame) -> None:
+    """Apply to each vehicle the change made last, unless `vehicle_versions` shows that it has had a later one."""
+    store, order = transaction.store, ["changed_at", "change_id"]
+    vehicles, versions = RangedTable.of(store, VEHICLES), RangedTable(store, VERSIONS, "vehicle_id")
+    newest = latest(with_op(log, *OPS), ["vehicle_id"], ["op", *VEHICLES.columns[1:]], order)
+    if has_versions := store.has(VERSIONS):
+        known = versions.look_up(log).select("vehicle_id", F.struct(*order).alias("known"))
+        newest = newest.join(known, "vehicle_id", "left").where(F.isnull("known") | (F.struct(*order) > F.col("known")))
+    newest = materialize(newest)
+    rows, times = apply_last_changes(vehicles.look_up(newest), newest, order), newest.select("vehicle_id", *order)
+    at_once(
+        store.spark,
+        lambda: vehicles.merge(transaction, newest, materialize(rows)),
+        lambda: versions.merge(transaction, newest, times) if has_versions else transaction.append(VERSIONS, times),
+    )
+
+
 def vehicle_upsert(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """Bring a copy of the register up to date from a log with late and repeated rows, unvalidated.
 
@@ -80,29 +98,15 @@ def vehicle_upsert(spark: SparkSession, data_dir: str, stores: Stores | None = N
     `vehicle_versions`, also after a delete. Returns the resulting vehicles.
     """
     stores = stores or Stores.trial(spark, data_dir)
-    operations, order = stores.operations, ["changed_at", "change_id"]
-
-    def merge(transaction: Transaction) -> None:
-        changes = with_op(read_table(spark, data_dir, VEHICLE_CHANGES), *OPS).withColumn("version", F.struct(*order))
-        none_yet = changes.select("vehicle_id", *order).limit(0)
-        versions = operations.read(VERSIONS) if operations.has(VERSIONS) else none_yet
-        newer = changes.join(versions.select("vehicle_id", F.struct(*order).alias("known")), "vehicle_id", "left")
-        newer = newer.where(F.isnull("known") | (F.col("version") > F.col("known")))
-        transaction.replace(VEHICLES.name, apply_last_changes(stores.read(VEHICLES), newer, order))
-        transaction.replace(VERSIONS, upsert(versions, latest(newer, ["vehicle_id"], [], order), ["vehicle_id"]))
-
-    operations.commit("upsert-vehicles", merge)
+    log = read_table(spark, data_dir, VEHICLE_CHANGES)
+    stores.operations.commit("upsert-vehicles", lambda transaction: upsert_vehicles(transaction, log))
     return stores.read(VEHICLES).select(*VEHICLES.columns)
 
 
 def delete_bills_of(stores: Stores, deleted_vehicles: DataFrame, step: str) -> None:
-    """Carry a delete of vehicles over to the support store, by removing their bills. No delete, no rewrite."""
-
-    def cascade(transaction: Transaction) -> None:
-        if not deleted_vehicles.isEmpty():
-            transaction.replace(MAINTENANCE.name, delete_keys(stores.read(MAINTENANCE), deleted_vehicles, "vehicle_id"))
-
-    stores.support.commit(step, cascade)
+    """Carry a delete of vehicles over to the support store, by rewriting the files that hold their bills."""
+    bills = NumberedTable.of(stores.support, MAINTENANCE)
+    stores.support.commit(step, lambda transaction: bills.delete_keys(transaction, deleted_vehicles, "vehicle_id"))
 
 
 def vehicle_cascade_delete(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
@@ -112,14 +116,13 @@ def vehicle_cascade_delete(spark: SparkSession, data_dir: str, stores: Stores |
     finish the cascade from them. Returns the outcome for each vehicle asked for.
     """
     stores = stores or Stores.trial(spark, data_dir)
-    is_deleted = F.col("outcome") == DELETED
 
     def delete_vehicles(transaction: Transaction) -> None:
         deletes = with_op(read_table(spark, data_dir, VEHICLE_CHANGES), DELETE)
         requests = transaction.append_new_changes(DELETE_REQUESTS, once_each(deletes, "vehicle_id"))
         judged = transaction.append(DELETE_JOURNAL, judge_deletes(requests, VEHICLES, stores.read))
-        transaction.replace(VEHICLES.name, delete_keys(stores.read(VEHICLES), judged.where(is_deleted), "vehicle_id"))
+        RangedTable.of(stores.operations, VEHICLES).delete_keys(transaction, deleted(judged))
 
     judged = stores.operations.commit("delete-vehicles", delete_vehicles).written(DELETE_JOURNAL)
-    delete_bills_of(stores, judged.where(is_deleted), "cascade-to-bills")
+    delete_bills_of(stores, deleted(judged), "cascade-to-bills")
     return judged.withColumnsRenamed({"blocking": "blocking_shipments", "cascading": "maintenance_deleted"})

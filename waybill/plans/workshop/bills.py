@@ -7,13 +7,17 @@ from waybill.functions.money import as_total, to_cents
 from waybill.functions.nulls import is_true, or_zero
 from waybill.operators.changelog import once_each, with_op
 from waybill.operators.joins import flag_matches, skew_ready
-from waybill.operators.mutations import conform, delete_keys, update_from
+from waybill.operators.membership import narrowed
+from waybill.operators.mutations import conform
 from waybill.operators.ordered import OrderedGroups, sum_before
 from waybill.operators.replay import APPLIED, INVALID, REFUSED, Replay, applied
-from waybill.operators.sequences import assign_ids, highest_id
+from waybill.operators.sequences import assign_ids
 from waybill.plans.measures import with_totals
+from waybill.plans.workshop.books import BillChange
 from waybill.plans.workshop.limits import exceeds
-from waybill.schema import DELETE, INSERT, MAINTENANCE, MAX_MONEY, MONEY, UNDER_MAINTENANCE, UPDATE, VEHICLE_TOTAL
+from waybill.schema import DELETE, INSERT, MAINTENANCE, MAX_MONEY, MONEY, UPDATE, VEHICLE_TOTAL
+from waybill.session import at_once
+from waybill.sources.layout import NumberedTable
 
 OK = "ok"
 
@@ -73,6 +77,7 @@ def judge_changes(
     transactional: bool = False,
     ceiling: Column | None = None,
     limit_first: bool = False,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Settle the maintenance log in order, and return `change_id`, `txn_id`, `op` and `outcome`.
 
@@ -80,24 +85,27 @@ def judge_changes(
     and any other op is `no_match`. `ceiling` is the highest total, in cents, at which a vehicle still
     takes an insert or update; it may use the change's own `amount`. Under a ceiling an update must
     leave a wholly valid bill, and otherwise only a valid cost. With `limit_first`, a change that is
-    both invalid and over the ceiling is `refused`.
+    both invalid and over the ceiling is `refused`. Vehicles with their `totals` save summing the bills.
     """
     cost, delta = F.col("cost"), F.col("cost_delta")
     inserts = once_each(with_op(log, INSERT), "txn_id", "op", "vehicle_id", "maintenance_date", "cost")
     steps = _as_steps(inserts, is_well_formed(), amount=cost, bill=F.lit(None), gone=F.lit(False), cost=F.lit(0))
     if edits:
+        named = narrowed(maintenance.drop("description"), log, "maintenance_id")
         others = once_each(log.where(F.col("op") != INSERT), "txn_id", "op", "maintenance_id", "cost_delta")
-        others = others.join(maintenance.withColumn("stored", F.lit(True)), "maintenance_id", "left")
+        others = others.join(named.withColumn("stored", F.lit(True)), "maintenance_id", "left")
         valid = (cost + delta).isNotNull() & (F.lit(ceiling is None) | F.col("maintenance_date").isNotNull())
         gone = F.isnull("stored") | ~F.col("op").isin(UPDATE, DELETE)
         steps = steps.union(_as_steps(others, valid, amount=delta, bill=F.col("maintenance_id"), gone=gone, cost=cost))
 
     if ceiling is None:
-        steps = flag_matches(steps, vehicles.withColumnRenamed("vehicle_id", "owner"), "owner", "known")
+        owners = narrowed(vehicles.select("vehicle_id"), log, "vehicle_id").toDF("owner")
+        steps = flag_matches(steps, owners, "owner", "known")
         has_vehicle = F.col("known") | (F.col("op") == UPDATE)
         steps = steps.withColumn("valid", F.col("valid") & has_vehicle).drop("known", "owner")
     else:
-        totals = with_totals(vehicles, maintenance).select("vehicle_id", to_cents(F.col(VEHICLE_TOTAL.name)))
+        totals = with_totals(vehicles, maintenance) if totals is None else totals
+        totals = totals.select("vehicle_id", to_cents(F.col(VEHICLE_TOTAL.name)))
         has_vehicle = F.col("total").isNotNull()
         steps = steps.join(skew_ready(totals.toDF("owner", "total")), "owner", "left").withColumns(
             {"valid": F.col("valid") & has_vehicle, "total": or_zero("total"), "ceiling": F.when(has_vehicle, ceiling)}
@@ -134,30 +142,35 @@ def skipped_changes(judged: DataFrame, vehicles: DataFrame) -> DataFrame:
     return with_verdict(judged.where(outcome != APPLIED), vehicles).withColumn("reason", reason).drop("verdict")
 
 
-def as_new_bills(inserts: DataFrame, maintenance: DataFrame) -> DataFrame:
-    """Turn inserts into maintenance rows, numbered on from the table's highest id in order of arrival."""
-    numbered = assign_ids(inserts, "maintenance_id", "change_id", after=highest_id(maintenance, "maintenance_id"))
-    return conform(numbered, MAINTENANCE.fields)
+def added_bills(table: NumberedTable, judged: DataFrame) -> BillChange:
+    """The applied inserts as new bills, numbered on from the table's last id in order of arrival."""
+    numbered = assign_ids(with_op(applied(judged), INSERT), "maintenance_id", "change_id", after=table.last_id())
+    return BillChange.adding(conform(numbered, MAINTENANCE.fields))
 
 
-def apply_changes(maintenance: DataFrame, judged: DataFrame) -> DataFrame:
-    """The maintenance table after those of the `judged` changes whose outcome is `applied`."""
-    reworded_by = F.when(F.col("description").isNotNull(), F.col("change_id"))
-    corrections = (
-        with_op(applied(judged), UPDATE)
+def net_edits(judged: DataFrame) -> DataFrame:
+    """What the applied updates and deletes come to for each bill: a `delta`, a `wording`, and if it `is_deleted`."""
+    is_update = F.col("op") == UPDATE
+    reworded_by = F.when(is_update & F.col("description").isNotNull(), F.col("change_id"))
+    return (
+        with_op(applied(judged), UPDATE, DELETE)
         .groupBy("maintenance_id")
-        .agg(F.sum("cost_delta").alias("delta"), F.max_by("description", reworded_by).alias("description"))
-    )
-    corrected = update_from(
-        delete_keys(maintenance, with_op(applied(judged), DELETE), "maintenance_id"),
-        corrections,
-        "maintenance_id",
-        {"cost": F.col("cost") + F.col("source.delta"), "description": F.coalesce("source.description", "description")},
+        .agg(
+            F.sum(F.when(is_update, F.col("cost_delta"))).alias("delta"),
+            F.max_by("description", reworded_by).alias("wording"),
+            F.bool_or(~is_update).alias("is_deleted"),
+        )
     )
-    return corrected.unionByName(as_new_bills(with_op(applied(judged), INSERT), maintenance))
 
 
-def mark_serviced(vehicles: DataFrame, bills: DataFrame) -> DataFrame:
-    """Put every vehicle that has one of `bills` under maintenance, even a retired one."""
-    serviced = bills.select("vehicle_id").distinct()
-    return update_from(vehicles, serviced, "vehicle_id", {"status": F.lit(UNDER_MAINTENANCE)})
+def edited_bills(maintenance: DataFrame, judged: DataFrame) -> BillChange:
+    """What the applied updates and deletes among the `judged` changes do to the bills."""
+    bills = narrowed(maintenance, applied(judged), "maintenance_id").join(net_edits(judged), "maintenance_id")
+    values = {"cost": F.col("cost") + F.col("delta"), "description": F.coalesce("wording", "description")}
+    return BillChange.of(bills, values, F.col("is_deleted"))
+
+
+def changed_bills(table: NumberedTable, maintenance: DataFrame, judged: DataFrame) -> BillChange:
+    """What all applied ones of the `judged` changes do to a table, whose rows they found as `maintenance`."""
+    edited, added = at_once(table.store.spark, lambda: edited_bills(maintenance, judged), lambda: added_bills(table, judged))
+    return edited.joined_with(added)

@@ -2,38 +2,37 @@
 
 Every change is entered in a journal with its outcome, in the same commit as the bills, and is never
 judged again. Those that were not applied are also set aside in a quarantine, with the reason.
+Once the vehicles store totals, every job here carries its change over to them.
 """
 
 import logging
 from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import CLOSING_TIME
-from waybill.functions.money import raised
+from waybill.functions.money import as_total, raised
 from waybill.functions.nulls import filled, is_true, or_zero
 from waybill.operators.changelog import once_each, with_op
 from waybill.operators.constraints import TableReader
-from waybill.operators.joins import flag_matches, skew_ready
-from waybill.operators.mutations import update_where
+from waybill.operators.joins import skew_ready
+from waybill.operators.membership import narrowed, thinned
 from waybill.operators.ordered import OrderedGroups, max_before, sum_before
 from waybill.operators.replay import APPLIED, FAILURES, INVALID, REFUSED, applied
-from waybill.plans.measures import with_totals
 from waybill.plans.workshop.bills import (
-    apply_changes,
-    as_new_bills,
+    added_bills,
     by_vehicle_in_arrival_order,
+    changed_bills,
     guard_inserts,
     judge_changes,
-    mark_serviced,
     skipped_changes,
     well_formed_inserts,
     with_outcomes,
 )
+from waybill.plans.workshop.books import DELTAS, BillChange, Books
 from waybill.plans.workshop.limits import active_threshold, spending_rules
 from waybill.plans.workshop.totals import changed_totals
 from waybill.schema import (
@@ -51,6 +50,7 @@ from waybill.schema import (
 )
 from waybill.session import at_once, materialize
 from waybill.sources.inputs import read_table, read_unjournaled
+from waybill.sources.layout import NumberedTable, RangedTable
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 
@@ -61,20 +61,31 @@ TOTAL_CHANGES = "vehicle_total_changes"
 _log = logging.getLogger(__name__)
 
 
-def merge_log(transaction: Transaction, read: TableReader, data_dir: str, **rules) -> DataFrame:
-    """Journal the new changes, replace the maintenance table, and return its new rows.
+def journal_log(transaction: Transaction, read: TableReader, data_dir: str, **rules) -> BillChange:
+    """Judge and journal the new changes, quarantine the skipped ones, and return what the others do to the bills.
 
     `read` gives the bills and vehicles to start from, and `rules` are the options of `judge_changes`.
     """
-    maintenance, vehicles = read(MAINTENANCE), read(VEHICLES)
-    log = read_unjournaled(transaction.store, JOURNAL, data_dir, MAINTENANCE_CHANGES)
+    store, maintenance, vehicles = transaction.store, read(MAINTENANCE), read(VEHICLES)
+    log = read_unjournaled(store, JOURNAL, data_dir, MAINTENANCE_CHANGES)
     outcomes = judge_changes(log, maintenance, vehicles, **rules)
     judged = transaction.append(JOURNAL, with_outcomes(log, outcomes))
-    merged, _ = at_once(
-        transaction.store.spark,
-        lambda: transaction.replace(MAINTENANCE.name, apply_changes(maintenance, judged)),
-        lambda: transaction.append(QUARANTINE, skipped_changes(judged, vehicles)),
+    change, _ = at_once(
+        store.spark,
+        lambda: changed_bills(NumberedTable.of(store, MAINTENANCE), maintenance, judged),
+        lambda: transaction.append(QUARANTINE, skipped_changes(judged, narrowed(vehicles, judged, "vehicle_id"))),
     )
+    return change
+
+
+def merge_log(books: Books, step: str, data_dir: str, **rules) -> Transaction:
+    """Apply the log to the bills in one step, and then to any stored totals."""
+
+    def merge(transaction: Transaction) -> None:
+        books.write(transaction, journal_log(transaction, books.stores.read, data_dir, totals=books.totals(), **rules))
+
+    merged = books.stores.support.commit(step, merge)
+    books.follow(f"{step}-in-totals")
     return merged
 
 
@@ -85,18 +96,31 @@ def maintenance_change_merge(spark: SparkSession, data_dir: str, stores: Stores
     that names no stored bill as `no_match`.
     """
     stores = stores or Stores.trial(spark, data_dir)
-    stores.support.commit("merge-bills", lambda transaction: merge_log(transaction, stores.read, data_dir))
+    merge_log(Books(stores), "merge-bills", data_dir)
     return stores.read(MAINTENANCE)
 
 
+def incremental_vehicle_totals(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
+    """Merge the maintenance log, and move the vehicles' stored totals by its signed deltas alone.
+
+    All bills are summed only beforehand, and only if the totals are missing or cannot be trusted.
+    Returns every vehicle's stored total, with the `delta` that this run made to it.
+    """
+    stores = stores or Stores.trial(spark, data_dir)
+    if not (books := Books(stores)).in_step:
+        books.recompute()
+    deltas = merge_log(books, "merge-bills", data_dir).written(DELTAS)
+    moved = stores.read(VEHICLES).join(deltas, "vehicle_id", "left")
+    return moved.select("vehicle_id", VEHICLE_TOTAL.name, as_total("delta").alias("delta"))
+
+
 def maintenance_transactions(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """Apply the maintenance log transaction by transaction, each all or nothing.
 
     Returns whether each committed, its first failing change, and how many changes of each kind acted.
     """
     stores = stores or Stores.trial(spark, data_dir)
-    merge = partial(merge_log, read=stores.read, data_dir=data_dir, transactional=True)
-    done = stores.support.commit("run-transactions", merge)
+    done = merge_log(Books(stores), "run-transactions", data_dir, transactional=True)
     failed_change = F.min(F.when(F.col("outcome").isin(*FAILURES), F.col("change_id")))
     return (
         done.written(JOURNAL)
@@ -118,18 +142,16 @@ def maintenance_change_audit(
     operations store can still audit them. Returns the audit rows of this run.
     """
     stores = stores or Stores.trial(spark, data_dir)
+    books = Books(stores)
 
     def merge(transaction: Transaction) -> None:
-        before = stores.read(MAINTENANCE)
-        after = merge_log(transaction, stores.read, data_dir)
-        transaction.append(TOTAL_CHANGES, changed_totals(stores.read(VEHICLES), before, after, as_of))
-
-    def refresh_totals(transaction: Transaction) -> None:
-        transaction.replace(VEHICLES.name, with_totals(stores.read(VEHICLES), stores.read(MAINTENANCE)))
-        transaction.append(VEHICLE_AUDIT.name, merged.written(TOTAL_CHANGES))
+        totals = books.totals()
+        deltas = books.write(transaction, journal_log(transaction, stores.read, data_dir))
+        transaction.append(TOTAL_CHANGES, changed_totals(totals, deltas, as_of))
 
-    merged = stores.support.commit("merge-audited-bills", merge)
-    return stores.operations.commit("audit-totals", refresh_totals).written(VEHICLE_AUDIT.name)
+    audited = stores.support.commit("merge-audited-bills", merge).written(TOTAL_CHANGES)
+    done = books.store_totals("audit-totals", also=lambda transaction: transaction.append(VEHICLE_AUDIT.name, audited))
+    return done.written(VEHICLE_AUDIT.name)
 
 
 def maintenance_ingest(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
@@ -139,33 +161,30 @@ def maintenance_ingest(spark: SparkSession, data_dir: str, stores: Stores | None
     under maintenance. Returns every vehicle's status, total, and counts of bills by outcome.
     """
     stores = stores or Stores.trial(spark, data_dir)
+    books = Books(stores)
 
     def store_bills(transaction: Transaction) -> None:
-        maintenance, vehicles = stores.read(MAINTENANCE), stores.read(VEHICLES)
         inserts = with_op(read_unjournaled(stores.support, JOURNAL, data_dir, MAINTENANCE_CHANGES), INSERT)
         bills = well_formed_inserts(inserts)
         guarded = guard_inserts(
             once_each(bills, "vehicle_id", "cost"),
-            with_totals(vehicles, maintenance),
+            books.totals(bills),
             active_threshold(spending_rules(stores, data_dir)),
             by_vehicle_in_arrival_order(bills),
         ).select("change_id", "accepted")
         outcome = F.when(F.col("accepted"), APPLIED).when(~F.col("accepted"), REFUSED).otherwise(INVALID)
         judged = inserts.distinct().join(guarded, "change_id", "left").withColumn("outcome", outcome)
         judged = transaction.append(JOURNAL, judged.drop("accepted"))
+        vehicles = narrowed(stores.read(VEHICLES), judged, "vehicle_id")
         at_once(
             spark,
-            lambda: transaction.append(MAINTENANCE.name, as_new_bills(applied(judged), maintenance)),
+            lambda: books.write(transaction, added_bills(books.bills, judged)),
             lambda: transaction.append(QUARANTINE, skipped_changes(judged, vehicles)),
         )
 
-    def update_vehicles(transaction: Transaction) -> None:
-        marked = mark_serviced(stores.read(VEHICLES), applied(judged))
-        transaction.replace(VEHICLES.name, with_totals(marked, stores.read(MAINTENANCE)))
-
     judged = stores.support.commit("ingest-bills", store_bills).written(JOURNAL)
-    vehicles = stores.operations.commit("update-billed-vehicles", update_vehicles).written(VEHICLES.name)
-    outcomes = {"accepted": APPLIED, "refused": REFUSED, "invalid": INVALID}
+    books.store_totals("update-billed-vehicles", serviced=applied(judged))
+    vehicles, outcomes = stores.read(VEHICLES), {"accepted": APPLIED, "refused": REFUSED, "invalid": INVALID}
     counts = judged.groupBy("vehicle_id").agg(
         *(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in outcomes.items())
     )
@@ -177,18 +196,23 @@ def maintenance_ingest(spark: SparkSession, data_dir: str, stores: Stores | None
 def mark_under_maintenance(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """Mark every vehicle that receives a valid new bill as unavailable, and return all vehicles."""
     stores = stores or Stores.trial(spark, data_dir)
-    bills = well_formed_inserts(read_table(spark, data_dir, MAINTENANCE_CHANGES))
-    marked = stores.rewrite(VEHICLES, "mark-serviced", lambda vehicles: mark_serviced(vehicles, bills))
-    return marked.select(*VEHICLES.columns)
+    serviced = well_formed_inserts(read_table(spark, data_dir, MAINTENANCE_CHANGES)).select("vehicle_id").distinct()
+    vehicles, status = RangedTable.of(stores.operations, VEHICLES), {"status": F.lit(UNDER_MAINTENANCE)}
+    stores.operations.commit("mark-serviced", lambda transaction: vehicles.update_from(transaction, serviced, status))
+    return vehicles.read().select(*VEHICLES.columns)
 
 
 def cross_store_foreign_key(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
-    """The new bills that the support store must refuse because operations does not know their vehicle."""
+    """The new bills that the support store must refuse because operations does not know their vehicle.
+
+    The other store's vehicles are thinned to those that the batch may name before any is shuffled.
+    """
     stores = stores or Stores.trial(spark, data_dir)
     unknown = F.concat(F.lit("The operations store has no vehicle "), F.col("vehicle_id").cast("string"))
     message = F.coalesce(unknown, F.lit("The bill names no vehicle"))
     inserts = with_op(read_table(spark, data_dir, MAINTENANCE_CHANGES), INSERT)
-    orphans = once_each(inserts, "vehicle_id").join(stores.read(VEHICLES), "vehicle_id", "left_anti")
+    vehicles = thinned(stores.read(VEHICLES).select("vehicle_id"), inserts, "vehicle_id")
+    orphans = once_each(inserts, "vehicle_id").join(vehicles, "vehicle_id", "left_anti")
     return orphans.select("change_id", "vehicle_id", message.alias("message"))
 
 
@@ -205,20 +229,20 @@ def maintenance_cost_rise(
     The update is all or nothing: if any raised cost would not fit its column, no bill changes.
     """
     stores = stores or Stores.trial(spark, data_dir)
+    books = Books(stores)
 
     def raise_costs(transaction: Transaction) -> None:
         is_chosen = F.col("status") == status if vehicle_ids is None else F.col("vehicle_id").isin(list(vehicle_ids))
-        chosen = stores.read(VEHICLES).where(is_chosen)
-        bills = flag_matches(stores.read(MAINTENANCE), chosen, "vehicle_id", "chosen")
+        bills = books.bills.look_up(stores.read(VEHICLES).where(is_chosen), "vehicle_id")
         new_cost = raised(F.col("cost"), rate)
-        too_large = bills.where(F.col("chosen") & (F.abs(new_cost) > MAX_MONEY)).select("maintenance_id").first()
+        too_large = bills.where(F.abs(new_cost) > MAX_MONEY).select("maintenance_id").first()
         if too_large:
             _log.warning("No cost was raised, because that of bill %d would overflow", too_large[0])
         else:
-            dearer = update_where(bills, F.col("chosen"), {"cost": new_cost})
-            transaction.replace(MAINTENANCE.name, dearer.drop("chosen"))
+            books.write(transaction, BillChange.of(bills, {"cost": new_cost}))
 
     stores.support.commit("raise-costs", raise_costs)
+    books.follow("raise-costs-in-totals")
     return stores.read(MAINTENANCE)
 
 

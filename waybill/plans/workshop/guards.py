@@ -10,13 +10,14 @@ from waybill.operators.ordered import sum_before
 from waybill.operators.replay import APPLIED, FAILURES, REFUSED, applied
 from waybill.plans.measures import with_totals
 from waybill.plans.workshop.bills import (
-    as_new_bills,
+    added_bills,
     by_vehicle_in_arrival_order,
     guard_inserts,
     judge_changes,
     well_formed_inserts,
     with_outcomes,
 )
+from waybill.plans.workshop.books import Books
 from waybill.plans.workshop.changes import JOURNAL, merge_log
 from waybill.plans.workshop.limits import active_threshold, spending_rules, threshold_cents
 from waybill.schema import BUSINESS_LIMITS, MAINTENANCE, MAINTENANCE_CHANGES, MONEY, OPS, VEHICLE_TOTAL, VEHICLES
@@ -82,17 +83,20 @@ def limit_guard_transactions(spark: SparkSession, data_dir: str, stores: Stores
     Returns each transaction's number of bills, whether it committed, and the first bill refused.
     """
     stores = stores or Stores.trial(spark, data_dir)
+    books = Books(stores)
 
     def append_committed(transaction: Transaction) -> None:
-        maintenance, vehicles = stores.read(MAINTENANCE), stores.read(VEHICLES)
-        log = read_unjournaled(stores.support, JOURNAL, data_dir, MAINTENANCE_CHANGES)
-        bills = materialize(well_formed_inserts(log).join(vehicles, "vehicle_id", "left_semi").select(*log.columns))
+        inserts = well_formed_inserts(read_unjournaled(stores.support, JOURNAL, data_dir, MAINTENANCE_CHANGES))
+        vehicles = books.totals(inserts)
+        bills = materialize(inserts.join(vehicles, "vehicle_id", "left_semi").select(*inserts.columns))
         limit = threshold_cents(active_threshold(spending_rules(stores, data_dir)))
-        outcomes = judge_changes(bills, maintenance, vehicles, edits=False, transactional=True, ceiling=limit)
+        rules = {"edits": False, "transactional": True, "ceiling": limit, "totals": vehicles}
+        outcomes = judge_changes(bills, stores.read(MAINTENANCE), vehicles, **rules)
         judged = transaction.append(JOURNAL, with_outcomes(bills, outcomes))
-        transaction.append(MAINTENANCE.name, as_new_bills(applied(judged), maintenance))
+        books.write(transaction, added_bills(books.bills, judged))
 
     judged = stores.support.commit("guard-transactions", append_committed).written(JOURNAL)
+    books.follow("guard-transactions-in-totals")
     return judged.groupBy("txn_id").agg(
         F.count("*").alias("bills"),
         F.every(F.col("outcome") == APPLIED).alias("committed"),
@@ -108,14 +112,12 @@ def limit_guard_mixed_transactions(spark: SparkSession, data_dir: str, stores: S
     vehicle was `over_limit`.
     """
     stores = stores or Stores.trial(spark, data_dir)
-
-    def run_log(transaction: Transaction) -> None:
-        limit = threshold_cents(active_threshold(spending_rules(stores, data_dir)))
-        merge_log(transaction, stores.read, data_dir, transactional=True, ceiling=limit, limit_first=True)
+    limit = threshold_cents(active_threshold(spending_rules(stores, data_dir)))
+    rules = {"transactional": True, "ceiling": limit, "limit_first": True}
+    judged = merge_log(Books(stores), "guard-mixed-transactions", data_dir, **rules).written(JOURNAL)
 
     outcome = F.col("outcome")
     has_failed = outcome.isin(*FAILURES)
-    judged = stores.support.commit("guard-mixed-transactions", run_log).written(JOURNAL)
     return judged.groupBy("txn_id").agg(
         F.every(~has_failed).alias("committed"),
         F.min(F.when(has_failed, F.col("change_id"))).alias("failed_change_id"),

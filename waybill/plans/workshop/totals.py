@@ -12,10 +12,12 @@ from waybill.functions.money import raised
 from waybill.functions.nulls import or_zero
 from waybill.operators.changelog import with_op
 from waybill.operators.constraints import NOT_FOUND
-from waybill.operators.mutations import add_column, conform, update_from, update_where
+from waybill.operators.membership import narrowed
+from waybill.operators.mutations import conform, update_from, update_where
 from waybill.operators.ordered import OrderedGroups, sum_before
 from waybill.operators.replay import REFUSED
 from waybill.plans.measures import with_totals
+from waybill.plans.workshop.books import BillChange, Books
 from waybill.plans.workshop.limits import active_threshold, exceeds, spending_rules
 from waybill.schema import (
     ID,
@@ -46,11 +48,11 @@ def with_stored_totals(stores: Stores) -> DataFrame:
     return vehicles if _TOTAL in vehicles.columns else with_totals(vehicles, stores.read(MAINTENANCE))
 
 
-def changed_totals(vehicles: DataFrame, before: DataFrame, after: DataFrame, as_of: datetime) -> DataFrame:
-    """Audit rows for the vehicles whose total differs between two states of the maintenance table."""
-    first = with_totals(vehicles.select("vehicle_id"), before).withColumnRenamed(_TOTAL, "bef_total")
-    both = with_totals(first, after).withColumnsRenamed({_TOTAL: "aft_total", "vehicle_id": "key_col"})
-    return conform(both.where(F.col("bef_total") != F.col("aft_total")), VEHICLE_AUDIT.fields, as_of)
+def changed_totals(vehicles: DataFrame, deltas: DataFrame, as_of: datetime) -> DataFrame:
+    """Audit rows for those of the vehicles, which have their totals before a change, that its `deltas` move."""
+    moved = vehicles.join(deltas.where(F.col("delta") != 0), "vehicle_id")
+    values = {"key_col": F.col("vehicle_id"), "bef_total": F.col(_TOTAL), "aft_total": F.col(_TOTAL) + F.col("delta")}
+    return conform(moved.withColumns(values), VEHICLE_AUDIT.fields, as_of)
 
 
 def open_audit(vehicles: DataFrame, as_of: datetime | None) -> DataFrame:
@@ -68,10 +70,12 @@ def close_audit(audit: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def recompute_vehicle_totals(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
-    """Give the stored vehicles a `total_maintenance_cost` column if they lack it, and recompute it."""
+    """Give the stored vehicles a `total_maintenance_cost` column if they lack it, and recompute it.
+
+    From then on, every job that changes bills moves the totals by just the difference that it makes.
+    """
     stores = stores or Stores.trial(spark, data_dir)
-    vehicles = with_totals(add_column(stores.read(VEHICLES), VEHICLE_TOTAL), stores.read(MAINTENANCE))
-    stores.operations.refresh(lambda transaction: transaction.replace(VEHICLES.name, vehicles))
+    Books(stores).recompute()
     return stores.read(VEHICLES)
 
 
@@ -85,7 +89,7 @@ def audit_total_rise(
 ) -> DataFrame:
     """Raise the stored totals of `vehicle_ids`, or of every vehicle, by `rate`, and record each before and after.
 
-    The bills stay as they are, so the next recompute undoes the rise. Returns this run's audit rows.
+    The bills stay as they are, so the next change to any of them undoes the rise. Returns this run's audit rows.
     """
     stores = stores or Stores.trial(spark, data_dir)
     is_chosen = F.lit(True) if vehicle_ids is None else F.col("vehicle_id").isin(list(vehicle_ids))
@@ -108,7 +112,8 @@ def judge_repricing(
 ) -> DataFrame:
     """The `outcome` of raising each listed vehicle's bills one by one, with its `bef_total` and `aft_total`."""
     bills = materialize(
-        maintenance.where(F.col("cost").isNotNull())
+        narrowed(maintenance, listed, "vehicle_id")
+        .where(F.col("cost").isNotNull())
         .join(listed, "vehicle_id", "left_semi")
         .select("vehicle_id", "maintenance_id", "cost", raised(F.col("cost"), rate).alias("new_cost"))
     )
@@ -148,7 +153,7 @@ def listed_vehicle_repricing(
     of its bills rises. Returns each listed vehicle's `outcome` and its totals before and after.
     """
     stores = stores or Stores.trial(spark, data_dir)
-    is_repriced = F.col("outcome") == REPRICED
+    books, is_repriced = Books(stores), F.col("outcome") == REPRICED
     if vehicle_ids is None:
         updates = with_op(read_table(spark, data_dir, VEHICLE_CHANGES), UPDATE)
         listed = updates.where(F.col("status") == UNDER_MAINTENANCE).select("vehicle_id")
@@ -159,14 +164,13 @@ def listed_vehicle_repricing(
         maintenance, limit = stores.read(MAINTENANCE), active_threshold(spending_rules(stores, data_dir))
         judged = judge_repricing(listed.distinct(), stores.read(VEHICLES), maintenance, rate, limit)
         repriced = transaction.append(REPRICINGS, judged).where(is_repriced)
-        new_cost = {"cost": raised(F.col("cost"), rate)}
-        transaction.replace(MAINTENANCE.name, update_from(maintenance, repriced, "vehicle_id", new_cost))
+        bills = books.bills.look_up(repriced, "vehicle_id")
+        books.write(transaction, BillChange.of(bills, {"cost": raised(F.col("cost"), rate)}))
 
-    def refresh_totals(transaction: Transaction) -> None:
+    def audit(transaction: Transaction) -> None:
         audited = judged.where(is_repriced).withColumnRenamed("vehicle_id", "key_col")
-        transaction.replace(VEHICLES.name, with_totals(stores.read(VEHICLES), stores.read(MAINTENANCE)))
         transaction.append(VEHICLE_AUDIT.name, conform(audited, VEHICLE_AUDIT.fields, as_of))
 
     judged = stores.support.commit("reprice-bills", reprice).written(REPRICINGS)
-    stores.operations.commit("audit-repriced-totals", refresh_totals)
+    books.store_totals("audit-repriced-totals", also=audit)
     return judged

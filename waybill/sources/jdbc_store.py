@@ -50,7 +50,7 @@ class JdbcStore(Store):
         connections: int = 8,
         column_types: dict[str, str] | None = None,
     ):
-        super().__init__(spark, run_id)
+        super().__init__(spark, url, run_id)
         self.database = Database(spark, url, properties or {})
         self.connections = connections
         self.column_types = column_types or {}

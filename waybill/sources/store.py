@@ -3,15 +3,19 @@
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waybill.operators.membership import narrowed
 from waybill.session import materialize, scratch_scope
 
+# The text column by which rows are written to separate folders. It does not become part of the table.
+PART = "part"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed a table during a step. Nothing of the step was published, so it can be run again."""
@@ -19,24 +23,30 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that Spark has written for a table, and whether they replace it or are added to it."""
+    """Rows that Spark has written for a table. They are added to it, or replace all but the locations it `keeps`."""
 
     locations: list[str]
     schema: StructType
     replaces: bool = False
+    keeps: Sequence[str] = ()
+
+    def applied_to(self, locations: list[str]) -> list[str]:
+        """What a table's locations become with this write."""
+        return [*(self.keeps if self.replaces else locations), *self.locations]
 
 
 class Store(ABC):
-    """A separately addressed set of tables, each with one writer at a time.
+    """The set of tables at the address `root`, each with one writer at a time.
 
     `run_id` names the batch being processed. A job that is started again under the same id skips
     the steps that it had already committed and completes the others. Reading needs no run id.
     """
 
-    def __init__(self, spark: SparkSession, run_id: str | None):
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None):
         if run_id is not None and not re.fullmatch(r"[\w-]+", run_id):
             raise ValueError(f"A run id may hold only letters, digits, '_' and '-': {run_id!r}")
         self.spark = spark
+        self.root = root
         self.run_id = run_id
 
     @abstractmethod
@@ -78,10 +88,30 @@ class Store(ABC):
         """The columns of a table."""
         return self.read(name).schema
 
-    def stage_apart(self, name: str, rows: DataFrame) -> tuple[list[str], list[str]]:
-        """Stage the rows whose `reason` is null and the others separately, computing them once."""
-        rows, passed = materialize(rows), F.isnull("reason")
-        return self.stage(name, rows.where(passed)), self.stage(name, rows.where(~passed))
+    def locations(self, name: str) -> list[str] | None:
+        """The folders and files that make up a table, oldest first, or None where tables are not kept in files."""
+        return None
+
+    def edition(self, name: str, after: Staged | None = None) -> str:
+        """A token that stays the same only while a table is unchanged, as it is now or as it will be `after` a write.
+
+        Others can change a database unnoticed, so there the token is never the same twice.
+        """
+        if (locations := self.locations(name)) is None:
+            return uuid.uuid4().hex
+        return uuid.uuid5(uuid.NAMESPACE_URL, "\n".join(after.applied_to(locations) if after else locations)).hex
+
+    def stage_shares(
+        self, name: str, rows: DataFrame, column: str, shares: Sequence[Sequence[str]]
+    ) -> list[list[str]]:
+        """Stage separately the rows with each share of the values of a text column, computing them once."""
+        rows = materialize(rows)
+        return [self.stage(name, rows.where(F.col(column).isin(*values)).drop(column)) for values in shares]
+
+    def stage_apart(self, name: str, rows: DataFrame) -> list[list[str]]:
+        """Stage the rows whose `reason` is null and the others separately."""
+        marked = rows.withColumn("passed", F.isnull("reason").cast("string"))
+        return self.stage_shares(name, marked, "passed", [["true"], ["false"]])
 
     def commit(self, step: str, write: Callable[["Transaction"], object], run_id: str | None = None) -> "Transaction":
         """Call `write` and publish all that it wrote, unless this run has committed `step` before.
@@ -112,7 +142,9 @@ class Store(ABC):
 
     def not_in(self, journal: str, changes: DataFrame) -> DataFrame:
         """The changes that earlier runs have not entered, by `change_id`, in one of this store's tables."""
-        return changes.join(self.read(journal), "change_id", "left_anti") if self.has(journal) else changes
+        if not self.has(journal):
+            return changes
+        return changes.join(narrowed(self.read(journal), changes, "change_id"), "change_id", "left_anti")
 
     def link(self, names: list[str], prefix: str = "") -> None:
         """Expose the named tables, and no others, to SQL as the views `<prefix><name>`."""
@@ -135,9 +167,19 @@ class Transaction:
         """The rows that this step wrote to a table."""
         return self.store.load(self.writes[name])
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole content of a table."""
-        return self._record(name, Staged(self.store.stage(name, rows), rows.schema, replaces=True))
+    def edition(self, name: str) -> str:
+        """The edition that a table will have once this step, as written so far, is published."""
+        return self.store.edition(name, self.writes.get(name))
+
+    def replace(self, name: str, rows: DataFrame, keeping: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the content of a table, beside those of its locations that it is `keeping`."""
+        return self._record(name, Staged(self.store.stage(name, rows), rows.schema, True, keeping))
+
+    def replace_in_parts(self, owners: dict[str, Sequence[str]], rows: DataFrame, keeping: Sequence[str] = ()) -> None:
+        """Like `replace`, but with a folder for each value of the rows' `part`, which goes to the table that owns it."""
+        shares = self.store.stage_shares(next(iter(owners)), rows, PART, list(owners.values()))
+        for name, locations in zip(owners, shares):
+            self._record(name, Staged(locations, rows.drop(PART).schema, True, keeping))
 
     def clear(self, name: str) -> None:
         """Leave a table without rows."""

@@ -1,6 +1,5 @@
 """The pair of stores over which the business keeps its tables."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,11 +83,6 @@ class Stores:
 
         return read
 
-    def rewrite(self, table: Table, step: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace a table by `change` of its rows, once per run, and return the stored result."""
-        self.home(table).commit(step, lambda transaction: transaction.replace(table.name, change(self.read(table))))
-        return self.read(table)
-
 
 def open_store(spark: SparkSession, location: str, run_id: str | None = None, **options) -> Store:
     """The store in a folder or at a JDBC URL. Only the latter takes `options`, which are those of `JdbcStore`."""
