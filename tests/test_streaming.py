@@ -7,11 +7,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_as_sql, plan_of, rows_of, stop_at_commit, stores_over, write_folder, write_rows
+from tests.support import (
+    assert_same_as_sql,
+    files_loaded,
+    plan_of,
+    rows_of,
+    stop_at_commit,
+    stores_over,
+    write_folder,
+    write_rows,
+)
 from waybill.catalog import sql_definition
-from waybill.schema import MAINTENANCE, MAINTENANCE_CHANGES, PAYMENTS, SHIPMENT_CHANGES
-from waybill.session import FOLD_EVERY, materialize
-from waybill.streaming import bills, shipments
+from waybill.schema import MAINTENANCE, MAINTENANCE_CHANGES, PAYMENTS, SHIPMENT_CHANGES, VEHICLE_CHANGES
+from waybill.session import FOLD_EVERY, STATE_PARTITIONS, integer_setting, materialize
+from waybill.streaming import bills, ledger, shipments, vehicles
 from waybill.streaming.sinks import Batch
 
 pytestmark = pytest.mark.concurrent
@@ -24,7 +33,10 @@ STREAMED = {
     shipments.stream_shipment_status: [SHIPMENT_CHANGES],
     shipments.stream_daily_revenue: [PAYMENTS],
     shipments.stream_payment_match: [SHIPMENT_CHANGES, PAYMENTS],
+    ledger.stream_bill_ledger: [MAINTENANCE_CHANGES],
+    vehicles.stream_vehicle_upsert: [VEHICLE_CHANGES],
 }
+IN_ORDER = (bills.stream_limit_guard, ledger.stream_bill_ledger)
 FILES = 3
 
 
@@ -45,7 +57,7 @@ def into_files(rows: list, in_key_order: bool) -> list[list]:
 def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, job, fold_every):
     spark.conf.set(FOLD_EVERY, fold_every)
     tables = awkward_tables(seed=3, size=3)
-    arrivals = {table: into_files(tables.pop(table.name), job is bills.stream_limit_guard) for table in STREAMED[job]}
+    arrivals = {table: into_files(tables.pop(table.name), job in IN_ORDER) for table in STREAMED[job]}
     data_dir = write_folder(tmp_path / "input", **tables)
 
     def deliver(number):
@@ -76,3 +88,28 @@ def test_a_batch_reads_only_the_ranges_of_ids_that_it_touches(spark, ids):
     assert rows_of(touched.join(batch.rows, "id")) == stored_ids
     if len(stored_ids) == 3:
         assert touched.count() == 5 and "GreaterThanOrEqual(id,900000)" in plan_of(touched)
+
+
+@pytest.mark.parametrize("job", [bills.stream_limit_guard, bills.stream_vehicle_status])
+def test_a_batch_for_one_vehicle_opens_no_more_files_as_batches_go_by(spark, tmp_path, job):
+    fleet, opened = range(500), []
+    data_dir = write_folder(tmp_path / "input", vehicles=[{"vehicle_id": key} for key in fleet])
+
+    def run(first_number: int, *batches) -> int:
+        for number, vehicle_ids in enumerate(batches, first_number):
+            bill = {"op": "insert", "maintenance_date": "2025-09-01", "cost": 1}
+            rows = [bill | {"change_id": 1_000 * number + key, "vehicle_id": key} for key in vehicle_ids]
+            write_rows(tmp_path / "input/maintenance_changes.parquet" / f"{number}.parquet", MAINTENANCE_CHANGES, rows)
+        stores = stores_over(spark, data_dir, tmp_path)
+        with files_loaded(stores.operations, stores.support) as scans:
+            result = job(spark, data_dir, stores, files_per_batch=1)
+        # The last scans only hand back the whole output.
+        while scans[-1] <= set(result.inputFiles()) and len(scans[-1]) > 1:
+            scans.pop()
+        return len(set().union(*scans))
+
+    run(0, fleet[:400])
+    opened.append(run(1, [7]))
+    run(2, *(fleet[start : start + 20] for start in range(400, 500, 20)))
+    opened.append(run(7, [7]))
+    assert opened[1] <= opened[0] < integer_setting(spark, STATE_PARTITIONS)

@@ -1,7 +1,9 @@
 """Workshop bills as they arrive: validation, vehicle status, totals and the spending limit.
 
 A copy of a change may arrive at any later time, so no watermark could expire the ids already seen.
-The output tables remember them instead, and each batch looks up only its own ranges of ids.
+The output tables remember them instead, and each batch looks up only its own ranges of ids. What
+is kept per vehicle lies in hash partitions, of which a batch opens only those of its own vehicles.
+Every write merges small files as it goes, so a batch costs the same however many came before it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from waybill.functions.money import total
 from waybill.functions.nulls import or_zero
 from waybill.operators.changelog import with_op
+from waybill.operators.membership import narrowed
 from waybill.operators.ordered import OrderedGroups
 from waybill.plans.measures import spending_per_vehicle, with_totals
 from waybill.plans.workshop.bills import (
@@ -21,14 +24,15 @@ from waybill.plans.workshop.bills import (
 )
 from waybill.plans.workshop.limits import active_threshold, spending_rules
 from waybill.schema import INSERT, MAINTENANCE, MAINTENANCE_CHANGES, UNDER_MAINTENANCE, VEHICLE_TOTAL, VEHICLES
-from waybill.session import materialize
+from waybill.session import at_once, materialize, side_by_side
 from waybill.sources.inputs import read_stream
+from waybill.sources.layout import HashedTable, RangedTable
 from waybill.sources.stores import Stores
-from waybill.streaming.sinks import Batch, KeyedTable, drain, keep_current
+from waybill.streaming.sinks import Batch, drain, keep_current
 
 GOOD_BILLS, BAD_BILLS = "arrived_good_bills", "arrived_bad_bills"
 ACCEPTED_BILLS, REFUSED_BILLS = "arrived_accepted_bills", "arrived_refused_bills"
-ACCEPTED_SPENDING = "arrived_accepted_spending"
+OPENING_TOTALS, ACCEPTED_SPENDING = "opening_vehicle_totals", "arrived_accepted_spending"
 STATUS_CHANGES = "vehicle_status_changes"
 TOTALS = "running_vehicle_totals"
 
@@ -45,9 +49,9 @@ def stream_validate(
     bills = with_op(read_stream(spark, data_dir, MAINTENANCE_CHANGES, files_per_batch), INSERT)
 
     def sort_out(batch: Batch) -> None:
-        judged = with_verdict(batch.new_changes(GOOD_BILLS, BAD_BILLS), vehicles)
-        judged = judged.withColumn("reason", F.nullif("verdict", F.lit(OK)))
-        batch.transaction.append_or_set_aside(GOOD_BILLS, BAD_BILLS, judged)
+        named = narrowed(vehicles, batch.rows, "vehicle_id")
+        judged = materialize(with_verdict(batch.new_changes(GOOD_BILLS, BAD_BILLS), named))
+        batch.append_apart(judged, F.col("verdict") == OK, GOOD_BILLS, BAD_BILLS)
 
     support.create(dict.fromkeys((GOOD_BILLS, BAD_BILLS), with_verdict(bills, vehicles).schema))
     drain(bills, support, "validate-bills", sort_out)
@@ -65,17 +69,16 @@ def stream_vehicle_status(
     stores = stores or Stores.trial(spark, data_dir)
     operations = stores.operations
     bills = well_formed_inserts(read_stream(spark, data_dir, MAINTENANCE_CHANGES, files_per_batch))
-    possible = stores.read(VEHICLES).select(
-        "vehicle_id", F.col("status").alias("old_status"), F.lit(UNDER_MAINTENANCE).alias("new_status")
-    )
+    vehicles, announced = RangedTable.of(operations, VEHICLES), HashedTable(operations, STATUS_CHANGES, "vehicle_id")
+    change = "vehicle_id", F.col("status").alias("old_status"), F.lit(UNDER_MAINTENANCE).alias("new_status")
 
     def announce(batch: Batch) -> None:
-        first_seen = batch.rows.distinct().join(operations.read(STATUS_CHANGES), "vehicle_id", "left_anti")
-        batch.transaction.append(STATUS_CHANGES, possible.join(first_seen, "vehicle_id"))
+        first_seen = vehicles.look_up(batch.rows).join(announced.look_up(batch.rows), "vehicle_id", "left_anti")
+        announced.add(batch.transaction, materialize(first_seen.select(*change)))
 
-    operations.create({STATUS_CHANGES: possible.schema})
+    operations.create({STATUS_CHANGES: vehicles.read().select(*change).schema})
     drain(bills.select("vehicle_id"), operations, STATUS_CHANGES, announce)
-    return operations.read(STATUS_CHANGES)
+    return announced.read()
 
 
 def stream_vehicle_totals(
@@ -94,29 +97,39 @@ def stream_limit_guard(
 
     Files must arrive in `change_id` order, apart from repeats. The accepted spending is carried in
     a table that commits with the bills, which lets each batch use the same parallel guard as
-    `limit_guard_inserts` where per-vehicle stream state would need one task per vehicle.
+    `limit_guard_inserts` where per-vehicle stream state would need one task per vehicle. The stored
+    bills are summed at the start, and again in a later run only if they or the vehicles have changed.
     """
     stores = stores or Stores.trial(spark, data_dir)
     support, name = stores.support, VEHICLE_TOTAL.name
     bills = well_formed_inserts(read_stream(spark, data_dir, MAINTENANCE_CHANGES, files_per_batch))
-    opening = materialize(with_totals(stores.read(VEHICLES).select("vehicle_id"), stores.read(MAINTENANCE)))
     threshold = active_threshold(spending_rules(stores, data_dir))
 
-    def spent(accepted: DataFrame) -> DataFrame:
-        return accepted.groupBy("vehicle_id").agg(total("cost").alias("spent"))
+    def summed(costs: DataFrame) -> DataFrame:
+        return costs.groupBy("vehicle_id").agg(total("spent").alias("spent"))
 
-    spending = KeyedTable(support, ACCEPTED_SPENDING, ["vehicle_id"]).create(spent(bills).schema)
+    def spent(accepted: DataFrame) -> DataFrame:
+        return summed(accepted.withColumnRenamed("cost", "spent"))
 
     def guard(batch: Batch) -> None:
-        totals = opening.join(spending.read(), "vehicle_id", "left").withColumn(name, F.col(name) + or_zero("spent"))
+        stored, since = side_by_side(spark, lambda state: state.look_up(batch.rows), [opening, spending])
+        totals = stored.join(since, "vehicle_id", "left").withColumn(name, F.col(name) + or_zero("spent"))
         new = batch.new_changes(ACCEPTED_BILLS, REFUSED_BILLS)
-        judged = guard_inserts(new, totals, threshold, by_vehicle_in_arrival_order(batch.rows))
-        judged = judged.withColumn("reason", F.when(~F.col("accepted"), "over_limit"))
-        batch.transaction.append_or_set_aside(ACCEPTED_BILLS, REFUSED_BILLS, judged)
-        spending.add(batch, spent(batch.transaction.written(ACCEPTED_BILLS)))
-
-    judged_schema = guard_inserts(bills, opening, threshold, OrderedGroups(["vehicle_id"], ["change_id"])).schema
-    support.create(dict.fromkeys((ACCEPTED_BILLS, REFUSED_BILLS), judged_schema))
+        judged = materialize(guard_inserts(new, totals, threshold, by_vehicle_in_arrival_order(batch.rows)))
+        at_once(
+            spark,
+            lambda: batch.append_apart(judged, F.col("accepted"), ACCEPTED_BILLS, REFUSED_BILLS),
+            lambda: spending.add(batch.transaction, spent(judged.where(F.col("accepted")))),
+        )
+
+    opening = HashedTable(support, OPENING_TOTALS, "vehicle_id")
+    spending = HashedTable(support, ACCEPTED_SPENDING, "vehicle_id", fold=summed)
+    editions = f"{support.edition(MAINTENANCE.name)}-{stores.operations.edition(VEHICLES.name)}"
+    fleet = with_totals(stores.read(VEHICLES).select("vehicle_id"), stores.read(MAINTENANCE))
+    support.commit(f"open-{editions}", lambda transaction: opening.replace(transaction, fleet), run_id="guard-bills")
+
+    judged_schema = guard_inserts(bills, fleet, threshold, OrderedGroups(["vehicle_id"], ["change_id"])).schema
+    support.create({ACCEPTED_BILLS: judged_schema, REFUSED_BILLS: judged_schema, ACCEPTED_SPENDING: spent(bills).schema})
     drain(bills, support, "guard-bills", guard)
     both = support.read(ACCEPTED_BILLS).union(support.read(REFUSED_BILLS))
     return both.select("change_id", "vehicle_id", "total_before", "accepted")

@@ -10,6 +10,7 @@ from waybill.operators.joins import skew_ready
 from waybill.plans.distribution.updates import valid_status_updates
 from waybill.plans.measures import payments_with_vehicle_type
 from waybill.schema import INSERT, PAYMENTS, SHIPMENT_CHANGES, SHIPMENTS, VEHICLES
+from waybill.session import materialize
 from waybill.sources.inputs import read_stream
 from waybill.sources.stores import Stores
 from waybill.streaming.sinks import Batch, KeyedTable, drain, keep_current
@@ -92,8 +93,8 @@ def stream_payment_match(
     def match(batch: Batch) -> None:
         is_touched = batch.touches("shipment_id")
         earlier, known = support.read(PAYMENTS_SEEN).where(is_touched), states.read().where(is_touched)
-        arrived = _lowest_payments(batch.rows.where(filled("payment_id"))).repartitionByRange("shipment_id")
-        arrived = batch.transaction.append(PAYMENTS_SEEN, arrived.sortWithinPartitions("shipment_id"))
+        arrived = materialize(_lowest_payments(batch.rows.where(filled("payment_id"))).select(*_PAYMENT))
+        batch.append(PAYMENTS_SEEN, arrived, "shipment_id")
         reopened = known.join(skew_ready(arrived.select("shipment_id").distinct()), "shipment_id", "left_semi")
         affected = batch.rows.where(filled("change_id")).unionByName(reopened).select(*_BOOKING).distinct()
         states.upsert(batch, _matched(affected, earlier.union(arrived)))

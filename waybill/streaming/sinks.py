@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.functions.nulls import or_zero
+from waybill.operators.membership import id_ranges, within
 from waybill.operators.mutations import upsert
-from waybill.session import FOLD_EVERY, integer_setting, materialize, scratch_scope
+from waybill.session import FOLD_EVERY, integer_setting, materialize, scratch_scope, side_by_side
+from waybill.sources.layout import RangedTable
 from waybill.sources.store import Store, Transaction
 
-# A batch's ids are described by about so many ranges at most, which bounds what comes to the driver.
-_MAX_RANGES = 64
-_BLOCK_BITS = (*range(12, 60, 4), 63)
-
 
 class Batch(NamedTuple):
     """A micro-batch, with the transaction in which all its writes are committed."""
@@ -32,10 +29,7 @@ class Batch(NamedTuple):
 
         It reaches the files, so of a table that is laid out by this key only the parts concerned are read.
         """
-        blocks = self.rows.agg(*(F.approx_count_distinct(F.shiftright(key, bits)) for bits in _BLOCK_BITS)).first()
-        bits = next(bits for bits, count in zip(_BLOCK_BITS, blocks) if count <= _MAX_RANGES)
-        ranges = self.rows.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key)).dropna().collect()
-        return reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges), F.lit(False))
+        return within(key, id_ranges(self.rows, key))
 
     def new_changes(self, *tables: str) -> DataFrame:
         """The batch's changes once each, without those that earlier batches wrote to one of `tables`."""
@@ -45,25 +39,34 @@ class Batch(NamedTuple):
         written = reduce(DataFrame.unionByName, per_table)
         return self.rows.distinct().join(written.where(self.touches("change_id")), "change_id", "left_anti")
 
+    def append(self, name: str, rows: DataFrame, key: str = "change_id") -> None:
+        """Add rows that are read from files to a table in ranges of `key`, merged with its newest small files."""
+        RangedTable(self.transaction.store, name, key).append(self.transaction, rows)
+
+    def append_apart(self, rows: DataFrame, condition: Column, if_true: str, if_false: str) -> None:
+        """Append each of some changes to one of two tables."""
+        shares = {if_true: rows.where(condition), if_false: rows.where(~condition)}
+        side_by_side(rows.sparkSession, lambda name: self.append(name, shares[name]), shares)
 
-def drain(stream: DataFrame, store: Store, name: str, write: Callable[[Batch], object], mode: str = "append") -> None:
-    """Run a stream until it has caught up, calling `write` for each batch.
 
-    A batch's writes are committed together under its number. If Spark repeats a batch after a stop,
-    the store already has that number and writes nothing. A batch's scratch is freed after its commit.
+def each_batch(
+    stream: DataFrame, store: Store, name: str, handle: Callable[[int, DataFrame], object], mode: str = "append"
+) -> None:
+    """Run a stream until it has caught up, calling `handle` with each batch's number and rows.
+
+    The stream's progress is kept with the store, and a batch's scratch is freed when it has been handled.
     """
 
-    def commit(arrived: DataFrame, number: int) -> None:
+    def compute(arrived: DataFrame, number: int) -> None:
         # Even a repeated batch must be computed, or its state would not be saved. Reading it back in
         # the store's session restores adaptive execution, which a stateful stream turns off.
         with scratch_scope(store.spark):
-            rows = materialize(arrived, store.spark)
-            store.commit(f"batch-{number}", lambda transaction: write(Batch(number, rows, transaction)), run_id=name)
+            handle(number, materialize(arrived, store.spark))
 
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", store.stream_checkpoint(name))
-        .foreachBatch(commit)
+        .foreachBatch(compute)
         .trigger(availableNow=True)
         .start()
     )
@@ -73,6 +76,16 @@ def drain(stream: DataFrame, store: Store, name: str, write: Callable[[Batch], o
         query.stop()
 
 
+def commit_batch(store: Store, name: str, number: int, rows: DataFrame, write: Callable[[Batch], object]) -> None:
+    """Commit a batch's writes together under its number. If Spark repeats it after a stop, nothing is written."""
+    store.commit(f"batch-{number}", lambda transaction: write(Batch(number, rows, transaction)), run_id=name)
+
+
+def drain(stream: DataFrame, store: Store, name: str, write: Callable[[Batch], object], mode: str = "append") -> None:
+    """Run a stream until it has caught up, calling `write` for each batch that the store has not committed."""
+    each_batch(stream, store, name, lambda number, rows: commit_batch(store, name, number, rows, write), mode)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that a stream keeps current, with one row per key.
