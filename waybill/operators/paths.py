@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.nulls import filled
 from waybill.operators.joins import skew_ready
+from waybill.operators.membership import narrowed
 from waybill.schema import TOTAL
 from waybill.session import materialize
 
@@ -42,30 +43,47 @@ def _chained(heads: DataFrame, tails: DataFrame) -> DataFrame:
 def _extended(heads: DataFrame, tails: DataFrame) -> DataFrame:
     """Each head followed by each tail that leaves from its end and comes back to none of its nodes."""
     revisits = F.arrays_overlap("head.passed", F.array_append("tail.passed", F.col("tail.target")))
-    return (
-        _chained(heads, tails)
-        .where(~revisits)
-        .select(
-            "head.source",
-            "tail.target",
-            (F.col("head.depth") + F.col("tail.depth")).alias("depth"),
-            F.concat("head.passed", "tail.passed").alias("passed"),
-        )
-    )
+    ends = {"source": F.col("head.source"), "target": F.col("tail.target")}
+    joined = ends | {"passed": F.concat("head.passed", "tail.passed")}
+    # The other columns are lengths, which add up.
+    columns = (joined.get(name, F.col(f"head.{name}") + F.col(f"tail.{name}")).alias(name) for name in heads.columns)
+    return _chained(heads, tails).where(~revisits).select(*columns)
 
 
-def simple_paths(links: DataFrame) -> DataFrame:
-    """The `source`, `target` and `depth` of every path that visits no node twice.
+def _all_chains(pieces: DataFrame, length: str) -> DataFrame:
+    """Every way to put paths of `length` 1 end to end without visiting a node twice.
 
-    A path longer than the known ones begins with exactly one of the longest known, so every join
-    doubles the depth and no path is found twice.
+    A chain longer than the known ones begins with exactly one of the longest known, so every join
+    doubles the length and no chain is found twice.
     """
-    found = [materialize(_single_steps(links).withColumn("passed", F.array("source")))]
-    depth = 1
-    while not (longest := found[-1].where(F.col("depth") == depth)).isEmpty():
+    found, reached = [materialize(pieces)], 1
+    while not (longest := found[-1].where(F.col(length) == reached)).isEmpty():
         found.append(materialize(_extended(longest, reduce(DataFrame.unionByName, found))))
-        depth *= 2
-    return reduce(DataFrame.unionByName, found).drop("passed")
+        reached *= 2
+    return reduce(DataFrame.unionByName, found)
+
+
+def traced_paths(links: DataFrame) -> DataFrame:
+    """The `source`, `target` and `depth` of every path that visits no node twice, and all it `passed` before its end."""
+    return _all_chains(_single_steps(links).withColumn("passed", F.array("source")), "depth")
+
+
+def simple_paths(links: DataFrame) -> DataFrame:
+    """The `source`, `target` and `depth` of every path that visits no node twice."""
+    return traced_paths(links).drop("passed")
+
+
+def new_simple_paths(known: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows that `traced_paths` gains from new `links`, given all that it had without them.
+
+    Cut before each of its new links, such a path falls into a known path, perhaps, and then pieces
+    of one new link and perhaps a known path. There is only one such cut, so no path is found twice.
+    """
+    steps = materialize(_single_steps(links).withColumn("passed", F.array("source")))
+    onward = narrowed(known, reversed_links(steps), "source")
+    pieces = steps.unionByName(_extended(steps, onward)).withColumn("new_links", F.lit(1))
+    tails = _all_chains(pieces, "new_links").drop("new_links")
+    return tails.unionByName(_extended(narrowed(known, reversed_links(steps), "target"), tails))
 
 
 def first_simple_paths(links: DataFrame, count: int) -> DataFrame:
@@ -106,6 +124,33 @@ def reachable(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def shortened_pairs(known: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of `reachable` that new `links` add or make shorter, given all that it had, with their `old_depth`.
+
+    The search runs only from the sources of the new links, over pieces of one new link and perhaps a
+    known pair. Each join doubles the number of new links on the way.
+    """
+
+    def through(heads: DataFrame, tails: DataFrame) -> DataFrame:
+        depth = (F.col("head.depth") + F.col("tail.depth")).alias("depth")
+        pairs = _chained(heads, tails).select("head.source", "tail.target", depth)
+        return pairs.where(F.col("source") != F.col("target"))
+
+    def shortest(held: DataFrame, offered: DataFrame) -> DataFrame:
+        both = held.withColumn("old_depth", F.col("depth")).unionByName(offered, allowMissingColumns=True)
+        return both.groupBy("source", "target").agg(*(F.min(name).alias(name) for name in ("depth", "old_depth")))
+
+    steps, is_better = materialize(_single_steps(links)), ~F.col("depth").eqNullSafe(F.col("old_depth"))
+    best = materialize(shortest(steps, through(steps, narrowed(known, reversed_links(steps), "source"))))
+    while True:
+        best = materialize(shortest(best, through(best, best)))
+        if best.where(is_better).isEmpty():
+            break
+    offers = best.drop("old_depth").unionByName(through(narrowed(known, reversed_links(steps), "target"), best))
+    offers = materialize(offers.groupBy("source", "target").agg(F.min("depth").alias("depth")))
+    return shortest(narrowed(known, offers, "source"), offers).where(is_better)
+
+
 def reachable_from(links: DataFrame, starts: DataFrame) -> DataFrame:
     """The rows of `reachable` for every `source` in `starts`, and for some other sources too.
 
