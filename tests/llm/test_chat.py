@@ -1,6 +1,7 @@
 """Snapshots collapse into their maximal conversations. All chat turns here are made up for the tests."""
 
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -56,6 +57,21 @@ def test_odd_rows(spark):
     ]
 
 
+@pytest.mark.parametrize(("first", "step"), [(0, 1), (999, 1), (1_000, 1_000), (-(2**40), 7)])
+def test_turn_numbers_only_give_the_order_and_an_answer_stays_with_its_question(spark, first, step):
+    rows = [(key, first + step * turn, *said) for key, turn, *said in logged(1, *"ab") + logged(2, *"cdefghi")]
+    rows += [(1, None, "user", "z"), *((3, first + step * turn, "assistant", "") for turn in range(7))]
+    rendered = format_conversations(table(spark, rows, TURNS), replace(PLAIN, turns_per_part=3))
+    assert rows_of(rendered, "conv_id", "part", "text") == [
+        (1, 0, "[user]a;[assistant]b;[user]z;"),
+        (2, 0, "[user]c;[assistant]d;[user]e;[assistant]f;"),
+        (2, 1, "[user]g;[assistant]h;"),
+        (2, 2, "[user]i;"),
+        (3, 0, "[assistant];" * 5),
+        (3, 1, "[assistant];" * 2),
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert format_conversations(table(spark, [], TURNS)).count() == 0
 

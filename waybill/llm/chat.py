@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.ordered import OrderedGroups, sum_before, sum_of_group
+from waybill.operators.ordered import OrderedGroups, max_before, sum_before, sum_of_group
 from waybill.session import materialize
 
 UNKNOWN_ROLE = "unknown"
@@ -19,14 +19,15 @@ UNKNOWN_ROLE = "unknown"
 _LAST = 2**63 - 1
 # A turn's digest is read as two numbers of 60 bits, and a rolling hash is a sum in each of these lanes.
 _LANES, _LANE_DIGITS = ("high", "low"), 15
+_TURN = ["conv_id", "turn", *_LANES]
 
 
 @dataclass(frozen=True)
 class ChatTemplate:
     """A turn is rendered as `opening`, role, `separator`, text and `closing`. The default is ChatML.
 
-    The text and closing of `trained_role` are what a model should learn to write. No row of the
-    result holds more than `turns_per_part` turn numbers, so a very long conversation comes in parts.
+    The text and closing of `trained_role` are what a model should learn to write. A conversation of
+    more than `turns_per_part` turns comes in parts of about that many, and never of twice as many.
     """
 
     opening: str = "<|im_start|>"
@@ -36,11 +37,10 @@ class ChatTemplate:
     turns_per_part: int = 1_000
 
 
-def _clean_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Fill the gaps in `turns`, and add each one's `part` and the two lanes of its digest."""
+def _clean_turns(turns: DataFrame) -> DataFrame:
+    """Fill the gaps in `turns`, and add the two lanes of each one's digest."""
     filled = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / template.turns_per_part).alias("part"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn"),
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -53,25 +53,28 @@ def _clean_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     return digested.withColumns(lanes).drop("digest")
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
+def _prefix_hashes(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Write for each distinct turn the hash of its conversation `before` it and `through` it. No text is shuffled.
 
     The hash is a running sum of terms that each depend on a turn's position and content, so a
-    very long conversation can be summed in slices.
+    very long conversation can be summed in slices. The position also gives the turn's `part`, except
+    that an answer stays with its question.
     """
-    digests = materialize(turns.select("conv_id", "part", "turn", *_LANES).distinct())
+    digests = materialize(turns.select(*_TURN, (F.col("role") == template.trained_role).alias("is_answer")).distinct())
     terms = {lane: F.xxhash64("position", lane).cast("decimal(20,0)") for lane in _LANES}
-    summed = OrderedGroups.of(digests, ["conv_id"], ["part", "turn", *_LANES]).running(
+    asks_at = F.when(~F.col("is_answer"), F.col("position"))
+    summed = OrderedGroups.of(digests, ["conv_id"], ["turn", *_LANES]).running(
         digests,
         {"position": sum_before(F.lit(1)), "n_turns": sum_of_group(F.lit(1))},
-        {f"{lane}_sum": sum_before(term) for lane, term in terms.items()},
+        {f"{lane}_sum": sum_before(term) for lane, term in terms.items()} | {"asked_at": max_before(asks_at)},
     )
+    counts_from = F.greatest(F.coalesce(asks_at, "asked_at", F.lit(0)), F.col("position") - template.turns_per_part + 1)
     before = [F.col(f"{lane}_sum") for lane in _LANES]
     through = [F.col(f"{lane}_sum") + term for lane, term in terms.items()]
     return materialize(
         summed.select(
-            "conv_id",
-            "part",
+            *_TURN,
+            F.floor(counts_from / template.turns_per_part).alias("part"),
             (F.col("position") + 1 == F.col("n_turns")).alias("is_last"),
             F.concat_ws(":", "position", *before).alias("before"),
             F.concat_ws(":", F.col("position") + 1, *through).alias("through"),
@@ -96,14 +99,17 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     the `start` and `end` in characters, from 0, of each stretch that the loss should cover.
 
     A row without a `conv_id` belongs to no conversation and is ignored. A null role is `unknown`,
-    a null text is empty, and texts of any length are kept whole. Turns without a number close
-    part 0. Repeated rows count once, and different turns with one number go in the order of their
+    a null text is empty, and texts of any length are kept whole. Turns without a number come
+    last. Repeated rows count once, and different turns with one number go in the order of their
     digests. Other columns are ignored, and an empty table gives no rows.
     """
-    turns = _clean_turns(turns, template)
+    turns = _clean_turns(turns)
+    hashes = _prefix_hashes(turns, template)
+    later = materialize(hashes.where(F.col("part") > 0).select(*_TURN, "part"))
+    placed = turns.withColumn("part", F.lit(None).cast("long")) if later.isEmpty() else turns.join(later, _TURN, "left")
     in_order = F.sort_array(F.collect_set(F.struct("turn", *_LANES, "role", "text")))
-    parts = turns.groupBy("conv_id", "part").agg(in_order.alias("turns"))
-    kept = parts.join(_maximal_parts(_prefix_hashes(turns)), ["conv_id", "part"], "left_semi")
+    parts = placed.fillna(0, "part").groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    kept = parts.join(_maximal_parts(hashes), ["conv_id", "part"], "left_semi")
 
     def heading(turn: Column) -> Column:
         return F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator))

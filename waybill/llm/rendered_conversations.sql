@@ -1,11 +1,11 @@
 WITH turns AS (
-  SELECT DISTINCT conv_id, greatest(turn, 0) // 1000 AS part, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
+  SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
   FROM conversations WHERE conv_id IS NOT NULL
 ), placed AS (
   SELECT *,
          '<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10) AS rendered,
          row_number() OVER (
-           PARTITION BY conv_id ORDER BY part, turn NULLS LAST, md5(length(role) || ':' || role || ':' || text)
+           PARTITION BY conv_id ORDER BY turn NULLS LAST, md5(length(role) || ':' || role || ':' || text)
          ) AS position
   FROM turns
 ), whole AS (
@@ -16,9 +16,16 @@ WITH turns AS (
     SELECT 1 FROM whole b
     WHERE b.said[1] = a.said[1] AND b.said[1:len(a.said)] = a.said AND (len(b.said) > len(a.said) OR b.conv_id < a.conv_id)
   )
+), parted AS (
+  SELECT *,
+         greatest(
+           coalesce(max(position) FILTER (role <> 'assistant') OVER (PARTITION BY conv_id ORDER BY position), 1) - 1,
+           position - 1000
+         ) // 1000 AS part
+  FROM placed
 ), measured AS (
   SELECT *, length(text) + 11 AS body, sum(length(rendered)) OVER (PARTITION BY conv_id, part ORDER BY position) AS ends_at
-  FROM placed SEMI JOIN maximal USING (conv_id)
+  FROM parted SEMI JOIN maximal USING (conv_id)
 )
 SELECT conv_id, part, count(*) AS n_turns,
        string_agg(rendered, '' ORDER BY position) AS text,
