@@ -17,6 +17,7 @@ from waybill.llm.language import (
     document_languages,
     identify_languages,
     keep_identified,
+    read_pieces,
     train_language_model,
     word_log_likelihoods,
 )
@@ -35,6 +36,14 @@ def segmentations(data: bytes):
             yield from ([NUMBERS[data[:length]], *rest] for rest in segmentations(data[length:]))
 
 
+def by_plain_forward_pass(word: str, probabilities: np.ndarray) -> float:
+    data, sums = f" {word}".encode(), [0.0]
+    for end in range(1, len(data) + 1):
+        pieces = [start for start in range(max(end - 5, 0), end) if data[start:end] in NUMBERS]
+        sums.append(np.logaddexp.reduce([sums[at] + math.log(probabilities[NUMBERS[data[at:end]]]) for at in pieces]))
+    return sums[-1]
+
+
 def two_language_model(spark):
     rng = random.Random(0)
     rows = [(number, prose(rng, 30, SYLLABLES[lang]), lang, None) for number, lang in enumerate(["aa", "zz"] * 10)]
@@ -53,6 +62,24 @@ def test_a_word_is_scored_by_the_sum_over_its_segmentations():
     assert word_log_likelihoods(pa.array(words), model) == pytest.approx(np.array(expected))
 
 
+@pytest.mark.concurrent
+def test_long_words_and_whole_documents_match_a_plain_forward_pass(spark):
+    rng, probabilities = random.Random(2), np.random.default_rng(2).dirichlet(np.ones(len(NUMBERS)), size=2) + 1e-9
+    model = LanguageModel(PieceTrie.of(PIECES), ["aa", "zz"], np.log([0.3, 0.7]), probabilities)
+    words = ["".join(rng.choices(["a", "b", "ab", "é", "東"], k=size)) for size in [*range(1, 40), 500, 3_000]]
+    plain = np.array([[by_plain_forward_pass(word, row) for word in words] for row in probabilities])
+    assert word_log_likelihoods(pa.array(words), model) == pytest.approx(plain)
+
+    chosen = [rng.choices(range(len(words)), k=size) for size in (1, 1, 2, 5, 60)]
+    documents = table(spark, [(key, ", ".join(words[at] for at in own).upper()) for key, own in enumerate(chosen)])
+    for row in identify_languages(documents, model).collect():
+        likelihoods = plain[:, chosen[row.doc_id]].sum(axis=1)
+        posteriors = np.exp(likelihoods + model.log_priors - np.logaddexp.reduce(likelihoods + model.log_priors))
+        best = posteriors.argmax()
+        assert row.lang_pred == model.languages[best]
+        assert (row.score, row.log_likelihood) == pytest.approx((posteriors[best], likelihoods[best]))
+
+
 def test_training_counts_each_piece_by_the_posterior_of_its_segmentations():
     probabilities, expected = np.random.default_rng(1).dirichlet(np.ones(len(NUMBERS))), np.zeros(len(NUMBERS))
     for word in ["ababa", "ababa", "bab"]:
@@ -77,7 +104,9 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
         else:
             assert (row.lang_pred, row.score) == ("und", 0)
     assert {row.doc_id: row.lang_pred for row in identified if row.doc_id in (8, 99)} == {8: "aa", 99: "zz"}
-    assert rows_of(keep_identified(documents, model)) == rows_of(documents.where(F.col("text").rlike("[a-zA-Z]")))
+    with_letters = documents.where(F.col("text").rlike("[a-zA-Z]"))
+    assert rows_of(keep_identified(documents, model, tolerance=math.inf)) == rows_of(with_letters)
+    assert rows_of(keep_identified(documents, model), "doc_id") == [(99,)]
     assert identify_languages(documents.limit(0), model).count() == 0
 
 
@@ -106,3 +135,16 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_di
     result = document_languages(spark, str(tmp_path)).collect()
     assert len(result) == len(truth) and "hidden" not in {row.lang_pred for row in result}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in result if row.held_out]) > 0.97
+
+
+@pytest.mark.concurrent
+def test_gibberish_and_an_unseen_script_go_and_clean_documents_stay(spark, sample_dir):
+    documents, rng = spark.read.parquet(f"{sample_dir}/documents.parquet"), random.Random(3)
+    model = train_language_model(documents.where(F.col("doc_id") % 2 == 0), read_pieces())
+    gibberish = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9))) for _ in range(30))
+    strangers = [gibberish, "Поезд отправляется с третьего пути", "東京駅まで歩いて十分です", "x" * 200]
+    assert keep_identified(table(spark, list(enumerate(strangers))), model).collect() == []
+
+    good = spark.read.parquet(f"{sample_dir}/labels.parquet").where(F.col("quality") == 1)
+    clean = documents.join(good, "doc_id", "left_semi")
+    assert keep_identified(clean, model).count() >= 0.99 * clean.count() > 100

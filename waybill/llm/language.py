@@ -7,9 +7,11 @@ weighted over all segmentations, and Spark adds the counts up.
 """
 
 import base64
+import math
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,7 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, chunks, expand, flat_bytes, letters_only, split_words
+from waybill.llm.arrays import (
+    BATCH_BYTES,
+    MEGABYTE,
+    byte_lengths,
+    chunks,
+    expand,
+    flat_bytes,
+    letters_only,
+    split_words,
+)
 from waybill.session import materialize
 
 UNDETERMINED = "und"
@@ -28,12 +39,16 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
-# A longer word is scored in runs of this many bytes. With the floor below, no run's likelihood underflows.
-_RUN_BYTES = 32
+_IDENTIFIED = ["lang_pred", "score", "log_likelihood", "letter_bytes"]
 _LEAST_PROBABILITY = 1e-9
+# With that floor, no sum over so many bytes underflows. Further into a word the sums go on as logarithms.
+_PLAIN_BYTES = 32
 # The share of each language's model that is the mean of all languages, for loan words and noise.
 _POOLED_SHARE = 0.05
-_WORD_CHUNK = MEGABYTE // 8
+# The bytes of words times the languages that a task scores at a time.
+_LATTICE_CELLS = MEGABYTE // 2
+# The log-likelihood by which any text may fall short, so that one odd word does not condemn a short one.
+_ALLOWANCE = 20
 
 
 class PieceTrie(NamedTuple):
@@ -59,25 +74,28 @@ class PieceTrie(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`probabilities` has a row per language and a column per piece."""
+    """`probabilities` has a row per language and a column per piece.
+
+    Nine in ten of a language's training texts have at least its `usual_fit`, a log-likelihood per byte.
+    """
 
     trie: PieceTrie
     languages: list[str]
     log_priors: np.ndarray
     probabilities: np.ndarray
+    usual_fit: list[float] | None = None
 
 
 class _Lattice(NamedTuple):
-    """Every way to cut some words into pieces. There is a node between any two bytes of a run.
+    """Every way to cut some words into pieces. There is a node between any two bytes of a word.
 
-    `arcs` holds arrays of start nodes, end nodes and pieces, in order of the start's place in its
-    run. No node comes twice in one of these arrays.
+    `arcs` holds a place in the word, rising, with arrays of the start nodes there, the end nodes and the
+    pieces. No node comes twice in one of these arrays.
     """
 
-    word_of_run: np.ndarray
     first_nodes: np.ndarray
     last_nodes: np.ndarray
-    arcs: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    arcs: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]
 
 
 def read_pieces(path: str | None = None) -> list[bytes]:
@@ -90,45 +108,48 @@ def _build_lattice(words: pa.Array, trie: PieceTrie) -> _Lattice:
     """Match all pieces at all places of the words. A word starts with a space, as it does in the vocabulary."""
     data, lengths = flat_bytes(words)
     data, lengths = np.insert(data, np.cumsum(lengths) - lengths, 0x20), lengths + 1
-    word_of_run, run = expand(-(-lengths // _RUN_BYTES))
-    run_lengths = np.minimum(lengths[word_of_run] - run * _RUN_BYTES, _RUN_BYTES)
-    last_nodes = np.cumsum(run_lengths + 1) - 1
-    first_nodes = last_nodes - run_lengths
-    byte_after = np.insert(data.astype(np.int32), np.cumsum(run_lengths), -1)
-
-    arcs = []
-    for place in range(run_lengths.max()):
-        starts = first_nodes[run_lengths > place] + place
-        trie_nodes, length = np.zeros(len(starts), np.int32), 0
-        while len(starts):
-            following = byte_after[starts + length]
-            wanted = trie_nodes * 256 + following
-            edges = np.minimum(np.searchsorted(trie.edges, wanted), len(trie.edges) - 1)
-            goes_on = np.flatnonzero((trie.edges[edges] == wanted) & (following >= 0))
-            starts, edges, length = starts[goes_on], edges[goes_on], length + 1
-            trie_nodes, pieces = edges.astype(np.int32) + 1, trie.piece_at_edge[edges]
-            matched = np.flatnonzero(pieces >= 0)
-            arcs.append((starts[matched], starts[matched] + length, pieces[matched]))
-    return _Lattice(word_of_run, first_nodes, last_nodes, arcs)
+    last_nodes = np.cumsum(lengths + 1) - 1
+    byte_after, (_, places) = np.insert(data.astype(np.int32), np.cumsum(lengths), -1), expand(lengths + 1)
+
+    # Within a place, nodes before the same byte come together, which makes the searches of the trie quicker.
+    arcs, starts = [], np.argsort(places * 257 + byte_after)
+    trie_nodes, length = np.zeros(len(starts), np.int32), 0
+    while len(starts):
+        following = byte_after[starts + length]
+        wanted = trie_nodes * 256 + following
+        edges = np.minimum(np.searchsorted(trie.edges, wanted), len(trie.edges) - 1)
+        goes_on = np.flatnonzero((trie.edges[edges] == wanted) & (following >= 0))
+        starts, edges, length = starts[goes_on], edges[goes_on], length + 1
+        trie_nodes, pieces = edges.astype(np.int32) + 1, trie.piece_at_edge[edges]
+        matched, pieces = starts[pieces >= 0], pieces[pieces >= 0]
+        for first, stop in pairwise(np.flatnonzero(np.diff(places[matched], prepend=-1, append=-1)).tolist()):
+            arcs.append((places[matched[first]], matched[first:stop], matched[first:stop] + length, pieces[first:stop]))
+    return _Lattice(last_nodes - lengths, last_nodes, sorted(arcs, key=lambda arc: arc[0]))
 
 
 def _forward(lattice: _Lattice, probabilities: np.ndarray) -> np.ndarray:
-    """For each node, the summed probability of all segmentations of its run up to it, under one language."""
-    sums = np.zeros(lattice.last_nodes[-1] + 1)
+    """For each node, the logarithm of the summed probability of all segmentations of its word up to it.
+
+    `probabilities` has a row per piece. Like the result, it has a column per language.
+    """
+    sums = np.zeros((lattice.last_nodes[-1] + 1, probabilities.shape[1]))
     sums[lattice.first_nodes] = 1
-    for starts, ends, pieces in lattice.arcs:
-        sums[ends] += sums[starts] * probabilities[pieces]
+    plain = sum(place < _PLAIN_BYTES for place, *_ in lattice.arcs)
+    for _, starts, ends, pieces in lattice.arcs[:plain]:
+        sums[ends] = sums.take(ends, axis=0) + sums.take(starts, axis=0) * probabilities.take(pieces, axis=0)
+    with np.errstate(divide="ignore"):
+        np.log(sums, out=sums)
+    for _, starts, ends, pieces in lattice.arcs[plain:]:
+        sums[ends] = np.logaddexp(sums[ends], sums[starts] + np.log(probabilities[pieces]))
     return sums
 
 
 def word_log_likelihoods(words: pa.Array, model: LanguageModel) -> np.ndarray:
-    """The log-likelihood of each word, summed over its segmentations, with one row per language."""
-    result = np.zeros((len(model.languages), len(words)))
-    for part in chunks(words, _WORD_CHUNK):
+    """The log-likelihood of each word, summed over all its segmentations, with one row per language."""
+    result, by_piece = np.zeros((len(model.languages), len(words))), np.ascontiguousarray(model.probabilities.T)
+    for part in chunks(words, _LATTICE_CELLS // len(model.languages)):
         lattice = _build_lattice(words[part], model.trie)
-        for language, probabilities in enumerate(model.probabilities):
-            run_likelihoods = _forward(lattice, probabilities)[lattice.last_nodes]
-            result[language, part] = np.bincount(lattice.word_of_run, np.log(run_likelihoods))
+        result[:, part] = _forward(lattice, by_piece)[lattice.last_nodes].T
     return result
 
 
@@ -136,15 +157,16 @@ def _expected_uses(texts: pa.Array, trie: PieceTrie, probabilities: np.ndarray)
     """How often the texts use each piece, averaged over their segmentations by the forward-backward algorithm."""
     words = split_words(letters_only(texts))
     word_counts, uses = np.bincount(words.codes), np.zeros(trie.size)
-    for part in chunks(words.distinct, _WORD_CHUNK):
+    for part in chunks(words.distinct, _LATTICE_CELLS // 4):
         lattice = _build_lattice(words.distinct[part], trie)
-        before = _forward(lattice, probabilities)
-        after = np.zeros_like(before)
-        after[lattice.last_nodes] = word_counts[part][lattice.word_of_run] / before[lattice.last_nodes]
-        for starts, ends, pieces in reversed(lattice.arcs):
-            onwards = after[ends] * probabilities[pieces]
-            after[starts] += onwards
-            np.add.at(uses, pieces, before[starts] * onwards)
+        before = _forward(lattice, probabilities[:, None])[:, 0]
+        # How often a cut is expected at each node. It is handed back to the arcs by their shares of the node's sum.
+        cuts = np.zeros_like(before)
+        cuts[lattice.last_nodes] = word_counts[part]
+        for _, starts, ends, pieces in reversed(lattice.arcs):
+            taken = cuts[ends] * probabilities[pieces] * np.exp(before[starts] - before[ends])
+            cuts[starts] += taken
+            np.add.at(uses, pieces, taken)
     return uses
 
 
@@ -193,50 +215,68 @@ def train_language_model(
     examples = materialize(sample.distinct())
     for _ in range(rounds):
         model = LanguageModel(trie, model.languages, log_priors, _reestimate(examples, model))
-    return model
+
+    fit = F.try_divide("log_likelihood", "letter_bytes")
+    usual = dict(identify_languages(examples, model).groupBy("lang").agg(F.percentile(fit, 0.1)).collect())
+    return replace(model, usual_fit=[usual.get(language) or -math.inf for language in model.languages])
 
 
 def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
-    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    names, (scores, likelihoods, sizes) = np.full(len(texts), UNDETERMINED, object), np.zeros((3, len(texts)))
     if model.languages:
         words = split_words(letters_only(texts))
         owners = np.repeat(np.arange(len(texts)), words.counts)
         by_word = word_log_likelihoods(words.distinct, model)
         evidence = np.stack([np.bincount(owners, row[words.codes], len(texts)) for row in by_word], axis=1)
         has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
-        evidence = evidence[has_letter] + model.log_priors
-        names[has_letter] = np.array(model.languages, object)[evidence.argmax(axis=1)]
-        scores[has_letter] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+        weighed = evidence[has_letter] + model.log_priors
+        winners = weighed.argmax(axis=1)
+        names[has_letter] = np.array(model.languages, object)[winners]
+        scores[has_letter] = 1 / np.exp(weighed - weighed.max(axis=1, keepdims=True)).sum(axis=1)
+        likelihoods[has_letter] = evidence[has_letter, winners]
+        sizes[has_letter] = np.bincount(owners, (byte_lengths(words.distinct) + 1)[words.codes], len(texts))[has_letter]
+    columns = [pa.array(names, pa.string()), scores, likelihoods, sizes.astype(np.int64)]
+    return pa.StructArray.from_arrays(columns, _IDENTIFIED)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add to `documents` the likeliest language of the whole `text` as `lang_pred`, and its posterior as `score`.
 
-    A text that is null or has no letter gets `und` and 0, and so does every text if the model knows
+    With them come the text's `log_likelihood` in that language, and the `letter_bytes` that it is over.
+
+    A text that is null or has no letter gets `und` and zeros, and so does every text if the model knows
     no language. A tie goes to the first language in code point order. Every row is judged by its
-    text alone, repeated or not. Input columns named like the two new ones are replaced.
+    text alone, repeated or not. Input columns named like the new ones are replaced, and an empty
+    table gives no rows.
     """
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, log_likelihood: double, letter_bytes: long>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.concat_arrays([_identify(texts[rows], model) for rows in chunks(texts, BATCH_BYTES)])
 
     # Marked so that Spark does not copy the call into a later filter and run it twice.
-    identified = documents.drop("score").withColumn("lang_pred", identify.asNondeterministic()("text"))
-    return identified.withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang_pred")})
+    identified = documents.drop(*_IDENTIFIED).withColumn("lang_pred", identify.asNondeterministic()("text"))
+    return identified.withColumns({name: F.col("lang_pred")[name] for name in _IDENTIFIED})
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose language is identified with a score of `min_score` or more.
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, tolerance: float = 1.5
+) -> DataFrame:
+    """The rows, unchanged, that read like one of the model's languages, identified with `min_score` or more.
 
+    The score only weighs the languages against each other. So a text also goes if, byte for byte, it
+    surprises its language over `tolerance` times as much as is usual, as gibberish and unknown scripts do.
     A text that is null or has no letter always goes. A model that knows no language rejects only those.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(_LETTER))
+    is_kept = (F.col("letter_bytes") > 0) & (F.col("score") >= min_score)
+    if model.usual_fit:
+        usual_fit = F.map_from_arrays(F.lit(model.languages), F.lit(model.usual_fit))[F.col("lang_pred")]
+        is_kept &= F.col("log_likelihood") + _ALLOWANCE >= tolerance * usual_fit * F.col("letter_bytes")
     identified = identify_languages(documents.select(F.struct("*").alias("document"), "text"), model)
-    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("document.*")
+    return identified.where(is_kept).select("document.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
