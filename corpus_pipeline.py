@@ -22,9 +22,9 @@ from waybill.session import build_session, scratch_scope
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or on which three or more of the corpus's languages nearly tie.
+    """Drop the documents that read like none of the corpus's languages, or on which three or more nearly tie.
 
-    Languages are weighed only against each other, so gibberish and unknown languages can stay.
+    Gibberish and unknown scripts go because they are far less likely, per byte, than the corpus's own texts.
     Null, empty and letterless texts go. A row with a null `lang` teaches nothing but is judged like
     any other, by its whole text, and repeated rows stay or go together.
     """
