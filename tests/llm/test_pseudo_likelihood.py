@@ -2,19 +2,21 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import odd_texts, table, with_clashing_columns, words_of
+from tests.llm.corpus import odd_texts, prose, table, with_clashing_columns, words_of
 from tests.support import read_rows
 from waybill.llm.pseudo_likelihood import (
     MaskedModel,
     NetworkSettings,
     _encode,
     _layer_shapes,
+    _layers,
     _loss_gradient,
     count_words,
     pseudo_likelihood_scores,
@@ -71,6 +73,42 @@ def test_training_learns_from_the_words_on_both_sides(spark):
     assert fitting > 0.9 and wrong_left < 0.1 and wrong_right < 0.1
 
 
+@pytest.mark.concurrent
+def test_the_model_ignores_the_partitioning_and_its_scores_match_a_plain_loop(spark):
+    rng = random.Random(1)
+    rows = [(number, prose(rng, rng.randint(1, 40))) for number in range(120)]
+    settings = NetworkSettings(hidden=8, classes=4, class_size=8, common_words=20, batch_size=16, shard_bytes=2_000)
+    model, scattered = (train_masked_model(table(spark, rows).repartition(parts), settings) for parts in (1, 32))
+    assert scattered.weights == pytest.approx(model.weights, abs=1e-5)
+
+    layers, common = _layers(model.weights.astype(float), settings), model.words.to_pylist()
+    counts, totals = Counter(word for _, text in rows for word in text.split()), Counter()
+    ids = {word: common.index(word) if word in common else 20 + zlib.crc32(word.encode()) % 12 for word in counts}
+    for word, count in counts.items():
+        totals[ids[word]] += count
+
+    def log_softmax(weights, biases, hidden, outcome):
+        logits = weights @ hidden + biases[:, 0]
+        return logits[outcome] - np.logaddexp.reduce(logits)
+
+    def log_probability(words, at):
+        around = [ids[words[near]] if 0 <= near < len(words) else -1 for near in (at - 2, at - 1, at + 1, at + 2)]
+        hidden, word = np.tanh(sum(inputs[near] for inputs, near in zip(layers.inputs, around))), words[at]
+        group, member = divmod(ids[word], settings.class_size)
+        of_id = log_softmax(layers.class_weights, layers.class_biases, hidden, group)
+        of_id += log_softmax(layers.word_weights[group], layers.word_biases[group], hidden, member)
+        if word in common:
+            return of_id
+        if elsewhere := counts[word] - words.count(word):
+            return of_id + math.log((1 - model.unseen_share) * elsewhere / (totals[ids[word]] - words.count(word)))
+        return of_id + math.log(model.unseen_share) + model.spelling[[*word.encode(), -1]].sum()
+
+    assert layers.class_weights.any()
+    for row in score_pseudo_likelihood(table(spark, rows), model, in_corpus=True).collect():
+        words = row.text.split()
+        assert row.log_likelihood == pytest.approx(sum(log_probability(words, at) for at in range(len(words))), 1e-5)
+
+
 @pytest.mark.concurrent
 def test_every_word_of_odd_rows_is_counted_and_scored(spark):
     documents = with_clashing_columns(table(spark, odd_texts()))

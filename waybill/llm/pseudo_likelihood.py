@@ -4,9 +4,10 @@ A window network predicts a word from the words on both sides of it. A document'
 of the log-probabilities of all its words, each given its neighbours.
 
 Everything is learned from the whole corpus. Spark counts all words, and the counts stay a table
-that grows with the corpus. The network is then trained in rounds: every task runs Adagrad in numpy
-on its own documents, with a random share of their words masked, and Spark averages the changes
-that the tasks made.
+that grows with the corpus. The network is then trained in rounds. A round's documents are dealt by
+their content into shards of a set size, so the model does not depend on how the input is partitioned.
+A task runs Adagrad in numpy on each shard, with a random share of its words masked, and Spark
+averages the changes that the tasks made, both to the weights and to Adagrad's own state.
 
 Words are separated by ASCII white space and lower-cased. The commonest have an id each. The others,
 the tail, are hashed over the remaining ids, both as context and as target. The network predicts an
@@ -28,7 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import BATCH_BYTES, as_lists, chunks, flat_bytes, split_words
+from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, as_lists, chunks, flat_bytes, split_words
+from waybill.llm.resources import shuffles_freed
 from waybill.session import materialize, scratch_scope
 
 # A longer word is always in the tail, which keeps the list of words that every task receives small.
@@ -36,7 +38,6 @@ MAX_WORD_BYTES = 64
 
 _SCORING_BLOCK = 2_048
 _WEIGHTS_PER_ROW = 2_048
-_EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class NetworkSettings:
     It sees `reach` words on each side. It predicts one of `classes` groups of ids and then one of
     the `class_size` ids in that group. Up to `common_words` words have an id to themselves, and the
     tail shares the rest. An epoch reads every document once, in `rounds` parts, and learns to
-    predict `mask_rate` of its words.
+    predict `mask_rate` of its words. One task trains on about `shard_bytes` of text per round.
     """
 
     reach: int = 2
@@ -57,6 +58,7 @@ class NetworkSettings:
     epochs: int = 1
     rounds: int = 3
     mask_rate: float = 0.15
+    shard_bytes: int = 16 * MEGABYTE
     batch_size: int = 8_192
     learning_rate: float = 0.1
     seed: int = 0
@@ -265,14 +267,16 @@ def _untrained_model(documents: DataFrame, settings: NetworkSettings) -> MaskedM
     return MaskedModel(settings, words, spelling, weights, tail, unseen_share)
 
 
-def _train_round(texts: DataFrame, model: MaskedModel, step: int) -> MaskedModel:
-    """Let every task train a copy of the network, and average their changes by the examples that they saw."""
+def _train_round(shards: DataFrame, model: MaskedModel, state: np.ndarray, step: int) -> np.ndarray:
+    """Let a task train a copy of the network on each shard, and average their changes by the examples that they saw.
+
+    `state` has two rows, the weights and the sums of their squared gradients, and the result is the next one.
+    """
     settings = model.settings
-    # Later rounds refine what earlier ones found.
-    rate = settings.learning_rate / math.sqrt(step + 1)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares, examples = model.weights.copy(), np.ones_like(model.weights), 0
+        own, examples = state.copy(), 0
+        weights, squares = own
         random = np.random.default_rng([settings.seed, step, TaskContext.get().partitionId()])
         for batch in batches:
             for rows in chunks(batch[0], BATCH_BYTES):
@@ -282,11 +286,11 @@ def _train_round(texts: DataFrame, model: MaskedModel, step: int) -> MaskedModel
                     places = masked[start : start + settings.batch_size]
                     gradient = _loss_gradient(weights, encoded.sequence, places, settings)
                     squares += gradient**2
-                    weights -= rate * gradient / np.sqrt(squares)
+                    weights -= settings.learning_rate * gradient / np.sqrt(squares)
                 examples += len(masked)
         if examples:
-            starts = np.arange(0, len(weights), _WEIGHTS_PER_ROW)
-            changes = as_lists(weights - model.weights, np.diff(starts, append=len(weights)))
+            starts = np.arange(0, own.size, _WEIGHTS_PER_ROW)
+            changes = as_lists((own - state).ravel(), np.diff(starts, append=own.size))
             yield pa.record_batch({"start": starts, "examples": np.full(len(starts), examples), "change": changes})
 
     def average(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,13 +301,13 @@ def _train_round(texts: DataFrame, model: MaskedModel, step: int) -> MaskedModel
         yield pa.record_batch({"start": [key[0].as_py()], "change": [(total / examples).astype(np.float32)]})
 
     changes = (
-        texts.mapInArrow(train, "start long, examples long, change array<float>")
+        shards.mapInArrow(train, "start long, examples long, change array<float>")
         .groupBy("start")
         .applyInArrow(average, "start long, change array<float>")
         .toArrow()
         .sort_by("start")
     )
-    return replace(model, weights=model.weights + pc.list_flatten(changes["change"]).to_numpy()) if changes else model
+    return state + pc.list_flatten(changes["change"]).to_numpy().reshape(2, -1) if changes else state
 
 
 def train_masked_model(documents: DataFrame, settings: NetworkSettings = NetworkSettings()) -> MaskedModel:
@@ -312,19 +316,20 @@ def train_masked_model(documents: DataFrame, settings: NetworkSettings = Network
     Only the common words and the weights, whose sizes `settings` fixes, come to the driver. The
     tail is a scratch table, so the model lasts as long as the enclosing `scratch_scope`, if any.
     """
-    spark, texts = documents.sparkSession, documents.select("text")
-    # Each shuffle is read once, but Spark would keep its files until it next collects garbage.
-    usual_cleanup = spark.conf.get(_EAGER_SHUFFLE_CLEANUP)
-    spark.conf.set(_EAGER_SHUFFLE_CLEANUP, True)
-    try:
+    # Copies of a text go to different shards if their ids differ.
+    identity = [name for name in ("doc_id", "text") if name in documents.columns]
+    texts = documents.select("text", F.xxhash64(*identity).alias("draw"))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    tasks = math.ceil(text_bytes / settings.rounds / settings.shard_bytes)
+    with shuffles_freed(documents.sparkSession):
         model = _untrained_model(texts, settings)
-        network = replace(model, tail=None)
+        vocabulary = replace(model, weights=np.zeros(0), tail=None)
+        state = np.stack([model.weights, np.ones_like(model.weights)])
         for step in range(settings.epochs * settings.rounds):
-            is_due = F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == step % settings.rounds
-            network = _train_round(texts.where(is_due), network, step)
-    finally:
-        spark.conf.set(_EAGER_SHUFFLE_CLEANUP, usual_cleanup)
-    return replace(model, weights=network.weights)
+            due = texts.where(F.pmod(F.shiftright("draw", 40), F.lit(settings.rounds)) == step % settings.rounds)
+            shards = due.repartitionById(tasks, F.pmod("draw", F.lit(tasks)).cast("int"))
+            state = _train_round(shards.sortWithinPartitions("draw").select("text"), vocabulary, state, step)
+    return replace(model, weights=state[0])
 
 
 def _tail_log_shares(texts: DataFrame, model: MaskedModel, in_corpus: bool) -> DataFrame:
@@ -369,7 +374,8 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel, in_corpus:
     then taken out of the counts of its tail words, or any junk would vouch for itself.
 
     A null or blank text has 0 tokens, a log-likelihood of 0 and a null perplexity. Every row is
-    judged by its text alone, repeated or not. Input columns named like the new ones are replaced.
+    judged by its text alone, repeated or not. Input columns named like the new ones are replaced,
+    and an empty table gives no rows.
     """
     network = replace(model, tail=None)
 
