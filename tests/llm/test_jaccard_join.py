@@ -26,6 +26,7 @@ from waybill.llm.jaccard_join import (
     _bitmaps,
     _dual_traversal,
     _signature_tree,
+    _walk_trees,
     drop_near_copies,
     jaccard_join,
     near_copy_groups,
@@ -83,6 +84,24 @@ def test_components_are_the_same_without_counting_links(spark, settings):
     assert rows_of(joined) == in_order(row[:3] for row in by_all_pairs(rows, settings))
 
 
+def test_four_times_the_near_copies_cost_about_four_times_the_visits(spark, monkeypatch):
+    rng, visited = random.Random(2), []
+    base = prose(rng, 200)
+
+    def count_visits(sets, visits, settings):
+        if sets.sparkSession is spark:
+            visited[-1] += visits.count()
+        return _walk_trees(sets, visits, settings)
+
+    monkeypatch.setattr("waybill.llm.jaccard_join._walk_trees", count_visits)
+    for size in (500, 2_000):
+        visited.append(0)
+        documents = table(spark, [(number, edited(rng, base, 2)) for number in range(size)])
+        groups = jaccard_join(documents, JoinSettings(tree_sets=32), count_links=False).select("component_id")
+        assert groups.distinct().collect() == [(0,)]
+    assert visited[1] <= 6 * visited[0]
+
+
 @pytest.mark.concurrent
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     def counting(prefix, words):

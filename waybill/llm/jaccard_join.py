@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, as_lists, chunks, expand, lowest_connected, split_words
+from waybill.llm.resources import shuffles_freed
 from waybill.operators.components import connected_components
 from waybill.operators.joins import skew_ready
 from waybill.session import materialize, scratch_scope, shuffle_partitions
@@ -41,8 +42,6 @@ from waybill.session import materialize, scratch_scope, shuffle_partitions
 # Up to so many keys of linked rows, at about 50 bytes each, are sent to every task. Beyond that the texts are shuffled.
 MAX_BROADCAST_ROWS = 1_000_000
 
-_EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _FAN_OUT = 4
 # Bitmap words that one step of a walk may gather, which bounds its memory.
 _WORDS_PER_STEP = 2**20
@@ -199,13 +198,8 @@ def _describe_documents(documents: DataFrame, settings: JoinSettings) -> DataFra
         .cogroup(totals.groupBy("shard"))
         .applyInArrow(describe, "doc_id long, text_hash long, size long, digest binary, shingles array<long>")
     )
-    # These shuffles are by far the largest. Spark would keep their files until it next collects garbage.
-    usual_cleanup = spark.conf.get(_EAGER_SHUFFLE_CLEANUP)
-    spark.conf.set(_EAGER_SHUFFLE_CLEANUP, True)
-    try:
+    with shuffles_freed(spark):
         return materialize(described)
-    finally:
-        spark.conf.set(_EAGER_SHUFFLE_CLEANUP, usual_cleanup)
 
 
 def _distinct_sets(described: DataFrame) -> DataFrame:
@@ -241,7 +235,7 @@ def _plant_trees(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     splits = anchored.groupBy("anchor").agg(F.ceil(fullness).alias("trees")).where(F.col("trees") > 1)
     tree = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "trees"))
     with_splits = anchored.join(skew_ready(splits), "anchor", "left")
-    return materialize(with_splits.select("set_id", "prefix", tree.alias("tree")))
+    return materialize(with_splits.select("set_id", "prefix", "anchor", tree.alias("tree")))
 
 
 class _Level(NamedTuple):
@@ -383,25 +377,39 @@ def _all_links(sets: DataFrame, trees: DataFrame, settings: JoinSettings) -> Dat
 def _connecting_links(sets: DataFrame, trees: DataFrame, settings: JoinSettings) -> DataFrame:
     """Find enough links to connect all that is connected, without comparing a large group with itself.
 
-    First the holders of a shingle meet just one of its trees, which unites most of a large group.
-    Then those that are not yet with the majority of the shingle's holders meet all the others.
+    First the trees that were split off one anchor meet just one of their number, which unites most
+    of a large group. Then the holders of a shingle that are not yet with the majority of them meet
+    one tree of that majority, and those that are still apart after that meet all the others.
     """
-    holders = trees.select("set_id", "tree", F.explode("prefix").alias("shingle"))
 
-    def with_commonest(rows: DataFrame, column: str) -> DataFrame:
+    def is_commonest(rows: DataFrame, column: str, flag: str) -> DataFrame:
         shares = rows.groupBy("shingle", column).count()
-        commonest = shares.groupBy("shingle").agg(F.max(F.struct("count", column))[column].alias("commonest"))
-        return rows.join(skew_ready(commonest), "shingle")
+        commonest = shares.groupBy("shingle").agg(F.max(F.struct("count", column))[column].alias(flag))
+        return rows.join(skew_ready(commonest), "shingle").withColumn(flag, F.col(column) == F.col(flag))
+
+    def disputed_holders(links: DataFrame) -> DataFrame:
+        """The holders of the shingles that several components have, and whether each is `with_majority`."""
+        labelled = materialize(trees.join(_components(links), "set_id", "left")).select(
+            "set_id", "tree", F.coalesce("label", "set_id").alias("label"), F.explode("prefix").alias("shingle")
+        )
+        divided = labelled.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_divided"))
+        disputed = materialize(labelled.join(skew_ready(divided.where(F.col("is_divided"))), "shingle", "left_semi"))
+        return materialize(is_commonest(disputed, "label", "with_majority"))
 
-    in_largest_tree = with_commonest(holders, "tree").withColumn("seeks", F.col("tree") == F.col("commonest"))
+    anchored = is_commonest(trees.select("set_id", "tree", F.col("anchor").alias("shingle")), "tree", "seeks")
     at_home = trees.select("set_id", "tree", F.col("tree").alias("other"))
-    first_links = _walk_trees(sets, at_home.union(_visits_between_trees(in_largest_tree)), settings)
+    links = _walk_trees(sets, at_home.union(_visits_between_trees(anchored)), settings)
 
-    labelled = materialize(trees.join(_components(first_links), "set_id", "left")).select(
-        "set_id", "tree", F.coalesce("label", "set_id").alias("label"), F.explode("prefix").alias("shingle")
-    )
-    apart = with_commonest(labelled, "label").withColumn("seeks", F.col("label") != F.col("commonest"))
-    return first_links.union(_walk_trees(sets, _visits_between_trees(apart), settings))
+    holders, with_majority = disputed_holders(links), F.col("with_majority")
+    if holders.isEmpty():
+        return links
+    envoys = is_commonest(holders.where(with_majority), "tree", "seeks").where(F.col("seeks"))
+    outsiders = holders.where(~with_majority).withColumn("seeks", F.lit(False))
+    joining = _walk_trees(sets, _visits_between_trees(envoys.unionByName(outsiders)), settings)
+    if not joining.isEmpty():
+        links = links.union(joining)
+        holders = disputed_holders(links)
+    return links.union(_walk_trees(sets, _visits_between_trees(holders.withColumn("seeks", ~with_majority)), settings))
 
 
 def _group_documents(documents: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
@@ -477,4 +485,4 @@ def drop_near_copies(documents: DataFrame, settings: JoinSettings = JoinSettings
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies: five-word shingles, and a similarity of 0.75 or more."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    return jaccard_join(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return jaccard_join(spark.read.parquet(f"{data_dir}/documents.parquet"), count_links=False)

@@ -22,6 +22,5 @@ WITH RECURSIVE split AS (
 )
 SELECT d.doc_id,
        coalesce(size, 0) AS n_shingles,
-       (SELECT min(reached_id) FROM reach WHERE reach.doc_id = d.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = d.doc_id) AS n_links
+       (SELECT min(reached_id) FROM reach WHERE reach.doc_id = d.doc_id) AS component_id
 FROM documents d LEFT JOIN sizes USING (doc_id)
