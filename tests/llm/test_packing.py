@@ -92,6 +92,36 @@ def test_best_fit_and_emitting_the_fullest_window(spark):
         assert np.frombuffer(sequence.token_ids, "<u4").tolist() == expected
 
 
+def test_of_windows_that_fit_equally_well_the_oldest_is_used(spark):
+    rows = [(doc_id, "a " * (doc_id % 10 - 1)) for doc_id in (16, 26, 34, 44)]
+    pieces = pack_documents(materialize(table(spark, rows).coalesce(1)), settings=PackingSettings(capacity=10))
+    assert rows_of(assemble_sequences(pieces), "doc_ids") == [([16, 34],), ([26, 44],)]
+
+
+def test_every_emitted_window_is_that_of_a_plain_best_fit(spark):
+    rng, windows, emitted = random.Random(5), [], []
+    sizes = [rng.randint(1, 29) for _ in range(400)]
+
+    def filled(window: list[int]) -> int:
+        return sum(sizes[doc_id] for doc_id in window)
+
+    for doc_id, size in enumerate(sizes):
+        if all(filled(window) + size > 30 for window in windows):
+            if len(windows) == 4:
+                emitted.append(windows.pop(windows.index(max(windows, key=filled))))
+            windows.append([])
+        best = max((window for window in windows if filled(window) + size <= 30), key=filled)
+        best.append(doc_id)
+        if filled(best) == 30:
+            emitted.append(windows.pop(windows.index(best)))
+
+    one_file = materialize(table(spark, [(key, "a " * (size - 1)) for key, size in enumerate(sizes)]).coalesce(1))
+    pieces = pack_documents(one_file, settings=PackingSettings(capacity=30, open_windows=4, max_padding=30))
+    unfinished = {doc_id for window in windows for doc_id in window}
+    packed = [ids for (ids,) in rows_of(assemble_sequences(pieces), "doc_ids") if unfinished.isdisjoint(ids)]
+    assert packed == sorted(emitted)
+
+
 def test_a_table_of_only_blank_texts_or_of_none(spark):
     assert rows_of(pack_documents(table(spark, [(1, None), (2, " ")])), "doc_id", "length") == [(1, 1), (2, 1)]
     assert pack_documents(table(spark, [])).count() == 0

@@ -130,7 +130,8 @@ def mix_documents(
 
     Rows are taken whole and unchanged, whatever their length and other columns. A null or empty
     text has size 0 and is repeated like any other. Rows with the same id and text, null or not,
-    each count towards their source and are taken equally often. See `plan_mix` for the rest.
+    each count towards their source and are taken equally often, as are any whose seeded draws tie.
+    See `plan_mix` for the rest.
     """
     plan = plan_mix(measure(documents, seed), weights, budget_share, max_epochs)
     drawn = documents.select(F.struct("*").alias("document"), "source", _draw(seed).alias("draw"))
