@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import odd_texts, prose, table, with_clashing_columns
@@ -18,7 +19,15 @@ from waybill.llm.quality import (
     text_statistics,
     train_quality_model,
 )
-from waybill.llm.toxicity import score_toxicity, toxicity_scores, train_toxicity_model
+from waybill.llm.toxicity import (
+    CHECKSUM_BYTES,
+    SAVING_THRESHOLDS,
+    WINDOW_BYTES,
+    WINDOW_STRIDE,
+    score_toxicity,
+    toxicity_scores,
+    train_toxicity_model,
+)
 
 LABELS = "doc_id long, quality int, toxic int"
 INSULTS = ["grumblewort", "snivelfoot", "blockwhistle", "dunderquag"]
@@ -89,7 +98,42 @@ def test_insults_are_found_at_the_very_end_of_a_text(spark):
     model, polite = train_toxicity_model(table(spark, rows), labels), prose(rng, 800)
     unseen = table(spark, [(1, polite), (2, f"{polite} {rude(30).upper()}!"), (3, None), (4, rude(100))])
     assert [score > 0.5 for _, score in rows_of(score_toxicity(unseen, model), "doc_id", "score")] == [0, 1, 0, 1]
-    assert all(word.encode() in model.dictionaries.toxic for word in INSULTS) and len(model.dictionaries.toxic) < 100
+    assert all(word.encode() in model.dictionaries.toxic for word in INSULTS)
+
+
+@pytest.mark.concurrent
+def test_a_phrase_of_ordinary_words_is_caught_and_scores_match_a_loop_over_single_windows(spark):
+    rng, phrase = random.Random(1), "ta remi so luka"
+
+    def text(is_rude: bool) -> str:
+        return f"{prose(rng, rng.randint(0, 150))} {phrase * is_rude} {prose(rng, rng.randint(0, 150))}"
+
+    labels = table(spark, [(number, 1, int(number % 4 == 0)) for number in range(400)], LABELS)
+    model = train_toxicity_model(table(spark, [(number, text(number % 4 == 0)) for number in range(400)]), labels)
+    unseen = [(number, text(number < 50)) for number in range(100)] + [(100, ""), (101, "so")]
+    scores = [score for _, score in rows_of(score_toxicity(table(spark, unseen), model), "doc_id", "score")]
+    assert sum(score >= 0.5 for score in scores[:50]) >= 45 and sum(score >= 0.5 for score in scores[50:]) <= 5
+
+    as_toxic, as_ordinary = model.dictionaries.compressors()
+
+    def window_by_window(text: str) -> float:
+        marked = (word + xxhash.xxh3_64_digest(word)[:CHECKSUM_BYTES] for word in text.encode().split())
+        data = b" " + b" ".join(marked) + b" "
+        last = max(len(data) - WINDOW_BYTES, 0)
+        windows = [data[start : start + WINDOW_BYTES] for start in [*range(0, last, WINDOW_STRIDE), last]]
+        savings = [len(as_ordinary.compress(window)) - len(as_toxic.compress(window)) for window in windows]
+        passed = np.array([sum(saving >= threshold for saving in savings) for threshold in SAVING_THRESHOLDS])
+        evidence = [*np.log1p(passed), *np.sqrt(passed / len(windows)), math.log(len(windows)), 1]
+        return 1 / (1 + math.exp(-model.weights @ evidence))
+
+    assert scores == pytest.approx([window_by_window(text) for _, text in unseen])
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("query", CLASSIFIERS)
+def test_a_score_exactly_on_the_threshold_counts_and_a_null_id_is_in_no_fold(spark, tmp_path, query):
+    folder = write_inputs(tmp_path, table(spark, [(None, "some text")]), table(spark, [], LABELS))
+    assert query(spark, folder, threshold=0.5).collect() == [(None, None, 0.5, 1)]
 
 
 @pytest.mark.concurrent

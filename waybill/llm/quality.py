@@ -242,7 +242,10 @@ def score_quality(statistics: DataFrame, forest: Forest) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
-    """The quality of every document, from a model that has not seen the labels of the fifth that is `held_out`."""
+    """The quality of every document, from a model that has not seen the labels of the fifth that is `held_out`.
+
+    A score exactly on the threshold is `predicted` 1. A document without an id is scored, and its `held_out` is null.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     statistics = document_statistics(spark.read.parquet(f"{data_dir}/documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -6,16 +6,18 @@ have. How many windows pass each of a few thresholds is turned into a probabilit
 calibration.
 
 A toxic document is mostly ordinary words, and two dictionaries trained on whole documents would
-differ by chance far more than by toxicity. So the toxic dictionary is trained on the words that
-tell toxic documents apart, and is followed by the ordinary one, which then cancels out. And since
-toxic words are built from ordinary syllables, every word is followed by a short checksum: matching a
-whole word then saves clearly more than matching its parts.
+differ by chance far more than by toxicity. So a first pass scores all short passages of the toxic
+texts, and zstandard trains the toxic dictionary on each text's best few. The ordinary dictionary
+follows it, and so cancels out. And since toxic words are built from ordinary syllables, every word
+is followed by a short checksum: matching a whole word then saves clearly more than matching its parts.
 """
 
-import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -23,14 +25,27 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, as_lists, chunks, expand, flat_bytes, letters_only, split_words
+from waybill.llm.arrays import (
+    BATCH_BYTES,
+    MEGABYTE,
+    Words,
+    as_lists,
+    chunks,
+    expand,
+    flat_bytes,
+    letters_only,
+    split_words,
+)
 
 WINDOW_BYTES, WINDOW_STRIDE, CHECKSUM_BYTES = 128, 104, 6
 SAVING_THRESHOLDS = range(1, 13)
 
 _ORDINARY_DICTIONARY_BYTES, _TOXIC_DICTIONARY_BYTES = 2**16, 2**13
-# A telling word is at least this many times as likely to be in a toxic document as in an ordinary one.
-_TELLING_RATIO = 20
+_SEGMENT_BYTES = 256
+# A toxic passage has up to so many words, and each toxic text gives so many of them to the trainer.
+_PASSAGE_WORDS, _PASSAGES_PER_TEXT = 4, 4
+# It is at least this many times as common in toxic text as in ordinary text.
+_TOXIC_RATIO = 20
 _CALIBRATION_FOLDS = 5
 # In a trained dictionary the content comes after the three starting offsets 1, 4 and 8 (RFC 8878).
 _END_OF_DICTIONARY_HEADER = np.array([1, 4, 8], "<u4").tobytes()
@@ -46,7 +61,7 @@ class Dictionaries:
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         """A compressor for toxic and one for ordinary text. Padding gives both the same ordinary offsets."""
         parameters = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_GREEDY, min_match=6, window_log=17, hash_log=17, chain_log=16, search_log=3
+            strategy=zstandard.STRATEGY_GREEDY, min_match=6, window_log=17, hash_log=17, chain_log=16, search_log=6
         )
         compressors = []
         for opening in (self.toxic, bytes(len(self.toxic))):
@@ -65,13 +80,12 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def _train_dictionary(samples: list[bytes], size: int) -> bytes:
-    """The content that zstandard's trainer picks from the samples. Samples that fit are taken whole."""
-    text = b"".join(samples)
-    if len(text) <= size:
-        return text
-    pieces = [text[start : start + 256] for start in range(0, len(text), 256)]
-    trained = zstandard.train_dictionary(size, pieces, k=32, d=6, split_point=1.0)
+def _train_dictionary(samples: list[bytes], size: int, segment_bytes: int) -> bytes:
+    """The content that zstandard's trainer picks from the samples. Too few for it are given several times over."""
+    total = sum(map(len, samples))
+    if not total:
+        return b""
+    trained = zstandard.train_dictionary(size, samples * (8 * size // total + 1), k=segment_bytes, d=6, split_point=1.0)
     return trained.as_bytes().partition(_END_OF_DICTIONARY_HEADER)[2]
 
 
@@ -80,45 +94,64 @@ def _with_checksums(words: pa.Array) -> list[bytes]:
     return [word + xxhash.xxh3_64_digest(word)[:CHECKSUM_BYTES] for word in spellings]
 
 
-def _compressor_input(texts: pa.Array) -> pa.Array:
-    """Each text as its lower-case words and their checksums, with one space between words and at both ends."""
-    words = split_words(letters_only(texts))
+def _compressor_input(words: Words) -> pa.Array:
+    """Each text as its words and their checksums, with one space between words and at both ends."""
     marked = pa.array(_with_checksums(words.distinct), pa.large_binary())
     space, nothing = pa.scalar(b" ", marked.type), pa.scalar(b"", marked.type)
     joined = pc.binary_join(as_lists(marked.take(words.codes), words.counts), space)
     return pc.binary_join_element_wise(nothing, joined, nothing, space)
 
 
-def _telling_words(documents: np.ndarray, codes: np.ndarray, is_toxic: np.ndarray) -> list[int]:
-    """Choose few words that account for the toxic documents, given distinct pairs of document and word, by word.
+class _Passages(NamedTuple):
+    """The different runs of `length` words in each text: a `number` for the wording, the `text`, and the `start`."""
+
+    length: int
+    number: np.ndarray
+    text: np.ndarray
+    start: np.ndarray
+
+
+def _all_passages(words: Words) -> Iterator[_Passages]:
+    texts, places = expand(words.counts)
+    starts, numbers = np.arange(len(texts)), np.zeros(len(texts), np.int64)
+    for length in range(1, _PASSAGE_WORDS + 1):
+        fits = places[starts] + length <= words.counts[texts[starts]]
+        starts = starts[fits]
+        numbers = pd.factorize(numbers[fits] << 32 | words.codes[starts + length - 1])[0]
+        is_new = ~pd.Index(numbers << 32 | texts[starts]).duplicated()
+        # What only one text has says nothing, and neither does anything that begins with it.
+        is_shared = np.bincount(numbers, is_new)[numbers] > 1
+        yield _Passages(length, *(column[is_new & is_shared] for column in (numbers, texts[starts], starts)))
+        starts, numbers = starts[is_shared], numbers[is_shared]
 
-    This is a greedy cover in which a document counts half as much for each chosen word that it
-    has. It passes over the many rare words that are in a few toxic documents by chance.
+
+def _toxic_passages(words: Words, passages: list[_Passages], is_toxic: np.ndarray, is_used: np.ndarray) -> Words:
+    """Score the passages of the toxic texts that are used, and return each text's best few, the longer of equals first.
+
+    A passage scores the number of toxic texts that have it, unless ordinary ones have it too or so
+    many could be chance, given how many passages are that frequent.
     """
-    in_toxic = is_toxic[documents]
-    toxic_counts = np.bincount(codes, in_toxic).astype(np.int64)
-    ordinary_shares = np.bincount(codes, ~in_toxic) / max((~is_toxic).sum(), 1)
-    is_candidate = (toxic_counts >= 2) & (toxic_counts >= _TELLING_RATIO * ordinary_shares * is_toxic.sum())
-    holders, ends = documents[in_toxic], np.cumsum(toxic_counts)
-
-    unexplained, chosen = np.ones(len(is_toxic)), []
-    best_first = [(-float(toxic_counts[word]), int(word)) for word in np.flatnonzero(is_candidate)]
-    heapq.heapify(best_first)
-    while best_first:
-        _, word = heapq.heappop(best_first)
-        own = holders[ends[word] - toxic_counts[word] : ends[word]]
-        gain = unexplained[own].sum()
-        if gain >= 1 and best_first and gain < -best_first[0][0]:
-            heapq.heappush(best_first, (-gain, word))
-        elif gain >= 1:
-            chosen.append(word)
-            unexplained[own] /= 2
-    return chosen
+    toxic_share = words.counts[is_toxic & is_used].sum() / max(words.counts[is_used].sum(), 1)
+    candidates = []
+    for length, number, text, start in passages:
+        in_toxic = (is_toxic & is_used)[text]
+        toxic, holders = np.bincount(number, in_toxic), np.bincount(number, is_used[text]).astype(np.int64)
+        by_chance = np.bincount(holders)[holders] * toxic_share**toxic
+        is_lopsided = toxic * (1 - toxic_share) >= _TOXIC_RATIO * (holders - toxic) * toxic_share
+        tells = is_lopsided & (toxic > 1) & (by_chance < 1)
+        columns = np.stack([start, np.full(len(start), -length), -toxic[number].astype(np.int64), text])
+        candidates.append(columns[:, in_toxic & tells[number]])
+    candidates = np.hstack(candidates)
+    starts, lengths, _, texts = candidates[:, np.lexsort(candidates)]
+    is_best = expand(np.bincount(texts))[1] < _PASSAGES_PER_TEXT
+    passage, places = expand(-lengths[is_best])
+    used, codes = np.unique(words.codes[starts[is_best][passage] + places], return_inverse=True)
+    return Words(-lengths[is_best], codes, words.distinct.take(used))
 
 
 def window_savings(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> tuple[np.ndarray, np.ndarray]:
     """For every window of every text, the number of its text and the bytes that the toxic dictionary saves."""
-    data, lengths = flat_bytes(_compressor_input(texts))
+    data, lengths = flat_bytes(_compressor_input(split_words(letters_only(texts))))
     owners, places = expand(np.maximum(-(-(lengths - WINDOW_BYTES) // WINDOW_STRIDE) + 1, 1))
     offsets = np.maximum(np.minimum(places * WINDOW_STRIDE, lengths[owners] - WINDOW_BYTES), 0)
     starts = (np.cumsum(lengths) - lengths)[owners] + offsets
@@ -159,27 +192,26 @@ def fit_toxicity_model(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float
     For the calibration, each text is compressed with a toxic dictionary that was trained without it.
     """
     words = split_words(letters_only(texts))
-    owners = np.repeat(np.arange(len(texts)), words.counts)
-    pairs = np.sort(words.codes.astype(np.int64) * len(texts) + owners)
-    codes, documents = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(texts), 1))
-    ordinary = _train_dictionary(_compressor_input(texts.filter(~is_toxic)).to_pylist(), _ORDINARY_DICTIONARY_BYTES)
+    passages = list(_all_passages(words))
+    prose = flat_bytes(_compressor_input(words).filter(~is_toxic & (words.counts > 0)))[0].tobytes()
+    pieces = [prose[start : start + _SEGMENT_BYTES] for start in range(0, len(prose), _SEGMENT_BYTES)]
+    ordinary = _train_dictionary(pieces, _ORDINARY_DICTIONARY_BYTES, segment_bytes=32)
 
-    def trained_on(pairs_used: np.ndarray | slice) -> Dictionaries:
-        telling = _telling_words(documents[pairs_used], codes[pairs_used], is_toxic)
-        samples = [b" " + word for word in _with_checksums(words.distinct.take(np.array(telling, np.int64)))]
-        return Dictionaries(_train_dictionary([*samples, b" "], _TOXIC_DICTIONARY_BYTES), ordinary)
+    def trained_on(is_used: np.ndarray) -> Dictionaries:
+        samples = _compressor_input(_toxic_passages(words, passages, is_toxic, is_used)).to_pylist()
+        return Dictionaries(_train_dictionary(samples, _TOXIC_DICTIONARY_BYTES, _SEGMENT_BYTES), ordinary)
 
     folds = np.arange(len(texts)) % _CALIBRATION_FOLDS
     by_fold = np.argsort(folds, kind="stable")
     evidence = np.vstack(
         [
-            window_evidence(texts.filter(folds == fold), trained_on(folds[documents] != fold))
+            window_evidence(texts.filter(folds == fold), trained_on(folds != fold))
             for fold in range(_CALIBRATION_FOLDS)
         ]
     )
     class_sizes = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
     row_weights = len(texts) * np.where(is_toxic, toxic_share, 1 - toxic_share) / class_sizes
-    return ToxicityModel(trained_on(slice(None)), _calibrate(evidence, is_toxic[by_fold], row_weights[by_fold]))
+    return ToxicityModel(trained_on(folds >= 0), _calibrate(evidence, is_toxic[by_fold], row_weights[by_fold]))
 
 
 def train_toxicity_model(
@@ -219,7 +251,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to `documents` a `score`, the probability that the `text` is toxic. It replaces a column of that name.
 
     Windows cover the whole text, however long. Null counts as empty, which is one window without
-    any saving. Every row is judged by its text alone, repeated or not.
+    any saving. Every row is judged by its text alone, repeated or not. An empty table gives no rows.
     """
 
     @F.arrow_udf("double")
@@ -230,7 +262,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """The toxicity of every document, from a model that has not seen the labels of the fifth that is `held_out`."""
+    """The toxicity of every document, from a model that has not seen the labels of the fifth that is `held_out`.
+
+    A score exactly on the threshold is `predicted` 1. A document without an id is scored, and its `held_out` is null.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
