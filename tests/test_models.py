@@ -90,6 +90,14 @@ def test_a_vocabulary_of_thousands_of_made_up_parts_is_priced_part_by_part(spark
     assert mean_error(result.cost, result.expected_cost) < 0.2 * mean_error(result.cost, 1_000)
 
 
+def test_a_word_beyond_the_vocabulary_still_moves_the_price(spark, tmp_path):
+    priced = [("Renew horn", 10)] * 300 + [("Renew pump", 40)] * 200 + [("Renew axle", 900)] * 100
+    bills = [(key, 1, "2025-01-01", cost, text) for key, (text, cost) in enumerate(priced)]
+    bills += [(-1, 1, "2025-09-01", 1, "Renew axle"), (-2, 1, "2025-09-01", 1, "Renew pump")]
+    priced = rows_of(repair_cost_model(spark, write_folder(tmp_path, maintenance=bills), max_words=2))
+    assert [price for *_, price in priced] == pytest.approx([40, 900], rel=0.05)
+
+
 def test_a_prediction_can_exceed_every_price_seen(spark, tmp_path):
     priced = {"Clean horn": 10, "Clean axle": 100, "Renew horn": 100}
     bills = [(key, 1, "2025-01-01", cost, text) for key, (text, cost) in enumerate([*priced.items()] * 200)]

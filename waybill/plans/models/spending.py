@@ -28,8 +28,8 @@ def repair_cost_model(
 ) -> DataFrame:
     """Learn what a described repair costs, and give each bill from `cutoff` on its expected cost.
 
-    The features are the vehicle's type and the words of the description, up to a vocabulary of the
-    `max_words` commonest. Numbers are not words, which keeps job numbers and readings out.
+    The features are the vehicle's type and the words of the description, of which the `max_words`
+    commonest have a weight to themselves. Numbers are not words, which keeps job numbers and readings out.
     """
     maintenance, vehicles = read_tables(spark, source, MAINTENANCE, VEHICLES)
     bills = maintenance.where(F.col("cost") > 0).join(vehicles, "vehicle_id", "left")

@@ -7,9 +7,9 @@ fit, and leaves the optimizer a table whose size follows the variety of the data
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -21,8 +21,10 @@ from waybill.session import materialize
 # Rows dated before this train the models, and the others are scored.
 TRAINING_CUTOFF = datetime(2025, 8, 1)
 
-# The most words that get a weight of their own. The driver and every task hold one number per word.
+# The most words or categories that get a weight of their own. The driver and every task hold each weight.
 MAX_WORDS = 2**18
+# The further weights over which any others are hashed.
+_SHARED_WEIGHTS = 2**18
 # Beyond this, the exponential of a double is infinite or zero.
 _LARGEST_EXPONENT = 700.0
 
@@ -31,8 +33,9 @@ _LARGEST_EXPONENT = 700.0
 class Features:
     """What a model may look at: categories, numbers that are never null, and the words of a text.
 
-    Case and outer spaces do not matter, and a missing category is one of its own. Every category, and
-    each of the `max_words` commonest words, has its own weight. One not seen in training has no effect.
+    Case and outer spaces do not matter, and a missing category is one of its own. Each of the
+    `max_words` commonest categories, and words, has its own weight, and one not seen in training has no
+    effect. If there are more, all are also hashed over shared weights, so that the rarer ones count too.
     """
 
     categories: dict[str, Column]
@@ -51,15 +54,21 @@ class Features:
         tokens = (F.concat(F.lit(f"{name}="), plain_wording(F.col(name).cast("string"))) for name in self.categories)
         return rows.withColumns({"category_tokens": F.array(*tokens), "word_tokens": F.split("words", " ")})
 
-    def encoders(self) -> list:
-        """The pipeline stages that turn tokenized rows into a `features` vector."""
-        counters = [CountVectorizer(inputCol="category_tokens", outputCol="category_vector", binary=True)]
-        if self.text is not None:
-            counters.append(
-                CountVectorizer(inputCol="word_tokens", outputCol="word_vector", binary=True, vocabSize=self.max_words)
-            )
-        inputs = [*(counter.getOutputCol() for counter in counters), *self.numbers]
-        return [*counters, VectorAssembler(inputCols=inputs, outputCol="features")]
+    def encoders(self, rows: DataFrame) -> list:
+        """The pipeline stages, fitted to some tokenized rows, that turn such rows into a `features` vector."""
+        stages = []
+        for kind in ("category", "word") if self.text is not None else ("category",):
+            tokens = {"inputCol": f"{kind}_tokens", "binary": True}
+            stages.append(CountVectorizer(outputCol=f"{kind}_vector", vocabSize=self.max_words, **tokens).fit(rows))
+            if len(stages[-1].vocabulary) == self.max_words:
+                stages.append(HashingTF(outputCol=f"{kind}_hashes", numFeatures=_SHARED_WEIGHTS, **tokens))
+        inputs = [*(stage.getOutputCol() for stage in stages), *self.numbers]
+        return [*stages, VectorAssembler(inputCols=inputs, outputCol="features")]
+
+    def fit(self, regression: Estimator, rows: DataFrame) -> PipelineModel:
+        """Fit the encoders and a regression to rows that have the `columns`."""
+        rows = self.tokenized(rows)
+        return Pipeline(stages=[*self.encoders(rows), regression]).fit(rows)
 
 
 def _alike(training: DataFrame, features: Features, label: Column) -> DataFrame:
@@ -82,7 +91,7 @@ def predict_positive(training: DataFrame, scored: DataFrame, features: Features,
     penalty = max(1 / rows, 1e-5)
     # Spark solves a narrow model in one pass, and a wide one by L-BFGS.
     regression = LinearRegression(weightCol="weight", regParam=penalty, standardization=False)
-    model = Pipeline(stages=[*features.encoders(), regression]).fit(features.tokenized(cells))
+    model = features.fit(regression, cells)
     predicted = model.transform(features.tokenized(scored.withColumns(features.columns())))
     exponent = F.greatest(F.least("prediction", F.lit(_LARGEST_EXPONENT)), F.lit(-_LARGEST_EXPONENT))
     return predicted.withColumn("prediction", F.exp(exponent))
@@ -101,6 +110,6 @@ def predict_chance(training: DataFrame, scored: DataFrame, features: Features, e
     cases = cells.withColumn("case", F.explode(F.lit([0.0, 1.0])))
     cases = cases.withColumns({"weight": F.col("weight") * share, "label": F.col("case")})
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, tol=1e-4)
-    model = Pipeline(stages=[*features.encoders(), regression]).fit(features.tokenized(cases))
+    model = features.fit(regression, cases)
     predicted = model.transform(features.tokenized(scored.withColumns(features.columns())))
     return predicted.withColumn("prediction", vector_to_array("probability")[1])
