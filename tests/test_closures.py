@@ -53,7 +53,8 @@ def test_inferences(spark, tmp_path, shape):
             assert old_depth == known.get((subject, inferred)) != depth
             known[subject, inferred] = depth
     afresh = rows_of(isa_closure(spark, write_folder(tmp_path / "all", triple=sum(batches, []))))
-    assert sorted((*pair, depth) for pair, depth in known.items()) == afresh == rows_of(stores.operations.read(INFERENCES))
+    assert sorted((*pair, depth) for pair, depth in known.items()) == afresh
+    assert rows_of(stores.operations.read(INFERENCES)) == afresh
 
 
 @pytest.mark.parametrize("published", [False, True])

@@ -97,6 +97,8 @@ def test_a_cascade_rewrites_only_the_files_with_that_vehicles_bills(spark, tmp_p
     vehicle_cascade_delete(spark, folder, stores)
     assert len(before - files_of(stores.support, MAINTENANCE.name)) == 1 < len(before)
     assert stores.read(MAINTENANCE).count() == 7_999
+    (superseded,), (rewritten,) = stores.support.superseded_folders(), before - files_of(stores.support, "maintenance")
+    assert superseded.rpartition("/")[2] == rewritten.rpartition("/")[2]
 
 
 def test_a_load_lays_its_tables_out_in_ranges_that_do_not_overlap(spark, sample_dir):
@@ -110,8 +112,8 @@ def test_a_load_lays_its_tables_out_in_ranges_that_do_not_overlap(spark, sample_
 def test_the_id_of_a_deleted_last_shipment_is_not_given_out_again(spark, tmp_path):
     start = write_folder(tmp_path / "start", **DEPOT)
     highest = DEPOT["shipments"][-1][0]
-    runs = [(shipment_restrict_delete, change(1, "delete", highest)), (booking_linked_insert, change(2, "insert", None, "Pending"))]
-    for number, (job, row) in enumerate(runs):
+    log = [change(1, "delete", highest), change(2, "insert", None, "Pending")]
+    for number, (job, row) in enumerate(zip((shipment_restrict_delete, booking_linked_insert), log)):
         batch = write_folder(tmp_path / f"log-{number}", shipment_changes=[row])
         result = job(spark, batch, stores_over(spark, start, tmp_path, f"run-{number}"))
     assert rows_of(result, "shipment_id") == [(highest + 1,)]
@@ -119,7 +121,8 @@ def test_the_id_of_a_deleted_last_shipment_is_not_given_out_again(spark, tmp_pat
 
 def test_an_input_in_partition_folders_is_taken_whole_and_loses_no_value(spark, tmp_path):
     log = write_folder(tmp_path / "log", **DEPOT, shipment_changes=[change(1, "update", 0, "Cancelled")])
-    stores_over(spark, log, tmp_path).read(SHIPMENTS).write.parquet(f"{tmp_path}/shipments.parquet", partitionBy="status")
+    shipments = stores_over(spark, log, tmp_path).read(SHIPMENTS)
+    shipments.write.parquet(f"{tmp_path}/shipments.parquet", partitionBy="status")
     updated = remote_status_update(spark, log, stores_over(spark, str(tmp_path), tmp_path))
     assert rows_of(updated.groupBy("status").count()) == [("Cancelled", 1), ("Delivered", 4_000), ("Pending", 3_999)]
 

@@ -64,7 +64,7 @@ def _all_chains(pieces: DataFrame, length: str) -> DataFrame:
 
 
 def traced_paths(links: DataFrame) -> DataFrame:
-    """The `source`, `target` and `depth` of every path that visits no node twice, and all it `passed` before its end."""
+    """The rows of `simple_paths`, each with the nodes that it has `passed` before its target."""
     return _all_chains(_single_steps(links).withColumn("passed", F.array("source")), "depth")
 
 

@@ -47,8 +47,9 @@ def remember_digests(store: Store, name: str = SHIPMENTS.name) -> DataFrame:
 
 
 def _differences(ours: Store, theirs: Store) -> DataFrame:
-    digests = side_by_side(ours.spark, lambda store: materialize(_current_digests(store, SHIPMENTS.name)), [ours, theirs])
-    copies = (store.read(SHIPMENTS.name).to(SHIPMENTS.schema) for store in (ours, theirs))
+    both = ours, theirs
+    digests = side_by_side(ours.spark, lambda store: materialize(_current_digests(store, SHIPMENTS.name)), both)
+    copies = (store.read(SHIPMENTS.name).to(SHIPMENTS.schema) for store in both)
     return differing_rows(*copies, SHIPMENTS.id, differing_leaves(*digests))
 
 
@@ -94,7 +95,8 @@ def fragment_audit(spark: SparkSession, data_dir: str, stores: Stores | None = N
     tables = [RangedTable.of(stores.operations, SHIPMENTS), *(fragment_table(stores, name) for name in TABLES)]
     whole, *parts = side_by_side(spark, lambda table: remember_digests(table.store, table.name), tables)
 
-    held = reduce(DataFrame.unionByName, (read_fragment(stores, name).withColumn("fragment", F.lit(name)) for name in TABLES))
+    fragments = (read_fragment(stores, name).withColumn("fragment", F.lit(name)) for name in TABLES)
+    held = reduce(DataFrame.unionByName, fragments)
     leaves = differing_leaves(whole, reduce(DataFrame.unionByName, parts))
     differing = differing_rows(stores.read(SHIPMENTS).to(SHIPMENTS.schema), held.drop("fragment"), SHIPMENTS.id, leaves)
     home = fragment_of(F.coalesce("ours", "theirs")["status"]).alias("fragment")

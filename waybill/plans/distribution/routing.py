@@ -59,9 +59,8 @@ def apply_shipment_log(
         kept = delete_where(rows.join(changes, "shipment_id", "left"), F.col("is_removed"))
         return kept.withColumn("status", F.coalesce("new_status", "status")).select(*SHIPMENTS.columns)
 
-    NumberedTable.of(transaction.store, SHIPMENTS).rewrite(
-        transaction, lambda rows: rows_named_by(named, rows, "shipment_id"), remaining, conform(booked, SHIPMENTS.fields)
-    )
+    table, added = NumberedTable.of(transaction.store, SHIPMENTS), conform(booked, SHIPMENTS.fields)
+    table.rewrite(transaction, lambda rows: rows_named_by(named, rows, "shipment_id"), remaining, added)
 
 
 def shipments_in_log(applied: Transaction) -> DataFrame:

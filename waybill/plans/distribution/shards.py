@@ -6,6 +6,7 @@ first. A payment goes with its shipment. Every shard has all drivers and routes,
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,7 +113,7 @@ def _send_off(transaction: Transaction, number: int, new: list[Store]) -> None:
             for shard, name in enumerate(names)
         ]
 
-    keys = reduce(DataFrame.unionByName, (rows for shares in side_by_side(store.spark, sort_out, _SPLIT) for rows in shares))
+    keys = reduce(DataFrame.unionByName, chain.from_iterable(side_by_side(store.spark, sort_out, _SPLIT)))
     figures = F.count("*").alias("row_count"), key_checksum(F.col("key")).alias("key_checksum")
     transaction.append(MOVES, keys.groupBy("table_name", "from_shard", "to_shard").agg(*figures))
 

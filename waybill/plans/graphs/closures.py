@@ -21,7 +21,7 @@ _INFERENCE_COLUMNS = ["subject", "inferred_object", "depth"]
 
 
 def _append_new(transaction: Transaction, table: Table, batch: DataFrame) -> DataFrame:
-    """Append and return the batch's new rows, once each. Those with a null or stored already go to `<table>_rejected`."""
+    """Append and return the batch's new, complete rows, once each. The others go to `<table>_rejected`."""
     batch = batch.to(table.schema)
     stored = narrowed(transaction.store.read(table.name), batch, table.key[0]).distinct()
     looked_up = batch.distinct().join(stored.withColumn("is_stored", F.lit(True)), table.key, "left")

@@ -12,7 +12,7 @@ from waybill.plans.distribution.fragments import carry_to_fragments
 from waybill.schema import DRIVERS, MAINTENANCE, PAYMENTS, ROUTES, SHIPMENTS, VEHICLE_TOTAL, VEHICLES, Table
 from waybill.session import estimated_bytes, side_by_side
 from waybill.sources.inputs import read_table
-from waybill.sources.layout import in_id_ranges
+from waybill.sources.layout import file_count, in_id_ranges
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
 
@@ -33,8 +33,9 @@ def load_table(stores: Stores, table: Table, rows: DataFrame) -> DataFrame:
         checked = validate(rows, table, stores.read, None if stored.isEmpty() else stored)
         if VEHICLE_TOTAL.name in stored.columns:
             checked = add_column(checked, VEHICLE_TOTAL)
-        ranged = in_id_ranges(checked, [F.isnull("reason").cast("string"), table.id], estimated_bytes(rows))
-        transaction.append_or_set_aside(table.name, rejected_table(table), ranged)
+        if file_count(stores.spark, size := estimated_bytes(rows)) > 1:
+            checked = in_id_ranges(checked, [F.isnull("reason").cast("string"), table.id], size)
+        transaction.append_or_set_aside(table.name, rejected_table(table), checked)
 
     done = stores.home(table).commit(f"load-{table.name}", sort_out)
     if table is SHIPMENTS:

@@ -13,14 +13,22 @@ from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators import mutations
 from waybill.operators.membership import rows_named_by
 from waybill.operators.sequences import highest_id
 from waybill.schema import Table
-from waybill.session import FILE_BYTES, STATE_PARTITIONS, estimated_bytes, file_system, hadoop_path, integer_setting
+from waybill.session import (
+    FILE_BYTES,
+    STATE_PARTITIONS,
+    at_once,
+    estimated_bytes,
+    file_system,
+    hadoop_path,
+    integer_setting,
+)
 from waybill.sources.store import PART, Staged, Store, Transaction
 
 Step = Callable[[DataFrame], DataFrame]
@@ -30,10 +38,14 @@ FILE = "_file"
 _OTHER_PART = "other"
 
 
+def file_count(spark: SparkSession, size: int) -> int:
+    """The number of files in which rows of about `size` bytes are kept."""
+    return max(math.ceil(size / integer_setting(spark, FILE_BYTES)), 1)
+
+
 def in_id_ranges(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
     """Sort rows of about `size` bytes into one range per file to be written."""
-    files = max(math.ceil(size / integer_setting(rows.sparkSession, FILE_BYTES)), 1)
-    return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(file_count(rows.sparkSession, size), *order).sortWithinPartitions(*order)
 
 
 def _scan(store: Store, name: str, locations: Sequence[str]) -> DataFrame:
@@ -159,7 +171,9 @@ class RangedTable:
         else:
             transaction.replace(self.name, in_id_ranges(rows, [self.key], size), keeping)
 
-    def rewrite(self, transaction: Transaction, find: Step | None, change: Step, added: DataFrame | None = None) -> None:
+    def rewrite(
+        self, transaction: Transaction, find: Step | None, change: Step, added: DataFrame | None = None
+    ) -> None:
         """Put the rows of the files in which `find` keeps any row through `change`, and store the `added` rows.
 
         `change` must leave alone the rows that `find` drops. `added` is sized by its plan, so it should read files.
@@ -181,7 +195,11 @@ class RangedTable:
         rows, size = change(touched), estimated_bytes(touched)
         if added is not None:
             rows, size = rows.unionByName(added.to(stored.schema)), size + estimated_bytes(added)
-        self.replace(transaction, rows.to(stored.schema), size, keeping)
+        at_once(
+            self.store.spark,
+            lambda: self.replace(transaction, rows.to(stored.schema), size, keeping),
+            lambda: is_found and self._before_rows_go(transaction),
+        )
 
     def append(self, transaction: Transaction, rows: DataFrame) -> None:
         """Add rows, merged with the table's newest small files so that those never pile up."""
@@ -190,7 +208,9 @@ class RangedTable:
         else:
             self.rewrite(transaction, None, lambda unchanged: unchanged, rows)
 
-    def merge(self, transaction: Transaction, keys: DataFrame, rows: DataFrame | None, column: str | None = None) -> None:
+    def merge(
+        self, transaction: Transaction, keys: DataFrame, rows: DataFrame | None, column: str | None = None
+    ) -> None:
         """Remove the rows whose key, or other `column`, is in `keys`, and store `rows`, if any, in their place."""
         column = column or self.key
         self.rewrite(
@@ -220,6 +240,9 @@ class RangedTable:
             lambda touched: mutations.update_where(touched, condition, values),
         )
 
+    def _before_rows_go(self, transaction: Transaction) -> None:
+        """Write whatever must outlive the rows that a change may remove."""
+
 
 class NumberedTable(RangedTable):
     """A table whose new rows are numbered on from the highest id that it has ever had.
@@ -244,9 +267,8 @@ class NumberedTable(RangedTable):
         one_row = self.store.spark.range(1, numPartitions=1)
         transaction.replace(self._sequence, one_row.select(F.lit(last_id).cast("long").alias(self.key)))
 
-    def rewrite(self, transaction: Transaction, find: Step | None, change: Step, added: DataFrame | None = None) -> None:
-        super().rewrite(transaction, find, change, added)
-        if find and self.name in transaction.writes and self._sequence not in transaction.writes:
+    def _before_rows_go(self, transaction: Transaction) -> None:
+        if self._sequence not in transaction.writes:
             self.note_last_id(transaction, self.last_id())
 
 

@@ -176,7 +176,7 @@ class Transaction:
         return self._record(name, Staged(self.store.stage(name, rows), rows.schema, True, keeping))
 
     def replace_in_parts(self, owners: dict[str, Sequence[str]], rows: DataFrame, keeping: Sequence[str] = ()) -> None:
-        """Like `replace`, but with a folder for each value of the rows' `part`, which goes to the table that owns it."""
+        """Like `replace`, with a folder for each value of the rows' `part`, which goes to the table that owns it."""
         shares = self.store.stage_shares(next(iter(owners)), rows, PART, list(owners.values()))
         for name, locations in zip(owners, shares):
             self._record(name, Staged(locations, rows.drop(PART).schema, True, keeping))

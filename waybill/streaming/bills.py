@@ -129,7 +129,8 @@ def stream_limit_guard(
     support.commit(f"open-{editions}", lambda transaction: opening.replace(transaction, fleet), run_id="guard-bills")
 
     judged_schema = guard_inserts(bills, fleet, threshold, OrderedGroups(["vehicle_id"], ["change_id"])).schema
-    support.create({ACCEPTED_BILLS: judged_schema, REFUSED_BILLS: judged_schema, ACCEPTED_SPENDING: spent(bills).schema})
+    outputs = dict.fromkeys((ACCEPTED_BILLS, REFUSED_BILLS), judged_schema)
+    support.create(outputs | {ACCEPTED_SPENDING: spent(bills).schema})
     drain(bills, support, "guard-bills", guard)
     both = support.read(ACCEPTED_BILLS).union(support.read(REFUSED_BILLS))
     return both.select("change_id", "vehicle_id", "total_before", "accepted")
