@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from waybill.catalog import sql_definition
 from waybill.schema import BUSINESS_LIMITS, INPUT_TABLES, OPERATIONS_TABLES, SUPPORT_TABLES, Table
-from waybill.session import FILE_BYTES, MIN_SLICE_ROWS, MIN_STEP_ROWS, SMALL_TABLE_BYTES
+from waybill.session import BLOCK_ROWS, FILE_BYTES, MIN_SLICE_ROWS, SMALL_TABLE_BYTES
 from waybill.sources.parquet_store import ParquetStore
 from waybill.sources.stores import Stores
 
@@ -71,7 +71,7 @@ def stores_over(spark, data_dir: str, root: Path, run_id: str = "first") -> Stor
 
 def use_small_slices(spark) -> None:
     """Make a session treat a few rows as too many for one task."""
-    for setting in (MIN_SLICE_ROWS, MIN_STEP_ROWS):
+    for setting in (MIN_SLICE_ROWS, BLOCK_ROWS):
         spark.conf.set(setting, "8")
 
 
@@ -170,11 +170,10 @@ def plans_written(spark) -> Iterator[list[str]]:
         del WRITTEN_PLANS[spark]
 
 
-def assert_scalable(plans: list[str], python_allowed: str = "step_through") -> None:
-    """Require plans without a cross join, and without Python but for the one function named."""
+def assert_scalable(plans: list[str]) -> None:
+    """Require plans without a cross join and without Python."""
     for plan in plans:
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), plan
-        assert len(re.findall(r"^\(\d+\) \w+In(?:Arrow|Pandas)", plan, re.M)) <= plan.count(python_allowed), plan
+        assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|\) \w+In(Arrow|Pandas)", plan), plan
 
 
 def assert_job_matches_sql(spark, job, data_dir: str) -> None:

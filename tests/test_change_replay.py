@@ -7,9 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.row_by_row import Workshop, in_transactions
-from tests.support import assert_job_matches_sql, in_order, rows_of, use_small_slices, write_folder
+from tests.support import (
+    assert_job_matches_sql,
+    assert_scalable,
+    in_order,
+    plans_written,
+    rows_of,
+    use_small_slices,
+    write_folder,
+)
 from waybill.functions.dates import CLOSING_TIME
-from waybill.operators.replay import Replay
+from waybill.operators.replay import SWEEPS_PER_SPELL, Replay
 from waybill.plans.workshop.bills import judge_changes
 from waybill.plans.workshop.changes import (
     JOURNAL,
@@ -140,25 +148,26 @@ def test_limit_with_mixed_transactions(spark, folders, tmp_path, folder):
 
 
 @pytest.mark.parametrize("transactional", [False, True])
-def test_only_contested_changes_are_stepped_and_independent_bills_in_lanes_of_their_own(spark, transactional):
-    stepped = []
+def test_only_contested_changes_are_folded_and_independent_bills_in_lanes_of_their_own(spark, transactional):
+    folded = []
 
     class Watched(Replay):
-        def _with_lanes(self, pending):
-            stepped.append(super()._with_lanes(pending))
-            return stepped[-1]
+        def _look_outside(self, rows, *others):
+            folded.append(rows)
+            return super()._look_outside(rows, *others)
 
     # Of 3,000 bills, the first 2,000 can take just three of their ten cuts, and the others all of them.
     key = F.col("id")
     changes = spark.range(30_000).select(key.alias("change_id"), key.alias("txn_id"), (key % 3_000).alias("item"))
     constants = {"op": "update", "valid": True, "amount": -1, "least": 0, "most": 99, "gone": False}
     changes = changes.withColumns({name: F.lit(value) for name, value in constants.items()})
+    changes = changes.withColumn("turn", F.col("txn_id"))
     outcomes = Watched(True, False, transactional).settle(
         changes.withColumn("value", F.when(F.col("item") < 2_000, 3).otherwise(50))
     )
 
     assert rows_of(outcomes.groupBy("outcome").count()) == [("applied", 16_000), ("invalid", 14_000)]
-    (lanes,) = stepped
+    (lanes,) = folded
     assert rows_of(lanes.groupBy("lane").count(), "count") == [(7,)] * 2_000
 
 
@@ -192,5 +201,8 @@ def test_a_long_chain_of_transactions_that_each_hang_on_the_last(spark, tmp_path
         business_limits=[("cap", 10, "Y")],
         maintenance_changes=log,
     )
-    committed = rows_of(limit_guard_transactions(spark, data_dir), "txn_id", "committed")
+    with plans_written(spark) as plans:
+        committed = rows_of(limit_guard_transactions(spark, data_dir), "txn_id", "committed")
     assert committed == [(n, n % 2 == 0) for n in range(count)]
+    assert sum("collect_list" in plan for plan in plans) == SWEEPS_PER_SPELL + 1
+    assert_scalable(plans)

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.row_by_row import Register, in_transactions
-from tests.support import in_order, plans_written, read_rows, rows_of, use_small_slices, write_folder
+from tests.support import assert_scalable, in_order, plans_written, read_rows, rows_of, use_small_slices, write_folder
 from waybill.plans.register.transactions import JOURNAL, QUARANTINE, judge_vehicle_changes, vehicle_transactions
 from waybill.schema import MAINTENANCE, OPS, SHIPMENTS, VEHICLE_CHANGES, VEHICLES
+from waybill.session import BLOCK_ROWS
 from waybill.sources.inputs import read_tables
 from waybill.sources.stores import Stores
 
@@ -55,9 +56,9 @@ def test_a_fight_over_few_plates_with_a_vehicle_a_plate_and_a_transaction_too_la
     assert_same_as_loop(spark, write_folder(tmp_path, vehicles=stored, shipments=shipments, vehicle_changes=log))
 
 
-@pytest.mark.parametrize("in_stretches", [False, True])
-def test_a_long_chain_of_failures_takes_few_sweeps(spark, tmp_path, in_stretches):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", not in_stretches)
+@pytest.mark.parametrize("stretches", [1, 8])
+def test_a_long_chain_of_failures_takes_few_sweeps(spark, tmp_path, stretches):
+    spark.conf.set(BLOCK_ROWS, str(4_000 // stretches + 1))
     # Each vehicle takes the plate that the one before it gives up, which the first fails to do. Others fight meanwhile.
     rng, log = random.Random(0), []
     for key in range(1, 1_000):
@@ -68,6 +69,7 @@ def test_a_long_chain_of_failures_takes_few_sweeps(spark, tmp_path, in_stretches
     with plans_written(spark) as plans:
         assert_same_as_loop(spark, folder)
     assert len(plans) < 60
+    assert_scalable(plans)
 
 
 def test_each_rule_and_each_way_in_which_a_plate_comes_free(spark, tmp_path):

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.operators.joins import skew_ready
+
 
 def with_op(log: DataFrame, *ops: str) -> DataFrame:
     """The log's rows that ask for one of `ops`."""
@@ -19,6 +21,12 @@ def once_each(log: DataFrame, *columns: str) -> DataFrame:
     return log.select("change_id", *columns).distinct()
 
 
+def with_turns(changes: DataFrame, log: DataFrame) -> DataFrame:
+    """Add to some changes of a log the `turn` in which they run: the first change id of their transaction."""
+    turns = log.groupBy("txn_id").agg(F.min("change_id").alias("turn"))
+    return changes.join(skew_ready(turns), "txn_id", "left").select(*changes.columns, "turn")
+
+
 def latest(
     log: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] = ("change_id",)
 ) -> DataFrame:

@@ -59,6 +59,11 @@ def min_of_group(value: Column | str) -> Running:
     return Running(F.min, value, "whole")
 
 
+def max_of_group(value: Column | str) -> Running:
+    """The largest value of the whole group, on each of its rows."""
+    return Running(F.max, value, "whole")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """A grouping and an order, both of integer columns. The order's columns are never null.
@@ -119,10 +124,6 @@ class OrderedGroups:
             rows = rows.withColumns(columns | sums).drop("_others")
         return rows.drop("_slice")
 
-    def in_first_slice(self) -> Column:
-        """True for every row of a small group, and for the leading slice of a large one."""
-        return or_zero(self._slice()) % _NUMBERS_PER_GROUP == 0
-
     def _may_be_large(self) -> Column:
         """A quick test that every row of a large group passes, and that can be pushed down to the files."""
         passes = F.lit(True)

@@ -5,43 +5,39 @@ their costs and their vehicles, for example. Whether it succeeds depends on the
 A value must stay in range, a deleted item takes no more changes, an owner whose total is over its
 ceiling takes nothing but deletes, and a failed transaction leaves no trace.
 
-Two exact methods take turns until every change is settled.
-
-* Screening works on all changes at once. Running sums give the lowest and the highest value and
-  total that a change can meet, whatever becomes of the unsettled changes before it. Most changes
-  have the same outcome at both extremes. The earliest transaction always has, so the loop ends.
-* Stepping runs what screening left open in order, but only a task's share of each lane. A lane
-  holds changes that can affect each other: those of one item, or of one owner if there is a
-  ceiling, and all that their transactions connect them with. Lanes run side by side.
-
-After each pass the applied changes are folded into the starting figures of the rest, and drop out.
+1. A screen works on all changes at once. Running sums give the lowest and the highest value and
+   total that a change can meet, whatever becomes of those before it. Most changes have the same
+   outcome at both extremes. They are added to the starting figures of the others, and drop out.
+2. The contested rest is settled in sweeps. The changes of one item, or of one owner if there is a
+   ceiling, form a lane, and a long lane is cut into blocks. Each block is folded in order on what the
+   last sweep found outside it: which of its transactions fail elsewhere, and what earlier blocks
+   came to. Only the blocks for which that has changed are folded again.
+
+A verdict rests only on earlier changes, so each sweep puts at least the earliest wrong one right.
+When no block is left to fold, the verdicts are those of running the log in order.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from waybill.operators.components import connected_components
-from waybill.operators.joins import skew_ready
-from waybill.operators.ordered import OrderedGroups, min_of_group, sum_before
+from waybill.functions.nulls import is_true, or_zero
+from waybill.operators.folds import NO_MATCH, block_folder, judgement, let, no_notes, noted, with_note
+from waybill.operators.ordered import OrderedGroups, max_of_group, min_of_group, sum_before
 from waybill.schema import DELETE, INSERT, UPDATE
-from waybill.session import MIN_STEP_ROWS, integer_setting, materialize
+from waybill.session import BLOCK_ROWS, integer_setting, materialize, side_by_side
 
-APPLIED, NO_MATCH, INVALID, REFUSED, ROLLED_BACK = "applied", "no_match", "invalid", "refused", "rolled_back"
+APPLIED, INVALID, REFUSED, ROLLED_BACK = "applied", "invalid", "refused", "rolled_back"
 FAILURES = (INVALID, REFUSED)
 
-# If a screen and a step together leave more than this share unsettled, the changes really do hang on
-# each other. Steps then grow, up to so many times, to save passes.
-_SLOW_PROGRESS = 0.5
-_LARGEST_STEP_GROWTH = 16
+# A chain of transactions from lane to lane gets one link further per sweep. So after this many sweeps
+# the whole log is taken as one lane, whose blocks follow such a chain side by side, and so on in turn.
+SWEEPS_PER_SPELL = 12
 
 _ORDER = ["turn", "change_id"]
-_STEP_COLUMNS = "lane turn op valid amount least most item gone value owner total ceiling".split()
+_BLOCK = ["lane", "part"]
 _EXTREMES = ["corrected_low", "corrected_high", "deleted_low", "deleted_high"]
 
 
@@ -69,6 +65,7 @@ class Replay:
 
         Besides those first three, `changes` has these columns, in which all numbers are integers:
 
+        * if transactional, `turn`: the first change id of its transaction, as `with_turns` gives it
         * `valid`: whether the change keeps the rules that no other change can affect
         * `amount`: the value of a new item, or the correction to a stored one
         * `least` and `most`: the range in which the change must leave the item's value
@@ -78,33 +75,30 @@ class Replay:
 
         The first failure of a transaction is `invalid` or `refused`, and the rest of it `rolled_back`.
         """
-        pending = materialize(self._with_turns(changes))
-        step_rows = smallest_step = integer_setting(changes.sparkSession, MIN_STEP_ROWS)
-        settled, count = [], pending.count()
-        while True:
-            count_before = count
-            for method in (self._screen, partial(self._step, step_rows=step_rows)):
-                judged = self._close_transactions(method(pending, count), pending, count)
-                is_open = F.col("outcome").isNull()
-                settled.append(judged.where(~is_open).select("change_id", "txn_id", "op", "outcome"))
-                remaining = judged.where(is_open).count()
-                if not remaining:
-                    return reduce(DataFrame.unionByName, settled)
-                pending, count = materialize(self._carry_forward(judged, count).select(*pending.columns)), remaining
-            if count > count_before * _SLOW_PROGRESS:
-                step_rows = min(2 * step_rows, _LARGEST_STEP_GROWTH * smallest_step)
-
-    def _with_turns(self, changes: DataFrame) -> DataFrame:
-        """Add `turn`, the change id at which a change's transaction runs."""
         # A change without an item ignores all sums over items, so any well-spread key will do.
-        changes = changes.withColumn("item", F.coalesce("item", "change_id"))
-        if not self.transactional:
-            return changes.withColumn("turn", F.col("change_id"))
-        changes = materialize(changes)
-        transactions = OrderedGroups.of(changes, ["txn_id"], ["change_id"])
-        return transactions.running(changes, {"turn": min_of_group("change_id")})
+        keys = {"item": F.coalesce("item", "change_id"), "turn": F.col("turn" if self.transactional else "change_id")}
+        pending = materialize(changes.withColumns(keys))
+        groups, is_open = self._groupings(pending), F.col("outcome").isNull()
+        screened = materialize(self._close_transactions(self._screen(pending, groups), groups))
+        settled = screened.where(~is_open).select("change_id", "txn_id", "op", "outcome")
+        if screened.where(is_open).isEmpty():
+            return settled
+        contested = self._carry_forward(screened, groups).select(*pending.columns, "lane", "place")
+        swept = self._close_transactions(self._sweep(contested, groups), groups)
+        return settled.unionByName(swept.select(*settled.columns))
+
+    def _groupings(self, pending: DataFrame) -> dict[str, OrderedGroups]:
+        """Each way in which the changes are grouped, by its keys. The cuts serve for any part of them too."""
+        orders = dict.fromkeys(["item"] * self.edits + ["owner"] * self.limited, _ORDER)
+        if self.transactional:
+            orders |= dict.fromkeys(["turn", *(f"{key} turn" for key in orders)], ["change_id"])
+        size = pending.count()
+        chosen = side_by_side(
+            pending.sparkSession, lambda keys: OrderedGroups.of(pending, keys.split(), orders[keys], size), orders
+        )
+        return dict(zip(orders, chosen))
 
-    def _screen(self, pending: DataFrame, count: int) -> DataFrame:
+    def _screen(self, pending: DataFrame, groups: dict[str, OrderedGroups]) -> DataFrame:
         """Add the `outcome` of every change whose fate is certain, and its `effect` on value and total if applied."""
         op, valid = F.col("op"), F.col("valid")
         amount = F.when(valid, F.col("amount")).otherwise(0)
@@ -114,7 +108,7 @@ class Replay:
             correction = F.when(stored & (op == UPDATE), amount).otherwise(0)
             deletion = (stored & (op == DELETE)).cast("long")
             moves = {"corrected": (correction, correction), "deleted": (deletion, deletion)}
-            rows = self._with_extremes(pending, "item", moves, pending, count)
+            rows = self._with_extremes(pending, "item", moves, groups)
         else:
             rows = pending.withColumns(dict.fromkeys(_EXTREMES, F.lit(0)))
         value_low = F.when(stored, F.col("value") + F.col("corrected_low")).otherwise(0)
@@ -128,7 +122,7 @@ class Replay:
         if self.limited:
             no_effect = F.when(maybe_gone, 0)
             moves = {"spent": (F.least(effect_low, no_effect), F.greatest(effect_high, no_effect))}
-            rows = self._with_extremes(materialize(rows) if self.edits else rows, "owner", moves, pending, count)
+            rows = self._with_extremes(_fit_for(groups["owner"], rows), "owner", moves, groups)
             surely_over = F.col("total") + F.col("spent_low") > F.col("ceiling")
             maybe_over = F.col("total") + F.col("spent_high") > F.col("ceiling")
 
@@ -147,7 +141,7 @@ class Replay:
         return rows.select(*pending.columns, outcome.alias("outcome"), effect_low.alias("effect"))
 
     def _with_extremes(
-        self, rows: DataFrame, key: str, moves: dict[str, tuple[Column, Column]], pending: DataFrame, count: int
+        self, rows: DataFrame, key: str, moves: dict[str, tuple[Column, Column]], groups: dict[str, OrderedGroups]
     ) -> DataFrame:
         """Add `<name>_low` and `<name>_high`: the least and the most that a key's earlier moves come to.
 
@@ -160,47 +154,19 @@ class Replay:
             possible |= {f"{name}_low": F.least(low, zero), f"{name}_high": F.greatest(high, zero)}
             certain |= {f"own_{name}_low": F.greatest(low, zero), f"own_{name}_high": F.least(high, zero)}
 
-        def with_sums(frame: DataFrame, keys: list[str], order: list[str], values: dict[str, Column]) -> DataFrame:
-            sums = {name: sum_before(value) for name, value in values.items()}
-            return OrderedGroups.of(pending, keys, order, count).running(frame, sums)
-
-        rows = with_sums(rows, [key], _ORDER, possible)
+        rows = groups[key].running(rows, {name: sum_before(value) for name, value in possible.items()})
         if not self.transactional:
             return rows
-        rows = with_sums(rows, [key, "turn"], ["change_id"], certain)
+        rows = groups[f"{key} turn"].running(rows, {name: sum_before(value) for name, value in certain.items()})
         return rows.withColumns({name: F.col(name) + F.col(f"own_{name}") for name in possible})
 
-    def _with_lanes(self, pending: DataFrame) -> DataFrame:
-        """Add `lane`, which changes share if they can affect each other. Equal hashes would only merge two lanes."""
-        contested = F.xxhash64("item")
-        if self.limited:
-            contested = F.when(F.col("owner").isNull(), contested).otherwise(F.xxhash64("owner", F.lit("owner")))
-        if not self.transactional:
-            return pending.withColumn("lane", contested)
-
-        touches = pending.select(contested.alias("contested"), F.col("turn").alias("source"))
-        earliest = touches.groupBy("contested").agg(F.min("source").alias("target"))
-        links = touches.join(skew_ready(earliest), "contested", "left").where(F.col("source") != F.col("target"))
-        groups = connected_components(links.drop("contested")).toDF("turn", "lane")
-        return materialize(pending.join(groups, "turn", "left").withColumn("lane", F.coalesce("lane", "turn")))
-
-    def _step(self, pending: DataFrame, count: int, step_rows: int) -> DataFrame:
-        """Add `outcome` and `effect` to the leading changes of every lane by running them in order."""
-        rows = self._with_lanes(pending)
-        leading = OrderedGroups.of(rows, ["lane"], ["turn"], count, step_rows).in_first_slice()
-        in_order = rows.where(leading).repartition("lane").sortWithinPartitions("lane", *_ORDER)
-        schema = StructType(list(rows.schema)).add("outcome", "string").add("effect", "long")
-        stepped = in_order.mapInArrow(_stepper(self.limit_first), schema)
-        return stepped.unionByName(rows.where(~leading), allowMissingColumns=True).drop("lane")
-
-    def _close_transactions(self, judged: DataFrame, pending: DataFrame, count: int) -> DataFrame:
+    def _close_transactions(self, judged: DataFrame, groups: dict[str, OrderedGroups]) -> DataFrame:
         """Keep the outcomes only of transactions that are judged up to their end or first failure."""
         if not self.transactional:
-            return materialize(judged)
+            return judged
         change, outcome = F.col("change_id"), F.col("outcome")
-        transactions = OrderedGroups.of(pending, ["turn"], ["change_id"], count)
-        marked = transactions.running(
-            materialize(judged) if transactions.cuts else judged,
+        marked = groups["turn"].running(
+            _fit_for(groups["turn"], judged),
             {
                 "first_failed": min_of_group(F.when(outcome.isin(*FAILURES), change)),
                 "first_open": min_of_group(F.when(outcome.isNull(), change)),
@@ -209,74 +175,134 @@ class Replay:
         undone = F.col("first_failed") == F.least("first_failed", "first_open")
         final = F.when(undone, F.when(change == F.col("first_failed"), outcome).otherwise(ROLLED_BACK))
         final = final.when(F.col("first_open").isNull(), outcome)
-        return materialize(marked.withColumn("outcome", final).select(*judged.columns))
+        return marked.withColumn("outcome", final).select(*judged.columns)
+
+    def _carry_forward(self, judged: DataFrame, groups: dict[str, OrderedGroups]) -> DataFrame:
+        """The unsettled changes, with the applied changes before each added to its starting figures.
 
-    def _carry_forward(self, judged: DataFrame, count: int) -> DataFrame:
-        """The unsettled changes, with the applied changes before each added to its starting figures."""
-        took_effect = F.col("outcome") == APPLIED
-        rows = judged.where(F.col("outcome").isNull() | took_effect)
+        Each also gets its `lane`, and its `place` among the unsettled changes there.
+        """
+        is_open, took_effect = F.col("outcome").isNull(), F.col("outcome") == APPLIED
+        rows, place = judged.where(is_open | took_effect), {"place": sum_before(is_open.cast("long"))}
         if self.edits:
             sums = {
                 "corrected": sum_before(F.when(took_effect & (F.col("op") == UPDATE), F.col("effect"))),
                 "deleted": sum_before(F.when(took_effect & (F.col("op") == DELETE), 1)),
             }
-            rows = OrderedGroups.of(judged, ["item"], _ORDER, count).running(rows, sums)
-            rows = rows.withColumns(
-                {"value": F.col("value") + F.col("corrected"), "gone": F.col("gone") | (F.col("deleted") > 0)}
-            )
+            figures = {"value": F.col("value") + F.col("corrected"), "gone": F.col("gone") | (F.col("deleted") > 0)}
+            rows = groups["item"].running(rows, sums | place).withColumns(figures | {"lane": F.col("item")})
+        if self.limited:
+            rows = groups["owner"].running(rows, {"spent": sum_before(F.when(took_effect, F.col("effect")))} | place)
+            rows = rows.withColumns({"total": F.col("total") + F.col("spent"), "lane": F.col("owner")})
+        return rows.where(is_open)
+
+    def _sweep(self, contested: DataFrame, groups: dict[str, OrderedGroups]) -> DataFrame:
+        """Add the `outcome` of every change, as if none before it in its own transaction had failed."""
+        block_rows = integer_setting(contested.sparkSession, BLOCK_ROWS)
+        own_block = F.struct("lane", F.floor(F.col("place") / block_rows).alias("part"))
+        unjudged = {"own_block": own_block, "verdict": F.lit(None).cast("string"), "outside": _outside()}
+        rows = _in_blocks(contested.withColumns(unjudged), F.col("own_block"))
+
+        items, owners = no_notes("struct<moved: long, gone: boolean>"), no_notes("long")
+        notes = F.struct(items.alias("items"), owners.alias("owners"))
+        fold = block_folder(_BLOCK, notes, self._judge, lambda change: change["outside"]["fails"], is_due="is_due")
+        is_cut = False
+        for sweeps in count(1):
+            rows = materialize(self._look_outside(fold(rows), groups, is_cut))
+            if sweeps == 1 and (is_cut := not rows.where(F.col("part") > 0).isEmpty()):
+                rows = self._look_outside(rows, groups, is_cut).withColumn("is_due", F.lit(True))
+            elif rows.where(F.col("is_due")).isEmpty():
+                return rows.withColumn("outcome", F.when(_effect().isNull(), F.col("verdict")).otherwise(APPLIED))
+            elif self.transactional and sweeps % SWEEPS_PER_SPELL == 0:
+                block, is_cut = F.col("own_block"), True
+                if sweeps // SWEEPS_PER_SPELL % 2:
+                    in_order = OrderedGroups.of(rows, [], _ORDER).running(rows, {"place": sum_before(F.lit(1))})
+                    rows, block = in_order.withColumn("lane", F.lit(0)), own_block
+                rows = self._look_outside(_in_blocks(rows, block), groups, is_cut).withColumn("is_due", F.lit(True))
+
+    def _judge(self, notes: Column, change: Column) -> Column:
+        """One step of a block's fold. The `notes` have what the block has done so far to its items and owners.
+
+        The verdict on an applied change is its effect, written as a number, and on any other its outcome.
+        """
+        op, outside = change["op"], change["outside"]
+        spent, is_over = F.lit(0), F.lit(False)
         if self.limited:
-            sums = {"spent": sum_before(F.when(took_effect, F.col("effect")))}
-            rows = OrderedGroups.of(judged, ["owner"], _ORDER, count).running(rows, sums)
-            rows = rows.withColumn("total", F.col("total") + F.col("spent"))
-        return rows.where(F.col("outcome").isNull())
-
-
-def _stepper(limit_first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that runs sorted changes in order. As a closure it needs no install on executors."""
-
-    def values(batch: pa.RecordBatch, name: str) -> list:
-        if name not in batch.column_names:
-            return [None] * len(batch)
-        column = batch.column(name)
-        return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
-
-    def step_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # What this lane has added so far to each item (None once it is deleted) and to each owner.
-        corrected, spent = {}, {}
-        this_lane, this_turn, undo, failed = None, None, [], False
-        for batch in batches:
-            outcomes, effects = [], []
-            changes = zip(*(values(batch, name) for name in _STEP_COLUMNS))
-            for lane, turn, op, valid, amount, least, most, item, gone, value, owner, total, ceiling in changes:
-                if turn != this_turn:
-                    if lane != this_lane:
-                        corrected, spent = {}, {}
-                    elif failed:
-                        for figures, key, previous in reversed(undo):
-                            figures[key] = previous
-                    this_lane, this_turn, undo, failed = lane, turn, [], False
-
-                item_moved, owner_moved = corrected.get(item, 0), spent.get(owner, 0)
-                is_over = ceiling is not None and total + owner_moved > ceiling
-                if op != INSERT and (gone or item_moved is None):
-                    outcome = NO_MATCH
-                elif op == DELETE:
-                    outcome, amount = APPLIED, -value - item_moved
-                elif not valid or not least <= amount + (0 if op == INSERT else value + item_moved) <= most:
-                    outcome, failed = REFUSED if is_over and limit_first else INVALID, True
-                elif is_over:
-                    outcome, failed = REFUSED, True
-                else:
-                    outcome = APPLIED
-
-                if outcome == APPLIED:
-                    undo += [(corrected, item, item_moved), (spent, owner, owner_moved)]
-                    spent[owner] = owner_moved + amount
-                    if op != INSERT:
-                        corrected[item] = None if op == DELETE else item_moved + amount
-                outcomes.append(outcome)
-                effects.append(amount)
-            batch = batch.append_column("outcome", pa.array(outcomes, pa.string()))
-            yield batch.append_column("effect", pa.array(effects, pa.int64()))
-
-    return step_through
+            spent = noted(notes["owners"], change["owner"], F.lit(0))
+            is_over = change["total"] + outside["spent"] + spent > change["ceiling"]
+
+        def on_item(item: Column) -> Column:
+            value = F.when(op == INSERT, 0).otherwise(change["value"] + outside["corrected"] + item["moved"])
+            effect = F.when(op == DELETE, -value).otherwise(change["amount"])
+            fault = (
+                F.when((op != INSERT) & (change["gone"] | (outside["deleted"] > 0) | item["gone"]), NO_MATCH)
+                .when(op == DELETE, None)
+                .when(is_over & F.lit(self.limit_first), REFUSED)
+                .when(~change["valid"] | ~(value + change["amount"]).between(change["least"], change["most"]), INVALID)
+                .when(is_over, REFUSED)
+            )
+            changed = F.struct((item["moved"] + effect).alias("moved"), (op == DELETE).alias("gone"))
+            items = F.when(op == INSERT, notes["items"]).otherwise(with_note(notes["items"], change["item"], changed))
+            owners = with_note(notes["owners"], change["owner"], spent + effect) if self.limited else notes["owners"]
+            after = F.struct(items.alias("items"), owners.alias("owners"))
+            return let(fault, lambda why: judgement(why, effect.cast("string"), notes, after))
+
+        untouched = F.struct(F.lit(0).cast("long").alias("moved"), F.lit(False).alias("gone"))
+        return let(noted(notes["items"], change["item"], untouched), on_item)
+
+    def _look_outside(self, rows: DataFrame, groups: dict[str, OrderedGroups], is_cut: bool) -> DataFrame:
+        """Set what the verdicts `outside` its block mean for each change, which `is_due` again if that is news."""
+        columns, found = rows.columns, {}
+        commits = F.lit(True)
+        if self.transactional:
+            block = F.struct(*_BLOCK)
+            failing = F.when(F.col("verdict").isin(*FAILURES), block)
+            span = {"first_failing": min_of_group(failing), "last_failing": max_of_group(failing)}
+            rows, commits = groups["turn"].running(_fit_for(groups["turn"], rows), span), F.isnull("first_failing")
+            found["fails"] = is_true((F.col("first_failing") != block) | (F.col("last_failing") != block))
+        if is_cut:
+            rows = judged = materialize(rows)
+            deletion = F.when((F.col("op") == DELETE) & _effect().isNotNull(), 1)
+            correction = F.when(F.col("op") == UPDATE, _effect())
+            moves = {"item": {"corrected": correction, "deleted": deletion}, "owner": {"spent": _effect()}}
+            for key in moves.keys() & groups.keys():
+                rows = rows.join(_earlier_parts(judged, key, moves[key], commits), [key, "turn", "part"], "left")
+                found |= {name: or_zero(name) for name in moves[key]}
+        outside = _outside(**found)
+        return rows.withColumns({"is_due": outside != F.col("outside"), "outside": outside}).select(*columns)
+
+
+def _fit_for(groups: OrderedGroups, rows: DataFrame) -> DataFrame:
+    """Slicing a large group reads its input twice."""
+    return materialize(rows) if groups.cuts else rows
+
+
+def _effect() -> Column:
+    return F.col("verdict").try_cast("long")
+
+
+def _outside(**found: Column) -> Column:
+    """Whether a change's transaction `fails` in another block, and what earlier blocks did to its item and owner."""
+    nothing = {"fails": F.lit(False)} | dict.fromkeys(["corrected", "deleted", "spent"], F.lit(0).cast("long"))
+    return F.struct(*(value.alias(name) for name, value in (nothing | found).items()))
+
+
+def _in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+    return rows.withColumns({name: block[name] for name in _BLOCK} | {"is_due": F.lit(True)})
+
+
+def _earlier_parts(rows: DataFrame, key: str, moves: dict[str, Column], commits: Column) -> DataFrame:
+    """For each `key`, `turn` and `part`, what the `moves` in the key's earlier parts come to.
+
+    A turn sees the moves of committed transactions and its own. The windows have one row per block.
+    """
+
+    def before(sums: DataFrame, *keys: str, prefix: str = "") -> DataFrame:
+        earlier = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        return sums.select(*keys, "part", *(F.sum(prefix + name).over(earlier).alias(prefix + name) for name in moves))
+
+    lasting = rows.groupBy(key, "part").agg(*(F.sum(F.when(commits, move)).alias(name) for name, move in moves.items()))
+    undone = (F.sum(F.when(~commits, move)).alias(f"own_{name}") for name, move in moves.items())
+    own = before(rows.groupBy(key, "turn", "part").agg(*undone), key, "turn", prefix="own_")
+    both = own.join(before(lasting, key), [key, "part"])
+    return both.select(key, "turn", "part", *((or_zero(name) + or_zero(f"own_{name}")).alias(name) for name in moves))

@@ -7,27 +7,26 @@ the next guess. When a sweep alters nothing, they are those of running the log i
 verdict rests only on earlier changes and the first rests on none.
 
 A sweep settles one more link of each chain of failures that cause or lift one another. Should such a
-chain be long, later sweeps also follow it through each stretch of the log, all stretches side by side.
+chain be long, later sweeps take from the guess only how things stand at the start of each stretch of
+the log, and fold the stretches in order, side by side.
 """
 
-from collections import ChainMap, Counter
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.nulls import is_true
-from waybill.operators.changelog import with_op
+from waybill.functions.nulls import is_true, or_zero
+from waybill.operators.changelog import with_op, with_turns
 from waybill.operators.constraints import PRIMARY_KEY, RESTRICTED, UNIQUE, reason, row_rules
+from waybill.operators.folds import NO_MATCH, block_folder, judgement, let, no_notes, noted, with_note
 from waybill.operators.joins import skew_ready
 from waybill.operators.mutations import delete_keys
-from waybill.operators.ordered import OrderedGroups, max_before, min_of_group, sum_before
-from waybill.operators.replay import APPLIED, INVALID, NO_MATCH, ROLLED_BACK, applied
+from waybill.operators.ordered import OrderedGroups, max_before, min_of_group, sum_before, sum_of_group
+from waybill.operators.replay import APPLIED, INVALID, ROLLED_BACK, applied
 from waybill.plans.register.changes import apply_last_changes, delete_bills_of
 from waybill.schema import DELETE, INSERT, SHIPMENTS, UPDATE, VEHICLE_CHANGES, VEHICLES
-from waybill.session import materialize
+from waybill.session import BLOCK_ROWS, integer_setting, materialize
 from waybill.sources.inputs import read_unjournaled
 from waybill.sources.store import Transaction
 from waybill.sources.stores import Stores
@@ -38,7 +37,7 @@ QUARANTINE = "vehicle_transaction_quarantine"
 ID_TAKEN, PLATE_TAKEN = f"{PRIMARY_KEY}:vehicle_id", f"{UNIQUE}:plate_no"
 
 _ORDER = ["turn", "change_id"]
-# Ordinary logs settle within so many sweeps, and never leave the JVM.
+# Ordinary logs settle within so many sweeps. Folds give the same verdicts, at a higher cost per sweep.
 _PLAIN_SWEEPS = 8
 
 
@@ -102,85 +101,80 @@ def _plate_moves(rows: DataFrame) -> DataFrame:
         move("old_plate", 1, undone, nothing),
     )
     return (
-        rows.select(*_ORDER, F.inline(moves))
+        rows.select(*_ORDER, *{"stretch"}.intersection(rows.columns), F.inline(moves))
         .where(F.isnotnull("change") | (F.isnotnull("plate") & (F.col("amount") != 0)))
         # A change without a plate gives its number to none, so its own id is a group apart.
         .withColumn("plate", F.coalesce("plate", "change_id"))
     )
 
 
-def _follow_chains(rows: DataFrame) -> DataFrame:
-    """Correct what each change finds for the wrong guesses before it in its own stretch of the log.
+def _objection(change: Column, present: Column, old_plate: Column, holders: Column) -> Column:
+    """Why a change does not act, if it finds its vehicle thus and so many `holders` of its plate. Null if it does."""
+    op, other_holders = change["op"], holders - is_true(old_plate == change["plate"]).cast("int")
+    matches = (op == INSERT) | (op.isin(UPDATE, DELETE) & present)
+    clash = F.when((op == INSERT) & present, ID_TAKEN).when(other_holders > 0, PLATE_TAKEN)
+    return F.when(matches, F.coalesce(change["fault"], clash)).otherwise(NO_MATCH)
 
-    This only improves the next guess. Where the guess is right, it corrects nothing.
-    """
 
-    def step_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Each vehicle's presence and plate, and how many more holders each plate has than was guessed.
-        vehicles, surplus = ChainMap({}, {}), Counter()
-        moves, guessed_moves, commits, guessed_commits = Counter(), Counter(), None, None
-        for batch in batches:
-            changes = batch.to_pylist()
-            for change in changes:
-                if change["change_id"] == change["turn"]:
-                    if commits:
-                        vehicles.parents.update(vehicles.maps[0])
-                        surplus.update(moves)
-                    if guessed_commits:
-                        surplus.subtract(guessed_moves)
-                    vehicles, moves, guessed_moves = vehicles.parents.new_child(), Counter(), Counter()
-                    commits, guessed_commits = True, change["commits"]
-                elif commits is None:
-                    # The rest of a transaction that began in an earlier stretch is left as guessed.
-                    continue
-
-                op, vehicle, plate = change["op"], change["vehicle_id"], change["plate"]
-                vehicles.parents.setdefault(vehicle, (change["present"], change["old_plate"]))
-                present, old_plate = vehicles[vehicle]
-                unforeseen = surplus[plate] + moves[plate] - guessed_moves[plate]
-                holders = 0 if plate is None else change["holders"] + unforeseen
-                if change["acts"]:
-                    guessed_moves.update([plate])
-                    guessed_moves.subtract([change["old_plate"]])
-                change.update(present=present, old_plate=old_plate, holders=holders)
-
-                if op == INSERT or (present and op in (UPDATE, DELETE)):
-                    if change["fault"] or (op == INSERT and present) or holders > (old_plate == plate):
-                        commits = False
-                    else:
-                        vehicles[vehicle] = (op != DELETE, plate)
-                        moves.update([plate])
-                        moves.subtract([old_plate])
-            yield pa.RecordBatch.from_pylist(changes, batch.schema)
-
-    in_stretches = materialize(rows).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    return in_stretches.mapInArrow(step_through, in_stretches.schema)
-
-
-def _sweep(
-    guess: DataFrame, by_vehicle: OrderedGroups, by_plate: OrderedGroups, by_turn: OrderedGroups, follow_chains: bool
-) -> DataFrame:
+def _in_stretches(guess: DataFrame, by_turn: OrderedGroups) -> DataFrame:
+    """Add the `stretch` of the log, which holds whole transactions.
+
+    One that is too large for that is not `foldable`, and each of its changes stands alone.
+    """
+    block_rows = integer_setting(guess.sparkSession, BLOCK_ROWS)
+    placed = materialize(OrderedGroups.of(guess, [], _ORDER).running(guess, {"place": sum_before(F.lit(1))}))
+    rows = by_turn.running(placed, {"first_place": min_of_group("place"), "size": sum_of_group(F.lit(1))})
+    foldable = F.col("size") <= block_rows
+    stretch = F.when(foldable, F.floor(F.col("first_place") / block_rows)).otherwise(-1 - F.col("place"))
+    return materialize(rows.select(*guess.columns, stretch.alias("stretch"), foldable.alias("foldable")))
+
+
+def _fold_stretches(rows: DataFrame) -> DataFrame:
+    """Judge each stretch again in order, from how its vehicles and plates stand at its start."""
+
+    def judge(notes: Column, change: Column) -> Column:
+        def moved(plates: Column, plate: Column, by: int) -> Column:
+            return let(plates, lambda known: with_note(known, plate, noted(known, plate, F.lit(0)) + by))
+
+        def on_vehicle(vehicle: Column) -> Column:
+            holders = change["opening_holders"] + noted(notes["plates"], change["plate"], F.lit(0))
+            left = F.struct((change["op"] != DELETE).alias("present"), change["plate"].alias("old_plate"))
+            after = F.struct(
+                with_note(notes["vehicles"], change["vehicle_id"], left).alias("vehicles"),
+                moved(moved(notes["plates"], change["plate"], 1), vehicle["old_plate"], -1).alias("plates"),
+            )
+            objection = _objection(change, vehicle["present"], vehicle["old_plate"], holders)
+            return let(objection, lambda why: judgement(why, F.lit(APPLIED), notes, after))
+
+        return let(noted(notes["vehicles"], change["vehicle_id"], change["opening"]), on_vehicle)
+
+    vehicles, plates = no_notes("struct<present: boolean, old_plate: long>"), no_notes("long")
+    start = F.struct(vehicles.alias("vehicles"), plates.alias("plates"))
+    in_stretch = Window.partitionBy("stretch", "vehicle_id").orderBy(*_ORDER)
+    opening = F.first(F.struct("present", "old_plate")).over(in_stretch)
+    fold = block_folder(["stretch"], start, judge, is_doomed=lambda change: F.lit(False), is_due="foldable")
+    return fold(rows.withColumn("opening", opening))
+
+
+def _sweep(guess: DataFrame, by_vehicle: OrderedGroups, by_plate: OrderedGroups, by_turn: OrderedGroups) -> DataFrame:
     """Judge every change against the guess: its transaction's `failure`, the new guess, and if that is `revised`."""
-    rows = _with_vehicle_state(guess, by_vehicle)
+    rows, has_stretches = _with_vehicle_state(guess, by_vehicle), "stretch" in guess.columns
     # Slicing a large group reads its input twice.
     moves = _plate_moves(materialize(rows) if by_plate.cuts else rows)
-    rows = (
-        by_plate.running(moves, {"moved": sum_before("amount")})
-        .where(F.isnotnull("change"))
-        .select("change.*", (F.col("change.stored_holders") + F.col("moved")).alias("holders"))
-    )
-    if follow_chains:
-        rows = _follow_chains(rows)
-
-    op, present = F.col("op"), F.col("present")
-    other_holders = F.col("holders") - is_true(F.col("old_plate") == F.col("plate")).cast("int")
-    matches = (op == INSERT) | (op.isin(UPDATE, DELETE) & present)
-    broken = F.coalesce("fault", F.when((op == INSERT) & present, ID_TAKEN), F.when(other_holders > 0, PLATE_TAKEN))
-    rows = rows.withColumn("reason", F.when(matches, broken))
+    moves = by_plate.running(moves, {"moved": sum_before("amount")})
+    change, holders = F.col("change"), F.col("change.stored_holders") + F.col("moved")
+    found = {"verdict": F.coalesce(_objection(change, change["present"], change["old_plate"], holders), F.lit(APPLIED))}
+    if has_stretches:
+        in_stretch = Window.partitionBy("stretch", "plate").orderBy(*by_plate.order)
+        earlier = in_stretch.rowsBetween(Window.unboundedPreceding, -1)
+        found["opening_holders"] = holders - or_zero(F.sum("amount").over(earlier))
+    rows = moves.withColumns(found).where(change.isNotNull()).select("change.*", *found)
+    rows = _fold_stretches(rows) if has_stretches else rows
+    rows = rows.withColumn("reason", F.when(~F.col("verdict").isin(APPLIED, NO_MATCH), F.col("verdict")))
 
     first_failure = min_of_group(F.when(F.isnotnull("reason"), F.struct("change_id", "reason")))
     rows = by_turn.running(materialize(rows) if by_turn.cuts else rows, {"failure": first_failure})
-    acts, commits = matches & F.isnull("reason"), F.isnull("failure")
+    acts, commits = F.col("verdict") == APPLIED, F.isnull("failure")
     revised = (acts != F.col("acts")) | (commits != F.col("commits"))
     judged = rows.withColumns({"acts": acts, "commits": commits, "revised": revised})
     return materialize(judged.select(*guess.columns, "failure", "revised"))
@@ -194,9 +188,7 @@ def judge_vehicle_changes(log: DataFrame, vehicles: DataFrame, shipments: DataFr
     and harms nothing. The first failure of a transaction is `invalid`, the rest of it is
     `rolled_back`, and all of it has that failure's `reason`.
     """
-    changes = log.distinct()
-    turns = log.groupBy("txn_id").agg(F.min("change_id").alias("turn"))
-    changes = materialize(changes.join(skew_ready(turns), "txn_id", "left").select(*log.columns, "turn"))
+    changes = materialize(with_turns(log.distinct(), log))
     guess = materialize(_starting_facts(changes, vehicles, shipments))
 
     size = guess.count()
@@ -206,11 +198,13 @@ def judge_vehicle_changes(log: DataFrame, vehicles: DataFrame, shipments: DataFr
         OrderedGroups.of(claims, ["plate"], ["turn", "undoing", "change_id"], size),
         OrderedGroups.of(guess, ["turn"], ["change_id"], size),
     )
-    judged = guess
-    for sweeps in count():
-        judged = _sweep(judged.select(*guess.columns), *groupings, follow_chains=sweeps >= _PLAIN_SWEEPS)
+    for sweeps in count(1):
+        judged = _sweep(guess, *groupings)
         if judged.where(F.col("revised")).isEmpty():
             break
+        guess = judged.select(*guess.columns)
+        if sweeps == _PLAIN_SWEEPS:
+            guess = _in_stretches(guess, groupings[-1])
 
     outcome = (
         F.when(F.col("change_id") == F.col("failure.change_id"), INVALID)

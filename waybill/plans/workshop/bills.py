@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import as_total, to_cents
 from waybill.functions.nulls import is_true, or_zero
-from waybill.operators.changelog import once_each, with_op
+from waybill.operators.changelog import once_each, with_op, with_turns
 from waybill.operators.joins import flag_matches, skew_ready
 from waybill.operators.membership import narrowed
 from waybill.operators.mutations import conform
@@ -110,6 +110,8 @@ def judge_changes(
         steps = steps.join(skew_ready(totals.toDF("owner", "total")), "owner", "left").withColumns(
             {"valid": F.col("valid") & has_vehicle, "total": or_zero("total"), "ceiling": F.when(has_vehicle, ceiling)}
         )
+    if transactional:
+        steps = with_turns(steps, log if edits else with_op(log, INSERT))
     return Replay(edits, ceiling is not None, transactional, limit_first).settle(steps)
 
 
@@ -172,5 +174,6 @@ def edited_bills(maintenance: DataFrame, judged: DataFrame) -> BillChange:
 
 def changed_bills(table: NumberedTable, maintenance: DataFrame, judged: DataFrame) -> BillChange:
     """What all applied ones of the `judged` changes do to a table, whose rows they found as `maintenance`."""
-    edited, added = at_once(table.store.spark, lambda: edited_bills(maintenance, judged), lambda: added_bills(table, judged))
+    spark = judged.sparkSession
+    edited, added = at_once(spark, lambda: edited_bills(maintenance, judged), lambda: added_bills(table, judged))
     return edited.joined_with(added)

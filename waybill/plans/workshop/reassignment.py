@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from waybill.functions.nulls import is_true, or_zero
 from waybill.operators.changelog import latest, once_each
+from waybill.operators.folds import NO_MATCH
 from waybill.operators.joins import flag_matches, skew_ready
 from waybill.operators.membership import narrowed
 from waybill.operators.ordered import OrderedGroups, max_before, sum_before
-from waybill.operators.replay import APPLIED, NO_MATCH, applied
+from waybill.operators.replay import APPLIED, applied
 from waybill.plans.workshop.books import BillChange, Books
 from waybill.schema import MAX_MONEY, MONEY, TOTAL, VEHICLE_TOTAL
 from waybill.session import at_once, materialize
@@ -22,7 +23,7 @@ UNKNOWN_VEHICLE, INVALID_COST = "unknown_vehicle", "invalid_cost"
 
 
 def _with_outcomes(corrections: DataFrame, books: Books) -> DataFrame:
-    """Add the `outcome`, and the bill as it is `stored`. No correction adds or removes a bill, so none hangs on another."""
+    """Add the `stored` bill and the `outcome`. No correction adds or removes a bill, so none hangs on another."""
     stored = F.struct("vehicle_id", "cost").alias("stored")
     bills = narrowed(books.bills.read(), corrections, "maintenance_id").select("maintenance_id", stored)
     vehicles = narrowed(books.vehicles.read(), corrections, "vehicle_id")

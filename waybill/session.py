@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Row counts below which work is not worth splitting: one group of a running aggregate, and the rows
-# that an iterative job leaves to be stepped through in order.
+# The number of rows below which one group of a running aggregate is not worth splitting.
 MIN_SLICE_ROWS = "spark.waybill.minSliceRows"
-MIN_STEP_ROWS = "spark.waybill.minStepRows"
+# The number of changes that hang on each other which one task judges in order.
+BLOCK_ROWS = "spark.waybill.blockRows"
 # A table that a stream keeps current is rewritten whole once in this many batches.
 FOLD_EVERY = "spark.waybill.foldEveryBatches"
 
@@ -29,7 +29,7 @@ SMALL_TABLE_BYTES = "spark.waybill.smallTableBytes"
 
 _DEFAULTS = {
     MIN_SLICE_ROWS: 10_000,
-    MIN_STEP_ROWS: 50_000,
+    BLOCK_ROWS: 10_000,
     FOLD_EVERY: 16,
     FILE_BYTES: 64 * 2**20,
     STATE_PARTITIONS: 16,
@@ -39,6 +39,9 @@ _DEFAULTS = {
 # The folders that `materialize` has made within the innermost `scratch_scope`.
 _SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
+# A commit, or the end of the call, says that a folder is complete. Spark's own marker would be one more file.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -51,8 +54,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Iterative jobs plan many similar queries: keep their generated code, and skip recording the
-    # Python call site of every column.
+    # Iterative jobs plan many similar queries: keep their generated code, describe their plans briefly,
+    # and skip recording the Python call site of every column.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -120,7 +124,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by
     """
     spark = spark or rows.sparkSession
     location = scratch_location(spark, "rows")
-    rows.write.parquet(location, partitionBy=partition_by)
+    rows.write.options(**WRITE_OPTIONS).parquet(location, partitionBy=partition_by)
     if (scope := _SCOPE.get()) is not None:
         scope.append(location)
     else:
