@@ -12,6 +12,7 @@ from waybill.llm.__main__ import main
 from waybill.llm.chat import rendered_conversations
 from waybill.llm.exact_dedup import exact_copies
 from waybill.llm.mixing import source_mix
+from waybill.llm.spelling import spelling_variants
 from waybill.session import materialize
 
 pytestmark = pytest.mark.concurrent
@@ -63,7 +64,7 @@ def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
-@pytest.mark.parametrize("job", [exact_copies, source_mix, rendered_conversations])
+@pytest.mark.parametrize("job", [exact_copies, source_mix, rendered_conversations, spelling_variants])
 def test_jobs_of_dataframe_operations_run_no_python_on_the_executors(spark, sample_dir, job):
     with plans_written(spark) as plans:
         result = job(spark, sample_dir)
