@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import read_rows
+from tests.support import read_rows, write_folder
 from waybill.catalog import jobs
 from waybill.cli import main
 from waybill.session import CHECKPOINT_DIR, materialize, shared_folder
@@ -39,6 +39,14 @@ def test_jobs_build_on_each_other_through_their_stores(spark, awkward_dir, tmp_p
     assert {str(row["threshold"]) for row in run("spending_alerts")} == {"-1000.50"}
 
 
+def test_bills_are_corrected_from_a_table_of_corrections(spark, tmp_path):
+    folder = write_folder(tmp_path, vehicles=[{"vehicle_id": 2}], maintenance=[(1, 1, None, 10, None)])
+    asked = spark.sql("SELECT 1L AS change_id, 1L AS maintenance_id, 2L AS vehicle_id, 12.50 AS cost")
+    asked.write.parquet(f"{folder}/bill_corrections.parquet")
+    main(["correct_bills", "--input", folder, "--output", f"{folder}/done.parquet"])
+    assert [(row["outcome"], row["new_vehicle_total"]) for row in read_rows(folder, "done")] == [("applied", 12.5)]
+
+
 def test_sql_statements_see_the_standing_views(spark, awkward_dir, capsys):
     main(["sql", "--input", awkward_dir, "--statement", "SELECT count(*) + 1000 FROM vehicle_financial_summary"])
     assert "1030" in capsys.readouterr().out

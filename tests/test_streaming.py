@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -37,6 +38,13 @@ STREAMED = {
     vehicles.stream_vehicle_upsert: [VEHICLE_CHANGES],
 }
 IN_ORDER = (bills.stream_limit_guard, ledger.stream_bill_ledger)
+# The streams that heed the setting `FOLD_EVERY`.
+FOLDING = (
+    bills.stream_vehicle_totals,
+    shipments.stream_shipment_status,
+    shipments.stream_daily_revenue,
+    shipments.stream_payment_match,
+)
 FILES = 3
 
 
@@ -52,8 +60,7 @@ def into_files(rows: list, in_key_order: bool) -> list[list]:
     return [*files[:-1], files[-1] + late]
 
 
-@pytest.mark.parametrize("job", STREAMED)
-@pytest.mark.parametrize("fold_every", ["2", "16"])
+@pytest.mark.parametrize(("job", "fold_every"), [*product(STREAMED, ["2"]), *product(FOLDING, ["16"])])
 def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, job, fold_every):
     spark.conf.set(FOLD_EVERY, fold_every)
     tables = awkward_tables(seed=3, size=3)

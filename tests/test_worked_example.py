@@ -1,6 +1,6 @@
 """A fleet of five vehicles, small enough for every answer to be worked out by hand.
 
-All names are made up. The amounts, the hierarchy and their expected answers come from FIXTURES.md.
+All names are made up.
 """
 
 from decimal import Decimal

@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.catalog import Job, jobs
+from waybill.plans.workshop.reassignment import reassign_bills
 from waybill.session import build_session
 from waybill.sources.inputs import Source
 from waybill.sources.stores import OPERATIONS, SUPPORT, Stores
@@ -23,6 +24,18 @@ def sql(spark: SparkSession, source: Source, statement: str = "SHOW VIEWS") -> D
     return spark.sql(statement)
 
 
+def correct_bills(
+    spark: SparkSession, data_dir: str, stores: Stores | None = None, corrections: str | None = None
+) -> DataFrame:
+    """Give misbooked bills another vehicle and cost, and keep both vehicles' totals right.
+
+    `corrections` is a Parquet table of `change_id`, `maintenance_id`, `vehicle_id` and `cost`, by
+    default `bill_corrections.parquet` in the input folder.
+    """
+    requested = spark.read.parquet(corrections or f"{data_dir}/bill_corrections.parquet")
+    return reassign_bills(stores or Stores.trial(spark, data_dir), requested)
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
@@ -58,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = argparse.ArgumentParser(prog="waybill", description="Reports and table maintenance for a haulier's fleet.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted((jobs() | {"sql": sql}).items()):
+    for name, job in sorted((jobs() | {"sql": sql, "correct_bills": correct_bills}).items()):
         _add_command(commands, name, job)
 
     options = vars(parser.parse_args(argv))

@@ -10,7 +10,7 @@ from waybill.operators.mutations import add_column
 from waybill.plans.distribution.fragments import TABLES, carry_to_fragments, fragment_table
 from waybill.plans.workshop.books import BillChange, Books
 from waybill.plans.workshop.totals import open_audit, with_stored_totals
-from waybill.schema import CANCELLED, MAINTENANCE, SHIPMENTS, VEHICLE_AUDIT, VEHICLE_TOTAL, VEHICLES
+from waybill.schema import CANCELLED, SHIPMENTS, VEHICLE_AUDIT, VEHICLE_TOTAL, VEHICLES
 from waybill.session import estimated_bytes
 from waybill.sources.layout import RangedTable
 from waybill.sources.store import Transaction

@@ -7,7 +7,7 @@ from waybill.functions.money import as_total
 from waybill.operators.changelog import once_each, with_op
 from waybill.operators.joins import skew_ready
 from waybill.operators.ordered import sum_before
-from waybill.operators.replay import APPLIED, FAILURES, REFUSED, applied
+from waybill.operators.replay import APPLIED, FAILURES, REFUSED
 from waybill.plans.measures import with_totals
 from waybill.plans.workshop.bills import (
     added_bills,

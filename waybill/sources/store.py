@@ -201,12 +201,6 @@ class Transaction:
         self._record(name, Staged(passed, schema))
         self._record(quarantine, Staged(failed, quarantine_schema))
 
-    def replace_or_set_aside(self, name: str, quarantine: str, rows: DataFrame) -> None:
-        """Like `append_or_set_aside`, but the rows become the whole content of the two tables."""
-        passed, failed = self.store.stage_apart(name, rows)
-        self._record(name, Staged(passed, rows.drop("reason").schema, replaces=True))
-        self._record(quarantine, Staged(failed, rows.schema, replaces=True))
-
     def _record(self, name: str, staged: Staged) -> DataFrame:
         if name in self.writes:
             raise ValueError(f"Table {name} is written twice in one step")
