@@ -18,6 +18,7 @@ from waybill.llm.substring_dedup import (
     file_by_prefix,
     remove_repeats,
     repeated_passages,
+    resolve_within_tasks,
 )
 
 
@@ -89,9 +90,10 @@ def test_prefixes_grow_until_boilerplate_is_spread_and_copies_travel_once(spark)
     texts = [f"all rights are reserved by {prose(rng, 3)}" for _ in range(3_000)]
     texts += ["the same eight words " * 2] * 3_000
     rows = [(rank, 0, 0, 1, text.strip()) for rank, text in enumerate(texts)]
-    stretches = table(spark, rows, "rank long, tie long, start int, stop int, text string")
+    stretches = resolve_within_tasks(table(spark, rows, "rank long, tie long, start int, stop int, text string"), 8)
+    stretches = stretches.where(F.isnotnull("text"))
     crowded = crowded_prefixes(stretches, RepeatSettings(8, group_suffixes=1_600))
-    filed = file_by_prefix(stretches, crowded, window=8).where(F.isnotnull("prefix"))
+    filed = file_by_prefix(stretches, crowded, window=8)
     assert max(count for _, count in filed.groupBy("prefix").count().collect()) < 200
 
 

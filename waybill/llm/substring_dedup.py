@@ -7,11 +7,11 @@ whole, nor deeper than a window:
 
 1. Leave out the suffixes that must branch off alone higher up. The anchor of a window is the half
    of it with the lowest hash, and a window whose anchor is nowhere else an anchor cannot repeat.
-2. Find the prefixes that too many of the other suffixes begin with. A suffix is filed under its
-   shortest prefix that is not one of them: one word for a rare start, many for boilerplate.
-3. Every task grows the tree of its own suffixes and passes on one per deep node, so a passage with
-   a million copies reaches its prefix once per task.
-4. Shuffle those suffixes by prefix, and grow the subtrees of as many prefixes as fit in memory. A
+2. Bring similar stretches of the others together. Every task grows the tree of its own suffixes and
+   passes on one per deep node, so a passage with a million copies goes on once per task.
+3. Find the prefixes that too many of those suffixes begin with. A suffix is filed under its shortest
+   prefix that is not one of them: one word for a rare start, many for boilerplate.
+4. Shuffle the suffixes by prefix, and grow the subtrees of as many prefixes as fit in memory. A
    suffix travels with a window of words, so the prefixes take turns if the disk would not hold them all.
 
 Hashes only decide where a suffix goes. The trees compare the words themselves, so the result is exact.
@@ -30,7 +30,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import MEGABYTE, Words, as_lists, chunks, expand, group_sums, hash_words, split_words
+from waybill.llm.arrays import (
+    MEGABYTE,
+    Words,
+    as_lists,
+    byte_lengths,
+    chunks,
+    expand,
+    group_sums,
+    hash_words,
+    split_words,
+)
 from waybill.llm.resources import shuffles_freed, use_small_arrow_batches
 from waybill.session import materialize, scratch_scope
 
@@ -68,6 +78,14 @@ def _mixed(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
     return ((hashes ^ (hashes >> 29)) + more) * np.uint64(0x9E3779B97F4A7C15)
 
 
+def _gram_hashes(sequence: np.ndarray, width: int) -> np.ndarray:
+    """For each place, a hash of the `width` numbers from there on, with zeros beyond the end."""
+    hashes, padded = np.zeros(len(sequence), np.uint64), np.pad(sequence.astype(np.uint64), (0, width))
+    for shift in range(width):
+        hashes = _mixed(hashes, padded[shift : shift + len(hashes)])
+    return hashes
+
+
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch["text"], MEGABYTE):
@@ -98,6 +116,12 @@ def _joined(words: Words, codes: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pc.binary_join(as_lists(words.distinct.cast(pa.string()).take(codes), counts), " ")
 
 
+def _spanned(words: Words, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The codes of the `sizes` words from each of `firsts` on, end to end."""
+    stretch, offsets = expand(sizes)
+    return words.codes[firsts[stretch] + offsets]
+
+
 def _with_runs(documents: DataFrame, runs: DataFrame) -> DataFrame:
     """Give each document the list of its `runs`, whose length follows that of its text."""
     listed = runs.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "stop")))
@@ -120,10 +144,7 @@ def _lone_windows(documents: DataFrame, window: int) -> DataFrame:
         for part in _parts(batches):
             words = split_words(part["text"])
             rows, places = expand(words.counts)
-            size, sequence = len(rows), np.pad(hash_words(words.distinct)[words.codes], (0, window))
-            halves = np.zeros(size + window - half, np.uint64)
-            for shift in range(half):
-                halves = _mixed(halves, sequence[shift : shift + len(halves)])
+            size, halves = len(rows), np.pad(_gram_hashes(hash_words(words.distinct)[words.codes], half), (0, window))
             anchors = halves[:size].copy()
             for shift in range(1, window - half + 1):
                 np.minimum(anchors, halves[shift : shift + size], out=anchors)
@@ -146,7 +167,7 @@ def _lone_windows(documents: DataFrame, window: int) -> DataFrame:
 
 
 def _stretches(documents: DataFrame, window: int) -> DataFrame:
-    """All other windows, as runs with the `text` that they span."""
+    """All other windows, as runs with the `text` that they span, and a `likeness` that similar texts tend to share."""
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
@@ -154,12 +175,16 @@ def _stretches(documents: DataFrame, window: int) -> DataFrame:
             rows, places = expand(words.counts)
             may_repeat = (places + window <= words.counts[rows]) & ~_covered(words.counts, part["runs"])
             firsts, lengths = _runs(may_repeat, places % _WINDOWS_PER_STRETCH == 0)
-            stretch, offsets = expand(lengths + window - 1)
-            texts = _joined(words, words.codes[firsts[stretch] + offsets], lengths + window - 1)
-            yield _as_runs(part, rows[firsts], places[firsts], lengths).append_column("text", texts)
+            sizes = lengths + window - 1
+            codes = _spanned(words, firsts, sizes)
+            # The lengths of a dozen words identify a place well enough, and need no hashing of the words.
+            rhythms = _gram_hashes(byte_lengths(words.distinct)[codes], 12).view(np.int64)
+            runs = _as_runs(part, rows[firsts], places[firsts], lengths)
+            runs = runs.append_column("text", _joined(words, codes, sizes))
+            yield runs.append_column("likeness", pa.array(np.minimum.reduceat(rhythms, np.cumsum(sizes) - sizes)))
 
     screened = _with_runs(documents.select(*_DOCUMENT, "text"), _lone_windows(documents, window))
-    return screened.mapInArrow(cut_out, f"{_RUN}, text string")
+    return screened.mapInArrow(cut_out, f"{_RUN}, text string, likeness long")
 
 
 def earliest_below_deep_nodes(suffixes: np.ndarray) -> np.ndarray:
@@ -206,13 +231,30 @@ class _Suffixes(NamedTuple):
         return cls(stretches, words, rows, stretches["start"].to_numpy()[rows] + offsets, codes)
 
     def grow_tree(self) -> tuple[pa.RecordBatch, np.ndarray]:
-        """The runs of suffixes that repeat an earlier one of these, and the numbers of those that come first."""
+        """The runs of suffixes that repeat an earlier one of these, and whether each is the first of its kind."""
         earliest = earliest_below_deep_nodes(self.codes)
         places = [*(self.stretches[name].to_numpy()[self.rows] for name in _DOCUMENT), self.starts]
         is_later = np.any([place != place[earliest] for place in places], axis=0)
         firsts, lengths = _runs(is_later, self.rows != np.roll(self.rows, 1))
         repeats = _as_runs(self.stretches, self.rows[firsts], self.starts[firsts], lengths)
-        return repeats, np.flatnonzero(earliest == np.arange(len(earliest)))
+        return repeats, earliest == np.arange(len(earliest))
+
+
+def resolve_within_tasks(stretches: DataFrame, window: int) -> DataFrame:
+    """The stretches of the suffixes that are the first of their kind in a task, and without a `text` the repeats."""
+
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            stretches, words, rows, starts, _ = suffixes = _Suffixes.of(part, window)
+            repeats, is_first = suffixes.grow_tree()
+            yield repeats.append_column("text", pa.nulls(len(repeats), pa.string()))
+            firsts, lengths = _runs(is_first, rows != np.roll(rows, 1))
+            # The last words of each earlier stretch start no suffix.
+            codes = _spanned(words, firsts + rows[firsts] * (window - 1), lengths + window - 1)
+            runs = _as_runs(stretches, rows[firsts], starts[firsts], lengths)
+            yield runs.append_column("text", _joined(words, codes, lengths + window - 1))
+
+    return stretches.mapInArrow(resolve, f"{_RUN}, text string")
 
 
 def _slots(prefixes: np.ndarray) -> np.ndarray:
@@ -253,65 +295,57 @@ def _shortest_prefixes(word_hashes: np.ndarray, codes: np.ndarray, is_crowded: n
 
 
 def file_by_prefix(stretches: DataFrame, crowded: np.ndarray, window: int, turn: int = 0, turns: int = 1) -> DataFrame:
-    """Each task's first suffixes whose `turn` it is, with `prefix` and `text`, and the repeats that it found itself."""
+    """The suffixes whose prefix has this `turn`, each as a stretch of one window with its `prefix`."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_crowded = np.unpackbits(crowded).view(bool)
         for part in _parts(batches):
-            suffixes = _Suffixes.of(part, window)
-            repeats, firsts = suffixes.grow_tree()
-            prefixes = _shortest_prefixes(hash_words(suffixes.words.distinct), suffixes.codes[firsts], is_crowded)
-            is_due = (prefixes >> 32) % turns == turn
-            firsts = firsts[is_due]
-            texts = _joined(suffixes.words, suffixes.codes[firsts].ravel(), np.full(len(firsts), window))
-            filed = _as_runs(suffixes.stretches, suffixes.rows[firsts], suffixes.starts[firsts], 1)
-            for name, column in {"prefix": pa.array(prefixes[is_due]), "text": texts}.items():
-                filed = filed.append_column(name, column)
-                repeats = repeats.append_column(name, pa.nulls(len(repeats), column.type))
-            yield from (filed, repeats)
+            stretches, words, rows, starts, codes = _Suffixes.of(part, window)
+            prefixes = _shortest_prefixes(hash_words(words.distinct), codes, is_crowded)
+            due = np.flatnonzero((prefixes >> 32) % turns == turn)
+            filed = _as_runs(stretches, rows[due], starts[due], 1).append_column("prefix", pa.array(prefixes[due]))
+            yield filed.append_column("text", _joined(words, codes[due].ravel(), np.full(len(due), window)))
 
     return stretches.mapInArrow(file, f"{_RUN}, prefix long, text string")
 
 
 def _repeats_in_subtrees(filed: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The runs among the rows of `file_by_prefix` that repeat an earlier window."""
+    """The suffixes of `file_by_prefix` that repeat an earlier one."""
 
     def grow_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, room = [], settings.group_suffixes
         for batch in batches:
-            is_filed = batch["prefix"].is_valid()
-            yield batch.drop_columns(["prefix", "text"]).filter(pc.invert(is_filed))
-            group.append(batch.filter(is_filed))
-            room -= len(group[-1])
+            group, room = [*group, batch], room - len(batch)
             if room <= 0:
                 suffixes = _Suffixes.of(pa.concat_batches(group), settings.window)
-                repeats, firsts = suffixes.grow_tree()
+                repeats, is_first = suffixes.grow_tree()
                 yield repeats
                 # More suffixes with the last prefix may follow.
-                unfinished = suffixes.stretches.take(firsts)
-                unfinished = unfinished.filter(pc.equal(unfinished["prefix"], group[-1]["prefix"][-1]))
-                group, room = [unfinished], settings.group_suffixes
+                goes_on = is_first & (suffixes.stretches["prefix"].to_numpy() == batch["prefix"][-1].as_py())
+                group, room = [suffixes.stretches.filter(goes_on)], settings.group_suffixes
         if room < settings.group_suffixes:
             yield _Suffixes.of(pa.concat_batches(group), settings.window).grow_tree()[0]
 
-    by_prefix = filed.repartition(F.coalesce("prefix", F.xxhash64(*_DOCUMENT, "start")))
-    return by_prefix.sortWithinPartitions("prefix").mapInArrow(grow_subtrees, _RUN)
+    return filed.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(grow_subtrees, _RUN)
 
 
 def _repeated_windows(documents: DataFrame, settings: RepeatSettings) -> DataFrame:
     """Runs of the windows whose words also start earlier in the corpus."""
     window, windows, size = settings.window, F.col("stop") - F.col("start"), F.octet_length("text")
-    # Stretches that open alike come together, but a range can end inside a large group of them.
-    order = [F.xxhash64(F.substring_index("text", " ", window)), *_DOCUMENT, "start"]
+    # Unlike a hash partition, a range can end inside a large group of copies.
+    order = ["likeness", *_DOCUMENT, "start"]
     with scratch_scope(documents.sparkSession) as keep:
-        stretches = materialize(_stretches(documents, window))
-        stretches = keep(stretches.repartitionByRange(*order).sortWithinPartitions(*order))
+        gathered = materialize(_stretches(documents, window)).repartitionByRange(*order).sortWithinPartitions(*order)
+        resolved = keep(resolve_within_tasks(gathered, window))
+    stretches, repeats = resolved.where(F.isnotnull("text")), [resolved.where(F.isnull("text")).drop("text")]
 
     suffix_bytes = stretches.agg(F.sum(size / (windows + window - 1) * window * windows)).first()[0] or 1
     turns = math.ceil(suffix_bytes / (documents.agg(F.sum(size)).first()[0] or 1) / settings.shuffle_ratio)
     crowded = crowded_prefixes(stretches, settings)
-    filings = (file_by_prefix(stretches, crowded, window, turn, turns) for turn in range(turns))
-    return reduce(DataFrame.unionByName, (materialize(_repeats_in_subtrees(filed, settings)) for filed in filings))
+    for turn in range(turns):
+        filed = file_by_prefix(stretches, crowded, window, turn, turns)
+        repeats.append(materialize(_repeats_in_subtrees(filed, settings)))
+    return reduce(DataFrame.unionByName, repeats)
 
 
 def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
