@@ -90,8 +90,8 @@ def by_brute_force(rows) -> list[tuple]:
 def spacing_puzzles() -> list[tuple]:
     """Texts in which every kind of white space meets words, marks and the strings of special tokens."""
     rng = random.Random(4)
-    parts = [*" " * 8, *"\n\t\r\x0b\x1c\x85\xa0   　", "the", "'s", "é", "東京", "😀", "12", "…", "«", "."]
-    parts += ["<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "\x00", "�"]
+    parts = [*" " * 8, *"\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000", "the", "'s", "é", "東京", "😀", "12"]
+    parts += ["…", "«", ".", "<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "\x00", "\ufffd"]
     rows = [(100 + key, "".join(rng.choices(parts, k=rng.randint(1, 30)))) for key in range(1_500)]
     return [*rows, (90, "a ▁ that B reads as a space"), (91, "that B reads"), (92, " "), (93, "aB" * 3_000)]
 
