@@ -54,6 +54,7 @@ def test_vehicles_and_bills_are_those_of_a_row_by_row_run(replayed, data_dir, tm
 
     given = {name: read_rows(data_dir, name) for name in ("maintenance_changes", "business_limits")}
     workshop = Workshop(write_folder(tmp_path, vehicles=vehicles.values(), maintenance=bills, **given), limited=True)
+    workshop.highest_id = max(bill["maintenance_id"] for bill in loaded["maintenance"])
     before = {key: workshop.total(key) for key in vehicles}
     workshop.run(in_transactions(workshop.log))
     for bill in workshop.added:
