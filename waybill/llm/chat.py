@@ -106,10 +106,13 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     turns = _clean_turns(turns)
     hashes = _prefix_hashes(turns, template)
     later = materialize(hashes.where(F.col("part") > 0).select(*_TURN, "part"))
-    placed = turns.withColumn("part", F.lit(None).cast("long")) if later.isEmpty() else turns.join(later, _TURN, "left")
-    in_order = F.sort_array(F.collect_set(F.struct("turn", *_LANES, "role", "text")))
-    parts = placed.fillna(0, "part").groupBy("conv_id", "part").agg(in_order.alias("turns"))
-    kept = parts.join(_maximal_parts(hashes), ["conv_id", "part"], "left_semi")
+    in_order = F.sort_array(F.collect_set(F.struct("turn", *_LANES, "role", "text"))).alias("turns")
+    if later.isEmpty():
+        # A constant among the keys would make Spark shuffle the grouped texts again for the join.
+        kept = turns.groupBy("conv_id").agg(in_order).join(_maximal_parts(hashes), "conv_id")
+    else:
+        parts = turns.join(later, _TURN, "left").fillna(0, "part").groupBy("conv_id", "part").agg(in_order)
+        kept = parts.join(_maximal_parts(hashes), ["conv_id", "part"], "left_semi")
 
     def heading(turn: Column) -> Column:
         return F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator))
