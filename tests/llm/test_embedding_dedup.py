@@ -4,10 +4,19 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import lowest_reachable_ids, table, with_clashing_columns
 from tests.support import in_order, read_rows, rows_of
-from waybill.llm.embedding_dedup import ProjectionSettings, find_near_vectors, near_vector_groups
+from waybill.llm.embedding_dedup import (
+    ProjectionSettings,
+    _arrange,
+    _crowded_ranges,
+    _usable_vectors,
+    find_near_vectors,
+    link_recall,
+    near_vector_groups,
+)
 
 pytestmark = pytest.mark.concurrent
 
@@ -97,6 +106,44 @@ def test_pairs_are_recalled_in_a_label_whose_vectors_all_point_one_way(spark):
     assert len(found) >= 0.995 * len(expected)
 
 
+def test_a_label_hashed_from_its_mean_keeps_the_links_at_its_centre_and_at_its_edge(spark):
+    rng = np.random.default_rng(4)
+    centre, elsewhere = rng.standard_normal((2, 128))
+    around = [turned(rng, centre, 0.85) for _ in range(1_700)]
+    spokes = [turned(rng, centre, 0.935) for _ in range(20)]
+    rows = numbered(rng, [centre, *spokes, *around, *(turned(rng, vector, 0.931) for vector in around[:300])])
+    rows += [(5_000, elsewhere.tolist(), 1), (5_001, turned(rng, elsewhere, 0.95).tolist(), 1)]
+    embeddings, settings = table(spark, rows, EMBEDDINGS), ProjectionSettings(window=64, passes_per_shuffle=30)
+    assert _arrange(_usable_vectors(embeddings)[1], len(rows), settings)[1] > settings.passes(len(rows))
+    result = rows_of(find_near_vectors(embeddings, settings))
+    found, expected = ({row for row in verdicts if row[1]} for verdicts in (result, by_all_pairs(rows)))
+    assert len(expected) == 623
+    assert found <= expected
+    assert len(found) >= 0.995 * len(expected)
+
+
+def test_the_comparisons_in_a_one_sided_label_grow_more_slowly_than_its_pairs(spark):
+    rng, settings = np.random.default_rng(5), ProjectionSettings()
+    centre, no_components = rng.standard_normal(128), table(spark, [], "row long, label long")
+
+    def comparisons(size):
+        rows = numbered(rng, [turned(rng, centre, 0.87) for _ in range(size)])
+        positions, passes, _ = _arrange(_usable_vectors(table(spark, rows, EMBEDDINGS))[1], size, settings)
+        crowded = _crowded_ranges(positions, no_components, settings.prefix_bits(size), settings.window)
+        return (passes + 1) * size * settings.window + (crowded.agg(F.sum("size")).first()[0] or 0)
+
+    assert comparisons(16_000) <= 8 * comparisons(4_000)
+
+
+def test_recall_is_measured_on_every_twentieth_id(spark):
+    one, other = [1.0, 0.0], [0.0, 1.0]
+    rows = [(20, one, 1), (21, one, 1), (None, one, 1), (22, one, 2), (40, other, 1), (41, other, 1), (42, other, 1)]
+    embeddings = table(spark, [*rows, (60, None, 1), (80, one, None)], EMBEDDINGS)
+    found = table(spark, [(20, 2), (21, 2), (40, 1), (60, 0)], "vec_id long, n_links long")
+    assert link_recall(embeddings, found) == 0.75
+    assert link_recall(table(spark, [], EMBEDDINGS), found.limit(0)) == 1
+
+
 def test_odd_vectors_link_with_nothing(spark):
     same = [1.0, 2.0, 3.0]
     unusable = [None, [], [0.0, 0.0, 0.0], [1.0, None, 3.0], [1.0, math.nan, 3.0], [1.0, math.inf, 3.0]]

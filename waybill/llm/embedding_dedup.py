@@ -9,7 +9,12 @@ Where vectors lie densely, more of them share the start of a key than a window h
 crowded range, all vectors that are not yet in one component are compared as well. So a pair is
 united whenever its keys start alike, and the chance of that depends on its angle alone.
 
-Neither step lists all the partners of a vector in a large group. So the links are then counted
+The vectors of a label may all point roughly one way, so that every range would be crowded. Such a
+label is hashed from its mean, around which its vectors spread evenly. A close pair spans a wider
+angle from there, so the label gets more passes, and its few vectors next to the mean are compared
+with all the others.
+
+No step lists all the partners of a vector in a large group. So the links are then counted
 exactly within each component.
 """
 
@@ -21,7 +26,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import as_lists, lowest_connected
@@ -33,6 +38,10 @@ from waybill.session import materialize, shuffle_partitions
 KEY_BITS = 64
 
 _KEY_RANGE = ["pass", "group", "prefix"]
+# A label is one-sided if a vector can expect this many windows of others in its key range.
+_ONE_SIDED_WINDOWS = 4
+# Distances from a label's mean are counted in rings of this width.
+_RING_WIDTH = 1 / 256
 
 
 @dataclass(frozen=True)
@@ -71,8 +80,76 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
     return values.reshape(len(rows), -1) / rows["norm"].to_numpy()[:, None]
 
 
+def _usable_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows with a `row` number, their `norm` and their `group` of comparable rows, and those that can link."""
+    norm = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+    group = F.concat(F.size("embedding").cast("string"), F.lit(":"), F.col("label").cast("string"))
+    described = embeddings.select("vec_id", "embedding", group.alias("group"), norm.alias("norm"))
+    rows = materialize(described.withColumn("row", F.monotonically_increasing_id()))
+    # Spark orders NaN above infinity.
+    return rows, rows.where(F.col("group").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < math.inf))
+
+
+def _centres(vectors: DataFrame, key: str) -> DataFrame:
+    """For each `key`, the mean of its unit vectors as `centre`, that mean's `centre_norm`, and their number as `size`."""
+    return (
+        vectors.select(key, "norm", F.posexplode("embedding").alias("axis", "value"))
+        .groupBy(key, "axis")
+        .agg(F.avg(F.col("value") / F.col("norm")).alias("value"), F.count("*").alias("size"))
+        .groupBy(key)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"),
+            F.sqrt(F.sum(F.col("value") ** 2)).alias("centre_norm"),
+            F.max("size").alias("size"),
+        )
+    )
+
+
+def _along_centre() -> Column:
+    """The inner product of a row's unit vector and its `centre`."""
+    products = F.zip_with("embedding", "centre", lambda own, central: own / F.col("norm") * central)
+    return F.aggregate(products, F.lit(0.0), lambda total, more: total + more)
+
+
+def _ring() -> Column:
+    """The number of whole rings between a row's unit vector and its `centre`."""
+    squared_distance = 1 - 2 * _along_centre() + F.col("centre_norm") ** 2
+    return F.floor(F.sqrt(F.greatest(squared_distance, F.lit(0.0))) / _RING_WIDTH)
+
+
+def _groups_to_centre(vectors: DataFrame, largest_group: int, settings: ProjectionSettings) -> DataFrame:
+    """The groups that take fewer comparisons when hashed from their `centre`, with the `passes` that they then need.
+
+    At most a window of vectors lie inside `first_ring`, and `core_size` do not. That ring's radius
+    bounds the angle at which the centre sees a link between two of the latter, and so sets the passes.
+    """
+    bits, window = settings.prefix_bits(largest_group), settings.window
+
+    def same_range(angle: Column) -> Column:
+        return (1 - angle / math.pi) ** bits
+
+    # The mean cosine within a group is the square of its centre's norm.
+    range_size = F.col("size") * same_range(F.acos(F.least(F.col("centre_norm") ** 2, F.lit(1.0))))
+    one_sided = materialize(_centres(vectors, "group").where(range_size > _ONE_SIDED_WINDOWS * window))
+    rings = vectors.join(one_sided, "group").groupBy("group", _ring().alias("ring")).count()
+    outer_rings = (
+        rings.withColumn("enclosed", F.sum("count").over(Window.partitionBy("group").orderBy("ring")))
+        .where(F.col("enclosed") > window)
+        .groupBy("group")
+        .agg(F.min("ring").alias("first_ring"), F.sum("count").alias("core_size"))
+    )
+    half_link = F.lit(math.sqrt((1 - settings.threshold) / 2))
+    angle = 2 * F.asin(F.least(F.try_divide(half_link, F.col("first_ring") * _RING_WIDTH), F.lit(1.0)))
+    passes = F.try_divide(F.lit(math.log1p(-settings.recall)), F.log1p(-same_range(angle)))
+    is_cheaper = 2 * window * passes < (window + range_size) * settings.passes(largest_group)
+    return materialize(one_sided.join(outer_rings, "group").where(is_cheaper).withColumn("passes", F.ceil(passes)))
+
+
 def _sorted_positions(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Each vector's `key` and `position` in each `pass`. Only keys are sorted, and equal ones are spread by a hash."""
+    """Each vector's `key` and `position` in each `pass` of its own `passes`, of which the argument is the most.
+
+    Only keys are sorted, and equal ones are spread by a hash.
+    """
 
     @F.arrow_udf("array<long>")
     def projection_keys(embeddings: pa.Array) -> pa.Array:
@@ -85,7 +162,8 @@ def _sorted_positions(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
                 keys[rows, number] = np.packbits(matrix @ planes > 0).view(">i8")
         return as_lists(keys.ravel(), np.full(len(keys), passes))
 
-    keyed = materialize(vectors.select("row", "vec_id", "group", projection_keys("embedding").alias("keys")))
+    own_keys = F.slice(projection_keys("embedding"), 1, F.col("passes").cast("int"))
+    keyed = materialize(vectors.select("row", "vec_id", "group", own_keys.alias("keys")))
     entries = keyed.select("row", "vec_id", "group", F.posexplode("keys").alias("pass", "key"))
     order = F.struct("pass", "group", "key", F.xxhash64("pass", "vec_id"), "row")
     return assign_ids(entries, "position", order).select("row", "pass", "group", "key", "position")
@@ -172,8 +250,8 @@ def _crowded_ranges(positions: DataFrame, labels: DataFrame, prefix_bits: int, w
     return materialize(entries.join(ranges, _KEY_RANGE).withColumn("in_core", F.col("label") == F.col("core")))
 
 
-def _range_links(vectors: DataFrame, crowded: DataFrame, settings: ProjectionSettings) -> DataFrame:
-    """Compare the components of each crowded range in full. Returns enough links between their labels to unite them."""
+def _tile_links(members: DataFrame, keys: list[str], settings: ProjectionSettings) -> DataFrame:
+    """Compare the vectors outside each set's core with all its others. Returns enough links to unite their labels."""
 
     def link_components(tile: pa.Table) -> pa.Table:
         units, is_probe = _unit_vectors(tile), tile["is_probe"].to_numpy()
@@ -184,30 +262,38 @@ def _range_links(vectors: DataFrame, crowded: DataFrame, settings: ProjectionSet
         roots = labels[lowest_connected(len(labels), probes[left], targets[right])]
         return pa.table({"source": labels[roots != labels], "target": roots[roots != labels]})
 
-    members = crowded.join(vectors.select("row", "embedding", "norm"), "row")
-    tiles = _tiles(members, _KEY_RANGE, settings.block_rows)
+    tiles = _tiles(members, keys, settings.block_rows)
     return materialize(tiles.applyInArrow(link_components, "source long, target long"))
 
 
+def _arrange(
+    vectors: DataFrame, largest_group: int, settings: ProjectionSettings
+) -> tuple[DataFrame, int, list[DataFrame]]:
+    """The vectors' sorted positions, the number of passes, and the links of those too near a centre to be hashed."""
+    plain_passes = settings.passes(largest_group)
+    can_be_one_sided = largest_group > _ONE_SIDED_WINDOWS * settings.window
+    groups = _groups_to_centre(vectors, largest_group, settings) if can_be_one_sided else None
+    plain = vectors.withColumn("passes", F.lit(plain_passes))
+    if groups is None or groups.isEmpty():
+        return _sorted_positions(plain, plain_passes, settings.seed), plain_passes, []
+
+    centred = vectors.join(groups, "group")
+    from_centre = F.zip_with("embedding", "centre", lambda own, central: own / F.col("norm") - central)
+    hashed = centred.withColumn("embedding", from_centre).select(*plain.columns)
+    hashed = hashed.unionByName(plain.join(groups, "group", "left_anti"))
+    passes = max(plain_passes, groups.agg(F.max("passes")).first()[0])
+    members = centred.withColumns({"label": F.col("row"), "in_core": _ring() >= F.col("first_ring")})
+    return _sorted_positions(hashed, passes, settings.seed), passes, [_tile_links(members, ["group"], settings)]
+
+
 def _mark_cores(members: DataFrame, threshold: float) -> DataFrame:
     """Add `in_core`: whether a vector is within half the threshold's angle of its component's mean direction.
 
     By the triangle inequality, any two such vectors are linked.
     """
-    centres = (
-        members.select("label", "norm", F.posexplode("embedding").alias("axis", "value"))
-        .groupBy("label", "axis")
-        .agg(F.sum(F.col("value") / F.col("norm")).alias("value"))
-        .groupBy("label")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"),
-            F.sqrt(F.sum(F.col("value") ** 2)).alias("centre_norm"),
-        )
-    )
-    products = F.zip_with("embedding", "centre", lambda own, central: own / F.col("norm") * central)
     least_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
-    in_core = F.aggregate(products, F.lit(0.0), lambda total, more: total + more) > least_cosine * F.col("centre_norm")
-    with_centres = members.join(skew_ready(centres), "label", "left")
+    in_core = _along_centre() > least_cosine * F.col("centre_norm")
+    with_centres = members.join(skew_ready(_centres(members, "label")), "label", "left")
     return materialize(with_centres.select(*members.columns, in_core.alias("in_core")))
 
 
@@ -246,23 +332,18 @@ def find_near_vectors(embeddings: DataFrame, settings: ProjectionSettings = Proj
     each other, and share one verdict. A row with a null id links like any other but never names a
     component. Other columns are ignored, and an empty table gives no rows.
     """
-    norm = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
-    group = F.concat(F.size("embedding").cast("string"), F.lit(":"), F.col("label").cast("string"))
-    described = embeddings.select("vec_id", "embedding", group.alias("group"), norm.alias("norm"))
-    rows = materialize(described.withColumn("row", F.monotonically_increasing_id()))
-    # Spark orders NaN above infinity.
-    vectors = rows.where(F.col("group").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < math.inf))
-
+    rows, vectors = _usable_vectors(embeddings)
     largest_group = vectors.groupBy("group").count().agg(F.max("count")).first()[0] or 0
-    passes, step = settings.passes(largest_group), settings.passes_per_shuffle
+    positions, passes, links = _arrange(vectors, largest_group, settings)
+    step = settings.passes_per_shuffle
     shuffles = [F.col("pass").between(first, first + step - 1) for first in range(0, passes, step)]
-    positions = _sorted_positions(vectors, passes, settings.seed)
-    links = [_window_links(vectors, positions.where(is_due), settings) for is_due in shuffles]
+    links += [_window_links(vectors, positions.where(is_due), settings) for is_due in shuffles]
     labels = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("node", "row")
 
     if largest_group > settings.window + 1:
         crowded = _crowded_ranges(positions, labels, settings.prefix_bits(largest_group), settings.window)
-        links = [_range_links(vectors, crowded.where(is_due), settings) for is_due in shuffles]
+        crowded = crowded.join(vectors.select("row", "embedding", "norm"), "row")
+        links = [_tile_links(crowded.where(is_due), _KEY_RANGE, settings) for is_due in shuffles]
         missed = reduce(DataFrame.union, links)
         if not missed.isEmpty():
             known = labels.select(F.col("row").alias("source"), F.col("label").alias("target"))
@@ -287,6 +368,22 @@ def find_near_vectors(embeddings: DataFrame, settings: ProjectionSettings = Proj
     )
 
 
+def link_recall(
+    embeddings: DataFrame, found: DataFrame, every: int = 20, settings: ProjectionSettings = ProjectionSettings()
+) -> float:
+    """The share of true links that `found`, a result of `find_near_vectors`, has. It is 1 if there are none.
+
+    The rows whose `vec_id` is divisible by `every` are the queries. Each is compared with all rows of
+    its label, in blocks. Unusable vectors have no links, and a row with a null id is never a query.
+    """
+    is_query = F.coalesce(F.col("vec_id") % every == 0, F.lit(False))
+    vectors = _usable_vectors(embeddings)[1].withColumns({"label": F.col("group"), "in_core": ~is_query})
+    sizes = vectors.groupBy("label").agg(F.count("*").alias("size"), F.count_if("in_core").alias("core_size"))
+    counted = _links_outside_cores(vectors.join(materialize(sizes), "label"), settings)
+    true_links = counted.join(vectors.where(is_query), "row", "left_semi").agg(F.sum("links")).first()[0]
+    return found.where(is_query).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
+
+
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its group of near duplicates: the same label, and a cosine of 0.93 or more."""
     return find_near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
