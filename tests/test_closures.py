@@ -1,11 +1,18 @@
-"""A stored closure that is extended batch by batch equals one that is derived afresh."""
+"""A stored closure that is extended or cut back batch by batch equals one that is derived afresh."""
 
 import random
 
 import pytest
 
 from tests.support import Stopped, files_of, rows_of, stop_at_commit, use_small_files, write_folder
-from waybill.plans.graphs.closures import INFERENCES, PATHS, hierarchy_link_load, isa_fact_load
+from waybill.plans.graphs.closures import (
+    INFERENCES,
+    PATHS,
+    delete_facts,
+    delete_links,
+    hierarchy_link_load,
+    isa_fact_load,
+)
 from waybill.plans.graphs.facts import isa_closure
 from waybill.plans.graphs.hierarchy import hierarchy_closure
 from waybill.sources.stores import Stores
@@ -68,3 +75,62 @@ def test_bad_links_are_set_aside_and_a_rerun_adds_nothing_twice(spark, tmp_path,
     assert rows_of(stores.operations.read("hier")) == [(1, 2), (2, 3)] and stores.operations.read(PATHS).count() == 3
     rejected = [(None, 3, "not_null:parent_id"), (1, 2, "primary_key:parent_id+child_id")]
     assert rows_of(stores.operations.read("hier_rejected")) == rejected
+
+
+def walked(links) -> list[tuple]:
+    """The last node, first node and length of every path that visits no node twice, found one by one."""
+    paths = [[a, b] for a, b in set(links) if a != b]
+    for path in paths:
+        paths += [[*path, b] for a, b in set(links) if a == path[-1] and b not in path]
+    return sorted((path[-1], path[0], len(path) - 1) for path in paths)
+
+
+def link_batch(spark, links):
+    return spark.createDataFrame(links, "parent_id long, child_id long")
+
+
+@pytest.mark.parametrize("shape", BATCHES)
+def test_deleted_links_take_just_their_paths_along(spark, tmp_path, shape):
+    links = set(sum(BATCHES[shape], []))
+    hierarchy_link_load(spark, write_folder(tmp_path / "all", hier=sorted(links)), stores_at(spark, tmp_path, "load"))
+    for number, batch in enumerate(reversed(BATCHES[shape])):
+        store, before, links = stores_at(spark, tmp_path, number).operations, walked(links), links - set(batch)
+        removed = rows_of(delete_links(store, link_batch(spark, batch)))
+        assert rows_of(store.read(PATHS), "child_id", "root_id", "depth") == walked(links)
+        assert sorted(removed + walked(links)) == before and rows_of(store.read("hier")) == sorted(links)
+
+
+@pytest.mark.parametrize("shape", BATCHES)
+def test_withdrawn_facts_lengthen_or_end_inferences(spark, tmp_path, shape):
+    def depths(facts):
+        return {(first, last): depth for last, first, depth in reversed(walked([(s, o) for s, _, o in facts]))}
+
+    batches = [[(f"t{a}", "isA", f"t{b}") for a, b in links] for links in BATCHES[shape]]
+    facts = set(sum(batches, []))
+    isa_fact_load(spark, write_folder(tmp_path / "all", triple=sorted(facts)), stores_at(spark, tmp_path, "load"))
+    for number, batch in enumerate([batches[-1], batches[-2]]):
+        if number and shape == "a tangle":
+            use_small_files(spark)
+        store, before, facts = stores_at(spark, tmp_path, number).operations, depths(facts), facts - set(batch)
+        changes, after = delete_facts(store, spark.createDataFrame(batch, "s string, p string, o string")), depths(facts)
+        expected = [(*pair, after.get(pair), depth) for pair, depth in before.items() if after.get(pair) != depth]
+        assert rows_of(changes) == sorted(expected)
+        assert rows_of(store.read(INFERENCES)) == sorted((*pair, depth) for pair, depth in after.items())
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_a_delete_leaves_other_files_alone_and_sets_bad_requests_aside_once(spark, tmp_path, published):
+    stores = stores_at(spark, tmp_path, 1)
+    hierarchy_link_load(spark, write_folder(tmp_path / "first", hier=[(7, 8), (8, 9)]), stores)
+    other_files = files_of(stores.operations, PATHS)
+    hierarchy_link_load(spark, write_folder(tmp_path / "second", hier=[(1, 2), (2, 3)]), stores_at(spark, tmp_path, 2))
+    if published:
+        use_small_files(spark)
+    batch = link_batch(spark, [(1, 2), (1, 2), (1, 3), (None, 3)])
+    with pytest.raises(Stopped):
+        delete_links(stop_at_commit(stores_at(spark, tmp_path, 3), "delete-links", published).operations, batch)
+    store = stores_at(spark, tmp_path, 3).operations
+    assert rows_of(delete_links(store, batch)) == [(2, 1, 1), (3, 1, 2)]
+    assert other_files <= files_of(store, PATHS) and store.read(PATHS).count() == 4
+    rejected = [(None, 3, "not_null:parent_id"), (1, 3, "no_match:parent_id+child_id")]
+    assert rows_of(store.read("hier_rejected")) == rejected and rows_of(store.read("hier_deleted")) == [(1, 2)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.nulls import filled
 from waybill.operators.joins import skew_ready
-from waybill.operators.membership import narrowed
+from waybill.operators.membership import narrowed, rows_named_by
 from waybill.schema import TOTAL
 from waybill.session import materialize
 
@@ -40,6 +40,13 @@ def _chained(heads: DataFrame, tails: DataFrame) -> DataFrame:
     return heads.alias("head").join(tails.alias("tail"), F.col("head.target") == F.col("tail.source"))
 
 
+def _through(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    """The ends, if they differ, and the summed `depth` of each head followed by each tail that leaves from its end."""
+    depth = (F.col("head.depth") + F.col("tail.depth")).alias("depth")
+    pairs = _chained(heads, tails).select("head.source", "tail.target", depth)
+    return pairs.where(F.col("source") != F.col("target"))
+
+
 def _extended(heads: DataFrame, tails: DataFrame) -> DataFrame:
     """Each head followed by each tail that leaves from its end and comes back to none of its nodes."""
     revisits = F.arrays_overlap("head.passed", F.array_append("tail.passed", F.col("tail.target")))
@@ -86,6 +93,20 @@ def new_simple_paths(known: DataFrame, links: DataFrame) -> DataFrame:
     return tails.unionByName(_extended(narrowed(known, reversed_links(steps), "target"), tails))
 
 
+def broken_paths(known: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of `traced_paths` that run through any of `links`, once each.
+
+    Such a path ends at or below a link's target, so only those paths are taken apart into their steps.
+    """
+    links = materialize(_single_steps(links).drop("depth"))
+    below = rows_named_by(reversed_links(links), known, "source")
+    candidates = rows_named_by(materialize(below.select("target").union(links.select("target"))), known, "target")
+    next_nodes = F.slice(F.array_append("passed", F.col("target")), 2, F.size("passed"))
+    steps = candidates.select("*", F.inline(F.arrays_zip("passed", next_nodes)).alias("leaves", "enters"))
+    used = steps.join(links.toDF("leaves", "enters"), ["leaves", "enters"], "left_semi")
+    return used.select(*known.columns).distinct()
+
+
 def first_simple_paths(links: DataFrame, count: int) -> DataFrame:
     """The first `count` rows of `simple_paths` by source, depth and target.
 
@@ -131,26 +152,42 @@ def shortened_pairs(known: DataFrame, links: DataFrame) -> DataFrame:
     known pair. Each join doubles the number of new links on the way.
     """
 
-    def through(heads: DataFrame, tails: DataFrame) -> DataFrame:
-        depth = (F.col("head.depth") + F.col("tail.depth")).alias("depth")
-        pairs = _chained(heads, tails).select("head.source", "tail.target", depth)
-        return pairs.where(F.col("source") != F.col("target"))
-
     def shortest(held: DataFrame, offered: DataFrame) -> DataFrame:
         both = held.withColumn("old_depth", F.col("depth")).unionByName(offered, allowMissingColumns=True)
         return both.groupBy("source", "target").agg(*(F.min(name).alias(name) for name in ("depth", "old_depth")))
 
     steps, is_better = materialize(_single_steps(links)), ~F.col("depth").eqNullSafe(F.col("old_depth"))
-    best = materialize(shortest(steps, through(steps, narrowed(known, reversed_links(steps), "source"))))
+    best = materialize(shortest(steps, _through(steps, narrowed(known, reversed_links(steps), "source"))))
     while True:
-        best = materialize(shortest(best, through(best, best)))
+        best = materialize(shortest(best, _through(best, best)))
         if best.where(is_better).isEmpty():
             break
-    offers = best.drop("old_depth").unionByName(through(narrowed(known, reversed_links(steps), "target"), best))
+    offers = best.drop("old_depth").unionByName(_through(narrowed(known, reversed_links(steps), "target"), best))
     offers = materialize(offers.groupBy("source", "target").agg(F.min("depth").alias("depth")))
     return shortest(narrowed(known, offers, "source"), offers).where(is_better)
 
 
+def lengthened_pairs(known: DataFrame, removed: DataFrame, remaining: DataFrame) -> DataFrame:
+    """The rows of `reachable` that the `removed` links make longer, with their `old_depth`. Lost ones have no `depth`.
+
+    A pair is in doubt if one of its shortest paths had a removed link. Its new shortest path stays
+    among the sources in doubt, and then takes one link to its target or to a pair that is not in
+    doubt. So the search runs only over the `remaining` links between those sources.
+    """
+    pair, steps = ["source", "target"], materialize(_single_steps(removed))
+    onward = steps.unionByName(_through(steps, narrowed(known, reversed_links(steps), "source")))
+    old_ways = materialize(onward.unionByName(_through(narrowed(known, reversed_links(steps), "target"), onward)))
+    in_doubt = materialize(narrowed(known, old_ways, "source").join(old_ways, [*pair, "depth"], "left_semi"))
+
+    first_steps = materialize(_single_steps(rows_named_by(in_doubt, remaining, "source")))
+    certain = narrowed(known, reversed_links(first_steps), "source").join(in_doubt, pair, "left_anti")
+    ways_out = materialize(first_steps.unionByName(_through(first_steps, certain)).join(in_doubt, pair, "left_semi"))
+    detours = reachable(rows_named_by(reversed_links(in_doubt), first_steps, "target"))
+    new_ways = ways_out.unionByName(_through(detours, ways_out)).groupBy(*pair).agg(F.min("depth").alias("depth"))
+    judged = in_doubt.withColumnRenamed("depth", "old_depth").join(new_ways, pair, "left")
+    return judged.where(~F.col("depth").eqNullSafe(F.col("old_depth"))).select(*pair, "depth", "old_depth")
+
+
 def reachable_from(links: DataFrame, starts: DataFrame) -> DataFrame:
     """The rows of `reachable` for every `source` in `starts`, and for some other sources too.
 

@@ -1,11 +1,20 @@
-"""The hierarchy and the facts kept in a store with all that follows from them, and extended batch by batch."""
+"""The hierarchy and the facts kept in a store with all that follows from them, and changed batch by batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.nulls import filled
 from waybill.operators.constraints import NOT_NULL, PRIMARY_KEY, Rule, reason, row_rules
 from waybill.operators.membership import narrowed
-from waybill.operators.paths import links_of, new_simple_paths, reachable, shortened_pairs, traced_paths
+from waybill.operators.paths import (
+    broken_paths,
+    lengthened_pairs,
+    links_of,
+    new_simple_paths,
+    reachable,
+    shortened_pairs,
+    traced_paths,
+)
 from waybill.plans.graphs.facts import IS_A
 from waybill.schema import HIER, TRIPLE, Table
 from waybill.sources.inputs import read_table
@@ -13,22 +22,50 @@ from waybill.sources.layout import RangedTable
 from waybill.sources.store import Store, Transaction
 from waybill.sources.stores import Stores
 
-PATHS = "hier_paths"
+PATHS, DELETED_PATHS = "hier_paths", "hier_paths_deleted"
 INFERENCES, INFERENCE_CHANGES = "isa_inferences", "isa_inference_changes"
 
 _PATH_COLUMNS = ["root_id", "child_id", "depth", "passed"]
 _INFERENCE_COLUMNS = ["subject", "inferred_object", "depth"]
 
 
-def _append_new(transaction: Transaction, table: Table, batch: DataFrame) -> DataFrame:
-    """Append and return the batch's new, complete rows, once each. The others go to `<table>_rejected`."""
+def _accept(transaction: Transaction, table: Table, batch: DataFrame, destination: str, rule: Rule) -> DataFrame:
+    """Append the batch's complete rows that keep a `rule` on `is_stored` to `destination`, once each, and return them.
+
+    The others go to `<table>_rejected`.
+    """
     batch = batch.to(table.schema)
     stored = narrowed(transaction.store.read(table.name), batch, table.key[0]).distinct()
     looked_up = batch.distinct().join(stored.withColumn("is_stored", F.lit(True)), table.key, "left")
-    rules = [*row_rules(table.fields, [NOT_NULL]), Rule(PRIMARY_KEY, "+".join(table.key), F.col("is_stored"))]
+    rules = [*row_rules(table.fields, [NOT_NULL]), rule]
     checked = looked_up.select(*table.columns, reason(rules).alias("reason"))
-    transaction.append_or_set_aside(table.name, f"{table.name}_rejected", checked)
-    return transaction.written(table.name)
+    transaction.append_or_set_aside(destination, f"{table.name}_rejected", checked)
+    return transaction.written(destination)
+
+
+def _take_out(
+    transaction: Transaction, name: str, rows: DataFrame, key: list[str], added: DataFrame | None = None
+) -> None:
+    """Remove a table's rows that equal any of `rows` in the `key`, rewriting only their files, and store `added`."""
+    RangedTable(transaction.store, name, key[0]).rewrite(
+        transaction,
+        lambda stored: narrowed(stored, rows, key[0]).join(rows, key, "left_semi"),
+        lambda touched: touched.join(rows, key, "left_anti"),
+        added,
+    )
+
+
+def _append_new(transaction: Transaction, table: Table, batch: DataFrame) -> DataFrame:
+    """Append and return the batch's rows that are not stored yet."""
+    return _accept(transaction, table, batch, table.name, Rule(PRIMARY_KEY, "+".join(table.key), F.col("is_stored")))
+
+
+def _delete_stored(transaction: Transaction, table: Table, batch: DataFrame) -> DataFrame:
+    """Move the batch's rows that are stored to `<table>_deleted`, and return them."""
+    is_unknown = Rule("no_match", "+".join(table.key), filled(*table.key) & F.isnull("is_stored"))
+    deleted = _accept(transaction, table, batch, f"{table.name}_deleted", is_unknown)
+    _take_out(transaction, table.name, deleted, table.key)
+    return deleted
 
 
 def store_hierarchy_paths(store: Store) -> None:
@@ -59,6 +96,25 @@ def insert_links(store: Store, batch: DataFrame) -> DataFrame:
     return store.commit("insert-links", extend).written(PATHS).select("child_id", "root_id", "depth")
 
 
+def delete_links(store: Store, batch: DataFrame) -> DataFrame:
+    """Take links (`parent_id`, `child_id`) out of a store's hierarchy, with just the paths that ran through them.
+
+    No path is derived again, and only files with such a link or path are rewritten. Requests with a null,
+    or for a link that is not stored, go to `hier_rejected`. Returns `child_id`, `root_id` and `depth`
+    of every removed path.
+    """
+    if not store.has(PATHS):
+        store_hierarchy_paths(store)
+
+    def prune(transaction: Transaction) -> None:
+        links = _delete_stored(transaction, HIER, batch).toDF("source", "target")
+        paths = broken_paths(store.read(PATHS).toDF("source", "target", "depth", "passed"), links)
+        paths = transaction.append(DELETED_PATHS, paths.toDF(*_PATH_COLUMNS))
+        _take_out(transaction, PATHS, paths, _PATH_COLUMNS)
+
+    return store.commit("delete-links", prune).written(DELETED_PATHS).select("child_id", "root_id", "depth")
+
+
 def _is_a_links(facts: DataFrame) -> DataFrame:
     return links_of(facts.where(F.col("p") == IS_A), "s", "o")
 
@@ -74,6 +130,13 @@ def store_inferences(store: Store) -> None:
     store.refresh(derive)
 
 
+def _change_inferences(transaction: Transaction, changes: DataFrame) -> None:
+    """Journal pairs with their `depth` and `old_depth`, and store each in place of the old. Either may be null."""
+    changes = transaction.append(INFERENCE_CHANGES, changes.toDF(*_INFERENCE_COLUMNS, "old_depth"))
+    outdated, current = changes.where(F.isnotnull("old_depth")), changes.where(F.isnotnull("depth"))
+    _take_out(transaction, INFERENCES, outdated, _INFERENCE_COLUMNS[:2], current)
+
+
 def insert_facts(store: Store, batch: DataFrame) -> DataFrame:
     """Add facts (`s`, `p`, `o`) to a store, and bring its inferences up to date with just what they change.
 
@@ -85,19 +148,30 @@ def insert_facts(store: Store, batch: DataFrame) -> DataFrame:
 
     def extend(transaction: Transaction) -> None:
         links = _is_a_links(_append_new(transaction, TRIPLE, batch))
-        changes = shortened_pairs(store.read(INFERENCES).toDF("source", "target", "depth"), links)
-        changes = transaction.append(INFERENCE_CHANGES, changes.toDF(*_INFERENCE_COLUMNS, "old_depth"))
-        outdated, pair = changes.where(F.isnotnull("old_depth")), _INFERENCE_COLUMNS[:2]
-        RangedTable(store, INFERENCES, "subject").rewrite(
-            transaction,
-            lambda stored: narrowed(stored, outdated, "subject").join(outdated, pair, "left_semi"),
-            lambda touched: touched.join(outdated, pair, "left_anti"),
-            changes,
-        )
+        known = store.read(INFERENCES).toDF("source", "target", "depth")
+        _change_inferences(transaction, shortened_pairs(known, links))
 
     return store.commit("insert-facts", extend).written(INFERENCE_CHANGES)
 
 
+def delete_facts(store: Store, batch: DataFrame) -> DataFrame:
+    """Withdraw facts (`s`, `p`, `o`) from a store, and derive again just the inferences that rested on them.
+
+    A term can lose a class, or keep it by a longer way. Returns those inferences with their `old_depth`,
+    and their `depth` or null. Requests with a null, or for a fact that is not stored, go to `triple_rejected`.
+    """
+    if not store.has(INFERENCES):
+        store_inferences(store)
+
+    def withdraw(transaction: Transaction) -> None:
+        removed = _is_a_links(_delete_stored(transaction, TRIPLE, batch))
+        remaining = _is_a_links(store.read(TRIPLE.name)).join(removed, ["source", "target"], "left_anti")
+        known = store.read(INFERENCES).toDF("source", "target", "depth")
+        _change_inferences(transaction, lengthened_pairs(known, removed, remaining))
+
+    return store.commit("delete-facts", withdraw).written(INFERENCE_CHANGES)
+
+
 def hierarchy_link_load(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
     """Add the input's links to the operations store's hierarchy, and return the paths that are new.
 
