@@ -15,32 +15,47 @@ from waybill.functions.nulls import is_true
 NO_MATCH = "no_match"
 
 _SEPARATOR = ";"
+# Notes are hashed over so many pages, of which a step searches or rewrites one. Each page holds any number.
+_PAGES = 128
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once. Inside a lambda, Spark would compute it at every mention."""
-    return F.transform(F.array(value), use)[0]
+    # Unlike `transform`, `aggregate` hands its result on without a deep copy, and that result may be a whole state.
+    return F.aggregate(F.array(), value, lambda same, _: same, use)
 
 
 def no_notes(value_type: str) -> Column:
-    """An empty list of notes, each a value under a long key."""
-    return F.struct(F.array(), F.array()).cast(f"struct<keys: array<long>, values: array<{value_type}>>")
+    """An empty book of notes, each a value under a long key."""
+    page = F.struct(F.array(), F.array()).cast(f"struct<keys: array<long>, values: array<{value_type}>>")
+    return F.array_repeat(page, _PAGES)
+
+
+def _page_number(key: Column) -> Column:
+    return F.pmod(F.hash(key.cast("long")), F.lit(_PAGES))
 
 
 def noted(notes: Column, key: Column, default: Column) -> Column:
     """The newest note under a key, or else the default."""
-    return F.coalesce(F.get(notes["values"], (F.array_position(notes["keys"], key) - 1).cast("int")), default)
+    page = F.get(notes, _page_number(key))
+    return F.coalesce(F.get(page["values"], (F.array_position(page["keys"], key) - 1).cast("int")), default)
 
 
 def with_note(notes: Column, key: Column, value: Column) -> Column:
-    """The notes with one more in front. A run of notes under one key takes up a single place."""
-    keep_from = F.get(notes["keys"], 0).eqNullSafe(key).cast("int") + 1
-    return F.struct(
-        *(
-            F.concat(F.array(first), F.slice(notes[name], keep_from, F.size(notes[name]))).alias(name)
-            for name, first in (("keys", key), ("values", value))
+    """The notes with one more at the top of its page. A run of notes under one key takes up a single place."""
+
+    def extended(page: Column) -> Column:
+        keep_from = F.get(page["keys"], 0).eqNullSafe(key).cast("int") + 1
+        return F.struct(
+            *(
+                F.concat(F.array(first), F.slice(page[name], keep_from, F.size(page[name]))).alias(name)
+                for name, first in (("keys", key), ("values", value))
+            )
         )
-    )
+
+    number = _page_number(key)
+    page = let(F.get(notes, number), extended)
+    return F.concat(F.slice(notes, 1, number), F.array(page), F.slice(notes, number + 2, _PAGES))
 
 
 def judgement(objection: Column, verdict_if_none: Column, state: Column, state_after: Column) -> Column:
