@@ -9,6 +9,7 @@ from tests.support import assert_scalable, plan_of, plans_written, rows_of
 from waybill.operators.joins import skew_ready
 from waybill.plans.distribution.fragments import has_status, shipment_fragmentation
 from waybill.plans.distribution.updates import remote_overdue_shipments
+from waybill.plans.lookups.dispatch import vehicle_work_sheet
 from waybill.plans.quality.checks import check_range
 from waybill.plans.reports.crews import top_driver, top_drivers_per_route
 from waybill.plans.reports.finance import vehicle_balance
@@ -41,6 +42,12 @@ def test_long_descriptions_are_not_read_for_sums(spark, sample_dir):
     assert "description" not in plan_of(vehicle_balance(spark, sample_dir))
 
 
+def test_the_work_sheet_reads_payments_once_and_gathers_no_list_of_paid_shipments(spark, sample_dir):
+    plan = plan_of(vehicle_work_sheet(spark, sample_dir))
+    assert len(re.findall(r"ReadSchema: struct<(payment_id:bigint,)?shipment_id:bigint(,amount.*)?>", plan)) == 1
+    assert not re.search(r"Keys \[1\]: \[shipment_id", plan)
+
+
 def test_a_top_report_filters_at_the_scan_and_sorts_nothing_whole(spark, sample_dir):
     plan = plan_of(top_driver(spark, sample_dir))
     assert "EqualTo(status,Delivered)" in plan and "TakeOrderedAndProject" in plan

@@ -68,8 +68,8 @@ def vehicle_work_sheet(spark: SparkSession, source: Source) -> DataFrame:
     """Every vehicle with its shipments and their payments. Idle vehicles and unpaid shipments stay in."""
     vehicles, shipments, payments = read_tables(spark, source, VEHICLES, SHIPMENTS, PAYMENTS)
     work = shipments.join(vehicles.select("vehicle_id", "plate_no"), "vehicle_id")
-    # Spark cannot split a hot key on the optional side of an outer join, so the unmatched rows are added apart.
+    # Spark cannot split a hot key on the optional side of an outer join, so idle vehicles are added apart.
     idle = vehicles.join(shipments.select("vehicle_id").distinct(), "vehicle_id", "left_anti")
-    unpaid = work.join(payments.select("shipment_id").distinct(), "shipment_id", "left_anti")
-    sheet = work.join(payments, "shipment_id").unionByName(unpaid, True).unionByName(idle, True)
+    # A shipment is meant to be paid once, so listing the paid ones first would hash about as many keys as payments.
+    sheet = work.join(payments, "shipment_id", "left").unionByName(idle, True)
     return sheet.select("vehicle_id", "plate_no", "shipment_id", "payment_id", "amount")
