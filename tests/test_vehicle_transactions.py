@@ -1,12 +1,14 @@
 """Vehicle transactions, judged in parallel sweeps, come out as they do one row at a time."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.row_by_row import Register, in_transactions
 from tests.support import assert_scalable, in_order, plans_written, read_rows, rows_of, use_small_slices, write_folder
+from waybill.operators.folds import block_folder
 from waybill.plans.register.transactions import JOURNAL, QUARANTINE, judge_vehicle_changes, vehicle_transactions
 from waybill.schema import MAINTENANCE, OPS, SHIPMENTS, VEHICLE_CHANGES, VEHICLES
 from waybill.session import BLOCK_ROWS
@@ -72,6 +74,28 @@ def test_a_long_chain_of_failures_takes_few_sweeps(spark, tmp_path, stretches):
     assert_scalable(plans)
 
 
+def test_only_the_stretch_with_a_long_chain_is_folded(spark, tmp_path):
+    spark.conf.set(BLOCK_ROWS, "100")
+    # The first vehicle fails to give up its plate, which the next wants, and so on. The inserts hang on nothing.
+    log = [change(key, "update", key, f"P{key - 1}") for key in range(1, 40)]
+    log += [change(key, "insert", key, f"P{key}") for key in range(40, 1_000)]
+    stored = [(key, "Van", f"P{key}", "Van", "Active", 1) for key in range(40)]
+    folder = write_folder(tmp_path, vehicles=stored, vehicle_changes=[(key, *row) for key, row in enumerate(log)])
+    folded = []
+
+    def counting_folder(*arguments, **options):
+        def fold(changes):
+            if changes.sparkSession is spark:
+                folded.append(changes.count())
+            return block_folder(*arguments, **options)(changes)
+
+        return fold
+
+    with mock.patch("waybill.plans.register.transactions.block_folder", counting_folder):
+        assert_same_as_loop(spark, folder)
+    assert sum(folded) == 100
+
+
 def test_each_rule_and_each_way_in_which_a_plate_comes_free(spark, tmp_path):
     cases = [
         (change(1, "insert", 3, "C"), "applied", None),
