@@ -1,5 +1,7 @@
 """Vectorised steps on Arrow and numpy arrays that the tasks of several operators share."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -37,6 +39,26 @@ def chunks(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     pa.default_memory_pool().release_unused()
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Spark keeps workers between tasks, and each would stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    # Numpy and the tokenizers allocate from the C library, of which only GNU's can be told to shrink.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def then_release(results: Iterator) -> Iterator:
+    """Pass on the results of a task, and then release the memory that it worked in."""
+    yield from results
+    release_memory()
+
+
+def released(result: pa.Table) -> pa.Table:
+    """Pass on the result for a large group, having released the memory in which it was worked out."""
+    release_memory()
+    return result
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and the length of each. Null counts as empty."""
     if not len(texts):

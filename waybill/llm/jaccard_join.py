@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, as_lists, chunks, expand, lowest_connected, split_words
+from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, as_lists, chunks, expand, lowest_connected, released, split_words
 from waybill.llm.resources import shuffles_freed
 from waybill.operators.components import connected_components
 from waybill.operators.joins import skew_ready
@@ -191,12 +191,16 @@ def _describe_documents(documents: DataFrame, settings: JoinSettings) -> DataFra
         return pa.Table.from_batches(batches)
 
     message = "shard int, bucket int, keys array<int>, counts array<int>"
-    counts = shards.groupBy("shard").applyInArrow(count_in_shard, message).repartitionById(parts, "bucket")
-    totals = counts.groupBy("bucket").applyInArrow(total_in_bucket, message).repartitionById(parts, "shard")
+    counts = shards.groupBy("shard").applyInArrow(lambda shard: released(count_in_shard(shard)), message)
+    buckets = counts.repartitionById(parts, "bucket").groupBy("bucket")
+    totals = buckets.applyInArrow(lambda messages: released(total_in_bucket(messages)), message)
     described = (
         shards.groupBy("shard")
-        .cogroup(totals.groupBy("shard"))
-        .applyInArrow(describe, "doc_id long, text_hash long, size long, digest binary, shingles array<long>")
+        .cogroup(totals.repartitionById(parts, "shard").groupBy("shard"))
+        .applyInArrow(
+            lambda shard, replies: released(describe(shard, replies)),
+            "doc_id long, text_hash long, size long, digest binary, shingles array<long>",
+        )
     )
     with shuffles_freed(spark):
         return materialize(described)

@@ -29,6 +29,7 @@ from waybill.llm.arrays import (
     expand,
     flat_bytes,
     letters_only,
+    release_memory,
     split_words,
 )
 from waybill.session import materialize
@@ -254,6 +255,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.concat_arrays([_identify(texts[rows], model) for rows in chunks(texts, BATCH_BYTES)])
+        release_memory()
 
     # Marked so that Spark does not copy the call into a later filter and run it twice.
     identified = documents.drop(*_IDENTIFIED).withColumn("lang_pred", identify.asNondeterministic()("text"))

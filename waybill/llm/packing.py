@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, as_lists, chunks, flat_bytes, split_words, texts_from_bytes
+from waybill.llm.arrays import (
+    BATCH_BYTES,
+    MEGABYTE,
+    as_lists,
+    chunks,
+    flat_bytes,
+    split_words,
+    texts_from_bytes,
+    then_release,
+)
 from waybill.session import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -242,7 +251,9 @@ def pack_documents(
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     tasks = max(math.ceil(texts.count() / settings.documents_per_task), spark.sparkContext.defaultParallelism)
-    placed = materialize(texts.coalesce(tasks).mapInArrow(tokenise_and_pack, from_arrow_schema(_PIECE)))
+    placed = materialize(
+        texts.coalesce(tasks).mapInArrow(lambda rows: then_release(tokenise_and_pack(rows)), from_arrow_schema(_PIECE))
+    )
     is_leftover = F.col("is_leftover")
     pieces = placed.where(~is_leftover)
     merge_round = 0
