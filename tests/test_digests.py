@@ -1,19 +1,22 @@
 """Content digests find every differing row, and let all other ranges of ids stay where they are."""
 
 import random
+import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import files_loaded, files_of, rows_of, stores_over, use_small_files, write_folder
+from tests.support import files_loaded, files_of, in_order, plans_written, rows_of, stores_over, use_small_files, write_folder
 from waybill.operators.digests import LEAF_BITS, differing_leaves, differing_rows, leaf_digests, rows_in_leaves
 from waybill.plans.distribution.fragments import TABLES, fragment_table, read_fragment, recombine
-from waybill.plans.distribution.replicas import fragment_audit, remember_digests, repair_replica
+from waybill.plans.distribution.replicas import compare_replicas, fragment_audit, remember_digests, repair_replica
 from waybill.plans.lifecycle.housekeeping import lay_out_table
 from waybill.schema import SHIPMENTS
 from waybill.session import estimated_bytes, materialize
-from waybill.sources.layout import RangedTable
+from waybill.sources.layout import FILE, RangedTable
+from waybill.sources.stores import Stores
 
 pytestmark = pytest.mark.concurrent
 
@@ -26,6 +29,25 @@ def compare(ours, theirs):
     return leaves, differing_rows(ours, theirs, "id", leaves)
 
 
+def stored_copies(spark, *copies):
+    """Two stores, each with its list of shipments scattered over several files."""
+    stores = Stores.empty(spark)
+    for store, trips in zip((stores.operations, stores.support), copies):
+        rows = spark.createDataFrame(trips, SHIPMENTS.schema.toNullable()).repartition(4)
+        store.refresh(lambda transaction: transaction.replace(SHIPMENTS.name, rows))
+    return stores.operations, stores.support
+
+
+def status_differences(ours, theirs):
+    """What `compare_replicas` is to return, from the greatest row of each id that the other copy lacks."""
+    surpluses = Counter(ours) - Counter(theirs), Counter(theirs) - Counter(ours)
+    left, right = ({trip[0]: trip[-1] for trip in in_order(trips) if trip[0] is not None} for trips in surpluses)
+    kinds = {key: "status" for key in left.keys() & right.keys() if left[key] != right[key]}
+    kinds |= dict.fromkeys(left.keys() - right.keys(), "only_operations")
+    kinds |= dict.fromkeys(right.keys() - left.keys(), "only_support")
+    return in_order((key, kind, left.get(key), right.get(key)) for key, kind in kinds.items())
+
+
 def test_only_the_ranges_that_differ_are_compared(spark):
     ours = materialize(spark.range(-100_000, 100_000).withColumn("load", F.col("id") % 9))
     theirs = ours.where(F.col("id") != -5).withColumn("load", F.when(F.col("id") != 70_000, F.col("load")))
@@ -44,6 +66,28 @@ def test_swapped_values_moved_nulls_and_repeated_rows_at_any_id(spark):
     assert rows_of(differing, "id") == [(-(2**63),), (1,), (2,), (9,), (2**63 - 1,)]
 
 
+def test_a_comparison_does_not_split_its_digests_by_file(spark):
+    operations, support = stored_copies(spark, TRIPS, TRIPS[1:])
+    with plans_written(spark) as plans:
+        assert rows_of(compare_replicas(operations, support)) == [(0, "only_operations", "Pending", None)]
+    groupings = re.findall(r"Keys .*leaf#.*", "".join(plans))
+    assert groupings and not any(FILE in keys for keys in groupings)
+    remember_digests(support)
+    assert rows_of(compare_replicas(operations, support)) == [(0, "only_operations", "Pending", None)]
+
+
+@pytest.mark.parametrize("sizes", [(2_500, 2_500), (0, 50), (0, 0)])
+def test_copies_with_null_ids_repeated_ids_or_no_rows_are_compared(spark, sizes):
+    rng = random.Random(0)
+
+    def trip():
+        key = rng.choice([None, -1, rng.randrange(-300, 300), rng.randrange(900) << LEAF_BITS])
+        return key, rng.choice([None, 1]), rng.randrange(2), 1, DAY, None, rng.choice([None, "", "Pending"])
+
+    copies = [[trip() for _ in range(size)] for size in sizes]
+    assert rows_of(compare_replicas(*stored_copies(spark, *copies))) == status_differences(*copies)
+
+
 def test_a_replica_is_mended_file_by_file_and_only_new_files_are_hashed_again(spark, tmp_path):
     use_small_files(spark)
     folder = write_folder(tmp_path / "input", shipments=TRIPS)

replica_reconciliation: keep one digest per id range when comparing

Symptom: The digests of a comparison grew as files times id ranges when a copy's ids are scattered over its files.
Evidence: For ten times the shipments, each copy's digests went from 804 to 96,591 rows, grouped by file path and scanned once per tree level.
Fix: Digests that are not going to be remembered are summed over files as they are made. Remembered ones stay per file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 751 -> 590 s, shuffle 2.71 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.15 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 241 -> 239 MB; at 6 GB of input CPU 2523 -> 1546 s, shuffle 18.17 -> 10.44 GB, spill 0.00 -> 0.00 GB, read 22.82 -> 13.41 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 839 -> 321 MB; with hot keys, at 1 GB of input CPU 773 -> 516 s, shuffle 2.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.12 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -31,8 +31,11 @@ REPLICA_REPAIRS = "replica_repairs"
 FRAGMENT_REPAIRS = "fragment_repairs"
 
 
-def _current_digests(store: Store, name: str) -> DataFrame:
+def _current_digests(store: Store, name: str, by_file: bool) -> DataFrame:
+    """A table's digests. Only those to be remembered need be `by_file`, which can give every file every leaf."""
+
     def digest(rows: DataFrame) -> DataFrame:
+        rows = rows if by_file else rows.withColumn(FILE, F.lit(None).cast("string"))
         return leaf_digests(rows, SHIPMENTS.id, SHIPMENTS.columns, FILE)
 
     remembered = f"{name}_digests"
@@ -42,13 +45,16 @@ def _current_digests(store: Store, name: str) -> DataFrame:
 def remember_digests(store: Store, name: str = SHIPMENTS.name) -> DataFrame:
     """Bring `<name>_digests` up to date with a table of shipments, and return it."""
     remembered = f"{name}_digests"
-    store.refresh(lambda transaction: transaction.replace(remembered, _current_digests(store, name)))
+    store.refresh(lambda transaction: transaction.replace(remembered, _current_digests(store, name, by_file=True)))
     return store.read(remembered)
 
 
 def _differences(ours: Store, theirs: Store) -> DataFrame:
+    def digests_of(store: Store) -> DataFrame:
+        return materialize(_current_digests(store, SHIPMENTS.name, by_file=False))
+
     both = ours, theirs
-    digests = side_by_side(ours.spark, lambda store: materialize(_current_digests(store, SHIPMENTS.name)), both)
+    digests = side_by_side(ours.spark, digests_of, both)
     copies = (store.read(SHIPMENTS.name).to(SHIPMENTS.schema) for store in both)
     return differing_rows(*copies, SHIPMENTS.id, differing_leaves(*digests))
 
