@@ -8,7 +8,17 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import files_loaded, files_of, in_order, plans_written, rows_of, stores_over, use_small_files, write_folder
+from tests.support import (
+    files_loaded,
+    files_of,
+    in_order,
+    plan_of,
+    plans_written,
+    rows_of,
+    stores_over,
+    use_small_files,
+    write_folder,
+)
 from waybill.operators.digests import LEAF_BITS, differing_leaves, differing_rows, leaf_digests, rows_in_leaves
 from waybill.plans.distribution.fragments import TABLES, fragment_table, read_fragment, recombine
 from waybill.plans.distribution.replicas import compare_replicas, fragment_audit, remember_digests, repair_replica
@@ -76,6 +86,16 @@ def test_a_comparison_does_not_split_its_digests_by_file(spark):
     assert rows_of(compare_replicas(operations, support)) == [(0, "only_operations", "Pending", None)]
 
 
+def test_a_comparison_of_statuses_shuffles_no_other_column(spark):
+    theirs = [(0, 1, 0, 1, DAY, None, None), (7, 2, 2, 2, DAY, DAY, "Delivered"), *TRIPS[2:]]
+    copies = stored_copies(spark, TRIPS, theirs)
+    with plans_written(spark) as plans:
+        differing = compare_replicas(*copies)
+    assert rows_of(differing) == [(0, "status", "Pending", None)]
+    shuffled = "".join(re.findall(r"\) Exchange\nInput .*", "".join([*plans, plan_of(differing)])))
+    assert "status#" in shuffled and "driver_id#" not in shuffled
+
+
 @pytest.mark.parametrize("sizes", [(2_500, 2_500), (0, 50), (0, 0)])
 def test_copies_with_null_ids_repeated_ids_or_no_rows_are_compared(spark, sizes):
     rng = random.Random(0)

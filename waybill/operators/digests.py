replica_reconciliation: shuffle only the id and the status

Symptom: compare_replicas shuffled all seven columns of both copies in every differing id range, though it reports only statuses.
Evidence: Those stages wrote 122 of the query's 258 MB on 0.04 GB, and grouping before the shuffle combined none of their 3.4 million rows.
Fix: differing_rows takes the columns to compare and pairs the rows by id in one narrow shuffle. Ranges in which an id repeats are still matched by whole rows, so results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 751 -> 590 s, shuffle 2.71 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.15 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 241 -> 239 MB; at 6 GB of input CPU 2523 -> 1546 s, shuffle 18.17 -> 10.44 GB, spill 0.00 -> 0.00 GB, read 22.82 -> 13.41 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 839 -> 321 MB; with hot keys, at 1 GB of input CPU 773 -> 516 s, shuffle 2.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.12 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -8,11 +8,11 @@ just the rows of the leaves that differ are shuffled. A difference escapes only
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.membership import id_ranges, within
-from waybill.session import materialize
+from waybill.session import materialize, shuffle_partitions
 
 # A leaf holds the ids that agree in all but so many low bits.
 LEAF_BITS = 8
@@ -38,17 +38,21 @@ def leaf_digests(rows: DataFrame, key: str, columns: Sequence[str], *also_by: st
 
 
 def differing_leaves(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """Each `leaf` on which two stored lists of digests disagree. Either may give a leaf in several parts."""
+    """Each `leaf` on which two stored lists of digests disagree, with its `size`, the rows of both together.
+
+    Either list may give a leaf in several parts.
+    """
     signed = ours.select("leaf", *_FIGURES).union(theirs.select("leaf", *map(F.negative, _FIGURES)))
     sums = [F.sum(F.col(figure).cast("decimal(20,0)")) != 0 for figure in _FIGURES]
+    size = F.sum(F.abs("rows")).alias("size")
     for bits in _LEVEL_BITS:
         node = F.shiftright("leaf", bits)
-        judged = signed.groupBy(node.alias("node")).agg(F.greatest(*sums).alias("differs"))
-        differing = materialize(judged.where(F.col("differs")).select("node"))
+        judged = signed.groupBy(node.alias("node")).agg(F.greatest(*sums).alias("differs"), size)
+        differing = materialize(judged.where(F.col("differs")).select("node", "size"))
         if differing.isEmpty():
             break
         signed = signed.join(differing, node == F.col("node"), "left_semi")
-    return differing.toDF("leaf")
+    return differing.toDF("leaf", "size")
 
 
 def rows_in_leaves(rows: DataFrame, key: str, leaves: DataFrame) -> DataFrame:
@@ -57,18 +61,60 @@ def rows_in_leaves(rows: DataFrame, key: str, leaves: DataFrame) -> DataFrame:
     return rows.where(within(key, ranges)).join(leaves, F.shiftright(key, LEAF_BITS) == leaves["leaf"], "left_semi")
 
 
-def differing_rows(ours: DataFrame, theirs: DataFrame, key: str, leaves: DataFrame) -> DataFrame:
-    """Each `key` within `leaves` on which two copies disagree, with the row that only `ours` or `theirs` has.
-
-    A row that one copy holds more often than the other counts as only that one's.
-    """
-    signed = ours.withColumn("_surplus", F.lit(1)).unionByName(theirs.withColumn("_surplus", F.lit(-1)))
-    surplus, row = F.col("_surplus"), F.struct(*ours.columns)
+def _compare_whole_rows(signed: DataFrame, key: str, leaves: DataFrame) -> DataFrame:
+    columns = signed.drop("_surplus").columns
+    surplus, row = F.col("_surplus"), F.struct(*columns)
     return (
         rows_in_leaves(signed, key, leaves)
-        .groupBy(*ours.columns)
+        .groupBy(*columns)
         .agg(F.sum(surplus).alias("_surplus"))
         .where(surplus != 0)
         .groupBy(key)
         .agg(F.max(F.when(surplus > 0, row)).alias("ours"), F.max(F.when(surplus < 0, row)).alias("theirs"))
     )
+
+
+def _pair_by_key(signed: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The `columns` of each key's row in `ours` and in `theirs`. They mean nothing where a copy `repeats` the key."""
+    surplus = F.sum("_surplus")
+
+    def side(sign: int) -> Column:
+        values = (F.max(F.when(F.col("_surplus") == sign, F.col(name))).alias(name) for name in columns)
+        return F.when(sign * surplus >= 0, F.struct(*values))
+
+    repeats = F.count("*") + F.abs(surplus) > 2
+    # A task reads only one of the copies, so grouping before the shuffle would combine nothing.
+    by_key = signed.repartition(shuffle_partitions(signed.sparkSession), key).groupBy(key)
+    return by_key.agg(side(1).alias("ours"), side(-1).alias("theirs"), repeats.alias("repeats"))
+
+
+def _compare_columns(signed: DataFrame, key: str, leaves: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Read only `columns`, except in the leaves where a key repeats and just the whole rows can be matched."""
+    differs, leaf = ~F.col("ours").eqNullSafe(F.col("theirs")), F.shiftright(key, LEAF_BITS)
+    # A leaf with more rows than ids is known to have repeats. Leaving it out keeps a hot key from filling one task.
+    is_crowded = F.col("size") > 2 * 2**LEAF_BITS
+    pairs = _pair_by_key(rows_in_leaves(signed, key, leaves.where(~is_crowded)), key, columns)
+    pairs = materialize(pairs.where(differs | F.col("repeats")))
+    with_repeats = leaves.where(is_crowded).select("leaf").union(pairs.where("repeats").select(leaf))
+    if with_repeats.isEmpty():
+        return pairs.drop("repeats")
+
+    def cut_down(side: str) -> Column:
+        return F.when(F.isnotnull(side), F.struct(*(F.col(side)[name].alias(name) for name in columns))).alias(side)
+
+    with_repeats = materialize(with_repeats.distinct())
+    whole = _compare_whole_rows(signed, key, with_repeats).select(key, cut_down("ours"), cut_down("theirs"))
+    elsewhere = pairs.drop("repeats").join(with_repeats, leaf == F.col("leaf"), "left_anti")
+    return elsewhere.unionByName(whole.where(differs))
+
+
+def differing_rows(
+    ours: DataFrame, theirs: DataFrame, key: str, leaves: DataFrame, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Each `key` within `leaves` on which two copies disagree, with the row that only `ours` or `theirs` has.
+
+    A row that one copy holds more often than the other counts as only that one's. If `columns` are
+    named, both rows are cut down to those, and a key on which they then agree is left out.
+    """
+    signed = ours.withColumn("_surplus", F.lit(1)).unionByName(theirs.withColumn("_surplus", F.lit(-1)))
+    return _compare_columns(signed, key, leaves, columns) if columns else _compare_whole_rows(signed, key, leaves)

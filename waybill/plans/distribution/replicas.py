@@ -49,14 +49,14 @@ def remember_digests(store: Store, name: str = SHIPMENTS.name) -> DataFrame:
     return store.read(remembered)
 
 
-def _differences(ours: Store, theirs: Store) -> DataFrame:
+def _differences(ours: Store, theirs: Store, *columns: str) -> DataFrame:
     def digests_of(store: Store) -> DataFrame:
         return materialize(_current_digests(store, SHIPMENTS.name, by_file=False))
 
     both = ours, theirs
     digests = side_by_side(ours.spark, digests_of, both)
     copies = (store.read(SHIPMENTS.name).to(SHIPMENTS.schema) for store in both)
-    return differing_rows(*copies, SHIPMENTS.id, differing_leaves(*digests))
+    return differing_rows(*copies, SHIPMENTS.id, differing_leaves(*digests), columns)
 
 
 def compare_replicas(operations: Store, support: Store) -> DataFrame:
@@ -68,7 +68,7 @@ def compare_replicas(operations: Store, support: Store) -> DataFrame:
         .when(~ours["status"].eqNullSafe(theirs["status"]), "status")
     )
     statuses = ours["status"].alias("operations_status"), theirs["status"].alias("support_status")
-    differing = _differences(operations, support).where(difference.isNotNull())
+    differing = _differences(operations, support, "status").where(difference.isNotNull())
     return differing.select("shipment_id", difference.alias("difference"), *statuses)
 
 
