@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import odd_texts, prose, table, with_clashing_columns, words_of
-from tests.support import read_rows
+from tests.support import read_rows, rows_of
 from waybill.llm.pseudo_likelihood import (
     MaskedModel,
     NetworkSettings,
@@ -18,6 +18,8 @@ from waybill.llm.pseudo_likelihood import (
     _layer_shapes,
     _layers,
     _loss_gradient,
+    _split_tail,
+    _tail_log_shares,
     count_words,
     pseudo_likelihood_scores,
     score_pseudo_likelihood,
@@ -140,6 +142,31 @@ def test_words_beyond_the_common_ones_are_scored_by_their_own_counts(spark):
     assert model.tail.count() + len(common) == len(counts)
 
 
+@pytest.mark.concurrent
+def test_only_words_beyond_a_bounded_list_are_joined(spark):
+    rows = [(0, "a b c d e " * 9), (1, "often " * 4), (2, "tied " * 2), (3, "also " * 2), (4, f"{'long' * 20} " * 5)]
+    model = train_masked_model(table(spark, rows), TINY)
+    listed, unlisted = _split_tail(model.tail, 2)
+    assert listed["word"].to_pylist() == ["often"]
+    texts = table(spark, rows).withColumnRenamed("doc_id", "row")
+    assert rows_of(_tail_log_shares(texts, model, listed["word"], unlisted, True), "row") == [(2,), (3,), (4,)]
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("in_corpus", [False, True])
+def test_listed_words_score_as_joined_ones_do(spark, in_corpus):
+    rng = random.Random(2)
+    rows = [*odd_texts(), (None, "Ówn ówn ówn once"), *((number % 9, prose(rng, 30)) for number in range(40))]
+    model = train_masked_model(table(spark, rows), TINY)
+    documents = table(spark, [*rows, (99, "stranger ówn ówn ówn ówn once")])
+    joined, *listed = (
+        rows_of(score_pseudo_likelihood(documents, model, in_corpus, most), "doc_id", "text", "log_likelihood")
+        for most in (0, 20, 10**6)
+    )
+    for scored in listed:
+        assert scored == [(*document, pytest.approx(score, rel=1e-11)) for *document, score in joined]
+
+
 @pytest.mark.concurrent
 def test_tail_words_predict_each_other(spark):
     filler = " ".join(f"common{number}" for number in range(4_096))

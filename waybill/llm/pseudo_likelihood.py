pseudo_likelihood_scores: join only the rare words

Symptom: Scoring shuffled every document's tail words to join their counts, and then shuffled the shares back by document.
Evidence: On 0.51 GB that join and its sums wrote 1,074 of 2,466 MB, for 28.0 million word rows, and had the largest task.
Fix: The scoring task looks up the commonest tail words in a list of at most 262,144, whatever the corpus size. All other words are joined as before, without the counts of 1 that cannot affect a score.
Effect: at 0.6 GB of input CPU 938 -> 725 s, shuffle 2.79 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 5.16 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 361 -> 214 MB; at 6 GB of input CPU 7522 -> 4898 s, shuffle 29.36 -> 18.07 GB, spill 0.00 -> 0.00 GB, read 49.47 -> 49.80 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 472 -> 474 MB; with hot keys, at 0.6 GB of input CPU 521 -> 460 s, shuffle 0.88 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 214 -> 115 MB.

@@ -11,8 +11,9 @@ averages the changes that the tasks made, both to the weights and to Adagrad's o
 
 Words are separated by ASCII white space and lower-cased. The commonest have an id each. The others,
 the tail, are hashed over the remaining ids, both as context and as target. The network predicts an
-id, and a tail word's share of that id is joined from the counts. Only a word that the corpus has
-nowhere else is spelt byte by byte, so that unknown strings are not cheap.
+id, and a tail word's share of that id comes from the counts. Tasks look the commonest tail words up
+in a list of bounded size, and the rarer ones are joined. Only a word that the corpus has nowhere
+else is spelt byte by byte, so that unknown strings are not cheap.
 """
 
 import math
@@ -29,12 +30,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, as_lists, chunks, flat_bytes, split_words
+from waybill.llm.arrays import BATCH_BYTES, MEGABYTE, Words, as_lists, chunks, flat_bytes, split_words
 from waybill.llm.resources import shuffles_freed
 from waybill.session import materialize, scratch_scope
 
 # A longer word is always in the tail, which keeps the list of words that every task receives small.
 MAX_WORD_BYTES = 64
+# Scoring tasks receive at most so many tail words with their counts: 22 MB if all were of the greatest length.
+MAX_LISTED_WORDS = 2**18
 
 _SCORING_BLOCK = 2_048
 _WEIGHTS_PER_ROW = 2_048
@@ -112,17 +115,18 @@ class _Encoded(NamedTuple):
     owners: np.ndarray
 
 
-def _encode(texts: pa.Array, model: MaskedModel) -> _Encoded:
-    words, settings = split_words(pc.utf8_lower(texts)), model.settings
+def _encode(texts: pa.Array | Words, model: MaskedModel) -> _Encoded:
+    words = texts if isinstance(texts, Words) else split_words(pc.utf8_lower(texts))
+    settings = model.settings
     blank = settings.classes * settings.class_size
     ids = pc.index_in(words.distinct, model.words).fill_null(-1).to_numpy().copy()
     tail_words = words.distinct.filter(ids < 0).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(zlib.crc32, tail_words), np.int64, len(tail_words))
     ids[ids < 0] = len(model.words) + hashes % (blank - len(model.words))
 
-    owners = np.repeat(np.arange(len(texts)), words.counts)
+    owners = np.repeat(np.arange(len(words.counts)), words.counts)
     places = np.arange(len(owners)) + settings.reach * (owners + 1)
-    sequence = np.full(len(owners) + settings.reach * (len(texts) + 1), blank, np.int32)
+    sequence = np.full(len(owners) + settings.reach * (len(words.counts) + 1), blank, np.int32)
     sequence[places] = ids[words.codes]
     return _Encoded(sequence, places, owners)
 
@@ -157,8 +161,11 @@ def _by_class(ids: np.ndarray, settings: NetworkSettings) -> tuple[np.ndarray, l
     return np.argsort(classes, kind="stable"), present
 
 
-def word_log_probabilities(texts: pa.Array, model: MaskedModel) -> tuple[np.ndarray, np.ndarray]:
-    """For every word, in order, the number of its text and the log-probability of its id given its neighbours."""
+def word_log_probabilities(texts: pa.Array | Words, model: MaskedModel) -> tuple[np.ndarray, np.ndarray]:
+    """For every word, in order, the number of its text and the log-probability of its id given its neighbours.
+
+    The texts may also be given as their lower-cased words.
+    """
     encoded, settings = _encode(texts, model), model.settings
     layers, ids = _layers(model.weights, settings), encoded.sequence[encoded.places]
     order, classes = _by_class(ids, settings)
@@ -332,16 +339,47 @@ def train_masked_model(documents: DataFrame, settings: NetworkSettings = Network
     return replace(model, weights=state[0])
 
 
-def _tail_log_shares(texts: DataFrame, model: MaskedModel, in_corpus: bool) -> DataFrame:
-    """For each `row` whose `text` has tail words, `within_ids`: their summed log-probabilities given their ids."""
-    common_words = model.words
+def _split_tail(tail: DataFrame, max_listed: int) -> tuple[pa.RecordBatch, DataFrame]:
+    """A list of at most `max_listed` of the commonest tail words, and a table of all the others."""
+    is_short = F.octet_length("word") <= MAX_WORD_BYTES
+    by_count = tail.where(is_short).groupBy("count").agg(F.count("*").alias("words"))
+    highest = by_count.orderBy(F.desc("count")).limit(max_listed + 1).toArrow()
+    left_out = highest["count"].to_numpy()[np.cumsum(highest["words"].to_numpy()) > max_listed]
+    is_listed = is_short & (F.col("count") > int(left_out.max(initial=0)))
+    listed = tail.where(is_listed).toArrow()
+    return pa.record_batch({name: listed[name].combine_chunks() for name in tail.columns}), tail.where(~is_listed)
+
+
+def _listed_log_shares(words: Words, model: MaskedModel, listed: pa.RecordBatch, in_corpus: bool) -> np.ndarray:
+    """For each text, the summed log-probabilities of its `listed` words given their ids, as in `_tail_log_shares`."""
+    texts = len(words.counts)
+    entries = pc.index_in(words.distinct, listed["word"]).fill_null(-1).to_numpy()[words.codes]
+    owners, found = np.repeat(np.arange(texts), words.counts), entries >= 0
+    pairs, times = np.unique(entries[found].astype(np.int64) * texts + owners[found], return_counts=True)
+    entries, owners = np.divmod(pairs, texts)
+
+    own = times if in_corpus else 0
+    count, total = listed["count"].to_numpy()[entries] - own, listed["total"].to_numpy()[entries] - own
+    seen, log_shares = count > 0, np.empty(len(pairs))
+    log_shares[seen] = np.log(count[seen] / total[seen]) + math.log1p(-model.unseen_share)
+    data, lengths = flat_bytes(listed["word"].take(entries[~seen]))
+    spelt = np.add.reduceat(model.spelling[data], np.cumsum(lengths) - lengths) + model.spelling[-1]
+    log_shares[~seen] = spelt + math.log(model.unseen_share)
+    return np.bincount(owners, times * log_shares, texts)
+
+
+def _tail_log_shares(
+    texts: DataFrame, model: MaskedModel, listed_words: pa.Array, unlisted: DataFrame, in_corpus: bool
+) -> DataFrame:
+    """For each `row` with unlisted tail words, `within_ids`: their summed log-probabilities given their ids."""
+    scored_words = pa.chunked_array([model.words, listed_words])
 
     def list_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A word is shuffled once per chunk, with the rows that have it and how many times each does.
         for batch in batches:
             for part in chunks(batch["text"], BATCH_BYTES):
                 rows, words = batch["row"][part].to_numpy(), split_words(pc.utf8_lower(batch["text"][part]))
-                in_tail = ~pc.is_in(words.distinct, common_words).to_numpy(zero_copy_only=False)
+                in_tail = ~pc.is_in(words.distinct, scored_words).to_numpy(zero_copy_only=False)
                 pairs = words.codes.astype(np.int64) * len(rows) + np.repeat(np.arange(len(rows)), words.counts)
                 pairs, times = np.unique(pairs[in_tail[words.codes]], return_counts=True)
                 codes, owners = np.divmod(pairs, len(rows))
@@ -357,9 +395,11 @@ def _tail_log_shares(texts: DataFrame, model: MaskedModel, in_corpus: bool) -> D
     count, total = F.col("count") - own, F.col("total") - own
     if_seen = F.log(count / total) + math.log1p(-model.unseen_share)
     log_share = F.when(count > 0, if_seen).otherwise(spelt + math.log(model.unseen_share))
+    # A word that its corpus has just once is spelt, as is one that finds no match.
+    counts = unlisted.where(F.col("count") > 1) if in_corpus else unlisted
     return (
         texts.mapInArrow(list_occurrences, "word string, rows array<long>, times array<long>")
-        .join(model.tail, "word", "left")
+        .join(counts, "word", "left")
         .select("word", "count", "total", F.inline(F.arrays_zip("rows", "times")).alias("row", "times"))
         .select("row", (F.col("times") * log_share).alias("log_share"))
         .groupBy("row")
@@ -367,35 +407,42 @@ def _tail_log_shares(texts: DataFrame, model: MaskedModel, in_corpus: bool) -> D
     )
 
 
-def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel, in_corpus: bool = False) -> DataFrame:
+def score_pseudo_likelihood(
+    documents: DataFrame, model: MaskedModel, in_corpus: bool = False, max_listed: int = MAX_LISTED_WORDS
+) -> DataFrame:
     """Add to `documents` the `n_tokens`, the summed `log_likelihood` and the `log_perplexity` of the whole `text`.
 
     Set `in_corpus` if the model was trained on these documents. A document's own occurrences are
-    then taken out of the counts of its tail words, or any junk would vouch for itself.
+    then taken out of the counts of its tail words, or any junk would vouch for itself. Up to
+    `max_listed` tail words are scored without a shuffle; the scores do not depend on that number.
 
     A null or blank text has 0 tokens, a log-likelihood of 0 and a null perplexity. Every row is
     judged by its text alone, repeated or not. Input columns named like the new ones are replaced,
     and an empty table gives no rows.
     """
     network = replace(model, tail=None)
+    listed, unlisted = _split_tail(model.tail, max_listed)
 
     @F.arrow_udf("struct<n_tokens: long, total: double>")
     def score(texts: pa.Array) -> pa.Array:
         tokens, totals = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         for rows in chunks(texts, BATCH_BYTES):
-            owners, log_probabilities = word_log_probabilities(texts[rows], network)
+            words = split_words(pc.utf8_lower(texts[rows]))
+            totals[rows] = _listed_log_shares(words, network, listed, in_corpus)
+            owners, log_probabilities = word_log_probabilities(words, network)
             tokens[rows] = np.bincount(owners, minlength=rows.stop - rows.start)
-            totals[rows] = np.bincount(owners, log_probabilities, rows.stop - rows.start)
+            totals[rows] += np.bincount(owners, log_probabilities, rows.stop - rows.start)
         return pa.StructArray.from_arrays([tokens, totals], ["n_tokens", "total"])
 
     row, text = F.monotonically_increasing_id().alias("row"), F.col("document.text").alias("text")
     numbered = materialize(documents.select(row, F.struct("*").alias("document")))
-    tokens, total = F.col("of_ids.n_tokens"), F.col("of_ids.total") + F.coalesce("within_ids", F.lit(0.0))
+    tokens, total = F.col("scored.n_tokens"), F.col("scored.total") + F.coalesce("within_ids", F.lit(0.0))
     added = {"n_tokens": tokens, "log_likelihood": total, "log_perplexity": F.try_divide(-total, tokens)}
     columns = {name: F.col("document")[name] for name in documents.columns} | added
+    of_unlisted = _tail_log_shares(numbered.select("row", text), model, listed["word"], unlisted, in_corpus)
     return (
-        numbered.withColumn("of_ids", score(text))
-        .join(_tail_log_shares(numbered.select("row", text), model, in_corpus), "row", "left")
+        numbered.withColumn("scored", score(text))
+        .join(of_unlisted, "row", "left")
         .select(*(column.alias(name) for name, column in columns.items()))
     )
 
