@@ -1,12 +1,13 @@
 """Moved shards equal freshly dealt ones, and placing a table reads it only once."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import Stopped, plans_written, rows_of, stop_at_commit
+from tests.support import Stopped, files_loaded, files_of, plans_written, rows_of, stop_at_commit, write_folder
 from waybill.operators.checksums import ReconciliationError, Tally
 from waybill.plans.distribution.placement import two_store_placement
 from waybill.plans.distribution.shards import fleet_sharding, shard_rebalance
-from waybill.schema import CORE_TABLES, PAYMENTS, SHIPMENTS
+from waybill.schema import CORE_TABLES, DRIVERS, PAYMENTS, SHIPMENTS
 from waybill.session import materialize, scratch_scope
 from waybill.sources.inputs import read_table
 from waybill.sources.stores import Stores, open_store
@@ -57,6 +58,22 @@ def test_a_shard_that_lost_rows_fails_the_move(spark, awkward_dir, tmp_path):
         shard_rebalance(spark, "", shards[:1], shards, "move")
 
 
+def test_a_move_is_counted_as_it_is_written_and_checks_only_the_split_tables(spark, awkward_dir, tmp_path):
+    shards = shards_at(spark, tmp_path, "abc")
+    fleet_sharding(spark, awkward_dir, shards[:2])
+    with plans_written(spark) as plans, files_loaded(shards[1]) as scans:
+        shard_rebalance(spark, "", shards[:2], shards, "move")
+    of_figures = [plan for plan in plans if "from_shard" in plan]
+    assert len(of_figures) == 2 and not any("Scan parquet" in plan for plan in of_figures)
+    assert files_of(shards[1], SHIPMENTS.name) in scans and files_of(shards[1], DRIVERS.name) not in scans
+
+
+def test_null_keys_repeated_ids_and_empty_tables_are_moved_and_counted(spark, tmp_path):
+    trips = [(key, vehicle, *[None] * 5) for key, vehicle in [(100, 2), (100, 2), (None, 2), (-5, None), (None, 4)]]
+    moves = shard_rebalance(spark, write_folder(tmp_path / "input", shipments=trips))
+    assert rows_of(moves) == [("shipments", 0, 0, 1, -5), ("shipments", 0, 1, 1, 0), ("shipments", 0, 2, 3, 6)]
+
+
 def test_placement_scans_each_input_once_and_still_checks_the_stored_copy(spark, awkward_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     stores = Stores.empty(spark)
@@ -75,3 +92,11 @@ def test_a_tally_of_written_rows_does_not_need_them_again(spark):
         tally = Tally(materialize(spark.range(-3, 100)), "id")
         materialize(tally.watched())
     assert tally.figures() == (103, sum(range(97)) + 3 - 6)
+
+
+@pytest.mark.parametrize("is_written", [True, False])
+def test_a_tally_keeps_its_parts_apart(spark, is_written):
+    tally = Tally(spark.range(-3, 5), "id", [F.col("id") < 0, F.col("id") >= 0, F.col("id") > 9])
+    if is_written:
+        materialize(tally.watched())
+    assert [tally.figures(part) for part in range(3)] == [(3, -6), (5, 10), (0, 0)]

@@ -1,6 +1,7 @@
 """Cheap figures that show whether a table arrived whole in another store."""
 
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,9 +24,9 @@ def key_checksum(key: Column) -> Column:
     return or_zero(F.sum(key % CHECKSUM_MODULUS))
 
 
-def measure(rows: DataFrame, key: str, **labels: str | int) -> DataFrame:
-    """One row with the given labels, the `row_count` and the `checksum` of a table."""
-    return rows.agg(
+def measure(rows: DataFrame, key: str, *by: str, **labels: str | int) -> DataFrame:
+    """One row with the given labels, the `row_count` and the `checksum` of a table, or of each group `by` columns."""
+    return rows.groupBy(*by).agg(
         *(F.lit(value).alias(name) for name, value in labels.items()),
         F.count("*").alias("row_count"),
         key_checksum(F.col(key)).alias("checksum"),
@@ -33,23 +34,30 @@ def measure(rows: DataFrame, key: str, **labels: str | int) -> DataFrame:
 
 
 class Tally:
-    """The row count and key checksum of some rows, taken as they are written so that they are read only once."""
+    """The row count and key checksum of some rows, taken as they are written so that they are read only once.
 
-    def __init__(self, rows: DataFrame, key: str):
+    If conditions are given as `parts`, the rows that meet each of them are tallied separately.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, parts: Sequence[Column] = ()):
         self._rows, self._key, self._observation = rows, key, None
+        self._parts, self._seen = parts or [F.lit(True)], {}
 
     def watched(self) -> DataFrame:
         """The rows, to be handed straight to one writer. In its last stage, a repeated task counts only once."""
-        self._observation = Observation()
-        figures = F.count(F.lit(1)).alias("row_count"), key_checksum(F.col(self._key)).alias("checksum")
+        self._observation, figures = Observation(), []
+        for part, condition in enumerate(self._parts):
+            figures.append(F.count(F.when(condition, 1)).alias(f"row_count_{part}"))
+            figures.append(key_checksum(F.when(condition, F.col(self._key))).alias(f"checksum_{part}"))
         return self._rows.observe(self._observation, *figures)
 
-    def figures(self) -> tuple[int, int]:
-        """The two figures after the write. If there was none, as in a resumed run, the rows are read for them."""
-        seen = {}
-        if self._observation is not None:
-            waiting = threading.Thread(target=lambda: seen.update(self._observation.get), daemon=True)
+    def figures(self, part: int = 0) -> tuple[int, int]:
+        """A part's two figures after the write. If there was none, as in a resumed run, the rows are read for them."""
+        observation, self._observation = self._observation, None
+        if observation is not None:
+            waiting = threading.Thread(target=lambda: self._seen.update(observation.get), daemon=True)
             waiting.start()
             waiting.join(_SECONDS_TO_WAIT)
-        figures = seen or measure(self._rows, self._key).first()
-        return figures["row_count"], figures["checksum"]
+        if self._seen:
+            return self._seen[f"row_count_{part}"], self._seen[f"checksum_{part}"]
+        return tuple(measure(self._rows.where(self._parts[part]), self._key).first())

@@ -6,13 +6,14 @@ first. A payment goes with its shipment. Every shard has all drivers and routes,
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import chain
+from itertools import chain, product, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.nulls import or_zero
-from waybill.operators.checksums import ReconciliationError, Tally, key_checksum, measure
+from waybill.functions.ranges import constant_array
+from waybill.operators.checksums import ReconciliationError, Tally, measure
 from waybill.operators.constraints import TableReader
 from waybill.operators.joins import skew_ready
 from waybill.schema import CORE_TABLES, DRIVERS, PAYMENTS, ROUTES, SHIPMENTS, Table
@@ -26,6 +27,7 @@ MOVES = "shard_moves"
 
 _ON_EVERY_SHARD = (DRIVERS, ROUTES)
 _SPLIT = [table for table in CORE_TABLES if table not in _ON_EVERY_SHARD]
+_MOVE_COLUMNS = "table_name string, from_shard int, to_shard int, row_count long, key_checksum long"
 
 
 def _open(spark: SparkSession, shards: Sequence[str | Store]) -> list[Store]:
@@ -44,17 +46,30 @@ def _with_shard(read: TableReader, table: Table, shards: int) -> DataFrame:
     return rows.select(*given.columns, F.pmod(or_zero("vehicle_id"), F.lit(shards)).cast("int").alias("shard"))
 
 
-def _publish_and_measure(stores: list[Store]) -> DataFrame:
-    """Publish the views `sharded_<table>`, and return each stored table's `row_count` and `key_checksum`."""
+def _literal_rows(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """A few rows as a table that needs no Python on the executors."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant_array(rows, f"struct<{columns}>")))
+
+
+def _publish_and_measure(stores: list[Store], tables: Sequence[Table] = CORE_TABLES) -> DataFrame:
+    """Publish the views `sharded_<table>`, and return the `row_count` and `key_checksum` of each shard's `tables`."""
     for table in _SPLIT:
         parts = [store.read(table.name) for store in stores]
         reduce(DataFrame.unionByName, parts).createOrReplaceTempView(SHARDED_PREFIX + table.name)
-    per_shard = [
-        measure(store.read(table.name), table.id, shard=number, table_name=table.name)
-        for number, store in enumerate(stores)
-        for table in CORE_TABLES
+
+    def keys_of(shard: int, table: Table) -> DataFrame:
+        labels = F.lit(shard).alias("shard"), F.lit(table.name).alias("table_name")
+        return stores[shard].read(table.name).select(*labels, F.col(table.id).alias("key"))
+
+    stored = list(product(range(len(stores)), tables))
+    measured = measure(reduce(DataFrame.unionByName, starmap(keys_of, stored)), "key", "shard", "table_name")
+    figures = {(shard, table.name): (0, 0) for shard, table in stored}
+    figures |= {(shard, name): (count, checksum) for shard, name, count, checksum in measured.collect()}
+    rows = [
+        {"shard": shard, "table_name": name, "row_count": count, "key_checksum": checksum}
+        for (shard, name), (count, checksum) in figures.items()
     ]
-    return materialize(reduce(DataFrame.unionByName, per_shard).withColumnRenamed("checksum", "key_checksum"))
+    return _literal_rows(stores[0].spark, rows, "shard int, table_name string, row_count long, key_checksum long")
 
 
 def fleet_sharding(spark: SparkSession, source: Source, shards: Sequence[str | Store] | None = None) -> DataFrame:
@@ -102,20 +117,22 @@ def _send_off(transaction: Transaction, number: int, new: list[Store]) -> None:
     """Take an old shard's displaced rows out of its tables, in one pass each, and put them into outboxes."""
     store = transaction.store
 
-    def sort_out(table: Table) -> list[DataFrame]:
+    def sort_out(table: Table) -> list[dict]:
         names = [table.name if other.root == store.root else _outbox(table, shard) for shard, other in enumerate(new)]
         rows = _with_shard(lambda stored: store.read(stored.name), table, len(new))
+        tally = Tally(rows, table.id, [F.col("shard") == shard for shard in range(len(new))])
         owners = {table.name: []} | {name: [str(shard)] for shard, name in enumerate(names)}
-        transaction.replace_in_parts(owners, rows.withColumn(PART, F.col("shard").cast("string")).drop("shard"))
-        labels = F.lit(table.name).alias("table_name"), F.lit(number).alias("from_shard")
+        parted = tally.watched().withColumn(PART, F.col("shard").cast("string")).drop("shard")
+        transaction.replace_in_parts(owners, parted)
+        labels = {"table_name": table.name, "from_shard": number}
         return [
-            transaction.written(name).select(*labels, F.lit(shard).alias("to_shard"), F.col(table.id).alias("key"))
-            for shard, name in enumerate(names)
+            labels | {"to_shard": shard, "row_count": count, "key_checksum": checksum}
+            for shard, (count, checksum) in enumerate(map(tally.figures, range(len(new))))
+            if count
         ]
 
-    keys = reduce(DataFrame.unionByName, chain.from_iterable(side_by_side(store.spark, sort_out, _SPLIT)))
-    figures = F.count("*").alias("row_count"), key_checksum(F.col("key")).alias("key_checksum")
-    transaction.append(MOVES, keys.groupBy("table_name", "from_shard", "to_shard").agg(*figures))
+    moves = list(chain.from_iterable(side_by_side(store.spark, sort_out, _SPLIT)))
+    transaction.append(MOVES, _literal_rows(store.spark, moves, _MOVE_COLUMNS))
 
 
 def _receive(transaction: Transaction, number: int, sent: list[Transaction]) -> None:
@@ -175,8 +192,7 @@ def shard_rebalance(
 
     moves = reduce(DataFrame.unionByName, (sender.written(MOVES) for sender in sent))
     due = moves.groupBy("to_shard", "table_name").sum("row_count", "key_checksum")
-    is_split = F.col("table_name").isin([table.name for table in _SPLIT])
-    held = _publish_and_measure(new).where(is_split & (F.col("row_count") > 0))
+    held = _publish_and_measure(new, _SPLIT).where(F.col("row_count") > 0)
     due, held = map(set, at_once(spark, due.collect, held.collect))
     if due != held:
         raise ReconciliationError(f"The new shards should hold {sorted(due - held)}, and hold {sorted(held - due)}")
