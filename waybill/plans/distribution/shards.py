@@ -48,7 +48,7 @@ def _with_shard(read: TableReader, table: Table, shards: int) -> DataFrame:
 
 def _literal_rows(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
     """A few rows as a table that needs no Python on the executors."""
-    return spark.range(1, numPartitions=1).select(F.inline(constant_array(rows, f"struct<{columns}>")))
+    return spark.sql("SELECT 1").select(F.inline(constant_array(rows, f"struct<{columns}>")))
 
 
 def _publish_and_measure(stores: list[Store], tables: Sequence[Table] = CORE_TABLES) -> DataFrame:
